@@ -1,0 +1,55 @@
+"""Writes named text files from inside Spark tasks. Spark's own writers choose the names."""
+
+import hashlib
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Tasks receive this module with their closure, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LONG_NAMES = "long-names"
+_LONGEST_NAME = 240
+
+
+def write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream runs of `(name, text)` rows into one file per name, and yield how many there were.
+
+    Names are percent-encoded, so any text is a safe name within the folder. A name too long for
+    file systems is replaced by its digest and kept in the subfolder `long-names`.
+    """
+    system, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+    def publish(name: str, texts: Iterator[str]) -> None:
+        # A retried task renames equal content over the same name, so no line is ever doubled.
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as out:
+            for text in texts:
+                out.write(text.encode())
+        system.move(draft, f"{folder}/{name}")
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    files = 0
+    for name, pieces in groupby(rows, key=itemgetter(0)):
+        stored = _escape(name)
+        if not 0 < len(stored) <= _LONGEST_NAME:
+            suffix = ".csv" if name.endswith(".csv") else ""
+            stored = hashlib.sha256(name.encode()).hexdigest() + suffix
+            system.create_dir(f"{folder}/{LONG_NAMES}")
+            publish(f"{LONG_NAMES}/{stored}", iter([name]))
+        publish(stored, map(itemgetter(1), pieces))
+        files += 1
+    yield pa.record_batch({"files": [files]})
+
+
+def _escape(name: str) -> str:
+    """Percent-encode a name, and also a first character that would make Spark skip the file."""
+    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" ,"))
