@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.run import Outcome, Run
@@ -77,12 +77,11 @@ def append_versions(
         last_id, partitions = dimensions.max_id(history.read()), None
     new = facts.new_versions(cleaned, last_id, order)
     judged = facts.expire_superseded(history.read(partitions).unionByName(new.rows), order)
-    changes = Observation()
     history.replace(
-        judged.observe(changes, F.count_if("newly_expired").alias("expired")),
+        judged,
         partitions,
         batch=batch,
         last_id=last_id + new.count,
         appended=new.count,
-        expired=lambda: changes.get.get("expired", 0),
+        expired=F.count_if("newly_expired"),
     )

@@ -90,7 +90,7 @@ def learn_description(warehouse: Warehouse, cutoff: date) -> DataFrame:
     frequent = examples.groupBy("actual_id").count().orderBy(F.desc("count"), "actual_id")
     labels = [str(label) for label, _ in frequent.limit(_MAX_DESCRIPTIONS).collect()]
     if not labels:
-        raise ValueError(f"no described forecasts before {cutoff} to learn from")
+        return rows.selectExpr("id", "actual_id", "bigint(NULL) AS predicted_id")
     indexer = StringIndexerModel.from_labels(labels, "actual_id", "label", handleInvalid="skip")
     tree = DecisionTreeClassifier(maxDepth=_TREE_DEPTH, seed=0, rawPredictionCol="", probabilityCol="")
     stages = [

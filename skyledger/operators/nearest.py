@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.session import materialize
@@ -62,13 +62,13 @@ def nearest_earlier(
 
     grid = F.broadcast(shards(members, "member").join(shards(visitors, "visitor"), "cell"))
 
-    def tiles(rows: DataFrame, own: str, other: str):
-        return (
-            rows.join(grid, "cell")
-            .withColumn(f"{own}_shard", F.expr(f"pmod(xxhash64(day, owner), {own}_shards)"))
-            .withColumn(f"{other}_shard", F.expr(f"explode(sequence(0, {other}_shards - 1))"))
-            .groupBy("cell", "member_shard", "visitor_shard")
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        sharded = rows.join(grid, "cell").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(day, owner), {own}_shards) AS {own}_shard",
+            f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
         )
+        return sharded.groupBy("cell", "member_shard", "visitor_shard")
 
     matches = (
         tiles(visitors, "visitor", "member")

@@ -36,12 +36,12 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty `.csv` files directly in `folder`, as `file_path, arrived_at, content`."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_FILES)
     files = _as_text(reader.load(folder))
-    long_names = f"{folder}/{textfiles.LONG_NAMES}"
-    if not Folder(spark, long_names).exists():
+    true_names = f"{folder}/{textfiles.TRUE_NAMES}"
+    if not Folder(spark, true_names).exists():
         return files
-    names = _as_text(reader.load(long_names)).selectExpr("file_path", "content AS long_name")
+    names = _as_text(reader.load(true_names)).selectExpr("file_path", "content AS true_name")
     return files.join(names, "file_path", "left").selectExpr(
-        "coalesce(long_name, file_path) AS file_path", "arrived_at", "content"
+        "coalesce(true_name, file_path) AS file_path", "arrived_at", "content"
     )
 
 

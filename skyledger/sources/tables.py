@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Schema, conform, ddl, widen
 from skyledger.sources.files import Folder
 
 _PART = "part"
+_WHOLE = "all"
 
 
 class Manifest(NamedTuple):
@@ -38,8 +39,8 @@ class Table:
     the rows that the table holds until it is first written; that write stores its own copy.
 
     Every update takes keyword `notes`, which are stored in the same step as the rows and kept
-    until a later update changes them. A note given as a function is read after the rows are
-    written, so it can report observed metrics.
+    until a later update changes them. A note given as an aggregate column is measured over the
+    rows while they are written.
     """
 
     spark: SparkSession
@@ -84,8 +85,8 @@ class Table:
             kept = {name: path for name, path in base.folders.items() if name not in partitions}
             if not base.version and self.seed:
                 untouched = self.read().where(~self._part().isin(*partitions))
-                rows = conform(rows, self.schema).unionByName(untouched)
-        written = self._write(rows)
+                rows = rows.unionByName(untouched, allowMissingColumns=True)
+        written, notes = self._write(rows, notes)
         if strays := kept.keys() & written.keys():
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(strays)}")
         self._commit(base, kept | written, notes)
@@ -99,8 +100,8 @@ class Table:
             raise ValueError("only a table without a partition expression is appended to")
         base = self.manifest()
         batch = batch or f"append-{base.version + 1}"
-        (folder,) = self._write(rows).values()
-        self._commit(base, base.folders | {batch: folder}, notes)
+        written, notes = self._write(rows, notes)
+        self._commit(base, base.folders | {batch: written[_WHOLE]}, notes)
         return self.read([batch])
 
     def unused_folders(self) -> list[str]:
@@ -116,20 +117,25 @@ class Table:
     def _part(self) -> Column:
         return F.expr(f"coalesce(CAST({self.partition} AS STRING), 'none')")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, notes: dict) -> tuple[dict[str, str], dict]:
+        """Write to a new folder. Returns each partition's folder, and the notes as values."""
         folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        rows = conform(rows, self.schema)
+        path, schema, split_by = f"{self.path}/{folder}", self.schema, None
+        if self.partition:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+            schema, split_by = {**schema, _PART: "string"}, _PART
+        figures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
+        measured = Observation()
+        rows = rows.observe(measured, *figures) if figures else rows
+        conform(rows, schema).write.parquet(path, partitionBy=split_by)
+
+        notes = notes | measured.get if figures else notes
         if not self.partition:
-            rows.write.parquet(path)
-            return {"all": folder}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(path)
+            return {_WHOLE: folder}, notes
         names = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}, notes
 
     def _commit(self, base: Manifest, folders: dict[str, str], notes: dict) -> None:
-        noted = {name: value() if callable(value) else value for name, value in notes.items()}
-        manifest = Manifest(base.version + 1, folders, base.notes | noted)
-        self._manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(manifest._asdict()))
+        new = Manifest(base.version + 1, folders, base.notes | notes)
+        self._manifests.publish_text(f"{new.version:010d}.json", json.dumps(new._asdict()))

@@ -16,15 +16,16 @@ from pyspark import cloudpickle
 # Tasks receive this module with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LONG_NAMES = "long-names"
-_LONGEST_NAME = 240
+TRUE_NAMES = "true-names"
+# File systems limit a name's length, and Spark skips names that start with a dot or underscore.
+_USABLE_NAME = re.compile(r"[^._].{0,239}")
 
 
 def write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream runs of `(name, text)` rows into one file per name, and yield how many there were.
 
-    Names are percent-encoded, so any text is a safe name within the folder. A name too long for
-    file systems is replaced by its digest and kept in the subfolder `long-names`.
+    Names are percent-encoded, so any text is a safe name within the folder. One that is still
+    unusable is replaced by its digest and kept in the subfolder `true-names`.
     """
     system, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
@@ -39,17 +40,12 @@ def write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     files = 0
     for name, pieces in groupby(rows, key=itemgetter(0)):
-        stored = _escape(name)
-        if not 0 < len(stored) <= _LONGEST_NAME:
+        stored = quote(name, safe=" ,")
+        if not _USABLE_NAME.fullmatch(stored):
             suffix = ".csv" if name.endswith(".csv") else ""
             stored = hashlib.sha256(name.encode()).hexdigest() + suffix
-            system.create_dir(f"{folder}/{LONG_NAMES}")
-            publish(f"{LONG_NAMES}/{stored}", iter([name]))
+            system.create_dir(f"{folder}/{TRUE_NAMES}")
+            publish(f"{TRUE_NAMES}/{stored}", iter([name]))
         publish(stored, map(itemgetter(1), pieces))
         files += 1
     yield pa.record_batch({"files": [files]})
-
-
-def _escape(name: str) -> str:
-    """Percent-encode a name, and also a first character that would make Spark skip the file."""
-    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=" ,"))

@@ -65,12 +65,12 @@ def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStre
 
     def apply(arrived: DataFrame, batch: int) -> None:
         name = f"marts-{batch}"
-        parsed = materialize(lines.parse_lines(arrived))
-        staging = lines.loaded_lines(parsed).withColumn("id", F.expr("bigint(line_no)"))
+        staging = lines.staging_rows(arrived).rows
+        bad_lines = lines.rejected_lines(lines.parse_lines(arrived))
         together(
             warehouse.spark,
             lambda: _grow_descriptions(warehouse, staging),
-            lambda: warehouse.rejected_lines.append(lines.rejected_lines(parsed), name),
+            lambda: warehouse.rejected_lines.append(bad_lines, name),
         )
         dims = warehouse.dimensions()
         cleaned, _ = together(
