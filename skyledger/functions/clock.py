@@ -12,13 +12,14 @@ from skyledger.functions.text import Text, column
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 
+_WHOLE_HOURS = [f"{hour:02d}:00" for hour in range(HOURS_PER_DAY)]
 # Day-month-year with and without zero padding; the first is how dates are written.
-_DAY_MONTH_YEAR = ("%02d-%02d-%04d", "%d-%02d-%04d", "%02d-%d-%04d", "%d-%d-%04d")
+_DAY_MONTH_YEAR = ("dd-MM-yyyy", "d-MM-yyyy", "dd-M-yyyy", "d-M-yyyy")
 
 
 def is_whole_hour(text: Text) -> Column:
     """`00:00` to `23:00`."""
-    return column(text).rlike(r"^(?:[01][0-9]|2[0-3]):00\z")
+    return column(text).isin(_WHOLE_HOURS)
 
 
 def is_time_of_day(text: Text) -> Column:
@@ -28,13 +29,13 @@ def is_time_of_day(text: Text) -> Column:
 
 def epoch_hour(date: Text, time: Text) -> Column:
     """Hours since 1970 of a date and a time that starts with `HH`."""
-    return F.unix_date(date).cast("bigint") * HOURS_PER_DAY + _two_digits(time, 1)
+    return F.unix_date(date).cast("bigint") * HOURS_PER_DAY + _number_at(time, 1)
 
 
 def epoch_second(date: Text, time: Text) -> Column:
     """Seconds since 1970 of a date and a time `HH:mm:ss`."""
-    minutes = epoch_hour(date, time) * 60 + _two_digits(time, 4)
-    return minutes * 60 + _two_digits(time, 7)
+    minutes = epoch_hour(date, time) * 60 + _number_at(time, 4)
+    return minutes * 60 + _number_at(time, 7)
 
 
 def at_second(seconds: Text) -> Column:
@@ -56,12 +57,16 @@ def start_of_hour(moment: Text) -> Column:
 def time_text(moment: Text, twelve_hour: bool = False) -> Column:
     """`HH:mm:ss`, or with `twelve_hour` the hours 01 to 12 without AM or PM."""
     hour = (F.hour(moment) + 11) % 12 + 1 if twelve_hour else F.hour(moment)
-    return F.format_string("%02d:%02d:%02d", hour, F.minute(moment), F.second(moment))
+    return F.concat_ws(":", *map(two_digits, (hour, F.minute(moment), F.second(moment))))
+
+
+def two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")
 
 
 def date_text(date: Text, layout: str = _DAY_MONTH_YEAR[0]) -> Column:
-    """`dd-MM-yyyy`."""
-    return F.format_string(layout, F.day(date), F.month(date), F.year(date))
+    """A date, or the date of a timestamp, as `dd-MM-yyyy`."""
+    return F.date_format(column(date).cast("date"), layout)
 
 
 def date_spellings(date: Text) -> Column:
@@ -69,5 +74,5 @@ def date_spellings(date: Text) -> Column:
     return F.array(*(date_text(date, layout) for layout in _DAY_MONTH_YEAR))
 
 
-def _two_digits(time: Text, position: int) -> Column:
+def _number_at(time: Text, position: int) -> Column:
     return F.substring(time, position, 2).try_cast("int")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import two_digits
 from skyledger.functions.text import Text, column
 
 # Rain units by their ending, with the decimal places between each and millimetres.
@@ -37,7 +38,7 @@ def hour_to_24h(text: Text) -> Column:
     text = column(text)
     hour = F.substring_index(text, " ", 1).try_cast("int") % 12
     hour += F.when(text.endswith("PM"), 12).otherwise(0)
-    padded = F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":00"))
+    padded = F.concat(two_digits(hour), F.lit(":00"))
     return F.when(text.rlike(r"^(?:0?[1-9]|1[0-2]) [AP]M\z"), padded)
 
 

@@ -58,4 +58,7 @@ def normalize_name(text: Text) -> Column:
 
 def province_token(heading: Text) -> Column:
     """The second name of a heading such as `District, Province`; null if there is only one."""
-    return F.get(F.split(F.regexp_replace(heading, r"(?:, )++\z", ""), ", ", 3), 1)
+    heading = column(heading)
+    second = F.split_part(heading, F.lit(", "), F.lit(2))
+    # An empty second name counts only if some name follows it.
+    return F.when((second != "") | heading.rlike(r"(?s)(?:, )++."), second)

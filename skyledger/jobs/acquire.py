@@ -69,8 +69,9 @@ def extract(run: Run) -> Outcome:
     consumed = warehouse.consumed_files
     if consumed.note("run") != run.number:
         offered = read_landing(warehouse.spark, run.landing_folder) if run.files is None else run.files
-        # Small files are slow to open and may still change, so each is read exactly once.
-        files = materialize(unconsumed(lines.csv_files(offered), warehouse, run.name))
+        # Small files are slow to open and may still change, so they are read once and packed.
+        new = unconsumed(lines.csv_files(offered), warehouse, run.name)
+        files = materialize(new.hint("rebalance"))
         if files.isEmpty():
             if not run.needs_files:
                 warehouse.staging.replace(warehouse.staging.read().limit(0))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.acquire import NO_FILES, unconsumed
 from skyledger.jobs.audit import log_rows
-from skyledger.operators.ordered import scan_groups
 from skyledger.plans import feeds, lines
 from skyledger.schemas import TRACED_STAGING
 from skyledger.session import materialize, spread, together
@@ -44,10 +43,8 @@ def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     idle = outcomes.where("lacks_files")
 
     def reload_staging() -> None:
-        loaded = lines.loaded_lines(parsed)
-        numbered = scan_groups(loaded, ["config_id"], ["file_path", "line_no"], number="id")
         extracted = outcomes.where("file_count > 0").selectExpr("id AS config_id")
-        staging.replace(numbered, staging.partitions_of(extracted))
+        staging.replace(feeds.staging_rows_per_feed(due), staging.partitions_of(extracted))
 
     errors = log_rows(
         idle.selectExpr("id AS config_id", "status", "status AS feed_status"),

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from skyledger.jobs.run import Outcome, Run
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.keyed import upsert
-from skyledger.plans import marts
+from skyledger.plans import facts, marts
+from skyledger.plans.dimensions import max_id
 from skyledger.rules import Rules
 from skyledger.schemas import DAY_KEY, MART_CHANGES
-from skyledger.session import materialize
+from skyledger.session import materialize, together
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -36,20 +37,24 @@ def publish_daily(run: Run) -> Outcome:
 
 
 def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
-    """After a load, summarise anew only the days that its batch touched, each one whole.
+    """Summarise anew only the days that the cleaned batch touches, each one whole.
 
-    Only the partitions of those dates are read from the facts and rewritten in the daily mart.
+    The days show the facts as the batch's load leaves them, whether or not that load has been
+    stored yet. Only the partitions of their dates are read, and rewritten in the daily mart.
     """
     dims, history, mart = warehouse.dimensions(), warehouse.facts, warehouse.daily_mart
     batch = warehouse.cleaned.read()
-    touched = broadcast_if_small(marts.touched_days(batch, dims, rules.english_fallback))
-    current = history.read(history.partitions_of(batch)).where("NOT is_expired")
-    rows = marts.denormalize(current, dims, rules.english_fallback).join(
-        touched.withColumnRenamed("province", "province_name"),
-        ["province_name", "date_forecast"],
-        "semi",
+    touched, versions = together(
+        warehouse.spark,
+        lambda: broadcast_if_small(marts.touched_days(batch, dims, rules.english_fallback)),
+        lambda: history.read(history.partitions_of(batch)),
     )
-    days = materialize(marts.daily_summary(rows, own_description=True))
+    if history.note("batch") != warehouse.cleaned.note("batch"):
+        new = facts.new_versions(batch, max_id(versions))
+        versions = facts.expire_superseded(versions.unionByName(new.rows))
+    current = marts.denormalize(facts.current_rows(versions), dims, rules.english_fallback)
+    hours = marts.publishable(current).join(touched, list(DAY_KEY), "semi")
+    days = materialize(marts.summarise_days(hours))
     dates = mart.partitions_of(days)
     mart.replace(upsert(mart.read(dates), days, DAY_KEY), dates)
 

@@ -1,8 +1,7 @@
 """Models that move an early forecast towards its hour's final version.
 
 Each trains on the forecast dates before `cutoff` and returns predictions for all other earlier
-versions. Examples with equal features are merged into one weighted row first, which gives the
-same fit from a training set that stops growing with the history.
+versions.
 """
 
 from datetime import date
@@ -11,7 +10,8 @@ from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.learning.registry import Training, with_features
+from skyledger.learning.examples import merge_examples, with_features
+from skyledger.learning.registry import Training
 from skyledger.plans import history
 from skyledger.rules import PLAUSIBLE_DEGREES
 from skyledger.session import materialize, together
@@ -41,7 +41,9 @@ def learn_temperature_correction(warehouse: Warehouse, cutoff: date) -> DataFram
     before, after = _split_versions(warehouse, cutoff)
     drifts, held_out = together(
         warehouse.spark,
-        lambda: _weighted(examples(before), ["ahead", "clock"], "final_temperature - temperature"),
+        lambda: merge_examples(
+            examples(before), ["ahead", "clock"], label="final_temperature - temperature"
+        ),
         lambda: materialize(examples(after)),
     )
     training = Training(warehouse, "temperature_correction")
@@ -74,7 +76,7 @@ def learn_rain_chance(warehouse: Warehouse, cutoff: date) -> DataFrame:
     before, after = _split_versions(warehouse, cutoff)
     shares, held_out = together(
         warehouse.spark,
-        lambda: _weighted(examples(before), ["stated"], "int(rained)"),
+        lambda: merge_examples(examples(before), ["stated"], label="int(rained)"),
         lambda: materialize(examples(after)),
     )
     training = Training(warehouse, "rain_chance")
@@ -97,8 +99,3 @@ def _split_versions(warehouse: Warehouse, cutoff: date) -> tuple[DataFrame, Data
     versions = history.timed_versions(warehouse.facts.read(), warehouse.input("date_dim"))
     is_before = F.col("forecast_date") < cutoff
     return versions.where(is_before), versions.where(~is_before)
-
-
-def _weighted(examples: DataFrame, features: list[str], label: str) -> DataFrame:
-    merged = examples.groupBy(*features)
-    return materialize(merged.agg(F.expr(f"avg({label}) AS label"), F.expr("count(*) AS weight")))

@@ -12,39 +12,36 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.learning.registry import Training, with_features
+from skyledger.learning.examples import merge_examples, with_features
+from skyledger.learning.registry import Training
 from skyledger.plans.series import with_forecast_date
 from skyledger.rules import PLAUSIBLE_DEGREES
 from skyledger.sources.warehouse import Warehouse
 
-# Water vapour pressure in hPa by the Magnus formula, the humid part of apparent temperature.
-_VAPOUR = "humidity / 100 * 6.105 * exp(17.27d * temperature / (237.7d + temperature))"
 # Faster winds have mostly lost a decimal point, so they are flagged rather than believed.
 _IS_REAL_WIND = "wind_speed BETWEEN 0 AND 60"
-_WIND = f"if({_IS_REAL_WIND}, wind_speed, 0)"
 _FEEL_FEATURES = (
     "temperature",
     *(f"greatest(temperature - {knee}, 0)" for knee in (10, 20, 30)),
     "humidity",
-    _VAPOUR,
+    # Water vapour pressure in hPa by the Magnus formula, the humid part of apparent temperature.
+    "humidity / 100 * 6.105d * exp(17.27d * temperature / (237.7d + temperature))",
     "greatest(temperature - 20, 0) * humidity",
-    _IS_REAL_WIND,
-    _WIND,
-    f"greatest({_WIND} - 10, 0)",
-    f"{_WIND} * temperature",
-    "if(uv_index BETWEEN 0 AND 11, uv_index, 0)",
-    "if(cloud_cover BETWEEN 0 AND 100, cloud_cover, 50)",
+    "is_real_wind",
+    "wind",
+    "greatest(wind - 10, 0)",
+    "wind * temperature",
+    "sun",
 )
 
-# What each reading is taken to be where it is null.
-_TYPICAL = {
-    "temperature": "coalesce(feel_like, 20)",
-    "feel_like": "coalesce(temperature, 20)",
-    "wind_speed": "10",
-    "humidity": "70",
-    "cloud_cover": "coalesce(precipitation, 50)",
-    "accumulation": "0",
-    "try_cast(substring_index(time_forecast, ':', 1) AS int)": "12",
+# Each reading that describes the sky, with a stand-in where it is null, and its range and step.
+_SKY_GRID = {
+    "degrees": ("coalesce(temperature, feel_like, 20)", -12, 48, 3),
+    "wind": ("coalesce(wind_speed, 10)", 0, 60, 15),
+    "damp": ("coalesce(humidity, 70)", 0, 100, 15),
+    "cloud": ("coalesce(cloud_cover, precipitation, 50)", 0, 100, 10),
+    "rain": ("ceil(sqrt(3 * greatest(accumulation, 0)))", 0, 4, 1),
+    "clock": ("coalesce(try_cast(substring_index(time_forecast, ':', 1) AS int), 12)", 0, 23, 6),
 }
 # A tree of this depth has no more leaves than this, and so cannot tell more descriptions apart.
 _TREE_DEPTH = 7
@@ -56,50 +53,71 @@ def learn_feel_like(warehouse: Warehouse, cutoff: date) -> DataFrame:
     usable = _dated_facts(warehouse).where(
         f"temperature {PLAUSIBLE_DEGREES} AND humidity BETWEEN 0 AND 100 AND wind_speed IS NOT NULL"
     )
-    rows = with_features(usable, *_FEEL_FEATURES)
+    rows = usable.selectExpr(
+        "*",
+        f"{_IS_REAL_WIND} AS is_real_wind",
+        f"if({_IS_REAL_WIND}, wind_speed, 0) AS wind",
+        "if(uv_index BETWEEN 0 AND 11, uv_index, 0) AS sun",
+    )
     is_training = (F.col("forecast_date") < cutoff) & F.isnotnull("feel_like")
-    # Clipping keeps a corrupt value from pulling the fit away.
-    label = F.expr("greatest(-30, least(30, double(feel_like) - temperature))")
-    examples, held_out = rows.where(is_training).withColumn("label", label), rows.where(~is_training)
+    examples = merge_examples(
+        rows.where(is_training),
+        ["temperature", "is_real_wind", "humidity div 5", "wind div 3", "sun div 3"],
+        humidity="humidity",
+        wind="wind",
+        sun="sun",
+        # Clipping keeps a corrupt value from pulling the fit away.
+        label="greatest(-30, least(30, double(feel_like) - temperature))",
+    )
 
-    training = Training(warehouse, "feel_like")
+    training, held_out = Training(warehouse, "feel_like"), rows.where(~is_training)
     if examples.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-        scored = training.store(model).transform(held_out)
-    result = scored.selectExpr("id", "feel_like AS actual", "temperature + prediction AS predicted")
+        regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
+        model = regression.fit(with_features(examples, *_FEEL_FEATURES))
+        scored = training.store(model).transform(with_features(held_out, *_FEEL_FEATURES))
     training.report(
         scored,
         "mean absolute error",
         score="abs(temperature + prediction - feel_like)",
         baseline="abs(double(temperature) - feel_like)",
     )
-    return result
+    return scored.selectExpr("id", "feel_like AS actual", "temperature + prediction AS predicted")
 
 
 def learn_description(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Predict the description with a decision tree. Only members with a local name are labels."""
     named = warehouse.descriptions.read().where("name_vi IS NOT NULL").selectExpr("id AS actual_id")
-    labelled = _dated_facts(warehouse).join(named, F.expr("description_id = actual_id"), "left")
-    readings = (f"coalesce({reading}, {typical})" for reading, typical in _TYPICAL.items())
-    rows = with_features(labelled, *readings)
+    steps = (
+        f"floor(greatest({low}, least({high}, {reading})) / {step}) AS {name}"
+        for name, (reading, low, high, step) in _SKY_GRID.items()
+    )
+    rows = (
+        _dated_facts(warehouse)
+        .join(named, F.expr("description_id = actual_id"), "left")
+        .selectExpr("id", "actual_id", "forecast_date", *steps)
+    )
     is_training = (F.col("forecast_date") < cutoff) & F.isnotnull("actual_id")
-    examples = rows.where(is_training)
+    examples = merge_examples(rows.where(is_training), [*_SKY_GRID, "actual_id"])
 
-    frequent = examples.groupBy("actual_id").count().orderBy(F.desc("count"), "actual_id")
-    labels = [str(label) for label, _ in frequent.limit(_MAX_DESCRIPTIONS).collect()]
+    frequent = examples.groupBy("actual_id").agg(F.sum("weight").alias("rows"))
+    frequent = frequent.orderBy(F.desc("rows"), "actual_id").limit(_MAX_DESCRIPTIONS)
+    labels = [str(label) for label, _ in frequent.collect()]
     if not labels:
         return rows.selectExpr("id", "actual_id", "bigint(NULL) AS predicted_id")
     indexer = StringIndexerModel.from_labels(labels, "actual_id", "label", handleInvalid="skip")
-    tree = DecisionTreeClassifier(maxDepth=_TREE_DEPTH, seed=0, rawPredictionCol="", probabilityCol="")
+    tree = DecisionTreeClassifier(
+        maxDepth=_TREE_DEPTH, weightCol="weight", seed=0, rawPredictionCol="", probabilityCol=""
+    )
     stages = [
-        tree.fit(indexer.transform(examples)),
+        tree.fit(with_features(indexer.transform(examples), *_SKY_GRID)),
         IndexToString(inputCol="prediction", outputCol="predicted_id", labels=labels),
     ]
 
     training = Training(warehouse, "description")
-    scored = training.store(PipelineModel(stages)).transform(rows.where(~is_training))
+    held_out = with_features(rows.where(~is_training), *_SKY_GRID)
+    scored = training.store(PipelineModel(stages)).transform(held_out)
     result = scored.selectExpr("id", "actual_id", "bigint(predicted_id) AS predicted_id")
     training.report(
         result,

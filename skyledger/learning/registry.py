@@ -4,7 +4,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +25,6 @@ def model_scores(warehouse: Warehouse) -> Table:
     return warehouse.table("model_scores", _SCORES)
 
 
-def with_features(rows: DataFrame, *expressions: str) -> DataFrame:
-    """Add the vector `features`, made of SQL expressions that are never null."""
-    values = ", ".join(f"double({expression})" for expression in expressions)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-
 @dataclass(frozen=True)
 class Training:
     """One training of a named model. Each has a folder of its own, so none replaces another."""

@@ -20,9 +20,11 @@ def lookup(
     but only if both sides come straight from a shuffle, which a table just grouped by its key
     does not. Null-safe equality has Spark shuffle it anew, and so keeps that split available.
     """
-    aliases = {name: f"_lookup_{name}" for name in on}
-    matches = [value.eqNullSafe(F.col(aliases[name])) for name, value in on.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    wanted = {f"_wanted_{name}": value for name, value in on.items()}
+    offered = {name: f"_offered_{name}" for name in on}
+    matches = F.expr(" AND ".join(f"_wanted_{name} <=> _offered_{name}" for name in on))
+    joined = rows.withColumns(wanted).join(table.withColumnsRenamed(offered), matches, how)
+    return joined.drop(*wanted, *offered.values())
 
 
 def same(*names: str) -> dict[str, Column]:

@@ -50,12 +50,13 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _CONTAINERS = _BLOCKS | {"button", "caption", "td", "th", "tr"}
 
+# A comment, an element that holds no markup, a tag, or a declaration. Only tags are captured last.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-           | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?)
+           | (?i:(script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
+           | (/?[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?)
            | [!?/][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"(/?)([^\s/>]+)(.*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -93,34 +94,32 @@ def scan_page(html: str, read_tag: Callable | None = None) -> tuple[str | None,
 
 def _find_elements(tags: list[_Tag]) -> list[list]:
     """`[roles, start, end]` for each element of the layout; it spans `texts[start:end]`."""
-    found, open_names, open_elements = [], [], []
+    found, page_end = [], len(tags) + 1
+    names, elements = ["document"], [None]
 
-    def close(name: str, at: int) -> None:
-        while True:
-            open_elements.pop()[2] = at
-            if open_names.pop() == name:
-                return
+    def close(depth: int, at: int) -> None:
+        for element in elements[depth:]:
+            element[2] = at
+        del names[depth:], elements[depth:]
 
     for at, (name, is_end, roles) in enumerate(tags, 1):
-        if not name:
-            continue
-        if not is_end:
-            if name in _BLOCKS and "p" in open_names:
-                close("p", at)
-            if name == "h1" and open_names[-1:] == ["h1"]:
-                close("h1", at)
+        if is_end and name == names[-1]:
+            names.pop()
+            elements.pop()[2] = at
+        elif is_end and name in names[1:]:
+            depth = len(names) - 1 - names[::-1].index(name)
+            if name in _CONTAINERS or _CONTAINERS.isdisjoint(names[depth:]):
+                close(depth, at)
+        elif name and not is_end:
+            if name in _BLOCKS and "p" in names:
+                close(names.index("p"), at)
+            if name == "h1" == names[-1]:
+                close(-1, at)
             if name not in _VOID:
-                open_names.append(name)
-                open_elements.append([roles, at, len(tags) + 1])
+                names.append(name)
+                elements.append([roles, at, page_end])
                 if roles:
-                    found.append(open_elements[-1])
-        else:
-            for open_name in reversed(open_names):
-                if open_name == name:
-                    close(name, at)
-                    break
-                if name not in _CONTAINERS and open_name in _CONTAINERS:
-                    break
+                    found.append(elements[-1])
     return found
 
 

@@ -14,6 +14,10 @@ from skyledger.schemas import FACTS, SLOT
 HAS_SLOT = " AND ".join(f"{name} IS NOT NULL" for name in SLOT)
 
 
+def current_rows(facts: DataFrame) -> DataFrame:
+    return facts.where("NOT is_expired")
+
+
 def new_versions(cleaned: DataFrame, last_id: int, order: Sequence[str] = ("id",)) -> Numbered:
     """Cleaned rows as unexpired facts, numbered on from `last_id` in the given order."""
     return assign_row_ids(cleaned.withColumn("is_expired", F.lit(False)), order, last_id + 1)

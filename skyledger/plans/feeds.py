@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.lines import csv_files
+from skyledger.operators.joins import broadcast_if_small, lookup, same
+from skyledger.plans.lines import csv_files, staging_rows
 from skyledger.rules import HORIZON_HOURS
 
 _IS_DUE = "coalesce(flag AND status = 'CRAWLED', false)"
@@ -36,6 +37,14 @@ def files_of_due_feeds(feeds: DataFrame, files: DataFrame) -> DataFrame:
     return located.join(folders, "folder").select("config_id", "file_path", "content")
 
 
+def staging_rows_per_feed(files: DataFrame) -> DataFrame:
+    """The lines that load, with an `id` from 1 in each feed, however many files one feed has."""
+    numbered = staging_rows(files, order=("config_id", "file_path")).rows
+    starts = numbered.groupBy("config_id").agg(F.min("id").alias("first_id"))
+    rebased = lookup(numbered, broadcast_if_small(starts), same("config_id"))
+    return rebased.withColumn("id", F.expr("id - first_id + 1")).drop("first_id")
+
+
 def extraction_outcomes(feeds: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every feed with the counts of its files and parsed lines, and its status after them."""
     items = files.selectExpr("config_id", "'file' AS kind").unionByName(

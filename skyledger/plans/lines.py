@@ -3,6 +3,8 @@
 Files are rows of `file_path` and `content`; any other columns are carried to their lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,31 +24,27 @@ def parse_lines(files: DataFrame, limit: int = HORIZON_HOURS) -> DataFrame:
 
     Only a file's first `limit` lines can load, and empty lines after them are not worth reporting.
     """
+    pieces = r"split(replace(replace(content, '\r\n', '\n'), '\r', '\n'), '\n')"
     lines = (
-        files.withColumn("pieces", F.split("content", "\r\n|\r|\n"))
-        .selectExpr("*", "size(pieces) AS piece_count", "posexplode(pieces) AS (index, line)")
+        files.withColumn("pieces", F.expr(pieces))
+        .selectExpr("*", "size(pieces) AS piece_count", "posexplode_outer(pieces) AS (index, line)")
         .withColumn("line_no", F.expr("index + 1"))
         # What follows a final line break is no line.
         .where(f"line <> '' OR (line_no < piece_count AND line_no <= {limit})")
         .drop("content", "pieces", "piece_count", "index")
     )
+    filled = F.expr("if(endswith(line, ';'), trim(TRAILING ';' FROM line), line)")
+    parts = F.struct(
+        F.split(filled, ";").alias("fields"),
+        province_token(F.substring_index("line", ";", 1)).alias("province"),
+    )
     reason = f"""CASE WHEN line_no > {limit} THEN 'past_limit'
                       WHEN line = '' THEN 'blank'
-                      WHEN field_count < {len(LINE_FIELDS)} THEN 'short'
+                      WHEN size(fields) < {len(LINE_FIELDS)} THEN 'short'
                       WHEN province IS NULL THEN 'no_province' END"""
-    return (
-        lines.withColumn("filled", F.expr("trim(TRAILING ';' FROM line)"))
-        .withColumns(
-            {
-                "fields": F.split("filled", ";"),
-                "field_count": F.expr(
-                    "if(filled = '', 0, 1 + octet_length(filled) - octet_length(replace(filled, ';')))"
-                ),
-                "province": province_token(F.substring_index("line", ";", 1)),
-            }
-        )
-        .withColumn("reason", F.expr(reason))
-        .drop("filled")
+    # As a generator's output a line is split once; a projection would be copied into each filter.
+    return lines.select("*", F.inline_outer(F.array(parts))).selectExpr(
+        "*", "if(fields = array(''), 0, size(fields)) AS field_count", f"{reason} AS reason"
     )
 
 
@@ -62,6 +60,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").drop("fields", "province")
 
 
-def staging_rows(files: DataFrame) -> Numbered:
-    """The lines that load, with an `id` from 1 in order of `file_path` and `line_no`."""
-    return number_sorted(loaded_lines(parse_lines(files.orderBy("file_path"))))
+def staging_rows(files: DataFrame, order: Sequence[str] = ("file_path",)) -> Numbered:
+    """The lines that load, with an `id` from 1 in the `order` of their files and by `line_no`.
+
+    Whole files are sorted before they are split, which moves far fewer rows than sorting lines.
+    """
+    return number_sorted(loaded_lines(parse_lines(files.orderBy(*order))))

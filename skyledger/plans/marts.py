@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import last_per_key
+from skyledger.plans.facts import current_rows
 from skyledger.rules import Rules
 from skyledger.schemas import (
     DAILY_MART,
@@ -37,7 +38,7 @@ def denormalize(
 
 def snapshot(facts: DataFrame, dims: Dimensions, rules: Rules) -> DataFrame:
     """The unexpired facts, denormalised. A limit counts only rows that have all their keys."""
-    rows = denormalize(facts.where("NOT is_expired"), dims, rules.english_fallback)
+    rows = denormalize(current_rows(facts), dims, rules.english_fallback)
     if rules.snapshot_limit is None:
         return rows
     return rows.orderBy(F.desc("id")).limit(rules.snapshot_limit)

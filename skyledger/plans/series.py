@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOURS_PER_DAY, at_hour, epoch_hour, is_whole_hour
 from skyledger.operators.keyed import last_per_key
 from skyledger.operators.nearest import nearest_earlier
+from skyledger.plans.facts import current_rows
 from skyledger.schemas import MEASURES
 from skyledger.session import materialize
 
@@ -33,7 +34,7 @@ def with_forecast_hour(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def current_hours(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The readings of the last unexpired version for each `province_id` and `hour`."""
     return (
-        with_forecast_hour(facts.where("NOT is_expired"), dates)
+        with_forecast_hour(current_rows(facts), dates)
         .groupBy("province_id", "forecast_date", "hour")
         .agg(*(F.expr(f"max_by({name}, id) AS {name}") for name in _READINGS))
     )

@@ -46,8 +46,8 @@ def publish_daily_mart(
 def refresh_touched_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load staging, summarise anew only the days that it touched, and return the daily mart."""
-    warehouse = after_stages(spark, data_dir, warehouse_dir, "transform", "load")
+    """Summarise anew only the days that the staged batch touches, and return the daily mart."""
+    warehouse = after_stages(spark, data_dir, warehouse_dir, "transform")
     publish.refresh_touched_days(warehouse, RULES)
     return warehouse.daily_mart.read()
 

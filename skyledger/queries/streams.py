@@ -1,6 +1,6 @@
-"""The streaming jobs, backfilled from the input tables with a restart after every delivery."""
+"""The streaming jobs, backfilled from the input tables in several batches."""
 
-from functools import partial
+from functools import partial, update_wrapper
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ def stream_landing_lines(
 ) -> DataFrame:
     """Consume each landing file once as it arrives, and return the staged lines."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    replay(warehouse.input("landing_files"), "arrived_at", landing.keep_staged_lines, warehouse)
+    replay(warehouse, "landing_files", landing.keep_staged_lines)
     return landing.staged_lines(warehouse).read()
 
 
@@ -25,8 +25,8 @@ def stream_landing_to_marts(
 ) -> DataFrame:
     """Keep facts and marts up to date as landing files arrive, and return the hourly mart."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    job = partial(landing.keep_marts, rules=RULES)
-    replay(warehouse.input("landing_files"), "arrived_at", job, warehouse)
+    job = update_wrapper(partial(landing.keep_marts, rules=RULES), landing.keep_marts)
+    replay(warehouse, "landing_files", job)
     return landing.live_hourly_mart(warehouse).read().select(*HOURLY_MART)
 
 
@@ -35,7 +35,7 @@ def stream_stitch_pages(
 ) -> DataFrame:
     """Pair each crawl's pages as they arrive, and return whether its horizon is complete."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    replay(warehouse.input("fetched_pages"), "fetch_id", fetches.keep_crawl_progress, warehouse)
+    replay(warehouse, "fetched_pages", fetches.keep_crawl_progress)
     return fetches.crawl_progress(warehouse)
 
 
@@ -44,7 +44,7 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count requests as they arrive, and return failures and failing links per hour."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    replay(warehouse.input("fetched_pages"), "fetch_id", fetches.keep_fetch_health, warehouse)
+    replay(warehouse, "fetched_pages", fetches.keep_fetch_health)
     return fetches.fetch_health(warehouse).read()
 
 
@@ -53,7 +53,8 @@ def stream_current_forecast(
 ) -> DataFrame:
     """Follow fact versions as they arrive, and return the newest one of every slot."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    replay(warehouse.input("forecast_records"), "id", versions.keep_current_forecasts, warehouse)
+    columns = versions.CURRENT_FORECAST_INPUT
+    replay(warehouse, "forecast_records", versions.keep_current_forecasts, columns)
     return versions.current_forecasts(warehouse).read()
 
 
@@ -62,7 +63,8 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Follow fact versions as they replace each other, and return daily means and rain."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    replay(warehouse.input("forecast_records"), "id", versions.keep_daily_summaries, warehouse)
+    columns = versions.DAILY_SUMMARY_INPUT
+    replay(warehouse, "forecast_records", versions.keep_daily_summaries, columns)
     return versions.daily_summaries(warehouse).read()
 
 
@@ -71,5 +73,6 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Follow fact versions as they arrive, and return the slots that moved 3 °C or more."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    replay(warehouse.input("forecast_records"), "id", versions.keep_revision_alerts, warehouse)
+    columns = versions.REVISION_ALERT_INPUT
+    replay(warehouse, "forecast_records", versions.keep_revision_alerts, columns)
     return versions.revision_alerts(warehouse).read()

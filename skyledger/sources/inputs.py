@@ -31,9 +31,14 @@ class Dimensions(NamedTuple):
     winds: DataFrame
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Scan an input table with its declared schema."""
+    return spark.read.schema(schemas.ddl(INPUT_SCHEMAS[name])).parquet(input_path(data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from skyledger.schemas import Schema, conform, ddl, widen
 from skyledger.sources.files import Folder
 
+# The name that Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _PART = "part"
 _WHOLE = "all"
 
@@ -115,7 +118,7 @@ class Table:
         return Folder(self.spark, f"{self.path}/manifests")
 
     def _part(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.partition} AS STRING), 'none')")
+        return F.expr(f"coalesce(CAST({self.partition} AS STRING), '{NULL_PARTITION}')")
 
     def _write(self, rows: DataFrame, notes: dict) -> tuple[dict[str, str], dict]:
         """Write to a new folder. Returns each partition's folder, and the notes as values."""
@@ -123,7 +126,7 @@ class Table:
         path, schema, split_by = f"{self.path}/{folder}", self.schema, None
         if self.partition:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
             schema, split_by = {**schema, _PART: "string"}, _PART
         figures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         measured = Observation()

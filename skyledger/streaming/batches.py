@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.session import materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -33,11 +32,10 @@ def fold(
 ) -> set[str]:
     """Merge a batch into the state table, and return the partitions that it touches.
 
-    `combine` reduces rows of the state's shape to one per key, whatever their order. The batch's
-    number is stored with the rows, so a batch that is replayed after a failure is not counted
-    again, while tables derived from the returned partitions still catch up.
+    `combine` reduces rows of the state's shape to one per key, whatever their order. `changes`
+    is read twice. The batch's number is stored with the rows, so a batch that is replayed after a
+    failure is not counted again, while tables derived from the returned partitions still catch up.
     """
-    changes = materialize(changes)
     touched = state.partitions_of(changes)
     if touched and state.note("batch", -1) < batch:
         state.replace(combine(state.read(touched).unionByName(changes)), touched, batch=batch)

@@ -8,6 +8,7 @@ from skyledger.functions.clock import start_of_hour
 from skyledger.plans.cards import IS_GOOD_PAGE, parse_pages
 from skyledger.plans.crawls import CRAWL, of_enabled_links
 from skyledger.rules import HORIZON_HOURS
+from skyledger.session import materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import fold, for_each_batch
@@ -52,7 +53,8 @@ def keep_crawl_progress(pages: DataFrame, warehouse: Warehouse) -> DataStreamWri
         # A request that failed brings no page, but still shows that its crawl took place.
         failed = requests.where(f"NOT ({IS_GOOD_PAGE})").select(*CRAWL)
         seen = found.unionByName(failed, allowMissingColumns=True)
-        fold(_crawl_pages(warehouse), of_enabled_links(seen, warehouse.links.read()), combine, batch)
+        crawls = materialize(of_enabled_links(combine(seen), warehouse.links.read()))
+        fold(_crawl_pages(warehouse), crawls, combine, batch)
 
     return for_each_batch(pages, warehouse, "crawl_progress", apply)
 

@@ -1,40 +1,61 @@
 """Backfilling a streaming job from a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.sources.files import Folder
+from skyledger.sources.inputs import input_path
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import catch_up
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+# The column by which the rows of each streamable input table arrived.
+_ARRIVAL = {"landing_files": "arrived_at", "fetched_pages": "fetch_id", "forecast_records": "id"}
+
 
 def replay(
-    rows: DataFrame, arrival: str, job: StreamingJob, warehouse: Warehouse, deliveries: int = 3
+    warehouse: Warehouse,
+    table: str,
+    job: StreamingJob,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
 ) -> None:
-    """Feed a table to a streaming job in about equal deliveries, in order of `arrival`.
+    """Feed the `columns` of an input table to a streaming job, in several batches.
 
-    The job is started from its checkpoint for each delivery and stops when it has caught up, as
-    it would on a schedule. A replay that was interrupted goes on with the deliveries it had left.
+    A table of enough files is streamed where it lies. Any other is first cut into deliveries by
+    arrival, and the job is started from its checkpoint for each, as it would be on a schedule.
+    Either way, a replay that was interrupted goes on where it stopped.
     """
-    spark, root = warehouse.spark, f"{warehouse.root}/replay"
+    spark, rows = warehouse.spark, warehouse.input(table).select(*columns)
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    if files_per_batch := len(rows.inputFiles()) // batches:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        catch_up(job(reader.parquet(input_path(warehouse.data_dir, table)), warehouse))
+        return
+
+    root = f"{warehouse.root}/replay/{job.__name__}"
     folder, pending = Folder(spark, root), Folder(spark, f"{root}/pending")
     if not pending.exists():
-        shares = [step / deliveries for step in range(1, deliveries + 1)]
-        ends = rows.select(F.percentile_approx(arrival, shares, 100)).scalar()
-        delivery = F.expr(f"size(filter(_ends, end -> end < {arrival}))")
-        split = rows.withColumn("_ends", ends).withColumn("delivery", delivery).drop("_ends")
         draft = f"draft-{len(folder.names())}"
-        split.write.partitionBy("delivery").parquet(f"{root}/{draft}")
+        deliveries = _with_delivery(rows, _ARRIVAL[table], batches)
+        deliveries.write.parquet(f"{root}/{draft}", partitionBy="delivery")
+        Folder(spark, f"{root}/arrived").create()
         folder.rename(draft, "pending")
-
-    Folder(spark, f"{root}/arrived").create()
-    stream = spark.readStream.schema(rows.schema).parquet(f"{root}/arrived", recursiveFileLookup=True)
-    for name in pending.names() or [None]:
-        if name:
-            folder.rename(f"pending/{name}", f"arrived/{name}")
-        catch_up(job(stream, warehouse))
+    writer, left = job(reader.parquet(f"{root}/arrived"), warehouse), pending.names()
+    for delivery in left:
+        folder.rename(f"pending/{delivery}", f"arrived/{delivery}")
+        catch_up(writer)
+    if not left:
+        catch_up(writer)
+
+
+def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    ends = rows.select(F.percentile_approx(arrival, shares, 100)).scalar()
+    return rows.withColumn(
+        "delivery", sum((F.col(arrival) > ends[step]).cast("int") for step in range(deliveries))
+    )

@@ -16,6 +16,11 @@ from skyledger.streaming.batches import fold, for_each_batch
 _SHOWN = ("temperature", "description_id", "precipitation", "accumulation")
 _SUMMARISED = (*DAILY_MEANS, "accumulation")
 
+# The columns that each job needs in its stream.
+CURRENT_FORECAST_INPUT = ("id", *SLOT, *_SHOWN)
+DAILY_SUMMARY_INPUT = ("id", *SLOT, *_SUMMARISED)
+REVISION_ALERT_INPUT = ("id", *SLOT, "temperature")
+
 
 def current_forecasts(warehouse: Warehouse) -> Table:
     """The newest version of every slot, and how many versions it has had."""

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import NULL_PARTITION, Table
 from tests.support.tables import frame
 
 SCHEMA = {"day": "int", "name": "string"}
@@ -23,7 +23,7 @@ def test_a_new_table_is_empty_and_typed(spark, root):
 
 def test_the_first_update_copies_what_it_leaves_of_the_seed(spark, root, rows):
     seeded = Table(spark, root, SCHEMA, "day", lambda: rows((1, "a"), (2, "b"), (None, "c")))
-    assert content(seeded, {"2", "none"}) == [(2, "b"), (None, "c")]
+    assert content(seeded, {"2", NULL_PARTITION}) == [(2, "b"), (None, "c")]
     seeded.replace(rows((2, "B")), {"2"})
     assert content(Table(spark, root, SCHEMA, "day")) == [(1, "a"), (2, "B"), (None, "c")]
 
