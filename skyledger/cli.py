@@ -12,7 +12,7 @@ from skyledger.plans.cleaning import CAPTURE
 from skyledger.queries.catalog import all_queries
 from skyledger.rules import Rules
 from skyledger.session import build_session
-from skyledger.sources.landing import read_landing, stream_landing
+from skyledger.sources.landing import FILES_PER_BATCH, read_landing, stream_landing
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import catch_up
 from skyledger.streaming.landing import keep_marts
@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[job], help="follow a landing folder")
     stream.add_argument("--landing", required=True, help="folder in which csv files arrive")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, default=100_000)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.set_defaults(command=_stream)
 
     query = commands.add_parser("query", parents=[data], help="run a ready-made query")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from skyledger.jobs.run import Outcome, Run
 from skyledger.plans import crawls, lines
 from skyledger.schemas import REJECTED_CARDS
-from skyledger.session import materialize, together
-from skyledger.sources.landing import read_landing, write_landing
+from skyledger.session import together
+from skyledger.sources.landing import pack, read_landing, write_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -68,10 +68,10 @@ def extract(run: Run) -> Outcome:
     warehouse = run.warehouse
     consumed = warehouse.consumed_files
     if consumed.note("run") != run.number:
-        offered = read_landing(warehouse.spark, run.landing_folder) if run.files is None else run.files
-        # Small files are slow to open and may still change, so they are read once and packed.
-        new = unconsumed(lines.csv_files(offered), warehouse, run.name)
-        files = materialize(new.hint("rebalance"))
+        offered = run.files
+        if offered is None:
+            offered = read_landing(warehouse.spark, run.landing_folder)
+        files = pack(unconsumed(lines.csv_files(offered), warehouse, run.name))
         if files.isEmpty():
             if not run.needs_files:
                 warehouse.staging.replace(warehouse.staging.read().limit(0))

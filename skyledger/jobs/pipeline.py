@@ -23,8 +23,8 @@ STAGES = {
     "extract": Stage(acquire.extract, feeds.EXTRACTING, "EXTRACTED"),
     "transform": Stage(conform.transform, "Clean and key the staged rows", "TRANSFORMED"),
     "load": Stage(conform.load, "Append versions to the fact history", "LOADED"),
-    "snapshot": Stage(publish.build_snapshot, "Rebuild the snapshot", "AGGREGATE_LOADED"),
-    "hourly": Stage(publish.publish_hourly, "Publish the hourly mart", "DATAMART_LOAD"),
+    "snapshot": Stage(publish.build_snapshot, "Rebuild the snapshot", "SNAPSHOT_LOADED"),
+    "hourly": Stage(publish.publish_hourly, "Publish the hourly mart", "HOURLY_MART_LOADED"),
     "daily": Stage(publish.publish_daily, "Publish the daily mart", "PREPARED"),
 }
 FROM_PAGES = tuple(STAGES)
@@ -49,16 +49,15 @@ def run_pipeline(
 def advance(run: Run, stages: Sequence[str]) -> None:
     """Do and log those of the stages that the run has not done yet.
 
-    A run may begin at any stage, but may not skip one after that, as its rows would be lost.
+    A run may begin at any stage, but must then keep to their order, or rows would be lost.
     """
     for name in stages:
         progress = run.warehouse.log.manifest().notes
-        if progress.get("run", 0) >= run.number:
-            ahead = FROM_PAGES.index(name) - FROM_PAGES.index(progress["stage"])
-            if ahead <= 0 or progress["finished"] or progress["run"] > run.number:
-                continue
-            if ahead > 1:
-                raise ValueError(f"{run.name} cannot go from {progress['stage']} to {name}")
+        done = progress["done"] if progress.get("run") == run.number else []
+        if name in done or (done and progress["finished"]):
+            continue
+        if done and FROM_PAGES.index(name) != FROM_PAGES.index(done[-1]) + 1:
+            raise ValueError(f"{run.name} cannot go from {done[-1]} to {name}")
         try:
             outcome = STAGES[name].action(run)
         except RunStopped:
@@ -66,7 +65,7 @@ def advance(run: Run, stages: Sequence[str]) -> None:
         except Exception as error:
             _log(run, name, Outcome(error=f"{type(error).__name__}: {error}"))
             raise
-        _log(run, name, outcome, run=run.number, stage=name, finished=outcome.ends_run)
+        _log(run, name, outcome, run=run.number, done=[*done, name], finished=outcome.ends_run)
 
 
 def _log(run: Run, name: str, outcome: Outcome, /, **progress) -> None:

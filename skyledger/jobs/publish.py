@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.jobs.run import Outcome, Run
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.operators.keyed import upsert
 from skyledger.plans import facts, marts
 from skyledger.plans.dimensions import max_id
 from skyledger.rules import Rules
@@ -32,7 +31,7 @@ def publish_hourly(run: Run) -> Outcome:
 def publish_daily(run: Run) -> Outcome:
     """Upsert the snapshot's summary per province and day into the daily mart."""
     days = materialize(marts.daily_summary(_snapshot(run), run.rules.own_daily_description))
-    _publish(run.warehouse.daily_mart, days, lambda mart, days: upsert(mart, days, DAY_KEY))
+    _publish(run.warehouse.daily_mart, days, marts.upsert_daily)
     return Outcome(ends_run=True)
 
 
@@ -56,13 +55,17 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
     hours = marts.publishable(current).join(touched, list(DAY_KEY), "semi")
     days = materialize(marts.summarise_days(hours))
     dates = mart.partitions_of(days)
-    mart.replace(upsert(mart.read(dates), days, DAY_KEY), dates)
+    mart.replace(marts.upsert_daily(mart.read(dates), days), dates)
+
+
+def hourly_changes(warehouse: Warehouse) -> Table:
+    """The rows that the last dry run found new or changed."""
+    return warehouse.table("hourly_mart_changes", MART_CHANGES)
 
 
 def record_hourly_changes(warehouse: Warehouse, rules: Rules) -> DataFrame:
     """Store and return what publishing would do to the hourly mart, without doing it."""
-    changes = warehouse.table("hourly_mart_changes", MART_CHANGES)
-    current = _current_forecasts(warehouse, rules)
+    changes, current = hourly_changes(warehouse), _current_forecasts(warehouse, rules)
     changes.replace(marts.hourly_changes(warehouse.hourly_mart.read(), current))
     return changes.read()
 
@@ -74,7 +77,9 @@ def _current_forecasts(warehouse: Warehouse, rules: Rules) -> DataFrame:
 def _snapshot(run: Run) -> DataFrame:
     """The stored snapshot; a warehouse that keeps none publishes straight from its facts."""
     stored = run.warehouse.snapshot
-    return stored.read() if stored.manifest().version else _current_forecasts(run.warehouse, run.rules)
+    if stored.manifest().version:
+        return stored.read()
+    return _current_forecasts(run.warehouse, run.rules)
 
 
 def _publish(

@@ -38,14 +38,16 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     history = warehouse.facts
     stored, version = history.read(), history.manifest().version
     kept = materialize(facts.compact(stored))
-    archived_facts(warehouse).append(stored.join(kept.select("id"), "id", "anti"), f"facts-{version}")
+    removed = stored.join(kept.select("id"), "id", "anti")
+    archived_facts(warehouse).append(removed, f"facts-{version}")
     history.replace(kept)
     return kept
 
 
 def province_survivors(warehouse: Warehouse) -> Table:
     """The id that stands for each province after the last merge."""
-    return warehouse.table("province_survivors", {"province_id": "bigint", "surviving_id": "bigint"})
+    schema = {"province_id": "bigint", "surviving_id": "bigint"}
+    return warehouse.table("province_survivors", schema)
 
 
 def merge_duplicate_provinces(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ texts as they are shown; everything that interprets them is a column expression.
 import re
 import sys
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from html import unescape
 
 import pyarrow as pa
@@ -46,7 +46,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
+    figure footer form header hgroup hr li main menu nav ol p pre section summary table
+    ul""".split()
 )
 _CONTAINERS = _BLOCKS | {"button", "caption", "td", "th", "tr"}
 
@@ -67,10 +68,10 @@ _CARDS = pa.list_(pa.struct([(name, pa.string()) for name in CARD_TEXTS]))
 
 def scan_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the column `html` of each batch by `heading` and `cards`."""
-    # The pages of one site repeat the same few tags.
-    read_tag = lru_cache(maxsize=1024)(_read_tag)
+    # The pages of one site repeat the same few tags, and a page may be stored many times over.
+    scan = lru_cache(maxsize=16)(partial(scan_page, read_tag=lru_cache(maxsize=1024)(_read_tag)))
     for batch in batches:
-        pages = [scan_page(html.as_py(), read_tag) for html in batch["html"]]
+        pages = [scan(html.as_py()) for html in batch["html"]]
         yield (
             batch.drop_columns("html")
             .append_column("heading", pa.array([heading for heading, _ in pages], pa.string()))
@@ -132,7 +133,8 @@ def _read_tag(tag: str | None) -> _Tag:
     if not parts:
         return "", False, ()
     name = parts[2].lower()
-    values = ("".join(value) for key, *value in _ATTRIBUTE.findall(parts[3]) if key.lower() == "class")
+    attributes = _ATTRIBUTE.findall(parts[3])
+    values = ("".join(value) for key, *value in attributes if key.lower() == "class")
     classes = set(unescape(next(values, "")).split())
     roles = (role for role, (kind, needed) in _LAYOUT.items() if kind == name and needed <= classes)
     return "h1" if name in _HEADINGS else name, bool(parts[1]), tuple(roles)

@@ -63,11 +63,9 @@ def join_within_two_edits(texts: DataFrame, text: str, names: DataFrame, name: s
 
 def _anchors_in(text: str) -> Column:
     """The distinct non-empty substrings of a column that are short enough to be an anchor."""
-    return F.expr(
-        f"""array_remove(array_distinct(flatten(transform(
-                sequence(1, greatest(length({text}), 1)),
-                at -> transform(sequence(1, {_ANCHOR_LENGTH}), n -> substr({text}, at, n))))), '')"""
-    )
+    from_here = f"transform(sequence(1, {_ANCHOR_LENGTH}), size -> substr({text}, at, size))"
+    pieces = f"transform(sequence(1, greatest(length({text}), 1)), at -> {from_here})"
+    return F.expr(f"array_remove(array_distinct(flatten({pieces})), '')")
 
 
 def _deletions(text: str) -> str:

@@ -7,14 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.session import materialize, shuffle_tasks
 
 # A group of up to this many rows is never worth splitting.
 SMALL_GROUP_ROWS = 100_000
 _BUCKETS_PER_TASK = 16
+_PIECE = ("_range", "_group")
 
 
 class Numbered(NamedTuple):
+    """Rows, and how many of them were given a new id."""
+
     rows: DataFrame
     count: int
 
@@ -80,7 +83,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], small_group_rows: int) ->
     Rows are counted by hash bucket, which bounds every group from above while shuffling and
     collecting only a few counts per task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = max(small_group_rows, sum(sizes.values()) / tasks)
@@ -89,6 +92,8 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], small_group_rows: int) ->
 
 
 class _Scan(NamedTuple):
+    """The columns that `scan_groups` was asked for, and the two ways to compute them."""
+
     number: str | None
     before: Mapping[str, str]
     after: Mapping[str, str]
@@ -100,24 +105,26 @@ class _Scan(NamedTuple):
         return rows.withColumns(place | self._values(window))
 
     def in_ranges(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = materialize(
-            rows.repartitionByRange(tasks, *keys, *order).withColumn("_range", F.spark_partition_id())
-        ).withColumn("_group", F.struct(*keys))
-        piece = ["_range", "_group"]
+        cut = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+        # Structs with null fields are equal, so null keys find their pieces in the join below.
+        ranged = ranged.withColumn("_group", F.struct(*keys))
         carried = F.broadcast(self._carried(ranged, order))
-        scanned = self.within(ranged, piece, order).join(carried, piece, "left")
-        merged = {name: F.coalesce(name, f"_carried.{name}") for name in [*self.before, *self.after]}
+        scanned = self.within(ranged, _PIECE, order).join(carried, list(_PIECE), "left")
+
+        nearest = [*self.before, *self.after]
+        merged = {name: F.coalesce(name, f"_carried.{name}") for name in nearest}
         merged |= {name: F.coalesce(f"_carried.{name}", name) for name in self.final}
         if self.number:
             merged[self.number] = F.expr(f"{self.number} + coalesce(_carried._earlier, 0)")
-        return scanned.withColumns(merged).drop(*piece, "_carried")
+        return scanned.withColumns(merged).drop(*_PIECE, "_carried")
 
     def _carried(self, ranged: DataFrame, order: Sequence[str]) -> DataFrame:
         """What each piece of a group needs from its other pieces.
 
-        Only the first and last group of a range can have other pieces, so this has at most two
-        rows per range.
+        Every piece is reduced to the values at its ends, and the same scan is run over those.
+        Only the first and last group of a range can have other pieces, so the result has at most
+        two rows per range.
         """
         place = f"struct({', '.join(order)})"
         ends = [
@@ -125,24 +132,29 @@ class _Scan(NamedTuple):
             for pick, wanted in (("max_by", {**self.before, **self.final}), ("min_by", self.after))
             for name, source in wanted.items()
         ]
-        pieces = ranged.groupBy("_range", "_group").agg(F.expr("count(*) AS _rows"), *ends)
+        pieces = ranged.groupBy(*_PIECE).agg(F.expr("count(*) AS _rows"), *ends)
+
         group = Window.partitionBy("_group")
         window = group.orderBy("_range")
-        over_pieces = _Scan(None, *({name: name for name in wanted} for wanted in self[1:]))
-        values = (value.alias(name) for name, value in over_pieces._values(window).items())
+        values = (value.alias(name) for name, value in self._values(window, in_place=True).items())
         earlier = (F.sum("_rows").over(window) - F.col("_rows")).alias("_earlier")
         return (
             pieces.withColumn("_carried", F.struct(earlier, *values))
             .withColumn("_pieces", F.count("*").over(group))
             .where("_pieces > 1")
-            .select("_range", "_group", "_carried")
+            .select(*_PIECE, "_carried")
         )
 
-    def _values(self, window: WindowSpec) -> dict[str, Column]:
+    def _values(self, window: WindowSpec, in_place: bool = False) -> dict[str, Column]:
+        """The window functions; `in_place` ones read the column that they are named after."""
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        kinds = (("lag", window, self.before), ("lead", window, self.after), ("last", whole, self.final))
+        kinds = (
+            ("lag", window, self.before),
+            ("lead", window, self.after),
+            ("last", whole, self.final),
+        )
         return {
-            name: F.expr(f"{function}({source}) IGNORE NULLS").over(frame)
+            name: F.expr(f"{function}({name if in_place else source}) IGNORE NULLS").over(frame)
             for function, frame, wanted in kinds
             for name, source in wanted.items()
         }

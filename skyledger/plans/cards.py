@@ -30,7 +30,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     cards = f"array<struct<{ddl(dict.fromkeys(markup.CARD_TEXTS, 'string'))}>>"
     good = spread(pages.where(IS_GOOD_PAGE).selectExpr(*_REQUEST, "html"))
-    return good.mapInArrow(markup.scan_pages, ddl({**_REQUEST, "heading": "string", "cards": cards}))
+    parsed = {**_REQUEST, "heading": "string", "cards": cards}
+    return good.mapInArrow(markup.scan_pages, ddl(parsed))
 
 
 def hour_cards(pages: DataFrame) -> DataFrame:

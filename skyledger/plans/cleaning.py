@@ -32,7 +32,9 @@ def drop_missing(staging: DataFrame, columns: Sequence[str] = _REQUIRED) -> Data
     return staging.where(" AND ".join(f"{name} <> ''" for name in columns))
 
 
-def clean(staging: DataFrame, dims: Dimensions, rules: Rules, carry: Sequence[str] = ()) -> DataFrame:
+def clean(
+    staging: DataFrame, dims: Dimensions, rules: Rules, carry: Sequence[str] = ()
+) -> DataFrame:
     """The staged rows that can become facts, plus their `carry` columns.
 
     `dims.descriptions` must already have grown by the rows' descriptions. Keys are resolved

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_text, time_text
 from skyledger.functions.readings import landing_label, or_null_word
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, same
 from skyledger.plans.cards import IS_GOOD_PAGE, parse_pages, with_readings
 from skyledger.rules import HORIZON_HOURS, Rules
 from skyledger.schemas import AUDIT_EVENTS, LINE_FIELDS, REJECTED_CARDS, conform
@@ -66,10 +66,33 @@ def landing_lines(horizon: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def crawl_outcomes(pages: DataFrame) -> DataFrame:
+    """Each crawl, and whether some attempt at today's page `succeeded`."""
+    return pages.groupBy(*CRAWL).agg(F.expr(f"any(page_day = 1 AND {IS_GOOD_PAGE}) AS succeeded"))
+
+
 def failed_crawls(pages: DataFrame) -> DataFrame:
-    """The crawls in which no attempt at today's page succeeded."""
-    outcome = F.expr(f"bool_or(page_day = 1 AND {IS_GOOD_PAGE}) AS succeeded")
-    return pages.groupBy(*CRAWL).agg(outcome).where("NOT succeeded").select(*CRAWL)
+    return crawl_outcomes(pages).where("NOT succeeded").select(*CRAWL)
+
+
+def link_reliability(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every link's record of crawls, and its `state` by how the last ones went."""
+    outcomes = crawl_outcomes(pages).groupBy("link_id")
+    records = outcomes.agg(
+        F.expr("count(*) AS crawls"),
+        F.expr("count_if(NOT succeeded) AS failed_crawls"),
+        F.expr("max(fetched_at) FILTER (WHERE succeeded) AS last_success_at"),
+        F.expr("max(fetched_at) FILTER (WHERE NOT succeeded) AS last_failure_at"),
+    )
+    state = """CASE WHEN crawls = 0 THEN 'untried'
+                    WHEN failed_crawls = 0 THEN 'reliable'
+                    WHEN last_success_at > last_failure_at THEN 'recovered'
+                    ELSE 'failing' END"""
+    return (
+        lookup(links.selectExpr("id AS link_id", "flag"), records, same("link_id"))
+        .fillna(0, ["crawls", "failed_crawls"])
+        .withColumn("state", F.expr(state))
+    )
 
 
 def deactivate_failed_links(links: DataFrame, failed: DataFrame) -> DataFrame:

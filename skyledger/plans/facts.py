@@ -38,7 +38,8 @@ def expire_superseded(facts: DataFrame, order: Sequence[str] = ("id",)) -> DataF
         .withColumns(dict.fromkeys(["is_expired", "newly_expired"], F.isnull("winner")))
         .drop("winner")
     )
-    return contenders.unionByName(facts.where(~is_contender).withColumn("newly_expired", F.lit(False)))
+    settled = facts.where(~is_contender).withColumn("newly_expired", F.lit(False))
+    return contenders.unionByName(settled)
 
 
 def staged_hours(staging: DataFrame, dates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import last_per_key
+from skyledger.operators.keyed import last_per_key, upsert
 from skyledger.plans.facts import current_rows
 from skyledger.rules import Rules
 from skyledger.schemas import (
@@ -26,7 +26,11 @@ def denormalize(
 ) -> DataFrame:
     """Facts with local names and dates in place of keys. A null or unknown key drops the row."""
     name = "coalesce(name_vi, name_en)" if english_fallback else "name_vi"
-    named = {"province": dims.provinces, "description": dims.descriptions, "wind_direction": dims.winds}
+    named = {
+        "province": dims.provinces,
+        "description": dims.descriptions,
+        "wind_direction": dims.winds,
+    }
     for role, dimension in named.items():
         members = dimension.selectExpr(f"id AS {role}_id", f"{name} AS {role}_name")
         facts = facts.join(members, f"{role}_id")
@@ -63,6 +67,11 @@ def upsert_hourly(mart: DataFrame, snapshot: DataFrame) -> DataFrame:
     return mark_available(last_per_key(rivals, HOUR_KEY, ["id"]).selectExpr(*FORECAST_HOUR))
 
 
+def upsert_daily(mart: DataFrame, days: DataFrame) -> DataFrame:
+    """The daily mart with the given days in place of what it held. Nothing accumulates."""
+    return upsert(mart, days, DAY_KEY)
+
+
 def summarise_days(hours: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """One available daily mart row per province and date, with its most frequent description.
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import is_digits, normalize_name
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import lookup, same
+from skyledger.operators.joins import broadcast_if_small, lookup, same
 from skyledger.operators.matching import join_within_two_edits
+from skyledger.plans.cleaning import clean
 from skyledger.plans.dimensions import member_names
 from skyledger.plans.facts import expire_superseded
+from skyledger.rules import Rules
 from skyledger.session import materialize
+from skyledger.sources.inputs import Dimensions
 
 
 def suggest_aliases(staging: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -36,6 +39,15 @@ def suggest_aliases(staging: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
+def recovered_rows(staging: DataFrame, dims: Dimensions, rules: Rules) -> DataFrame:
+    """The rows with a misspelt province, cleaned as if they had named the suggested one."""
+    suggestions = suggest_aliases(staging, dims.provinces).dropna()
+    aliases = suggestions.selectExpr("name", "string(province_id) AS suggested", "distance")
+    respelt = lookup(staging, broadcast_if_small(aliases), {"name": normalize_name("province")})
+    respelt = respelt.withColumn("province", F.coalesce("suggested", "province"))
+    return clean(respelt, dims, rules, carry=["distance"]).where("distance IS NOT NULL")
+
+
 def surviving_ids(provinces: DataFrame) -> DataFrame:
     """For every `province_id`, the lowest id that a chain of shared names leads to."""
     names = _normalized_names(provinces).where("name <> ''")

@@ -22,7 +22,9 @@ _SKETCH_BITS = 14
 def staging_profile(staging: DataFrame, columns: Sequence[str] = LINE_FIELDS) -> DataFrame:
     """One row of counts and extremes per text column. Each distinct value is inspected once."""
     cells = staging.unpivot("id", list(columns), "column_name", "value")
-    values = cells.groupBy("column_name", "value").agg(F.expr("count(*) AS n"), F.expr("max(id) AS id"))
+    values = cells.groupBy("column_name", "value").agg(
+        F.expr("count(*) AS n"), F.expr("max(id) AS id")
+    )
     # A weightless row per column keeps it in the profile of an empty table.
     every_column = staging.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("n")
@@ -57,7 +59,8 @@ def frequent_untranslated(
         .join(translated.selectExpr("lower(name) AS description"), "description", "anti")
     )
     total = counts.selectExpr("sum(estimated_rows)").scalar()
-    return counts.withColumn("total_rows", total).where(f"estimated_rows >= total_rows * {min_share}")
+    is_frequent = f"estimated_rows >= total_rows * {min_share}"
+    return counts.withColumn("total_rows", total).where(is_frequent)
 
 
 def orphan_facts(facts: DataFrame, dims: Dimensions) -> DataFrame:
@@ -74,7 +77,7 @@ def orphan_facts(facts: DataFrame, dims: Dimensions) -> DataFrame:
     checks = ", ".join(f"'{name}', {name}, known_{name}" for name in keys)
     return (
         facts.where(" OR ".join(f"known_{name} IS NULL" for name in keys))
-        .selectExpr("id", "is_expired", f"stack({len(keys)}, {checks}) AS (column_name, key_value, known)")
+        .selectExpr("*", f"stack({len(keys)}, {checks}) AS (column_name, key_value, known)")
         .where("known IS NULL")
         .withColumn("problem", F.expr("if(key_value IS NULL, 'null', 'unknown')"))
         .select("id", "column_name", "key_value", "problem", "is_expired")
@@ -88,7 +91,8 @@ def province_freshness(facts: DataFrame, provinces: DataFrame, dates: DataFrame)
         .groupBy("province_id")
         .agg(F.expr("count(DISTINCT captured) AS captures"), F.expr("max(captured) AS last"))
     )
-    known = materialize(provinces.selectExpr("id AS province_id").join(captures, "province_id", "left"))
+    members = provinces.selectExpr("id AS province_id")
+    known = materialize(members.join(captures, "province_id", "left"))
     state = f"""CASE WHEN last IS NULL THEN 'never'
                      WHEN newest - last > {HORIZON_HOURS * SECONDS_PER_HOUR} THEN 'stale'
                      ELSE 'fresh' END AS state"""
@@ -115,15 +119,18 @@ def temperature_outliers(facts: DataFrame, spreads: int = 6, min_rows: int = 5)
         .count()
         .withColumn("size", F.sum("count").over(whole))
         .withColumn("usual", F.expr("percentile(temperature, 0.5, count)").over(whole))
-        .withColumn("spread", F.expr("percentile(abs(temperature - usual), 0.5, count)").over(whole))
-        .where(f"size >= {min_rows} AND abs(temperature - usual) > {spreads} * greatest(spread, 1)")
-        .drop("count", "size")
+        .withColumn("distance", F.expr("abs(temperature - usual)"))
+        .withColumn("spread", F.expr("percentile(distance, 0.5, count)").over(whole))
+        .where(f"size >= {min_rows} AND distance > {spreads} * greatest(spread, 1)")
+        .drop("count", "size", "distance")
     )
     return lookup(readings, broadcast_if_small(far), same(*group, "temperature"), "inner")
 
 
 def measure_quantiles(
-    facts: DataFrame, measures: Sequence[str] = SCORED_MEASURES, percents: Sequence[int] = (5, 50, 95)
+    facts: DataFrame,
+    measures: Sequence[str] = SCORED_MEASURES,
+    percents: Sequence[int] = (5, 50, 95),
 ) -> DataFrame:
     """Percentiles of each measure per province.
 

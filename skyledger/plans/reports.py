@@ -25,6 +25,7 @@ def reconcile(hourly: DataFrame, daily: DataFrame, tolerance: float = 0.01) -> D
     same_temperature = (
         f"coalesce(abs(hourly_temperature - stated) <= {tolerance}, hourly_temperature <=> stated)"
     )
+    same_rain = "hourly_accumulation <=> daily_accumulation"
     return from_hours.join(published, list(DAY_KEY), "full").selectExpr(
         *DAY_KEY,
         "coalesce(hours, 0) AS hours",
@@ -34,7 +35,7 @@ def reconcile(hourly: DataFrame, daily: DataFrame, tolerance: float = 0.01) -> D
         "daily_accumulation",
         f"""CASE WHEN hours IS NULL THEN 'no_hours'
                  WHEN has_day IS NULL THEN 'no_day'
-                 WHEN {same_temperature} AND hourly_accumulation <=> daily_accumulation THEN 'agrees'
+                 WHEN {same_temperature} AND {same_rain} THEN 'agrees'
                  ELSE 'differs' END AS verdict""",
     )
 
@@ -85,5 +86,5 @@ def wind_rose(hourly: DataFrame, moderate: tuple[int, int] = (12, 28)) -> DataFr
         )
     )
     totals = petals.groupBy("province").agg(F.expr("sum(hours) AS all_hours"))
-    shares = lookup(petals, totals, same("province")).withColumn("share", F.expr("hours / all_hours"))
-    return shares.drop("all_hours")
+    shares = lookup(petals, totals, same("province"))
+    return shares.withColumn("share", F.expr("hours / all_hours")).drop("all_hours")

@@ -144,7 +144,8 @@ def wettest_provinces(hours: DataFrame, provinces: DataFrame, places: int = 10)
         F.expr("sum(accumulation) AS total_accumulation"),
         F.expr("count_if(accumulation > 0) AS rain_hours"),
     )
-    by_rain = Window.partitionBy("date_forecast").orderBy(F.desc("total_accumulation"), "province_id")
+    each_day = Window.partitionBy("date_forecast")
+    by_rain = each_day.orderBy(F.desc("total_accumulation"), "province_id")
     return (
         totals.where("total_accumulation > 0")
         .join(provinces.selectExpr("id AS province_id", "name_vi AS province_name"), "province_id")
@@ -152,7 +153,12 @@ def wettest_provinces(hours: DataFrame, provinces: DataFrame, places: int = 10)
         # Spark applies this limit in every task before the shuffle by date.
         .where(f"place <= {places}")
         .selectExpr(
-            "date_forecast", "place", "province_id", "province_name", "total_accumulation", "rain_hours"
+            "date_forecast",
+            "place",
+            "province_id",
+            "province_name",
+            "total_accumulation",
+            "rain_hours",
         )
     )
 

@@ -14,9 +14,9 @@ RULES = Rules(now=datetime(2024, 3, 7, 12))
 
 
 def after_stages(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *stages: str
+    spark: SparkSession, data_dir: str, root: str | None, *stages: str, rules: Rules = RULES
 ) -> Warehouse:
     """The warehouse once the given stages have been done."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    advance(Run.open(warehouse, RULES), stages)
+    warehouse = Warehouse(spark, data_dir, root)
+    advance(Run.open(warehouse, rules), stages)
     return warehouse

@@ -14,7 +14,7 @@ from skyledger.sources.warehouse import Warehouse
 def extract_to_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Restore the archived landing files to a folder, reload staging from it, and return staging."""
+    """Restore the archived landing files to a folder, and return staging as reloaded from it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run = Run.open(warehouse, RULES, needs_files=False)
     write_landing(warehouse.input("landing_files"), run.landing_folder)
@@ -28,7 +28,8 @@ def landing_rejects(
     """Quarantine every landing line that does not load, and return where it is and why."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     parsed = lines.parse_lines(lines.csv_files(warehouse.input("landing_files")))
-    return warehouse.rejected_lines.append(lines.rejected_lines(parsed), "landing_files").drop("line")
+    stored = warehouse.rejected_lines.append(lines.rejected_lines(parsed), "landing_files")
+    return stored.drop("line")
 
 
 def extract_due_feeds(

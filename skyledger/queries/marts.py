@@ -43,6 +43,17 @@ def publish_daily_mart(
     return after_stages(spark, data_dir, warehouse_dir, "daily").daily_mart.read()
 
 
+def publish_newest_rows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rows: int = NEWEST_ROWS
+) -> DataFrame:
+    """Publish only the 3,024 newest current forecasts to both marts, and return the daily mart.
+
+    The limit may cut through a day, whose summary then covers only some of its hours.
+    """
+    stages, rules = ("snapshot", "hourly", "daily"), replace(RULES, snapshot_limit=rows)
+    return after_stages(spark, data_dir, warehouse_dir, *stages, rules=rules).daily_mart.read()
+
+
 def refresh_touched_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.acquire import landed_lines
 from skyledger.jobs.audit import log_rows
-from skyledger.operators.markup import FIELD_TEXTS, LABELLED_TEXTS
+from skyledger.operators.markup import CARD_TEXTS, FIELD_TEXTS, LABELLED_TEXTS
 from skyledger.plans import cards, crawls
-from skyledger.queries.defaults import after_stages
-from skyledger.schemas import AUDIT_EVENTS, LINE_FIELDS
+from skyledger.queries.defaults import RULES, after_stages
+from skyledger.schemas import AUDIT_EVENTS, LINE_FIELDS, REJECTED_CARDS
 from skyledger.session import materialize
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.warehouse import Warehouse
@@ -33,12 +33,11 @@ def card_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The up to 24 dated cards of each crawl, from today's page and then tomorrow's."""
-    horizon = crawls.forecast_horizon(*read_inputs(spark, data_dir, "fetched_pages", "data_link"))
-    return horizon.select(*crawls.CRAWL, "position", "fetch_id", "card_no", "heading", "date_forecast")
+    return _horizon(spark, data_dir).drop(*CARD_TEXTS)
 
 
 def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field is absent per day, which shows a changed layout before defaults hide it."""
+    """How often each field is absent per day, to notice a changed layout that defaults hide."""
     return cards.layout_drift(read_input(spark, data_dir, "fetched_pages"))
 
 
@@ -54,6 +53,12 @@ def crawl_to_landing(
     return landed_lines(after_stages(spark, data_dir, warehouse_dir, "crawl"))
 
 
+def card_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards of a horizon that give no landing line, with the reason and the texts at fault."""
+    lines = crawls.landing_lines(_horizon(spark, data_dir), RULES)
+    return lines.where("reject_reason IS NOT NULL").select(*REJECTED_CARDS)
+
+
 def deactivate_failed_links(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +70,11 @@ def deactivate_failed_links(
     return links
 
 
+def link_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's record of crawls, which shows the disabled links worth switching on again."""
+    return crawls.link_reliability(*read_inputs(spark, data_dir, "data_link", "fetched_pages"))
+
+
 def crawl_audit_log(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, feed_id: int = 1
 ) -> DataFrame:
@@ -77,3 +87,7 @@ def crawl_audit_log(
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.hour_cards(read_input(spark, data_dir, "fetched_pages"))
+
+
+def _horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawls.forecast_horizon(*read_inputs(spark, data_dir, "fetched_pages", "data_link"))

@@ -24,7 +24,8 @@ def interpolate_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain over the trailing 6, 24 and 72 hours, for flood watch."""
-    return series.rolling_rainfall(_hours(spark, data_dir)).drop("hours_known_6h", "hours_known_72h")
+    totals = series.rolling_rainfall(_hours(spark, data_dir))
+    return totals.drop("hours_known_6h", "hours_known_72h")
 
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH due AS (
            count(l.line_no) FILTER (l.reason IS NULL) AS loaded, count(l.reason) AS rejected
     FROM due
     LEFT JOIN landing_files f
-      ON ends_with(f.file_path, '.csv') AND regexp_replace(f.file_path, '[^/]*$', '') = download_path || '/'
+      ON ends_with(f.file_path, '.csv')
+      AND regexp_replace(f.file_path, '[^/]*$', '') = download_path || '/'
     LEFT JOIN landing_lines l ON l.file_path = f.file_path AND l.line_no <= 24
     GROUP BY due.id
 )

@@ -5,14 +5,16 @@ WITH cells AS (
 ), filled AS (
     SELECT c.id, c.measure, c.series,
            coalesce(c.value, CASE WHEN b.id IS NOT NULL AND a.id IS NOT NULL THEN
-               coalesce(round_even((b.value + a.value) / 2, 0)::BIGINT, b.value, a.value) END) AS value
+               coalesce(round_even((b.value + a.value) / 2, 0)::BIGINT, b.value, a.value) END)
+                   AS value
     FROM cells c
     LEFT JOIN cells b ON b.series = c.series AND b.id = c.id - 1
     LEFT JOIN cells a ON a.series = c.series AND a.id = c.id + 1
 ), closed AS (
     SELECT f.id, f.measure,
            coalesce(f.value,
-                    CASE WHEN f.id = max(f.id) OVER (PARTITION BY f.series) THEN b.value END) AS value
+                    CASE WHEN f.id = max(f.id) OVER (PARTITION BY f.series) THEN b.value END)
+                        AS value
     FROM filled f LEFT JOIN filled b ON b.series = f.series AND b.id = f.id - 1
 )
 SELECT id,

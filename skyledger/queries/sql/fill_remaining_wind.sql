@@ -5,7 +5,8 @@ WITH winds AS (
     FROM kept_rows
 )
 SELECT id,
-       coalesce(arg_max(direction, id) OVER upto, arg_min(direction, id) OVER whole) AS wind_direction,
+       coalesce(arg_max(direction, id) OVER upto, arg_min(direction, id) OVER whole)
+           AS wind_direction,
        coalesce(arg_max(speed, id) OVER upto, arg_min(speed, id) OVER whole) AS wind_speed
 FROM winds
 WINDOW upto AS (PARTITION BY place ORDER BY id), whole AS (PARTITION BY place)

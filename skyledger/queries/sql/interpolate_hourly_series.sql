@@ -5,7 +5,8 @@ WITH known AS (
 ), bridges AS (
     SELECT a.*, b.temperature - a.temperature AS rise,
            date_diff('hour', a.forecast_at, b.forecast_at) AS width
-    FROM known a ASOF JOIN known b ON a.province_id = b.province_id AND a.forecast_at < b.forecast_at
+    FROM known a
+    ASOF JOIN known b ON a.province_id = b.province_id AND a.forecast_at < b.forecast_at
 )
 SELECT *, false AS is_filled FROM known
 UNION ALL

@@ -12,4 +12,5 @@ WITH source AS (
 )
 SELECT *, true AS is_available FROM source
 UNION ALL
-SELECT * REPLACE (true AS is_available) FROM daily_mart ANTI JOIN source USING (province, date_forecast)
+SELECT * REPLACE (true AS is_available)
+FROM daily_mart ANTI JOIN source USING (province, date_forecast)

@@ -5,7 +5,8 @@ WITH named AS (
     JOIN province_dim p ON p.id = province_id
     JOIN date_dim ON date_key = f.date_forecast
     WHERE p.name_vi IS NOT NULL
-    QUALIFY max(f.id) OVER (PARTITION BY province, day) > (SELECT coalesce(max(id), 0) FROM forecast_records)
+    QUALIFY max(f.id) OVER (PARTITION BY province, day)
+            > (SELECT coalesce(max(id), 0) FROM forecast_records)
 ), hours AS (
     SELECT n.*, full_date AS captured, d.name_vi AS name,
            count(d.name_vi) OVER (PARTITION BY province, day, d.name_vi) AS name_hours

@@ -1,6 +1,7 @@
 -- uses: kept_rows
 WITH texts AS (
-    SELECT id, 'record' AS role, coalesce(nullif(date_record, ''), '07-03-2024') AS text FROM kept_rows
+    SELECT id, 'record' AS role, coalesce(nullif(date_record, ''), '07-03-2024') AS text
+    FROM kept_rows
     UNION ALL
     SELECT id, 'forecast', date_forecast FROM kept_rows
 ), keyed AS (

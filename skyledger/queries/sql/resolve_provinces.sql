@@ -7,6 +7,7 @@ FROM (
            (SELECT min(p.id) FROM province_dim p
             WHERE trim(lower(p.name_vi), ' ') = trim(lower(k.province), ' ')
                OR trim(lower(p.name_en), ' ') = trim(lower(k.province), ' ')) AS by_name,
-           CASE WHEN regexp_full_match(k.province, '[0-9]{1,18}') THEN k.province::BIGINT END AS by_key
+           CASE WHEN regexp_full_match(k.province, '[0-9]{1,18}') THEN k.province::BIGINT END
+               AS by_key
     FROM kept_rows k
 )

@@ -22,6 +22,14 @@ def transform_staging(
     return after_stages(spark, data_dir, warehouse_dir, "transform").cleaned.read()
 
 
+def transform_within_capture(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Clean staging without borrowing from other captures, and with winds by longest name."""
+    rules = replace(RULES, fill_scope=cleaning.CAPTURE, longest_wind_match=True)
+    return after_stages(spark, data_dir, warehouse_dir, "transform", rules=rules).cleaned.read()
+
+
 def resolve_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row's province key, found by either of the province's names."""
     staging, members = _staging_and(spark, data_dir, "province_dim")
@@ -90,6 +98,15 @@ def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return provinces.suggest_aliases(*_staging_and(spark, data_dir, "province_dim"))
 
 
+def recover_misspelt_rows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The cleaned rows that accepting every suggested province alias would add to a load."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    grow_descriptions(warehouse, warehouse.staging.read())
+    return provinces.recovered_rows(warehouse.staging.read(), warehouse.dimensions(), RULES)
+
+
 def frequent_new_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent staged descriptions without a local name, to be translated first."""
     return quality.frequent_untranslated(*_staging_and(spark, data_dir, "description_dim"))

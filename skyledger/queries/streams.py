@@ -1,13 +1,13 @@
 """The streaming jobs, backfilled from the input tables in several batches."""
 
-from functools import partial, update_wrapper
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries.defaults import RULES
 from skyledger.schemas import HOURLY_MART
+from skyledger.sources.landing import FILES_PER_BATCH, stream_landing, write_landing
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
+from skyledger.streaming.batches import catch_up
 from skyledger.streaming.replay import replay
 
 
@@ -20,13 +20,24 @@ def stream_landing_lines(
     return landing.staged_lines(warehouse).read()
 
 
+def stream_landing_folder(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Restore the archived landing files to a folder, follow it, and return the staged lines."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    folder = f"{warehouse.root}/landing/restored"
+    files = write_landing(warehouse.input("landing_files"), folder)
+    arrivals = stream_landing(spark, folder, min(files // batches + 1, FILES_PER_BATCH))
+    catch_up(landing.keep_staged_lines(arrivals, warehouse))
+    return landing.staged_lines(warehouse).read()
+
+
 def stream_landing_to_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep facts and marts up to date as landing files arrive, and return the hourly mart."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    job = update_wrapper(partial(landing.keep_marts, rules=RULES), landing.keep_marts)
-    replay(warehouse, "landing_files", job)
+    replay(warehouse, "landing_files", landing.keep_marts, rules=RULES)
     return landing.live_hourly_mart(warehouse).read().select(*HOURLY_MART)
 
 

@@ -6,9 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import materialize, shuffle_tasks
 from skyledger.sources import textfiles
 from skyledger.sources.files import Folder
 
+FILES_PER_BATCH = 100_000
+
 _CSV_FILES = "*.csv"
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,9 +25,8 @@ def write_landing(pieces: DataFrame, folder: str, order: Sequence[str] = ()) ->
     target = Folder(spark, folder)
     target.create()
     # Creating files costs more than their bytes suggest, so the tasks are not merged by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     written = (
-        pieces.repartition(tasks, "file_path")
+        pieces.repartition(shuffle_tasks(spark), "file_path")
         .sortWithinPartitions("file_path", *order)
         .select("file_path", "content")
         .mapInArrow(partial(textfiles.write_files, target.uri()), "files bigint")
@@ -34,23 +36,39 @@ def write_landing(pieces: DataFrame, folder: str, order: Sequence[str] = ()) ->
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty `.csv` files directly in `folder`, as `file_path, arrived_at, content`."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_FILES)
-    files = _as_text(reader.load(folder))
-    true_names = f"{folder}/{textfiles.TRUE_NAMES}"
+    return _with_true_names(_read_files(spark, folder), folder)
+
+
+def stream_landing(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The same files as a stream. Its checkpoint, not deletion, makes each count once."""
+    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILES)
+    # By default Spark skips a file that is dated a week before the newest one.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _with_true_names(_as_text(reader.load(folder, pathGlobFilter=_CSV_FILES)), folder)
+
+
+def pack(files: DataFrame) -> DataFrame:
+    """Read files once and keep them in well-sized pieces; they are slow to open and may change."""
+    return materialize(files.hint("rebalance"))
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_text(spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES))
+
+
+def _with_true_names(files: DataFrame, folder: str) -> DataFrame:
+    """Give the files that had to be stored under a digest their own names again."""
+    spark, true_names = files.sparkSession, f"{folder}/{textfiles.TRUE_NAMES}"
     if not Folder(spark, true_names).exists():
         return files
-    names = _as_text(reader.load(true_names)).selectExpr("file_path", "content AS true_name")
+    names = _read_files(spark, true_names).selectExpr("file_path", "content AS true_name")
     return files.join(names, "file_path", "left").selectExpr(
         "coalesce(true_name, file_path) AS file_path", "arrived_at", "content"
     )
 
 
-def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The same files as a stream. Its checkpoint, not deletion, makes each count once."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILES)
-    return _as_text(reader.load(folder, pathGlobFilter=_CSV_FILES, maxFilesPerTrigger=files_per_batch))
-
-
 def _as_text(files: DataFrame) -> DataFrame:
     return files.select(
         _unescape(F.substring_index("path", "/", -1)).alias("file_path"),

@@ -54,10 +54,10 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The newest version; version 0 if the table was never written."""
-        names = self._manifests.names()
-        if not names:
+        newest = self._manifests.last_name("*.json")
+        if not newest:
             return Manifest(0, {}, {})
-        return Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return Manifest(**json.loads(self._manifests.read_text(newest)))
 
     def note(self, name: str, default=None):
         return self.manifest().notes.get(name, default)

@@ -13,6 +13,7 @@ from skyledger.rules import Rules
 from skyledger.schemas import DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES, conform
 from skyledger.session import materialize, together
 from skyledger.sources.inputs import Dimensions
+from skyledger.sources.landing import pack
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import BY_DATE_KEY, Warehouse
 from skyledger.streaming.batches import fold, for_each_batch
@@ -30,7 +31,7 @@ def keep_staged_lines(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Append the valid lines of each file to `staged_lines` and quarantine the others."""
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        parsed, name = lines.parse_lines(arrived), f"staged_lines-{batch}"
+        parsed, name = lines.parse_lines(pack(arrived)), f"staged_lines-{batch}"
         together(
             warehouse.spark,
             lambda: staged_lines(warehouse).append(lines.loaded_lines(parsed), name),
@@ -64,7 +65,7 @@ def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStre
     rules = replace(rules, fill_scope=("file_path", *rules.fill_scope))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        name = f"marts-{batch}"
+        arrived, name = pack(arrived), f"marts-{batch}"
         staging = lines.staging_rows(arrived).rows
         bad_lines = lines.rejected_lines(lines.parse_lines(arrived))
         together(
@@ -73,10 +74,11 @@ def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStre
             lambda: warehouse.rejected_lines.append(bad_lines, name),
         )
         dims = warehouse.dimensions()
+        bad_rows = cleaning.rejected_rows(staging, dims, rules)
         cleaned, _ = together(
             warehouse.spark,
             lambda: materialize(cleaning.clean(staging, dims, rules, carry=list(_ARRIVAL))),
-            lambda: warehouse.rejected_rows.append(cleaning.rejected_rows(staging, dims, rules), name),
+            lambda: warehouse.rejected_rows.append(bad_rows, name),
         )
         together(
             warehouse.spark,

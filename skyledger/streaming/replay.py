@@ -11,8 +11,6 @@ from skyledger.sources.inputs import input_path
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import catch_up
 
-StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
-
 # The column by which the rows of each streamable input table arrived.
 _ARRIVAL = {"landing_files": "arrived_at", "fetched_pages": "fetch_id", "forecast_records": "id"}
 
@@ -20,11 +18,12 @@ _ARRIVAL = {"landing_files": "arrived_at", "fetched_pages": "fetch_id", "forecas
 def replay(
     warehouse: Warehouse,
     table: str,
-    job: StreamingJob,
+    job: Callable[..., DataStreamWriter],
     columns: Sequence[str] = ("*",),
     batches: int = 3,
+    **options,
 ) -> None:
-    """Feed the `columns` of an input table to a streaming job, in several batches.
+    """Feed the `columns` of an input table to a streaming job with its `options`, in batches.
 
     A table of enough files is streamed where it lies. Any other is first cut into deliveries by
     arrival, and the job is started from its checkpoint for each, as it would be on a schedule.
@@ -34,7 +33,7 @@ def replay(
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     if files_per_batch := len(rows.inputFiles()) // batches:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        catch_up(job(reader.parquet(input_path(warehouse.data_dir, table)), warehouse))
+        catch_up(job(reader.parquet(input_path(warehouse.data_dir, table)), warehouse, **options))
         return
 
     root = f"{warehouse.root}/replay/{job.__name__}"
@@ -45,7 +44,7 @@ def replay(
         deliveries.write.parquet(f"{root}/{draft}", partitionBy="delivery")
         Folder(spark, f"{root}/arrived").create()
         folder.rename(draft, "pending")
-    writer, left = job(reader.parquet(f"{root}/arrived"), warehouse), pending.names()
+    writer, left = job(reader.parquet(f"{root}/arrived"), warehouse, **options), pending.names()
     for delivery in left:
         folder.rename(f"pending/{delivery}", f"arrived/{delivery}")
         catch_up(writer)

@@ -35,10 +35,11 @@ def keep_current_forecasts(versions: DataFrame, warehouse: Warehouse) -> DataStr
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SLOT).agg(F.expr("sum(versions) AS versions"), *_newest(_SHOWN))
 
+    def apply(rows: DataFrame, batch: int) -> None:
+        fold(table, rows, combine, batch)
+
     changes = conform(versions.where(HAS_SLOT).withColumn("versions", F.lit(1)), table.schema)
-    return for_each_batch(
-        changes, warehouse, "current_forecasts", lambda rows, batch: fold(table, rows, combine, batch)
-    )
+    return for_each_batch(changes, warehouse, "current_forecasts", apply)
 
 
 def daily_summaries(warehouse: Warehouse) -> Table:
@@ -62,8 +63,11 @@ def keep_daily_summaries(versions: DataFrame, warehouse: Warehouse) -> DataStrea
     schema = _fact_columns(*SLOT, "id", *_SUMMARISED) | {"date_forecast": "date"}
     counted = warehouse.table("counted_hours", schema, "date_forecast")
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SLOT).agg(*_newest(_SUMMARISED))
+
     def apply(rows: DataFrame, batch: int) -> None:
-        dates = fold(counted, rows, lambda all: all.groupBy(*SLOT).agg(*_newest(_SUMMARISED)), batch)
+        dates = fold(counted, rows, combine, batch)
         days = counted.read(dates).groupBy("province_id", "date_forecast")
         summaries = days.agg(
             F.expr("count(*) AS hours"),
@@ -102,7 +106,7 @@ def keep_revision_alerts(
 
     def apply(rows: DataFrame, batch: int) -> None:
         dates = fold(slots, rows, combine, batch)
-        shifts = slots.read(dates).withColumn("shift", F.expr("last_temperature - first_temperature"))
+        shifts = slots.read(dates).selectExpr("*", "last_temperature - first_temperature AS shift")
         revision_alerts(warehouse).replace(shifts.where(f"abs(shift) >= {degrees}"), dates)
 
     changes = versions.where(f"{HAS_SLOT} AND temperature IS NOT NULL").selectExpr(

@@ -50,14 +50,22 @@ FEEDS = [
     (9, True, "CRAWLED", "", None),
     (10, False, None, None, None),
 ]
+LINKS = [(1, "a", True), (2, "a", True), (3, None, True), (4, "b", False), (5, "c", None)]
 DAYS = [date(2024, 2, 29) + timedelta(days) for days in range(12)]
 DATES = [(100 - 7 * index, day) for index, day in enumerate(DAYS)]
 
-_ODD_NUMBERS = [None, None, "", "", "null", " ", "1.5", "-3", "007", "+4", "5\n", "٣", "9" * 9, "9" * 10]
+_ODD_NUMBERS = [
+    *(None, None, "", "", "null", " ", "1.5", "-3", "007", "+4", "5\n", "٣"),
+    *("9" * 9, "9" * 10),
+]
 _ODD_DATES = [None, "", "31-02-2024", "4-3-2024", "04-3-2024", "04/03/2024", "72", "9", " 4-3-2024"]
+_ODD_CLOCKS = ["02:30:59", "24:00:00", ""]
+_ODD_HOURS = ["7:00", "24:00", "09:15"]
+_ODD_RAIN = ["0.50 cm", "2 dm", "0.01234 m", "007 cm", "x cm", "1 in", "3mm", ""]
 _ODD_TEXTS = {
     "province": [
-        *(None, "", " ", " ben may", "windy hill", "12", "77", "1" * 19, "Nameless", "âm", "Doi Gi"),
+        *(None, "", " ", " ben may", "windy hill", "12", "77", "1" * 19),
+        *("Nameless", "âm", "Doi Gi"),
         *(unicodedata.normalize("NFD", "Bến Mây"), "Atlantis", "oi Gi o", "x"),
         "Thung Lung Cua Nhung Con Mua Dai Bt Tann",
     ],
@@ -66,10 +74,14 @@ _ODD_TEXTS = {
     "time_forecast": [None, "", "7:00", "24:00"],
     "date_forecast": _ODD_DATES,
     "description": [
-        *(None, "", "2", "02", "99", "Fog", "FOG", "Fo_", "R%", "%", "____", "_" * 9, "Dust", "mưa"),
+        *(None, "", "2", "02", "99", "Fog", "FOG", "Fo_", "R%", "%", "____", "_" * 9),
+        *("Dust", "mưa"),
         *("back\\s%", "back\\slash!", "%!", "50% (maybe)", "1_", "Sương", "%ck_slas%", "🌧", "￥"),
     ],
-    "wind_direction": [None, None, "", "nne", "5", "44", "??", "calm", "ĐÔNG", "variable and gusty!"],
+    "wind_direction": [
+        *(None, None, "", "nne", "5", "44", "??", "calm", "ĐÔNG"),
+        "variable and gusty!",
+    ],
     "accumulation": [None, "", "trace", "0.125", "-0.005", "1.", ".5", "9999999.999", "12345678"],
 }
 
@@ -79,7 +91,7 @@ def tables(seed: int) -> dict[str, list]:
     hourly, daily = _marts(dice)
     return {
         "feed_config": FEEDS,
-        "data_link": [(1, "a", True), (2, "a", True), (3, None, True), (4, "b", False), (5, "c", None)],
+        "data_link": LINKS,
         "fetched_pages": _pages(dice),
         "landing_files": _landing_files(dice),
         "records_staging": _staging(dice),
@@ -134,7 +146,8 @@ def _staging(dice: _Dice) -> list[dict]:
 
 def _landing_files(dice: _Dice) -> list[tuple]:
     paths = [
-        *("in/main/b.CSV", "in/main/c.tmp", "in/main/held/d.csv", "_hidden.csv", ".csv", "/top.csv"),
+        *("in/main/b.CSV", "in/main/c.tmp", "in/main/held/d.csv"),
+        *("_hidden.csv", ".csv", "/top.csv"),
         *("in/main/50%25 + 1: [x]*?#.csv", "../up.csv", "in/main/🌧.csv", "in/main/￥.csv", ""),
         *(f"in/main/{'ữ' * 90}{number}.csv" for number in range(3)),
         *(f"in/{dice.choice(['main', 'side'])}/Đồi, Gió_{number}.csv" for number in range(14)),
@@ -144,7 +157,8 @@ def _landing_files(dice: _Dice) -> list[tuple]:
         text = dice.mostly("", ["﻿"])
         for row in _capture(dice, dice.choice([3, 24, 27])):
             name, *fields = (row[field] or "" for field in LINE_FIELDS)
-            heading = dice.mostly(f"Town, {name}", [name, "Town, , ", "Town, , X", f", {name}, Land"])
+            odd_headings = [name, "Town, , ", "Town, , X", f", {name}, Land"]
+            heading = dice.mostly(f"Town, {name}", odd_headings)
             line = ";".join([heading, *fields]).replace("\n", "")
             line = dice.mostly(line, ["", f"{line};;", f"{line};x;y", line.rpartition(";")[0]], 0.1)
             text += line + dice.mostly("\n", ["\r\n", "\r"])
@@ -155,10 +169,12 @@ def _landing_files(dice: _Dice) -> list[tuple]:
 def _card(dice: _Dice, hour: int) -> str:
     def value(label, usual, odd):
         shown = f"<p>{label} <span class=value>{dice.mostly(usual, odd)}</span>"
-        return dice.mostly(f"{shown}</p>", [shown, shown.upper().replace("VALUE", "value"), ""], 0.15)
+        shouted = shown.upper().replace("VALUE", "value")
+        return dice.mostly(f"{shown}</p>", [shown, shouted, ""], 0.15)
 
     def field(classes, usual, odd):
-        return dice.mostly(f"<div title='a>b' class='{classes}'>{dice.mostly(usual, odd)}</div>", [""], 0.1)
+        shown = f"<div title='a>b' class='{classes}'>{dice.mostly(usual, odd)}</div>"
+        return dice.mostly(shown, [""], 0.1)
 
     clock = f"{(hour + 11) % 12 + 1} {'AM' if hour % 24 < 12 else 'PM'}"
     clock = dice.mostly(clock, ["Now", "13 PM", "0 AM", "03 PM", "3 pm", "", "4&nbsp;AM"], 0.1)
@@ -173,11 +189,12 @@ def _card(dice: _Dice, hour: int) -> str:
         value("Humidity", "70%", ["", "70.5%"]),
         value("Max UV\tIndex", "3 Low", ["1.5 Low", "14"]),
         value("Cloud Cover", "20%", ["none"]),
-        value("Rain", "0.4 mm", ["0.50 cm", "2 dm", "0.01234 m", "007 cm", "x cm", "1 in", "3mm", ""]),
-        dice.mostly("", ["<p>Rain hours <span class=value>2</span><span class=value>m</span>"], 0.1),
+        value("Rain", "0.4 mm", _ODD_RAIN),
+        dice.mostly("", ["<p>Rain hours <span class=value>2</span><span class=value>m"], 0.1),
         "<div>Rain <span class=value>outside any paragraph</span></div>",
     ]
-    return f"<div class='{dice.choice(['accordion-item hour', 'hour x accordion-item'])}'>{''.join(parts)}</div>"
+    classes = dice.choice(["accordion-item hour", "hour x accordion-item"])
+    return f"<div class='{classes}'>{''.join(parts)}</div>"
 
 
 def _page(dice: _Dice) -> str:
@@ -199,17 +216,20 @@ def _pages(dice: _Dice) -> list[tuple]:
         for moment in (*moments, moments[1] + timedelta(microseconds=5)):
             for day in dice.choice([[1, 2], [1, 2], [1, 1, 2, 2], [1], [2], [2, 1, 3]]):
                 status = dice.mostly(200, [404, None], 0.15)
-                rows.append((len(rows), link, day, moment, status, dice.mostly(_page(dice), [None], 0.05)))
+                html = dice.mostly(_page(dice), [None], 0.05)
+                rows.append((len(rows), link, day, moment, status, html))
     rows += dice.sample(rows, 8)
     dice.shuffle(rows)
     return rows
 
 
 def _readings(dice: _Dice) -> dict:
-    numbers = {name: dice.mostly(dice.randrange(30, 40), [None, None, 350, -5, 100]) for name in MEASURES}
+    odd = [None, None, 350, -5, 100]
+    rain = [None, Decimal(0), Decimal(0), Decimal("1.25"), Decimal("-0.1")]
+    numbers = {name: dice.mostly(dice.randrange(30, 40), odd) for name in MEASURES}
     return numbers | {
         "wind_speed": dice.choice([None, -1, 0, 11, 12, 28, 29]),
-        "accumulation": dice.choice([None, Decimal(0), Decimal(0), Decimal("1.25"), Decimal("-0.1")]),
+        "accumulation": dice.choice(rain),
     }
 
 
@@ -220,9 +240,9 @@ def _facts(dice: _Dice) -> list[dict]:
         day = dice.choice([1, 2, 4, 4, 10])
         row = {
             "province_id": dice.mostly(dice.choice([1, 1, 2, 4]), [None, 3, 6, 7, 55, -4]),
-            "time_record": dice.mostly(f"{dice.choice([2, 14]):02d}:00:00", ["02:30:59", "24:00:00", ""]),
+            "time_record": dice.mostly(f"{dice.choice([2, 14]):02d}:00:00", _ODD_CLOCKS),
             "date_record": dice.mostly(keys[day - dice.randrange(2)], [None, 5], 0.05),
-            "time_forecast": dice.mostly(f"{dice.randrange(24):02d}:00", ["7:00", "24:00", "09:15"], 0.1),
+            "time_forecast": dice.mostly(f"{dice.randrange(24):02d}:00", _ODD_HOURS, 0.1),
             "date_forecast": dice.mostly(keys[day], [None, 5, -1, keys[day] + 4096], 0.05),
             "description_id": dice.mostly(dice.choice([1, 2, 3]), [None, 4, 5, 14, 999]),
             "wind_direction_id": dice.mostly(1, [None, 6, 44]),
@@ -230,7 +250,7 @@ def _facts(dice: _Dice) -> list[dict]:
         rows.append(row | _readings(dice))
     rows += dice.sample(rows, 100)
     ids = dice.sample(range(-50, 10**12, 10**8), len(rows))
-    return [row | {"id": row_id, "is_expired": dice.random() < 0.4} for row, row_id in zip(rows, ids)]
+    return [row | {"id": at, "is_expired": dice.random() < 0.4} for row, at in zip(rows, ids)]
 
 
 def _marts(dice: _Dice) -> tuple[list[dict], list[dict]]:

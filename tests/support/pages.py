@@ -84,7 +84,8 @@ def cards(data_dir):
 def crawls(data_dir):
     """The last good page of each day, for every crawl of an enabled link."""
     enabled = {link["id"] for link in input_rows(data_dir, "data_link") if link["flag"]}
-    found = {(row["link_id"], row["fetched_at"]): {} for row in input_rows(data_dir, "fetched_pages")}
+    requests = input_rows(data_dir, "fetched_pages")
+    found = {(request["link_id"], request["fetched_at"]): {} for request in requests}
     for page in good_pages(data_dir):
         found[page["link_id"], page["fetched_at"]][page["page_day"]] = page
     return {crawl: days for crawl, days in sorted(found.items()) if crawl[0] in enabled}
@@ -96,7 +97,8 @@ def horizon(data_dir):
         listed = days[1]["cards"] + days.get(2, {"cards": []})["cards"] if 1 in days else []
         for position, card in enumerate(listed[:24], 1):
             day = moment.date() + timedelta(card["page_day"] - 1)
-            rows.append(card | {"position": position, "heading": days[1]["heading"], "date_forecast": day})
+            place = {"position": position, "heading": days[1]["heading"], "date_forecast": day}
+            rows.append(card | place)
     return rows
 
 

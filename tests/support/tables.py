@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from skyledger.queries.catalog import expected_sql
+from skyledger.schemas import ddl
 from skyledger.sources.inputs import INPUT_SCHEMAS
 
 _ARROW_TYPES = {
@@ -33,7 +34,7 @@ def arrow(rows, schema) -> pa.Table:
 
 
 def frame(spark, rows, **schema) -> DataFrame:
-    return spark.createDataFrame(arrow(rows, schema))
+    return spark.createDataFrame(arrow(rows, schema), ddl(schema))
 
 
 def write_inputs(folder: Path, **tables) -> str:

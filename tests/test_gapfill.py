@@ -5,7 +5,7 @@ import pytest
 
 from skyledger.operators.gapfill import fill_from_neighbours, fill_until_stable
 from skyledger.queries.staging import fill_gaps_until_stable
-from skyledger.schemas import MEASURES
+from skyledger.schemas import HOUR_KEY, MEASURES
 from tests.support.tables import assert_same_rows, frame, input_rows
 
 _ = None
@@ -81,7 +81,7 @@ def test_filling_until_stable_equals_repeated_passes(spark, known_share):
 
 def test_staged_measures_are_filled_until_stable(spark, data_dir):
     staged = input_rows(data_dir, "records_staging")
-    kept = [row for row in staged if row["province"] and row["time_forecast"] and row["date_forecast"]]
+    kept = [row for row in staged if all(row[name] for name in HOUR_KEY)]
     expected = {row["id"]: {"id": row["id"], "last_round": 0} for row in kept}
     for name in MEASURES:
         numbers = {row["id"]: re.fullmatch("-?[0-9]{1,9}", row[name] or "") for row in kept}

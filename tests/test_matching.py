@@ -2,6 +2,7 @@ import random
 import re
 import unicodedata
 from collections import Counter
+from itertools import filterfalse
 
 from skyledger.operators.matching import join_contained, join_within_two_edits, unmatched_patterns
 from skyledger.plans.dimensions import with_wind_direction_id
@@ -15,6 +16,10 @@ def words(seed, alphabet, lengths, count):
     return sorted({"".join(dice.choices(alphabet, k=dice.choice(lengths))) for _ in range(count)})
 
 
+def side(spark, name, texts):
+    return frame(spark, zip(texts), **{name: "string"}), name
+
+
 def edits(a, b):
     costs = range(len(b) + 1)
     for done, letter in enumerate(a, 1):
@@ -26,9 +31,7 @@ def edits(a, b):
 
 def test_every_contained_needle_is_found_once(spark):
     texts, needles = words(1, "a🌧", range(20), 150), words(2, "a🌧", range(12), 80)
-    pairs = join_contained(
-        frame(spark, zip(texts), text="string"), "text", frame(spark, zip(needles), part="string"), "part"
-    )
+    pairs = join_contained(*side(spark, "text", texts), *side(spark, "needle", needles))
     expected = [(text, needle) for text in texts for needle in needles if needle and needle in text]
     assert sorted(map(tuple, pairs.collect())) == expected
 
@@ -45,7 +48,7 @@ def test_patterns_match_whole_names_and_have_no_escapes(spark):
     unmatched = unmatched_patterns(
         frame(spark, zip(patterns), text="string"), "text", frame(spark, zip(names), name="string")
     )
-    assert sorted(text for (text,) in unmatched.collect()) == sorted(p for p in patterns if not matches(p))
+    assert sorted(text for (text,) in unmatched.collect()) == sorted(filterfalse(matches, patterns))
 
 
 def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
@@ -57,9 +60,7 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
             at = dice.randrange(len(name) + 1)
             name = name[:at] + dice.choice(["", "x"]) + name[at + dice.randrange(2) :]
         texts.add(name)
-    pairs = join_within_two_edits(
-        frame(spark, zip(texts), text="string"), "text", frame(spark, zip(names), name="string"), "name"
-    )
+    pairs = join_within_two_edits(*side(spark, "text", texts), *side(spark, "name", names))
     near = ((a, b, edits(a, b)) for a in texts for b in names if abs(len(a) - len(b)) <= 2)
     assert set(map(tuple, pairs.collect())) == {pair for pair in near if pair[2] <= 2}
 
@@ -69,7 +70,8 @@ def test_a_large_wind_dimension_is_joined_with_the_same_result(spark, awkward_di
     for longest in (False, True):
         joined = with_wind_direction_id(staging, winds, longest, inline_names=2)
         assert_same_rows(joined, with_wind_direction_id(staging, winds, longest))
-        assert joined.where("wind_direction = 'nne'").first().wind_direction_id == (5 if longest else 1)
+        resolved = joined.where("wind_direction = 'nne'").first()
+        assert resolved.wind_direction_id == (5 if longest else 1)
 
 
 def test_alias_suggestions(spark, data_dir):
@@ -88,5 +90,6 @@ def test_alias_suggestions(spark, data_dir):
         if not re.fullmatch("[0-9]*", name) and all(name != other for _, other in known):
             nearest = min((edits(plain(name), plain(other)), key) for key, other in known)
             distance, key = nearest if nearest[0] <= 2 else (None, None)
-            expected.append({"name": name, "row_count": rows, "province_id": key, "distance": distance})
+            suggestion = {"province_id": key, "distance": distance}
+            expected.append({"name": name, "row_count": rows, **suggestion})
     assert_same_rows(suggest_province_aliases(spark, data_dir), expected)

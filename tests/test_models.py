@@ -107,7 +107,9 @@ def test_zones_explain_most_of_the_difference_between_provinces(spark, sample_di
         distances = np.linalg.norm(members - members.mean(axis=0), axis=1)
         assert zone.mean_profile == pytest.approx(members.mean(axis=0))
         assert [row.distance for row in zones[zone.zone]] == pytest.approx(distances, abs=1e-9)
-        assert [row.mean_temperature for row in zones[zone.zone]] == pytest.approx(members.mean(axis=1))
+        means = [row.mean_temperature for row in zones[zone.zone]]
+        assert means == pytest.approx(members.mean(axis=1))
     rows = [row for zone in zones.values() for row in zone]
     assert sorted(row.province_id for row in rows) == list(profiles.index)
-    assert sum(row.distance**2 for row in rows) <= 0.05 * ((profiles - profiles.mean()) ** 2).sum().sum()
+    in_one_zone = ((profiles - profiles.mean()) ** 2).sum().sum()
+    assert sum(row.distance**2 for row in rows) <= 0.05 * in_one_zone

@@ -1,5 +1,4 @@
 import random
-from itertools import groupby
 
 import pytest
 
@@ -26,8 +25,8 @@ def test_scans_are_the_same_whether_or_not_hot_groups_are_split(spark, small_gro
         for row_id, key in enumerate(keys)
     ]
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1:3])), lambda row: row[0]):
-        group = list(group)
+    for key in set(keys):
+        group = sorted(row for row in rows if row[0] == key)
         known = [(place, row[3]) for place, row in enumerate(group) if row[3] is not None]
         expected += [
             {

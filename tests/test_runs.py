@@ -50,7 +50,8 @@ def test_each_run_builds_on_the_last(spark, awkward_dir, root):
     run_on_files(database, [file for file in files if file["arrived_at"] < datetime(2024, 3, 5)])
     run_on_files(database, [file for file in files if file["arrived_at"] >= datetime(2024, 3, 5)])
 
-    assert_same_rows(runs.successive_loads(spark, awkward_dir, root), database.sql("FROM daily_mart"))
+    published = runs.successive_loads(spark, awkward_dir, root)
+    assert_same_rows(published, database.sql("FROM daily_mart"))
     warehouse = Warehouse(spark, awkward_dir, root)
     assert_same_tables(warehouse, database)
     csv_files = [file for file in files if file["file_path"].endswith(".csv")]
@@ -85,7 +86,8 @@ def test_a_run_that_dies_before_logging_each_stage_doubles_nothing(
     assert_same_tables(warehouse, database)
     assert successes(warehouse) == [(1, stage) for stage in FROM_PAGES]
     assert warehouse.log.read().where("activity_type = 'CRAWL'").count() == crawl_events.num_rows
-    assert_same_rows(warehouse.rejected_lines.read().drop("line"), database.expected("landing_rejects"))
+    bad_lines = warehouse.rejected_lines.read().drop("line")
+    assert_same_rows(bad_lines, database.expected("landing_rejects"))
     rejected = warehouse.rejected_rows.read().select("id", "reason", "bad_value")
     assert_same_rows(rejected, database.expected("staging_rejects"))
 

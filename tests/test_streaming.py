@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import partial
+from pathlib import Path
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from skyledger.schemas import (
     SLOT,
     ddl,
 )
-from skyledger.sources.inputs import INPUT_SCHEMAS
+from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
@@ -125,7 +126,8 @@ def published_file_by_file(data_dir):
         database.put("description_dim", original)
         database.put("landing_files", arrow([file], LANDING_FILES))
         database.put("records_staging", database.expected("extract_to_staging"))
-        cleaned = [row | {"is_expired": False} for row in as_dicts(database.expected("transform_staging"))]
+        rows = as_dicts(database.expected("transform_staging"))
+        cleaned = [row | {"is_expired": False} for row in rows]
         facts += len(cleaned)
         database.put("forecast_records", arrow(cleaned, FACTS))
         database.put("description_dim", database.expected("grow_description_dim"))
@@ -161,11 +163,13 @@ def test_marts_and_facts_survive_any_order_and_failures(deliver_badly):
     days = landing.live_daily_mart(warehouse).read().drop("date_record", "time_record")
     assert_same_rows(days, summarised(hours))
 
-    facts = landing.live_facts(warehouse).read().orderBy("arrived_at", "file_path", "line_no").collect()
+    history = landing.live_facts(warehouse).read()
+    facts = history.orderBy("arrived_at", "file_path", "line_no").collect()
     last_arrivals = {tuple(fact[name] for name in SLOT): fact.id for fact in facts}
     assert sorted(fact.id for fact in facts) == list(range(1, fact_count + 1))
     assert {fact.id for fact in facts if not fact.is_expired} == set(last_arrivals.values())
-    added = [row.name_en.lower() for row in warehouse.descriptions.read().where("id > 13").collect()]
+    members = warehouse.descriptions.read().where("id > 13").collect()
+    added = [member.name_en.lower() for member in members]
     assert len(added) == len(set(added)) > 0
 
 
@@ -173,3 +177,12 @@ def test_a_finished_replay_can_be_started_again(spark, small_dir, root):
     first = as_dicts(streams.stream_current_forecast(spark, small_dir, root))
     assert versions.current_forecasts(Warehouse(spark, small_dir, root)).note("batch") == 2
     assert_same_rows(streams.stream_current_forecast(spark, small_dir, root), first)
+
+
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, small_dir, root, tmp_path):
+    facts = read_input(spark, small_dir, "forecast_records")
+    facts.repartition(4).write.parquet(input_path(str(tmp_path), "forecast_records"))
+    current = streams.stream_current_forecast(spark, str(tmp_path), root)
+    assert_same_rows(current, Database(small_dir).expected("stream_current_forecast"))
+    assert versions.current_forecasts(Warehouse(spark, small_dir, root)).note("batch") == 3
+    assert not Path(root, "replay").exists()
