@@ -15,17 +15,16 @@ from skyledger.sources.warehouse import Warehouse
 
 def transform(run: Run) -> Outcome:
     """Store new descriptions, then the cleaned rows that use them and the rejected ones."""
-    warehouse = run.warehouse
-    staging, version = warehouse.staging.read(), warehouse.staging.manifest().version
-    added = grow_descriptions(warehouse, staging)
+    warehouse, staging = run.warehouse, run.warehouse.staging
+    added = grow_descriptions(warehouse)
     run.stored("descriptions")
-    dims = warehouse.dimensions()
-    together(
-        warehouse.spark,
-        lambda: warehouse.cleaned.replace(cleaning.clean(staging, dims, run.rules), batch=version),
-        lambda: quarantine_rows(warehouse, run.rules),
-    )
-    return Outcome({"descriptions_added": added})
+
+    def store_cleaned() -> None:
+        rows = cleaning.clean(staging.read(), warehouse.dimensions(), run.rules)
+        warehouse.cleaned.replace(rows, batch=staging.manifest().version, rows=F.count("*"))
+
+    together(warehouse.spark, store_cleaned, lambda: quarantine_rows(warehouse, run.rules))
+    return Outcome({"descriptions_added": added, "rows": warehouse.cleaned.note("rows")})
 
 
 def load(run: Run) -> Outcome:
@@ -44,13 +43,14 @@ def load(run: Run) -> Outcome:
     return Outcome({name: notes[name] for name in ("appended", "expired")})
 
 
-def grow_descriptions(warehouse: Warehouse, staging: DataFrame) -> int:
+def grow_descriptions(warehouse: Warehouse) -> int:
     """Add the staged descriptions that the dimension does not know, and return their number."""
-    known = warehouse.descriptions.read()
-    members = dimensions.new_descriptions(cleaning.drop_missing(staging), known)
-    grown = dimensions.extend_dimension(known, members)
-    warehouse.descriptions.replace(grown.rows)
-    return grown.count
+    table, batch = warehouse.descriptions, warehouse.staging.manifest().version
+    if table.note("batch") != batch:
+        known, staged = table.read(), cleaning.drop_missing(warehouse.staging.read())
+        grown = dimensions.extend_dimension(known, dimensions.new_descriptions(staged, known))
+        table.replace(grown.rows, batch=batch, added=grown.count)
+    return table.note("added")
 
 
 def quarantine_rows(warehouse: Warehouse, rules: Rules) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Inexact text joins, each turned into an equi-join that cannot miss a match."""
+"""Inexact text joins, each turned into an equi-join that cannot miss a match.
+
+Each text is exploded into many keys. Spark's size estimates do not grow with that, so these joins
+ask for a merge join, lest a side be broadcast that only seems small.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ def join_contained(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     anchored = needles.withColumn("_anchor", F.left(needle, F.lit(_ANCHOR_LENGTH)))
     return (
         texts.withColumn("_anchor", F.explode(_anchors_in(text)))
-        .join(anchored, "_anchor")
+        .join(anchored.hint("merge"), "_anchor")
         .where(F.contains(text, needle))
         .drop("_anchor")
     )
@@ -38,7 +42,8 @@ def unmatched_patterns(patterns: DataFrame, pattern: str, names: DataFrame) -> D
         by_length.selectExpr("name", "'' AS _offered")
     )
     matches = F.expr(f"_needed = _offered AND name LIKE replace({pattern}, '!', '!!') ESCAPE '!'")
-    return patterns.withColumn("_needed", needed).join(indexed, matches, "anti").drop("_needed")
+    anchored = patterns.withColumn("_needed", needed)
+    return anchored.join(indexed.hint("merge"), matches, "anti").drop("_needed")
 
 
 def join_within_two_edits(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
@@ -54,6 +59,7 @@ def join_within_two_edits(texts: DataFrame, text: str, names: DataFrame, name: s
         if(length({text}) > {_SHORT_NAME - MAX_EDITS}, {_thirds(text, MAX_EDITS)}, array()))"""
     return (
         texts.withColumn("_key", F.expr(f"explode(array_distinct({text_keys}))"))
+        .hint("merge")
         .join(names.withColumn("_key", F.expr(f"explode(array_distinct({name_keys}))")), "_key")
         .withColumn("distance", F.levenshtein(text, name, MAX_EDITS))
         .where("distance >= 0")

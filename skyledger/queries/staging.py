@@ -53,7 +53,7 @@ def grow_description_dim(
     """Add the unknown staged descriptions to their dimension, and return it with `is_new`."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     last_old_id = warehouse.descriptions.read().selectExpr("coalesce(max(id), 0)").scalar()
-    grow_descriptions(warehouse, warehouse.staging.read())
+    grow_descriptions(warehouse)
     return warehouse.descriptions.read().withColumn("is_new", F.col("id") > last_old_id)
 
 
@@ -84,7 +84,7 @@ def staging_rejects(
 ) -> DataFrame:
     """Quarantine every staged row that cannot become a fact, and return why."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    grow_descriptions(warehouse, warehouse.staging.read())
+    grow_descriptions(warehouse)
     return quarantine_rows(warehouse, RULES).select("id", "reason", "bad_value")
 
 
@@ -103,7 +103,7 @@ def recover_misspelt_rows(
 ) -> DataFrame:
     """The cleaned rows that accepting every suggested province alias would add to a load."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    grow_descriptions(warehouse, warehouse.staging.read())
+    grow_descriptions(warehouse)
     return provinces.recovered_rows(warehouse.staging.read(), warehouse.dimensions(), RULES)
 
 

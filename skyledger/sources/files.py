@@ -13,9 +13,9 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
+    def address(self) -> str:
         """The folder's full address, scheme included."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+        return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

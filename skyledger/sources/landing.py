@@ -1,52 +1,65 @@
-"""Landing folders: one small UTF-8 `.csv` file per location and crawl."""
+"""Landing folders: one small UTF-8 `.csv` file per location and crawl.
 
-from collections.abc import Sequence
-from functools import partial
+Names are percent-encoded on disk, so that any heading makes a safe name within the folder. One
+that is still unusable is stored under its digest and listed in the table `true-names`.
+"""
 
+import os
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize, shuffle_tasks
-from skyledger.sources import textfiles
+from skyledger.session import materialize, shuffle_tasks, together
 from skyledger.sources.files import Folder
 
 FILES_PER_BATCH = 100_000
 
-_CSV_FILES = "*.csv"
+_TRUE_NAMES = "true-names"
+_PARTS = "parts"
+# File systems limit a name's length, and Spark skips names that start with a dot or underscore.
+_USABLE_NAME = r"^[^._].{0,139}\z"
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,part-*.txt}"}
 
 
 def write_landing(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
-    """Write each `file_path` as one file holding its rows' `content`, joined in `order`.
+    """Write each `file_path` as one file that holds its rows' `content`, joined in `order`.
 
-    Files are streamed out of a sort, so none has to fit in memory. Returns how many there are.
+    Files are streamed out of a sort, so none has to fit in memory. A folder takes one set of
+    files, and writing that set again changes nothing. Returns the number of files.
     """
     spark = pieces.sparkSession
     target = Folder(spark, folder)
     target.create()
     # Creating files costs more than their bytes suggest, so the tasks are not merged by size.
-    written = (
+    texts = (
         pieces.repartition(shuffle_tasks(spark), "file_path")
-        .sortWithinPartitions("file_path", *order)
-        .select("file_path", "content")
-        .mapInArrow(partial(textfiles.write_files, target.uri()), "files bigint")
+        .withColumn("name", _stored_name())
+        .sortWithinPartitions("name", *order)
+        .select("name", "content")
     )
-    return written.agg(F.sum("files")).first()[0] or 0
+    write = _write_mounted if target.address().startswith("file:") else _write_partitioned
+    files, _ = together(spark, lambda: _list_names(pieces, folder), lambda: write(texts, target))
+    return files
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty `.csv` files directly in `folder`, as `file_path, arrived_at, content`."""
-    return _with_true_names(_read_files(spark, folder), folder)
+    """A folder's own non-empty `.csv` files, as `file_path, arrived_at, content`."""
+    return _as_landing_files(spark.read.load(folder, "binaryFile", **_LISTING), folder)
 
 
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The same files as a stream. Its checkpoint, not deletion, makes each count once."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILES)
     # By default Spark skips a file that is dated a week before the newest one.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _with_true_names(_as_text(reader.load(folder, pathGlobFilter=_CSV_FILES)), folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_landing_files(reader.load(folder, "binaryFile", _WHOLE_FILES, **_LISTING), folder)
 
 
 def pack(files: DataFrame) -> DataFrame:
@@ -54,29 +67,68 @@ def pack(files: DataFrame) -> DataFrame:
     return materialize(files.hint("rebalance"))
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _as_text(spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES))
+def _encoded_name() -> Column:
+    return F.replace(F.url_encode("file_path"), F.lit("+"), F.lit(" "))
 
 
-def _with_true_names(files: DataFrame, folder: str) -> DataFrame:
-    """Give the files that had to be stored under a digest their own names again."""
-    spark, true_names = files.sparkSession, f"{folder}/{textfiles.TRUE_NAMES}"
-    if not Folder(spark, true_names).exists():
-        return files
-    names = _read_files(spark, true_names).selectExpr("file_path", "content AS true_name")
-    return files.join(names, "file_path", "left").selectExpr(
-        "coalesce(true_name, file_path) AS file_path", "arrived_at", "content"
-    )
+def _stored_name() -> Column:
+    digest = F.expr("sha2(file_path, 256) || if(endswith(file_path, '.csv'), '.csv', '')")
+    return F.when(_encoded_name().rlike(_USABLE_NAME), _encoded_name()).otherwise(digest)
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.select(
-        _unescape(F.substring_index("path", "/", -1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+def _list_names(pieces: DataFrame, folder: str) -> int:
+    """Record the names that are stored as digests, and count all names."""
+    names = pieces.select("file_path").distinct()
+    is_digest = ~_encoded_name().rlike(_USABLE_NAME)
+    files, digests = names.agg(F.count("*"), F.count_if(is_digest)).first()
+    if digests:
+        listed = names.where(is_digest).withColumn("name", _stored_name())
+        listed.write.parquet(f"{folder}/{_TRUE_NAMES}", mode="append")
+    return files
+
+
+def _write_partitioned(texts: DataFrame, target: Folder) -> None:
+    """Spark's own writer reaches any file system, but gives every file a folder of its own."""
+    if _PARTS not in target.names():
+        draft = f"_{uuid.uuid4().hex}"
+        # The writer itself ends every row with a line break.
+        lines = F.regexp_replace("content", r"\n\z", "")
+        rows = texts.where("content <> ''").withColumn("content", lines)
+        rows.write.partitionBy("name").text(f"{target.address()}/{draft}")
+        target.rename(draft, _PARTS)
 
 
-def _unescape(name: Column) -> Column:
-    """Undo percent-encoding; a name that was not encoded stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+def _write_mounted(texts: DataFrame, target: Folder) -> None:
+    """On a mounted file system the tasks create plain files, which is many times faster."""
+    folder = target.address().removeprefix("file:")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, pieces in groupby(rows, key=itemgetter(0)):
+            # A file appears whole or not at all, so a retried task can skip those that are there.
+            if not os.path.exists(f"{folder}/{name}"):
+                with open(f"{folder}/_{uuid.uuid4().hex}", "xb") as draft:
+                    draft.writelines(text.encode() for _, text in pieces)
+                os.rename(draft.name, f"{folder}/{name}")
+        yield from ()
+
+    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _as_landing_files(listed: DataFrame, folder: str) -> DataFrame:
+    spark = listed.sparkSession
+    inside = F.substr("path", F.lit(len(Folder(spark, folder).address().rstrip("/")) + 2))
+    partition = F.url_decode(F.regexp_extract(inside, f"^{_PARTS}/name=([^/]+)/", 1))
+    files = listed.select(
+        F.when(inside.contains("/"), partition).otherwise(inside).alias("name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    ).where("endswith(name, '.csv')")
+
+    # Other programs need not encode their names; one that does not decode stays as it is.
+    names = ["try_url_decode(replace(name, '+', '%2B'))", "name"]
+    if Folder(spark, f"{folder}/{_TRUE_NAMES}").exists():
+        reader = spark.read.schema("name string, file_path string")
+        files = files.join(reader.parquet(f"{folder}/{_TRUE_NAMES}").distinct(), "name", "left")
+        names.insert(0, "file_path")
+    return files.selectExpr(f"coalesce({', '.join(names)}) AS file_path", "arrived_at", "content")

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
+            # A file system that only Hadoop can reach, like those of a cluster.
+            "spark.hadoop.fs.viewfs.mounttable.cluster.link./shared": (home / "remote").as_uri(),
             "spark.ui.showConsoleProgress": "false",
             # Clocks here skip from 02:00 to 03:00 on 2024-03-10, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
@@ -57,6 +60,11 @@ def root(tmp_path):
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def remote_root():
+    return f"viewfs://cluster/shared/{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -82,8 +82,9 @@ def test_due_feeds_are_staged_apart_even_after_a_failure(where, warehouse, datab
         assert_same_rows(staged, database.expected("extract_to_staging"))
 
 
-def test_growing_again_adds_no_description(where):
+def test_growing_again_from_the_same_rows_adds_no_description(where, warehouse):
     first = as_dicts(staging.grow_description_dim(*where))
+    warehouse.staging.replace(warehouse.staging.read())
     again = staging.grow_description_dim(*where)
     assert_same_rows(again, [member | {"is_new": False} for member in first])
 

@@ -68,7 +68,7 @@ def test_a_run_that_dies_before_logging_each_stage_doubles_nothing(
     publish, attempted = Folder.publish_text, set()
 
     def die_at_each_new_log_entry(folder, name, text):
-        if folder.uri().endswith("/log/manifests") and name not in attempted:
+        if folder.address().endswith("/log/manifests") and name not in attempted:
             attempted.add(name)
             raise Died
         publish(folder, name, text)

@@ -1,9 +1,10 @@
 import pytest
 
+from skyledger.queries.catalog import all_queries
 from skyledger.queries.staging import replace_and_scan_table
 from skyledger.sources.landing import read_landing, write_landing
 from skyledger.sources.stores import CatalogStore, FolderStore, JdbcStore
-from tests.support.tables import assert_same_rows, frame, input_rows
+from tests.support.tables import Database, assert_same_rows, frame, input_rows
 
 
 @pytest.mark.parametrize("kind", ["folder", "catalog", "database"])
@@ -23,17 +24,34 @@ def test_a_database_login_is_not_printed():
     assert "sesame" not in repr(JdbcStore("jdbc:x://u:sesame@host", "t", {"password": "sesame"}))
 
 
-def test_any_name_makes_one_file_inside_the_folder_however_often_it_is_written(spark, tmp_path):
-    names = ["a, b.csv", "../up.csv", "_a.csv", ".csv", "1+1%20:?.csv", "ữ" * 300 + ".csv"]
+NAMES = ["a, b.csv", "../up.csv", "_a.csv", ".csv", "1+1%20:?*.csv", "ữ" * 15 + ".csv"]
+
+
+def assert_round_trip(spark, folder):
+    names = [*NAMES, "ữ" * 300 + ".csv"]
     pieces = [(name, place, f"{place}ữ\r\n") for name in names for place in (3, 1, 2)]
     rows = frame(spark, pieces, file_path="string", place="int", content="string")
-    folder = tmp_path / "in box"
     for _ in range(2):
-        assert write_landing(rows, str(folder), ["place"]) == len(names)
-    assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
-    assert len([entry for entry in folder.iterdir() if entry.is_file()]) == len(names)
-    files = read_landing(spark, str(folder)).select("file_path", "content").collect()
-    assert dict(files) == dict.fromkeys(names, "1ữ\r\n2ữ\r\n3ữ\r\n")
+        assert write_landing(rows, folder, ["place"]) == len(names)
+    files = read_landing(spark, folder).select("file_path", "content").collect()
+    assert sorted(files) == [(name, "1ữ\r\n2ữ\r\n3ữ\r\n") for name in sorted(names)]
+
+
+def test_any_name_makes_one_file_inside_the_folder_however_often_it_is_written(spark, tmp_path):
+    folder = tmp_path / "in box 100%"
+    assert_round_trip(spark, str(folder))
+    assert list(tmp_path.iterdir()) == [folder]
+    assert len([entry for entry in folder.iterdir() if entry.is_file()]) == len(NAMES) + 1
+
+
+def test_landing_files_can_be_written_to_any_hadoop_file_system(spark, remote_root):
+    assert_round_trip(spark, remote_root)
+
+
+@pytest.mark.parametrize("name", ["extract_to_staging", "stream_landing_folder", "withdraw_hours"])
+def test_a_warehouse_can_lie_on_any_hadoop_file_system(spark, awkward_dir, remote_root, name):
+    result = all_queries()[name](spark, awkward_dir, remote_root)
+    assert_same_rows(result, Database(awkward_dir).expected(name))
 
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
