@@ -25,11 +25,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.data, options.warehouse)
+    pages = files = None
+    if options.fetched_since:
+        pages = warehouse.input("fetched_pages")
+        pages = pages.where(pages.fetched_at >= options.fetched_since.isoformat())
+    if options.landing:
+        files = read_landing(warehouse.spark, options.landing)
     run = Run.open(
         warehouse,
         _rules(options),
         feed_id=options.feed,
-        files=read_landing(warehouse.spark, options.landing) if options.landing else None,
+        pages=pages,
+        files=files,
         stop_after=options.stop_after,
     )
     stages = [options.stage] if options.stage else FROM_FILES if options.landing else FROM_PAGES
@@ -92,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[job], help="start or continue a run of the stages")
     run.add_argument("--stage", choices=FROM_PAGES, help="do only this stage")
+    run.add_argument("--fetched-since", type=datetime.fromisoformat, help="skip earlier crawls")
     run.add_argument("--landing", help="extract this folder's csv files instead of crawling")
     run.add_argument("--feed", type=int, default=1, help="id of the feed to log the run for")
     run.add_argument("--stop-after", choices=STOP_POINTS, help="stop once this table is stored")

@@ -22,8 +22,8 @@ def crawl(run: Run) -> Outcome:
     What the pages held is stored before any link is switched off, and everything else is made
     from that. A retry therefore writes the same files and log rows, and parses no page again.
     """
-    warehouse = run.warehouse
-    pages, links = warehouse.input("fetched_pages"), warehouse.links.read()
+    warehouse, links = run.warehouse, run.warehouse.links.read()
+    pages = warehouse.input("fetched_pages") if run.pages is None else run.pages
 
     def once(table: Table, rows: DataFrame) -> DataFrame:
         if table.note("run") != run.number:

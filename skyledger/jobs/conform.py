@@ -1,4 +1,8 @@
-"""The stages that turn staging into facts."""
+"""The stages that turn staging into facts.
+
+A batch is identified by the version of staging that it came from. Each table notes the batch that
+it last took in, so no repetition of these stages can add a description or a fact twice.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs.run import Outcome, Run
 from skyledger.plans import cleaning, dimensions, facts
 from skyledger.rules import Rules
+from skyledger.schemas import conform
 from skyledger.session import together
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
@@ -21,67 +26,72 @@ def transform(run: Run) -> Outcome:
 
     def store_cleaned() -> None:
         rows = cleaning.clean(staging.read(), warehouse.dimensions(), run.rules)
-        warehouse.cleaned.replace(rows, batch=staging.manifest().version, rows=F.count("*"))
+        warehouse.cleaned.replace(rows, batch=staging.version(), rows=F.count("*"))
 
     together(warehouse.spark, store_cleaned, lambda: quarantine_rows(warehouse, run.rules))
     return Outcome({"descriptions_added": added, "rows": warehouse.cleaned.note("rows")})
 
 
 def load(run: Run) -> Outcome:
-    """Append the cleaned rows to the fact history and expire the versions that they supersede.
-
-    A batch is identified by the version of staging that it came from, so no repetition of this
-    stage or the one before it can append it twice.
-    """
-    warehouse = run.warehouse
-    batch = warehouse.cleaned.note("batch")
+    """Append the cleaned rows to the fact history and expire the versions that they supersede."""
+    cleaned, history = run.warehouse.cleaned, run.warehouse.facts
+    batch = cleaned.note("batch")
     if batch is None:
         raise RuntimeError("there are no cleaned rows yet; run the transform stage first")
-    append_versions(warehouse.facts, warehouse.cleaned.read(), batch)
+    if history.note("batch") != batch:
+        append_facts(history, cleaned.read(), batch=batch)
     run.stored("facts")
-    notes = warehouse.facts.manifest().notes
-    return Outcome({name: notes[name] for name in ("appended", "expired")})
+    return Outcome({name: history.note(name) for name in ("appended", "expired")})
 
 
 def grow_descriptions(warehouse: Warehouse) -> int:
-    """Add the staged descriptions that the dimension does not know, and return their number."""
-    table, batch = warehouse.descriptions, warehouse.staging.manifest().version
+    """Add the descriptions that staging brings, and return how many were new."""
+    table, batch = warehouse.descriptions, warehouse.staging.version()
     if table.note("batch") != batch:
-        known, staged = table.read(), cleaning.drop_missing(warehouse.staging.read())
-        grown = dimensions.extend_dimension(known, dimensions.new_descriptions(staged, known))
-        table.replace(grown.rows, batch=batch, added=grown.count)
+        add_descriptions(table, warehouse.staging.read(), batch=batch)
     return table.note("added")
 
 
 def quarantine_rows(warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """Store and return the staged rows that cannot become facts, once per version of staging."""
+    """Store and return the staged rows that cannot become facts."""
     staging = warehouse.staging
     rejected = cleaning.rejected_rows(staging.read(), warehouse.dimensions(), rules)
-    return warehouse.rejected_rows.append(rejected, f"staging-{staging.manifest().version}")
+    return warehouse.rejected_rows.append(rejected, f"staging-{staging.version()}")
+
+
+def add_descriptions(table: Table, staged: DataFrame, **notes) -> None:
+    """Extend the stored dimension by the staged descriptions that it does not know."""
+    known = table.read()
+    members = dimensions.new_descriptions(cleaning.drop_missing(staged), known)
+    grown = dimensions.extend_dimension(known, members)
+    table.replace(grown.rows, added=grown.count, **notes)
 
 
-def append_versions(
-    history: Table, cleaned: DataFrame, batch: int, order: Sequence[str] = ("id",)
+def append_facts(
+    history: Table,
+    cleaned: DataFrame,
+    number_by: Sequence[str] = ("id",),
+    rank_by: Sequence[str] = ("id",),
+    **notes,
 ) -> None:
-    """Append a numbered batch and expire what it supersedes, in one update and only once.
+    """Append a batch and expire what it supersedes, in one update that also stores `notes`.
 
-    `order` ranks the versions of a slot. The first load checks the whole history, whose expiry
-    may be overdue; later ones read and rewrite only the forecast dates of their batch.
+    New ids follow `number_by`, and a slot's current version is its last in `rank_by`. The first
+    load checks the whole history, whose expiry may be overdue; later ones read and rewrite only
+    the forecast dates of their batch.
     """
-    notes = history.manifest().notes
-    if notes.get("batch", -1) >= batch:
-        return
-    if "last_id" in notes:
-        last_id, partitions = notes["last_id"], history.partitions_of(cleaned)
+    last_id, partitions = history.note("last_id"), None
+    if last_id is None:
+        last_id = dimensions.max_id(history.read())
     else:
-        last_id, partitions = dimensions.max_id(history.read()), None
-    new = facts.new_versions(cleaned, last_id, order)
-    judged = facts.expire_superseded(history.read(partitions).unionByName(new.rows), order)
+        partitions = history.partitions_of(cleaned)
+    new = facts.new_versions(cleaned, last_id, number_by)
+    versions = history.read(partitions).unionByName(conform(new.rows, history.schema))
     history.replace(
-        judged,
+        facts.expire_superseded(versions, rank_by),
         partitions,
-        batch=batch,
         last_id=last_id + new.count,
         appended=new.count,
         expired=F.count_if("newly_expired"),
+        **notes,
     )

@@ -1,17 +1,22 @@
 """Jobs over the feed table. Alerts are rows for a mailer to pick up; nothing is sent."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.acquire import NO_FILES, unconsumed
 from skyledger.jobs.audit import log_rows
-from skyledger.plans import feeds, lines
+from skyledger.jobs.conform import add_descriptions, append_facts
+from skyledger.plans import cleaning, feeds, lines
+from skyledger.rules import Rules
 from skyledger.schemas import TRACED_STAGING
 from skyledger.session import materialize, spread, together
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 EXTRACTING = "Load landing files into staging"
+LOADING = "Append versions to the fact history"
 
 
 def report_unhealthy(warehouse: Warehouse, batch: str | None = None) -> DataFrame:
@@ -19,8 +24,9 @@ def report_unhealthy(warehouse: Warehouse, batch: str | None = None) -> DataFram
     return warehouse.alerts.append(feeds.unhealthy_feeds(warehouse.feeds.read()), batch)
 
 
-def set_status(warehouse: Warehouse, feed_id: int, status: str) -> None:
-    updated = F.when(F.col("id") == feed_id, status).otherwise(F.col("status"))
+def set_status(warehouse: Warehouse, which: Column, status: str) -> None:
+    """Store a new status for the feeds that meet a condition."""
+    updated = F.when(which, status).otherwise(F.col("status"))
     warehouse.feeds.replace(warehouse.feeds.read().withColumn("status", updated))
 
 
@@ -35,7 +41,7 @@ def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     The feed table is updated last. Until then a retry is the same batch, and replaces whatever
     the failed attempt stored.
     """
-    batch = f"feeds-{warehouse.feeds.manifest().version}"
+    batch = f"feeds-{warehouse.feeds.version()}"
     table, staging = warehouse.feeds.read(), feed_staging(warehouse)
     due = materialize(feeds.files_of_due_feeds(table, unconsumed(spread(files), warehouse, batch)))
     parsed = lines.parse_lines(due)
@@ -64,3 +70,36 @@ def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     warehouse.consumed_files.append(due.select("file_path").distinct(), batch)
     warehouse.feeds.replace(outcomes)
     return outcomes
+
+
+def load_extracted_feeds(warehouse: Warehouse, rules: Rules) -> None:
+    """Clean and load the rows of all extracted feeds as one batch, in order of feed and id.
+
+    No gap is filled from another feed's rows. The facts note which staged folder of each feed
+    they hold, so a feed is not loaded again if the job dies before its status is updated.
+    """
+    staging, history = feed_staging(warehouse), warehouse.facts
+    extracted = feeds.extracted_feeds(warehouse.feeds.read())
+    names, loaded = staging.partitions_of(extracted), history.note("feed_folders", {})
+    waiting = {
+        feed: folder
+        for feed, folder in staging.manifest().folders.items()
+        if feed in names and loaded.get(feed) != folder
+    }
+    if waiting:
+        rows = staging.read(waiting)
+        add_descriptions(warehouse.descriptions, rows)
+        dims = warehouse.dimensions()
+        rules = replace(rules, fill_scope=("config_id", *rules.fill_scope))
+        cleaned, _ = together(
+            warehouse.spark,
+            lambda: materialize(cleaning.clean(rows, dims, rules, carry=["config_id"])),
+            lambda: warehouse.rejected_rows.append(
+                cleaning.rejected_rows(rows, dims, rules), f"facts-{history.version()}"
+            ),
+        )
+        append_facts(history, cleaned, ("config_id", "id"), feed_folders=loaded | waiting)
+    outcome = {"status": "SUCCESS", "error_detail": "", "feed_status": "LOADED"}
+    events = log_rows(extracted, activity_type="LOAD", description=LOADING, **outcome)
+    warehouse.log.append(events, f"loaded-feeds-{warehouse.feeds.version()}")
+    set_status(warehouse, F.expr(feeds.IS_EXTRACTED), "LOADED")

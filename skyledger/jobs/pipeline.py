@@ -7,12 +7,16 @@ Every stage can be repeated after a failure at any point, so recovering is just
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import functions as F
+
 from skyledger.jobs import acquire, conform, feeds, publish
 from skyledger.jobs.audit import log_rows
 from skyledger.jobs.run import Outcome, Run, RunStopped
 
 
 class Stage(NamedTuple):
+    """A stage's work, how the log describes it, and the status that it leaves the feed in."""
+
     action: Callable[[Run], Outcome]
     description: str
     feed_status: str
@@ -22,7 +26,7 @@ STAGES = {
     "crawl": Stage(acquire.crawl, "Get data from web", "CRAWLED"),
     "extract": Stage(acquire.extract, feeds.EXTRACTING, "EXTRACTED"),
     "transform": Stage(conform.transform, "Clean and key the staged rows", "TRANSFORMED"),
-    "load": Stage(conform.load, "Append versions to the fact history", "LOADED"),
+    "load": Stage(conform.load, feeds.LOADING, "LOADED"),
     "snapshot": Stage(publish.build_snapshot, "Rebuild the snapshot", "SNAPSHOT_LOADED"),
     "hourly": Stage(publish.publish_hourly, "Publish the hourly mart", "HOURLY_MART_LOADED"),
     "daily": Stage(publish.publish_daily, "Publish the daily mart", "PREPARED"),
@@ -43,7 +47,7 @@ def run_pipeline(
         advance(run, stages)
     finally:
         if status := warehouse.log.note("feed_status"):
-            feeds.set_status(warehouse, run.feed_id, status)
+            feeds.set_status(warehouse, F.col("id") == run.feed_id, status)
 
 
 def advance(run: Run, stages: Sequence[str]) -> None:

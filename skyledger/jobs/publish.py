@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.jobs.run import Outcome, Run
 from skyledger.operators.joins import broadcast_if_small
@@ -17,8 +18,9 @@ from skyledger.sources.warehouse import Warehouse
 
 def build_snapshot(run: Run) -> Outcome:
     """Replace the snapshot by the forecasts that are current now."""
-    run.warehouse.snapshot.replace(_current_forecasts(run.warehouse, run.rules))
-    return Outcome()
+    snapshot = run.warehouse.snapshot
+    snapshot.replace(_current_forecasts(run.warehouse, run.rules), rows=F.count("*"))
+    return Outcome({"rows": snapshot.note("rows")})
 
 
 def publish_hourly(run: Run) -> Outcome:
@@ -71,13 +73,15 @@ def record_hourly_changes(warehouse: Warehouse, rules: Rules) -> DataFrame:
 
 
 def _current_forecasts(warehouse: Warehouse, rules: Rules) -> DataFrame:
-    return marts.snapshot(warehouse.facts.read(), warehouse.dimensions(), rules)
+    history = warehouse.facts
+    dates = history.partitions_of(warehouse.cleaned.read()) if rules.loaded_dates_only else None
+    return marts.snapshot(history.read(dates), warehouse.dimensions(), rules)
 
 
 def _snapshot(run: Run) -> DataFrame:
     """The stored snapshot; a warehouse that keeps none publishes straight from its facts."""
     stored = run.warehouse.snapshot
-    if stored.manifest().version:
+    if stored.version():
         return stored.read()
     return _current_forecasts(run.warehouse, run.rules)
 

@@ -23,6 +23,7 @@ class Run:
     Attributes:
         number: counts the warehouse's runs from 1.
         feed_id: the feed in whose name the run is logged.
+        pages: the fetched pages to crawl; by default the whole input table.
         files: the landing files to extract; by default those that the run's crawl wrote.
         needs_files: end the run, changing nothing, when there is no new file to extract.
         stop_after: one of `STOP_POINTS`, to inspect a run halfway or to rehearse a recovery.
@@ -32,6 +33,7 @@ class Run:
     number: int
     rules: Rules
     feed_id: int = 1
+    pages: DataFrame | None = None
     files: DataFrame | None = None
     needs_files: bool = True
     stop_after: str | None = None

@@ -36,7 +36,7 @@ def archived_facts(warehouse: Warehouse) -> Table:
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Move repeated loads of a capture to the archive. Returns what stays, with its `copies`."""
     history = warehouse.facts
-    stored, version = history.read(), history.manifest().version
+    stored, version = history.read(), history.version()
     kept = materialize(facts.compact(stored))
     removed = stored.join(kept.select("id"), "id", "anti")
     archived_facts(warehouse).append(removed, f"facts-{version}")

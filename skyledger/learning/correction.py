@@ -30,8 +30,7 @@ def learn_temperature_correction(warehouse: Warehouse, cutoff: date) -> DataFram
             history.earlier_versions(versions, ["temperature"])
             .where(f"temperature {PLAUSIBLE_DEGREES} AND final.temperature {PLAUSIBLE_DEGREES}")
             .selectExpr(
-                "id",
-                "temperature",
+                "*",
                 "final.temperature AS final_temperature",
                 f"greatest(0, least(lead_hours, {_MAX_HOURS_AHEAD})) AS ahead",
                 "pmod(hour, 24) AS clock",
@@ -39,11 +38,12 @@ def learn_temperature_correction(warehouse: Warehouse, cutoff: date) -> DataFram
         )
 
     before, after = _split_versions(warehouse, cutoff)
+    # Captures made equally far ahead of one hour count once, so a busy slot cannot sway the fit.
+    errors = examples(before).groupBy("province_id", "hour", "ahead", "clock")
+    errors = errors.agg(F.expr("avg(final_temperature - temperature) AS error"))
     drifts, held_out = together(
         warehouse.spark,
-        lambda: merge_examples(
-            examples(before), ["ahead", "clock"], label="final_temperature - temperature"
-        ),
+        lambda: merge_examples(errors, ["ahead", "clock"], label="error"),
         lambda: materialize(examples(after)),
     )
     training = Training(warehouse, "temperature_correction")

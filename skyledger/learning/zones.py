@@ -48,8 +48,12 @@ def cluster_provinces(warehouse: Warehouse, zones: int = 6) -> DataFrame:
 
 
 def _with_zone(profiles: DataFrame, zones: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("zone", F.lit(0))
+    different = [row.profile for row in profiles.select("profile").distinct().take(zones + 1)]
+    if len(different) <= zones:
+        # Each profile can have a zone to itself.
+        coldest_first = F.lit(sorted(different, key=sum)).cast("array<array<double>>")
+        place = F.array_position(coldest_first, F.col("profile"))
+        return profiles.withColumn("zone", (place - 1).cast("int"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=zones, seed=0, predictionCol="cluster").fit(points)
     ranks = np.argsort(np.argsort([centre.mean() for centre in model.clusterCenters()]))

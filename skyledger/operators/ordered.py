@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,15 +36,12 @@ def number_sorted(rows: DataFrame, start: int = 1) -> Numbered:
     position = {"_task": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
     placed = materialize(rows.withColumns(position))
     tasks = placed.groupBy("_task").agg(F.min("_tick"), F.count("*")).collect()
-    shifts, count = {}, 0
+    shifts, count = [0] * (max((task for task, *_ in tasks), default=0) + 1), 0
     for task, first_tick, size in sorted(tasks):
         shifts[task] = start + count - first_tick
         count += size
-    offsets = rows.sparkSession.createDataFrame(
-        pa.table({"_task": pa.array(shifts, "int32"), "_shift": pa.array(shifts.values(), "int64")})
-    )
-    numbered = placed.join(F.broadcast(offsets), "_task").withColumn("id", F.expr("_tick + _shift"))
-    return Numbered(numbered.drop("_task", "_tick", "_shift"), count)
+    shift = f"array({', '.join(map(str, shifts))})[_task]"
+    return Numbered(placed.withColumn("id", F.expr(f"_tick + {shift}")).drop(*position), count)
 
 
 def scan_groups(

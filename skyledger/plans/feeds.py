@@ -8,6 +8,7 @@ from skyledger.plans.lines import csv_files, staging_rows
 from skyledger.rules import HORIZON_HOURS
 
 _IS_DUE = "coalesce(flag AND status = 'CRAWLED', false)"
+IS_EXTRACTED = "flag AND status = 'EXTRACTED'"
 
 
 def unhealthy_feeds(feeds: DataFrame) -> DataFrame:
@@ -45,6 +46,11 @@ def staging_rows_per_feed(files: DataFrame) -> DataFrame:
     return rebased.withColumn("id", F.expr("id - first_id + 1")).drop("first_id")
 
 
+def extracted_feeds(feeds: DataFrame) -> DataFrame:
+    """The `config_id` of each enabled feed whose staged rows wait to be loaded."""
+    return feeds.where(IS_EXTRACTED).selectExpr("id AS config_id")
+
+
 def extraction_outcomes(feeds: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every feed with the counts of its files and parsed lines, and its status after them."""
     items = files.selectExpr("config_id", "'file' AS kind").unionByName(

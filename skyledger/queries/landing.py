@@ -42,6 +42,16 @@ def extract_due_feeds(
     )
 
 
+def load_due_feeds(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Extract, clean and load the files of every crawled feed, and return all facts."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    feeds.extract_due_feeds(warehouse, warehouse.input("landing_files"))
+    feeds.load_extracted_feeds(warehouse, RULES)
+    return warehouse.facts.read()
+
+
 def unhealthy_feeds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

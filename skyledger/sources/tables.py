@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,12 @@ class Table:
             return Manifest(0, {}, {})
         return Manifest(**json.loads(self._manifests.read_text(newest)))
 
-    def note(self, name: str, default=None):
+    def version(self) -> int:
+        """How many updates the table has had."""
+        return self.manifest().version
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """The value that an update last noted under this name."""
         return self.manifest().notes.get(name, default)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.jobs.conform import append_versions
+from skyledger.jobs.conform import append_facts
 from skyledger.operators.keyed import last_per_key
 from skyledger.plans import cleaning, dimensions, lines, marts
 from skyledger.rules import Rules
@@ -82,7 +82,7 @@ def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStre
         )
         together(
             warehouse.spark,
-            lambda: append_versions(live_facts(warehouse), cleaned, batch, order=list(_ARRIVAL)),
+            lambda: _load(live_facts(warehouse), cleaned, batch),
             lambda: _publish(warehouse, cleaned, dims, rules, batch),
         )
 
@@ -104,6 +104,11 @@ def _grow_descriptions(warehouse: Warehouse, staging: DataFrame) -> None:
         warehouse.descriptions.replace(grown.rows)
 
 
+def _load(history: Table, cleaned: DataFrame, batch: int) -> None:
+    if history.note("batch", -1) < batch:
+        append_facts(history, cleaned, list(_ARRIVAL), list(_ARRIVAL), batch=batch)
+
+
 def _publish(
     warehouse: Warehouse, cleaned: DataFrame, dims: Dimensions, rules: Rules, batch: int
 ) -> None:

@@ -14,8 +14,10 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[8,2]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             # A file system that only Hadoop can reach, like those of a cluster.

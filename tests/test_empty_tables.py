@@ -1,11 +1,14 @@
 import pytest
 
 from skyledger.queries.catalog import all_queries
+from tests.support.background import selected_results
 
-QUERIES = all_queries()
 ALWAYS_PRESENT = {"crawl_audit_log": 1, "staging_profile": 15}
 
+results = pytest.fixture(selected_results, scope="module", name="results")
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ALWAYS_PRESENT.get(name, 0)
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_empty_results(results, name, tables):
+    assert results[name, tables].result().num_rows == ALWAYS_PRESENT.get(name, 0)

@@ -1,9 +1,12 @@
 """What the single jobs store, and that repeating them changes nothing."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs import conform, publish, upkeep
-from skyledger.jobs.feeds import feed_staging
+from skyledger.jobs.feeds import feed_staging, load_extracted_feeds, set_status
 from skyledger.jobs.pipeline import advance
 from skyledger.jobs.run import Run, RunStopped
 from skyledger.queries import facts, landing, marts, pages, staging
@@ -12,6 +15,7 @@ from skyledger.queries.defaults import RULES
 from skyledger.schemas import FACTS, HOURLY_MART, STAGING
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
+from tests.support import awkward
 from tests.support.tables import Database, arrow, as_dicts, assert_same_rows, input_rows
 
 
@@ -82,6 +86,34 @@ def test_due_feeds_are_staged_apart_even_after_a_failure(where, warehouse, datab
         assert_same_rows(staged, database.expected("extract_to_staging"))
 
 
+def test_extracted_feeds_load_once_and_fill_no_gaps_for_each_other(where, warehouse, database):
+    landing.load_due_feeds(*where)
+    assert sorted(warehouse.feeds.read().where("status = 'LOADED'").toPandas().id) == [1, 2, 9]
+    set_status(warehouse, F.expr("status = 'LOADED'"), "EXTRACTED")
+    load_extracted_feeds(warehouse, RULES)
+
+    staged = feed_staging(warehouse)
+    database.put("records_staging", staged.read().toArrow())
+    database.put("description_dim", database.expected("grow_description_dim"))
+    for feed in ("1", "2", "9"):
+        database.put("records_staging", staged.read([feed]).toArrow())
+        database.put("forecast_records", database.expected("load_fact_history"))
+    assert_same_rows(warehouse.facts.read(), database.sql("FROM forecast_records"))
+
+
+def test_publishing_can_keep_to_the_loaded_dates(warehouse, database):
+    stages = ["transform", "load", "snapshot"]
+    advance(Run.open(warehouse, replace(RULES, loaded_dates_only=True)), stages)
+    keys = {row["date_forecast"] for row in as_dicts(database.expected("transform_staging"))}
+    dates = {day for key, day in awkward.DATES if key in keys}
+    database.put("forecast_records", warehouse.facts.read().toArrow())
+    database.put("description_dim", warehouse.descriptions.read().toArrow())
+    whole = as_dicts(database.expected("build_snapshot"))
+    expected = [row for row in whole if row["date_forecast"] in dates]
+    assert 0 < len(expected) < len(whole)
+    assert_same_rows(warehouse.snapshot.read(), expected)
+
+
 def test_growing_again_from_the_same_rows_adds_no_description(where, warehouse):
     first = as_dicts(staging.grow_description_dim(*where))
     warehouse.staging.replace(warehouse.staging.read())
@@ -158,7 +190,7 @@ def test_the_change_feed_stores_whole_rows_and_leaves_the_mart(where, warehouse,
     stored = as_dicts(publish.hourly_changes(warehouse).read().select(*HOURLY_MART))
     published = as_dicts(database.expected("publish_hourly_mart"))
     assert len(stored) == changes and all(row in published for row in stored)
-    assert warehouse.hourly_mart.manifest().version == 0
+    assert warehouse.hourly_mart.version() == 0
 
 
 def test_a_limited_snapshot_publishes_only_the_newest_rows(where, warehouse, database):

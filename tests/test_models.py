@@ -1,4 +1,7 @@
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -78,6 +81,27 @@ def test_odd_rows_get_predictions_too(spark, awkward_dir, root, name):
     train(spark, name, awkward_dir, root)
 
 
+@pytest.mark.parametrize("name", [*HELD_OUT, "cluster_provinces"])
+@pytest.mark.parametrize("days", [(1, 2), (2,)], ids=["constant", "untrained"])
+def test_too_little_to_learn_from_still_gives_a_result(spark, tmp_path, name, days):
+    readings = {"temperature": 20, "feel_like": 21, "humidity": 50, "precipitation": 10}
+    others = {"province_id": 1, "description_id": 1, "wind_speed": 5, "accumulation": Decimal(0)}
+    facts = [
+        readings
+        | others
+        | {"id": number, "is_expired": False, "date_record": 1, "time_record": "00:00:00"}
+        | {"date_forecast": day, "time_forecast": f"{hour:02d}:00"}
+        for number, (day, hour, _) in enumerate(product(days, range(24), range(2)))
+    ]
+    data_dir = write_inputs(
+        tmp_path,
+        forecast_records=facts,
+        date_dim=[(day, date(2024, 3, day)) for day in (1, 2)],
+        description_dim=[(1, "Nắng", "Sun")],
+    )
+    assert getattr(models, name)(spark, data_dir).collect()
+
+
 @pytest.mark.parametrize(
     ("name", "outcome"), [("learn_feel_like", "feel_like"), ("learn_description", "description_id")]
 )
