@@ -56,8 +56,7 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
     current = marts.denormalize(facts.current_rows(versions), dims, rules.english_fallback)
     hours = marts.publishable(current).join(touched, list(DAY_KEY), "semi")
     days = materialize(marts.summarise_days(hours))
-    dates = mart.partitions_of(days)
-    mart.replace(marts.upsert_daily(mart.read(dates), days), dates)
+    mart.update(lambda rows: marts.upsert_daily(rows, days), affected=days)
 
 
 def hourly_changes(warehouse: Warehouse) -> Table:

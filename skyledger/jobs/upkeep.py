@@ -1,31 +1,28 @@
-"""Jobs that repair or slim down the stored fact history. Each can be repeated safely."""
+"""Jobs that repair or slim down the stored fact history.
+
+Each can be repeated safely, and rewrites only the forecast dates in which it changes something.
+"""
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans import facts, provinces
 from skyledger.schemas import FACTS
-from skyledger.session import materialize
+from skyledger.session import together
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
 def repair_expiry(warehouse: Warehouse) -> DataFrame:
     """Expire every superseded version. Returns the facts with `newly_expired`."""
-    judged = facts.expire_superseded(warehouse.facts.read())
-    warehouse.facts.replace(judged)
-    return judged
+    overdue = facts.expire_superseded(warehouse.facts.read()).where("newly_expired")
+    return _expire(warehouse.facts, overdue.select("id"))
 
 
 def withdraw_staged_hours(warehouse: Warehouse) -> DataFrame:
-    """Expire all forecasts for the hours that staging holds, rewriting only their dates.
-
-    Returns the facts with `newly_expired`.
-    """
-    history = warehouse.facts
-    hours = materialize(facts.staged_hours(warehouse.staging.read(), warehouse.input("date_dim")))
-    before, dates = history.read(), history.partitions_of(hours)
-    history.replace(facts.expire_hours(history.read(dates), hours), dates)
-    return facts.expire_hours(before, hours)
+    """Expire all forecasts for the hours in staging. Returns the facts with `newly_expired`."""
+    hours = facts.staged_hours(warehouse.staging.read(), warehouse.input("date_dim"))
+    return _expire(warehouse.facts, hours)
 
 
 def archived_facts(warehouse: Warehouse) -> Table:
@@ -35,13 +32,17 @@ def archived_facts(warehouse: Warehouse) -> Table:
 
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Move repeated loads of a capture to the archive. Returns what stays, with its `copies`."""
-    history = warehouse.facts
-    stored, version = history.read(), history.version()
-    kept = materialize(facts.compact(stored))
-    removed = stored.join(kept.select("id"), "id", "anti")
-    archived_facts(warehouse).append(removed, f"facts-{version}")
-    history.replace(kept)
-    return kept
+    history, before = warehouse.facts, warehouse.facts.read()
+    judged = facts.judge_copies(before)
+    verdicts, removed = together(
+        warehouse.spark,
+        lambda: broadcast_if_small(judged.select("id", "copies")),
+        lambda: archived_facts(warehouse).append(
+            judged.where("copies = 0"), f"facts-{history.version()}"
+        ),
+    )
+    history.update(lambda rows: facts.without_copies(rows, verdicts), affected=removed)
+    return facts.without_copies(before, verdicts)
 
 
 def province_survivors(warehouse: Warehouse) -> Table:
@@ -54,6 +55,18 @@ def merge_duplicate_provinces(warehouse: Warehouse) -> DataFrame:
     """Move the facts of provinces that share names to one of them. Returns what moved where."""
     mapping = province_survivors(warehouse)
     mapping.replace(provinces.surviving_ids(warehouse.input("province_dim")))
-    stored, survivors = warehouse.facts.read(), mapping.read()
-    warehouse.facts.replace(provinces.move_facts(stored, survivors))
-    return provinces.merge_summary(stored, survivors)
+    before, survivors = warehouse.facts.read(), mapping.read()
+    warehouse.facts.update(
+        lambda rows: provinces.move_facts(rows, survivors),
+        affected=provinces.move_facts(before, survivors).where("is_moved OR newly_expired"),
+    )
+    return provinces.merge_summary(before, survivors)
+
+
+def _expire(history: Table, listed: DataFrame) -> DataFrame:
+    listed = broadcast_if_small(listed)
+    flagged = facts.expire_listed(history.read(), listed)
+    history.update(
+        lambda rows: facts.expire_listed(rows, listed), affected=flagged.where("newly_expired")
+    )
+    return flagged

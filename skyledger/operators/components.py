@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
-from skyledger.session import materialize
+from skyledger.session import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges `a, b`, the `root` (lowest node) of the component of every other `node`."""
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialize(links.distinct())
+    links = materialize_as_table(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_as_table(_small_star(_large_star(links)))
     return links
 
 

@@ -13,7 +13,7 @@ BROADCAST_BYTES = 32 << 20
 def lookup(
     rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a table of distinct, non-null keys, and drop those key columns.
+    """Join `rows` to a table of distinct keys, null matching null, and drop its key columns.
 
     `on` maps each key column of `table` to the expression over `rows` that it must equal. Spark
     broadcasts the table while its size allows. Beyond that, adaptive execution splits hot keys,
@@ -44,4 +44,4 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
         for name, kind in table.dtypes
     )
     size = table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if size <= max_bytes else table.hint("merge")

@@ -10,11 +10,14 @@ from skyledger.operators.ordered import Numbered, assign_row_ids
 from skyledger.plans.cleaning import drop_missing
 from skyledger.plans.dimensions import with_date_keys
 from skyledger.schemas import FACTS, SLOT
+from skyledger.session import materialize
 
 HAS_SLOT = " AND ".join(f"{name} IS NOT NULL" for name in SLOT)
+_CONTENT = tuple(name for name in FACTS if name not in ("id", "is_expired"))
 
 
 def current_rows(facts: DataFrame) -> DataFrame:
+    """The versions that are not expired."""
     return facts.where("NOT is_expired")
 
 
@@ -48,14 +51,13 @@ def staged_hours(staging: DataFrame, dates: DataFrame) -> DataFrame:
     return keyed.selectExpr("forecast_key AS date_forecast", "time_forecast").dropna().distinct()
 
 
-def expire_hours(facts: DataFrame, hours: DataFrame) -> DataFrame:
-    """Expire the given distinct dates and times in every province."""
-    withdrawn = broadcast_if_small(hours.withColumn("withdrawn", F.lit(True)))
+def expire_listed(facts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Expire the facts that equal one of the distinct rows of `listed` in all of its columns."""
+    marked = lookup(facts, listed.withColumn("is_listed", F.lit(True)), same(*listed.columns))
     return (
-        lookup(facts, withdrawn, same("date_forecast", "time_forecast"))
-        .withColumn("newly_expired", F.expr("NOT is_expired AND withdrawn IS NOT NULL"))
+        marked.withColumn("newly_expired", F.expr("NOT is_expired AND is_listed IS NOT NULL"))
         .withColumn("is_expired", F.expr("is_expired OR newly_expired"))
-        .drop("withdrawn")
+        .drop("is_listed")
     )
 
 
@@ -69,12 +71,20 @@ def duplicate_slots(facts: DataFrame) -> DataFrame:
     ).where("versions > 1")
 
 
-def compact(facts: DataFrame) -> DataFrame:
-    """The last of each set of rows that differ only in id and expiry, and the set's `copies`."""
-    content = [name for name in FACTS if name not in ("id", "is_expired")]
-    survivors = facts.groupBy(*content).agg(
-        F.expr("max(id) AS id"),
-        F.expr("max_by(is_expired, id) AS is_expired"),
-        F.expr("count(*) AS copies"),
-    )
-    return survivors.selectExpr(*FACTS, "copies")
+def judge_copies(facts: DataFrame) -> DataFrame:
+    """The rows that may have copies, which differ from them only in id and expiry.
+
+    The last row of a set has its size as `copies`, and the others have 0. Fingerprints rule out
+    the many unique rows first, so only the rest is shuffled whole and compared exactly.
+    """
+    fingerprint = F.xxhash64(*_CONTENT)
+    shared = facts.groupBy(fingerprint.alias("fingerprint")).count().where("count > 1")
+    on = {"fingerprint": fingerprint}
+    suspects = materialize(lookup(facts, broadcast_if_small(shared.drop("count")), on, "inner"))
+    sets = suspects.groupBy(*_CONTENT).agg(F.expr("max(id) AS id"), F.expr("count(*) AS copies"))
+    return suspects.join(sets.select("id", "copies"), "id", "left").fillna(0, "copies")
+
+
+def without_copies(facts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The facts that stay, with their `copies`, given the `id, copies` of `judge_copies`."""
+    return lookup(facts, verdicts, same("id")).fillna(1, "copies").where("copies > 0")

@@ -63,6 +63,7 @@ def move_facts(facts: DataFrame, survivors: DataFrame) -> DataFrame:
     """The facts under their surviving provinces, with one current version per merged slot."""
     moves = survivors.where("province_id <> surviving_id")
     moved = lookup(facts, moves, same("province_id"))
+    moved = moved.withColumn("is_moved", F.isnotnull("surviving_id"))
     moved = moved.withColumn("province_id", F.coalesce("surviving_id", "province_id"))
     return expire_superseded(moved.drop("surviving_id"))
 

@@ -61,6 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops. It is slower, but Spark then knows the rows' real size.
+
+    A checkpoint keeps the size estimate of its plan, and repeated self-joins raise that estimate
+    to ever higher powers until planning itself stalls.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

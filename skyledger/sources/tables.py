@@ -99,6 +99,11 @@ class Table:
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(strays)}")
         self._commit(base, kept | written, notes)
 
+    def update(self, change: Callable[[DataFrame], DataFrame], affected: DataFrame) -> None:
+        """Pass the stored rows through `change`, in the partitions of the `affected` rows only."""
+        partitions = self.partitions_of(affected) if self.version() else None
+        self.replace(change(self.read(partitions)), partitions)
+
     def append(self, rows: DataFrame, batch: str | None = None, /, **notes) -> DataFrame:
         """Add `rows` as the partition `batch` and return them as stored.
 

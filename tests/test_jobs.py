@@ -138,7 +138,9 @@ def test_the_same_staging_loads_once_even_in_another_run(warehouse, database):
 @pytest.mark.parametrize("query", [facts.expire_superseded, facts.withdraw_hours])
 def test_expiry_stores_only_new_flags_and_is_then_done(where, warehouse, database, query):
     assert not query(*where).where("newly_expired").isEmpty()
+    files = warehouse.facts.read().inputFiles()
     assert query(*where).where("newly_expired").isEmpty()
+    assert warehouse.facts.read().inputFiles() == files
     assert_same_rows(warehouse.facts.read(), with_flags(database, query.__name__))
 
 
@@ -150,7 +152,10 @@ def test_compaction_archives_exactly_what_it_removes(where, warehouse, database)
     assert_same_rows(kept.union(archived), database.sql("FROM forecast_records"))
 
 
-def test_merged_provinces_share_their_facts_and_slots(where, warehouse, database):
+@pytest.mark.parametrize("stored", [False, True])
+def test_merged_provinces_share_their_facts_and_slots(where, warehouse, database, stored):
+    if stored:
+        warehouse.facts.replace(warehouse.facts.read())
     facts.merge_duplicate_provinces(*where)
     merges = as_dicts(database.expected("merge_duplicate_provinces"))
     assert_same_rows(upkeep.province_survivors(warehouse).read(), merges)
