@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs import acquire, conform, feeds, publish
 from skyledger.jobs.audit import log_rows
 from skyledger.jobs.run import Outcome, Run, RunStopped
+from skyledger.plans.crawls import CRAWL_DESCRIPTION
 
 
 class Stage(NamedTuple):
@@ -23,7 +24,7 @@ class Stage(NamedTuple):
 
 
 STAGES = {
-    "crawl": Stage(acquire.crawl, "Get data from web", "CRAWLED"),
+    "crawl": Stage(acquire.crawl, CRAWL_DESCRIPTION, "CRAWLED"),
     "extract": Stage(acquire.extract, feeds.EXTRACTING, "EXTRACTED"),
     "transform": Stage(conform.transform, "Clean and key the staged rows", "TRANSFORMED"),
     "load": Stage(conform.load, feeds.LOADING, "LOADED"),

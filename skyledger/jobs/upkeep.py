@@ -33,16 +33,16 @@ def archived_facts(warehouse: Warehouse) -> Table:
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Move repeated loads of a capture to the archive. Returns what stays, with its `copies`."""
     history, before = warehouse.facts, warehouse.facts.read()
-    judged = facts.judge_copies(before)
-    verdicts, removed = together(
+    counted = facts.count_copies(before)
+    copy_counts, removed = together(
         warehouse.spark,
-        lambda: broadcast_if_small(judged.select("id", "copies")),
+        lambda: broadcast_if_small(counted.select("id", "copies")),
         lambda: archived_facts(warehouse).append(
-            judged.where("copies = 0"), f"facts-{history.version()}"
+            counted.where("copies = 0"), f"facts-{history.version()}"
         ),
     )
-    history.update(lambda rows: facts.without_copies(rows, verdicts), affected=removed)
-    return facts.without_copies(before, verdicts)
+    history.update(lambda rows: facts.without_copies(rows, copy_counts), affected=removed)
+    return facts.without_copies(before, copy_counts)
 
 
 def province_survivors(warehouse: Warehouse) -> Table:

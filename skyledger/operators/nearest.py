@@ -1,14 +1,16 @@
-"""Approximate nearest neighbours among earlier points, by an inverted-file index.
+"""Nearest neighbours among earlier points, within a guaranteed tolerance.
 
-Points are grouped in cells around about the square root of their number of pivots, and a target
-searches only the nearest cells that hold an earlier point. A crowded cell is cut into tiles of
-bounded size, so no task holds more than a tile, and only a tile's best matches leave it.
+Points are grouped in cells around pivots, about the square root of their number. A target first
+searches its nearest cells, and then only those others that could still hold a point so much closer
+that the tolerance would be broken. A crowded cell is cut into tiles of bounded size, so no task
+holds more than a tile, and only a tile's best matches leave it.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,103 +26,137 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bounds everything that is collected or broadcast: the pivots and one row of counts per cell.
 MAX_CELLS = 1 << 16
-TILE_ROWS = 4096
-_DISTANCES_AT_ONCE = 1 << 22
+TILE_ROWS = 2048
 
+_POINT = ("owner", "day")
 _PLACED = "owner bigint, day int, vector array<int>, cell bigint"
 _MATCHES = "owner bigint, day int, match_owner bigint, match_day int, distance double"
 
 
 def nearest_earlier(
-    targets: DataFrame, points: DataFrame, k: int, probes: int = 12, tile_rows: int = TILE_ROWS
+    targets: DataFrame,
+    points: DataFrame,
+    k: int,
+    slack: float = 0.0,
+    stretch: float = 1.0,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each target, `k` close points of an earlier day, or all if there are fewer.
 
     Both sides have `owner bigint, day int, vector array<int>` and are unique in owner and day.
-    Matches carry their true Euclidean `distance` and a `place` from 1. More `probes` search more
-    cells, and so trade time for closeness to an exact search.
+    Matches carry a `place` from 1 and their true Euclidean `distance`, which is at most `slack`
+    plus `stretch` times that of an exact search. The defaults are exact; any leeway saves work.
     """
-    spark = points.sparkSession
+    share = points.sparkSession.sparkContext.broadcast
     cells = min(MAX_CELLS, math.isqrt(points.count()) + 1)
-    chosen = points.orderBy(F.xxhash64("owner", "day")).limit(cells).select("vector").collect()
+    chosen = points.orderBy(F.xxhash64(*_POINT)).limit(cells).select("vector").collect()
     pivots = np.unique(np.array([vector for (vector,) in chosen], float), axis=0)
 
-    def place(rows: DataFrame, first_days: np.ndarray, count: int) -> DataFrame:
-        index = spark.sparkContext.broadcast((pivots, first_days))
-        located = rows.select("owner", "day", "vector")
-        return materialize(located.mapInArrow(partial(_nearest_cells, index, count), _PLACED))
+    members = _place(points, share((pivots, np.full(len(pivots), -np.inf))), 1)
+    first_days = np.array([members.first_days.get(cell, np.inf) for cell in range(len(pivots))])
+    index = share((pivots, first_days))
 
-    members = place(points, np.full(len(pivots), -np.inf), 1)
-    first_days = np.full(len(pivots), np.inf)
-    for cell, day in members.groupBy("cell").agg(F.min("day")).collect():
-        first_days[cell] = day
-    # Every probed cell holds an earlier point, so `k` probes find `k` matches if there are as many.
-    visitors = place(targets, first_days, max(probes, k))
+    def search(asking: DataFrame) -> DataFrame:
+        return _search(_place(asking, index, k), members, k, tile_rows)
 
-    def shards(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {side}_shards"))
+    # Every visited cell holds an earlier point, so `k` cells give `k` matches or all there are.
+    near = materialize(_best(search(targets), k))
+    reach = f"(distance - {slack}) / {stretch} AS reach"
+    unsure = near.where(f"place = {k}").selectExpr(*_POINT, reach).where("reach > 0")
+    return _best(near.drop("place").unionByName(search(targets.join(unsure, list(_POINT)))), k)
 
-    grid = F.broadcast(shards(members, "member").join(shards(visitors, "visitor"), "cell"))
 
-    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        sharded = rows.join(grid, "cell").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64(day, owner), {own}_shards) AS {own}_shard",
-            f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
+class _Placement(NamedTuple):
+    """Rows with a `cell`, and how many rows and which first day each cell has."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+    first_days: dict[int, int]
+
+
+def _place(rows: DataFrame, index: Broadcast, count: int) -> _Placement:
+    placed = materialize(rows.mapInArrow(partial(_visit_cells, index, count), _PLACED))
+    cells = placed.groupBy("cell").agg(F.count("*"), F.min("day")).collect()
+    sizes = {cell: size for cell, size, _ in cells}
+    return _Placement(placed, sizes, {cell: day for cell, _, day in cells})
+
+
+def _search(visitors: _Placement, members: _Placement, k: int, tile_rows: int) -> DataFrame:
+    """Each visitor's `k` best matches in every tile of the cell that it visits."""
+
+    def shards(side: _Placement) -> str:
+        sizes = (side.sizes.get(cell, 0) for cell in range(max(members.sizes, default=0) + 1))
+        return f"array({', '.join(str(math.ceil(size / tile_rows)) for size in sizes)})[cell]"
+
+    def tiles(side: _Placement, other: _Placement, *keys: str) -> GroupedData:
+        sharded = side.rows.where(f"{shards(other)} > 0").selectExpr(
+            *side.rows.columns,
+            f"int(pmod(xxhash64(day, owner), {shards(side)})) AS own_shard",
+            f"explode(sequence(0, {shards(other)} - 1)) AS other_shard",
         )
-        return sharded.groupBy("cell", "member_shard", "visitor_shard")
+        return sharded.groupBy("cell", *keys)
 
-    matches = (
-        tiles(visitors, "visitor", "member")
-        .cogroup(tiles(members, "member", "visitor"))
-        .applyInArrow(lambda left, right: _best_in_tile(left, right, k), _MATCHES)
-    )
-    closest = Window.partitionBy("owner", "day").orderBy("distance", "match_owner", "match_day")
+    asking = tiles(visitors, members, "own_shard", "other_shard")
+    paired = asking.cogroup(tiles(members, visitors, "other_shard", "own_shard"))
+    return paired.applyInArrow(lambda left, right: _best_in_tile(left, right, k), _MATCHES)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    closest = Window.partitionBy(*_POINT).orderBy("distance", "match_owner", "match_day")
     return matches.withColumn("place", F.row_number().over(closest)).where(f"place <= {k}")
 
 
-def _nearest_cells(
+def _visit_cells(
     index: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each row for its `count` nearest cells whose first day is before the row's."""
+    """Repeat each row for its `count` nearest cells that hold an earlier point.
+
+    Rows with a `reach` have been there already, and go to all other such cells within reach.
+    """
     pivots, first_days = index.value
-    for batch in batches:
-        rows, cells = _closest(_vectors(batch), batch["day"].to_numpy(), pivots, first_days, count)
-        yield batch.take(rows).append_column("cell", pa.array(cells, pa.int64()))
+    step = TILE_ROWS**2 // max(len(pivots), 1)
+    for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        squares = _squared_distances(_vectors(rows), pivots)
+        is_earlier = first_days < rows["day"].to_numpy()[:, None]
+        visits = _smallest(squares, is_earlier, count)
+        if "reach" in rows.column_names:
+            # A cell lies wholly beyond the plane halfway between its pivot and the nearest one.
+            apart = np.sqrt(_squared_distances(pivots[squares.argmin(axis=1)], pivots))
+            excess = squares - squares.min(axis=1, keepdims=True)
+            in_reach = excess <= 2 * apart * rows["reach"].to_numpy()[:, None]
+            visits = is_earlier & in_reach & ~visits
+        visitors, cells = np.nonzero(visits)
+        yield rows.select([*_POINT, "vector"]).take(visitors).append_column("cell", pa.array(cells))
 
 
 def _best_in_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    members = members.sort_by([("owner", "ascending"), ("day", "ascending")])
-    asked, offered = _vectors(visitors), _vectors(members)
-    days, member_days = visitors["day"].to_numpy(), members["day"].to_numpy()
-    rows, matches = _closest(asked, days, offered, member_days, k)
+    members = members.sort_by([(name, "ascending") for name in _POINT])
+    squares = _squared_distances(_vectors(visitors), _vectors(members))
+    is_earlier = members["day"].to_numpy() < visitors["day"].to_numpy()[:, None]
+    rows, matches = np.nonzero(_smallest(squares, is_earlier, k))
     return pa.table(
         {
-            "owner": visitors["owner"].take(rows),
-            "day": visitors["day"].take(rows),
-            "match_owner": members["owner"].take(matches),
-            "match_day": members["day"].take(matches),
-            "distance": np.linalg.norm(asked[rows] - offered[matches], axis=1),
+            **{name: visitors[name].take(rows) for name in _POINT},
+            **{f"match_{name}": members[name].take(matches) for name in _POINT},
+            "distance": np.sqrt(squares[rows, matches]),
         }
     )
 
 
-def _closest(
-    vectors: np.ndarray, days: np.ndarray, others: np.ndarray, other_days: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of each vector and the up to `count` nearest others of an earlier day."""
-    count, step = min(count, len(others)), max(1, _DISTANCES_AT_ONCE // len(others))
-    squares = (others**2).sum(axis=1)
-    pairs = []
-    for start in range(0, len(vectors), step):
-        # The squared distance less the vector's own square, which does not affect the order.
-        scores = squares - 2 * vectors[start : start + step] @ others.T
-        scores[days[start : start + step, None] <= other_days] = np.inf
-        best = np.argpartition(scores, count - 1, axis=1)[:, :count]
-        rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        pairs.append(np.stack([start + rows, best[rows, places]]))
-    return tuple(np.concatenate(pairs, axis=1))
+def _smallest(values: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
+    """A mask of the up to `count` smallest allowed values in each row."""
+    count = min(count, values.shape[1])
+    best = np.argpartition(np.where(allowed, values, np.inf), count - 1, axis=1)[:, :count]
+    chosen = np.zeros_like(allowed)
+    np.put_along_axis(chosen, best, True, axis=1)
+    return chosen & allowed
+
+
+def _squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """From each of `these` to each of `those`. For whole numbers no rounding occurs."""
+    squares = (these**2).sum(axis=1)[:, None] + (those**2).sum(axis=1)
+    return np.maximum(squares - 2 * these @ those.T, 0)
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(rows.num_rows, -1)
+    return pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(len(rows), -1)

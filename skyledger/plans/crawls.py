@@ -12,6 +12,11 @@ from skyledger.schemas import AUDIT_EVENTS, LINE_FIELDS, REJECTED_CARDS, conform
 
 CRAWL = ("link_id", "fetched_at")
 
+# The wording of the crawl stage's log rows, which readers of the log search for.
+CRAWL_ACTIVITY = "CRAWL"
+CRAWL_DESCRIPTION = "Get data from web"
+LINK_ERROR = "Error with link at id is"
+
 
 def of_enabled_links(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The rows whose `link_id` is a link that is switched on."""
@@ -108,13 +113,13 @@ def deactivate_failed_links(links: DataFrame, failed: DataFrame) -> DataFrame:
 def audit_events(failed: DataFrame, feed_id: int) -> DataFrame:
     """The log rows of a crawl stage: an error for each failed crawl, and one to close it."""
     errors = failed.selectExpr(
-        *CRAWL, "'ERR' AS status", "concat('Error with link at id is', link_id) AS error_detail"
+        *CRAWL, "'ERR' AS status", f"concat('{LINK_ERROR}', link_id) AS error_detail"
     )
     closing = failed.sparkSession.sql("SELECT 'SUCCESS' AS status, '' AS error_detail")
     events = errors.unionByName(closing, allowMissingColumns=True).withColumns(
         {
-            "activity_type": F.lit("CRAWL"),
-            "description": F.lit("Get data from web"),
+            "activity_type": F.lit(CRAWL_ACTIVITY),
+            "description": F.lit(CRAWL_DESCRIPTION),
             "config_id": F.lit(feed_id),
         }
     )

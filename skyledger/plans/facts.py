@@ -71,7 +71,7 @@ def duplicate_slots(facts: DataFrame) -> DataFrame:
     ).where("versions > 1")
 
 
-def judge_copies(facts: DataFrame) -> DataFrame:
+def count_copies(facts: DataFrame) -> DataFrame:
     """The rows that may have copies, which differ from them only in id and expiry.
 
     The last row of a set has its size as `copies`, and the others have 0. Fingerprints rule out
@@ -85,6 +85,6 @@ def judge_copies(facts: DataFrame) -> DataFrame:
     return suspects.join(sets.select("id", "copies"), "id", "left").fillna(0, "copies")
 
 
-def without_copies(facts: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The facts that stay, with their `copies`, given the `id, copies` of `judge_copies`."""
-    return lookup(facts, verdicts, same("id")).fillna(1, "copies").where("copies > 0")
+def without_copies(facts: DataFrame, copy_counts: DataFrame) -> DataFrame:
+    """The facts that stay, with their `copies`, given the `id, copies` of `count_copies`."""
+    return lookup(facts, copy_counts, same("id")).fillna(1, "copies").where("copies > 0")

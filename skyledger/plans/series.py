@@ -170,14 +170,20 @@ def day_profiles(readings: DataFrame, *keys: str) -> DataFrame:
     return profiles.agg(F.expr(f"{ordered} AS profile")).where(f"size(profile) = {HOURS_PER_DAY}")
 
 
-def similar_days(hours: DataFrame, matches: int = 5) -> DataFrame:
-    """For each province's latest complete day, earlier days anywhere with a close profile."""
+def similar_days(
+    hours: DataFrame, matches: int = 5, slack: float = 1.0, stretch: float = 1.25
+) -> DataFrame:
+    """For each province's latest complete day, earlier days anywhere with a close profile.
+
+    No match is further away than `slack` plus `stretch` times the best possible for its place.
+    """
     days = materialize(
         day_profiles(hours, "province_id", "forecast_date").selectExpr(
             "province_id AS owner", "unix_date(forecast_date) AS day", "profile AS vector"
         )
     )
-    return nearest_earlier(last_per_key(days, ["owner"], ["day"]), days, matches).selectExpr(
+    latest = last_per_key(days, ["owner"], ["day"])
+    return nearest_earlier(latest, days, matches, slack, stretch).selectExpr(
         "owner AS province_id",
         "place",
         "date_from_unix_date(day) AS date_forecast",

@@ -92,7 +92,7 @@ def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStre
 def _grow_descriptions(warehouse: Warehouse, staging: DataFrame) -> None:
     """Add what is new to the original dimension, unless an earlier batch has added it.
 
-    Judging patterns against added members too would make the outcome depend on delivery order.
+    Matching patterns against added members too would make the outcome depend on delivery order.
     """
     stored = warehouse.descriptions.read()
     original = warehouse.input("description_dim")

@@ -57,6 +57,7 @@ def test_a_warehouse_can_lie_on_any_hadoop_file_system(spark, awkward_dir, remot
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
     (tmp_path / "held").mkdir()
     for name in ("100% + more.csv", "b.CSV", "c.tmp", "held/d.csv"):
+        # The byte that is not UTF-8 is made up for the test.
         (tmp_path / name).write_bytes(b"a\xff")
     files = read_landing(spark, str(tmp_path)).select("file_path", "content")
     assert files.collect() == [("100% + more.csv", "a\N{REPLACEMENT CHARACTER}")]
