@@ -32,7 +32,8 @@ def set_status(warehouse: Warehouse, which: Column, status: str) -> None:
 
 def feed_staging(warehouse: Warehouse) -> Table:
     """Staging with a partition per feed. The ids of each feed count from 1."""
-    return warehouse.table("feed_staging", {"config_id": "bigint", **TRACED_STAGING}, "config_id")
+    schema = {"config_id": "bigint", **TRACED_STAGING}
+    return warehouse.table("feed_staging", schema, "config_id", cut_by="id")
 
 
 def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:

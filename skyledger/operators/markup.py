@@ -96,7 +96,8 @@ def scan_page(html: str, read_tag: Callable | None = None) -> tuple[str | None,
 def _find_elements(tags: list[_Tag]) -> list[list]:
     """`[roles, start, end]` for each element of the layout; it spans `texts[start:end]`."""
     found, page_end = [], len(tags) + 1
-    names, elements = ["document"], [None]
+    # The open elements, innermost last, under a root that no tag can name.
+    names, elements = ["#root"], [None]
 
     def close(depth: int, at: int) -> None:
         for element in elements[depth:]:
@@ -107,8 +108,9 @@ def _find_elements(tags: list[_Tag]) -> list[list]:
         if is_end and name == names[-1]:
             names.pop()
             elements.pop()[2] = at
-        elif is_end and name in names[1:]:
+        elif is_end and name in names:
             depth = len(names) - 1 - names[::-1].index(name)
+            # An inline end tag does not reach out of a block.
             if name in _CONTAINERS or _CONTAINERS.isdisjoint(names[depth:]):
                 close(depth, at)
         elif name and not is_end:

@@ -25,6 +25,7 @@ _PARTS = "parts"
 _USABLE_NAME = r"^[^._].{0,139}\z"
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,part-*.txt}"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_landing(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
@@ -56,7 +57,13 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The same files as a stream. Its checkpoint, not deletion, makes each count once."""
+    """The same files as a stream. Its checkpoint, not deletion, makes each count once.
+
+    Spark would look up every file of a batch in a task of its own, so a session that sets no
+    limit on listing tasks is given one.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     # By default Spark skips a file that is dated a week before the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _as_landing_files(reader.load(folder, "binaryFile", _WHOLE_FILES, **_LISTING), folder)

@@ -40,6 +40,8 @@ class Table:
 
     `partition` is a SQL expression with a bounded number of values, such as a date. `seed` gives
     the rows that the table holds until it is first written; that write stores its own copy.
+    `cut_by` names a column along which a crowded partition is cut into tasks of equally many
+    rows. Without it, partitions are cut by their bytes, which undercounts near-identical rows.
 
     Every update takes keyword `notes`, which are stored in the same step as the rows and kept
     until a later update changes them. A note given as an aggregate column is measured over the
@@ -51,6 +53,7 @@ class Table:
     schema: Schema
     partition: str | None = None
     seed: Callable[[], DataFrame] | None = None
+    cut_by: str | None = None
 
     def manifest(self) -> Manifest:
         """The newest version; version 0 if the table was never written."""
@@ -109,8 +112,8 @@ class Table:
 
         Appending the same batch again replaces its rows, so retries add nothing twice.
         """
-        if self.partition:
-            raise ValueError("only a table without a partition expression is appended to")
+        if self.partition or self.seed:
+            raise ValueError("only a table without a partition expression or seed is appended to")
         base = self.manifest()
         batch = batch or f"append-{base.version + 1}"
         written, notes = self._write(rows, notes)
@@ -135,9 +138,8 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path, schema, split_by = f"{self.path}/{folder}", self.schema, None
         if self.partition:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
-            schema, split_by = {**schema, _PART: "string"}, _PART
+            rows = self._laid_out(rows.withColumn(_PART, F.expr(self.partition)))
+            schema, split_by = {**schema, _PART: dict(rows.dtypes)[_PART]}, _PART
         figures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         measured = Observation()
         rows = rows.observe(measured, *figures) if figures else rows
@@ -149,6 +151,12 @@ class Table:
         names = Folder(self.spark, path).names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}, notes
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle so that a small partition gets few files and a large one many tasks."""
+        if self.cut_by:
+            return rows.repartitionByRange(_PART, self.cut_by)
+        return rows.hint("rebalance", _PART)
+
     def _commit(self, base: Manifest, folders: dict[str, str], notes: dict) -> None:
         new = Manifest(base.version + 1, folders, base.notes | notes)
         self._manifests.publish_text(f"{new.version:010d}.json", json.dumps(new._asdict()))

@@ -1,11 +1,11 @@
 """A folder of stored tables."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.schemas import Schema
 from skyledger.session import scratch_folder
 from skyledger.sources.inputs import Dimensions, read_input
 from skyledger.sources.tables import Table
@@ -30,7 +30,7 @@ class Warehouse:
         self.links = self._seeded("data_link", schemas.LINKS)
         self.staging = self._seeded("records_staging", schemas.TRACED_STAGING)
         self.descriptions = self._seeded("description_dim", schemas.NAMED_DIMENSION)
-        self.facts = self._seeded("forecast_records", schemas.FACTS, BY_DATE_KEY)
+        self.facts = self._seeded("forecast_records", schemas.FACTS, BY_DATE_KEY, cut_by="id")
         self.hourly_mart = self._seeded("hourly_mart", schemas.HOURLY_MART, "date_forecast")
         self.daily_mart = self._seeded("daily_mart", schemas.DAILY_MART, "date_forecast")
 
@@ -56,15 +56,9 @@ class Warehouse:
             winds=self.input("wind_direction_dim"),
         )
 
-    def table(
-        self,
-        name: str,
-        schema: schemas.Schema,
-        partition: str | None = None,
-        seed: Callable[[], DataFrame] | None = None,
-    ) -> Table:
+    def table(self, name: str, schema: Schema, partition: str | None = None, **options) -> Table:
         """The stored table of that name, for a job that keeps one of its own."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition, seed)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition, **options)
 
-    def _seeded(self, name: str, schema: schemas.Schema, partition: str | None = None) -> Table:
-        return self.table(name, schema, partition, partial(self.input, name))
+    def _seeded(self, name: str, schema: Schema, partition: str | None = None, **options) -> Table:
+        return self.table(name, schema, partition, seed=partial(self.input, name), **options)

@@ -43,7 +43,7 @@ def keep_staged_lines(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 def live_facts(warehouse: Warehouse) -> Table:
     """The fact history of the streamed files."""
-    return warehouse.table("live_forecast_records", FACTS | _ARRIVAL, BY_DATE_KEY)
+    return warehouse.table("live_forecast_records", FACTS | _ARRIVAL, BY_DATE_KEY, cut_by="id")
 
 
 def live_hourly_mart(warehouse: Warehouse) -> Table:

@@ -38,6 +38,14 @@ def test_only_the_named_partitions_are_rewritten_or_emptied(spark, root, rows):
     assert table.manifest().notes == {"first": 1, "second": 2}
 
 
+def test_a_crowded_partition_is_written_by_several_tasks(spark, root, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table(spark, root, {"id": "bigint", "day": "int"}, "day", cut_by="id")
+    table.replace(spark.range(9000).selectExpr("id", "if(id < 6000, 0, id div 1000) AS day"))
+    assert len(table.read({"0"}).inputFiles()) == 3
+    assert len(table.read({"7"}).inputFiles()) == 1
+
+
 def test_rows_cannot_displace_a_partition_that_was_not_named(spark, root, rows):
     table = Table(spark, root, SCHEMA, "day")
     table.replace(rows((1, "a"), (2, "b")))
