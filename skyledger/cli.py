@@ -19,6 +19,7 @@ from skyledger.streaming.landing import keep_marts
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, by default those of the process, name."""
     options = _parser().parse_args(arguments)
     options.command(options)
 

@@ -61,6 +61,7 @@ def time_text(moment: Text, twelve_hour: bool = False) -> Column:
 
 
 def two_digits(number: Column) -> Column:
+    """A number below 100 as zero-padded text."""
     return F.lpad(number.cast("string"), 2, "0")
 
 

@@ -80,21 +80,13 @@ def with_readings(cards: DataFrame, keep_signs: bool = False) -> DataFrame:
 
 def layout_drift(pages: DataFrame) -> DataFrame:
     """Per fetch date and field, the cards that lack it and the pages whose cards all lack it."""
-    absences = ["'heading', if(heading IS NULL, size(cards), 0)"] + [
-        f"'{text.removesuffix('_text')}', size(cards) - size(array_compact(cards.{text}))"
+    absences = [F.expr("if(heading IS NULL, size(cards), 0) AS heading")] + [
+        F.expr(f"size(cards) - size(array_compact(cards.{text}))").alias(text.removesuffix("_text"))
         for text in markup.CARD_TEXTS
     ]
-    per_page = (
-        parse_pages(pages)
-        .where("size(cards) > 0")
-        .selectExpr(
-            "fetch_id",
-            "date(fetched_at) AS fetch_date",
-            "size(cards) AS on_page",
-            f"stack({len(absences)}, {', '.join(absences)}) AS (field, absent)",
-        )
-        .distinct()
-    )
+    page = ["fetch_id", F.expr("date(fetched_at) AS fetch_date"), F.expr("size(cards) AS on_page")]
+    counted = parse_pages(pages).where("size(cards) > 0").select(*page, *absences).distinct()
+    per_page = counted.unpivot(["fetch_id", "fetch_date", "on_page"], None, "field", "absent")
     return per_page.groupBy("fetch_date", "field").agg(
         F.expr("sum(on_page) AS cards"),
         F.expr("sum(absent) AS absent_cards"),
@@ -105,10 +97,10 @@ def layout_drift(pages: DataFrame) -> DataFrame:
 
 def digit_losses(cards: DataFrame) -> DataFrame:
     """The numeric texts whose digits alone make another number than the one shown."""
-    texts = [f"'{name}', {name}_text" for name in _NUMERIC_TEXTS.values()]
-    fields = f"stack({len(texts)}, {', '.join(texts)}) AS (field, raw_text)"
+    texts = [f"{name}_text AS {name}" for name in _NUMERIC_TEXTS.values()]
     return (
-        cards.selectExpr("fetch_id", "card_no", fields)
+        cards.selectExpr("fetch_id", "card_no", *texts)
+        .unpivot(["fetch_id", "card_no"], None, "field", "raw_text")
         .withColumn("stored_value", readings.digits_value("raw_text"))
         .withColumn("signed_value", readings.signed_value("raw_text"))
         .where("stored_value <> signed_value")

@@ -77,6 +77,7 @@ def crawl_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def failed_crawls(pages: DataFrame) -> DataFrame:
+    """The crawls that brought no page for today. Tomorrow's page does not matter."""
     return crawl_outcomes(pages).where("NOT succeeded").select(*CRAWL)
 
 

@@ -128,10 +128,11 @@ def earlier_versions(
 
 def error_by_lead_time(versions: DataFrame, measures: Sequence[str] = SCORED_MEASURES) -> DataFrame:
     """Bias and size of the earlier versions' errors, per measure and hours ahead."""
-    errors = ", ".join(f"'{name}', double({name}) - final.{name}" for name in measures)
+    errors = (f"double({name}) - final.{name} AS {name}" for name in measures)
     return (
         earlier_versions(versions, measures)
-        .selectExpr("lead_hours", f"stack({len(measures)}, {errors}) AS (measure, error)")
+        .selectExpr("lead_hours", *errors)
+        .unpivot("lead_hours", None, "measure", "error")
         .where("error IS NOT NULL")
         .groupBy("measure", "lead_hours")
         .agg(
@@ -143,10 +144,10 @@ def error_by_lead_time(versions: DataFrame, measures: Sequence[str] = SCORED_MEA
     )
 
 
-def rain_outcomes(versions: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+def rain_outcomes(versions: DataFrame) -> DataFrame:
     """The earlier versions with a valid chance of rain, and whether it `rained` in the end."""
     return (
-        earlier_versions(versions, ["accumulation"], ["precipitation", *others])
+        earlier_versions(versions, ["accumulation"], ["precipitation"])
         .where("precipitation BETWEEN 0 AND 100 AND final.accumulation IS NOT NULL")
         .withColumn("rained", F.expr("final.accumulation > 0"))
     )

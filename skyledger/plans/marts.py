@@ -25,7 +25,7 @@ def denormalize(
     facts: DataFrame, dims: Dimensions, english_fallback: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Facts with local names and dates in place of keys. A null or unknown key drops the row."""
-    name = "coalesce(name_vi, name_en)" if english_fallback else "name_vi"
+    name = _published_name(english_fallback)
     named = {
         "province": dims.provinces,
         "description": dims.descriptions,
@@ -55,6 +55,7 @@ def publishable(snapshot: DataFrame) -> DataFrame:
 
 
 def mark_available(mart: DataFrame, value: bool = True) -> DataFrame:
+    """Set the flag by which readers know that a mart row may be shown."""
     return mart.withColumn("is_available", F.lit(value))
 
 
@@ -105,7 +106,7 @@ def dominant_value(rows: DataFrame, name: str) -> DataFrame:
 
 def touched_days(batch: DataFrame, dims: Dimensions, english_fallback: bool = False) -> DataFrame:
     """The daily mart keys that a batch of facts falls in."""
-    name = "coalesce(name_vi, name_en)" if english_fallback else "name_vi"
+    name = _published_name(english_fallback)
     provinces = dims.provinces.selectExpr("id AS province_id", f"{name} AS province").dropna()
     return (
         batch.selectExpr("province_id", "date_forecast AS date_key")
@@ -129,3 +130,7 @@ def hourly_changes(mart: DataFrame, snapshot: DataFrame) -> DataFrame:
         "old.temperature AS old_temperature",
     )
     return mark_available(compared.where("change_type = 'insert' OR changed_columns <> ''"))
+
+
+def _published_name(english_fallback: bool) -> str:
+    return "coalesce(name_vi, name_en)" if english_fallback else "name_vi"

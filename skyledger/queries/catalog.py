@@ -41,6 +41,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether SQL states the query's result."""
     return (_SQL / f"{name}.sql").is_file()
 
 

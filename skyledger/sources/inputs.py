@@ -42,9 +42,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Scan several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+    """Scan the four dimensions."""
     names = ("province_dim", "date_dim", "description_dim", "wind_direction_dim")
     return Dimensions(*read_inputs(spark, data_dir, *names))

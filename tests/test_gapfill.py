@@ -79,6 +79,13 @@ def test_filling_until_stable_equals_repeated_passes(spark, known_share):
     assert sorted(map(tuple, filled.collect())) == [(at, expected[at], passes[at]) for at in values]
 
 
+def test_a_gap_longer_than_a_task_closes_from_both_ends(spark):
+    ends = "CASE id WHEN 0 THEN 10 WHEN 150000 THEN 20 END AS value"
+    filled = fill_until_stable(spark.range(150_001).selectExpr("id", ends), ["value"])
+    as_expected = "value = 15 + 5 * sign(id - 75000) AND passes = least(id, 150000 - id)"
+    assert filled.where(as_expected).count() == 150_001
+
+
 def test_staged_measures_are_filled_until_stable(spark, data_dir):
     staged = input_rows(data_dir, "records_staging")
     kept = [row for row in staged if all(row[name] for name in HOUR_KEY)]
