@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import assign_row_ids, scan_groups
@@ -10,6 +10,9 @@ from skyledger.operators.ordered import assign_row_ids, scan_groups
 # Blocks of 2**10 consecutive ids are filled independently.
 BLOCK_BITS = 10
 
+_HAS_PREVIOUS = "_previous_id = id - 1"
+_HAS_NEXT = "_next_id = id + 1"
+
 
 def fill_from_neighbours(
     rows: DataFrame,
@@ -32,43 +35,21 @@ def fill_from_neighbours(
     Ids are cut into blocks, and the few rows at a block's edge are lent to the adjacent block.
     One shuffle thus serves all columns, and no window holds much more than one block.
     """
-    columns = rows.columns
-    rows = rows.withColumn("_scope", F.struct(*scope)) if scope else rows
-    group = ["_block", "_scope"] if scope else ["_block"]
+    # A struct with null fields equals its like, so rows with a null in their scope group too.
+    scoped = rows.withColumn("_scope", F.struct(*scope)) if scope else rows
+    group = ["_scope"] if scope else []
+    block = Window.partitionBy("_block", *group).orderBy("id")
     own_block = f"shiftright(id, {block_bits})"
     # Copying the filled predecessor looks two rows back, so two rows are lent forward.
     needed_in = f"sequence(shiftright(id - 1, {block_bits}), shiftright(id + 2, {block_bits}))"
-    window = Window.partitionBy(*group).orderBy("id")
-
-    behind = ["id", *mean, *(from_previous or {})]
-    ahead = ["id", *mean, *from_next]
-    adjacent = {f"_previous_{name}": F.lag(name).over(window) for name in behind}
-    adjacent |= {f"_next_{name}": F.lead(name).over(window) for name in ahead}
-    has_previous, has_next = "_previous_id = id - 1", "_next_id = id + 1"
-
-    fills = {name: f"coalesce({name}, if({has_next}, _next_{name}, NULL))" for name in from_next}
-    for name, condition in (from_previous or {}).items():
-        fills[name] = f"if({condition}, if({has_previous}, _previous_{name}, NULL), {name})"
-    for name in mean:
-        between = _mean_or_either(f"_previous_{name}", f"_next_{name}", half_up)
-        fills[name] = f"coalesce({name}, if({has_previous} AND {has_next}, {between}, NULL))"
-    filled = (
-        rows.withColumn("_block", F.expr(f"explode({needed_in})"))
-        .withColumns(adjacent)
-        .withColumns({name: F.expr(fill) for name, fill in fills.items()})
-    )
 
+    lent = scoped.withColumn("_block", F.expr(f"explode({needed_in})"))
+    filled = _fill_one_step(lent, block, mean, from_previous or {}, from_next, half_up)
     if mean:
-        last_rows = rows.groupBy(*group[1:]).agg(F.max("id").alias("id"))
-        last_rows = last_rows.selectExpr(f"{own_block} AS _block", *group[1:], "id AS _last_id")
-        is_last = f"id = _last_id AND {has_previous}"
-        copies = {name: f"coalesce({name}, if({is_last}, _filled.{name}, NULL))" for name in mean}
-        filled = (
-            filled.withColumn("_filled", F.lag(F.struct(*mean)).over(window))
-            .join(last_rows, group, "left")
-            .withColumns({name: F.expr(copy) for name, copy in copies.items()})
-        )
-    return filled.where(f"_block = {own_block}").selectExpr(*columns)
+        last_ids = scoped.groupBy(*group).agg(F.max("id").alias("id"))
+        last_rows = last_ids.selectExpr(f"{own_block} AS _block", *group, "id AS _last_id")
+        filled = _fill_last_rows(filled, block, mean, last_rows)
+    return filled.where(f"_block = {own_block}").selectExpr(*rows.columns)
 
 
 def fill_remaining(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -123,6 +104,41 @@ def cap_upper(name: str, bound: int) -> Column:
     return F.when(F.col(name) > bound, bound).otherwise(F.col(name))
 
 
+def _fill_one_step(
+    rows: DataFrame,
+    block: WindowSpec,
+    mean: Sequence[str],
+    from_previous: Mapping[str, str],
+    from_next: Sequence[str],
+    half_up: bool,
+) -> DataFrame:
+    """Fill from the neighbours' original values, which stay as `_previous_*` and `_next_*`."""
+    behind, ahead = ["id", *mean, *from_previous], ["id", *mean, *from_next]
+    adjacent = {f"_previous_{name}": F.lag(name).over(block) for name in behind}
+    adjacent |= {f"_next_{name}": F.lead(name).over(block) for name in ahead}
+
+    fills = {name: f"coalesce({name}, if({_HAS_NEXT}, _next_{name}, NULL))" for name in from_next}
+    for name, condition in from_previous.items():
+        fills[name] = f"if({condition}, if({_HAS_PREVIOUS}, _previous_{name}, NULL), {name})"
+    for name in mean:
+        between = _mean_or_either(f"_previous_{name}", f"_next_{name}", half_up)
+        fills[name] = f"coalesce({name}, if({_HAS_PREVIOUS} AND {_HAS_NEXT}, {between}, NULL))"
+    return rows.withColumns(adjacent).withColumns({name: F.expr(fills[name]) for name in fills})
+
+
+def _fill_last_rows(
+    filled: DataFrame, block: WindowSpec, columns: Sequence[str], last_rows: DataFrame
+) -> DataFrame:
+    """Let each row named by a `_last_id` take what it lacks from its filled predecessor."""
+    is_last = f"id = _last_id AND {_HAS_PREVIOUS}"
+    copies = (f"coalesce({name}, if({is_last}, _filled.{name}, NULL))" for name in columns)
+    return (
+        filled.withColumn("_filled", F.lag(F.struct(*columns)).over(block))
+        .join(last_rows, last_rows.drop("_last_id").columns, "left")
+        .withColumns(dict(zip(columns, map(F.expr, copies))))
+    )
+
+
 def _mean_or_either(a: str, b: str, half_up: bool = False) -> str:
     """SQL for the rounded midpoint of two integers, or for the one that is not null."""
     rounding = "round" if half_up else "rint"

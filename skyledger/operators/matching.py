@@ -4,6 +4,9 @@ Each text is exploded into many keys. Spark's size estimates do not grow with th
 ask for a merge join, lest a side be broadcast that only seems small.
 """
 
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +19,9 @@ _SHORT_NAME = 32
 
 
 def join_contained(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
-    """Pair every text with each non-empty needle that it contains."""
+    """Pair each of the distinct texts with every non-empty needle that it contains."""
     anchored = needles.withColumn("_anchor", F.left(needle, F.lit(_ANCHOR_LENGTH)))
-    return (
-        texts.withColumn("_anchor", F.explode(_anchors_in(text)))
-        .join(anchored.hint("merge"), "_anchor")
-        .where(F.contains(text, needle))
-        .drop("_anchor")
-    )
+    return _join_by_anchor(anchored, texts, text, _anchors_in(text)).where(F.contains(text, needle))
 
 
 def unmatched_patterns(patterns: DataFrame, pattern: str, names: DataFrame) -> DataFrame:
@@ -32,18 +30,18 @@ def unmatched_patterns(patterns: DataFrame, pattern: str, names: DataFrame) -> D
     `%` stands for any run of characters and `_` for any one; there is no escape character.
     """
     literals = f"transform(split({pattern}, '[%_]'), piece -> struct(length(piece), piece))"
-    anchor = f"left(array_max({literals}).piece, {_ANCHOR_LENGTH})"
-    needed = F.expr(f"if({pattern} RLIKE '[%_]', {anchor}, {pattern})")
-
-    offered = F.explode(F.array_union(_anchors_in("name"), F.array("name")))
+    wild = patterns.where(f"contains({pattern}, '%') OR contains({pattern}, '_')").selectExpr(
+        pattern, f"left(array_max({literals}).piece, {_ANCHOR_LENGTH}) AS _anchor"
+    )
     # A pattern of wildcards alone cares only for length, so one name of each length answers it.
-    by_length = names.groupBy(F.length("name")).agg(F.min("name").alias("name"))
-    indexed = names.select("name", offered.alias("_offered")).unionByName(
-        by_length.selectExpr("name", "'' AS _offered")
+    samples = names.groupBy(F.length("name")).agg(F.min("name").alias("name"))
+    offered = names.selectExpr("name", "false AS _is_sample").unionByName(
+        samples.selectExpr("name", "true AS _is_sample")
     )
-    matches = F.expr(f"_needed = _offered AND name LIKE replace({pattern}, '!', '!!') ESCAPE '!'")
-    anchored = patterns.withColumn("_needed", needed)
-    return anchored.join(indexed.hint("merge"), matches, "anti").drop("_needed")
+    anchors = F.when(F.col("_is_sample"), F.array(F.lit(""))).otherwise(_anchors_in("name"))
+    matched = _join_by_anchor(wild, offered, "name", anchors).where(_is_like("name", pattern))
+    known = names.select(F.col("name").alias(pattern)).unionByName(matched.select(pattern))
+    return patterns.join(known, pattern, "anti")
 
 
 def join_within_two_edits(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
@@ -69,9 +67,36 @@ def join_within_two_edits(texts: DataFrame, text: str, names: DataFrame, name: s
 
 def _anchors_in(text: str) -> Column:
     """The distinct non-empty substrings of a column that are short enough to be an anchor."""
-    from_here = f"transform(sequence(1, {_ANCHOR_LENGTH}), size -> substr({text}, at, size))"
-    pieces = f"transform(sequence(1, greatest(length({text}), 1)), at -> {from_here})"
-    return F.expr(f"array_remove(array_distinct(flatten({pieces})), '')")
+    longest = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_ANCHOR_LENGTH}}}))."), 1)
+    sizes = F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))
+    anchors = F.transform(longest, lambda piece: F.transform(sizes, lambda n: F.left(piece, n)))
+    return F.array_distinct(F.flatten(anchors))
+
+
+def _join_by_anchor(wanted: DataFrame, texts: DataFrame, text: str, anchors: Column) -> DataFrame:
+    """Pair rows that want an `_anchor` with the texts that have it.
+
+    A long text has many anchors, so they carry its hash and the text is fetched afterwards.
+    """
+    keyed = texts.withColumn("_key", F.xxhash64(text))
+    index = keyed.select("_key", F.explode(anchors).alias("_anchor"))
+    return keyed.join(wanted.join(index.hint("merge"), "_anchor"), "_key").drop("_anchor", "_key")
+
+
+def _is_like(name: str, pattern: str) -> Column:
+    """Whether the name matches the pattern.
+
+    Patterns come from the data, and with many wildcards Spark's `LIKE` backtracks for ever or
+    overflows the stack. `fnmatch` does neither, and only the few anchored pairs get this far.
+    """
+
+    @F.arrow_udf("boolean")
+    def match(names: pa.Array, patterns: pa.Array) -> pa.Array:
+        signs = str.maketrans({"%": "*", "_": "?", "*": "[*]", "?": "[?]", "[": "[[]"})
+        pairs = zip(names.to_pylist(), patterns.to_pylist())
+        return pa.array([fnmatchcase(text, like.translate(signs)) for text, like in pairs], "bool")
+
+    return match(name, pattern)
 
 
 def _deletions(text: str) -> str:

@@ -27,7 +27,8 @@ def parse_lines(files: DataFrame, limit: int = HORIZON_HOURS) -> DataFrame:
     pieces = r"split(replace(replace(content, '\r\n', '\n'), '\r', '\n'), '\n')"
     lines = (
         files.withColumn("pieces", F.expr(pieces))
-        .selectExpr("*", "size(pieces) AS piece_count", "posexplode_outer(pieces) AS (index, line)")
+        .withColumn("piece_count", F.size("pieces"))
+        .selectExpr("*", "posexplode_outer(pieces) AS (index, line)")
         .withColumn("line_no", F.expr("index + 1"))
         # What follows a final line break is no line.
         .where(f"line <> '' OR (line_no < piece_count AND line_no <= {limit})")

@@ -37,9 +37,9 @@ def test_every_contained_needle_is_found_once(spark):
 
 
 def test_patterns_match_whole_names_and_have_no_escapes(spark):
-    names = words(3, "ab\\!\n", range(1, 13), 150)
-    patterns = {*words(4, "ab\\!.%%__", range(7), 400), *(f"{name[:9]}%" for name in names), *names}
-    patterns |= {"_" * 12, "_" * 13}
+    names = words(3, "ab\\!\n[*", range(1, 13), 150)
+    patterns = {*words(4, "ab\\!.[*?%%%___", range(7), 400), *names}
+    patterns |= {"_" * 12, "_" * 13, *(f"{name[:9]}%" for name in names)}
 
     def matches(pattern):
         regex = "".join({"%": ".*", "_": "."}.get(sign, re.escape(sign)) for sign in pattern)
@@ -51,6 +51,13 @@ def test_patterns_match_whole_names_and_have_no_escapes(spark):
     assert sorted(text for (text,) in unmatched.collect()) == sorted(filterfalse(matches, patterns))
 
 
+def test_long_names_and_many_wildcards_take_no_time(spark):
+    name = "a" * 200_000
+    patterns = [name, "%a" * 50, "%a" * 50 + "%b", "_" * 20_000 + "%", "a%" * 20_000]
+    names, _ = side(spark, "name", [name])
+    assert unmatched_patterns(*side(spark, "text", patterns), names).collect() == [(patterns[2],)]
+
+
 def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
     dice = random.Random(5)
     names = words(6, "abc", [0, 1, 2, 5, *range(29, 37), 70], 60)
