@@ -65,7 +65,7 @@ def find_contamination(
     )
     identity = F.xxhash64("text").alias("text_hash")
     passes = (texts.select("id", identity, search.alias("found")) for search in searches)
-    matches = F.array_sort(F.array_distinct(F.flatten(F.collect_set("found.matches"))))
+    matches = F.sort_array(F.flatten(F.collect_set("found.matches")))
     merged = (
         reduce(DataFrame.unionByName, passes)
         .groupBy("id", "text_hash")
@@ -153,7 +153,7 @@ class _Block:
         words, counts = _split(texts)
         numbers, starts = self._numbered(words, counts), offsets(counts + 1)
         found = maximal_matches(numbers, suffix_array(numbers), self._words, self._needed)
-        in_test, in_training, length = np.stack(found)[:, np.argsort(found.training)]
+        in_test, in_training, length = np.stack(found)[:, np.lexsort((found.test, found.training))]
         text = np.searchsorted(starts, in_training, "right") - 1
         item = np.searchsorted(self._starts, in_test, "right") - 1
         matches = structs(

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import column, let, unused_name
+from skyledger.llm.columns import column, unused_name
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def layout_census(
     """Count the records by all their `paths` and their `layout`, to see which need a mapping."""
     paths = field_paths(F.try_parse_json(column(record_column)), depth)
     converted = canonical_turns(records.select(column(record_column)), layouts, record_column)
-    return converted.select(F.array_sort(paths).alias("paths"), "layout").groupBy("*").count()
+    return converted.withColumn("paths", F.array_sort(paths)).groupBy("paths", "layout").count()
 
 
 def field_paths(value: Column, depth: int, prefix: Column | None = None) -> Column:

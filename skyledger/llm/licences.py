@@ -60,8 +60,8 @@ def scan_licences(
 ) -> DataFrame:
     """Look documents up among `known` texts (`licence`, `text`), by default the built-in ones.
 
-    Returns the id, `digest` (SHA-256 of the canonical text), the sorted `licences` that the text or
-    one of its paragraphs or lines states, and `is_licence`: whether the text is nothing else.
+    Returns the id, `digest` (SHA-256 of the canonical text), `is_licence` (whether that digest is
+    known) and the sorted `licences`: those of the whole text, or else of its paragraphs and lines.
 
     A null text has a null digest. It matches nothing, and neither does a text whose canonical form
     is empty. A text known under several licences states them all. Rows that are equal in id and
@@ -88,9 +88,11 @@ def scan_licences(
         .groupBy("id", "text_hash")
         .agg(
             F.expr("max(digest) FILTER (WHERE is_whole) AS digest"),
-            F.expr("array_sort(collect_set(licence)) AS licences"),
-            F.expr("bool_or(is_whole AND licence IS NOT NULL) AS is_licence"),
+            F.expr("collect_set(licence) FILTER (WHERE is_whole) AS as_whole"),
+            F.expr("collect_set(licence) AS anywhere"),
         )
+        .withColumn("is_licence", F.size("as_whole") > 0)
+        .withColumn("licences", F.expr("sort_array(if(is_licence, as_whole, anywhere))"))
         .select(F.col("id").alias(id_column), "digest", "licences", "is_licence")
     )
 
