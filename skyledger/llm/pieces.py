@@ -4,9 +4,6 @@ The ids are those that the SentencePiece library gives, with one exception. The
 literal U+2581 as a space and so loses it; here a model that leaves text as it is spells it in bytes.
 """
 
-import re
-from array import array
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,14 +11,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import lists, structs, text_function
+from skyledger.llm.batches import lists, offsets, structs, text_function
 from skyledger.llm.columns import column, unused_name
-from skyledger.llm.viterbi import Memo, StreamingViterbi
+from skyledger.llm.viterbi import Lanes
 from skyledger.llm.vocabularies import SPACE_MARK, PieceModel, read_piece_model
 
-_WORD = re.compile(" *[^ ]+| +")
-_REMEMBERED_LENGTH = 64
-
 
 def encode_pieces(
     docs: DataFrame, model_path: str, *, verify: bool = False, text_column: str = "text"
@@ -32,10 +26,15 @@ def encode_pieces(
     null text has null ids, 0 tokens and survives the round trip; an empty one has no ids. Existing
     columns of these names are replaced; others, and repeated rows, are kept.
     """
-    codec = PieceCodec(read_piece_model(model_path))
-    fields = {"ids": "array<int>", "n_tokens": "int"} | ({"round_trip": "boolean"} if verify else {})
+    fields = {"ids": "array<int>", "n_tokens": "int"}
+    if verify:
+        fields["round_trip"] = "boolean"
+    fresh = PieceCodec(read_piece_model(model_path))
+    # A Python worker keeps a broadcast from task to task, and with it the steps already worked out.
+    of_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(texts: pa.Array) -> pa.StructArray:
+        codec = of_worker.value.setdefault("codec", fresh)
         found = {"ids": codec.encode(texts)}
         found["n_tokens"] = found["ids"].value_lengths().fill_null(0)
         if verify:
@@ -76,16 +75,28 @@ class PieceCodec:
         self._spellings = pa.array(model.spellings, pa.binary())
         # Unless a piece reaches across the start of a word, all paths meet there.
         self._words_are_apart = not any(" " in piece.lstrip(" ") for piece in model.pieces)
-        self._viterbi = self._words = self._normalizer = None
+        self._lanes = self._normalizer = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._viterbi is None:
-            self._viterbi = StreamingViterbi(self._model)
-            self._words = Memo(self._packed_ids)
-        packed = [self._encode_text(text) if text else b"" for text in texts.to_pylist()]
-        ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-        return lists([len(part) // 4 for part in packed], ids, texts.is_null())
+        self._lanes = self._lanes or Lanes(self._model)
+        strings = [self._normalized(text) if text else "" for text in texts.to_pylist()]
+        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+        bounds = offsets([len(string) for string in strings])
+
+        is_start, is_space = np.zeros(len(points) + 1, bool), points == ord(" ")
+        is_start[1:-1] = is_space[1:] & ~is_space[:-1] & self._words_are_apart
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start[:-1])
+        ids, counts = self._lanes.encode(points, starts)
+        bounds = offsets(counts)[np.searchsorted(starts, bounds)]
+
+        if not self._model.byte_ids:
+            # A run of unknown characters is one unknown piece.
+            is_unknown = ids == self._model.unknown_id
+            repeats = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, bounds)
+            ids, bounds = np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+        return lists(np.diff(bounds), pa.array(ids), texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -100,22 +111,6 @@ class PieceCodec:
         ]
         return pa.array(texts, pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        text = self._normalized(text)
-        words = _WORD.findall(text) if self._words_are_apart else [text]
-        if max(map(len, words), default=0) <= _REMEMBERED_LENGTH:
-            packed = b"".join(map(self._words.__getitem__, words))
-        else:
-            packed = self._packed_ids(text)
-        if self._model.byte_ids:
-            return packed
-        ids = np.frombuffer(packed, np.int32)
-        is_repeated_unknown = (ids == self._model.unknown_id) & (np.diff(ids, prepend=-1) == 0)
-        return ids[~is_repeated_unknown].tobytes()
-
-    def _packed_ids(self, text: str) -> bytes:
-        return array("i", self._viterbi.stream(text)).tobytes()
-
     def _normalized(self, text: str) -> str:
         model = self._model
         if not model.rewrites_text:

@@ -10,24 +10,39 @@ gives these two again. That leaves one path to every position, and it is the one
 whole text would give.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+
+from skyledger.llm.batches import expand
+from skyledger.llm.characters import MIXER
 from skyledger.llm.vocabularies import PieceModel
 
 # SentencePiece scores an unknown character this much below its least likely piece.
 _UNKNOWN_PENALTY = 10.0
 _NEVER = float("-inf")
 
+# How many results of one kind a task remembers before it starts afresh.
+_REMEMBERED = 1 << 19
+_LONGEST_LANE = 64
+# A sign beyond all code points, which ends a word, and the number of bits that hold either.
+_END, _SIGN_BITS = 0x110000, 21
+_CACHE_BITS = 20
+
+# For each position of a window, where its best last piece starts and what the path there scores.
+_Paths = tuple[tuple[int, ...], tuple[float, ...]]
+
 
-class Memo(dict):
-    """The results of a function, by argument. All are forgotten once there are `limit`."""
+class _Memo(dict):
+    """The results of a function, by argument. All are forgotten once they are too many."""
 
-    def __init__(self, function: Callable, limit: int = 1 << 18):
+    def __init__(self, function: Callable):
         super().__init__()
-        self._function, self._limit = function, limit
+        self._function = function
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
+        if len(self) >= _REMEMBERED // 2:
             self.clear()
         value = self[key] = self._function(key)
         return value
@@ -42,9 +57,9 @@ class StreamingViterbi:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._unfinished = {piece[:end] for piece in model.pieces for end in range(len(piece))}
         self._longest = max(map(len, model.pieces))
-        self._steps = Memo(self._commit)
-        self._endings = Memo(self._finish)
-        self._last_merged = Memo(self._merge)
+        self._steps = _Memo(self.commit)
+        self._known_paths = _Memo(self._search)
+        self._last_merged = _Memo(self._merge)
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the text, each as soon as no later character can change it."""
@@ -58,18 +73,19 @@ class StreamingViterbi:
             elif len(window) > next_look:
                 # Paths can stay apart along a periodic stretch; looking ever more rarely keeps
                 # the work linear.
-                ids, window = self._commit(window)
+                ids, window = self.commit(window)
                 next_look = 2 * len(window)
                 yield from ids
-        yield from self._endings[window] if len(window) <= usual else self._finish(window)
+        yield from self.finish(window)
 
-    def _commit(self, window: str) -> tuple[tuple[int, ...], str]:
+    def commit(self, window: str) -> tuple[tuple[int, ...], str]:
         """The ids up to the last boundary that all surviving paths share, and the text after it."""
-        recent = range(max(len(window) - self._longest + 1, 0), len(window) + 1)
-        survivors = {start for start in recent if window[start:] in self._unfinished}
-        if 0 in survivors:
+        if window in self._unfinished:
             return (), window
-        back = self._backpointers(window)
+        recent = range(max(len(window) - self._longest, 0) + 1, len(window) + 1)
+        survivors = {start for start in recent if window[start:] in self._unfinished}
+        paths = self._paths(window[:-1])
+        back = (*paths[0], self._last_piece(window, len(window), *paths)[0])
         while len(survivors) > 1:
             latest = max(survivors)
             survivors.remove(latest)
@@ -77,30 +93,37 @@ class StreamingViterbi:
         boundary = survivors.pop()
         return self._trace(window, back, boundary), window[boundary:]
 
-    def _finish(self, window: str) -> tuple[int, ...]:
-        return self._trace(window, self._backpointers(window), len(window))
+    def finish(self, window: str) -> tuple[int, ...]:
+        """The ids of what is still uncommitted when the text ends."""
+        return self._trace(window, self._paths(window)[0], len(window))
+
+    def _paths(self, window: str) -> _Paths:
+        return self._known_paths[window] if len(window) <= _LONGEST_LANE else self._search(window)
 
-    def _backpointers(self, window: str) -> list[int]:
-        """For each position, where its best last piece starts. Ties go to the longer piece."""
-        scores, is_bpe = self._scores, self._model.is_bpe
+    def _search(self, window: str) -> _Paths:
         back, best = [0], [0.0]
         for end in range(1, len(window) + 1):
-            top, chosen = _NEVER, end - 1
-            for start in range(max(end - self._longest, 0), end):
-                score = scores.get(window[start:end])
-                if score is None:
-                    if start < end - 1:
-                        continue
-                    score = self._unknown_score
-                if not is_bpe:
-                    if best[start] + score > top:
-                        top, chosen = best[start] + score, start
-                elif self._last_merged[window[back[start] : end]] == end - start:
-                    chosen = start
-                    break
-            back.append(chosen)
-            best.append(top)
-        return back
+            start, score = self._last_piece(window, end, back, best)
+            back.append(start)
+            best.append(score)
+        return tuple(back), tuple(best)
+
+    def _last_piece(
+        self, window: str, end: int, back: Sequence[int], best: Sequence[float]
+    ) -> tuple[int, float]:
+        """The start of the best piece that ends here, and its path's score. Ties go to the longer."""
+        scores, starts = self._scores, range(max(end - self._longest, 0), end - 1)
+        if self._model.is_bpe:
+            for start in starts:
+                if window[start:end] in scores:
+                    if self._last_merged[window[back[start] : end]] == end - start:
+                        return start, 0.0
+            return end - 1, 0.0
+        chosen, top = end - 1, best[end - 1] + scores.get(window[end - 1], self._unknown_score)
+        for start in reversed(starts):
+            if (score := best[start] + scores.get(window[start:end], _NEVER)) >= top:
+                chosen, top = start, score
+        return chosen, top
 
     def _merge(self, text: str) -> int:
         """The length of the last piece if merging the text leaves one or two pieces, else 0."""
@@ -116,7 +139,7 @@ class StreamingViterbi:
                 joints[at] = score(parts[at] + parts[at + 1], _NEVER)
         return len(parts[-1]) if len(parts) <= 2 else 0
 
-    def _trace(self, window: str, back: list[int], end: int) -> tuple[int, ...]:
+    def _trace(self, window: str, back: Sequence[int], end: int) -> tuple[int, ...]:
         """The ids along the path to `end`. Unknown characters fall back to their bytes."""
         model, ids = self._model, []
         while end:
@@ -128,3 +151,75 @@ class StreamingViterbi:
             else:
                 ids.append(model.unknown_id)
         return tuple(reversed(ids))
+
+
+class Lanes:
+    """Streams many words side by side, one character of each at a time.
+
+    Windows are numbered, so a step is a lookup by window and character that numpy does for all
+    words at once. Only a step that was never taken before is worked out by `StreamingViterbi`.
+    """
+
+    def __init__(self, model: PieceModel):
+        self._viterbi = StreamingViterbi(model)
+        self._forget()
+
+    def encode(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words that begin at `starts` among some code points, and each one's count."""
+        if len(self._steps) > _REMEMBERED:
+            self._forget()
+        sizes = np.diff(starts, append=len(points))
+        signs, starts = np.insert(points, starts + sizes, _END), starts + np.arange(len(starts))
+        first_id, count = np.zeros((2, len(signs)), np.int32)
+
+        is_long = sizes > _LONGEST_LANE
+        readers = starts[~is_long]
+        windows = np.zeros(len(readers), np.int64)
+        while len(readers):
+            read = signs.take(readers)
+            after, first_id[readers], count[readers] = self._look_up(windows << _SIGN_BITS | read).T
+            going = np.flatnonzero(read != _END)
+            readers, windows = readers.take(going) + 1, after.take(going).astype(np.int64)
+
+        ids = self._committed[:]
+        for start, size in zip(starts[is_long], sizes[is_long]):
+            first_id[start] = len(ids)
+            ids.extend(self._viterbi.stream(map(chr, signs[start : start + size].tolist())))
+            count[start] = len(ids) - first_id[start]
+        commits = np.flatnonzero(count)
+        _, places = expand(first_id[commits], count[commits])
+        return np.frombuffer(ids, np.int32).take(places), np.add.reduceat(count, starts)
+
+    def _forget(self) -> None:
+        self._windows, self._numbers = [""], {"": 0}
+        self._committed, self._steps = array("i"), {}
+        self._cached_keys = np.full(1 << _CACHE_BITS, -1)
+        self._cached_steps = np.zeros((1 << _CACHE_BITS, 3), np.int32)
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The step for each key, through a cache that has one place per key."""
+        slots = (keys.view(np.uint64) * np.uint64(MIXER) >> np.uint64(64 - _CACHE_BITS)).view(int)
+        steps = self._cached_steps.take(slots, axis=0)
+        missed = np.flatnonzero(self._cached_keys.take(slots) != keys)
+        if len(missed):
+            new, which = np.unique(keys[missed], return_inverse=True)
+            taken = [self._steps.get(key) or self._take(key) for key in new.tolist()]
+            steps[missed] = np.array(taken)[which]
+            self._cached_keys[slots[missed]] = keys[missed]
+            held = missed[self._cached_keys[slots[missed]] == keys[missed]]
+            self._cached_steps[slots[held]] = steps[held]
+        return steps
+
+    def _take(self, key: int) -> tuple[int, int, int]:
+        """Work a step out: the window after it, and the place and number of the ids it commits."""
+        number, sign = divmod(key, 1 << _SIGN_BITS)
+        if sign == _END:
+            ids, window = self._viterbi.finish(self._windows[number]), ""
+        else:
+            ids, window = self._viterbi.commit(self._windows[number] + chr(sign))
+        if window not in self._numbers:
+            self._numbers[window] = len(self._windows)
+            self._windows.append(window)
+        step = self._steps[key] = self._numbers[window], len(self._committed), len(ids)
+        self._committed.extend(ids)
+        return step

@@ -108,3 +108,11 @@ def test_a_model_of_another_kind_is_refused(path, tmp_path):
     word_model.write_bytes(Path(path).read_bytes() + bytes([0x12, 2, 0x18, 3]))
     with pytest.raises(ValueError, match="no unigram or BPE"):
         read_piece_model(str(word_model))
+
+
+def test_forgetting_steps_and_a_tiny_cache_change_no_id(path, library, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.viterbi._REMEMBERED", 50)
+    monkeypatch.setattr("skyledger.llm.viterbi._CACHE_BITS", 3)
+    forgetful = PieceCodec(read_piece_model(path))
+    for texts in ([prose(1, 300), ""], [""], [prose(2, 300), "=" * 70 + " end"]):
+        assert forgetful.encode(pa.array(texts)).to_pylist() == library.encode(texts)
