@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import let
-
 # Common given names, by script and gender. Names that are also ordinary words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): (
@@ -121,10 +119,10 @@ def identity_of(mention: Column, kind: Column, names: Column) -> Column:
     introduced = F.get(F.filter(names, lambda name: F.upper(name) == F.upper(mention)), 0)
     return (
         # The last ten digits are the same with and without a country code.
-        F.when(kind == "phone", let(digits, lambda number: F.right(number, F.lit(10))))
+        F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind.isin(*NUMBERS), digits)
         .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
         .when(kind == "secret", mention)
-        .when(kind.isin(*NAMES), F.lower(introduced))
+        .when(kind == "surname", F.lower(introduced))
         .otherwise(F.lower(mention))
     )

@@ -105,9 +105,9 @@ def canonical_turns(
 
     The fingerprint covers the paths that some layout reads, so metadata does not matter, nor does
     the order of fields. A null text or role within a turn becomes empty. A record that is null, is
-    no JSON object or fits no layout exactly has a null layout and null turns; `layout_census`
-    shows what those look like. Existing columns of these names are replaced; others, and repeated
-    rows, are kept.
+    no JSON object that Spark can parse, or fits no layout exactly has a null layout and null turns;
+    `layout_census` shows what those look like. Existing columns of these names are replaced;
+    others, and repeated rows, are kept.
     """
     names = _names_by_fingerprint(layouts)
     read = sorted({path for layout in layouts.values() for path in _paths(layout)})
