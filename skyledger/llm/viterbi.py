@@ -111,7 +111,7 @@ class StreamingViterbi:
     def _last_piece(
         self, window: str, end: int, back: Sequence[int], best: Sequence[float]
     ) -> tuple[int, float]:
-        """The start of the best piece that ends here, and its path's score. Ties go to the longer."""
+        """The start and path score of the best piece that ends here, the longer one on a tie."""
         scores, starts = self._scores, range(max(end - self._longest, 0), end - 1)
         if self._model.is_bpe:
             for start in starts:
@@ -165,7 +165,7 @@ class Lanes:
         self._forget()
 
     def encode(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words that begin at `starts` among some code points, and each one's count."""
+        """The ids of the words at `starts` among some code points, and each word's count."""
         if len(self._steps) > _REMEMBERED:
             self._forget()
         sizes = np.diff(starts, append=len(points))

@@ -28,12 +28,12 @@ def test_every_layout_gives_the_same_turns(spark):
         return [{"type": "text", "text": text} for text in texts]
 
     said = [{"role": "user", "content": "Q"}, {"content": parts("A", ""), "role": "assistant"}]
+    spoken = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
+    in_parts = [{"role": "user", "parts": parts("Q")}, {"role": "model", "parts": parts("A")}]
     given = {
         "messages": {"messages": said, "source": {"name": "x", "tags": [1, {"a": 2}]}},
-        "speakers": {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
-        "parts": {
-            "contents": [{"role": "user", "parts": parts("Q")}, {"role": "model", "parts": parts("A")}]
-        },
+        "speakers": {"conversations": spoken},
+        "parts": {"contents": in_parts},
         "exchanges": {"dialog": [{"user": "Q", "assistant": "A"}]},
         "instruction": {"instruction": "Q", "input": "", "output": "A", "system": None},
         "instruction_response": {"response": "A", "instruction": "Q"},

@@ -26,8 +26,7 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, corpus_dir)
     texts |= {6: prose(6, 60_000), 10: None, 11: "", 12: "12345 ...", 20: texts[0].upper()}
     texts |= {21: texts[6] + " ta", 30: f"{prose(7, 100)} {ITEM}", 31: f"{prose(8, 900)} {ITEM}"}
     texts[40] = f"{prose(9, 50)} nobody@example.org {prose(10, 50)}"
-    rows = [(n, text, "aa" if n % 2 else None, None, text and len(text)) for n, text in texts.items()]
-    rows = [(*row[:4], row[4] or None) for row in rows]
+    rows = [(n, text, [None, "aa"][n % 2], None, len(text or "")) for n, text in texts.items()]
     docs = table(spark, [*rows, rows[1]], DOCUMENTS)
     docs = docs.withColumns({name: F.lit(1) for name in ("score", "surrogates", "component_id")})
 

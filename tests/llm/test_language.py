@@ -31,7 +31,8 @@ def plain_verdict(text):
 
     def features(word, order):
         padded = f" {word} " if order > 1 else word
-        return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+        grams = [padded[at : at + order] for at in range(len(padded) - order + 1)]
+        return grams if order else [word]
 
     counts = defaultdict(Counter)
     for _, lesson, lang in lessons():
@@ -83,7 +84,8 @@ def test_odd_texts_ties_and_clashing_columns(spark, model):
 
 def test_the_filter_keeps_rows_as_they_are(spark, model):
     docs = documents(spark, [None, "123", "漢字", "takeri monu", "schung über"])
-    assert [row["doc_id"] for row in by_id(keep_identified(docs.union(docs), model))] == [3, 3, 4, 4]
+    kept = by_id(keep_identified(docs.union(docs), model))
+    assert [row["doc_id"] for row in kept] == [3, 3, 4, 4]
     assert by_id(keep_identified(docs, model, languages=["bb"])) == by_id(docs)[4:]
     assert keep_identified(docs.limit(0), model).count() == 0
 

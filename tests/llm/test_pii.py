@@ -54,14 +54,15 @@ def written(row):
 
 
 def shape(text):
-    for pattern, sign in {"[A-Z]": "A", "[a-z]": "a", "[0-9]": "9", "[а-яё]": "я", "[٠-٩]": "٩"}.items():
-        text = re.sub(pattern, sign, text)
+    for alphabet in ("A-Z", "a-z", "0-9", "а-яё", "٠-٩"):
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
     return text
 
 
 def test_nothing_planted_in_the_corpus_survives_and_nothing_else_changes(spark, sample_dir):
     planted = re.compile(
-        r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b(?:\d+\.){3}\d+|\b\d{16}\b|\b[0-9a-fA-F]{40}\b"
+        r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b(?:\d+\.){3}\d+"
+        r"|\b\d{16}\b|\b[0-9a-fA-F]{40}\b"
     )
     rows = by_id(pseudonymised_texts(spark, sample_dir))
     for row, doc in zip(rows, stored_rows(sample_dir, "documents"), strict=True):

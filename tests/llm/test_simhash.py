@@ -59,7 +59,8 @@ def test_splitting_crowded_buckets_loses_no_link_and_adds_none(spark, distance,
     draw = random.Random(distance)
     centre, nodes = draw.getrandbits(64), {draw.getrandbits(64) for _ in range(50)}
     for _ in range(400):
-        nodes.add(centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 3), draw.randint(2, 6))))
+        flipped = draw.sample(range(0, 64, 3), draw.randint(2, 6))
+        nodes.add(centre ^ sum(1 << bit for bit in flipped))
     signed = table(spark, [(node - (node >> 63 << 64),) for node in nodes], "node bigint")
 
     links = hamming_links(signed, distance, bucket_rows).collect()
