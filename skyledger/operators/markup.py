@@ -54,7 +54,8 @@ _CONTAINERS = _BLOCKS | {"button", "caption", "td", "th", "tr"}
 # A comment, an element that holds no markup, a tag, or a declaration. Only tags are captured last.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (?i:(script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
+           | (?i:(script|style|title|textarea|iframe|xmp|noembed|noframes)(?=[\s/>])
+                 .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
            | (/?[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?)
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
@@ -63,6 +64,7 @@ _TAG = re.compile(r"(/?)([^\s/>]+)(.*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 _Tag = tuple[str, bool, tuple[str, ...]]
+_NO_TAG, _TEMPLATE = ("", False, ()), ("template", False, ())
 _CARDS = pa.list_(pa.struct([(name, pa.string()) for name in CARD_TEXTS]))
 
 
@@ -83,7 +85,10 @@ def scan_page(html: str, read_tag: Callable | None = None) -> tuple[str | None,
     """The page's heading and, for each card in document order, the texts that it has."""
     pieces = _MARKUP.split(html)
     texts = [unescape(text) if "&" in text else text for text in pieces[::3]]
-    elements = _find_elements(list(map(read_tag or _read_tag, pieces[2::3])))
+    tags = list(map(read_tag or _read_tag, pieces[2::3]))
+    if _TEMPLATE in tags:
+        _blank_templates(tags, texts)
+    elements = _find_elements(tags)
     heading, cards = None, []
     for index, (roles, start, end) in enumerate(elements):
         if "card" in roles:
@@ -93,6 +98,16 @@ def scan_page(html: str, read_tag: Callable | None = None) -> tuple[str | None,
     return heading, cards
 
 
+def _blank_templates(tags: list[_Tag], texts: list[str]) -> None:
+    """Remove what stands in `template` elements, which is no part of the page."""
+    depth = 0
+    for at, (name, is_end, _) in enumerate(tags):
+        if name == "template":
+            depth = max(depth + (-1 if is_end else 1), 0)
+        if depth:
+            tags[at], texts[at + 1] = _NO_TAG, ""
+
+
 def _find_elements(tags: list[_Tag]) -> list[list]:
     """`[roles, start, end]` for each element of the layout; it spans `texts[start:end]`."""
     found, page_end = [], len(tags) + 1
@@ -133,7 +148,7 @@ def _read_tag(tag: str | None) -> _Tag:
     """
     parts = _TAG.fullmatch(tag or "")
     if not parts:
-        return "", False, ()
+        return _NO_TAG
     name = parts[2].lower()
     attributes = _ATTRIBUTE.findall(parts[3])
     values = ("".join(value) for key, *value in attributes if key.lower() == "class")

@@ -10,18 +10,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup, same
+from skyledger.session import materialize
+
 MAX_EDITS = 2
 
-# A text that contains a needle also contains the needle's first few characters, its anchor.
+# A text that contains a needle also contains every stretch of this length of it, its anchors.
 _ANCHOR_LENGTH = 8
 # Names up to this length are indexed by deletions, whose number grows with its square.
 _SHORT_NAME = 32
+# A piece that more texts and more names than this share would give too many pairs.
+_CROWD = 16
 
 
 def join_contained(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Pair each of the distinct texts with every non-empty needle that it contains."""
-    anchored = needles.withColumn("_anchor", F.left(needle, F.lit(_ANCHOR_LENGTH)))
-    return _join_by_anchor(anchored, texts, text, _anchors_in(text)).where(F.contains(text, needle))
+    anchored = needles.withColumn("_anchors", _anchors_of(F.array(needle)))
+    return _join_by_anchor(anchored, texts, _anchors_in(text)).where(F.contains(text, needle))
 
 
 def unmatched_patterns(patterns: DataFrame, pattern: str, names: DataFrame) -> DataFrame:
@@ -29,42 +34,104 @@ def unmatched_patterns(patterns: DataFrame, pattern: str, names: DataFrame) -> D
 
     `%` stands for any run of characters and `_` for any one; there is no escape character.
     """
-    literals = f"transform(split({pattern}, '[%_]'), piece -> struct(length(piece), piece))"
-    wild = patterns.where(f"contains({pattern}, '%') OR contains({pattern}, '_')").selectExpr(
-        pattern, f"left(array_max({literals}).piece, {_ANCHOR_LENGTH}) AS _anchor"
-    )
+    matched = pattern_candidates(patterns, pattern, names).where(_is_like("name", pattern))
+    known = names.select(F.col("name").alias(pattern)).unionByName(matched.select(pattern))
+    return patterns.join(known, pattern, "anti")
+
+
+def pattern_candidates(patterns: DataFrame, pattern: str, names: DataFrame) -> DataFrame:
+    """Pair patterns that have wildcards with the names that fit their anchor, length and ends."""
+    literals = F.split(pattern, "[%_]")
+    anchors = _anchors_of(literals)
     # A pattern of wildcards alone cares only for length, so one name of each length answers it.
+    wild = patterns.where(F.size(literals) > 1).select(
+        pattern, F.when(F.size(anchors) > 0, anchors).otherwise(F.lit([""])).alias("_anchors")
+    )
     samples = names.groupBy(F.length("name")).agg(F.min("name").alias("name"))
     offered = names.selectExpr("name", "false AS _is_sample").unionByName(
         samples.selectExpr("name", "true AS _is_sample")
     )
-    anchors = F.when(F.col("_is_sample"), F.array(F.lit(""))).otherwise(_anchors_in("name"))
-    matched = _join_by_anchor(wild, offered, "name", anchors).where(_is_like("name", pattern))
-    known = names.select(F.col("name").alias(pattern)).unionByName(matched.select(pattern))
-    return patterns.join(known, pattern, "anti")
+    offers = F.when(F.col("_is_sample"), F.array(F.lit(""))).otherwise(_anchors_in("name"))
+    return _join_by_anchor(wild, offered, offers).where(
+        (F.length("name") >= F.length(F.replace(pattern, F.lit("%"))))
+        & F.startswith("name", literals[0])
+        & F.endswith("name", F.element_at(literals, -1))
+    )
 
 
 def join_within_two_edits(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
-    """Pair texts and names that are at most two edits apart, with that `distance`.
+    """Pair texts and names that are at most two edits apart, with that `distance`."""
+    distance = F.levenshtein(text, name, MAX_EDITS)
+    pairs = edit_candidates(texts, text, names, name)
+    return pairs.withColumn("distance", distance).where("distance >= 0")
 
-    Two short strings that close become equal when at most two characters are deleted from each.
-    A long name is cut in three pieces instead, one of which two edits must leave intact. Pairs
-    that share several keys appear several times.
+
+def edit_candidates(texts: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:
+    """Distinct pairs of a text and a name, among which are all that are two edits apart at most.
+
+    Two strings that close become equal when at most two characters are deleted from each. For a
+    long name those deletions are many, so it is cut in three pieces, one of which two edits must
+    leave intact. Where a crowd shares a piece, deletions tell its members apart again, after the
+    beginning and end that all of them have are taken off.
     """
-    name_keys = f"if(length({name}) <= {_SHORT_NAME}, {_deletions(name)}, {_thirds(name, 0)})"
-    text_keys = f"""concat(
-        if(length({text}) <= {_SHORT_NAME + MAX_EDITS}, {_deletions(text)}, array()),
-        if(length({text}) > {_SHORT_NAME - MAX_EDITS}, {_thirds(text, MAX_EDITS)}, array()))"""
+    texts, names = materialize(texts), materialize(names)
+    long_texts = texts.where(F.length(text) > _SHORT_NAME - MAX_EDITS)
+    text_pieces = _keyed(long_texts, _thirds(text, MAX_EDITS), "_piece")
+    name_pieces = _keyed(names.where(F.length(name) > _SHORT_NAME), _thirds(name, 0), "_piece")
+    crowds = _crowded_pieces(
+        text_pieces.selectExpr("_piece", f"{text} AS member", "true AS is_text").union(
+            name_pieces.selectExpr("_piece", name, "false")
+        )
+    )
+
+    def keys(rows: DataFrame, pieces: DataFrame, string: str, longest: int) -> DataFrame:
+        rest = F.expr(f"substr({string}, _head + 1, length({string}) - _head - _tail)")
+        refined = f"transform({_deletions('_rest')}, key -> xxhash64(_piece, key))"
+        placed = lookup(pieces, crowds, same("_piece")).withColumn("_rest", rest)
+        by_piece = _keyed(placed, f"if(_head IS NULL, array(_piece), {refined})", "_key")
+        short = _keyed(rows.where(F.length(string) <= longest), _deletions(string), "_key")
+        return short.union(by_piece.select(*short.columns))
+
+    text_keys = keys(texts, text_pieces, text, _SHORT_NAME + MAX_EDITS).hint("merge")
+    name_keys = keys(names, name_pieces, name, _SHORT_NAME)
+    return text_keys.join(name_keys, "_key").drop("_key").distinct()
+
+
+def _keyed(rows: DataFrame, keys: str, name: str) -> DataFrame:
+    return rows.withColumn(name, F.expr(f"explode(array_distinct({keys}))"))
+
+
+def _crowded_pieces(members: DataFrame) -> DataFrame:
+    """The pieces that crowds share, with the lengths of each crowd's common `_head` and `_tail`."""
+
+    def common(first: str, last: str) -> str:
+        alike = f"zip_with(split({first}, ''), split({last}, ''), (a, b) -> a <=> b)"
+        return f"int(array_position(array_append({alike}, false), false)) - 1"
+
+    head = common("min(member)", "max(member)")
+    tail = common("min(reverse(member))", "max(reverse(member))")
     return (
-        texts.withColumn("_key", F.expr(f"explode(array_distinct({text_keys}))"))
-        .hint("merge")
-        .join(names.withColumn("_key", F.expr(f"explode(array_distinct({name_keys}))")), "_key")
-        .withColumn("distance", F.levenshtein(text, name, MAX_EDITS))
-        .where("distance >= 0")
-        .drop("_key")
+        members.groupBy("_piece")
+        .agg(
+            F.expr(f"least(count_if(is_text), count_if(NOT is_text)) > {_CROWD} AS is_crowd"),
+            F.expr(f"{head} AS _head"),
+            F.expr(f"least({tail}, min(length(member)) - ({head})) AS _tail"),
+        )
+        .where("is_crowd")
+        .drop("is_crowd")
     )
 
 
+def _anchors_of(literals: Column) -> Column:
+    """The distinct anchors of some texts. One that is shorter than an anchor is its own."""
+
+    def stretches(literal: Column) -> Column:
+        each = F.regexp_extract_all(literal, F.lit(f"(?s)(?=(.{{{_ANCHOR_LENGTH}}}))."), 1)
+        return F.when(F.length(literal) > _ANCHOR_LENGTH, each).otherwise(F.array(literal))
+
+    return F.array_remove(F.array_distinct(F.flatten(F.transform(literals, stretches))), "")
+
+
 def _anchors_in(text: str) -> Column:
     """The distinct non-empty substrings of a column that are short enough to be an anchor."""
     longest = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_ANCHOR_LENGTH}}}))."), 1)
@@ -73,14 +140,23 @@ def _anchors_in(text: str) -> Column:
     return F.array_distinct(F.flatten(anchors))
 
 
-def _join_by_anchor(wanted: DataFrame, texts: DataFrame, text: str, anchors: Column) -> DataFrame:
-    """Pair rows that want an `_anchor` with the texts that have it.
+def _join_by_anchor(wanted: DataFrame, texts: DataFrame, anchors: Column) -> DataFrame:
+    """Pair each row with the texts that have the rarest of its `_anchors`.
 
-    A long text has many anchors, so they carry its hash and the text is fetched afterwards.
+    Many rows may share a phrase, but seldom their rarest one. Long texts have many anchors, so
+    these carry only hashes, and the texts are fetched afterwards.
     """
-    keyed = texts.withColumn("_key", F.xxhash64(text))
+    keyed = texts.withColumn("_key", F.xxhash64(*texts.columns))
     index = keyed.select("_key", F.explode(anchors).alias("_anchor"))
-    return keyed.join(wanted.join(index.hint("merge"), "_anchor"), "_key").drop("_anchor", "_key")
+    wanted = wanted.withColumn("_wish", F.sha2(F.to_json("_anchors"), 256))
+    choices = wanted.select("_wish", F.explode("_anchors").alias("_anchor"))
+    rarest = (
+        lookup(choices, index.groupBy("_anchor").count().hint("merge"), same("_anchor"))
+        .groupBy("_wish")
+        .agg(F.expr("min(struct(count, _anchor))._anchor AS _anchor"))
+    )
+    found = wanted.drop("_anchors").join(rarest.join(index.hint("merge"), "_anchor"), "_wish")
+    return keyed.join(found, "_key").drop("_anchor", "_key", "_wish")
 
 
 def _is_like(name: str, pattern: str) -> Column:

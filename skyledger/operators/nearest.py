@@ -1,9 +1,10 @@
 """Nearest neighbours among earlier points, within a guaranteed tolerance.
 
-Points are grouped in cells around pivots, about the square root of their number. A target first
-searches its nearest cells, and then only those others that could still hold a point so much closer
-that the tolerance would be broken. A crowded cell is cut into tiles of bounded size, so no task
-holds more than a tile, and only a tile's best matches leave it.
+Of equal points only the earliest few can ever be needed, so the others are set aside first. The
+rest are grouped in cells around pivots, about the square root of their number. Pivots are drawn
+from the points, so dense regions get more cells. A target first searches its nearest cells, and
+then only those others that could still hold a point so much closer that the tolerance would be
+broken. No task holds more than a tile of a cell, and only a tile's best matches leave it.
 """
 
 import math
@@ -48,6 +49,8 @@ def nearest_earlier(
     plus `stretch` times that of an exact search. The defaults are exact; any leeway saves work.
     """
     share = points.sparkSession.sparkContext.broadcast
+    turn = F.row_number().over(Window.partitionBy("vector").orderBy("day", "owner"))
+    points = materialize(points.withColumn("turn", turn).where(f"turn <= {k}").drop("turn"))
     cells = min(MAX_CELLS, math.isqrt(points.count()) + 1)
     chosen = points.orderBy(F.xxhash64(*_POINT)).limit(cells).select("vector").collect()
     pivots = np.unique(np.array([vector for (vector,) in chosen], float), axis=0)
@@ -83,16 +86,18 @@ def _place(rows: DataFrame, index: Broadcast, count: int) -> _Placement:
 
 def _search(visitors: _Placement, members: _Placement, k: int, tile_rows: int) -> DataFrame:
     """Each visitor's `k` best matches in every tile of the cell that it visits."""
+    cells = sorted(visitors.sizes.keys() & members.sizes.keys())
 
-    def shards(side: _Placement) -> str:
-        sizes = (side.sizes.get(cell, 0) for cell in range(max(members.sizes, default=0) + 1))
-        return f"array({', '.join(str(math.ceil(size / tile_rows)) for size in sizes)})[cell]"
+    def shards(side: _Placement) -> pa.Array:
+        return pa.array([math.ceil(side.sizes[cell] / tile_rows) for cell in cells], pa.int32())
 
     def tiles(side: _Placement, other: _Placement, *keys: str) -> GroupedData:
-        sharded = side.rows.where(f"{shards(other)} > 0").selectExpr(
+        counts = {"cell": pa.array(cells, pa.int64()), "own": shards(side), "other": shards(other)}
+        by_cell = F.broadcast(side.rows.sparkSession.createDataFrame(pa.table(counts)))
+        sharded = side.rows.join(by_cell, "cell").selectExpr(
             *side.rows.columns,
-            f"int(pmod(xxhash64(day, owner), {shards(side)})) AS own_shard",
-            f"explode(sequence(0, {shards(other)} - 1)) AS other_shard",
+            "int(pmod(xxhash64(day, owner), own)) AS own_shard",
+            "explode(sequence(0, other - 1)) AS other_shard",
         )
         return sharded.groupBy("cell", *keys)
 

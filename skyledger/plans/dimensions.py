@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_spellings
-from skyledger.functions.text import as_key, is_digits, normalize_name, or_default
+from skyledger.functions.text import as_key, normalize_name, or_default
 from skyledger.operators.joins import lookup, same
 from skyledger.operators.matching import join_contained, unmatched_patterns
 from skyledger.operators.ordered import Numbered, assign_row_ids
 from skyledger.schemas import NAMED_DIMENSION, widen
+from skyledger.session import materialize
 
 # Up to this many wind names are tested in one expression; a compass rose has far fewer.
 INLINE_WIND_NAMES = 128
@@ -94,7 +95,7 @@ def with_wind_direction_id(
 def wind_matches(rows: DataFrame, winds: DataFrame) -> DataFrame:
     """For each distinct wind text, its rows and the member chosen by lowest id and by length."""
     texts = rows.groupBy("wind_direction").agg(F.count("*").alias("row_count"))
-    texts = texts.where("wind_direction <> ''").where(~is_digits("wind_direction"))
+    texts = texts.where("wind_direction <> ''")
     lowered = texts.withColumn("text", F.lower("wind_direction"))
     chosen = (
         join_contained(lowered, "text", _wind_names(winds), "needle")
@@ -111,7 +112,7 @@ def new_descriptions(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
     A description is known if, read as a pattern, it matches a member's plain name or id. Unknown
     ones that differ only in case make one member.
     """
-    candidates = (
+    candidates = materialize(
         rows.where("description IS NOT NULL")
         .select("description")
         .distinct()

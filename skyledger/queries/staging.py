@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import is_digits
 from skyledger.jobs.conform import grow_descriptions, quarantine_rows
 from skyledger.plans import cleaning, dimensions, provinces, quality
 from skyledger.queries.defaults import RULES, after_stages
@@ -90,7 +91,8 @@ def staging_rejects(
 
 def wind_longest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged wind text's direction by lowest id and by longest name, and if they differ."""
-    return dimensions.wind_matches(*_staging_and(spark, data_dir, "wind_direction_dim"))
+    staging, winds = _staging_and(spark, data_dir, "wind_direction_dim")
+    return dimensions.wind_matches(staging.where(~is_digits("wind_direction")), winds)
 
 
 def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,18 @@ import unicodedata
 from collections import Counter
 from itertools import filterfalse
 
-from skyledger.operators.matching import join_contained, join_within_two_edits, unmatched_patterns
+import pytest
+
+from skyledger.operators.matching import (
+    edit_candidates,
+    join_contained,
+    join_within_two_edits,
+    pattern_candidates,
+    unmatched_patterns,
+)
 from skyledger.plans.dimensions import with_wind_direction_id
 from skyledger.queries.staging import suggest_province_aliases
+from skyledger.schemas import NAMED_DIMENSION
 from skyledger.sources.inputs import read_inputs
 from tests.support.tables import assert_same_rows, frame, input_rows
 
@@ -72,6 +81,35 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
     assert set(map(tuple, pairs.collect())) == {pair for pair in near if pair[2] <= 2}
 
 
+def test_a_shared_phrase_does_not_pair_all_patterns_with_all_names(spark):
+    names = [f"chance of rain {word}" for word in words(7, "abcdefgh", [6], 1000)]
+    patterns = side(spark, "text", [f"{name}%" for name in names])
+    assert pattern_candidates(*patterns, side(spark, "name", names)[0]).count() == len(names)
+
+
+def test_a_shared_phrase_does_not_pair_all_long_names(spark):
+    names = [f"the autonomous coastal {word} province" for word in words(8, "abcdefgh", [9], 1000)]
+    texts = [name.replace(" province", "x province") for name in names]
+    pairs = edit_candidates(*side(spark, "text", texts), *side(spark, "name", names))
+    assert len(names) <= pairs.count() < 5 * len(names)
+
+
+def test_no_pair_within_a_crowd_is_missed(spark):
+    names = [f"the autonomous coastal {word} province" for word in words(9, "ab ", range(6), 60)]
+    texts = [*names, names[0][1:], names[1][:-2], names[2].replace("coastal", "costal")]
+    pairs = join_within_two_edits(*side(spark, "text", texts), *side(spark, "name", names))
+    near = ((a, b, edits(a, b)) for a in texts for b in names)
+    assert sorted(map(tuple, pairs.collect())) == sorted(pair for pair in near if pair[2] <= 2)
+
+
+@pytest.mark.parametrize("inline_names", [0, 128])
+def test_digits_too_many_for_a_key_are_searched_for_wind_names(spark, inline_names):
+    winds = frame(spark, [(7, "11", None)], **NAMED_DIMENSION)
+    rows, _ = side(spark, "wind_direction", ["1" * 18, "1" * 19])
+    resolved = with_wind_direction_id(rows, winds, inline_names=inline_names)
+    assert sorted(resolved.collect()) == [("1" * 18, int("1" * 18)), ("1" * 19, 7)]
+
+
 def test_a_large_wind_dimension_is_joined_with_the_same_result(spark, awkward_dir):
     staging, winds = read_inputs(spark, awkward_dir, "records_staging", "wind_direction_dim")
     for longest in (False, True):
