@@ -19,11 +19,16 @@ from skyledger.sources.warehouse import Warehouse
 
 # Errors grow with the hours ahead, at a rate that follows the time of day.
 _DRIFT_FEATURES = ("ahead", "ahead * sin(radians(15 * clock))", "ahead * cos(radians(15 * clock))")
-_MAX_HOURS_AHEAD = 48
 
 
-def learn_temperature_correction(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Predict the final temperature by taking the learnt drift out of an earlier one."""
+def learn_temperature_correction(
+    warehouse: Warehouse, cutoff: date, longest_drift_hours: int = 48
+) -> DataFrame:
+    """Predict the final temperature by taking the learnt drift out of an earlier one.
+
+    The drift is taken to stop growing after `longest_drift_hours`, so that a mistyped date neither
+    sways the fit nor gets a huge correction. No row is dropped for that.
+    """
 
     def examples(versions: DataFrame) -> DataFrame:
         return (
@@ -32,7 +37,7 @@ def learn_temperature_correction(warehouse: Warehouse, cutoff: date) -> DataFram
             .selectExpr(
                 "*",
                 "final.temperature AS final_temperature",
-                f"greatest(0, least(lead_hours, {_MAX_HOURS_AHEAD})) AS ahead",
+                f"greatest(0, least(lead_hours, {longest_drift_hours})) AS ahead",
                 "pmod(hour, 24) AS clock",
             )
         )

@@ -5,21 +5,18 @@ Each trains on the forecast dates before `cutoff` and returns predictions for al
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.learning import backoff
 from skyledger.learning.examples import merge_examples, with_features
 from skyledger.learning.registry import Training
 from skyledger.plans.series import with_forecast_date
 from skyledger.rules import PLAUSIBLE_DEGREES
+from skyledger.session import materialize
 from skyledger.sources.warehouse import Warehouse
 
-# Faster winds have mostly lost a decimal point, so they are flagged rather than believed.
-_IS_REAL_WIND = "wind_speed BETWEEN 0 AND 60"
 _FEEL_FEATURES = (
     "temperature",
     *(f"greatest(temperature - {knee}, 0)" for knee in (10, 20, 30)),
@@ -34,29 +31,38 @@ _FEEL_FEATURES = (
     "sun",
 )
 
-# Each reading that describes the sky, with a stand-in where it is null, and its range and step.
-_SKY_GRID = {
-    "degrees": ("coalesce(temperature, feel_like, 20)", -12, 48, 3),
-    "wind": ("coalesce(wind_speed, 10)", 0, 60, 15),
-    "damp": ("coalesce(humidity, 70)", 0, 100, 15),
-    "cloud": ("coalesce(cloud_cover, precipitation, 50)", 0, 100, 10),
-    "rain": ("ceil(sqrt(3 * greatest(accumulation, 0)))", 0, 4, 1),
-    "clock": ("coalesce(try_cast(substring_index(time_forecast, ':', 1) AS int), 12)", 0, 23, 6),
+# The readings that may describe the sky, each with the widths of the steps that are tried on it.
+_SKY_STEPS = {
+    "temperature": (10, 3, 1),
+    "feel_like": (10, 3, 1),
+    "wind_speed": (15, 5, 1),
+    "humidity": (20, 5, 1),
+    "uv_index": (3, 1),
+    "cloud_cover": (20, 10, 5, 1),
+    "precipitation": (20, 5, 1),
+    "ceil(sqrt(3 * abs(accumulation)))": (1,),
+    "accumulation * 100": (1,),
+    "try_cast(substring_index(time_forecast, ':', 1) AS int)": (6, 1),
 }
-# A tree of this depth has no more leaves than this, and so cannot tell more descriptions apart.
-_TREE_DEPTH = 7
-_MAX_DESCRIPTIONS = 2**_TREE_DEPTH
 
 
-def learn_feel_like(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Predict felt temperature as the temperature plus a regression on the other readings."""
+def learn_feel_like(
+    warehouse: Warehouse, cutoff: date, fastest_wind: int = 60, widest_gap: int = 30
+) -> DataFrame:
+    """Predict felt temperature as the temperature plus a regression on the other readings.
+
+    A wind above `fastest_wind` has mostly lost a decimal point, and is flagged rather than
+    believed. In training, a felt temperature counts as at most `widest_gap` degrees from the real
+    one, so that a corrupt value cannot pull the fit away. Neither drops a row.
+    """
+    is_real_wind = f"wind_speed BETWEEN 0 AND {fastest_wind}"
     usable = _dated_facts(warehouse).where(
         f"temperature {PLAUSIBLE_DEGREES} AND humidity BETWEEN 0 AND 100 AND wind_speed IS NOT NULL"
     )
     rows = usable.selectExpr(
         "*",
-        f"{_IS_REAL_WIND} AS is_real_wind",
-        f"if({_IS_REAL_WIND}, wind_speed, 0) AS wind",
+        f"{is_real_wind} AS is_real_wind",
+        f"if({is_real_wind}, wind_speed, 0) AS wind",
         "if(uv_index BETWEEN 0 AND 11, uv_index, 0) AS sun",
     )
     is_training = (F.col("forecast_date") < cutoff) & F.isnotnull("feel_like")
@@ -66,8 +72,7 @@ def learn_feel_like(warehouse: Warehouse, cutoff: date) -> DataFrame:
         humidity="humidity",
         wind="wind",
         sun="sun",
-        # Clipping keeps a corrupt value from pulling the fit away.
-        label="greatest(-30, least(30, double(feel_like) - temperature))",
+        label=f"greatest(-{widest_gap}, least({widest_gap}, double(feel_like) - temperature))",
     )
 
     training, held_out = Training(warehouse, "feel_like"), rows.where(~is_training)
@@ -77,6 +82,7 @@ def learn_feel_like(warehouse: Warehouse, cutoff: date) -> DataFrame:
         regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
         model = regression.fit(with_features(examples, *_FEEL_FEATURES))
         scored = training.store(model).transform(with_features(held_out, *_FEEL_FEATURES))
+    scored = materialize(scored.select("id", "temperature", "feel_like", "prediction"))
     training.report(
         scored,
         "mean absolute error",
@@ -86,44 +92,32 @@ def learn_feel_like(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return scored.selectExpr("id", "feel_like AS actual", "temperature + prediction AS predicted")
 
 
-def learn_description(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Predict the description with a decision tree. Only members with a local name are labels."""
+def learn_description(
+    warehouse: Warehouse, cutoff: date, max_rows: int = 50_000, min_cell_rows: int = 5
+) -> DataFrame:
+    """Predict the description that is usual for such readings. Labels need a local name.
+
+    Which readings matter is settled on at most `max_rows` labelled rows. The labels of their cells
+    are then counted over all training rows, however many descriptions there are.
+    """
     named = warehouse.descriptions.read().where("name_vi IS NOT NULL").selectExpr("id AS actual_id")
-    steps = (
-        f"floor(greatest({low}, least({high}, {reading})) / {step}) AS {name}"
-        for name, (reading, low, high, step) in _SKY_GRID.items()
-    )
-    rows = (
-        _dated_facts(warehouse)
-        .join(named, F.expr("description_id = actual_id"), "left")
-        .selectExpr("id", "actual_id", "forecast_date", *steps)
-    )
+    rows = _dated_facts(warehouse).join(named, F.expr("description_id = actual_id"), "left")
     is_training = (F.col("forecast_date") < cutoff) & F.isnotnull("actual_id")
-    examples = merge_examples(rows.where(is_training), [*_SKY_GRID, "actual_id"])
-
-    frequent = examples.groupBy("actual_id").agg(F.sum("weight").alias("rows"))
-    frequent = frequent.orderBy(F.desc("rows"), "actual_id").limit(_MAX_DESCRIPTIONS)
-    labels = [str(label) for label, _ in frequent.collect()]
-    if not labels:
-        return rows.selectExpr("id", "actual_id", "bigint(NULL) AS predicted_id")
-    indexer = StringIndexerModel.from_labels(labels, "actual_id", "label", handleInvalid="skip")
-    tree = DecisionTreeClassifier(
-        maxDepth=_TREE_DEPTH, weightCol="weight", seed=0, rawPredictionCol="", probabilityCol=""
-    )
-    stages = [
-        tree.fit(with_features(indexer.transform(examples), *_SKY_GRID)),
-        IndexToString(inputCol="prediction", outputCol="predicted_id", labels=labels),
-    ]
+    examples, held_out = rows.where(is_training), rows.where(~is_training)
 
+    candidates = [f"floor({name} / {step})" for name, steps in _SKY_STEPS.items() for step in steps]
+    readings = backoff.choose_readings(examples, "actual_id", candidates, max_rows)
     training = Training(warehouse, "description")
-    held_out = with_features(rows.where(~is_training), *_SKY_GRID)
-    scored = training.store(PipelineModel(stages)).transform(held_out)
-    result = scored.selectExpr("id", "actual_id", "bigint(predicted_id) AS predicted_id")
+    cells = backoff.label_cells(examples, "actual_id", readings, min_cell_rows)
+    model = training.store_table(cells, readings=readings)
+
+    scored = backoff.predict(held_out, model.read(), model.note("readings"), "predicted_id")
+    result = materialize(scored.select("id", "actual_id", "predicted_id"))
     training.report(
-        result,
+        backoff.predict(result, model.read(), [], "usual_id"),
         "accuracy",
         score="int(actual_id = predicted_id)",
-        baseline=f"int(actual_id = {labels[0]})",
+        baseline="int(actual_id = usual_id)",
     )
     return result
 

@@ -42,6 +42,12 @@ class Training:
         model.save(self.path)
         return type(model).load(self.path)
 
+    def store_table(self, model: DataFrame, **notes) -> Table:
+        """Save a model that is a table, and return it as stored."""
+        table = Table(self.warehouse.spark, self.path, dict(model.dtypes))
+        table.replace(model, **notes)
+        return table
+
     def report(self, held_out: DataFrame, metric: str, score: str, baseline: str) -> None:
         """Record the means of two SQL expressions over the rows that have an outcome."""
         figures = held_out.selectExpr(

@@ -115,6 +115,36 @@ def test_held_out_outcomes_do_not_influence_predictions(spark, small_dir, tmp_pa
     assert_same_rows(after.select("id", after.columns[-1]), before)
 
 
+@pytest.mark.parametrize("name", ["learn_temperature_correction", "learn_rain_chance"])
+def test_later_captures_do_not_influence_predictions(spark, small_dir, tmp_path, name):
+    finals = Database(small_dir).sql(f"SELECT DISTINCT f.id FROM {EARLIER}")["id"].to_pylist()
+    facts = {row["id"]: row for row in input_rows(small_dir, "forecast_records")}
+    for row in map(facts.get, finals):
+        row |= {"temperature": 3, "accumulation": Decimal(9), "precipitation": 99}
+    dates = input_rows(small_dir, "date_dim")
+    changed_dir = write_inputs(tmp_path, forecast_records=facts.values(), date_dim=dates)
+    before, after = (getattr(models, name)(spark, folder) for folder in (small_dir, changed_dir))
+    assert_same_rows(after.join(before, "id", "semi").select("id", after.columns[-1]), before)
+
+
+def test_hundreds_of_descriptions_are_told_apart_among_noisy_readings(spark, tmp_path):
+    readings = np.random.default_rng(0).integers(0, [30, 10, 60, 100], (12_000, 4)).tolist()
+    facts = [
+        {"id": number, "date_forecast": 1 + (number % 4 == 0), "time_forecast": "10:00"}
+        | {"temperature": degrees, "humidity": 50 + damp, "wind_speed": wind, "cloud_cover": cloud}
+        | {"description_id": (degrees * 10 + damp) * 7 % 300}
+        for number, (degrees, damp, wind, cloud) in enumerate(readings)
+    ]
+    data_dir = write_inputs(
+        tmp_path,
+        forecast_records=facts,
+        date_dim=[(day, date(2024, 3, day)) for day in (1, 2)],
+        description_dim=[(label, f"Trời {label}", None) for label in range(300)],
+    )
+    rows = models.learn_description(spark, data_dir).toPandas()
+    assert (rows.predicted_id == rows.actual_id).mean() >= 0.95
+
+
 def test_zones_explain_most_of_the_difference_between_provinces(spark, sample_dir, root):
     hours = Database(sample_dir).expected("current_hours").to_pandas()
     hours = hours[hours.temperature.between(-50, 60)]
