@@ -1,13 +1,17 @@
-"""The command line: run the stages, follow a landing folder, or run a ready-made query."""
+"""The command line: run the stages or the due feeds, follow a folder, or run a query."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
+from skyledger.jobs.feeds import run_due_feeds
 from skyledger.jobs.pipeline import FROM_FILES, FROM_PAGES, run_pipeline
 from skyledger.jobs.run import STOP_POINTS, Run, RunStopped
+from skyledger.jobs.upkeep import retract_captures
 from skyledger.plans.cleaning import CAPTURE
 from skyledger.queries.catalog import all_queries
 from skyledger.rules import Rules
@@ -26,19 +30,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.data, options.warehouse)
-    pages = files = None
-    if options.fetched_since:
-        pages = warehouse.input("fetched_pages")
-        pages = pages.where(pages.fetched_at >= options.fetched_since.isoformat())
-    if options.landing:
-        files = read_landing(warehouse.spark, options.landing)
     run = Run.open(
         warehouse,
         _rules(options),
         feed_id=options.feed,
-        pages=pages,
-        files=files,
+        pages=_pages(warehouse, options),
+        files=read_landing(warehouse.spark, options.landing) if options.landing else None,
         stop_after=options.stop_after,
+        mart_database=options.mart_database,
     )
     stages = [options.stage] if options.stage else FROM_FILES if options.landing else FROM_PAGES
     try:
@@ -49,10 +48,23 @@ def _run(options: argparse.Namespace) -> None:
         print(f"{run.name}: {warehouse.log.note('feed_status')}")
 
 
+def _feeds(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.data, options.warehouse)
+    pages = _pages(warehouse, options)
+    run_due_feeds(warehouse, options.landing_root, _rules(options), pages, options.mart_database)
+    for feed in warehouse.feeds.read().where("flag").orderBy("id").collect():
+        print(f"feed {feed.id}: {feed.status}")
+
+
+def _retract(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.data, options.warehouse)
+    retract_captures(warehouse, options.day, _rules(options))
+
+
 def _stream(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.data, options.warehouse)
     files = stream_landing(warehouse.spark, options.landing, options.files_per_batch)
-    writer = keep_marts(files, warehouse, _rules(options))
+    writer = keep_marts(files, warehouse, _rules(options), None if options.now else datetime.now)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -75,8 +87,14 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:29}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _pages(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    pages, since = warehouse.input("fetched_pages"), options.fetched_since
+    return pages.where(pages.fetched_at >= since.isoformat()) if since else pages
+
+
 def _rules(options: argparse.Namespace) -> Rules:
-    return Rules(**{rule.name: getattr(options, rule.name) for rule in fields(Rules)})
+    given = {rule.name: getattr(options, rule.name) for rule in fields(Rules)}
+    return Rules(**{name: value for name, value in given.items() if value is not None})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,8 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[data])
     job.add_argument("--warehouse", required=True, help="folder of the stored tables")
     rules = job.add_argument_group("rules", "These change results; see skyledger.rules.Rules.")
-    rules.add_argument("--now", type=datetime.fromisoformat, default=datetime.now())
-    rules.add_argument("--snapshot-limit", type=int, metavar="ROWS")
+    rules.add_argument("--now", type=datetime.fromisoformat)
     rules.add_argument(
         "--fill-within-capture", dest="fill_scope", action="store_const", const=CAPTURE, default=()
     )
@@ -95,18 +112,29 @@ def _parser() -> argparse.ArgumentParser:
         if rule.type is bool:
             rules.add_argument(f"--{rule.name.replace('_', '-')}", action="store_true")
 
+    whole = argparse.ArgumentParser(add_help=False, parents=[job])
+    whole.add_argument("--fetched-since", type=datetime.fromisoformat, help="skip earlier crawls")
+    whole.add_argument("--mart-database", help="catalog database to publish the marts to")
+
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[job], help="start or continue a run of the stages")
+    run = commands.add_parser("run", parents=[whole], help="start or continue a run of the stages")
     run.add_argument("--stage", choices=FROM_PAGES, help="do only this stage")
-    run.add_argument("--fetched-since", type=datetime.fromisoformat, help="skip earlier crawls")
     run.add_argument("--landing", help="extract this folder's csv files instead of crawling")
     run.add_argument("--feed", type=int, default=1, help="id of the feed to log the run for")
     run.add_argument("--stop-after", choices=STOP_POINTS, help="stop once this table is stored")
     run.add_argument("--stop-on-unhealthy", action="store_true", help="fail if a feed is reported")
     run.set_defaults(command=_run)
 
+    feeds = commands.add_parser("feeds", parents=[whole], help="run every feed that is due")
+    feeds.add_argument("--landing-root", required=True, help="folder of the feeds' own folders")
+    feeds.set_defaults(command=_feeds)
+
+    retract = commands.add_parser("retract", parents=[job], help="take back a day's captures")
+    retract.add_argument("day", type=date.fromisoformat, help="the capture date")
+    retract.set_defaults(command=_retract)
+
     stream = commands.add_parser("stream", parents=[job], help="follow a landing folder")
     stream.add_argument("--landing", required=True, help="folder in which csv files arrive")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")

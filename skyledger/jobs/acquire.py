@@ -1,79 +1,108 @@
 """The stages that bring forecasts in: pages to landing files, and landing files to staging."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.jobs.run import Outcome, Run
 from skyledger.plans import crawls, lines
+from skyledger.rules import Rules
 from skyledger.schemas import REJECTED_CARDS
-from skyledger.session import together
-from skyledger.sources.landing import pack, read_landing, write_landing
+from skyledger.session import materialize, together
+from skyledger.sources.landing import deliveries, read_landing, write_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
-NO_FILES = "no new csv file in the landing folder"
+# The wording of the error for a folder without new files, which readers of the log search for.
+NO_FILES = "CSV files not exist"
 
-_CRAWLED_CARDS = {**REJECTED_CARDS, "file_name": "string", "line": "string"}
-_FAILED_CRAWLS = {"link_id": "bigint", "fetched_at": "timestamp_ntz"}
+CRAWL_KEY = {"link_id": "bigint", "fetched_at": "timestamp_ntz"}
+CRAWLED_CARDS = {**REJECTED_CARDS, "file_name": "string", "line": "string"}
 
 
 def crawl(run: Run) -> Outcome:
-    """Write a landing file per location and crawl, and switch off the links that failed.
+    """Write a landing file per location and new crawl, and switch off the links that failed."""
+    warehouse, table = run.warehouse, _crawled_cards(run.warehouse)
+    pages = warehouse.input("fetched_pages") if run.pages is None else run.pages
+    done = table.read_without(run.name).select(*CRAWL_KEY).distinct()
+    cards, failed = read_pages(warehouse, pages, run.rules, table, run.name, done)
+    files, *_ = together(
+        warehouse.spark,
+        lambda: land(cards, run.landing_folder, run.name),
+        lambda: warehouse.rejected_cards.append(cards.where("reject_reason IS NOT NULL"), run.name),
+        lambda: switch_off_links(warehouse, failed),
+    )
+    return Outcome({"files": files}, events=crawls.audit_events(failed, run.feed_id))
+
 
-    What the pages held is stored before any link is switched off, and everything else is made
-    from that. A retry therefore writes the same files and log rows, and parses no page again.
+def read_pages(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    rules: Rules,
+    cards: Table,
+    batch: str,
+    done: DataFrame | None = None,
+) -> list[DataFrame]:
+    """Store and return the cards and the failed crawls of the enabled links, once per batch.
+
+    Everything else is made from these. So a retry writes the same files and log rows even if links
+    have been switched off meanwhile, and parses no page again.
     """
-    warehouse, links = run.warehouse, run.warehouse.links.read()
-    pages = warehouse.input("fetched_pages") if run.pages is None else run.pages
+    links = warehouse.links.read()
+    horizon = crawls.forecast_horizon(pages, links, done)
 
     def once(table: Table, rows: DataFrame) -> DataFrame:
-        if table.note("run") != run.number:
-            table.replace(rows, run=run.number)
-        return table.read()
+        is_stored = batch in table.manifest().folders
+        return table.read([batch]) if is_stored else table.append(rows, batch)
 
-    cards, failed = together(
+    return together(
         warehouse.spark,
+        lambda: once(cards, crawls.landing_lines(horizon, rules)),
         lambda: once(
-            _crawled_cards(warehouse),
-            crawls.landing_lines(crawls.forecast_horizon(pages, links), run.rules),
-        ),
-        lambda: once(
-            warehouse.table("failed_crawls", _FAILED_CRAWLS),
+            warehouse.table("failed_crawls", CRAWL_KEY),
             crawls.of_enabled_links(crawls.failed_crawls(pages), links),
         ),
     )
+
+
+def land(cards: DataFrame, folder: str, delivery: str) -> int:
+    """Write the lines of the accepted cards to their files, and return the number of files."""
     order = [*crawls.CRAWL, "position"]
-    pieces = landed_lines(warehouse).selectExpr(
+    pieces = cards.where("reject_reason IS NULL").selectExpr(
         *order, "file_name AS file_path", "line || '\\n' AS content"
     )
-    files, *_ = together(
-        warehouse.spark,
-        lambda: write_landing(pieces, run.landing_folder, order),
-        lambda: warehouse.rejected_cards.append(cards.where("reject_reason IS NOT NULL"), run.name),
-        lambda: warehouse.links.replace(crawls.deactivate_failed_links(links, failed)),
-    )
-    return Outcome({"files": files}, events=crawls.audit_events(failed, run.feed_id))
+    return write_landing(pieces, folder, delivery, order)
+
+
+def switch_off_links(warehouse: Warehouse, failed: DataFrame) -> None:
+    """Store the links with those of the failed crawls disabled."""
+    warehouse.links.replace(crawls.deactivate_failed_links(warehouse.links.read(), failed))
 
 
 def landed_lines(warehouse: Warehouse) -> DataFrame:
-    """The lines that the last crawl stage wrote, each with its crawl, position and file."""
+    """The lines that runs have written, each with its crawl, position and file."""
     landed = _crawled_cards(warehouse).read().where("reject_reason IS NULL")
     return landed.select(*crawls.CRAWL, "position", "file_name", "line")
 
 
 def extract(run: Run) -> Outcome:
-    """Reload staging from the csv files that no earlier run consumed.
+    """Reload staging from the csv files that the run's feed has not consumed yet.
 
-    Files are marked as consumed last, so a run that dies sooner finds them again.
+    Files are marked as consumed last, so a run that dies sooner finds them again. Without new
+    files, rows that were staged before stay, since they may still wait to be loaded.
     """
     warehouse = run.warehouse
     consumed = warehouse.consumed_files
     if consumed.note("run") != run.number:
-        offered = run.files
+        offered, last_delivery = run.files, consumed.note("delivery", "")
         if offered is None:
-            offered = read_landing(warehouse.spark, run.landing_folder)
-        files = pack(unconsumed(lines.csv_files(offered), warehouse, run.name))
+            landed = deliveries(warehouse.spark, run.landing_folder)
+            new = [name for name in landed if name > last_delivery]
+            offered = read_landing(warehouse.spark, run.landing_folder, new)
+            last_delivery = max(new, default=last_delivery)
+        own = lines.csv_files(offered).withColumn("config_id", F.lit(run.feed_id))
+        files = unconsumed(own, warehouse, run.name)
         if files.isEmpty():
-            if not run.needs_files:
+            if not run.needs_files and not warehouse.staging.version():
                 warehouse.staging.replace(warehouse.staging.read().limit(0))
             return Outcome(error=NO_FILES, ends_run=run.needs_files)
 
@@ -88,16 +117,26 @@ def extract(run: Run) -> Outcome:
             lambda: warehouse.rejected_lines.append(rejected, run.name),
         )
         run.stored("staging")
-        consumed.append(files, run.name, run=run.number)
+        mark_consumed(files, warehouse, run.name, run=run.number, delivery=last_delivery)
     return Outcome({"rows": warehouse.staging.note("rows")})
 
 
-def unconsumed(files: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """The `file_path` and `content` of the files that no batch but this one has extracted."""
-    consumed = warehouse.consumed_files
-    by_others = consumed.read(consumed.manifest().folders.keys() - {batch})
-    return files.join(by_others, "file_path", "anti").select("file_path", "content")
+def unconsumed(parts: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
+    """Each feed's files, made of the parts that it has extracted in no batch but this one.
+
+    A part is known by its `address`. Rows that have none are whole files, known by their path.
+    """
+    known = {"address": F.col("file_path"), "delivery": F.lit("")}
+    parts = parts.withColumns({name: known[name] for name in known.keys() - set(parts.columns)})
+    new = parts.join(warehouse.consumed_files.read_without(batch), ["config_id", "address"], "anti")
+    return materialize(lines.whole_files(new, ["config_id"]))
+
+
+def mark_consumed(files: DataFrame, warehouse: Warehouse, batch: str, /, **notes) -> None:
+    """Record that the feeds have extracted these files, as `unconsumed` gave them."""
+    parts = files.withColumn("address", F.explode("addresses"))
+    warehouse.consumed_files.append(parts, batch, **notes)
 
 
 def _crawled_cards(warehouse: Warehouse) -> Table:
-    return warehouse.table("crawled_cards", _CRAWLED_CARDS)
+    return warehouse.table("crawled_cards", CRAWLED_CARDS)

@@ -1,4 +1,4 @@
-"""The log table."""
+"""The log, and the alerts that its errors raise. Alerts are rows for a mailer; nothing is sent."""
 
 from collections.abc import Mapping
 from itertools import chain
@@ -6,7 +6,9 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.feeds import failure_alerts
 from skyledger.schemas import LOG, widen
+from skyledger.sources.warehouse import Warehouse
 
 
 def log_rows(events: DataFrame, counts: Mapping[str, int] | None = None, **values) -> DataFrame:
@@ -15,3 +17,13 @@ def log_rows(events: DataFrame, counts: Mapping[str, int] | None = None, **value
     if counts:
         columns["counts"] = F.create_map(*map(F.lit, chain.from_iterable(counts.items())))
     return widen(events.withColumns({**columns, "logged_at": F.localtimestamp()}), LOG)
+
+
+def raise_alerts(warehouse: Warehouse, logged: DataFrame, batch: str) -> None:
+    """Store an alert to the feed's contact for each distinct error among some log rows."""
+    warehouse.alerts.append(failure_alerts(logged, warehouse.feeds.read()), batch)
+
+
+def described(error: Exception) -> str:
+    """An exception as the log shows it."""
+    return f"{type(error).__name__}: {error}"

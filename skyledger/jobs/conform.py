@@ -1,19 +1,21 @@
 """The stages that turn staging into facts.
 
-A batch is identified by the version of staging that it came from. Each table notes the batch that
-it last took in, so no repetition of these stages can add a description or a fact twice.
+The facts note every batch that they have taken in, so no repetition of these stages adds a fact
+twice, and a new batch is never mistaken for an old one.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.run import Outcome, Run
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans import cleaning, dimensions, facts
 from skyledger.rules import Rules
 from skyledger.schemas import conform
-from skyledger.session import together
+from skyledger.session import materialize, together
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -21,42 +23,59 @@ from skyledger.sources.warehouse import Warehouse
 def transform(run: Run) -> Outcome:
     """Store new descriptions, then the cleaned rows that use them and the rejected ones."""
     warehouse, staging = run.warehouse, run.warehouse.staging
-    added = grow_descriptions(warehouse)
+    batch = staged_batch(warehouse)
+    # A retry would find nothing new, and so would report that nothing was added.
+    if warehouse.descriptions.note("grown_for") != [run.number, batch]:
+        grow_descriptions(warehouse, grown_for=[run.number, batch])
     run.stored("descriptions")
 
     def store_cleaned() -> None:
         rows = cleaning.clean(staging.read(), warehouse.dimensions(), run.rules)
-        warehouse.cleaned.replace(rows, batch=staging.version(), rows=F.count("*"))
+        warehouse.cleaned.replace(rows, batch=batch, rows=F.count("*"))
 
-    together(warehouse.spark, store_cleaned, lambda: quarantine_rows(warehouse, run.rules))
+    together(warehouse.spark, store_cleaned, lambda: quarantine_rows(warehouse, run.rules, batch))
+    added = warehouse.descriptions.note("added")
     return Outcome({"descriptions_added": added, "rows": warehouse.cleaned.note("rows")})
 
 
 def load(run: Run) -> Outcome:
     """Append the cleaned rows to the fact history and expire the versions that they supersede."""
     cleaned, history = run.warehouse.cleaned, run.warehouse.facts
-    batch = cleaned.note("batch")
+    batch, loaded_by = cleaned.note("batch"), history.note("loaded_by", {})
     if batch is None:
         raise RuntimeError("there are no cleaned rows yet; run the transform stage first")
-    if history.note("batch") != batch:
-        append_facts(history, cleaned.read(), batch=batch)
+    if batch not in loaded_by:
+        loaded_by[batch] = run.number
+        append_facts(history, cleaned.read(), loaded_by=loaded_by)
     run.stored("facts")
-    return Outcome({name: history.note(name) for name in ("appended", "expired")})
+    is_own = loaded_by[batch] == run.number
+    return Outcome({name: history.note(name) * is_own for name in ("appended", "expired")})
 
 
-def grow_descriptions(warehouse: Warehouse) -> int:
-    """Add the descriptions that staging brings, and return how many were new."""
-    table, batch = warehouse.descriptions, warehouse.staging.version()
-    if table.note("batch") != batch:
-        add_descriptions(table, warehouse.staging.read(), batch=batch)
-    return table.note("added")
+def is_loaded(warehouse: Warehouse) -> bool:
+    """Whether the facts already hold the cleaned rows."""
+    return warehouse.cleaned.note("batch") in warehouse.facts.note("loaded_by", {})
 
 
-def quarantine_rows(warehouse: Warehouse, rules: Rules) -> DataFrame:
+def staged_batch(warehouse: Warehouse) -> str:
+    """The name of what staging holds: its version, or a digest of rows staged by someone else."""
+    if version := warehouse.staging.version():
+        return f"staging-{version}"
+    rows = warehouse.staging.read()
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
+    return f"given-{count}-{digest}"
+
+
+def grow_descriptions(warehouse: Warehouse, **notes) -> None:
+    """Add the descriptions that staging brings."""
+    add_descriptions(warehouse.descriptions, warehouse.staging.read(), **notes)
+
+
+def quarantine_rows(warehouse: Warehouse, rules: Rules, batch: str | None = None) -> DataFrame:
     """Store and return the staged rows that cannot become facts."""
-    staging = warehouse.staging
-    rejected = cleaning.rejected_rows(staging.read(), warehouse.dimensions(), rules)
-    return warehouse.rejected_rows.append(rejected, f"staging-{staging.version()}")
+    rejected = cleaning.rejected_rows(warehouse.staging.read(), warehouse.dimensions(), rules)
+    return warehouse.rejected_rows.append(rejected, batch or staged_batch(warehouse))
 
 
 def add_descriptions(table: Table, staged: DataFrame, **notes) -> None:
@@ -78,17 +97,25 @@ def append_facts(
 
     New ids follow `number_by`, and a slot's current version is its last in `rank_by`. The first
     load checks the whole history, whose expiry may be overdue; later ones read and rewrite only
-    the forecast dates of their batch.
+    the forecast dates of their batch. Those are read twice: their keys, to find the slots in which
+    something expires, and then their rows, to be written.
     """
-    last_id, partitions = history.note("last_id"), None
+    last_id, added = history.note("last_id"), history.sizes_of(cleaned)
+    partitions = None if last_id is None else set(added)
+    stored = history.read(partitions)
+    slots = materialize(facts.slot_summary(stored, rank_by))
     if last_id is None:
-        last_id = dimensions.max_id(history.read())
-    else:
-        partitions = history.partitions_of(cleaned)
-    new = facts.new_versions(cleaned, last_id, number_by)
-    versions = history.read(partitions).unionByName(conform(new.rows, history.schema))
-    history.replace(
-        facts.expire_superseded(versions, rank_by),
+        last_id = dimensions.max_id(slots)
+    new, sizes = together(
+        history.spark,
+        lambda: facts.new_versions(cleaned, last_id, number_by),
+        lambda: history.sizes_of(slots, "rows"),
+    )
+    fresh = conform(new.rows, history.schema)
+    merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh, rank_by)))
+    contested = broadcast_if_small(facts.contested_slots(merged))
+    replace(history, sizes=sizes + added).replace(
+        facts.expire_losers(stored.unionByName(fresh), contested),
         partitions,
         last_id=last_id + new.count,
         appended=new.count,

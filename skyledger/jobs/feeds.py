@@ -1,27 +1,65 @@
-"""Jobs over the feed table. Alerts are rows for a mailer to pick up; nothing is sent."""
+"""Jobs that take all due feeds through a stage, each feed by its own folder and status.
 
+A stage updates the feed table last. Until then a retry is the same batch, and replaces whatever the
+failed attempt stored. A feed that fails is logged and alerted, and the others go on.
+"""
+
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.acquire import NO_FILES, unconsumed
-from skyledger.jobs.audit import log_rows
+from skyledger.jobs import acquire, publish
+from skyledger.jobs.audit import described, log_rows, raise_alerts
 from skyledger.jobs.conform import add_descriptions, append_facts
-from skyledger.plans import cleaning, feeds, lines
+from skyledger.jobs.run import Run
+from skyledger.plans import cleaning, crawls, feeds, lines
 from skyledger.rules import Rules
-from skyledger.schemas import TRACED_STAGING
-from skyledger.session import materialize, spread, together
+from skyledger.schemas import ALERTS, TRACED_STAGING, widen
+from skyledger.session import materialize, require_shared, together
+from skyledger.sources.files import Folder
+from skyledger.sources.landing import ARCHIVE, feed_folder, read_landing, write_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
+# The wording of log rows and alerts, which their readers search for.
 EXTRACTING = "Load landing files into staging"
+CLEANING = "Clean and key the staged rows"
 LOADING = "Append versions to the fact history"
+SNAPSHOTTING = "Rebuild the snapshot"
+NO_FOLDER = "Download path does not exist or failed to access path"
+NO_MART = "Cant connect to Mart DB"
+_DESCRIPTIONS = {
+    crawls.CRAWL_ACTIVITY: crawls.CRAWL_DESCRIPTION,
+    "EXTRACT": EXTRACTING,
+    "TRANSFORM": CLEANING,
+    "LOAD": LOADING,
+    "SNAPSHOT": SNAPSHOTTING,
+    "AGGREGATE_TO_DATAMART": "Publish both marts",
+}
+
+
+def run_due_feeds(
+    warehouse: Warehouse,
+    landing_root: str,
+    rules: Rules,
+    pages: DataFrame | None = None,
+    mart_database: str | None = None,
+) -> None:
+    """Take every enabled feed on from the stage that it has reached, through to the marts."""
+    crawl_due_feeds(warehouse, landing_root, rules, pages)
+    extract_due_feeds(warehouse, files_in_folders(warehouse, landing_root))
+    load_extracted_feeds(warehouse, rules)
+    publish_loaded_feeds(warehouse, rules, mart_database)
 
 
 def report_unhealthy(warehouse: Warehouse, batch: str | None = None) -> DataFrame:
     """Store and return an alert for each feed that is switched off or stuck."""
-    return warehouse.alerts.append(feeds.unhealthy_feeds(warehouse.feeds.read()), batch)
+    unhealthy = feeds.unhealthy_feeds(warehouse.feeds.read())
+    return warehouse.alerts.append(widen(unhealthy, ALERTS), batch).select(*unhealthy.columns)
 
 
 def set_status(warehouse: Warehouse, which: Column, status: str) -> None:
@@ -36,39 +74,103 @@ def feed_staging(warehouse: Warehouse) -> Table:
     return warehouse.table("feed_staging", schema, "config_id", cut_by="id")
 
 
+def by_feed(quarantine: Table) -> Table:
+    """The twin of a table of rejects, whose rows also name their feed."""
+    schema = {"config_id": "bigint", **quarantine.schema}
+    return replace(quarantine, path=f"{quarantine.path}_by_feed", schema=schema)
+
+
+def restore_folders(warehouse: Warehouse, landing_root: str, archive: DataFrame) -> None:
+    """Start the folder of each due feed with its archived files, unless that was done before."""
+    located = feeds.in_folders(archive)
+
+    def restore(path: str) -> None:
+        own = located.where(F.col("download_path") == path)
+        named = own.withColumn("file_path", F.substr("file_path", F.lit(len(path) + 2)))
+        write_landing(named, feed_folder(landing_root, path), ARCHIVE)
+
+    paths = _folders(warehouse, f"{feeds.has_status('PREPARED')} OR {feeds.has_status('CRAWLED')}")
+    together(warehouse.spark, *(partial(restore, path) for path in {*paths.values()} - {None}))
+
+
+def crawl_due_feeds(
+    warehouse: Warehouse, landing_root: str, rules: Rules, pages: DataFrame | None = None
+) -> None:
+    """Crawl for every prepared feed into its own folder. A feed without a folder is switched off.
+
+    Feeds go in order of id, each with the links that the one before left enabled. The first
+    disables every link that fails, so all later ones see the same, and one parse serves them all.
+    """
+    paths, batch = _folders(warehouse, feeds.has_status("PREPARED")), _batch(warehouse)
+    if not paths:
+        return
+    require_shared(warehouse.spark, Folder(warehouse.spark, landing_root).address())
+    crawling = {feed: path for feed, path in paths.items() if path is not None}
+    errors, link_errors = dict.fromkeys(paths, NO_FOLDER), []
+    if crawling:
+        first, *later = crawling
+        pages = warehouse.input("fetched_pages") if pages is None else pages
+        table = warehouse.table("feed_cards", acquire.CRAWLED_CARDS)
+        cards, failed = acquire.read_pages(warehouse, pages, rules, table, batch)
+        remaining = cards.join(failed, "link_id", "anti")
+        wanted = dict.fromkeys(crawling.values(), remaining) | {crawling[first]: cards}
+        reached = _land_once(warehouse, landing_root, wanted, batch)
+        errors |= {feed: "" for feed, path in crawling.items() if path in reached}
+
+        seen = cards.withColumn("config_id", F.lit(first)).unionByName(
+            remaining.withColumn("config_id", F.explode(F.lit(later).cast("array<bigint>")))
+        )
+        by_feed(warehouse.rejected_cards).append(seen.where("reject_reason IS NOT NULL"), batch)
+        acquire.switch_off_links(warehouse, failed)
+        link_errors = [crawls.audit_events(failed, first).where("status = 'ERR'")]
+
+    _record(warehouse, crawls.CRAWL_ACTIVITY, errors, "CRAWLED", *link_errors)
+    statuses = {feed: "ERR" if errors[feed] else "CRAWLED" for feed in crawling}
+    _store_statuses(warehouse, statuses, switch_off=paths.keys() - crawling.keys())
+
+
+def files_in_folders(warehouse: Warehouse, landing_root: str) -> DataFrame:
+    """The parts of the files in the crawled feeds' folders, as `extract_due_feeds` takes them.
+
+    Their addresses are relative to the root, so moving that makes no file new.
+    """
+
+    def read(path: str) -> DataFrame:
+        return read_landing(warehouse.spark, feed_folder(landing_root, path)).withColumns(
+            {"download_path": F.lit(path), "file_path": F.concat(F.lit(f"{path}/"), "file_path")}
+        )
+
+    paths = {*_folders(warehouse, feeds.has_status("CRAWLED")).values()} - {None}
+    parts = reduce(DataFrame.unionByName, map(read, sorted(paths) or [""]))
+    address = f"concat_ws('#', file_path, if(delivery IN ('', '{ARCHIVE}'), NULL, delivery))"
+    return parts.withColumn("address", F.expr(address))
+
+
 def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Extract the folders of all due feeds at once, and return each feed with its outcome.
+    """Extract for all crawled feeds at once, and return each feed with its outcome.
 
-    The feed table is updated last. Until then a retry is the same batch, and replaces whatever
-    the failed attempt stored.
+    `files` carry the `download_path` that they lie in. Feeds that share a folder each get every
+    file of it once, whenever they fall due.
     """
-    batch = f"feeds-{warehouse.feeds.version()}"
-    table, staging = warehouse.feeds.read(), feed_staging(warehouse)
-    due = materialize(feeds.files_of_due_feeds(table, unconsumed(spread(files), warehouse, batch)))
+    batch, table, staging = _batch(warehouse), warehouse.feeds.read(), feed_staging(warehouse)
+    due = acquire.unconsumed(feeds.files_of_due_feeds(table, files), warehouse, batch)
     parsed = lines.parse_lines(due)
     outcomes = materialize(feeds.extraction_outcomes(table, due, parsed))
-    idle = outcomes.where("lacks_files")
+    counts = dict(outcomes.where("was_due").select("id", "file_count").collect())
 
     def reload_staging() -> None:
-        extracted = outcomes.where("file_count > 0").selectExpr("id AS config_id")
-        staging.replace(feeds.staging_rows_per_feed(due), staging.partitions_of(extracted))
-
-    errors = log_rows(
-        idle.selectExpr("id AS config_id", "status", "status AS feed_status"),
-        activity_type="EXTRACT",
-        description=EXTRACTING,
-        error_detail=NO_FILES,
-    )
+        extracted = [str(feed) for feed, files in counts.items() if files]
+        ever = sorted({*staging.note("feeds", []), *extracted})
+        staging.replace(feeds.staging_rows_per_feed(due), extracted, feeds=ever)
+
+    errors = {feed: "" if files else acquire.NO_FILES for feed, files in counts.items()}
     together(
         warehouse.spark,
         reload_staging,
-        lambda: warehouse.rejected_lines.append(
-            lines.rejected_lines(parsed).drop("config_id").distinct(), batch
-        ),
-        lambda: warehouse.log.append(errors, batch),
-        lambda: warehouse.alerts.append(feeds.alerts(idle, "'no_files'"), batch),
+        lambda: by_feed(warehouse.rejected_lines).append(lines.rejected_lines(parsed), batch),
+        lambda: _record(warehouse, "EXTRACT", errors, "EXTRACTED"),
     )
-    warehouse.consumed_files.append(due.select("file_path").distinct(), batch)
+    acquire.mark_consumed(due, warehouse, batch)
     warehouse.feeds.replace(outcomes)
     return outcomes
 
@@ -76,31 +178,155 @@ def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def load_extracted_feeds(warehouse: Warehouse, rules: Rules) -> None:
     """Clean and load the rows of all extracted feeds as one batch, in order of feed and id.
 
-    No gap is filled from another feed's rows. The facts note which staged folder of each feed
-    they hold, so a feed is not loaded again if the job dies before its status is updated.
+    No gap is filled from another feed's rows. If the batch fails, each feed is tried alone, and
+    those that fail again get the status `ERR` and keep their staged rows.
+    """
+    due = _with_files(warehouse, "EXTRACTED")
+    if not due:
+        return
+    failures = {}
+    if _load_together(warehouse, rules, due):
+        alone = {feed: _load_together(warehouse, rules, [feed]) for feed in due}
+        failures = {feed: failure for feed, failure in alone.items() if failure}
+    outcomes = dict.fromkeys(due, ("LOAD", "")) | failures
+    for activity in sorted({activity for activity, _ in outcomes.values()}):
+        errors = {feed: error for feed, (own, error) in outcomes.items() if own == activity}
+        _record(warehouse, activity, errors, "LOADED")
+    _store_statuses(warehouse, {feed: "ERR" if feed in failures else "LOADED" for feed in due})
+
+
+def publish_loaded_feeds(
+    warehouse: Warehouse, rules: Rules, mart_database: str | None = None
+) -> None:
+    """Rebuild the snapshot and publish both marts, once for all loaded feeds.
+
+    The feeds are prepared again either way: their facts are stored, so the next publication that
+    succeeds makes up for one that failed.
+    """
+    due = _with_files(warehouse, "LOADED")
+    if not due:
+        return
+    run = Run.open(warehouse, rules, mart_database=mart_database)
+    error = _error_of(lambda: publish.build_snapshot(run))
+    _record(warehouse, "SNAPSHOT", dict.fromkeys(due, error), "SNAPSHOT_LOADED")
+    if not error:
+        cause = _error_of(lambda: (publish.publish_hourly(run), publish.publish_daily(run)))
+        errors = dict.fromkeys(due, cause and NO_MART)
+        _record(warehouse, "AGGREGATE_TO_DATAMART", errors, "PREPARED", cause=cause)
+    _store_statuses(warehouse, dict.fromkeys(due, "PREPARED"))
+
+
+def _land_once(
+    warehouse: Warehouse, landing_root: str, wanted: Mapping[str, DataFrame], batch: str
+) -> set[str]:
+    """Give each folder the crawls among its cards that it lacks. Returns the folders reached."""
+    landed = warehouse.table("landed_crawls", {"download_path": "string", **acquire.CRAWL_KEY})
+    new = {
+        path: cards.withColumn("download_path", F.lit(path)).join(
+            landed.read_without(batch), list(landed.schema), "anti"
+        )
+        for path, cards in wanted.items()
+    }
+
+    def land(path: str) -> str:
+        return _error_of(lambda: acquire.land(new[path], feed_folder(landing_root, path), batch))
+
+    errors = together(warehouse.spark, *(partial(land, path) for path in new))
+    reached = {path for path, error in zip(new, errors) if not error}
+    if reached:
+        written = reduce(DataFrame.unionByName, (new[path] for path in reached))
+        landed.append(written.select(*landed.schema).distinct(), batch)
+    return reached
+
+
+def _load_together(warehouse: Warehouse, rules: Rules, ids: list[int]) -> tuple[str, str] | None:
+    """Load the staged rows of these feeds. Returns the activity and the error if that fails.
+
+    The facts note which staged folder of each feed they hold, so none is loaded twice.
     """
     staging, history = feed_staging(warehouse), warehouse.facts
-    extracted = feeds.extracted_feeds(warehouse.feeds.read())
-    names, loaded = staging.partitions_of(extracted), history.note("feed_folders", {})
+    loaded = history.note("feed_folders", {})
     waiting = {
         feed: folder
         for feed, folder in staging.manifest().folders.items()
-        if feed in names and loaded.get(feed) != folder
+        if int(feed) in ids and loaded.get(feed) != folder
     }
-    if waiting:
-        rows = staging.read(waiting)
+    if not waiting:
+        return None
+    rows, activity = staging.read(waiting), "TRANSFORM"
+    rules = replace(rules, fill_scope=("config_id", *rules.fill_scope))
+    try:
         add_descriptions(warehouse.descriptions, rows)
         dims = warehouse.dimensions()
-        rules = replace(rules, fill_scope=("config_id", *rules.fill_scope))
         cleaned, _ = together(
             warehouse.spark,
             lambda: materialize(cleaning.clean(rows, dims, rules, carry=["config_id"])),
-            lambda: warehouse.rejected_rows.append(
+            lambda: by_feed(warehouse.rejected_rows).append(
                 cleaning.rejected_rows(rows, dims, rules), f"facts-{history.version()}"
             ),
         )
+        activity = "LOAD"
         append_facts(history, cleaned, ("config_id", "id"), feed_folders=loaded | waiting)
-    outcome = {"status": "SUCCESS", "error_detail": "", "feed_status": "LOADED"}
-    events = log_rows(extracted, activity_type="LOAD", description=LOADING, **outcome)
-    warehouse.log.append(events, f"loaded-feeds-{warehouse.feeds.version()}")
-    set_status(warehouse, F.expr(feeds.IS_EXTRACTED), "LOADED")
+    except Exception as error:
+        return activity, described(error)
+    return None
+
+
+def _error_of(action: Callable[[], object]) -> str:
+    """Do something, and return what went wrong, if anything."""
+    try:
+        action()
+    except Exception as error:
+        return described(error)
+    return ""
+
+
+def _batch(warehouse: Warehouse) -> str:
+    return f"feeds-{warehouse.feeds.version():09d}"
+
+
+def _folders(warehouse: Warehouse, condition: str) -> dict[int, str | None]:
+    """The download path of each feed that meets a SQL condition, in order of id."""
+    chosen = warehouse.feeds.read().where(condition).select("id", "download_path")
+    return dict(sorted(chosen.collect()))
+
+
+def _with_files(warehouse: Warehouse, status: str) -> list[int]:
+    """The enabled feeds of a status for which this warehouse has extracted files."""
+    extracted = set(map(int, feed_staging(warehouse).note("feeds", [])))
+    return sorted(_folders(warehouse, feeds.has_status(status)).keys() & extracted)
+
+
+def _record(
+    warehouse: Warehouse,
+    activity: str,
+    errors: Mapping[int, str],
+    reached: str,
+    *more_events: DataFrame,
+    cause: str = "",
+) -> None:
+    """Log a stage's outcome for each feed, given its error or an empty one, and raise alerts."""
+    columns = [pa.array(list(errors), pa.int64()), pa.array(list(errors.values()), pa.string())]
+    outcomes = warehouse.spark.createDataFrame(pa.table(columns, ["config_id", "error_detail"]))
+    events = outcomes.coalesce(1).selectExpr(
+        "*",
+        "if(error_detail = '', 'SUCCESS', 'ERR') AS status",
+        f"if(error_detail = '', '{reached}', 'ERR') AS feed_status",
+    )
+    for more in more_events:
+        events = events.unionByName(more, allowMissingColumns=True)
+    description = ": ".join(filter(None, [_DESCRIPTIONS[activity], cause]))
+    name = f"{_batch(warehouse)}-{activity}"
+    logged = log_rows(events, activity_type=activity, description=description)
+    raise_alerts(warehouse, warehouse.log.append(logged, name), name)
+
+
+def _store_statuses(
+    warehouse: Warehouse, statuses: Mapping[int, str], switch_off: Collection[int] = ()
+) -> None:
+    status = F.col("status")
+    for new in set(statuses.values()):
+        feeds_with_it = [feed for feed, own in statuses.items() if own == new]
+        status = F.when(F.col("id").isin(feeds_with_it), new).otherwise(status)
+    flag = F.col("flag") & ~F.col("id").isin(*switch_off)
+    warehouse.feeds.replace(warehouse.feeds.read().withColumns({"status": status, "flag": flag}))

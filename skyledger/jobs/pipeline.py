@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from skyledger.jobs import acquire, conform, feeds, publish
-from skyledger.jobs.audit import log_rows
+from skyledger.jobs.audit import described, log_rows, raise_alerts
 from skyledger.jobs.run import Outcome, Run, RunStopped
 from skyledger.plans.crawls import CRAWL_DESCRIPTION
 
@@ -26,14 +26,16 @@ class Stage(NamedTuple):
 STAGES = {
     "crawl": Stage(acquire.crawl, CRAWL_DESCRIPTION, "CRAWLED"),
     "extract": Stage(acquire.extract, feeds.EXTRACTING, "EXTRACTED"),
-    "transform": Stage(conform.transform, "Clean and key the staged rows", "TRANSFORMED"),
+    "transform": Stage(conform.transform, feeds.CLEANING, "TRANSFORMED"),
     "load": Stage(conform.load, feeds.LOADING, "LOADED"),
-    "snapshot": Stage(publish.build_snapshot, "Rebuild the snapshot", "SNAPSHOT_LOADED"),
+    "snapshot": Stage(publish.build_snapshot, feeds.SNAPSHOTTING, "SNAPSHOT_LOADED"),
     "hourly": Stage(publish.publish_hourly, "Publish the hourly mart", "HOURLY_MART_LOADED"),
     "daily": Stage(publish.publish_daily, "Publish the daily mart", "PREPARED"),
 }
 FROM_PAGES = tuple(STAGES)
 FROM_FILES = FROM_PAGES[1:]
+FROM_STAGING = FROM_PAGES[2:]
+PUBLISHING = FROM_PAGES[4:]
 
 
 def run_pipeline(
@@ -51,26 +53,32 @@ def run_pipeline(
             feeds.set_status(warehouse, F.col("id") == run.feed_id, status)
 
 
-def advance(run: Run, stages: Sequence[str]) -> None:
+def advance(run: Run, stages: Sequence[str], finish: bool = False) -> None:
     """Do and log those of the stages that the run has not done yet.
 
-    A run may begin at any stage, but must then keep to their order, or rows would be lost.
+    A run may begin at any stage, but must then keep to their order, or rows would be lost. With
+    `finish`, a run that consists of just these stages ends after them, so the next one does them
+    anew. A snapshot whose facts have changed meanwhile is rebuilt even within a run.
     """
     for name in stages:
         progress = run.warehouse.log.manifest().notes
         done = progress["done"] if progress.get("run") == run.number else []
-        if name in done or (done and progress["finished"]):
+        is_current = name in done and not (name == "snapshot" and publish.is_snapshot_stale(run))
+        if is_current or (done and progress["finished"]):
             continue
-        if done and FROM_PAGES.index(name) != FROM_PAGES.index(done[-1]) + 1:
-            raise ValueError(f"{run.name} cannot go from {done[-1]} to {name}")
+        if name not in done:
+            if done and FROM_PAGES.index(name) != FROM_PAGES.index(done[-1]) + 1:
+                raise ValueError(f"{run.name} cannot go from {done[-1]} to {name}")
+            done = [*done, name]
         try:
             outcome = STAGES[name].action(run)
         except RunStopped:
             raise
         except Exception as error:
-            _log(run, name, Outcome(error=f"{type(error).__name__}: {error}"))
+            _log(run, name, Outcome(error=described(error)))
             raise
-        _log(run, name, outcome, run=run.number, done=[*done, name], finished=outcome.ends_run)
+        finished = outcome.ends_run or (finish and done == list(stages))
+        _log(run, name, outcome, run=run.number, done=done, finished=finished)
 
 
 def _log(run: Run, name: str, outcome: Outcome, /, **progress) -> None:
@@ -87,4 +95,6 @@ def _log(run: Run, name: str, outcome: Outcome, /, **progress) -> None:
             "error_detail": outcome.error,
         }
     rows = log_rows(events, outcome.counts, **values)
+    if outcome.error or outcome.events is not None:
+        raise_alerts(run.warehouse, rows, f"{run.name}-{name}-{feed_status}")
     run.warehouse.log.append(rows, feed_status=feed_status, **progress)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.conform import is_loaded
 from skyledger.jobs.run import Outcome, Run
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans import facts, marts
@@ -12,6 +13,7 @@ from skyledger.plans.dimensions import max_id
 from skyledger.rules import Rules
 from skyledger.schemas import DAY_KEY, MART_CHANGES
 from skyledger.session import materialize, together
+from skyledger.sources.published import CatalogMart
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,13 +21,19 @@ from skyledger.sources.warehouse import Warehouse
 def build_snapshot(run: Run) -> Outcome:
     """Replace the snapshot by the forecasts that are current now."""
     snapshot = run.warehouse.snapshot
-    snapshot.replace(_current_forecasts(run.warehouse, run.rules), rows=F.count("*"))
+    current = _current_forecasts(run.warehouse, run.rules)
+    snapshot.replace(current, rows=F.count("*"), made_from=_sources(run))
     return Outcome({"rows": snapshot.note("rows")})
 
 
+def is_snapshot_stale(run: Run) -> bool:
+    """Whether the stored snapshot is another run's, or its facts have changed since."""
+    return run.warehouse.snapshot.note("made_from") != _sources(run)
+
+
 def publish_hourly(run: Run) -> Outcome:
     """Upsert the snapshot into the hourly mart."""
-    _publish(run.warehouse.hourly_mart, _snapshot(run), marts.upsert_hourly)
+    _publish(run, "hourly_mart", _snapshot(run), marts.upsert_hourly)
     run.stored("hourly_mart")
     return Outcome()
 
@@ -33,7 +41,7 @@ def publish_hourly(run: Run) -> Outcome:
 def publish_daily(run: Run) -> Outcome:
     """Upsert the snapshot's summary per province and day into the daily mart."""
     days = materialize(marts.daily_summary(_snapshot(run), run.rules.own_daily_description))
-    _publish(run.warehouse.daily_mart, days, marts.upsert_daily)
+    _publish(run, "daily_mart", days, marts.upsert_daily)
     return Outcome(ends_run=True)
 
 
@@ -50,7 +58,7 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
         lambda: broadcast_if_small(marts.touched_days(batch, dims, rules.english_fallback)),
         lambda: history.read(history.partitions_of(batch)),
     )
-    if history.note("batch") != warehouse.cleaned.note("batch"):
+    if not is_loaded(warehouse):
         new = facts.new_versions(batch, max_id(versions))
         versions = facts.expire_superseded(versions.unionByName(new.rows))
     current = marts.denormalize(facts.current_rows(versions), dims, rules.english_fallback)
@@ -77,20 +85,32 @@ def _current_forecasts(warehouse: Warehouse, rules: Rules) -> DataFrame:
     return marts.snapshot(history.read(dates), warehouse.dimensions(), rules)
 
 
+def _sources(run: Run) -> list[int]:
+    return [run.number, run.warehouse.facts.version(), run.warehouse.descriptions.version()]
+
+
 def _snapshot(run: Run) -> DataFrame:
-    """The stored snapshot; a warehouse that keeps none publishes straight from its facts."""
-    stored = run.warehouse.snapshot
-    if stored.version():
-        return stored.read()
-    return _current_forecasts(run.warehouse, run.rules)
+    """The stored snapshot; without a current one, the marts are published from the facts."""
+    if is_snapshot_stale(run):
+        return _current_forecasts(run.warehouse, run.rules)
+    return run.warehouse.snapshot.read()
 
 
 def _publish(
-    mart: Table, source: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    run: Run, name: str, source: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Merge `source` into a mart and leave every row available, in one update.
+    """Merge `source` into the run's mart of that name, and leave every row available.
 
     Once all rows are available, dates without source rows no longer need to be rewritten.
     """
-    dates = mart.partitions_of(source) if mart.note("all_available") else None
-    mart.replace(marts.mark_available(merge(mart.read(dates), source)), dates, all_available=True)
+
+    def change(rows: DataFrame) -> DataFrame:
+        return marts.mark_available(merge(rows, source))
+
+    if run.mart_database:
+        published = CatalogMart(run.warehouse.spark, run.mart_database, name)
+        published.publish(change, source, seed=run.warehouse.input(name))
+    else:
+        mart = getattr(run.warehouse, name)
+        dates = mart.partitions_of(source) if mart.note("all_available") else None
+        mart.replace(change(mart.read(dates)), dates, all_available=True)

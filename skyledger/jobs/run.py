@@ -24,9 +24,10 @@ class Run:
         number: counts the warehouse's runs from 1.
         feed_id: the feed in whose name the run is logged.
         pages: the fetched pages to crawl; by default the whole input table.
-        files: the landing files to extract; by default those that the run's crawl wrote.
+        files: the landing files to extract; by default those that crawl stages have written.
         needs_files: end the run, changing nothing, when there is no new file to extract.
         stop_after: one of `STOP_POINTS`, to inspect a run halfway or to rehearse a recovery.
+        mart_database: a catalog database to publish the marts to, in place of the warehouse.
     """
 
     warehouse: Warehouse
@@ -37,6 +38,7 @@ class Run:
     files: DataFrame | None = None
     needs_files: bool = True
     stop_after: str | None = None
+    mart_database: str | None = None
 
     @classmethod
     def open(cls, warehouse: Warehouse, rules: Rules, **options) -> "Run":
@@ -51,7 +53,7 @@ class Run:
 
     @property
     def landing_folder(self) -> str:
-        return f"{self.warehouse.root}/landing/{self.name}"
+        return f"{self.warehouse.root}/landing"
 
     def stored(self, point: str) -> None:
         """Note that a stop point has been reached, and stop if this is the one."""

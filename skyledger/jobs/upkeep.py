@@ -1,39 +1,67 @@
 """Jobs that repair or slim down the stored fact history.
 
-Each can be repeated safely, and rewrites only the forecast dates in which it changes something.
+Each can be repeated safely. It finds what to change in a pass that shuffles only keys, and then
+rewrites only the forecast dates in which it changes something.
 """
 
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.jobs.audit import log_rows
+from skyledger.jobs.pipeline import PUBLISHING, advance
+from skyledger.jobs.run import Run
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans import facts, provinces
+from skyledger.rules import Rules
 from skyledger.schemas import FACTS
-from skyledger.session import together
+from skyledger.session import materialize, together
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
 def repair_expiry(warehouse: Warehouse) -> DataFrame:
     """Expire every superseded version. Returns the facts with `newly_expired`."""
-    overdue = facts.expire_superseded(warehouse.facts.read()).where("newly_expired")
-    return _expire(warehouse.facts, overdue.select("id"))
+    history = warehouse.facts
+    slots = materialize(facts.slot_summary(history.read()))
+    contested = broadcast_if_small(facts.contested_slots(slots))
+    return _rewrite(
+        history,
+        lambda rows: facts.expire_losers(rows, contested),
+        contested,
+        history.sizes_of(slots, "rows"),
+        newly_expired="false",
+    )
 
 
 def withdraw_staged_hours(warehouse: Warehouse) -> DataFrame:
     """Expire all forecasts for the hours in staging. Returns the facts with `newly_expired`."""
-    hours = facts.staged_hours(warehouse.staging.read(), warehouse.input("date_dim"))
-    return _expire(warehouse.facts, hours)
+    history = warehouse.facts
+    staged = facts.staged_hours(warehouse.staging.read(), warehouse.input("date_dim"))
+    by_hour = history.read().groupBy(*staged.columns)
+    held = materialize(by_hour.agg(F.expr("count(*) AS rows"), F.expr("every(is_expired) AS gone")))
+    hours = broadcast_if_small(staged.join(held.where("NOT gone"), staged.columns, "semi"))
+    return _rewrite(
+        history,
+        lambda rows: facts.expire_listed(rows, hours),
+        hours,
+        history.sizes_of(held, "rows"),
+        newly_expired="false",
+    )
 
 
 def archived_facts(warehouse: Warehouse) -> Table:
-    """The copies that compaction has removed."""
+    """The facts that compaction and retraction have removed."""
     return warehouse.table("archived_records", FACTS)
 
 
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Move repeated loads of a capture to the archive. Returns what stays, with its `copies`."""
-    history, before = warehouse.facts, warehouse.facts.read()
-    counted = facts.count_copies(before)
+    history = warehouse.facts
+    counted = facts.count_copies(history.read())
     copy_counts, removed = together(
         warehouse.spark,
         lambda: broadcast_if_small(counted.select("id", "copies")),
@@ -41,8 +69,9 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
             counted.where("copies = 0"), f"facts-{history.version()}"
         ),
     )
-    history.update(lambda rows: facts.without_copies(rows, copy_counts), affected=removed)
-    return facts.without_copies(before, copy_counts)
+    return _rewrite(
+        history, lambda rows: facts.without_copies(rows, copy_counts), removed, {}, copies="1L"
+    )
 
 
 def province_survivors(warehouse: Warehouse) -> Table:
@@ -52,21 +81,92 @@ def province_survivors(warehouse: Warehouse) -> Table:
 
 
 def merge_duplicate_provinces(warehouse: Warehouse) -> DataFrame:
-    """Move the facts of provinces that share names to one of them. Returns what moved where."""
-    mapping = province_survivors(warehouse)
-    mapping.replace(provinces.surviving_ids(warehouse.input("province_dim")))
-    before, survivors = warehouse.facts.read(), mapping.read()
-    warehouse.facts.update(
-        lambda rows: provinces.move_facts(rows, survivors),
-        affected=provinces.move_facts(before, survivors).where("is_moved OR newly_expired"),
-    )
-    return provinces.merge_summary(before, survivors)
+    """Move the facts of provinces that share names to one of them. Returns what moved where.
 
-
-def _expire(history: Table, listed: DataFrame) -> DataFrame:
-    listed = broadcast_if_small(listed)
-    flagged = facts.expire_listed(history.read(), listed)
-    history.update(
-        lambda rows: facts.expire_listed(rows, listed), affected=flagged.where("newly_expired")
+    Each slot of a merged province keeps one current version. No other fact changes.
+    """
+    history, mapping = warehouse.facts, province_survivors(warehouse)
+    _, slots = together(
+        warehouse.spark,
+        lambda: mapping.replace(provinces.surviving_ids(warehouse.input("province_dim"))),
+        lambda: materialize(facts.slot_summary(history.read())),
+    )
+    merged = broadcast_if_small(provinces.merged_members(mapping.read()))
+    moved = provinces.move_to_survivors(slots.join(merged, "province_id", "semi"), merged)
+    contested = broadcast_if_small(facts.contested_slots(facts.merge_slots(moved)))
+    _rewrite(
+        history,
+        lambda rows: facts.expire_losers(provinces.move_to_survivors(rows, merged), contested),
+        moved.where("is_moved").unionByName(contested, allowMissingColumns=True),
+        history.sizes_of(slots, "rows"),
+    )
+    return provinces.merge_summary(slots, mapping.read())
+
+
+def restored_facts(warehouse: Warehouse) -> Table:
+    """The versions that became current again, with the capture date whose retraction did it."""
+    return warehouse.table("restored_records", {"id": "bigint", "retracted": "date"})
+
+
+def retract_captures(warehouse: Warehouse, day: date | None, rules: Rules) -> None:
+    """Take the captures of one day out of the facts and both marts, and publish what is left.
+
+    The removed facts go to the archive. Where a slot loses all its current versions, its highest
+    remaining id becomes current again. Without a day, nothing is removed.
+    """
+    history, batch = warehouse.facts, f"facts-{warehouse.facts.version()}"
+    retracted = F.lit(day).cast("date")
+    keys = warehouse.input("date_dim").where(F.col("full_date") == retracted).collect()
+    is_bad = F.col("date_record").isin([key.date_key for key in keys])
+    slots = materialize(facts.slots_after_removal(history.read(), is_bad))
+    counts = slots.selectExpr("coalesce(sum(removed), 0) removed", "count(heir) restored").first()
+    if counts.removed:
+        heirs = slots.select(F.col("heir").alias("id"), retracted.alias("retracted")).dropna()
+        _, restored = together(
+            warehouse.spark,
+            lambda: archived_facts(warehouse).append(history.read().where(is_bad), batch),
+            lambda: restored_facts(warehouse).append(heirs, batch),
+        )
+        # The highest id may be among those removed, so the next load has to look it up.
+        replace(history, sizes=history.sizes_of(slots, "rows")).update(
+            lambda rows: facts.restore(rows.where(~is_bad.eqNullSafe(True)), restored),
+            slots.where("removed > 0"),
+            last_id=None,
+        )
+    outcome = {"status": "SUCCESS", "error_detail": "", "description": f"Retract captures of {day}"}
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    warehouse.log.append(log_rows(one_row, counts.asDict(), activity_type="RETRACT", **outcome))
+
+    def purge(mart: Table) -> None:
+        shows_it = F.col("date_record") == retracted
+        affected = mart.read().where(shows_it)
+        mart.update(lambda rows: rows.where(~shows_it.eqNullSafe(True)), affected)
+
+    hourly, daily = warehouse.hourly_mart, warehouse.daily_mart
+    together(warehouse.spark, lambda: purge(hourly), lambda: purge(daily))
+    advance(Run.open(warehouse, replace(rules, loaded_dates_only=False)), PUBLISHING)
+
+
+def _rewrite(
+    history: Table,
+    change: Callable[[DataFrame], DataFrame],
+    affected: DataFrame,
+    sizes: Mapping[str, int],
+    **marks: str,
+) -> DataFrame:
+    """Pass the partitions of the `affected` rows through `change`, and return all stored facts.
+
+    The columns named in `marks` are written along, so the result need not be computed again. In
+    the other partitions they have the SQL values given.
+    """
+    changed = history.partitions_of(affected) if history.version() else None
+    rows = change(history.read(changed))
+    kinds = {name: kind for name, kind in rows.dtypes if name in marks}
+    marked = replace(history, schema={**history.schema, **kinds}, sizes=sizes)
+    marked.replace(rows, changed)
+    if changed is None:
+        return marked.read()
+    others = history.read(history.manifest().folders.keys() - changed)
+    return marked.read(changed).unionByName(
+        others.selectExpr("*", *(f"{value} AS {name}" for name, value in marks.items()))
     )
-    return flagged

@@ -1,5 +1,7 @@
 """From fetched pages to hour cards, their readings, and checks on how well they were read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,18 @@ _NUMERIC_TEXTS = {
 _REQUEST = {name: PAGES[name] for name in ("fetch_id", "link_id", "page_day", "fetched_at")}
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(
+    pages: DataFrame, wanted: Callable[[DataFrame], DataFrame] = lambda requests: requests
+) -> DataFrame:
     """Each good response's `heading` and array of `cards`, in place of its markup.
 
     Pages are parsed where they are read, so later shuffles carry only the extracted texts.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated. Only the requests that `wanted` lets through are parsed.
     """
     cards = f"array<struct<{ddl(dict.fromkeys(markup.CARD_TEXTS, 'string'))}>>"
     good = spread(pages.where(IS_GOOD_PAGE).selectExpr(*_REQUEST, "html"))
     parsed = {**_REQUEST, "heading": "string", "cards": cards}
-    return good.mapInArrow(markup.scan_pages, ddl(parsed))
+    return wanted(good).select(*good.columns).mapInArrow(markup.scan_pages, ddl(parsed))
 
 
 def hour_cards(pages: DataFrame) -> DataFrame:

@@ -23,19 +23,27 @@ def of_enabled_links(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(links.where("flag").selectExpr("id AS link_id"), "link_id", "semi")
 
 
-def forecast_horizon(pages: DataFrame, links: DataFrame, hours: int = HORIZON_HOURS) -> DataFrame:
+def forecast_horizon(
+    pages: DataFrame, links: DataFrame, done: DataFrame | None = None, hours: int = HORIZON_HOURS
+) -> DataFrame:
     """The first `hours` cards of each crawl: today's, topped up with tomorrow's.
 
-    A crawl without a page for today gives nothing. All cards carry that page's heading.
+    A crawl without a page for today gives nothing. All cards carry that page's heading. The pages
+    of disabled links, and of the crawls that are `done`, are not even parsed.
     """
+
+    def wanted(requests: DataFrame) -> DataFrame:
+        enabled = of_enabled_links(requests, links)
+        return enabled if done is None else enabled.join(done, list(CRAWL), "anti")
+
     crawls = (
-        parse_pages(pages.where("page_day IN (1, 2)"))
+        parse_pages(pages.where("page_day IN (1, 2)"), wanted)
         .groupBy(*CRAWL)
         .agg(_last_attempt(1).alias("today"), _last_attempt(2).alias("tomorrow"))
         .where("today IS NOT NULL")
     )
     stitched = f"slice(concat(today.cards, coalesce(tomorrow.cards, array())), 1, {hours})"
-    cards = of_enabled_links(crawls, links).selectExpr(
+    cards = crawls.selectExpr(
         *CRAWL,
         "today.heading",
         "today.fetch_id AS today_id",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import broadcast_if_small, lookup, same
@@ -27,22 +27,69 @@ def new_versions(cleaned: DataFrame, last_id: int, order: Sequence[str] = ("id",
 
 
 def expire_superseded(facts: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
-    """Expire all but the last version of each slot; `newly_expired` marks the flags that change.
+    """Expire all but the last version of each slot; `newly_expired` marks the flags that change."""
+    return expire_losers(facts, contested_slots(slot_summary(facts, order)))
 
-    Winners are found by aggregation and joined back by their unique id, not by slot, so a slot
-    with very many versions burdens no single task. Expired rows bypass the join.
+
+def slot_summary(facts: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+    """Per slot: its `rows`, highest `id`, lowest and highest unexpired id, and its `winner`.
+
+    The winner is the id that comes last in `order`. As an aggregation, this shrinks a slot with
+    very many versions before the shuffle.
     """
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    winners = facts.where(HAS_SLOT).groupBy(*SLOT).agg(F.expr(f"max_by(id, {rank}) AS winner"))
-    is_contender = F.expr(f"NOT is_expired AND {HAS_SLOT}")
-    contenders = (
-        facts.where(is_contender)
-        .join(winners.select("winner"), F.expr("id = winner"), "left")
-        .withColumns(dict.fromkeys(["is_expired", "newly_expired"], F.isnull("winner")))
+    current = (f"if(is_expired, NULL, id) AS {end}_current" for end in ("first", "last"))
+    return merge_slots(
+        facts.selectExpr(*SLOT, "1L AS rows", "id", "id AS winner", f"{rank} AS rank", *current)
+    )
+
+
+def merge_slots(summaries: DataFrame) -> DataFrame:
+    """One `slot_summary` row per slot, from any number of them."""
+    return summaries.groupBy(*SLOT).agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr("max(id) AS id"),
+        F.expr("max_by(winner, rank) AS winner"),
+        F.expr("max(rank) AS rank"),
+        F.expr("min(first_current) AS first_current"),
+        F.expr("max(last_current) AS last_current"),
+    )
+
+
+def contested_slots(slots: DataFrame) -> DataFrame:
+    """The slots of a `slot_summary` in which a version other than the `winner` is unexpired."""
+    has_loser = "first_current <> winner OR last_current <> winner"
+    return slots.where(HAS_SLOT).where(has_loser).select(*SLOT, "winner")
+
+
+def expire_losers(facts: DataFrame, contested: DataFrame) -> DataFrame:
+    """Expire all but the winners in the `contested_slots`, and mark them as `newly_expired`."""
+    loses = F.expr("NOT is_expired AND id <> coalesce(winner, id)")
+    return (
+        lookup(facts, contested, same(*SLOT))
+        .withColumns({"newly_expired": loses, "is_expired": F.col("is_expired") | loses})
         .drop("winner")
     )
-    settled = facts.where(~is_contender).withColumn("newly_expired", F.lit(False))
-    return contenders.unionByName(settled)
+
+
+def slots_after_removal(facts: DataFrame, is_removed: Column) -> DataFrame:
+    """Per slot: its `rows`, how many are `removed`, and the `heir` that becomes current again.
+
+    A slot has an heir, its highest remaining id, if it had unexpired rows and loses them all.
+    """
+    is_vacated = f"{HAS_SLOT} AND any(gone AND NOT is_expired) AND every(gone OR is_expired)"
+    slots = facts.withColumn("gone", is_removed.eqNullSafe(True)).groupBy(*SLOT)
+    return slots.agg(
+        F.expr("count(*) AS rows"),
+        F.expr("count_if(gone) AS removed"),
+        F.expr(f"if({is_vacated}, max(id) FILTER (WHERE NOT gone), NULL) AS heir"),
+    )
+
+
+def restore(facts: DataFrame, heirs: DataFrame) -> DataFrame:
+    """Make the facts with one of these distinct ids current again."""
+    marked = lookup(facts, heirs.selectExpr("id", "true AS is_heir"), same("id"))
+    return marked.withColumn("is_expired", F.expr("is_expired AND is_heir IS NULL")).drop("is_heir")
 
 
 def staged_hours(staging: DataFrame, dates: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from skyledger.operators.joins import broadcast_if_small, lookup, same
 from skyledger.plans.lines import csv_files, staging_rows
 from skyledger.rules import HORIZON_HOURS
 
-_IS_DUE = "coalesce(flag AND status = 'CRAWLED', false)"
-IS_EXTRACTED = "flag AND status = 'EXTRACTED'"
+
+def has_status(status: str) -> str:
+    """SQL for whether a feed is enabled and has exactly this status."""
+    return f"coalesce(flag AND status = '{status}', false)"
 
 
 def unhealthy_feeds(feeds: DataFrame) -> DataFrame:
@@ -17,25 +19,27 @@ def unhealthy_feeds(feeds: DataFrame) -> DataFrame:
     The status of a finished stage ends in `ED`, such as `CRAWLED`.
     """
     unhealthy = feeds.where("NOT flag OR NOT endswith(trim(status), 'ED')")
-    return alerts(unhealthy, "if(NOT flag, 'disabled', 'unfinished')")
+    return _contacts(unhealthy).selectExpr("*", "if(NOT flag, 'disabled', 'unfinished') AS reason")
 
 
-def alerts(feeds: DataFrame, reason: str) -> DataFrame:
-    """An alert to each feed's contact, for a reason given in SQL."""
-    return feeds.selectExpr(
-        "id AS config_id",
-        "flag",
-        "status",
-        "trim(error_to_email) AS recipient",
-        f"{reason} AS reason",
+def failure_alerts(logged: DataFrame, feeds: DataFrame) -> DataFrame:
+    """An alert to the feed's contact for each distinct error among some log rows."""
+    failures = logged.where("status = 'ERR'").selectExpr(
+        "config_id", "activity_type", "error_detail", "link_id", "'failed' AS reason"
     )
+    return failures.distinct().join(_contacts(feeds), "config_id", "left")
+
+
+def in_folders(files: DataFrame) -> DataFrame:
+    """The files whose path names a folder, with that folder as their `download_path`."""
+    folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
+    return files.where("contains(file_path, '/')").withColumn("download_path", folder)
 
 
 def files_of_due_feeds(feeds: DataFrame, files: DataFrame) -> DataFrame:
-    """The csv files directly in the folder of each crawled, enabled feed, by `config_id`."""
-    folders = feeds.where(_IS_DUE).selectExpr("id AS config_id", "download_path || '/' AS folder")
-    located = csv_files(files).withColumn("folder", F.regexp_extract("file_path", "(?s)^.*/", 0))
-    return located.join(folders, "folder").select("config_id", "file_path", "content")
+    """The csv files with the `download_path` of each crawled, enabled feed, by `config_id`."""
+    folders = feeds.where(has_status("CRAWLED")).selectExpr("id AS config_id", "download_path")
+    return csv_files(files).join(folders, "download_path")
 
 
 def staging_rows_per_feed(files: DataFrame) -> DataFrame:
@@ -46,11 +50,6 @@ def staging_rows_per_feed(files: DataFrame) -> DataFrame:
     return rebased.withColumn("id", F.expr("id - first_id + 1")).drop("first_id")
 
 
-def extracted_feeds(feeds: DataFrame) -> DataFrame:
-    """The `config_id` of each enabled feed whose staged rows wait to be loaded."""
-    return feeds.where(IS_EXTRACTED).selectExpr("id AS config_id")
-
-
 def extraction_outcomes(feeds: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every feed with the counts of its files and parsed lines, and its status after them."""
     items = files.selectExpr("config_id", "'file' AS kind").unionByName(
@@ -66,6 +65,11 @@ def extraction_outcomes(feeds: DataFrame, files: DataFrame, lines: DataFrame) ->
     return (
         feeds.join(counts, "id", "left")
         .fillna(0, ["file_count", "loaded_lines", "rejected_lines"])
-        .withColumn("lacks_files", F.expr(f"{_IS_DUE} AND file_count = 0"))
-        .withColumn("status", F.expr(f"if({_IS_DUE}, if(lacks_files, 'ERR', 'EXTRACTED'), status)"))
+        .withColumn("was_due", F.expr(has_status("CRAWLED")))
+        .withColumn("status", F.expr("if(was_due, if(file_count = 0, 'ERR', 'EXTRACTED'), status)"))
     )
+
+
+def _contacts(feeds: DataFrame) -> DataFrame:
+    recipient = F.trim("error_to_email").alias("recipient")
+    return feeds.select(F.col("id").alias("config_id"), "flag", "status", recipient)

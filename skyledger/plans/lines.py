@@ -19,6 +19,15 @@ def csv_files(files: DataFrame) -> DataFrame:
     return files.where("endswith(file_path, '.csv')")
 
 
+def whole_files(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each file's `content`, from its parts in order of `delivery`, and their `addresses`."""
+    in_order = F.sort_array(F.collect_list(F.struct("delivery", "address", "content")))
+    files = parts.groupBy(*keys, "file_path").agg(in_order.alias("parts"))
+    return files.selectExpr(
+        *keys, "file_path", "array_join(parts.content, '') AS content", "parts.address AS addresses"
+    )
+
+
 def parse_lines(files: DataFrame, limit: int = HORIZON_HOURS) -> DataFrame:
     """Every line with its `line_no` and `fields`, and the `reason` if it does not load.
 
@@ -32,7 +41,7 @@ def parse_lines(files: DataFrame, limit: int = HORIZON_HOURS) -> DataFrame:
         .withColumn("line_no", F.expr("index + 1"))
         # What follows a final line break is no line.
         .where(f"line <> '' OR (line_no < piece_count AND line_no <= {limit})")
-        .drop("content", "pieces", "piece_count", "index")
+        .drop("content", "addresses", "pieces", "piece_count", "index")
     )
     filled = F.expr("if(endswith(line, ';'), trim(TRAILING ';' FROM line), line)")
     parts = F.struct(

@@ -41,11 +41,8 @@ def denormalize(
 
 
 def snapshot(facts: DataFrame, dims: Dimensions, rules: Rules) -> DataFrame:
-    """The unexpired facts, denormalised. A limit counts only rows that have all their keys."""
-    rows = denormalize(current_rows(facts), dims, rules.english_fallback)
-    if rules.snapshot_limit is None:
-        return rows
-    return rows.orderBy(F.desc("id")).limit(rules.snapshot_limit)
+    """The unexpired facts, denormalised."""
+    return denormalize(current_rows(facts), dims, rules.english_fallback)
 
 
 def publishable(snapshot: DataFrame) -> DataFrame:
@@ -68,6 +65,16 @@ def upsert_hourly(mart: DataFrame, snapshot: DataFrame) -> DataFrame:
     return mark_available(last_per_key(rivals, HOUR_KEY, ["id"]).selectExpr(*FORECAST_HOUR))
 
 
+def flag_published_from(
+    mart: DataFrame, snapshot: DataFrame, ids: DataFrame, name: str
+) -> DataFrame:
+    """Add the column `name`: whether an hourly row shows a snapshot row with one of these ids."""
+    winners = publishable(snapshot).groupBy(*HOUR_KEY).agg(F.max("id").alias("id"))
+    flagged = winners.join(ids, "id", "semi").selectExpr(*HOUR_KEY, f"true AS {name}")
+    joined = mart.join(flagged, list(HOUR_KEY), "left")
+    return joined.select(*mart.columns, name).fillna(False, name)
+
+
 def upsert_daily(mart: DataFrame, days: DataFrame) -> DataFrame:
     """The daily mart with the given days in place of what it held. Nothing accumulates."""
     return upsert(mart, days, DAY_KEY)

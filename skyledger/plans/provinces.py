@@ -11,7 +11,6 @@ from skyledger.operators.joins import broadcast_if_small, lookup, same
 from skyledger.operators.matching import join_within_two_edits
 from skyledger.plans.cleaning import clean
 from skyledger.plans.dimensions import member_names
-from skyledger.plans.facts import expire_superseded
 from skyledger.rules import Rules
 from skyledger.session import materialize
 from skyledger.sources.inputs import Dimensions
@@ -59,19 +58,26 @@ def surviving_ids(provinces: DataFrame) -> DataFrame:
     )
 
 
-def move_facts(facts: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The facts under their surviving provinces, with one current version per merged slot."""
+def merged_members(survivors: DataFrame) -> DataFrame:
+    """The rows of `surviving_ids` whose group has more than one member."""
     moves = survivors.where("province_id <> surviving_id")
-    moved = lookup(facts, moves, same("province_id"))
-    moved = moved.withColumn("is_moved", F.isnotnull("surviving_id"))
-    moved = moved.withColumn("province_id", F.coalesce("surviving_id", "province_id"))
-    return expire_superseded(moved.drop("surviving_id"))
+    return moves.union(moves.select("surviving_id", "surviving_id").distinct())
 
 
-def merge_summary(facts: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Each province's survivor, the size of their group, and how many of its facts move."""
+def move_to_survivors(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The rows with the surviving id as their `province_id`, and whether each `is_moved`."""
+    survivor = F.coalesce("surviving_id", "province_id")
+    return (
+        lookup(rows, survivors, same("province_id"))
+        .withColumns({"is_moved": survivor != F.col("province_id"), "province_id": survivor})
+        .drop("surviving_id")
+    )
+
+
+def merge_summary(slots: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Each province's survivor, the size of their group, and how many `rows` of its slots move."""
     sizes = survivors.groupBy("surviving_id").agg(F.expr("count(*) AS group_size"))
-    owned = facts.where("province_id IS NOT NULL").groupBy("province_id").count()
+    owned = slots.groupBy("province_id").agg(F.expr("sum(rows) AS count"))
     sized = lookup(survivors, sizes, same("surviving_id"))
     return lookup(sized, owned, same("province_id")).selectExpr(
         "province_id",

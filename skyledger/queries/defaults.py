@@ -16,7 +16,7 @@ RULES = Rules(now=datetime(2024, 3, 7, 12))
 def after_stages(
     spark: SparkSession, data_dir: str, root: str | None, *stages: str, rules: Rules = RULES
 ) -> Warehouse:
-    """The warehouse once the given stages have been done."""
+    """The warehouse once the given stages have been done, as a run of their own."""
     warehouse = Warehouse(spark, data_dir, root)
-    advance(Run.open(warehouse, rules), stages)
+    advance(Run.open(warehouse, rules), stages, finish=True)
     return warehouse

@@ -1,15 +1,22 @@
 """Landing files and the feeds that own them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import feeds
 from skyledger.jobs.pipeline import advance
 from skyledger.jobs.run import Run
-from skyledger.plans import lines
+from skyledger.plans import lineage, lines
+from skyledger.plans.dimensions import max_id
+from skyledger.plans.feeds import in_folders
 from skyledger.queries.defaults import RULES
-from skyledger.sources.landing import write_landing
+from skyledger.sources.landing import ARCHIVE, read_landing, write_landing
 from skyledger.sources.warehouse import Warehouse
 
+# A database of a catalog that no session has, for rehearsing an outage of the marts.
+UNREACHABLE_DATABASE = "unreachable_catalog.marts"
+
 
 def extract_to_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -17,8 +24,11 @@ def extract_to_staging(
     """Restore the archived landing files to a folder, and return staging as reloaded from it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run = Run.open(warehouse, RULES, needs_files=False)
-    write_landing(warehouse.input("landing_files"), run.landing_folder)
-    advance(run, ["extract"])
+    folder = f"{warehouse.root}/restored/{run.name}"
+    write_landing(warehouse.input("landing_files"), folder, ARCHIVE)
+    # A restored file is known by its path in the archive, not by where its copy lies.
+    files = read_landing(spark, folder).drop("address")
+    advance(replace(run, files=files), ["extract"], finish=True)
     return warehouse.staging.read()
 
 
@@ -32,12 +42,37 @@ def landing_rejects(
     return stored.drop("line")
 
 
+def trace_landing_lines(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and return for every landing line whether a load publishes it, and if not, why."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    files = lines.csv_files(warehouse.input("landing_files"))
+    last_id, trace = max_id(warehouse.facts.read()), warehouse.table("line_trace", lineage.TRACE)
+    trace.replace(lineage.trace_lines(files, last_id, warehouse.dimensions(), RULES))
+    return trace.read()
+
+
+def crawl_due_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_root: str | None = None,
+) -> DataFrame:
+    """Crawl for each prepared feed into its own folder, extract from there, and return staging."""
+    warehouse, landing_root = _with_folders(spark, data_dir, warehouse_dir, landing_root)
+    feeds.crawl_due_feeds(warehouse, landing_root, RULES)
+    feeds.extract_due_feeds(warehouse, feeds.files_in_folders(warehouse, landing_root))
+    return feeds.feed_staging(warehouse).read()
+
+
 def extract_due_feeds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Extract the folder of every crawled feed, and return each feed's status and counts."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return feeds.extract_due_feeds(warehouse, warehouse.input("landing_files")).selectExpr(
+    files = in_folders(warehouse.input("landing_files"))
+    return feeds.extract_due_feeds(warehouse, files).selectExpr(
         "id AS config_id", "status", "file_count", "loaded_lines", "rejected_lines"
     )
 
@@ -47,13 +82,37 @@ def load_due_feeds(
 ) -> DataFrame:
     """Extract, clean and load the files of every crawled feed, and return all facts."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    feeds.extract_due_feeds(warehouse, warehouse.input("landing_files"))
+    feeds.extract_due_feeds(warehouse, in_folders(warehouse.input("landing_files")))
     feeds.load_extracted_feeds(warehouse, RULES)
     return warehouse.facts.read()
 
 
+def feed_failure_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_root: str | None = None,
+    mart_database: str | None = UNREACHABLE_DATABASE,
+) -> DataFrame:
+    """Run the due feeds while the marts are out of reach, and return each failure's alert."""
+    warehouse, landing_root = _with_folders(spark, data_dir, warehouse_dir, landing_root)
+    feeds.run_due_feeds(warehouse, landing_root, RULES, mart_database=mart_database)
+    shown = ("config_id", "activity_type", "error_detail", "link_id", "recipient")
+    return warehouse.alerts.read().where("reason = 'failed'").select(*shown).distinct()
+
+
 def unhealthy_feeds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store and return an alert for each feed that is switched off or stuck in a stage."""
     return feeds.report_unhealthy(Warehouse(spark, data_dir, warehouse_dir))
+
+
+def _with_folders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, landing_root: str | None
+) -> tuple[Warehouse, str]:
+    """The warehouse, and the root under which the due feeds' folders hold their archived files."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    landing_root = landing_root or f"{warehouse.root}/feed_folders"
+    feeds.restore_folders(warehouse, landing_root, warehouse.input("landing_files"))
+    return warehouse, landing_root

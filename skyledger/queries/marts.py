@@ -1,14 +1,20 @@
 """The snapshot and the two marts: publishing them and reporting on them."""
 
-from dataclasses import replace
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.jobs import publish
+from skyledger.jobs import publish, upkeep
+from skyledger.jobs.pipeline import FROM_STAGING, PUBLISHING, advance
+from skyledger.jobs.run import Run
 from skyledger.plans import marts, reports
 from skyledger.queries.defaults import RULES, after_stages
-from skyledger.schemas import HOUR_KEY
+from skyledger.schemas import DAY_KEY, HOUR_KEY, HOURLY_MART
+from skyledger.session import scratch_folder
 from skyledger.sources.inputs import read_dimensions, read_input, read_inputs
+from skyledger.sources.published import create_database
 from skyledger.sources.warehouse import Warehouse
 
 # Two days of hours for 63 provinces.
@@ -25,8 +31,8 @@ def build_snapshot(
 def newest_snapshot_rows(spark: SparkSession, data_dir: str, rows: int = NEWEST_ROWS) -> DataFrame:
     """The 3,024 most recently loaded current forecasts, with names in place of keys."""
     facts = read_input(spark, data_dir, "forecast_records")
-    rules = replace(RULES, snapshot_limit=rows)
-    return marts.snapshot(facts, read_dimensions(spark, data_dir), rules)
+    snapshot = marts.snapshot(facts, read_dimensions(spark, data_dir), RULES)
+    return snapshot.orderBy(F.desc("id")).limit(rows)
 
 
 def publish_hourly_mart(
@@ -43,15 +49,45 @@ def publish_daily_mart(
     return after_stages(spark, data_dir, warehouse_dir, "daily").daily_mart.read()
 
 
-def publish_newest_rows(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rows: int = NEWEST_ROWS
+def publish_to_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish only the 3,024 newest current forecasts to both marts, and return the daily mart.
+    """Publish to a catalog database before and after a load, and return what its readers see.
 
-    The limit may cut through a day, whose summary then covers only some of its hours.
+    That is each hour with its day's summary. Without a `database`, a new one is made.
     """
-    stages, rules = ("snapshot", "hourly", "daily"), replace(RULES, snapshot_limit=rows)
-    return after_stages(spark, data_dir, warehouse_dir, *stages, rules=rules).daily_mart.read()
+    if database is None:
+        database = f"marts_{uuid.uuid4().hex}"
+        create_database(spark, database, scratch_folder(spark))
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    for stages in (PUBLISHING, FROM_STAGING):
+        advance(Run.open(warehouse, RULES, mart_database=database), stages)
+
+    summary = {name: f"day_{name}" for name in ("temperature", "description", "accumulation")}
+    days = spark.table(f"{database}.daily_mart").select(*DAY_KEY, *summary)
+    return (
+        spark.table(f"{database}.hourly_mart")
+        .join(days.withColumnsRenamed(summary), list(DAY_KEY), "left")
+        .select(*HOURLY_MART, *summary.values())
+    )
+
+
+def retract_bad_captures(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Take back a day's captures, and return the hourly mart with the rows that were `restored`.
+
+    By default the day is the last capture date in the given hourly mart.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    day = day or warehouse.input("hourly_mart").agg(F.max("date_record")).first()[0]
+    upkeep.retract_captures(warehouse, day, RULES)
+    restored = upkeep.restored_facts(warehouse).read().where(F.col("retracted") == F.lit(day))
+    mart, snapshot = warehouse.hourly_mart.read(), warehouse.snapshot.read()
+    return marts.flag_published_from(mart, snapshot, restored, "restored")
 
 
 def refresh_touched_days(

@@ -49,7 +49,7 @@ def digit_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_to_landing(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write the landing files of all enabled links' crawls, and return their lines."""
+    """Write the landing files of the enabled links' new crawls, and return all landed lines."""
     return landed_lines(after_stages(spark, data_dir, warehouse_dir, "crawl"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,8 @@ def resume_after_stop(
         warehouse = Warehouse(spark, data_dir, root)
         run = Run.open(warehouse, RULES, files=warehouse.input("landing_files"), stop_after=stop)
         with suppress(RunStopped):
-            advance(run, FROM_FILES)
+            # The first run has overdue facts to expire and publish even if it finds no file.
+            advance(replace(run, needs_files=run.number > 1), FROM_FILES)
     return warehouse.facts.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries.defaults import RULES
 from skyledger.schemas import HOURLY_MART
-from skyledger.sources.landing import FILES_PER_BATCH, stream_landing, write_landing
+from skyledger.sources.landing import ARCHIVE, FILES_PER_BATCH, stream_landing, write_landing
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
 from skyledger.streaming.batches import catch_up
@@ -25,8 +25,8 @@ def stream_landing_folder(
 ) -> DataFrame:
     """Restore the archived landing files to a folder, follow it, and return the staged lines."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    folder = f"{warehouse.root}/landing/restored"
-    files = write_landing(warehouse.input("landing_files"), folder)
+    folder = f"{warehouse.root}/restored/stream"
+    files = write_landing(warehouse.input("landing_files"), folder, ARCHIVE)
     arrivals = stream_landing(spark, folder, min(files // batches + 1, FILES_PER_BATCH))
     catch_up(landing.keep_staged_lines(arrivals, warehouse))
     return landing.staged_lines(warehouse).read()

@@ -23,7 +23,6 @@ class Rules:
         longest_wind_match: resolve a wind by its longest contained name, not the lowest id.
         close_wind_gaps: fill wind gaps of any length from the province's other rows.
         english_fallback: publish a member's plain name while it has no local one.
-        snapshot_limit: publish only this many of the most recently loaded current forecasts.
         loaded_dates_only: publish only the forecast dates of the run's own batch, so that a run
             costs the same however long the history is.
         own_daily_description: describe each day by its own most frequent description, instead
@@ -38,6 +37,5 @@ class Rules:
     longest_wind_match: bool = False
     close_wind_gaps: bool = False
     english_fallback: bool = False
-    snapshot_limit: int | None = None
     loaded_dates_only: bool = False
     own_daily_description: bool = False

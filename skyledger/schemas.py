@@ -56,6 +56,7 @@ PAGES = {
     "html": "string",
 }
 LANDING_FILES = {"file_path": "string", "arrived_at": "timestamp_ntz", "content": "string"}
+CONSUMED_FILES = {"config_id": "bigint", "file_path": "string", "address": "string"}
 
 STAGING = {"id": "bigint", **_LINE_TEXTS}
 LOADED_LINES = {"file_path": "string", "line_no": "int", **_LINE_TEXTS}
@@ -154,6 +155,9 @@ ALERTS = {
     "status": "string",
     "recipient": "string",
     "reason": "string",
+    "activity_type": "string",
+    "error_detail": "string",
+    "link_id": "bigint",
 }
 AUDIT_EVENTS = {
     "activity_type": "string",

@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ACTIONS_AT_ONCE = 16
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +22,8 @@ _SETTINGS = {
     # Forecast text compresses twenty-fold and more, so even few bytes are worth sharing out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "256k",
+    # By default, each of up to 10,000 landing files or partitions is looked up in its own task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Runs and micro-batches repeat the same plans, so their generated code is worth sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -42,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skyledger-")
     if not context.getCheckpointDir():
@@ -50,6 +55,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def require_shared(spark: SparkSession, address: str) -> None:
+    """Refuse a full address that would mean another disk on each machine of a cluster.
+
+    A local path is taken only inside the folders that the cluster itself names as shared.
+    """
+    if address.startswith("file:") and not _is_single_machine(spark):
+        settings = (SHARED_FOLDER_SETTING, "spark.sql.warehouse.dir")
+        shared = [urlparse(spark.conf.get(name, None) or "none:") for name in settings]
+        path = PurePosixPath(urlparse(address).path)
+        if not any(own.scheme in ("", "file") and path.is_relative_to(own.path) for own in shared):
+            raise ValueError(f"{address} is local to one machine; name a folder that all share")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/skyledger-{uuid.uuid4().hex}"
@@ -89,6 +107,10 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All actions end before a failure is raised, so a retry never races with a leftover write.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

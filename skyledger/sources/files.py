@@ -1,10 +1,16 @@
 """Small file operations on whichever file system the Spark session is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as a glob that matches only itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -30,10 +36,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last in order of the names that match a glob, without fetching the others."""
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full addresses of the entries that match a relative pattern."""
+        return [entry.getPath().toString() for entry in self._matches(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry matches a relative pattern, without fetching those that do."""
+        return len(self._matches(pattern)) > 0
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -60,5 +72,9 @@ class Folder:
         if not self._system.rename(self._child(old), target):
             raise OSError(f"could not rename {old} to {target.toString()}")
 
+    def _matches(self, pattern: str):
+        whole = self._new_path(f"{literal_path(self.address())}/{pattern}")
+        return self._system.globStatus(whole) or []
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -1,72 +1,126 @@
 """Landing folders: one small UTF-8 `.csv` file per location and crawl.
 
-Names are percent-encoded on disk, so that any heading makes a safe name within the folder. One
-that is still unusable is stored under its digest and listed in the table `true-names`.
+Other programs put plain files directly into a folder. Spark's writers cannot name a file, so each
+file written here gets a folder that does, the same on every file system:
+
+    <folder>/delivery=<name>/<attempt>/shard=<n>/name=<percent-encoded file name>/part-*.txt
+
+A later delivery appends to a file by adding another such *part* under the same name. Shards let
+tasks commit and list many files at a time. Two signs can stand before a name: `~` if the last line
+break is only the writer's, and `!` before the digest of a name that is too long for a folder and
+stands in the first line instead.
 """
 
-import os
+import hashlib
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize, shuffle_tasks, together
-from skyledger.sources.files import Folder
+from skyledger.schemas import LANDING_FILES, ddl, widen
+from skyledger.session import materialize, require_shared, shuffle_tasks
+from skyledger.sources.files import Folder, literal_path
 
 FILES_PER_BATCH = 100_000
-
-_TRUE_NAMES = "true-names"
-_PARTS = "parts"
-# File systems limit a name's length, and Spark skips names that start with a dot or underscore.
-_USABLE_NAME = r"^[^._].{0,139}\z"
-_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,part-*.txt}"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def write_landing(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
-    """Write each `file_path` as one file that holds its rows' `content`, joined in `order`.
-
-    Files are streamed out of a sort, so none has to fit in memory. A folder takes one set of
-    files, and writing that set again changes nothing. Returns the number of files.
+# The delivery that restores archived files. It sorts before those of runs and feeds.
+ARCHIVE = "archive"
+
+_FILES_PER_SHARD = 1_000
+_SHARDS_PER_LISTING = FILES_PER_BATCH // _FILES_PER_SHARD
+# Given more than 32 folders, Spark lists each in a task of its own.
+_MIN_SHARDS = 40
+_LONGEST_NAME = 140
+_COMPLETE = "complete"
+_PART = "^delivery=([^/]+)/[^/]+/shard=[0-9]+/name=(~?)(!?)([^/]+)/part-[^/]+$"
+_WHOLE_FILES = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
+
+def write_landing(pieces: DataFrame, folder: str, delivery: str, order: Sequence[str] = ()) -> int:
+    """Append to each `file_path` its rows' `content` in `order`, and return the number of files.
+
+    All pieces but a file's last end in a line break. Files are streamed out of a sort, so none has
+    to fit in memory. Writing a delivery again only adds the shards that a failure left out.
     """
     spark = pieces.sparkSession
-    target = Folder(spark, folder)
-    target.create()
-    # Creating files costs more than their bytes suggest, so the tasks are not merged by size.
-    texts = (
-        pieces.repartition(shuffle_tasks(spark), "file_path")
-        .withColumn("name", _stored_name())
-        .sortWithinPartitions("name", *order)
-        .select("name", "content")
-    )
-    write = _write_mounted if target.address().startswith("file:") else _write_partitioned
-    files, _ = together(spark, lambda: _list_names(pieces, folder), lambda: write(texts, target))
-    return files
-
-
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's own non-empty `.csv` files, as `file_path, arrived_at, content`."""
-    return _as_landing_files(spark.read.load(folder, "binaryFile", **_LISTING), folder)
+    target = Folder(spark, f"{folder}/delivery={delivery}")
+    require_shared(spark, target.address())
+    if _COMPLETE not in target.names():
+        files = pieces.select("file_path").distinct().count()
+        shard = F.pmod(F.xxhash64("name"), F.lit(max(files // _FILES_PER_SHARD, _MIN_SHARDS)))
+        written = [int(path.rpartition("=")[2]) for path in target.glob("*/shard=*")]
+        texts = (
+            _stored_texts(pieces.select("file_path", "content", *order))
+            .withColumn("shard", shard)
+            .where(~F.col("shard").isin(written))
+            .repartition(shuffle_tasks(spark), "shard")
+            .sortWithinPartitions("shard", "name", F.desc("is_title"), *order)
+            .select("shard", "name", "content")
+        )
+        texts.write.partitionBy("shard", "name").text(f"{target.address()}/{uuid.uuid4().hex}")
+        target.publish_text(_COMPLETE, str(files))
+    return int(target.read_text(_COMPLETE))
+
+
+def deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's complete deliveries, in the order in which they append."""
+    marks = Folder(spark, folder).glob(f"delivery=*/{_COMPLETE}")
+    return sorted(mark.split("/")[-2].removeprefix("delivery=") for mark in marks)
+
+
+def read_landing(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The parts of a folder's own `.csv` files, from all its deliveries or `only` the named ones.
+
+    A part has `file_path` (the file's name), `arrived_at`, `content`, its `delivery` (empty for a
+    plain file) and its full `address`. Deliveries are listed a bounded group of shards at a time.
+    """
+    home, groups = Folder(spark, folder), []
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if home.has_match("*.csv"):
+        groups.append(reader.load(literal_path(folder), pathGlobFilter="*.csv"))
+    names = deliveries(spark, folder) if only is None else only
+    shards = [path for name in names for path in home.glob(f"delivery={name}/*/shard=*")]
+    for start in range(0, len(shards), _SHARDS_PER_LISTING):
+        if start:
+            groups[-1] = pack(groups[-1])
+        paths = list(map(literal_path, shards[start : start + _SHARDS_PER_LISTING]))
+        groups.append(reader.load(paths, pathGlobFilter="part-*"))
+    nothing = widen(spark.range(0).select(), _WHOLE_FILES)
+    return _as_parts(reduce(DataFrame.unionByName, groups or [nothing]), home)
 
 
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The same files as a stream. Its checkpoint, not deletion, makes each count once.
+    """A stream of `file_path, arrived_at, content`. Its checkpoint makes each part count once."""
+    reader = spark.readStream.options(
+        recursiveFileLookup=True,
+        pathGlobFilter="{*.csv,part-*.txt}",
+        maxFilesPerTrigger=files_per_batch,
+        # By default Spark skips a file that is dated a week before the newest one.
+        maxFileAge="36500d",
+    )
+    listed = reader.load(literal_path(folder), "binaryFile", ddl(_WHOLE_FILES))
+    return _as_parts(listed, Folder(spark, folder)).select(*LANDING_FILES)
 
-    Spark would look up every file of a batch in a task of its own, so a session that sets no
-    limit on listing tasks is given one.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    # By default Spark skips a file that is dated a week before the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_landing_files(reader.load(folder, "binaryFile", _WHOLE_FILES, **_LISTING), folder)
+
+def feed_folder(root: str, download_path: str) -> str:
+    """A feed's folder. Odd names are escaped, so that it lies under `root` whatever they say."""
+
+    def safe(name: str) -> str:
+        escaped = re.sub("^[._]", lambda sign: f"%{ord(sign[0]):X}", quote(name, safe="")) or "%"
+        is_too_long = len(escaped) > _LONGEST_NAME
+        return hashlib.sha256(name.encode()).hexdigest() if is_too_long else escaped
+
+    return "/".join([root.rstrip("/"), *map(safe, download_path.split("/"))])
 
 
 def pack(files: DataFrame) -> DataFrame:
@@ -74,68 +128,45 @@ def pack(files: DataFrame) -> DataFrame:
     return materialize(files.hint("rebalance"))
 
 
-def _encoded_name() -> Column:
-    return F.replace(F.url_encode("file_path"), F.lit("+"), F.lit(" "))
-
-
-def _stored_name() -> Column:
-    digest = F.expr("sha2(file_path, 256) || if(endswith(file_path, '.csv'), '.csv', '')")
-    return F.when(_encoded_name().rlike(_USABLE_NAME), _encoded_name()).otherwise(digest)
-
-
-def _list_names(pieces: DataFrame, folder: str) -> int:
-    """Record the names that are stored as digests, and count all names."""
-    names = pieces.select("file_path").distinct()
-    is_digest = ~_encoded_name().rlike(_USABLE_NAME)
-    files, digests = names.agg(F.count("*"), F.count_if(is_digest)).first()
-    if digests:
-        listed = names.where(is_digest).withColumn("name", _stored_name())
-        listed.write.parquet(f"{folder}/{_TRUE_NAMES}", mode="append")
-    return files
-
-
-def _write_partitioned(texts: DataFrame, target: Folder) -> None:
-    """Spark's own writer reaches any file system, but gives every file a folder of its own."""
-    if _PARTS not in target.names():
-        draft = f"_{uuid.uuid4().hex}"
-        # The writer itself ends every row with a line break.
-        lines = F.regexp_replace("content", r"\n\z", "")
-        rows = texts.where("content <> ''").withColumn("content", lines)
-        rows.write.partitionBy("name").text(f"{target.address()}/{draft}")
-        target.rename(draft, _PARTS)
-
-
-def _write_mounted(texts: DataFrame, target: Folder) -> None:
-    """On a mounted file system the tasks create plain files, which is many times faster."""
-    folder = target.address().removeprefix("file:")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, pieces in groupby(rows, key=itemgetter(0)):
-            # A file appears whole or not at all, so a retried task can skip those that are there.
-            if not os.path.exists(f"{folder}/{name}"):
-                with open(f"{folder}/_{uuid.uuid4().hex}", "xb") as draft:
-                    draft.writelines(text.encode() for _, text in pieces)
-                os.rename(draft.name, f"{folder}/{name}")
-        yield from ()
-
-    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _as_landing_files(listed: DataFrame, folder: str) -> DataFrame:
-    spark = listed.sparkSession
-    inside = F.substr("path", F.lit(len(Folder(spark, folder).address().rstrip("/")) + 2))
-    partition = F.url_decode(F.regexp_extract(inside, f"^{_PARTS}/name=([^/]+)/", 1))
-    files = listed.select(
-        F.when(inside.contains("/"), partition).otherwise(inside).alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    ).where("endswith(name, '.csv')")
-
-    # Other programs need not encode their names; one that does not decode stays as it is.
-    names = ["try_url_decode(replace(name, '+', '%2B'))", "name"]
-    if Folder(spark, f"{folder}/{_TRUE_NAMES}").exists():
-        reader = spark.read.schema("name string, file_path string")
-        files = files.join(reader.parquet(f"{folder}/{_TRUE_NAMES}").distinct(), "name", "left")
-        names.insert(0, "file_path")
-    return files.selectExpr(f"coalesce({', '.join(names)}) AS file_path", "arrived_at", "content")
+def _stored_texts(pieces: DataFrame) -> DataFrame:
+    """The rows to write under each stored `name`. The writer ends each with a line break."""
+    encoded = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit(" "))
+    fits = F.length(encoded).between(1, _LONGEST_NAME)
+    is_closed = F.col("content").endswith("\n")
+    name = F.concat(
+        F.when(is_closed, "").otherwise("~"),
+        F.when(fits, encoded).otherwise(F.concat(F.lit("!"), F.sha2("file_path", 256))),
+    )
+    named = pieces.withColumn("name", name)
+    titles = named.where(~fits).select("name", encoded.alias("content")).distinct()
+    length = F.length("content") - is_closed.cast("int")
+    bodies = named.withColumn("content", F.left("content", length))
+    return bodies.unionByName(titles.withColumn("is_title", F.lit(True)), allowMissingColumns=True)
+
+
+def _as_parts(listed: DataFrame, home: Folder) -> DataFrame:
+    inside = F.substr("path", F.lit(len(home.address().rstrip("/")) + 2))
+    delivery, is_open, has_title, name = (F.regexp_extract(inside, _PART, n) for n in (1, 2, 3, 4))
+    text = F.col("text")
+    title = F.when(has_title != "", F.substring_index(text, "\n", 1))
+    start = F.coalesce(F.length(title) + 2, F.lit(1))
+    end = F.length(text) - F.length(is_open)
+    # Spark escapes the percent signs of a folder's name once more.
+    own_name = F.coalesce(title, F.try_url_decode(name))
+    stored_name = F.when(inside.contains("/"), own_name).otherwise(inside)
+    return (
+        listed.withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
+        .select(
+            _decoded(stored_name).alias("file_path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+            F.substring(text, start, end - start + 1).alias("content"),
+            delivery.alias("delivery"),
+            F.col("path").alias("address"),
+        )
+        .where("endswith(file_path, '.csv')")
+    )
+
+
+def _decoded(name: Column) -> Column:
+    """Other programs need not encode their names; one that does not decode stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

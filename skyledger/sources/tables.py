@@ -8,7 +8,8 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Schema, conform, ddl, widen
+from skyledger.session import shuffle_tasks
 from skyledger.sources.files import Folder
 
 # The name that Spark gives the partition of null values.
@@ -42,6 +44,8 @@ class Table:
     the rows that the table holds until it is first written; that write stores its own copy.
     `cut_by` names a column along which a crowded partition is cut into tasks of equally many
     rows. Without it, partitions are cut by their bytes, which undercounts near-identical rows.
+    Finding the cuts takes an extra pass, unless a writer gives the `sizes` of the partitions.
+    `pushdown` turns partition names into a looser condition that a scan of the seed can use.
 
     Every update takes keyword `notes`, which are stored in the same step as the rows and kept
     until a later update changes them. A note given as an aggregate column is measured over the
@@ -54,13 +58,21 @@ class Table:
     partition: str | None = None
     seed: Callable[[], DataFrame] | None = None
     cut_by: str | None = None
+    sizes: Mapping[str, int] | None = None
+    pushdown: Callable[[Collection[str]], Column] | None = None
 
     def manifest(self) -> Manifest:
         """The newest version; version 0 if the table was never written."""
-        newest = self._manifests.last_name("*.json")
-        if not newest:
+        # Versions are consecutive, so a few probes find the last without listing them all.
+        version, step = 0, 1
+        while step:
+            if self._manifests.holds(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if not version:
             return Manifest(0, {}, {})
-        return Manifest(**json.loads(self._manifests.read_text(newest)))
+        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
 
     def version(self) -> int:
         """How many updates the table has had."""
@@ -75,13 +87,25 @@ class Table:
         version, folders, _ = self.manifest()
         if not version and self.seed:
             rows = widen(self.seed(), self.schema)
-            return rows if partitions is None else rows.where(self._part().isin(*partitions))
+            if partitions is None:
+                return rows
+            rows = rows.where(self.pushdown(partitions)) if self.pushdown else rows
+            return rows.where(self._part().isin(*partitions))
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         paths = [f"{self.path}/{folders[name]}" for name in sorted(wanted)]
         if not paths:
             return widen(self.spark.range(0).select(), self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
+    def read_without(self, batch: str) -> DataFrame:
+        """The rows of every appended batch but the one named."""
+        others = self.manifest().folders.keys() - {batch}
+        return self.read(others) if others else self.read(others).limit(0)
+
+    def sizes_of(self, rows: DataFrame, weight: str = "1") -> Counter:
+        """How many `rows` fall in each partition, if each stands for `weight` (in SQL) of them."""
+        return Counter(dict(rows.groupBy(self._part()).agg(F.expr(f"sum({weight})")).collect()))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that `rows` fall in."""
         return {name for (name,) in rows.select(self._part()).distinct().collect()}
@@ -102,10 +126,12 @@ class Table:
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(strays)}")
         self._commit(base, kept | written, notes)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], affected: DataFrame) -> None:
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], affected: DataFrame, **notes
+    ) -> None:
         """Pass the stored rows through `change`, in the partitions of the `affected` rows only."""
         partitions = self.partitions_of(affected) if self.version() else None
-        self.replace(change(self.read(partitions)), partitions)
+        self.replace(change(self.read(partitions)), partitions, **notes)
 
     def append(self, rows: DataFrame, batch: str | None = None, /, **notes) -> DataFrame:
         """Add `rows` as the partition `batch` and return them as stored.
@@ -153,10 +179,23 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that a small partition gets few files and a large one many tasks."""
-        if self.cut_by:
+        if not self.cut_by:
+            return rows.hint("rebalance", _PART)
+        if self.sizes is None:
             return rows.repartitionByRange(_PART, self.cut_by)
-        return rows.hint("rebalance", _PART)
+        share = sum(self.sizes.values()) // shuffle_tasks(self.spark) + 1
+        cuts = F.lit(1)
+        if crowded := {name: size for name, size in self.sizes.items() if size > share}:
+            cases = (f"WHEN '{name}' THEN {2 * size // share}" for name, size in crowded.items())
+            name = f"coalesce(string({_PART}), '{NULL_PARTITION}')"
+            cuts = F.expr(f"CASE {name} {' '.join(cases)} ELSE 1 END")
+        salted = rows.withColumn("_cut", F.pmod(F.xxhash64(self.cut_by), cuts))
+        return salted.hint("rebalance", _PART, "_cut")
 
     def _commit(self, base: Manifest, folders: dict[str, str], notes: dict) -> None:
         new = Manifest(base.version + 1, folders, base.notes | notes)
-        self._manifests.publish_text(f"{new.version:010d}.json", json.dumps(new._asdict()))
+        self._manifests.publish_text(_manifest_name(new.version), json.dumps(new._asdict()))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,18 +1,23 @@
 """A folder of stored tables."""
 
-from functools import partial
+from collections.abc import Collection
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.schemas import Schema
 from skyledger.session import scratch_folder
+from skyledger.sources.files import Folder
 from skyledger.sources.inputs import Dimensions, read_input
 from skyledger.sources.tables import Table
 
 # One partition per forecast date. Date keys are not checked on loading, so they wrap around
 # after eleven years' worth, which bounds the number of partitions whatever the data holds.
-BY_DATE_KEY = "pmod(date_forecast, 4096)"
+_DATE_KEYS = 4096
+BY_DATE_KEY = f"pmod(date_forecast, {_DATE_KEYS})"
+_MOST_BUCKETS = 256
 
 
 class Warehouse:
@@ -30,11 +35,13 @@ class Warehouse:
         self.links = self._seeded("data_link", schemas.LINKS)
         self.staging = self._seeded("records_staging", schemas.TRACED_STAGING)
         self.descriptions = self._seeded("description_dim", schemas.NAMED_DIMENSION)
-        self.facts = self._seeded("forecast_records", schemas.FACTS, BY_DATE_KEY, cut_by="id")
+        self.facts = self._seeded(
+            "forecast_records", schemas.FACTS, BY_DATE_KEY, cut_by="id", pushdown=_may_be_on_dates
+        )
         self.hourly_mart = self._seeded("hourly_mart", schemas.HOURLY_MART, "date_forecast")
         self.daily_mart = self._seeded("daily_mart", schemas.DAILY_MART, "date_forecast")
 
-        self.consumed_files = self.table("consumed_files", {"file_path": "string"})
+        self.consumed_files = self.table("consumed_files", schemas.CONSUMED_FILES)
         self.cleaned = self.table("cleaned_staging", schemas.CLEANED)
         self.snapshot = self.table("snapshot", schemas.SNAPSHOT)
         self.rejected_cards = self.table("rejected_cards", schemas.REJECTED_CARDS)
@@ -60,5 +67,28 @@ class Warehouse:
         """The stored table of that name, for a job that keeps one of its own."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition, **options)
 
+    def bucketed_table(self, name: str, schema: Schema, day: str, key: str, **options) -> Table:
+        """A table with a partition per `day` and hash bucket of `key`, both in SQL.
+
+        An update of a few keys then rewrites only their buckets, not their whole days.
+        """
+        partition = f"concat({day}, '_', pmod(hash({key}), {self._buckets}))"
+        return self.table(name, schema, partition, **options)
+
+    @cached_property
+    def _buckets(self) -> int:
+        """Chosen by the size of the cluster that first needs it, and then kept for good."""
+        home = Folder(self.spark, self.root)
+        if not home.holds("buckets"):
+            cores = self.spark.sparkContext.defaultParallelism
+            home.publish_text("buckets", str(min(max(cores // 4, 2), _MOST_BUCKETS)))
+        return int(home.read_text("buckets"))
+
     def _seeded(self, name: str, schema: Schema, partition: str | None = None, **options) -> Table:
         return self.table(name, schema, partition, seed=partial(self.input, name), **options)
+
+
+def _may_be_on_dates(partitions: Collection[str]) -> Column:
+    key = F.col("date_forecast")
+    named = key.isin([int(name) for name in partitions if name.isdigit()])
+    return named | key.isNull() | (key < 0) | (key >= _DATE_KEYS)

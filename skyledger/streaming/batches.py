@@ -1,15 +1,17 @@
 """Applying the micro-batches of a stream to stored tables, each exactly once.
 
 Captures can arrive days late and none may be dropped, so there is no watermark by which Spark's
-state store could forget anything. State is kept in tables partitioned by date instead, where old
-dates cost nothing until a late row touches them.
+state store could forget anything. State is kept in tables instead, partitioned by date and by a
+hash bucket of the key. A batch reads and rewrites only the buckets that its rows fall in.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.sources.files import Folder
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -27,6 +29,25 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def take_one_batch(writer: DataStreamWriter) -> None:
+    """Process the next batch, if there is one, within the stream's limits, then stop."""
+    query = writer.trigger(processingTime="36500 days").start()
+    try:
+        while not query.awaitTermination(0.02):
+            if query.status["message"].startswith("Waiting for"):
+                break
+    finally:
+        query.stop()
+
+
+def batch_time(warehouse: Warehouse, name: str, clock: Callable[[], datetime]) -> datetime:
+    """The time at which the named batch was first taken up. A replay gets the same."""
+    times = Folder(warehouse.spark, f"{warehouse.root}/batch_times")
+    if not times.holds(name):
+        times.publish_text(name, clock().isoformat())
+    return datetime.fromisoformat(times.read_text(name))
+
+
 def fold(
     state: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int
 ) -> set[str]:

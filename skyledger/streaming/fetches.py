@@ -13,6 +13,8 @@ from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import fold, for_each_batch
 
+_BY_HOUR = ("date(hour_start)", "hour_start")
+
 
 def crawl_progress(warehouse: Warehouse) -> DataFrame:
     """Each crawl's two pages so far, and whether they cover the whole horizon."""
@@ -63,7 +65,7 @@ def fetch_health(warehouse: Warehouse) -> Table:
     """Requests, failures and failing links per hour and page."""
     counts = dict.fromkeys(["requests", "failures", "timeouts", "failing_links"], "bigint")
     schema = {"hour_start": "timestamp_ntz", "page_day": "int", **counts}
-    return warehouse.table("fetch_health", schema, "date(hour_start)")
+    return warehouse.bucketed_table("fetch_health", schema, *_BY_HOUR)
 
 
 def keep_fetch_health(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -79,18 +81,18 @@ def keep_fetch_health(pages: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         F.expr(f"NOT ({IS_GOOD_PAGE}) AS failed"),
         F.expr("http_status IS NULL AS timed_out"),
     )
-    seen = warehouse.table("seen_requests", dict(outcomes.dtypes), "date(hour_start)")
+    seen = warehouse.bucketed_table("seen_requests", dict(outcomes.dtypes), *_BY_HOUR)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        dates = fold(seen, rows, lambda requests: requests.distinct(), batch)
-        hours = seen.read(dates).groupBy("hour_start", "page_day")
+        touched = fold(seen, rows, lambda requests: requests.distinct(), batch)
+        hours = seen.read(touched).groupBy("hour_start", "page_day")
         counts = hours.agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(failed) AS failures"),
             F.expr("count_if(timed_out) AS timeouts"),
             F.expr("count(DISTINCT if(failed, link_id, NULL)) AS failing_links"),
         )
-        fetch_health(warehouse).replace(counts, dates)
+        fetch_health(warehouse).replace(counts, touched)
 
     return for_each_batch(outcomes, warehouse, "fetch_health", apply)
 
@@ -104,4 +106,4 @@ def _crawl_pages(warehouse: Warehouse) -> Table:
         "day2_fetch_id": "bigint",
         "day2_cards": "int",
     }
-    return warehouse.table("crawl_pages", schema, "date(fetched_at)")
+    return warehouse.bucketed_table("crawl_pages", schema, "date(fetched_at)", "link_id")

@@ -1,6 +1,8 @@
 """Tables kept up to date from a stream of landing files (`file_path, arrived_at, content`)."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from skyledger.sources.inputs import Dimensions
 from skyledger.sources.landing import pack
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import BY_DATE_KEY, Warehouse
-from skyledger.streaming.batches import fold, for_each_batch
+from skyledger.streaming.batches import batch_time, fold, for_each_batch
 
 # Stored with every row, so that the last arrival wins in whichever order files are delivered.
 _ARRIVAL = {"arrived_at": "timestamp_ntz", "file_path": "string", "line_no": "int"}
@@ -43,29 +45,39 @@ def keep_staged_lines(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 def live_facts(warehouse: Warehouse) -> Table:
     """The fact history of the streamed files."""
-    return warehouse.table("live_forecast_records", FACTS | _ARRIVAL, BY_DATE_KEY, cut_by="id")
+    return warehouse.bucketed_table(
+        "live_forecast_records", FACTS | _ARRIVAL, BY_DATE_KEY, "province_id", cut_by="id"
+    )
 
 
 def live_hourly_mart(warehouse: Warehouse) -> Table:
     """Each hour's last publishable forecast among the streamed files."""
-    return warehouse.table("live_hourly_mart", HOURLY_MART | _ARRIVAL, "date_forecast")
+    schema = HOURLY_MART | _ARRIVAL
+    return warehouse.bucketed_table("live_hourly_mart", schema, "date_forecast", "province")
 
 
 def live_daily_mart(warehouse: Warehouse) -> Table:
     """`live_hourly_mart` summarised per province and day."""
-    return warehouse.table("live_daily_mart", DAILY_MART, "date_forecast")
+    return warehouse.bucketed_table("live_daily_mart", DAILY_MART, "date_forecast", "province")
 
 
-def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStreamWriter:
+def keep_marts(
+    files: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules,
+    clock: Callable[[], datetime] | None = None,
+) -> DataStreamWriter:
     """Maintain the live facts and both live marts.
 
     Each file is cleaned as a staging table of its own, so the marts do not depend on which files
-    happen to share a batch.
+    happen to share a batch. With a `clock`, each batch reads it in place of `rules.now`.
     """
-    rules = replace(rules, fill_scope=("file_path", *rules.fill_scope))
+    by_file = replace(rules, fill_scope=("file_path", *rules.fill_scope))
+    history = live_facts(warehouse)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         arrived, name = pack(arrived), f"marts-{batch}"
+        rules = replace(by_file, now=batch_time(warehouse, name, clock)) if clock else by_file
         staging = lines.staging_rows(arrived).rows
         bad_lines = lines.rejected_lines(lines.parse_lines(arrived))
         together(
@@ -82,7 +94,7 @@ def keep_marts(files: DataFrame, warehouse: Warehouse, rules: Rules) -> DataStre
         )
         together(
             warehouse.spark,
-            lambda: _load(live_facts(warehouse), cleaned, batch),
+            lambda: _load(history, cleaned, batch),
             lambda: _publish(warehouse, cleaned, dims, rules, batch),
         )
 
@@ -115,5 +127,5 @@ def _publish(
     hourly, order = live_hourly_mart(warehouse), list(_ARRIVAL)
     rows = marts.publishable(marts.denormalize(cleaned, dims, rules.english_fallback, order))
     changes = conform(marts.mark_available(rows), hourly.schema)
-    dates = fold(hourly, changes, lambda rivals: last_per_key(rivals, HOUR_KEY, order), batch)
-    live_daily_mart(warehouse).replace(marts.summarise_days(hourly.read(dates), order), dates)
+    touched = fold(hourly, changes, lambda rivals: last_per_key(rivals, HOUR_KEY, order), batch)
+    live_daily_mart(warehouse).replace(marts.summarise_days(hourly.read(touched), order), touched)

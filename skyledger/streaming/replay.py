@@ -1,18 +1,18 @@
 """Backfilling a streaming job from a stored table."""
 
+import math
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import input_path
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import catch_up
+from skyledger.streaming.batches import catch_up, take_one_batch
 
-# The column by which the rows of each streamable input table arrived.
-_ARRIVAL = {"landing_files": "arrived_at", "fetched_pages": "fetch_id", "forecast_records": "id"}
+BATCH_BYTES = 64 << 30
 
 
 def replay(
@@ -20,41 +20,44 @@ def replay(
     table: str,
     job: Callable[..., DataStreamWriter],
     columns: Sequence[str] = ("*",),
-    batches: int = 3,
+    min_batches: int = 3,
+    batch_bytes: int = BATCH_BYTES,
     **options,
 ) -> None:
-    """Feed the `columns` of an input table to a streaming job with its `options`, in batches.
+    """Feed the `columns` of an input table to a streaming job with its `options`.
 
-    A table of enough files is streamed where it lies. Any other is first cut into deliveries by
-    arrival, and the job is started from its checkpoint for each, as it would be on a schedule.
-    Either way, a replay that was interrupted goes on where it stopped.
+    Whether the table is one file, many, or partitioned, a batch reads at most `batch_bytes` and
+    about one part in `min_batches` of it. The job is stopped after its first batch and started
+    again from its checkpoint, so a job that could not resume fails early and not days into a
+    backfill. A replay that was interrupted goes on where it stopped.
     """
-    spark, rows = warehouse.spark, warehouse.input(table).select(*columns)
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    if files_per_batch := len(rows.inputFiles()) // batches:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        catch_up(job(reader.parquet(input_path(warehouse.data_dir, table)), warehouse, **options))
-        return
-
-    root = f"{warehouse.root}/replay/{job.__name__}"
-    folder, pending = Folder(spark, root), Folder(spark, f"{root}/pending")
-    if not pending.exists():
-        draft = f"draft-{len(folder.names())}"
-        deliveries = _with_delivery(rows, _ARRIVAL[table], batches)
-        deliveries.write.parquet(f"{root}/{draft}", partitionBy="delivery")
-        Folder(spark, f"{root}/arrived").create()
-        folder.rename(draft, "pending")
-    writer, left = job(reader.parquet(f"{root}/arrived"), warehouse, **options), pending.names()
-    for delivery in left:
-        folder.rename(f"pending/{delivery}", f"arrived/{delivery}")
-        catch_up(writer)
-    if not left:
-        catch_up(writer)
-
-
-def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    ends = rows.select(F.percentile_approx(arrival, shares, 100)).scalar()
-    return rows.withColumn(
-        "delivery", sum((F.col(arrival) > ends[step]).cast("int") for step in range(deliveries))
-    )
+    spark, rows = warehouse.spark, warehouse.input(table)
+    source = input_path(warehouse.data_dir, table)
+    total, largest = _file_sizes(spark, source)
+    limit = max(min(math.ceil(total / min_batches), batch_bytes), 1)
+    if largest > limit:
+        folder = Folder(spark, f"{warehouse.root}/replay/{job.__name__}")
+        source = _in_smaller_files(rows.select(*columns), folder, math.ceil(total / limit))
+        limit = min(math.ceil(_file_sizes(spark, source)[0] / min_batches), batch_bytes)
+
+    reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", limit)
+    # By default, a restarted stream skips files that are dated a week before the newest one.
+    stream = reader.option("maxFileAge", "36500d").parquet(source).select(*columns)
+    writer = job(stream, warehouse, **options)
+    take_one_batch(writer)
+    catch_up(writer)
+
+
+def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of all files of a table, and of its largest."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
+
+
+def _in_smaller_files(rows: DataFrame, folder: Folder, files: int) -> str:
+    """The path of a copy in at least so many files, since a stream cannot split one. Made once."""
+    if "copy" not in folder.names():
+        path = f"{folder.address()}/{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(path)
+        folder.publish_text("copy", path)
+    return folder.read_text("copy")

@@ -25,7 +25,7 @@ REVISION_ALERT_INPUT = ("id", *SLOT, "temperature")
 def current_forecasts(warehouse: Warehouse) -> Table:
     """The newest version of every slot, and how many versions it has had."""
     schema = {**_fact_columns(*SLOT, "id"), "versions": "bigint", **_fact_columns(*_SHOWN)}
-    return warehouse.table("current_forecasts", schema, BY_DATE_KEY)
+    return warehouse.bucketed_table("current_forecasts", schema, BY_DATE_KEY, "province_id")
 
 
 def keep_current_forecasts(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -51,30 +51,30 @@ def daily_summaries(warehouse: Warehouse) -> Table:
         **dict.fromkeys(DAILY_MEANS, "double"),
         "accumulation": "decimal(20,2)",
     }
-    return warehouse.table("daily_summaries", schema, "date_forecast")
+    return warehouse.bucketed_table("daily_summaries", schema, "date_forecast", "province_id")
 
 
 def keep_daily_summaries(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain `daily_summaries`.
 
     A new version takes back what its predecessor contributed, so the counted hours are kept and
-    the touched dates are summarised from them again.
+    the touched buckets are summarised from them again.
     """
     schema = _fact_columns(*SLOT, "id", *_SUMMARISED) | {"date_forecast": "date"}
-    counted = warehouse.table("counted_hours", schema, "date_forecast")
+    counted = warehouse.bucketed_table("counted_hours", schema, "date_forecast", "province_id")
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SLOT).agg(*_newest(_SUMMARISED))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        dates = fold(counted, rows, combine, batch)
-        days = counted.read(dates).groupBy("province_id", "date_forecast")
+        touched = fold(counted, rows, combine, batch)
+        days = counted.read(touched).groupBy("province_id", "date_forecast")
         summaries = days.agg(
             F.expr("count(*) AS hours"),
             F.expr("sum(accumulation) AS accumulation"),
             *(F.expr(f"avg({name}) AS {name}") for name in DAILY_MEANS),
         )
-        daily_summaries(warehouse).replace(summaries, dates)
+        daily_summaries(warehouse).replace(summaries, touched)
 
     dated = with_forecast_date(versions.where(HAS_SLOT), warehouse.input("date_dim"))
     changes = conform(dated.withColumn("date_forecast", F.col("forecast_date")), schema)
@@ -84,7 +84,7 @@ def keep_daily_summaries(versions: DataFrame, warehouse: Warehouse) -> DataStrea
 def revision_alerts(warehouse: Warehouse) -> Table:
     """The slots whose temperature is now far from their first forecast."""
     schema = _fact_columns(*SLOT) | dict.fromkeys(["first_id", "last_id", "shift"], "bigint")
-    return warehouse.table("revision_alerts", schema, BY_DATE_KEY)
+    return warehouse.bucketed_table("revision_alerts", schema, BY_DATE_KEY, "province_id")
 
 
 def keep_revision_alerts(
@@ -98,16 +98,17 @@ def keep_revision_alerts(
         "last_temperature": ("temperature", "max_by(last_temperature, last_id)"),
     }
     schema = _fact_columns(*SLOT) | dict.fromkeys(ends, "bigint")
-    slots = warehouse.table("slot_ends", schema, BY_DATE_KEY)
+    slots = warehouse.bucketed_table("slot_ends", schema, BY_DATE_KEY, "province_id")
 
     def combine(rows: DataFrame) -> DataFrame:
         merged = (F.expr(f"{merge} AS {name}") for name, (_, merge) in ends.items())
         return rows.groupBy(*SLOT).agg(*merged)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        dates = fold(slots, rows, combine, batch)
-        shifts = slots.read(dates).selectExpr("*", "last_temperature - first_temperature AS shift")
-        revision_alerts(warehouse).replace(shifts.where(f"abs(shift) >= {degrees}"), dates)
+        touched = fold(slots, rows, combine, batch)
+        shift = F.col("last_temperature") - F.col("first_temperature")
+        shifts = slots.read(touched).withColumn("shift", shift)
+        revision_alerts(warehouse).replace(shifts.where(f"abs(shift) >= {degrees}"), touched)
 
     changes = versions.where(f"{HAS_SLOT} AND temperature IS NOT NULL").selectExpr(
         *SLOT, *(f"bigint({source}) AS {name}" for name, (source, _) in ends.items())

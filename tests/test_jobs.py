@@ -13,10 +13,18 @@ from skyledger.queries import facts, landing, marts, pages, staging
 from skyledger.queries.catalog import expected_sql
 from skyledger.queries.defaults import RULES
 from skyledger.schemas import FACTS, HOURLY_MART, STAGING
+from skyledger.sources.landing import read_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from tests.support import awkward
-from tests.support.tables import Database, arrow, as_dicts, assert_same_rows, input_rows
+from tests.support.tables import (
+    Database,
+    arrow,
+    as_dicts,
+    assert_same_rows,
+    input_rows,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -73,13 +81,16 @@ def test_due_feeds_are_staged_apart_even_after_a_failure(where, warehouse, datab
     assert_same_rows(landing.extract_due_feeds(*where), outcomes)
 
     assert_same_rows(warehouse.feeds.read().selectExpr("id AS config_id", "status"), outcomes)
-    errors = warehouse.log.read().select("config_id", "activity_type", "status")
-    assert sorted(errors.collect()) == [(3, "EXTRACT", "ERR"), (4, "EXTRACT", "ERR")]
+    logged = warehouse.log.read().select("config_id", "activity_type", "status")
+    statuses = {1: "SUCCESS", 2: "SUCCESS", 3: "ERR", 4: "ERR", 9: "SUCCESS"}
+    assert sorted(logged.collect()) == [(feed, "EXTRACT", own) for feed, own in statuses.items()]
     alerts = warehouse.alerts.read().select("config_id", "recipient")
     assert sorted(alerts.collect()) == [(3, "desk@example.org"), (4, "desk@example.org")]
 
     main = database.sql(r"FROM landing_files WHERE file_path SIMILAR TO 'in/main/[^/]*\.csv'")
-    assert_same_rows(warehouse.consumed_files.read(), [*as_dicts(main), {"file_path": "/top.csv"}])
+    consumed = [file | {"config_id": feed} for file in as_dicts(main) for feed in (1, 2)]
+    consumed.append({"config_id": 9, "file_path": "/top.csv"})
+    assert_same_rows(warehouse.consumed_files.read().drop("address"), consumed)
     database.put("landing_files", main)
     for feed in ("1", "2"):
         staged = feed_staging(warehouse).read([feed]).drop("config_id")
@@ -122,19 +133,73 @@ def test_growing_again_from_the_same_rows_adds_no_description(where, warehouse):
 
 
 def test_the_same_staging_loads_once_even_in_another_run(warehouse, database):
-    for number in (1, 2):
+    counts = []
+    for number in (1, 1, 2):
         run = Run(warehouse, number, RULES)
         conform.transform(run)
-        outcome = conform.load(run)
+        counts.append(conform.load(run).counts)
     old = as_dicts(database.sql("FROM forecast_records"))
     new = as_dicts(database.expected("load_fact_history"))
     assert_same_rows(warehouse.facts.read(), new)
-    assert outcome.counts == {
+    assert counts[2] == {"appended": 0, "expired": 0}
+    assert counts[0] == counts[1] == {
         "appended": len(new) - len(old),
         "expired": sum(row["is_expired"] for row in new) - sum(row["is_expired"] for row in old),
     }
 
 
+def test_each_given_batch_loads_once_in_any_order(spark, awkward_dir, root, database, tmp_path):
+    other = awkward.tables(seed=2)["records_staging"]
+    tables = awkward.tables(seed=1) | {"records_staging": other}
+    other_dir = write_inputs(tmp_path / "next", **tables)
+    for data_dir in (awkward_dir, other_dir, awkward_dir):
+        loaded = facts.load_fact_history(spark, data_dir, root)
+
+    appended, rejected = [], 0
+    for staged in (input_rows(awkward_dir, "records_staging"), other):
+        database.put("records_staging", arrow(staged, STAGING))
+        appended.append(database.expected("transform_staging").num_rows)
+        rejected += database.expected("staging_rejects").num_rows
+        grown = database.expected("grow_description_dim")
+        database.put("forecast_records", database.expected("load_fact_history"))
+        database.put("description_dim", grown)
+    assert_same_rows(loaded, database.sql("FROM forecast_records"))
+    warehouse = Warehouse(spark, awkward_dir, root)
+    logged = warehouse.log.read().where("activity_type = 'LOAD'").orderBy("run").collect()
+    assert [row.counts["appended"] for row in logged] == [*appended, 0]
+    assert warehouse.rejected_rows.read().count() == rejected
+
+
+def test_single_stages_follow_each_other_in_any_order_and_see_changed_facts(where, database):
+    stale = marts.build_snapshot(*where).count()
+    facts.expire_superseded(*where)
+    database.put("forecast_records", with_flags(database, "expire_superseded"))
+    assert_same_rows(marts.publish_daily_mart(*where), database.expected("publish_daily_mart"))
+    assert database.expected("build_snapshot").num_rows < stale
+    assert_same_rows(marts.build_snapshot(*where), database.expected("build_snapshot"))
+
+    grown = database.expected("grow_description_dim")
+    database.put("forecast_records", facts.load_fact_history(*where).toArrow())
+    database.put("description_dim", grown)
+    assert_same_rows(marts.publish_hourly_mart(*where), database.expected("publish_hourly_mart"))
+
+
+def test_an_open_run_rebuilds_a_snapshot_whose_facts_have_changed(where, warehouse, database):
+    advance(Run.open(warehouse, RULES), ["snapshot"])
+    facts.expire_superseded(*where)
+    database.put("forecast_records", with_flags(database, "expire_superseded"))
+    assert_same_rows(marts.build_snapshot(*where), database.expected("build_snapshot"))
+
+
+def test_files_of_one_name_in_two_folders_both_load(spark, warehouse, tmp_path):
+    for name in ("One", "Two"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text(f"Town, {name}" + ";x" * 14)
+        run = Run.open(warehouse, RULES, files=read_landing(spark, str(tmp_path / name)))
+        advance(run, ["extract"], finish=True)
+        assert warehouse.staging.read().select("province").collect() == [(name,)]
+
+
 @pytest.mark.parametrize("query", [facts.expire_superseded, facts.withdraw_hours])
 def test_expiry_stores_only_new_flags_and_is_then_done(where, warehouse, database, query):
     assert not query(*where).where("newly_expired").isEmpty()
@@ -165,7 +230,11 @@ def test_merged_provinces_share_their_facts_and_slots(where, warehouse, database
         for row in input_rows(warehouse.data_dir, "forecast_records")
     ]
     database.put("forecast_records", arrow(moved, FACTS))
-    assert_same_rows(warehouse.facts.read(), with_flags(database, "expire_superseded"))
+    merged = {row["surviving_id"] for row in merges if row["group_size"] > 1}
+    repaired = {row["id"]: row for row in as_dicts(with_flags(database, "expire_superseded"))}
+    expected = [repaired[row["id"]] if row["province_id"] in merged else row for row in moved]
+    assert moved != expected != [repaired[row["id"]] for row in moved]
+    assert_same_rows(warehouse.facts.read(), expected)
 
 
 def test_publishing_again_changes_nothing_and_skips_dates_without_news(warehouse, database):
@@ -198,13 +267,6 @@ def test_the_change_feed_stores_whole_rows_and_leaves_the_mart(where, warehouse,
     assert warehouse.hourly_mart.version() == 0
 
 
-def test_a_limited_snapshot_publishes_only_the_newest_rows(where, warehouse, database):
-    newest = f"SELECT id FROM ({expected_sql('build_snapshot')}) ORDER BY id DESC LIMIT 40"
-    database.put("forecast_records", database.sql(f"FROM forecast_records WHERE id IN ({newest})"))
-    assert_same_rows(marts.publish_newest_rows(*where, 40), database.expected("publish_daily_mart"))
-    assert_same_rows(warehouse.hourly_mart.read(), database.expected("publish_hourly_mart"))
-
-
 def test_recovered_rows_are_those_that_respelling_lets_through(spark, awkward_dir, database):
     suggested = staging.suggest_province_aliases(spark, awkward_dir).dropna().collect()
     aliases = {alias.name: alias for alias in suggested}

@@ -34,6 +34,6 @@ def test_stored_rows_and_their_measured_count_are_not_doubled(spark, root):
 
 
 def test_landing_files_hold_each_line_once(spark, root):
-    pieces = spark.range(60).selectExpr("id", "(id div 3) || '.csv' AS file_path", "'x' AS content")
-    assert write_landing(failing_once(pieces), root, ["id"]) == 20
-    assert read_landing(spark, root).select("content").collect() == [("xxx",)] * 20
+    pieces = spark.range(60).selectExpr("id", "(id div 3) || '.csv' file_path", "'x\n' content")
+    assert write_landing(failing_once(pieces), root, "first", ["id"]) == 20
+    assert read_landing(spark, root).select("content").collect() == [("x\n" * 3,)] * 20

@@ -74,7 +74,6 @@ def test_cleaning_rules(spark, dims, changes, temperatures, winds):
         ({}, [("Hai", 30, "Mưa", 3), ("Một", 24, "Mưa", 2)]),
         ({"own_daily_description": True}, [("Hai", 30, "Nắng", 3), ("Một", 24, "Mưa", 2)]),
         ({"english_fallback": True}, [("Hai", 30, "Fog", 3), ("Một", 24, "Fog", 2)]),
-        ({"snapshot_limit": 1}, [("Một", 26, "Mưa", 1)]),
     ],
 )
 def test_publishing_rules(spark, dims, changes, days):

@@ -6,11 +6,13 @@ from skyledger.jobs.pipeline import FROM_FILES, FROM_PAGES, advance, run_pipelin
 from skyledger.jobs.run import Run
 from skyledger.queries import runs
 from skyledger.queries.defaults import RULES
+from skyledger.schemas import LANDING_FILES
 from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Warehouse
+from tests.support import awkward
 from tests.support import pages as plain
 from tests.support.runs import assert_same_tables, run_on_files
-from tests.support.tables import Database, assert_same_rows, input_rows
+from tests.support.tables import Database, arrow, assert_same_rows, input_rows, write_inputs
 
 
 def successes(warehouse):
@@ -27,7 +29,10 @@ def test_a_run_from_pages_equals_its_stages_applied_in_turn(spark, data_dir, roo
     warehouse = Warehouse(spark, data_dir, root)
     assert_same_tables(warehouse, database)
     assert_same_rows(warehouse.staging.read(), database.expected("extract_to_staging"))
-    assert_same_rows(warehouse.alerts.read(), alerts)
+    raised = warehouse.alerts.read()
+    assert_same_rows(raised.where("reason <> 'failed'").select(alerts.column_names), alerts)
+    failed_links = set(database.expected("crawl_audit_log")["link_id"].to_pylist()) - {None}
+    assert sorted(raised.where("reason = 'failed'").toPandas().link_id) == sorted(failed_links)
     assert successes(warehouse) == [(1, stage) for stage in FROM_PAGES]
     assert warehouse.feeds.read().where("id = 1").first().status == "PREPARED"
 
@@ -45,6 +50,30 @@ def test_a_stopped_run_ends_like_an_unstopped_one_and_then_stays_so(spark, awkwa
     assert warehouse.log.read().where("status = 'ERR' AND run = 2").count() == 1
 
 
+def test_a_first_run_without_files_still_expires_and_publishes(spark, root, tmp_path):
+    data_dir = write_inputs(tmp_path / "data", **awkward.tables(seed=1) | {"landing_files": []})
+    database = Database(data_dir)
+    run_on_files(database, [])
+    runs.resume_after_stop(spark, data_dir, root)
+    warehouse = Warehouse(spark, data_dir, root)
+    assert_same_tables(warehouse, database)
+    runs.resume_after_stop(spark, data_dir, root, stops=())
+    assert warehouse.facts.version() == warehouse.hourly_mart.version() == 1
+
+
+def test_a_later_run_lands_only_new_crawls_and_extracts_all_that_wait(spark, awkward_dir, root):
+    warehouse = Warehouse(spark, awkward_dir, root)
+    first_link = warehouse.input("fetched_pages").where("link_id = 1")
+    advance(Run.open(warehouse, RULES, pages=first_link), ["crawl"], finish=True)
+    warehouse.links.replace(warehouse.input("data_link"))
+    advance(Run.open(warehouse, RULES), ["crawl", "extract"])
+    database = Database(awkward_dir)
+    database.put("landing_files", arrow(plain.landing_files(awkward_dir), LANDING_FILES))
+    assert_same_rows(warehouse.staging.read(), database.expected("extract_to_staging"))
+    rejected = warehouse.rejected_lines.read().drop("line")
+    assert_same_rows(rejected, database.expected("landing_rejects"))
+
+
 def test_each_run_builds_on_the_last(spark, awkward_dir, root):
     database, files = Database(awkward_dir), input_rows(awkward_dir, "landing_files")
     run_on_files(database, [file for file in files if file["arrived_at"] < datetime(2024, 3, 5)])
@@ -55,7 +84,7 @@ def test_each_run_builds_on_the_last(spark, awkward_dir, root):
     warehouse = Warehouse(spark, awkward_dir, root)
     assert_same_tables(warehouse, database)
     csv_files = [file for file in files if file["file_path"].endswith(".csv")]
-    assert_same_rows(warehouse.consumed_files.read(), csv_files)
+    assert_same_rows(warehouse.consumed_files.read().select("file_path"), csv_files)
     assert successes(warehouse) == [(run, stage) for run in (1, 2) for stage in FROM_FILES]
 
 
@@ -100,6 +129,8 @@ def test_a_failing_stage_is_logged_and_marks_its_feed(spark, small_dir, root):
     assert (entry.activity_type, entry.status, entry.config_id) == ("LOAD", "ERR", 2)
     assert warehouse.feeds.read().where("id = 2").first().status == "ERR"
     assert Run.open(warehouse, RULES).number == 1
+    (alert,) = warehouse.alerts.read().collect()
+    assert (alert.config_id, alert.error_detail) == (2, entry.error_detail)
 
 
 def test_a_run_cannot_skip_a_stage(spark, small_dir, root):

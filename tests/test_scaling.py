@@ -1,18 +1,21 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs import conform, upkeep
 from skyledger.operators.joins import broadcast_if_small, lookup, same
 from skyledger.operators.ordered import scan_groups
 from skyledger.plans import cleaning, facts, history, marts
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.defaults import RULES
-from skyledger.session import scratch_folder, shared_folder
+from skyledger.session import require_shared, scratch_folder, shared_folder
 from skyledger.sources.inputs import read_dimensions, read_input, read_inputs
+from skyledger.sources.warehouse import Warehouse
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +77,33 @@ def test_expiry_and_as_of_reads_need_no_window_over_a_slot(spark, small_dir, pla
     assert count("Window", text) == 0 and "humidity" not in text
 
 
+def test_reading_some_dates_of_the_given_facts_filters_in_the_scan(spark, small_dir, plan):
+    text = plan(Warehouse(spark, small_dir).facts.read({"426", "427"}))
+    assert re.search(r"PushedFilters: .*In\(date_forecast, \[426,427\]", text)
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [("load", 2), ("repair_expiry", 2), ("merge_duplicate_provinces", 2), ("compact_history", 3)],
+)
+def test_jobs_pass_over_the_stored_facts_no_more_than_they_must(spark, small_dir, job, passes):
+    warehouse, rows_read = Warehouse(spark, small_dir), spark.sparkContext.accumulator(0)
+    given = warehouse.input("forecast_records")
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = given.mapInArrow(counting, given.schema)
+    warehouse.facts = replace(warehouse.facts, seed=lambda: counted)
+    if job == "load":
+        conform.append_facts(warehouse.facts, given.where("province_id = 2"))
+    else:
+        getattr(upkeep, job)(warehouse).collect()
+    assert rows_read.value <= passes * given.count()
+
+
 def test_a_hot_key_is_split_when_its_lookup_table_cannot_be_broadcast(spark, configure, plan):
     configure(
         NO_BROADCASTS
@@ -117,3 +147,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_cluster_refuses_a_folder_that_is_local_to_one_machine():
+    settings = {"spark.checkpoint.dir": "file:///mounted/scratch"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))
+    require_shared(cluster, "hdfs://cluster/landing")
+    require_shared(cluster, "file:/mounted/scratch/landing")
+    with pytest.raises(ValueError, match="local to one machine"):
+        require_shared(cluster, "file:/mounted/scratchpad")

@@ -1,8 +1,11 @@
+import os
+
 import pytest
 
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.staging import replace_and_scan_table
-from skyledger.sources.landing import read_landing, write_landing
+from skyledger.sources.files import Folder
+from skyledger.sources.landing import feed_folder, read_landing, write_landing
 from skyledger.sources.stores import CatalogStore, FolderStore, JdbcStore
 from tests.support.tables import Database, assert_same_rows, frame, input_rows
 
@@ -28,24 +31,45 @@ NAMES = ["a, b.csv", "../up.csv", "_a.csv", ".csv", "1+1%20:?*.csv", "ữ" * 15
 
 
 def assert_round_trip(spark, folder):
+    """Write twice and read back. Returns the paths of the files' folders within a delivery."""
     names = [*NAMES, "ữ" * 300 + ".csv"]
     pieces = [(name, place, f"{place}ữ\r\n") for name in names for place in (3, 1, 2)]
-    rows = frame(spark, pieces, file_path="string", place="int", content="string")
+    unfinished = [("empty.csv", 0, ""), ("~!.csv", 0, "a\n\nb\r"), ("x" * 300 + ".csv", 0, "")]
+    rows = frame(spark, pieces + unfinished, file_path="string", place="int", content="string")
+    expected = [(name, "1ữ\r\n2ữ\r\n3ữ\r\n") for name in names] + [file[::2] for file in unfinished]
     for _ in range(2):
-        assert write_landing(rows, folder, ["place"]) == len(names)
-    files = read_landing(spark, folder).select("file_path", "content").collect()
-    assert sorted(files) == [(name, "1ữ\r\n2ữ\r\n3ữ\r\n") for name in sorted(names)]
+        assert write_landing(rows, folder, "first", ["place"]) == len(expected)
+    files = read_landing(spark, folder).collect()
+    assert sorted((file.file_path, file.content) for file in files) == sorted(expected)
+    return sorted(file.address.split("/")[-3:-1] for file in files)
 
 
-def test_any_name_makes_one_file_inside_the_folder_however_often_it_is_written(spark, tmp_path):
-    folder = tmp_path / "in box 100%"
-    assert_round_trip(spark, str(folder))
+def test_any_name_makes_one_file_and_the_same_on_every_file_system(spark, tmp_path, remote_root):
+    folder = tmp_path / "in [box] 100%"
+    assert assert_round_trip(spark, str(folder)) == assert_round_trip(spark, remote_root)
     assert list(tmp_path.iterdir()) == [folder]
-    assert len([entry for entry in folder.iterdir() if entry.is_file()]) == len(NAMES) + 1
 
 
-def test_landing_files_can_be_written_to_any_hadoop_file_system(spark, remote_root):
-    assert_round_trip(spark, remote_root)
+def test_a_delivery_that_died_before_its_end_is_completed_without_doubles(spark, root, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    files = spark.range(30).selectExpr("id || '.csv' AS file_path", "'x' AS content")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish_text", fail)
+        write_landing(files, root, "first")
+    assert read_landing(spark, root).isEmpty()
+    write_landing(files, root, "first")
+    monkeypatch.setattr("skyledger.sources.landing._SHARDS_PER_LISTING", 8)
+    assert_same_rows(read_landing(spark, root).select(*files.columns), files)
+
+
+def test_a_feed_folder_lies_under_its_root_whatever_its_name():
+    paths = ["a/b", "../a", "/a", "a/", "", "a//b", "_a", "a b", "a%20b", "x" * 999]
+    folders = [feed_folder("/root", path) for path in paths]
+    assert folders[0] == "/root/a/b"
+    assert len(set(folders)) == len(paths)
+    assert all(os.path.normpath(folder) == folder and len(folder) < 200 for folder in folders)
 
 
 @pytest.mark.parametrize("name", ["extract_to_staging", "stream_landing_folder", "withdraw_hours"])

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 from statistics import fmean
@@ -21,10 +22,11 @@ from skyledger.schemas import (
     ddl,
 )
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from skyledger.sources.landing import stream_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
-from skyledger.streaming.batches import catch_up
+from skyledger.streaming.batches import batch_time, catch_up
 from tests.support import pages as plain
 from tests.support.tables import Database, arrow, as_dicts, assert_same_rows, input_rows
 
@@ -179,10 +181,50 @@ def test_a_finished_replay_can_be_started_again(spark, small_dir, root):
     assert_same_rows(streams.stream_current_forecast(spark, small_dir, root), first)
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, small_dir, root, tmp_path):
+@pytest.mark.parametrize("layout", ["one file", "many files", "partitioned"])
+def test_every_layout_is_replayed_whole_in_batches_with_a_restart(
+    spark, small_dir, root, tmp_path, monkeypatch, layout
+):
     facts = read_input(spark, small_dir, "forecast_records")
-    facts.repartition(4).write.parquet(input_path(str(tmp_path), "forecast_records"))
+    writer = facts.repartition(4 if layout == "many files" else 1).write
+    by = "date_forecast" if layout == "partitioned" else None
+    writer.parquet(input_path(str(tmp_path), "forecast_records"), partitionBy=by)
+    table, before_restart = versions.current_forecasts(Warehouse(spark, small_dir, root)), []
+
+    def restart(job):
+        before_restart.append((table.note("batch"), spark.streams.active))
+        catch_up(job)
+
+    monkeypatch.setattr("skyledger.streaming.replay.catch_up", restart)
     current = streams.stream_current_forecast(spark, str(tmp_path), root)
     assert_same_rows(current, Database(small_dir).expected("stream_current_forecast"))
-    assert versions.current_forecasts(Warehouse(spark, small_dir, root)).note("batch") == 3
-    assert not Path(root, "replay").exists()
+    assert before_restart == [(0, [])] and table.note("batch") >= 2
+    assert layout != "many files" or not Path(root, "replay").exists()
+
+
+def test_a_batch_of_one_row_rewrites_one_bucket_of_one_date(spark, small_dir, root, tmp_path):
+    warehouse, rows = Warehouse(spark, small_dir, root), input_rows(small_dir, "forecast_records")
+    inbox, folders = tmp_path / "inbox", []
+    inbox.mkdir()
+    stream = spark.readStream.schema(ddl(FACTS)).parquet(str(inbox))
+    for number, arrived in enumerate([rows, [rows[0] | {"id": 2**50}]]):
+        pq.write_table(arrow(arrived, FACTS), inbox / f"{number}.parquet")
+        catch_up(versions.keep_daily_summaries(stream, warehouse))
+        folders.append(versions.daily_summaries(warehouse).manifest().folders)
+    ((changed, _),) = folders[1].items() - folders[0].items()
+    assert sum(name.startswith(changed.partition("_")[0]) for name in folders[1]) > 1
+
+
+def test_each_batch_reads_the_clock_once_and_a_replay_keeps_that_time(spark, awkward_dir, tmp_path):
+    warehouse, inbox = Warehouse(spark, awkward_dir, str(tmp_path / "own")), tmp_path / "inbox"
+    inbox.mkdir()
+    clock = iter([datetime(2024, 3, 4, 23, 59), datetime(2024, 3, 5, 0, 1)]).__next__
+    job = landing.keep_marts(stream_landing(spark, str(inbox)), warehouse, RULES, clock)
+    for hour in (10, 11):
+        line = f"Town, Doi Gio;;;{hour}:00;05-03-2024;20;30;Hail;NE;12;70;3;20;40;0"
+        (inbox / f"{hour}.csv").write_text(line)
+        catch_up(job)
+    published = landing.live_hourly_mart(warehouse).read().orderBy("time_forecast").collect()
+    captures = [(row.date_record.day, row.time_record) for row in published]
+    assert captures == [(4, "23:59:00"), (5, "00:01:00")]
+    assert batch_time(warehouse, "marts-0", clock) == datetime(2024, 3, 4, 23, 59)

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,15 @@ def test_a_crowded_partition_is_written_by_several_tasks(spark, root, configure)
     assert len(table.read({"7"}).inputFiles()) == 1
 
 
+def test_known_sizes_cut_a_crowded_partition_too(spark, root, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(9000).selectExpr("id", "if(id < 6000, 0, id div 1000) AS day")
+    table = Table(spark, root, {"id": "bigint", "day": "int"}, "day", cut_by="id")
+    replace(table, sizes=table.sizes_of(rows)).replace(rows)
+    assert len(table.read({"0"}).inputFiles()) > 1 == len(table.read({"7"}).inputFiles())
+    assert table.read().count() == 9000
+
+
 def test_rows_cannot_displace_a_partition_that_was_not_named(spark, root, rows):
     table = Table(spark, root, SCHEMA, "day")
     table.replace(rows((1, "a"), (2, "b")))
