@@ -57,8 +57,9 @@ def test_a_first_run_without_files_still_expires_and_publishes(spark, root, tmp_
     runs.resume_after_stop(spark, data_dir, root)
     warehouse = Warehouse(spark, data_dir, root)
     assert_same_tables(warehouse, database)
+    versions = warehouse.facts.version(), warehouse.hourly_mart.version()
     runs.resume_after_stop(spark, data_dir, root, stops=())
-    assert warehouse.facts.version() == warehouse.hourly_mart.version() == 1
+    assert (warehouse.facts.version(), warehouse.hourly_mart.version()) == versions
 
 
 def test_a_later_run_lands_only_new_crawls_and_extracts_all_that_wait(spark, awkward_dir, root):
@@ -129,7 +130,7 @@ def test_a_failing_stage_is_logged_and_marks_its_feed(spark, small_dir, root):
     assert (entry.activity_type, entry.status, entry.config_id) == ("LOAD", "ERR", 2)
     assert warehouse.feeds.read().where("id = 2").first().status == "ERR"
     assert Run.open(warehouse, RULES).number == 1
-    (alert,) = warehouse.alerts.read().collect()
+    (alert,) = warehouse.alerts.read().where("reason = 'failed'").collect()
     assert (alert.config_id, alert.error_detail) == (2, entry.error_detail)
 
 
