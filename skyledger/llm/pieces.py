@@ -1,8 +1,8 @@
 """Encodes texts as SentencePiece ids and decodes them again, row by row and without a shuffle.
 
-The ids are those that the SentencePiece library gives, with one exception. The library reads a
-literal U+2581 as a space and so loses it. Here it is spelt in bytes, unless the model normalises
-its text anyway.
+The ids are those that the SentencePiece library gives, with two exceptions. The library reads a
+literal U+2581 as a space and so loses it; here it is spelt in bytes, unless the model normalises
+its text anyway. And of unigram paths whose scores differ only by rounding, another may win.
 """
 
 import numpy as np
