@@ -52,20 +52,19 @@ def scan_groups(
     number: str | None = None,
     before: Mapping[str, str] | None = None,
     after: Mapping[str, str] | None = None,
-    final: Mapping[str, str] | None = None,
     small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Window functions over groups of any size. `order` must be unique within a group.
 
     `number` names a column for the row's place in its group, from 1. The mappings go from a new
-    column to an existing one, and give its nearest non-null value `before` the row, its nearest
-    one `after` the row, and the `final` one of the group. To look at the adjacent row whether or
-    not its values are null, wrap them in a struct.
+    column to an existing one, and give its nearest non-null value `before` the row and its nearest
+    one `after` it. To look at the adjacent row whether or not its values are null, wrap them in a
+    struct.
 
     Ordinary groups take one window. Hot groups are cut into ranges that are scanned in parallel
     and then told what the other ranges hold.
     """
-    scan = _Scan(number, before or {}, after or {}, final or {})
+    scan = _Scan(number, before or {}, after or {})
     is_hot = _hot_groups(rows, keys, small_group_rows)
     if is_hot is None:
         return scan.within(rows, keys, order)
@@ -93,7 +92,6 @@ class _Scan(NamedTuple):
     number: str | None
     before: Mapping[str, str]
     after: Mapping[str, str]
-    final: Mapping[str, str]
 
     def within(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*order)
@@ -110,7 +108,6 @@ class _Scan(NamedTuple):
 
         nearest = [*self.before, *self.after]
         merged = {name: F.coalesce(name, f"_carried.{name}") for name in nearest}
-        merged |= {name: F.coalesce(f"_carried.{name}", name) for name in self.final}
         if self.number:
             merged[self.number] = F.expr(f"{self.number} + coalesce(_carried._earlier, 0)")
         return scanned.withColumns(merged).drop(*_PIECE, "_carried")
@@ -125,7 +122,7 @@ class _Scan(NamedTuple):
         place = f"struct({', '.join(order)})"
         ends = [
             F.expr(f"{pick}({source}, {place}) FILTER (WHERE {source} IS NOT NULL) AS {name}")
-            for pick, wanted in (("max_by", {**self.before, **self.final}), ("min_by", self.after))
+            for pick, wanted in (("max_by", self.before), ("min_by", self.after))
             for name, source in wanted.items()
         ]
         pieces = ranged.groupBy(*_PIECE).agg(F.expr("count(*) AS _rows"), *ends)
@@ -143,14 +140,8 @@ class _Scan(NamedTuple):
 
     def _values(self, window: WindowSpec, in_place: bool = False) -> dict[str, Column]:
         """The window functions; `in_place` ones read the column that they are named after."""
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        kinds = (
-            ("lag", window, self.before),
-            ("lead", window, self.after),
-            ("last", whole, self.final),
-        )
         return {
-            name: F.expr(f"{function}({name if in_place else source}) IGNORE NULLS").over(frame)
-            for function, frame, wanted in kinds
+            name: F.expr(f"{function}({name if in_place else source}) IGNORE NULLS").over(window)
+            for function, wanted in (("lag", self.before), ("lead", self.after))
             for name, source in wanted.items()
         }

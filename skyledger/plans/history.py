@@ -15,6 +15,7 @@ from skyledger.functions.clock import (
     epoch_second,
     is_time_of_day,
 )
+from skyledger.operators.joins import lookup, same
 from skyledger.operators.ordered import scan_groups
 from skyledger.plans.series import with_forecast_date, with_forecast_hour
 
@@ -115,14 +116,12 @@ def earlier_versions(
 
     Rows keep their own `outcomes` and `others` columns, and gain `lead_hours`.
     """
-    rows = versions.selectExpr(
-        *_HOUR, *_BY_CAPTURE, *outcomes, *others, f"struct(id, {', '.join(outcomes)}) AS own"
-    )
+    rows = versions.select(*_HOUR, *_BY_CAPTURE, *outcomes, *others)
+    final = F.max_by(F.struct("id", *outcomes), F.struct(*_BY_CAPTURE)).alias("final")
     return (
-        scan_groups(rows, _HOUR, _BY_CAPTURE, final={"final": "own"})
+        lookup(rows, rows.groupBy(*_HOUR).agg(final), same(*_HOUR), "inner")
         .where("id <> final.id")
         .withColumn("lead_hours", F.expr(f"hour - floor(captured / {SECONDS_PER_HOUR})"))
-        .drop("own")
     )
 
 

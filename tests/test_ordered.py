@@ -34,7 +34,6 @@ def test_scans_are_the_same_whether_or_not_hot_groups_are_split(spark, small_gro
                 "place": place + 1,
                 "earlier": next((value for at, value in reversed(known) if at < place), None),
                 "later": next((value for at, value in known if at > place), None),
-                "last": known[-1][1] if known else None,
             }
             for place, row in enumerate(group)
         ]
@@ -46,7 +45,6 @@ def test_scans_are_the_same_whether_or_not_hot_groups_are_split(spark, small_gro
         number="place",
         before={"earlier": "value"},
         after={"later": "value"},
-        final={"last": "value"},
         small_group_rows=small_group_rows,
     )
     assert_same_rows(scanned.drop("key", "rank", "value"), expected)
