@@ -3,6 +3,9 @@
 Datasets nest the same things under different names. A record's layout is told by a fingerprint,
 the hash of the nested field paths that it has, and a declarative mapping for that layout then says
 where its turns are. Only built-in functions are used, and converting records shuffles nothing.
+
+Records are JSON texts, such as the lines of a JSONL file. `to_json(struct("*"))` makes them from a
+table with nested columns.
 """
 
 import hashlib
