@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import expand, offsets, pieces, runs, structs, text_function
+from skyledger.llm.batches import (
+    bound_arrow_batches,
+    expand,
+    offsets,
+    pieces,
+    runs,
+    structs,
+    text_function,
+)
 from skyledger.llm.characters import Characters, SpanHashes, distinct
 from skyledger.llm.columns import column, unused_name
 from skyledger.operators.joins import broadcast_if_small
@@ -102,6 +110,7 @@ def fit_language_model(
     would count no more, so the model has at most `1 / unseen_frequency` entries per language and
     length of n-gram, however long the texts are.
     """
+    bound_arrow_batches(docs.sparkSession)
     labelled = docs.select(
         F.xxhash64(column(id_column)).alias("draw"),
         column(label_column).cast("string").alias("language"),

@@ -23,26 +23,26 @@ from skyledger.llm.vocabularies import PieceModel
 _UNKNOWN_PENALTY = 10.0
 _NEVER = float("-inf")
 
-# How many results of one kind a task remembers before it starts afresh.
-_REMEMBERED = 1 << 19
 _LONGEST_LANE = 64
 # A sign beyond all code points, which ends a word, and the number of bits that hold either.
 _END, _SIGN_BITS = 0x110000, 21
-_CACHE_BITS = 20
+# The table of steps has 2 ** _TABLE_BITS places, and is emptied when half of them are taken.
+_TABLE_BITS = 20
+_FREE = -1
 
 # For each position of a window, where its best last piece starts and what the path there scores.
 _Paths = tuple[tuple[int, ...], tuple[float, ...]]
 
 
 class _Memo(dict):
-    """The results of a function, by argument. All are forgotten once they are too many."""
+    """The results of a function, by argument. All are forgotten once there are `limit`."""
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable, limit: int):
         super().__init__()
-        self._function = function
+        self._function, self._limit = function, limit
 
     def __missing__(self, key):
-        if len(self) >= _REMEMBERED // 2:
+        if len(self) >= self._limit:
             self.clear()
         value = self[key] = self._function(key)
         return value
@@ -57,9 +57,9 @@ class StreamingViterbi:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._unfinished = {piece[:end] for piece in model.pieces for end in range(len(piece))}
         self._longest = max(map(len, model.pieces))
-        self._steps = _Memo(self.commit)
-        self._known_paths = _Memo(self._search)
-        self._last_merged = _Memo(self._merge)
+        self._steps = _Memo(self.commit, 1 << 16)
+        self._known_paths = _Memo(self._search, 1 << 14)
+        self._last_merged = _Memo(self._merge, 1 << 17)
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the text, each as soon as no later character can change it."""
@@ -166,7 +166,7 @@ class Lanes:
 
     def encode(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words at `starts` among some code points, and each word's count."""
-        if len(self._steps) > _REMEMBERED:
+        if self._room <= 0:
             self._forget()
         sizes = np.diff(starts, append=len(points))
         signs, starts = np.insert(points, starts + sizes, _END), starts + np.arange(len(starts))
@@ -192,24 +192,37 @@ class Lanes:
 
     def _forget(self) -> None:
         self._windows, self._numbers = [""], {"": 0}
-        self._committed, self._steps = array("i"), {}
-        self._cached_keys = np.full(1 << _CACHE_BITS, -1)
-        self._cached_steps = np.zeros((1 << _CACHE_BITS, 3), np.int32)
+        self._committed = array("i")
+        self._keys = np.full(1 << _TABLE_BITS, _FREE)
+        self._steps = np.zeros((len(self._keys), 3), np.int32)
+        self._room = len(self._keys) // 2
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The step for each key, through a cache that has one place per key."""
-        slots = (keys.view(np.uint64) * np.uint64(MIXER) >> np.uint64(64 - _CACHE_BITS)).view(int)
-        steps = self._cached_steps.take(slots, axis=0)
-        missed = np.flatnonzero(self._cached_keys.take(slots) != keys)
+        """The step for each key. New steps are worked out, and stored while there is room."""
+        places = self._places(keys)
+        steps = self._steps.take(places, axis=0)
+        missed = np.flatnonzero(self._keys.take(places) == _FREE)
         if len(missed):
             new, which = np.unique(keys[missed], return_inverse=True)
-            taken = [self._steps.get(key) or self._take(key) for key in new.tolist()]
-            steps[missed] = np.array(taken)[which]
-            self._cached_keys[slots[missed]] = keys[missed]
-            held = missed[self._cached_keys[slots[missed]] == keys[missed]]
-            self._cached_steps[slots[held]] = steps[held]
+            taken = np.array([self._take(key) for key in new.tolist()])
+            steps[missed] = taken[which]
+            self._room -= len(new)
+            while len(new) and self._room > 0:
+                free, first = np.unique(self._places(new), return_index=True)
+                self._keys[free], self._steps[free] = new[first], taken[first]
+                new, taken = np.delete(new, first), np.delete(taken, first, axis=0)
         return steps
 
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is in the table, or the first free place from its hash on."""
+        places = (keys.view(np.uint64) * np.uint64(MIXER) >> np.uint64(64 - _TABLE_BITS)).view(int)
+        moving = np.flatnonzero(self._keys.take(places) != keys)
+        while len(moving):
+            held = self._keys[places[moving]]
+            moving = moving[(held != keys[moving]) & (held != _FREE)]
+            places[moving] = (places[moving] + 1) % len(self._keys)
+        return places
+
     def _take(self, key: int) -> tuple[int, int, int]:
         """Work a step out: the window after it, and the place and number of the ids it commits."""
         number, sign = divmod(key, 1 << _SIGN_BITS)
@@ -220,6 +233,5 @@ class Lanes:
         if window not in self._numbers:
             self._numbers[window] = len(self._windows)
             self._windows.append(window)
-        step = self._steps[key] = self._numbers[window], len(self._committed), len(ids)
         self._committed.extend(ids)
-        return step
+        return self._numbers[window], len(self._committed) - len(ids), len(ids)

@@ -110,9 +110,8 @@ def test_a_model_of_another_kind_is_refused(path, tmp_path):
         read_piece_model(str(word_model))
 
 
-def test_forgetting_steps_and_a_tiny_cache_change_no_id(path, library, monkeypatch):
-    monkeypatch.setattr("skyledger.llm.viterbi._REMEMBERED", 50)
-    monkeypatch.setattr("skyledger.llm.viterbi._CACHE_BITS", 3)
+def test_a_table_of_steps_that_overflows_changes_no_id(path, library, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.viterbi._TABLE_BITS", 7)
     forgetful = PieceCodec(read_piece_model(path))
     for texts in ([prose(1, 300), ""], [""], [prose(2, 300), "=" * 70 + " end"]):
         assert forgetful.encode(pa.array(texts)).to_pylist() == library.encode(texts)
