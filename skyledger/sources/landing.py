@@ -12,12 +12,16 @@ stands in the first line instead.
 """
 
 import hashlib
+import os
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +69,11 @@ def write_landing(pieces: DataFrame, folder: str, delivery: str, order: Sequence
             .sortWithinPartitions("shard", "name", F.desc("is_title"), *order)
             .select("shard", "name", "content")
         )
-        texts.write.partitionBy("shard", "name").text(f"{target.address()}/{uuid.uuid4().hex}")
+        attempt = f"{target.address()}/{uuid.uuid4().hex}"
+        if attempt.startswith("file:"):
+            _write_mounted(texts, attempt.removeprefix("file:"))
+        else:
+            texts.write.partitionBy("shard", "name").text(attempt)
         target.publish_text(_COMPLETE, str(files))
     return int(target.read_text(_COMPLETE))
 
@@ -144,6 +152,30 @@ def _stored_texts(pieces: DataFrame) -> DataFrame:
     return bodies.unionByName(titles.withColumn("is_title", F.lit(True)), allowMissingColumns=True)
 
 
+def _write_mounted(texts: DataFrame, folder: str) -> None:
+    """Make the same folders and bytes as Spark's text writer, on a mounted file system.
+
+    There, Hadoop without its native library starts three processes for every file that it writes.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for shard, of_shard in groupby(rows, key=itemgetter(0)):
+            # A shard appears whole or not at all, so a retried task can skip those that are there.
+            if os.path.exists(f"{folder}/shard={shard}"):
+                continue
+            draft = f"{folder}/_{uuid.uuid4().hex}"
+            for name, pieces in groupby(of_shard, key=itemgetter(1)):
+                own = f"{draft}/name={quote(name, safe=' !')}"
+                os.makedirs(own)
+                with open(f"{own}/part-00000.txt", "xb") as file:
+                    file.writelines(f"{text}\n".encode() for *_, text in pieces)
+            os.rename(draft, f"{folder}/shard={shard}")
+        yield from ()
+
+    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
 def _as_parts(listed: DataFrame, home: Folder) -> DataFrame:
     inside = F.substr("path", F.lit(len(home.address().rstrip("/")) + 2))
     delivery, is_open, has_title, name = (F.regexp_extract(inside, _PART, n) for n in (1, 2, 3, 4))
