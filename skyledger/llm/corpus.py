@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import materialize_as_table
 from skyledger.sources.inputs import input_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -12,12 +13,33 @@ TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 SURROGATE_KEY_SETTING = "spark.skyledger.surrogates.secret"
 _TRIAL_KEY = "a public key for trial runs"
 
+# The usual size of a Parquet row group, and the least stored text that is worth a task.
+_ROW_GROUP_BYTES = 128 << 20
+_SHARE_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `documents`, `labels`, `benchmark`, `embeddings` or `conversations`."""
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def read_documents(
+    spark: SparkSession, data_dir: str, share_bytes: int = _SHARE_BYTES
+) -> DataFrame:
+    """Scan all `documents`, in such a way that no single task gets every text.
+
+    Spark cannot split a row group. So a table that is one file of at most that size is first
+    copied to a file per core, of about `share_bytes` or more. Other tables are read where they lie.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    path = input_path(data_dir, "documents")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("length").take(2)
+    if len(files) != 1 or not 2 * share_bytes <= files[0].length <= _ROW_GROUP_BYTES:
+        return docs
+    shares = min(spark.sparkContext.defaultParallelism, files[0].length // share_bytes)
+    return materialize_as_table(docs.repartition(shares))
+
+
 def is_held_out() -> Column:
     """Whether a row's `doc_id` is in the fixed quarter that models are judged on, not taught by."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -14,13 +14,20 @@ from skyledger.llm import (
     simhash,
     token_counts,
 )
-from skyledger.llm.corpus import PIECE_MODEL, TOKEN_RANKS, is_held_out, read_table, surrogate_key
+from skyledger.llm.corpus import (
+    PIECE_MODEL,
+    TOKEN_RANKS,
+    is_held_out,
+    read_documents,
+    read_table,
+    surrogate_key,
+)
 from skyledger.llm.vocabularies import tokenizer_file
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score, by a model that has not seen the held-out labels."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     scored = quality.score_quality(docs, quality.fit_quality_model(docs, labels))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
@@ -28,7 +35,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     encoded = pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
@@ -57,7 +64,7 @@ FROM scored QUALIFY rank <= 20
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out documents."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     model = language.fit_language_model(docs.where(~is_held_out()))
     identified = language.identify_language(docs, model)
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
@@ -65,7 +72,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with surrogates in place of its personal data, and where those stand."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     rewritten = pii.replace_personal_data(docs, surrogate_key(spark))
     return rewritten.withColumn("n_replaced", F.size("surrogates"))
 
@@ -73,7 +80,7 @@ def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, of which items, and whether that spoils it."""
     report = decontamination.find_contamination(
-        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+        read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark")
     )
     return report.select(
         "doc_id",
@@ -124,16 +131,16 @@ FROM texts LEFT JOIN hits ON id = doc_id WHERE NOT is_item
 
 def sentence_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and how they are shared among its sentences."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     counted = token_counts.count_by_section(docs, tokenizer_file(TOKEN_RANKS))
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
-    return simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return simhash.near_duplicate_groups(read_documents(spark, sf_dir))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's canonical digest, and the licences that it states."""
-    return licences.scan_licences(read_table(spark, sf_dir, "documents"))
+    return licences.scan_licences(read_documents(spark, sf_dir))
