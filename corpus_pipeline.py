@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language, pieces, pii, simhash
 from skyledger.llm.columns import unused_name
-from skyledger.llm.corpus import PIECE_MODEL, read_table, surrogate_key
+from skyledger.llm.corpus import PIECE_MODEL, read_documents, read_table, surrogate_key
 from skyledger.llm.vocabularies import tokenizer_file
 from skyledger.session import materialize_as_table
 
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
