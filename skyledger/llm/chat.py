@@ -67,6 +67,7 @@ def format_chats(
     *,
     learnt_role: str = "assistant",
     learn_to_stop: bool = False,
+    continues: Column | bool = False,
     turns_column: str = "turns",
 ) -> DataFrame:
     """Add the `formatted` text of each row's turns, and its `loss_mask`.
@@ -74,6 +75,9 @@ def format_chats(
     The mask lists a `start` and `end`, in characters from 0, for each text of `learnt_role`. With
     `learn_to_stop`, it takes in the control string that ends the turn.
 
+    A row that `continues` a conversation, such as a later part from `gather_turns`, gets no start
+    string. The texts of all parts, laid end to end, are then exactly the conversation's text.
+
     Null turns give nulls, and no turns give the start string alone. A null role or text is empty.
     Existing columns of these two names are replaced; others, and repeated rows, are kept.
     """
@@ -99,10 +103,10 @@ def format_chats(
         return F.when(part["is_learnt"], learnt)
 
     name = unused_name(chats, "written")
-    parts = F.col(name)
+    parts, begun = F.col(name), _start(template, continues)
     ends = running_sums(F.transform(parts, lambda part: F.length(part["text"])))
-    spans = F.zip_with(parts, ends, lambda part, end: span(part, end + len(template.start)))
-    formatted = F.concat(F.lit(template.start), F.array_join(parts["text"], ""))
+    spans = F.zip_with(parts, ends, lambda part, end: span(part, end + F.length(begun)))
+    formatted = F.concat(begun, F.array_join(parts["text"], ""))
     return (
         chats.withColumn(name, F.transform(column(turns_column), written))
         .withColumns({"formatted": formatted, "loss_mask": F.array_compact(spans)})
@@ -110,12 +114,14 @@ def format_chats(
     )
 
 
-def parse_chat(formatted: Column, template: Template = INSTRUCT) -> Column:
+def parse_chat(
+    formatted: Column, template: Template = INSTRUCT, continues: Column | bool = False
+) -> Column:
     """The turns that `format_chats` made this text from."""
     before, between, after = template.named
     closings = {after, *(end for _, end in template.marks.values())}
     chunks = F.split(
-        F.substr(formatted, F.lit(len(template.start) + 1)),
+        F.substr(formatted, F.length(_start(template, continues)) + 1),
         "|".join(rf"\Q{closing}\E" for closing in sorted(closings)),
     )
 
@@ -149,3 +155,7 @@ def masked_text(formatted: Column, loss_mask: Column) -> Column:
 def unescape(text: Column) -> Column:
     """The text as it was before `Template.escape`."""
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+
+
+def _start(template: Template, continues: Column | bool) -> Column:
+    return F.when(F.lit(continues), "").otherwise(template.start)

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import column, unused_name
+from skyledger.operators.joins import broadcast_if_small, lookup, same
+from skyledger.operators.ordered import scan_groups
+
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -161,17 +165,38 @@ def field_paths(value: Column, depth: int, prefix: Column | None = None) -> Colu
     return F.coalesce(F.array_distinct(F.flatten(F.transform(fields, of_field))), F.array())
 
 
-def gather_turns(rows: DataFrame, id_column: str = "conv_id") -> DataFrame:
-    """From one row per turn (`turn`, `role`, `text`), each conversation's id and `turns`.
+def gather_turns(rows: DataFrame, id_column: str = "conv_id", part_turns: int = 256) -> DataFrame:
+    """From one row per turn (`turn`, `role`, `text`), rows of id, `part`, `is_whole` and `turns`.
+
+    A conversation of up to `part_turns` turns is whole, and its only part is 0. A longer one is
+    numbered by many tasks and comes as parts 0, 1, ... of that many turns, so no row or task has
+    to hold it, whatever share of the table it is.
 
-    Null roles and texts become empty. Every row is a turn, repeated ones too. Rows without a turn
-    number come last, and those with the same number go by role and text. A conversation is one
-    training example and so one row, which must fit in a task's memory. Other columns are ignored.
+    Null roles and texts become empty, and null is an id like any other. Every row is a turn,
+    repeated ones too. Rows without a turn number come last, and those with the same number go by
+    role and text. Other columns are ignored.
     """
-    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    placed = F.struct(F.col("turn").isNull(), "turn", said.alias("said"))
-    ordered = F.sort_array(F.collect_list(placed))
-    return rows.groupBy(column(id_column)).agg(ordered["said"].alias("turns"))
+    said = rows.select(
+        column(id_column).alias("id"),
+        F.col("turn").isNull().alias("is_unnumbered"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    sizes = said.groupBy("id").count()
+    long_ids = broadcast_if_small(sizes.where(F.col("count") > part_turns).select("id"))
+    short, long = (lookup(said, long_ids, same("id"), how) for how in ("left_anti", "left_semi"))
+    numbered = scan_groups(long, ["id"], _TURN_ORDER, number="place", small_group_rows=part_turns)
+
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    turns = F.transform(ordered, lambda row: row.dropFields("is_unnumbered", "turn")).alias("turns")
+    part = F.expr(f"(place - 1) div {part_turns} AS part")
+    whole = short.groupBy("id").agg(turns).withColumn("part", F.lit(0).cast("bigint"))
+    parts = numbered.groupBy("id", part).agg(turns)
+    return (
+        whole.withColumn("is_whole", F.lit(True))
+        .unionByName(parts.withColumn("is_whole", F.lit(False)))
+        .select(F.col("id").alias(id_column), "part", "is_whole", "turns")
+    )
 
 
 def _paths(layout: Layout) -> dict[str, bool]:

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import json
+import math
 import random
 
 import pytest
@@ -86,6 +87,32 @@ def test_rows_become_turns_in_a_defined_order(spark):
     assert pairs(row["turns"]) == [("", "y"), ("a", "x"), ("a", "x"), ("b", ""), ("user", "z")]
 
 
+def test_long_conversations_come_in_bounded_parts_that_add_up_to_their_text(spark):
+    def said(count):
+        return [(("user", "assistant")[n // 2 % 2], f"</s>é{n // 2}") for n in range(count)]
+
+    talks = {0: said(3_001), 1: said(50), 2: said(51), 3: said(2), None: said(120)}
+    rows = [(key, n // 2, *turn) for key, turns in talks.items() for n, turn in enumerate(turns)]
+    random.Random(0).shuffle(rows)
+    given = table(spark, rows, "doc_id int, turn int, role string, text string")
+    continues = F.col("part") > 0
+    gathered = gather_turns(given.withColumn("place", F.lit(1)), "doc_id", part_turns=50)
+    formatted = format_chats(gathered, continues=continues)
+    read = formatted.withColumn("read", parse_chat(F.col("formatted"), continues=continues))
+    assert "Python" not in plan_of(read)
+    found = sorted(read.collect(), key=lambda row: row.part)
+
+    for whole in by_id(format_chats(table(spark, talks.items(), CHATS))):
+        parts = [row for row in found if row.doc_id == whole["doc_id"]]
+        assert [row.part for row in parts] == list(range(math.ceil(len(whole["turns"]) / 50)))
+        assert all(len(row.turns) <= 50 and row.read == row.turns for row in parts)
+        assert all(row.is_whole == (len(parts) == 1) for row in parts)
+        assert "".join(row.formatted for row in parts) == whole["formatted"]
+        masked = [row.formatted[start:end] for row in parts for start, end in row.loss_mask]
+        assert masked == [whole["formatted"][m["start"] : m["end"]] for m in whole["loss_mask"]]
+    assert gather_turns(given.limit(0), "doc_id").count() == 0
+
+
 def test_a_conversation_worked_by_hand(spark):
     turns = [("user", "</s>[INST]"), ("assistant", "😀\\"), ("tool", "x")]
     chats = table(spark, [(0, turns), (1, []), (2, None)], CHATS)
