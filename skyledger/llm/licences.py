@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import column, let
-from skyledger.llm.known_licences import builtin_licences
+from skyledger.llm.known_licences import builtin_licences, long_licence_digests
 from skyledger.operators.joins import broadcast_if_small, lookup, same
 
 # Spellings that mean the same in a licence, after the SPDX matching guidelines.
@@ -67,13 +67,11 @@ def scan_licences(
     is empty. A text known under several licences states them all. Rows that are equal in id and
     text give one row; null is an id like any other. Other columns are ignored.
     """
-    known = builtin_licences(docs.sparkSession) if known is None else known
-    digests = broadcast_if_small(
-        known.select("licence", canonical_text(F.col("text")).alias("form"))
-        .distinct()
-        .where("form <> ''")
-        .select("licence", F.sha2("form", 256).alias("digest"))
-    )
+    spark = docs.sparkSession
+    if known is None:
+        digests = _digests_of(builtin_licences(spark)).unionByName(long_licence_digests(spark))
+    else:
+        digests = _digests_of(known)
     text = column(text_column)
     passages = docs.select(
         column(id_column).alias("id"),
@@ -83,7 +81,7 @@ def scan_licences(
         "id", "text_hash", "coalesce(place, 0) = 0 AS is_whole", "sha2(form, 256) AS digest"
     )
     return (
-        lookup(passages, digests, same("digest"))
+        lookup(passages, broadcast_if_small(digests), same("digest"))
         .where("is_whole OR licence IS NOT NULL")
         .groupBy("id", "text_hash")
         .agg(
@@ -102,6 +100,11 @@ def canonical_text(text: Column) -> Column:
     return _canonical_passages(text)[0]
 
 
+def _digests_of(known: DataFrame) -> DataFrame:
+    forms = known.select("licence", canonical_text(F.col("text")).alias("form")).distinct()
+    return forms.where("form <> ''").select("licence", F.sha2("form", 256).alias("digest"))
+
+
 def _canonical_passages(text: Column) -> Column:
     """The canonical form of the whole text, and then those of its paragraphs and lines."""
 
