@@ -22,6 +22,10 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Small words that can stand inside a name.
+PARTICLES = "bin da de del della der di du la van von".split()
+# The words that end an English street name.
+STREET_KINDS = "Avenue Boulevard Drive Lane Road Street Terrace Ave Blvd Rd St".split()
 # The ten digits of ASCII, Arabic, Persian, Devanagari and full-width writing.
 DIGITS = "".join(chr(zero + n) for zero in (0x30, 0x660, 0x6F0, 0x966, 0xFF10) for n in range(10))
 # How well-known kinds of access key begin.
@@ -56,6 +60,7 @@ PATTERNS = {
         r"(?:\+?#{1,3}[ .-]?)?(?:\(#{3}\) ?#{3}[ .-]|#{3}-#{3}-|#{3}\.#{3}\.)#{4}"
         r"|\+(?=(?:[ ().-]{0,2}#){8})#{1,3}(?:[ .-]?\(#{1,4}\))?(?:[ .-]?#){4,12}"
     ).replace("#", _DIGIT),
+    "street": rf"[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}}? (?:{'|'.join(STREET_KINDS)})",
     "secret": (
         rf"(?:(?={KEY_PREFIX}[\w-]{{16}})"
         rf"""|(?<={_ASSIGNED})(?<={_SECRET_WORD}["']? {{0,2}}{_ASSIGNED})|(?<=Bearer ))"""
@@ -69,10 +74,11 @@ NAMES = ("given_name", "surname")
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 _NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}+"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_BETWEEN = rf"(?:(?:\p{{Lu}}\.|{'|'.join(PARTICLES)}) ){{0,3}}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}+|(?=(?:{'|'.join(_GIVEN)}) \p{{Lu}}))"
-    rf"((?:(?:{'|'.join(_GIVEN)}) ){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?)"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_BETWEEN}\p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,3}}+{_BETWEEN}|(?=(?:{'|'.join(_GIVEN)}) ))"
+    rf"({_NAME_WORD}(?:(?:-| {_BETWEEN})(?!{_TITLE}){_NAME_WORD}){{0,5}})"
 )
 # Most words are short, all letters and followed by a space or the end of a clause. Unless they
 # begin a name, no pattern need be tried on them.
@@ -86,9 +92,12 @@ def has_mention(text: Column) -> Column:
 
 
 def name_words(text: Column) -> Column:
-    """The words of the names that the text introduces by a title or a known given name."""
+    """The words of the names that the text introduces by a title or a known given name.
+
+    A name has up to six capitalised words. Initials and particles between them are passed over.
+    """
     names = F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 1)
-    return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
+    return F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(_NAME_WORD), 0))
 
 
 def mention_pattern(names: Column) -> Column:

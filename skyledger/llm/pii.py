@@ -25,10 +25,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite the texts, and list each surrogate's `start`, `end` and `kind` in `spans_column`.
 
-    Finds emails, phone, card, social security and bank account numbers, IP addresses, secrets, and
-    names that follow a title or begin with a common given name. Spans count characters of the new
-    text from 0. Whoever has the `key`, or a query plan made with it, can test guesses at the
-    originals, so keep both secret.
+    Finds emails, phone, card, social security and bank account numbers, IP addresses, English
+    street addresses, secrets, and names that follow a title or begin with a common given name.
+    Spans count characters of the new text from 0. Whoever has the `key`, or a query plan made with
+    it, can test guesses at the originals, so keep both secret.
 
     Texts without personal data, null and empty ones too, stay as they are and have no spans. Rows
     need no id: repeated rows are all kept, and rewritten alike. An existing `spans_column` is

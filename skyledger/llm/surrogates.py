@@ -37,8 +37,8 @@ def draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
 
     Given names go through a keyed cycle of the names of their script and gender, so they never
     collide. Everything else keeps its length, script and punctuation. Cards keep their network and
-    pass the Luhn check, IBANs keep their country and pass theirs, addresses stay valid, and emails
-    keep their top-level domain.
+    pass the Luhn check, IBANs keep their country and pass theirs, IP addresses stay valid, emails
+    keep their top-level domain, and a road stays a road.
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
     extra = F.greatest(attempt - SAME_FORM_DRAWS + 1, F.lit(0))
@@ -48,7 +48,7 @@ def draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
         return (
             F.when(kind == "given_name", F.try_element_at(_name_cycle(secret), identity))
             .when(kind == "ipv4", _address(identity, extra, seed))
-            .otherwise(let(redrawn, lambda value: _with_check_digits(kind, value)))
+            .otherwise(let(redrawn, lambda value: _made_valid(kind, value)))
         )
 
     return let(F.sha2(F.concat_ws("\n", kind, identity, attempt, F.lit(secret)), 256), by_kind)
@@ -103,11 +103,14 @@ def _redraw(kind: Column, identity: Column, extra: Column, seed: Column) -> Colu
         .when(kind.isin("card", "ipv6"), "^."),
     )
     tail = F.regexp_substr(
-        identity, F.when(kind == "email", r"\.[^.]+$").when(kind == "surname", _GENDERED_ENDING)
+        identity,
+        F.when(kind == "email", r"\.[^.]+$")
+        .when(kind == "street", " [^ ]+$")
+        .when(kind == "surname", _GENDERED_ENDING),
     )
     head, tail = F.coalesce(head, F.lit("")), F.coalesce(tail, F.lit(""))
     size = F.length(identity) - F.length(head) - F.length(tail)
-    filler = F.when(kind.isin("email", *NAMES), _script_letters(identity)).otherwise("0")
+    filler = F.when(kind.isin("email", "street", *NAMES), _script_letters(identity)).otherwise("0")
     middle = F.concat(F.substring(identity, F.length(head) + 1, size), F.repeat(filler, extra))
 
     is_hex = (kind == "ipv6") | (kind == "secret") & identity.rlike(r"^[0-9a-fA-F-]+$")
@@ -155,7 +158,9 @@ def _address(identity: Column, extra: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), octet).cast("array<string>"), ".")
 
 
-def _with_check_digits(kind: Column, value: Column) -> Column:
+def _made_valid(kind: Column, value: Column) -> Column:
+    """The value with right check digits, or with a house number that does not begin with 0."""
+
     def luhn_term(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
         return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
@@ -170,4 +175,9 @@ def _with_check_digits(kind: Column, value: Column) -> Column:
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
     rest = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), modulo_97)
     iban = F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
-    return F.when(kind == "card", card).when(kind == "iban", iban).otherwise(value)
+    return (
+        F.when(kind == "card", card)
+        .when(kind == "iban", iban)
+        .when(kind == "street", F.regexp_replace(value, "^0", "1"))
+        .otherwise(value)
+    )

@@ -26,16 +26,19 @@ MENTIONS = {
     "202-555-0143": "phone",
     "+٤٤ ٢٠ ٧٩٤٦ ٠٩٥٨": "phone",
     "pk_test_madeUp4TestsOnly0": "secret",
+    "221 Nowhere Hill Road": "street",
 }
 STORIES = [
     "Mrs. Maria Quillon met John Quillon. Later QUILLON and Maria left.",
     "Dr Quillon wrote. Анна Выдумова и Иван Выдумов. Ελένη Φανταστικού.",
     'token = "0123456789abcdef0123", and PASSWORD: madeup4test',
+    "Mrs. Zelda Fenwisk, John F. Harbolt, Hans van der Molk, Laura Ortemo Vasko-Lind. Molk left.",
 ]
 CLEAN = [
     *ODD_TEXTS,
     "Version 1.2.3.4.5 of 2024-03-05 at 12:30:45 cost 1,234,567.89 or 3.1415926535897932.",
     "The Quillon Bridge, std::vector, 999.1.1.1, a@b, password: required, +5 degrees, Dr.",
+    "All 12 Roadside Streets and 3 long roads lead to Nowhere Lane.",
     "x" * 200_000 + " " + "a." * 50_000 + " " + "1 " * 50_000,
 ]
 LONG = prose(1, 100_000) + " 192.0.2.17" * 3_000
@@ -111,6 +114,15 @@ def test_names_keep_gender_script_and_who_is_who(results):
     assert eleni in pool("Greek", "female") and re.fullmatch("[Α-Ω][ά-ώ]+", greek)
 
 
+def test_every_word_of_a_longer_name_is_replaced(results):
+    row = results[STORIES[3]]
+    assert re.fullmatch(
+        r"Mrs\. \w+ \w+, \w+ F\. \w+, \w+ van der (\w+), \w+ \w+ \w+-\w+\. \1 left\.", row["text"]
+    )
+    assert len(set(written(row))) == 10
+    assert not re.search("Zelda|Fenwisk|Harbolt|Molk|Ortemo|Vasko|Lind\\b", row["text"])
+
+
 def test_assigned_secrets_are_replaced_without_their_labels(results):
     new = results[STORIES[2]]["text"]
     assert re.fullmatch(r'token = "\d{10}[a-f]{6}\d{4}", and PASSWORD: [a-z]{6}\d[a-z]{4}', new)
