@@ -63,7 +63,8 @@ def staged_batch(warehouse: Warehouse) -> str:
         return f"staging-{version}"
     rows = warehouse.staging.read()
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
+    # Hashes are summed, since under XOR a row that was loaded twice would cancel itself out.
+    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
     return f"given-{count}-{digest}"
 
 

@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pytest
 
+from skyledger.jobs.conform import staged_batch
 from skyledger.jobs.pipeline import FROM_FILES, FROM_PAGES, advance, run_pipeline
 from skyledger.jobs.run import Run
 from skyledger.queries import runs
@@ -145,3 +146,12 @@ def test_unhealthy_feeds_can_stop_a_run(spark, small_dir, root):
     with pytest.raises(RuntimeError, match="unhealthy"):
         run_pipeline(Run.open(warehouse, RULES), stop_on_unhealthy=True)
     assert warehouse.log.read().isEmpty()
+
+
+def test_given_batches_of_doubled_rows_are_told_apart_in_any_order(spark, awkward_dir, tmp_path):
+    def name(folder, rows):
+        return staged_batch(Warehouse(spark, write_inputs(tmp_path / folder, records_staging=rows)))
+
+    staged = input_rows(awkward_dir, "records_staging")
+    first, second = staged[:5] * 2, staged[5:10] * 2
+    assert name("first", first) == name("reversed", first[::-1]) != name("second", second)
