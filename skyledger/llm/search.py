@@ -6,7 +6,8 @@ A high one confines each coordinate of v's direction to a narrow range, and a lo
 out the bucket's shorter vectors. See Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a
 Matrix Product" (2015).
 
-Spark sorts all vectors by length and cuts them into shards. A look at the longest vectors gives
+Of a group of equal vectors only the first k + 1 ids can be in any result, so only those are
+searched. Spark sorts the vectors by length and cuts them into shards. A look at the longest gives
 each query a first threshold, and it is then sent, in a block with others, only to the shards that
 can reach it. A task holds one block and one shard.
 """
@@ -61,7 +62,7 @@ def top_k_inner_products(
     elements = (side.schema[vector_column].dataType.elementType for side in (queries, vectors))
     kind = "bigint" if all(isinstance(each, IntegralType) for each in elements) else "double"
     asking = materialize(_usable(queries, id_column, vector_column, kind))
-    offered = materialize(_usable(vectors, id_column, vector_column, kind))
+    offered = materialize(_first_copies(_usable(vectors, id_column, vector_column, kind), k + 1))
     ranked = number_sorted(offered.orderBy(F.desc("norm"), "key"), start=0).rows
 
     asked, query_width = asking.selectExpr("count(*)", "max(size(vector))").first()
@@ -134,6 +135,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> D
     )
 
 
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """The `count` smallest keys of each vector. Tasks apply that limit before the shuffle."""
+    turn = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
+    return vectors.withColumn("turn", turn).where(F.col("turn") <= count).drop("turn")
+
+
 class _Vectors:
     """Rows of `key, vector` as a matrix: `exact` in the type given, and `real` as doubles."""
 
@@ -173,6 +180,17 @@ class _Best:
         positive = np.maximum(self.floors, 0) * (1 - _SLACK)
         return positive / np.where(self.queries.norms, self.queries.norms, 1)
 
+    def could_win(self, rows: np.ndarray, ids: np.ndarray, at_most: np.ndarray) -> np.ndarray:
+        """For these queries and ids, whether a product of `at_most` could displace a held match.
+
+        One that can only tie with the last of k needs a smaller id. Without that test, a query
+        that ties with most vectors, such as zero, would have every product verified.
+        """
+        last_scores, last_ids = self._scores[rows, -1, None], self._ids[rows, -1, None]
+        margin = 0.5 if last_scores.dtype.kind == "i" else 0
+        has_room = self._held[rows, None] < self.k
+        return has_room | (at_most > last_scores + margin) | (ids < last_ids)
+
     def verify(self, rows: np.ndarray, bucket: _Vectors, members: np.ndarray) -> None:
         """Score these pairs of a query and a bucket member exactly, and keep the best."""
         if self._exclude_own_id:
@@ -228,7 +246,11 @@ def _search_bucket(best: _Best, bucket: _Vectors) -> bool:
         floors = best.floors[rows]
         if np.isinf(floors).any() and rough.shape[1] > best.k:
             floors = np.maximum(floors, np.partition(rough, -best.k - 1)[:, -best.k - 1])
-        owners, members = np.nonzero(rough >= (floors - slack[rows])[:, None])
+        passing = rough >= (floors - slack[rows])[:, None]
+        tied = np.flatnonzero(np.count_nonzero(passing, axis=1) > 2 * best.k)
+        at_most = rough[tied] + slack[rows[tied], None]
+        passing[tied] &= best.could_win(rows[tied], bucket.ids[: rough.shape[1]], at_most)
+        owners, members = np.nonzero(passing)
         best.verify(rows[owners], bucket, members)
     return len(active) > 0
 

@@ -63,6 +63,41 @@ def test_both_kinds_of_pruning_skip_work_and_lose_nothing(monkeypatch):
     assert list(zip(*best.found().to_pydict().values())) == expected
 
 
+def test_a_large_group_of_copies_is_searched_as_a_few(spark, monkeypatch):
+    rows = [(n, [9, 9] if n % 3 else [n % 7, -n]) for n in range(900)]
+    number_sorted, searched = search.number_sorted, []
+
+    def counted(offered, **options):
+        searched.append(offered.count())
+        return number_sorted(offered, **options)
+
+    monkeypatch.setattr(search, "number_sorted", counted)
+    vectors = table(spark, rows, "vec_id bigint, embedding array<int>").repartition(3)
+    found = search.top_k_inner_products(vectors.where("vec_id < 12 OR vec_id = 899"), vectors, 4)
+    assert sorted(map(tuple, found.collect())) == brute_force([*rows[:12], rows[899]], rows, 4)
+    assert searched == [300 + 5]
+
+
+@pytest.mark.parametrize("query", [[0, 0], [0.0, 0.0], [1, 0]])
+def test_a_query_that_ties_with_every_vector_verifies_few_of_them(monkeypatch, query):
+    keys = np.random.default_rng(3).permutation(20_000)
+    kind = pa.array([query]).type
+    rows = pa.table({"key": keys, "vector": pa.array([[7, n] for n in range(len(keys))], kind)})
+    products, verified = search._products, []
+
+    def counted(queries, pairs, *others):
+        verified.append(len(pairs))
+        return products(queries, pairs, *others)
+
+    monkeypatch.setattr(search, "_products", counted)
+    asking = search._Vectors(pa.table({"key": [1], "vector": [query]}), 2)
+    best = search._Best(asking, np.full(1, -np.inf), 3, True)
+    for bucket in search._Vectors(rows, 2).buckets(200):
+        search._search_bucket(best, bucket)
+    assert best.found()["key"].to_pylist() == [0, 2, 3]
+    assert sum(verified) < 500
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [-1.0, 1.0, 9.0])]
