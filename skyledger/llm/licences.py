@@ -1,11 +1,14 @@
 """Finds licences by the digest of a canonical form of the text.
 
 The canonical form forgives what does not change a licence: case, punctuation, layout, comment and
-list marks, copyright lines, and equivalent spellings. One changed word gives another digest, so a
-match is never a guess. A document is looked up as a whole, for licence files, and so is each of its
-paragraphs and lines, for notices within other text.
+list marks, copyright lines, equivalent spellings, and the holder's name in the blanks of a BSD
+licence. Any other changed word gives another digest, so a match is never a guess. A document is
+looked up as a whole, for licence files, and so is each of its paragraphs and lines, for notices
+within other text.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +51,17 @@ _SIGN = r"(?:\(c\)|©)"
 _YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
 # A sentence of a licence can begin a line with "copyright" or "(c)", so a sign or year must follow.
 _COPYRIGHT_LINE = rf"(?:copyright[ \t:]*+(?:{_SIGN}|{_YEAR})|\(c\) *+(?:copyright|{_YEAR})|©)"
+# At the start of a paragraph, where no wrapping can have put the word, a name is enough.
+_UNDATED_LINE = r"copyright ++(?!(?:holder|owner|notice|law|and|in|is)s?\b)(?![^\n]{121})"
 _RESERVED = "all rights reserved"
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
+# How a BSD licence begins, and the words before and after each blank for its holder's name.
+_BSD_OPENING = "redistribution and use in source and binary forms"
+_BSD_BLANKS = {
+    "neither the name of": "nor the names of",
+    "this software is provided by": "as is",
+    "in no event shall": "be liable",
+}
 
 
 def scan_licences(
@@ -118,14 +130,21 @@ def _canonical_passages(text: Column) -> Column:
         has_variant = F.exists(F.lit(list(EQUIVALENT_SPELLINGS)), lambda s: forms[0].contains(s))
         return F.when(has_variant, F.transform(forms, _standard_spelling)).otherwise(forms)
 
-    return let(let(_plain_lines(text), passages), respelt)
+    def unnamed(forms: Column) -> Column:
+        has_blanks = forms[0].contains(_BSD_OPENING)
+        return F.when(has_blanks, F.transform(forms, _without_holder)).otherwise(forms)
+
+    return reduce(let, (passages, respelt, unnamed), _plain_lines(text))
 
 
 def _plain_lines(text: Column) -> Column:
     """Each line as lower-case words. Of a copyright line, only a reservation of rights is left."""
     lower = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
-    ignored = rf"{_COPYRIGHT_LINE}[^\n]*?(?={_RESERVED}|\n|\z)|{_LIST_MARK}"
-    kept = F.regexp_replace(F.concat(F.lit("\n"), lower), rf"\n{_MARGIN}(?:{ignored})", "\n")
+    holder = rf"[^\n]*?(?={_RESERVED}|\n|\z)"
+    on_any_line = rf"{_MARGIN}(?:{_COPYRIGHT_LINE}{holder}|{_LIST_MARK})"
+    on_a_first_line = rf"(?:(?<=\A\n)|{_MARGIN}(\n)){_MARGIN}{_UNDATED_LINE}{holder}"
+    ignored = rf"\n(?:{on_any_line}|{on_a_first_line})"
+    kept = F.regexp_replace(F.concat(F.lit("\n"), lower), ignored, "\n$1")
     # A single space is already what it should be, which saves most replacements.
     spaced = F.regexp_replace(kept, r"[^\p{L}\p{N}\n](?:[^\p{L}\p{N}\n]++|(?<! ))", " ")
     return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
@@ -138,6 +157,12 @@ def _joined(lines: Column) -> Column:
     return let(words, lambda text: F.when(text == "", alone).otherwise(text))
 
 
+def _without_holder(form: Column) -> Column:
+    blanks = (f"(?<={before}) .{{1,100}}?(?= {after})" for before, after in _BSD_BLANKS.items())
+    emptied = F.regexp_replace(form, "|".join(blanks), "")
+    return F.when(form.contains(_BSD_OPENING), emptied).otherwise(form)
+
+
 def _standard_spelling(form: Column) -> Column:
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(variant), F.lit(standard))
