@@ -5,14 +5,25 @@ but the last return the columns that they were given. An empty table passes thro
 what a stage does with odd rows is what its operator documents.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language, pieces, pii, simhash
 from skyledger.llm.columns import unused_name
-from skyledger.llm.corpus import PIECE_MODEL, read_documents, read_table, surrogate_key
+from skyledger.llm.corpus import (
+    PIECE_MODEL,
+    SURROGATE_KEY_SETTING,
+    read_documents,
+    read_table,
+    surrogate_key,
+)
 from skyledger.llm.vocabularies import tokenizer_file
-from skyledger.session import materialize_as_table
+from skyledger.session import build_session, materialize_as_table, require_shared
+from skyledger.sources.files import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +69,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, str]:
+    """Like `run`, but keep the results under `work_dir`, and return each stage's folder.
+
+    A stage is marked as done once its result is whole, and a later call goes on after the last
+    such stage. So take a new `work_dir` when the corpus or the key changes. Nothing is deleted.
+    """
+    work, folders, latest = Folder(spark, work_dir), {}, None
+    require_shared(spark, work.address())
+    for name, stage in STAGES:
+        if not work.holds(f"{name}.done"):
+            docs = spark.read.parquet(latest) if latest else read_documents(spark, sf_dir)
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{attempt}")
+            work.publish_text(f"{name}.done", attempt)
+        latest = folders[name] = f"{work_dir}/{work.read_text(f'{name}.done')}"
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training ids.")
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("work", help="the folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {SURROGATE_KEY_SETTING}; the default key is public")
+    for name, folder in run_resumably(spark, options.corpus, options.work).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

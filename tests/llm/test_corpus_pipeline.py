@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.llm.corpus import PIECE_MODEL
+from skyledger.llm.corpus import PIECE_MODEL, SURROGATE_KEY_SETTING
 from skyledger.llm.pieces import decode_pieces
 from skyledger.llm.vocabularies import tokenizer_file
 from skyledger.session import materialize_as_table
@@ -46,6 +46,31 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, corpus_dir)
         assert "nobody@" not in row["text"]
 
 
+def test_the_command_needs_a_key_and_resumes_after_a_failed_write(
+    spark, corpus_dir, monkeypatch, capsys, request
+):
+    rows = [(n, "text", "aa", None, 4) for n in range(3)]
+    table(spark, rows, DOCUMENTS).write.parquet(f"{corpus_dir}/documents.parquet")
+    conditions = ["doc_id > 0", "assert_true(doc_id = 1) IS NULL", "doc_id < 2"]
+
+    def stage(spark, docs, sf_dir):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    arguments = [corpus_dir, f"{corpus_dir}/work"]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+    spark.conf.set(SURROGATE_KEY_SETTING, "made-up key")
+    request.addfinalizer(lambda: spark.conf.unset(SURROGATE_KEY_SETTING))
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["first", "2"], ["second", "1"]]
+    assert spark.read.parquet(report[-1][2]).collect() == [rows[1]]
+
+
 def test_an_empty_corpus_runs_through(spark, corpus_dir):
     table(spark, [], DOCUMENTS).write.parquet(f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).count() == 0
