@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.llm.columns import let
+
 # Common given names, by script and gender. Names that are also ordinary words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): (
@@ -33,7 +35,9 @@ KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|sk-|[sp]k_(?:live|test)_|xox[abp]-)"
 
 _DIGIT = "[" + "".join(f"{DIGITS[at]}-{DIGITS[at + 9]}" for at in range(0, len(DIGITS), 10)) + "]"
 _WORD = r"\p{LC}\p{Nd}"
-_START, _END = rf"(?<![{_WORD}])", rf"(?![{_WORD}])"
+_START = rf"(?<![{_WORD}])"
+# A mention ends with its word, except that an extension may be written on to a phone number.
+_END = rf"(?:(?![{_WORD}])|(?=x\d{{1,5}}\b)(?<=[ .-]\d{{4}}))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]{1,4}"
 _KEY_CHARACTER = r"[\w+/-]"
@@ -59,6 +63,8 @@ PATTERNS = {
     "phone": (
         r"(?:\+?#{1,3}[ .-]?)?(?:\(#{3}\) ?#{3}[ .-]|#{3}-#{3}-|#{3}\.#{3}\.)#{4}"
         r"|\+(?=(?:[ ().-]{0,2}#){8})#{1,3}(?:[ .-]?\(#{1,4}\))?(?:[ .-]?#){4,12}"
+        # With only spaces between its groups, a number must not stand in a row of others.
+        r"|(?<!\d[ .,])(?:[2-9]\d\d [2-9]\d\d|0[1-9]\d{1,2} \d{3,4}) \d{4}(?![ .,]\d)"
     ).replace("#", _DIGIT),
     "street": rf"[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}}? (?:{'|'.join(STREET_KINDS)})",
     "secret": (
@@ -66,6 +72,7 @@ PATTERNS = {
         rf"""|(?<={_ASSIGNED})(?<={_SECRET_WORD}["']? {{0,2}}{_ASSIGNED})|(?<=Bearer ))"""
         rf"(?=[A-Za-z_+/-]{{0,128}}+\d|[A-Za-z]{{20}}){_KEY_CHARACTER}{{8,}}+"
         rf"(?:\.{_KEY_CHARACTER}{{8,}}+){{0,2}}"
+        r"|(?<=:)(?=\w[^\s/@]{2,128}+@)(?<=://[\w.%+-]{0,64}:)[^@]++"
     ),
 }
 NUMBERS = ("card", "ssn", "phone")
@@ -92,12 +99,14 @@ def has_mention(text: Column) -> Column:
 
 
 def name_words(text: Column) -> Column:
-    """The words of the names that the text introduces by a title or a known given name.
+    """The words of the names that the text introduces, and then the same words in capitals.
 
-    A name has up to six capitalised words. Initials and particles between them are passed over.
+    A name is introduced by a title or a known given name, and has up to six capitalised words.
+    Initials and particles between them are passed over.
     """
     names = F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 1)
-    return F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(_NAME_WORD), 0))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(_NAME_WORD), 0))
+    return let(words, lambda own: F.concat(own, F.transform(own, lambda word: F.upper(word))))
 
 
 def mention_pattern(names: Column) -> Column:
@@ -106,14 +115,19 @@ def mention_pattern(names: Column) -> Column:
     Once a text has introduced a name, each of its words is a mention wherever it stands, in
     capitals too.
     """
-    spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    choices = F.array_join(F.array_prepend(spellings, _FORMS), "|")
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+    opening = rf"{_START}(?:{_FORMS}|(?=\p{{Lu}})(?:"
+    return F.concat(F.lit(opening), F.array_join(names, "|"), F.lit(f")){_END}"))
+
+
+def introduced_as(mention: Column, names: Column) -> Column:
+    """A mention as its text's `name_words` first spell it, or null if it is no name."""
+    place = F.nullifzero(F.array_position(names, mention)) - 1
+    return F.get(names, F.try_mod(place, F.size(names) / 2).cast("int"))
 
 
-def kind_of(mention: Column, names: Column) -> Column:
+def kind_of(mention: Column, introduced: Column) -> Column:
     """The kind of a mention: a key of `PATTERNS`, or one of `NAMES`."""
-    is_name = F.exists(names, lambda name: (mention == name) | (mention == F.upper(name)))
+    is_name = introduced.isNotNull()
     is_given = F.lower(mention).isin([name.lower() for name in _GIVEN])
     kind = F.when(is_name, F.when(is_given, "given_name").otherwise("surname"))
     for name, pattern in PATTERNS.items():
@@ -122,10 +136,9 @@ def kind_of(mention: Column, names: Column) -> Column:
     return kind.otherwise("secret")
 
 
-def identity_of(mention: Column, kind: Column, names: Column) -> Column:
+def identity_of(mention: Column, kind: Column, introduced: Column) -> Column:
     """What all mentions of one entity share, whatever their case, grouping or kind of digits."""
     digits = F.regexp_replace(F.translate(mention, DIGITS, DIGITS[:10] * 5), r"\D", "")
-    introduced = F.get(F.filter(names, lambda name: F.upper(name) == F.upper(mention)), 0)
     return (
         # The last ten digits are the same with and without a country code.
         F.when(kind == "phone", F.right(digits, F.lit(10)))

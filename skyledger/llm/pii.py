@@ -89,14 +89,15 @@ def _mentions(cut: DataFrame, found: Column) -> DataFrame:
     """One row per mention: its place in its text, the length of the gap before, and its entity."""
     gaps = F.transform("gaps", lambda gap: F.length(gap))
     pairs = F.arrays_zip(found.alias("mention"), gaps.alias("gap"))
-    mention, names = F.col("mention"), F.col("names")
+    mention, name = F.col("mention"), F.col("name")
     return (
         cut.select("row_id", "names", F.posexplode(pairs).alias("place", "pair"))
         .select("row_id", "names", "place", "pair.*")
         .where(mention.isNotNull())
-        .withColumn("kind", entities.kind_of(mention, names))
-        .withColumn("identity", entities.identity_of(mention, F.col("kind"), names))
-        .drop("names")
+        .withColumn("name", entities.introduced_as(mention, F.col("names")))
+        .withColumn("kind", entities.kind_of(mention, name))
+        .withColumn("identity", entities.identity_of(mention, F.col("kind"), name))
+        .drop("names", "name")
     )
 
 

@@ -38,7 +38,7 @@ def draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     Given names go through a keyed cycle of the names of their script and gender, so they never
     collide. Everything else keeps its length, script and punctuation. Cards keep their network and
     pass the Luhn check, IBANs keep their country and pass theirs, IP addresses stay valid, emails
-    keep their top-level domain, and a road stays a road.
+    keep their top-level domain, phone numbers their first digit, and a road stays a road.
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
     extra = F.greatest(attempt - SAME_FORM_DRAWS + 1, F.lit(0))
@@ -100,7 +100,7 @@ def _redraw(kind: Column, identity: Column, extra: Column, seed: Column) -> Colu
         identity,
         F.when(kind == "secret", f"^{KEY_PREFIX}")
         .when(kind == "iban", "^....")
-        .when(kind.isin("card", "ipv6"), "^."),
+        .when(kind.isin("card", "ipv6", "phone"), "^."),
     )
     tail = F.regexp_substr(
         identity,

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ MENTIONS = {
     "123-45-6789": "ssn",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "202 555 0143": "phone",
+    "020 7946 0958": "phone",
     "+٤٤ ٢٠ ٧٩٤٦ ٠٩٥٨": "phone",
     "pk_test_madeUp4TestsOnly0": "secret",
     "221 Nowhere Hill Road": "street",
@@ -33,11 +36,13 @@ STORIES = [
     "Dr Quillon wrote. Анна Выдумова и Иван Выдумов. Ελένη Φανταστικού.",
     'token = "0123456789abcdef0123", and PASSWORD: madeup4test',
     "Mrs. Zelda Fenwisk, John F. Harbolt, Hans van der Molk, Laura Ortemo Vasko-Lind. Molk left.",
+    "Ring 202-555-0143x12 about db://reader:made!Up4Test@localhost/notes.",
 ]
 CLEAN = [
     *ODD_TEXTS,
     "Version 1.2.3.4.5 of 2024-03-05 at 12:30:45 cost 1,234,567.89 or 3.1415926535897932.",
     "The Quillon Bridge, std::vector, 999.1.1.1, a@b, password: required, +5 degrees, Dr.",
+    "Rows 17 250 300 1200, or 250 300 1200 45, at 1920x1080 on http://host:8080/a@b",
     "All 12 Roadside Streets and 3 long roads lead to Nowhere Lane.",
     "x" * 200_000 + " " + "a." * 50_000 + " " + "1 " * 50_000,
 ]
@@ -89,6 +94,8 @@ def test_surrogates_are_valid_and_follow_the_entity_through_its_spellings(result
     new = {mention: written(results[mention])[0] for mention in MENTIONS}
     assert new["Ann.Lee+x@Mail.example.com"].lower() == new["ann.lee+x@mail.example.com"]
     assert re.sub(r"\D", "", new["+1 (202) 555-0143"]) == "1" + new["202-555-0143"].replace("-", "")
+    assert new["202 555 0143"] == new["202-555-0143"].replace("-", " ")
+    assert new["020 7946 0958"].startswith("02")
     card = new["4111111111111111"]
     assert card == new["4111 1111 1111 1111"].replace(" ", "")
     assert sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(card[::-1])) % 10 == 0
@@ -129,6 +136,23 @@ def test_assigned_secrets_are_replaced_without_their_labels(results):
     assert "0123456789" not in new and "madeup" not in new
 
 
+def test_an_extension_or_an_address_hides_no_number_or_password(results):
+    number, password = written(results[STORIES[4]])
+    expected = f"Ring {number}x12 about db://reader:{password}@localhost/notes."
+    assert results[STORIES[4]]["text"] == expected
+    assert number == written(results["202-555-0143"])[0]
+    assert password != "made!Up4Test" and shape(password) == shape("made!Up4Test")
+
+
+def test_thousands_of_names_in_one_text_stay_apart(spark):
+    names = ["Zq" + "".join(letters) for letters in product("bcdfg", repeat=5)]
+    text = " ".join(f"Dr. {name} spoke, and {name.upper()} left." for name in names)
+    [row] = by_id(replace_personal_data(documents(spark, [text]), KEY))
+    introduced, repeated = written(row)[::2], written(row)[1::2]
+    assert len(set(introduced) - set(names)) == len(names)
+    assert repeated == [name.upper() for name in introduced]
+
+
 def test_clean_texts_are_left_alone_and_long_ones_are_read_to_the_end(results):
     assert [(results[text]["text"], results[text]["surrogates"]) for text in CLEAN] == [
         (text, []) for text in CLEAN
