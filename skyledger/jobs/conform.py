@@ -4,6 +4,7 @@ The facts note every batch that they have taken in, so no repetition of these st
 twice, and a new batch is never mistaken for an old one.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.run import Outcome, Run
 from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.ordered import Numbered
 from skyledger.plans import cleaning, dimensions, facts
 from skyledger.rules import Rules
 from skyledger.schemas import conform
@@ -23,10 +25,14 @@ from skyledger.sources.warehouse import Warehouse
 def transform(run: Run) -> Outcome:
     """Store new descriptions, then the cleaned rows that use them and the rejected ones."""
     warehouse, staging = run.warehouse, run.warehouse.staging
-    batch = staged_batch(warehouse)
-    # A retry would find nothing new, and so would report that nothing was added.
+    batch, grown = together(
+        warehouse.spark,
+        lambda: staged_batch(warehouse),
+        lambda: _grown(warehouse.descriptions.read(), staging.read()),
+    )
+    # A retry finds nothing new, and so would report that nothing was added.
     if warehouse.descriptions.note("grown_for") != [run.number, batch]:
-        grow_descriptions(warehouse, grown_for=[run.number, batch])
+        warehouse.descriptions.replace(grown.rows, added=grown.count, grown_for=[run.number, batch])
     run.stored("descriptions")
 
     def store_cleaned() -> None:
@@ -68,9 +74,9 @@ def staged_batch(warehouse: Warehouse) -> str:
     return f"given-{count}-{digest}"
 
 
-def grow_descriptions(warehouse: Warehouse, **notes) -> None:
+def grow_descriptions(warehouse: Warehouse) -> None:
     """Add the descriptions that staging brings."""
-    add_descriptions(warehouse.descriptions, warehouse.staging.read(), **notes)
+    add_descriptions(warehouse.descriptions, warehouse.staging.read())
 
 
 def quarantine_rows(warehouse: Warehouse, rules: Rules, batch: str | None = None) -> DataFrame:
@@ -79,12 +85,10 @@ def quarantine_rows(warehouse: Warehouse, rules: Rules, batch: str | None = None
     return warehouse.rejected_rows.append(rejected, batch or staged_batch(warehouse))
 
 
-def add_descriptions(table: Table, staged: DataFrame, **notes) -> None:
+def add_descriptions(table: Table, staged: DataFrame) -> None:
     """Extend the stored dimension by the staged descriptions that it does not know."""
-    known = table.read()
-    members = dimensions.new_descriptions(cleaning.drop_missing(staged), known)
-    grown = dimensions.extend_dimension(known, members)
-    table.replace(grown.rows, added=grown.count, **notes)
+    grown = _grown(table.read(), staged)
+    table.replace(grown.rows, added=grown.count)
 
 
 def append_facts(
@@ -101,25 +105,35 @@ def append_facts(
     the forecast dates of their batch. Those are read twice: their keys, to find the slots in which
     something expires, and then their rows, to be written.
     """
-    last_id, added = history.note("last_id"), history.sizes_of(cleaned)
-    partitions = None if last_id is None else set(added)
-    stored = history.read(partitions)
-    slots = materialize(facts.slot_summary(stored, rank_by))
-    if last_id is None:
-        last_id = dimensions.max_id(slots)
-    new, sizes = together(
+    noted_id = history.note("last_id")
+
+    def scan_keys() -> tuple[Counter, set[str] | None, DataFrame, int]:
+        added = history.sizes_of(cleaned)
+        partitions = None if noted_id is None else set(added)
+        slots = materialize(facts.slot_summary(history.read(partitions), rank_by))
+        return added, partitions, slots, dimensions.max_id(slots) if noted_id is None else noted_id
+
+    # The batch is numbered from 1 and shifted later, so that its sort need not wait for the scan.
+    (added, partitions, slots, last_id), new = together(
+        history.spark, scan_keys, lambda: facts.new_versions(cleaned, 0, number_by)
+    )
+    fresh = conform(new.rows.withColumn("id", F.col("id") + last_id), history.schema)
+    merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh, rank_by)))
+    contested, sizes = together(
         history.spark,
-        lambda: facts.new_versions(cleaned, last_id, number_by),
+        lambda: broadcast_if_small(facts.contested_slots(merged)),
         lambda: history.sizes_of(slots, "rows"),
     )
-    fresh = conform(new.rows, history.schema)
-    merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh, rank_by)))
-    contested = broadcast_if_small(facts.contested_slots(merged))
     replace(history, sizes=sizes + added).replace(
-        facts.expire_losers(stored.unionByName(fresh), contested),
+        facts.expire_losers(history.read(partitions).unionByName(fresh), contested),
         partitions,
         last_id=last_id + new.count,
         appended=new.count,
         expired=F.count_if("newly_expired"),
         **notes,
     )
+
+
+def _grown(known: DataFrame, staged: DataFrame) -> Numbered:
+    members = dimensions.new_descriptions(cleaning.drop_missing(staged), known)
+    return dimensions.extend_dimension(known, members)
