@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegralType
 
 from skyledger.llm.batches import expand
 from skyledger.llm.columns import column
+from skyledger.operators.joins import broadcast_if_small, lookup
 from skyledger.operators.ordered import number_sorted
 from skyledger.session import materialize
 
@@ -62,8 +63,9 @@ def top_k_inner_products(
     elements = (side.schema[vector_column].dataType.elementType for side in (queries, vectors))
     kind = "bigint" if all(isinstance(each, IntegralType) for each in elements) else "double"
     asking = materialize(_usable(queries, id_column, vector_column, kind))
-    offered = materialize(_first_copies(_usable(vectors, id_column, vector_column, kind), k + 1))
-    ranked = number_sorted(offered.orderBy(F.desc("norm"), "key"), start=0).rows
+    offered = materialize(_usable(vectors, id_column, vector_column, kind))
+    needed = _first_copies(offered, k + 1)
+    ranked = number_sorted(needed.orderBy(F.desc("norm"), "key"), start=0).rows
 
     asked, query_width = asking.selectExpr("count(*)", "max(size(vector))").first()
     width = max(query_width or 1, offered.selectExpr("max(size(vector))").first()[0] or 1)
@@ -136,9 +138,17 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> D
 
 
 def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
-    """The `count` smallest keys of each vector. Tasks apply that limit before the shuffle."""
+    """The `count` smallest keys of each vector.
+
+    Only vectors whose hash is more frequent than that are compared, and every task applies the
+    limit to its own share of them before the shuffle.
+    """
+    digest = F.xxhash64("vector")
+    sizes = vectors.groupBy(digest.alias("digest")).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > count).select("digest"))
+    rare, frequent = (lookup(vectors, crowded, {"digest": digest}, how) for how in ("anti", "semi"))
     turn = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
-    return vectors.withColumn("turn", turn).where(F.col("turn") <= count).drop("turn")
+    return rare.union(frequent.withColumn("turn", turn).where(F.col("turn") <= count).drop("turn"))
 
 
 class _Vectors:
