@@ -33,15 +33,21 @@ def same(*names: str) -> dict[str, Column]:
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat table, measure it, and mark it for broadcast only if it is small.
+    """Compute a table, measure it, and mark it for broadcast only if it is small.
 
     Spark estimates a summary of a large table to be large too, and would shuffle the other side
-    of the join before finding out otherwise.
+    of the join before finding out otherwise. Columns hold single values or arrays of numbers.
     """
     table = materialize(table)
-    widths = (
-        f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
-        for name, kind in table.dtypes
-    )
-    size = table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
+    widths = " + ".join(_width(name, kind) for name, kind in table.dtypes)
+    size = table.selectExpr(f"sum({widths})").first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+
+
+def _width(name: str, kind: str) -> str:
+    """SQL for about how many bytes a value of the column takes."""
+    if kind == "string":
+        return f"8 + coalesce(octet_length({name}), 0)"
+    if kind.startswith("array"):
+        return f"16 + 8L * coalesce(array_size({name}), 0)"
+    return "8"
