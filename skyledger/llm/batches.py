@@ -78,3 +78,16 @@ def structs(**fields) -> pa.StructArray:
     """A struct column from numpy or Arrow arrays of equal length."""
     arrays = [part if isinstance(part, pa.Array) else pa.array(part) for part in fields.values()]
     return pa.StructArray.from_arrays(arrays, list(fields))
+
+
+def packed(sizes, values: np.ndarray) -> pa.BinaryArray:
+    """Like `lists`, but each row is one binary value, which Spark moves without looking inside."""
+    bounds = (offsets(sizes) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def unpacked(rows: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes and the values that `packed` was given."""
+    values = np.frombuffer(b"".join(rows.to_pylist()), dtype)
+    return pc.binary_length(rows).to_numpy() // values.itemsize, values

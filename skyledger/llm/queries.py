@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
+    collocations,
     decontamination,
     language,
+    lexical_index,
+    lexical_search,
     licences,
+    line_dedup,
     pieces,
     pii,
     quality,
@@ -144,3 +148,107 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's canonical digest, and the licences that it states."""
     return licences.scan_licences(read_documents(spark, sf_dir))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps once the lines that ten documents share are gone."""
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    kept = line_dedup.drop_repeated_lines(docs, min_documents=10)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, key <> '' AND key IN (
+        SELECT key FROM keyed GROUP BY key HAVING count(DISTINCT doc_id) >= 10) AS is_dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best."""
+    items = read_table(spark, sf_dir, "benchmark")
+    index = lexical_index.build_index(read_documents(spark, sf_dir), items)
+    return lexical_search.search(index, items, k=50)
+
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
+), held AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS length FROM held
+), normalisers AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * documents // length AS m
+    FROM held, corpus GROUP BY doc_id, documents, length
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM held, corpus GROUP BY term, documents
+), scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+    JOIN held USING (term) JOIN weights USING (term) JOIN normalisers USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations.find_collocations(read_documents(spark, sf_dir))
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\n-\r]')) AS piece FROM documents)
+), frequent AS (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (SELECT lang, size, unnest(list_transform(range(1, len(words) - size + 2),
+        lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+        FROM pieces, range(1, 5) sizes(size))
+    GROUP BY ALL HAVING f >= 30
+), parts AS (
+    SELECT whole.lang, whole.phrase, whole.size, whole.f AS a, first, last, part.phrase AS part,
+        part.f
+    FROM (SELECT *, array_to_string(string_split(phrase, ' ')[first:last], ' ') AS said
+        FROM frequent, range(1, 5) firsts(first), range(1, 5) lasts(last)
+        WHERE first <= last AND last <= size AND last - first + 1 < size) whole
+    JOIN frequent part ON part.lang = whole.lang AND part.phrase = said
+), weakest AS (
+    SELECT lang, phrase, head.a, head.f AS l, tail.f AS r,
+        (2000000 * head.a::HUGEINT // (l + r))::BIGINT AS score
+    FROM parts head JOIN parts tail USING (lang, phrase)
+    WHERE head.first = 1 AND tail.first = head.last + 1 AND tail.last = tail.size
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, head.last) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+ANTI JOIN (SELECT lang, part AS phrase FROM parts WHERE 100 * a >= 80 * f) USING (lang, phrase)
+QUALIFY rank <= 2000
+"""
