@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from skyledger.jobs.feeds import run_due_feeds
@@ -16,9 +18,9 @@ from skyledger.plans.cleaning import CAPTURE
 from skyledger.queries.catalog import all_queries
 from skyledger.rules import Rules
 from skyledger.session import build_session
-from skyledger.sources.landing import FILES_PER_BATCH, read_landing, stream_landing
+from skyledger.sources.landing import FILES_PER_BATCH, read_landing
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import catch_up
+from skyledger.streaming.arrivals import follow_folder
 from skyledger.streaming.landing import keep_marts
 
 
@@ -63,12 +65,13 @@ def _retract(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.data, options.warehouse)
-    files = stream_landing(warehouse.spark, options.landing, options.files_per_batch)
-    writer = keep_marts(files, warehouse, _rules(options), None if options.now else datetime.now)
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+    job = {"rules": _rules(options), "clock": None if options.now else datetime.now}
+    limits = {"files_per_batch": options.files_per_batch, "feed_id": options.feed}
+    while True:
+        follow_folder(warehouse, options.landing, keep_marts, **limits, **job)
+        if options.every is None:
+            return
+        time.sleep(options.every.total_seconds())
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -137,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[job], help="follow a landing folder")
     stream.add_argument("--landing", required=True, help="folder in which csv files arrive")
-    stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    stream.add_argument("--every", type=pd.Timedelta, help="look again after, say, '5 minutes'")
+    stream.add_argument("--feed", type=int, help="id of the feed to alert about unreadable files")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.set_defaults(command=_stream)
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.intake import Source, take_files, take_from_folders
 from skyledger.jobs.run import Outcome, Run
 from skyledger.plans import crawls, lines
 from skyledger.rules import Rules
 from skyledger.schemas import REJECTED_CARDS
-from skyledger.session import materialize, together
-from skyledger.sources.landing import deliveries, read_landing, write_landing
+from skyledger.session import together
+from skyledger.sources.deliveries import write_landing
+from skyledger.sources.ledger import hour_of
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -16,6 +18,8 @@ from skyledger.sources.warehouse import Warehouse
 NO_FILES = "CSV files not exist"
 
 CRAWL_KEY = {"link_id": "bigint", "fetched_at": "timestamp_ntz"}
+CRAWL_PERIOD = hour_of("fetched_at")
+LINE_ORDER = (*crawls.CRAWL, "position")
 CRAWLED_CARDS = {**REJECTED_CARDS, "file_name": "string", "line": "string"}
 
 
@@ -23,11 +27,13 @@ def crawl(run: Run) -> Outcome:
     """Write a landing file per location and new crawl, and switch off the links that failed."""
     warehouse, table = run.warehouse, _crawled_cards(run.warehouse)
     pages = warehouse.input("fetched_pages") if run.pages is None else run.pages
-    done = table.read_without(run.name).select(*CRAWL_KEY).distinct()
+    crawled = warehouse.ledger("crawled", CRAWL_KEY, CRAWL_PERIOD)
+    done = crawled.near(pages, run.name)
     cards, failed = read_pages(warehouse, pages, run.rules, table, run.name, done)
     files, *_ = together(
         warehouse.spark,
-        lambda: land(cards, run.landing_folder, run.name),
+        lambda: write_landing(landing_pieces(cards), run.landing_folder, run.name, LINE_ORDER),
+        lambda: crawled.record(cards.select(*CRAWL_KEY).distinct(), run.name),
         lambda: warehouse.rejected_cards.append(cards.where("reject_reason IS NOT NULL"), run.name),
         lambda: switch_off_links(warehouse, failed),
     )
@@ -64,13 +70,10 @@ def read_pages(
     )
 
 
-def land(cards: DataFrame, folder: str, delivery: str) -> int:
-    """Write the lines of the accepted cards to their files, and return the number of files."""
-    order = [*crawls.CRAWL, "position"]
-    pieces = cards.where("reject_reason IS NULL").selectExpr(
-        *order, "file_name AS file_path", "line || '\\n' AS content"
-    )
-    return write_landing(pieces, folder, delivery, order)
+def landing_pieces(cards: DataFrame) -> DataFrame:
+    """The accepted cards, each with the `file_path` and the `content` to append to it."""
+    accepted = cards.where("reject_reason IS NULL")
+    return accepted.selectExpr("*", "file_name AS file_path", "line || '\\n' AS content")
 
 
 def switch_off_links(warehouse: Warehouse, failed: DataFrame) -> None:
@@ -88,54 +91,36 @@ def extract(run: Run) -> Outcome:
     """Reload staging from the csv files that the run's feed has not consumed yet.
 
     Files are marked as consumed last, so a run that dies sooner finds them again. Without new
-    files, rows that were staged before stay, since they may still wait to be loaded.
+    files, rows that were staged before stay, since they may still wait to be loaded. Unreadable
+    files are quarantined and alerted, and the others load.
     """
-    warehouse = run.warehouse
-    consumed = warehouse.consumed_files
-    if consumed.note("run") != run.number:
-        offered, last_delivery = run.files, consumed.note("delivery", "")
-        if offered is None:
-            landed = deliveries(warehouse.spark, run.landing_folder)
-            new = [name for name in landed if name > last_delivery]
-            offered = read_landing(warehouse.spark, run.landing_folder, new)
-            last_delivery = max(new, default=last_delivery)
-        own = lines.csv_files(offered).withColumn("config_id", F.lit(run.feed_id))
-        files = unconsumed(own, warehouse, run.name)
-        if files.isEmpty():
-            if not run.needs_files and not warehouse.staging.version():
-                warehouse.staging.replace(warehouse.staging.read().limit(0))
-            return Outcome(error=NO_FILES, ends_run=run.needs_files)
+    warehouse, feed = run.warehouse, F.lit(run.feed_id).cast("bigint")
+    staging, progress = warehouse.staging, warehouse.consumed_files.table
+    if progress.note("run") != run.number:
+        if run.files is None:
+            new = take_from_folders(warehouse, run.name, {run.feed_id: Source(run.landing_folder)})
+        else:
+            own = lines.csv_files(run.files).withColumn("config_id", feed)
+            new = take_files(warehouse, run.name, own)
+        fault = new.errors.get(run.feed_id, "")
+        if new.files.isEmpty():
+            if not run.needs_files and not staging.version():
+                staging.replace(staging.read().limit(0))
+            return Outcome(error=fault or NO_FILES, ends_run=run.needs_files)
 
         def reload_staging() -> None:
-            staged = lines.staging_rows(files)
-            warehouse.staging.replace(staged.rows, rows=staged.count)
+            staged = lines.staging_rows(new.files)
+            staging.replace(staged.rows, rows=staged.count)
 
-        rejected = lines.rejected_lines(lines.parse_lines(files))
+        rejected = lines.rejected_lines(lines.parse_lines(new.files))
         together(
             warehouse.spark,
             reload_staging,
             lambda: warehouse.rejected_lines.append(rejected, run.name),
         )
         run.stored("staging")
-        mark_consumed(files, warehouse, run.name, run=run.number, delivery=last_delivery)
-    return Outcome({"rows": warehouse.staging.note("rows")})
-
-
-def unconsumed(parts: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """Each feed's files, made of the parts that it has extracted in no batch but this one.
-
-    A part is known by its `address`. Rows that have none are whole files, known by their path.
-    """
-    known = {"address": F.col("file_path"), "delivery": F.lit("")}
-    parts = parts.withColumns({name: known[name] for name in known.keys() - set(parts.columns)})
-    new = parts.join(warehouse.consumed_files.read_without(batch), ["config_id", "address"], "anti")
-    return materialize(lines.whole_files(new, ["config_id"]))
-
-
-def mark_consumed(files: DataFrame, warehouse: Warehouse, batch: str, /, **notes) -> None:
-    """Record that the feeds have extracted these files, as `unconsumed` gave them."""
-    parts = files.withColumn("address", F.explode("addresses"))
-    warehouse.consumed_files.append(parts, batch, **notes)
+        new.mark_consumed(staging.read().withColumn("config_id", feed), run=run.number, fault=fault)
+    return Outcome({"rows": staging.note("rows")}, fault=progress.note("fault", ""))
 
 
 def _crawled_cards(warehouse: Warehouse) -> Table:

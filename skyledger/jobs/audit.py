@@ -22,8 +22,3 @@ def log_rows(events: DataFrame, counts: Mapping[str, int] | None = None, **value
 def raise_alerts(warehouse: Warehouse, logged: DataFrame, batch: str) -> None:
     """Store an alert to the feed's contact for each distinct error among some log rows."""
     warehouse.alerts.append(failure_alerts(logged, warehouse.feeds.read()), batch)
-
-
-def described(error: Exception) -> str:
-    """An exception as the log shows it."""
-    return f"{type(error).__name__}: {error}"

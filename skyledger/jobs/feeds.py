@@ -1,27 +1,30 @@
 """Jobs that take all due feeds through a stage, each feed by its own folder and status.
 
 A stage updates the feed table last. Until then a retry is the same batch, and replaces whatever the
-failed attempt stored. A feed that fails is logged and alerted, and the others go on.
+failed attempt stored. A feed that fails is logged and alerted, and the others go on. Feeds share
+every Spark job, so a stage takes as many jobs for five hundred feeds as for five.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.failures import described, error_of, try_in_halves
 from skyledger.jobs import acquire, publish
-from skyledger.jobs.audit import described, log_rows, raise_alerts
+from skyledger.jobs.audit import log_rows, raise_alerts
 from skyledger.jobs.conform import add_descriptions, append_facts
+from skyledger.jobs.intake import Intake, Source, take_files, take_from_folders
 from skyledger.jobs.run import Run
 from skyledger.plans import cleaning, crawls, feeds, lines
 from skyledger.rules import Rules
 from skyledger.schemas import ALERTS, TRACED_STAGING, widen
-from skyledger.session import materialize, require_shared, together
+from skyledger.session import local_rows, materialize, require_shared, together
+from skyledger.sources.deliveries import deliver
 from skyledger.sources.files import Folder
-from skyledger.sources.landing import ARCHIVE, feed_folder, read_landing, write_landing
+from skyledger.sources.inbox import ARCHIVE, feed_folder
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -51,7 +54,7 @@ def run_due_feeds(
 ) -> None:
     """Take every enabled feed on from the stage that it has reached, through to the marts."""
     crawl_due_feeds(warehouse, landing_root, rules, pages)
-    extract_due_feeds(warehouse, files_in_folders(warehouse, landing_root))
+    extract_from_folders(warehouse, landing_root)
     load_extracted_feeds(warehouse, rules)
     publish_loaded_feeds(warehouse, rules, mart_database)
 
@@ -80,17 +83,29 @@ def by_feed(quarantine: Table) -> Table:
     return replace(quarantine, path=f"{quarantine.path}_by_feed", schema=schema)
 
 
-def restore_folders(warehouse: Warehouse, landing_root: str, archive: DataFrame) -> None:
-    """Start the folder of each due feed with its archived files, unless that was done before."""
-    located = feeds.in_folders(archive)
+def sources(warehouse: Warehouse, landing_root: str, condition: str = "true") -> dict[int, Source]:
+    """The landing folder of each feed that has one and meets a SQL condition."""
+    paths = _folders(warehouse, f"download_path IS NOT NULL AND ({condition})")
+    return {feed: Source(feed_folder(landing_root, own), f"{own}/") for feed, own in paths.items()}
 
-    def restore(path: str) -> None:
-        own = located.where(F.col("download_path") == path)
-        named = own.withColumn("file_path", F.substr("file_path", F.lit(len(path) + 2)))
-        write_landing(named, feed_folder(landing_root, path), ARCHIVE)
 
-    paths = _folders(warehouse, f"{feeds.has_status('PREPARED')} OR {feeds.has_status('CRAWLED')}")
-    together(warehouse.spark, *(partial(restore, path) for path in {*paths.values()} - {None}))
+def restore_folders(
+    warehouse: Warehouse, landing_root: str, archive: DataFrame, everything: bool = False
+) -> None:
+    """Start the folder of each due feed with its archived files, unless that was done before.
+
+    With `everything`, all feeds get theirs, and other files go to the root, named by their paths.
+    """
+    due = f"{everything} OR {feeds.has_status('PREPARED')} OR {feeds.has_status('CRAWLED')}"
+    folders = {own.prefix: own.folder for own in sources(warehouse, landing_root, due).values()}
+    prefix = F.regexp_extract("file_path", "(?s)^.*/", 0)
+    located = archive.withColumn("destination", F.when(prefix.isin(*folders), prefix).otherwise(""))
+    named = located.withColumn("file_path", F.substr("file_path", F.length("destination") + 1))
+    if everything:
+        folders[""] = landing_root
+    _, errors = deliver(named, folders, landing_root, ARCHIVE)
+    if errors:
+        raise ExceptionGroup(f"could not restore {sorted(errors)}", list(errors.values()))
 
 
 def crawl_due_feeds(
@@ -101,97 +116,58 @@ def crawl_due_feeds(
     Feeds go in order of id, each with the links that the one before left enabled. The first
     disables every link that fails, so all later ones see the same, and one parse serves them all.
     """
-    paths, batch = _folders(warehouse, feeds.has_status("PREPARED")), _batch(warehouse)
+    paths = _folders(warehouse, feeds.has_status("PREPARED"))
     if not paths:
         return
     require_shared(warehouse.spark, Folder(warehouse.spark, landing_root).address())
     crawling = {feed: path for feed, path in paths.items() if path is not None}
     errors, link_errors = dict.fromkeys(paths, NO_FOLDER), []
     if crawling:
-        first, *later = crawling
-        pages = warehouse.input("fetched_pages") if pages is None else pages
-        table = warehouse.table("feed_cards", acquire.CRAWLED_CARDS)
-        cards, failed = acquire.read_pages(warehouse, pages, rules, table, batch)
-        remaining = cards.join(failed, "link_id", "anti")
-        wanted = dict.fromkeys(crawling.values(), remaining) | {crawling[first]: cards}
-        reached = _land_once(warehouse, landing_root, wanted, batch)
-        errors |= {feed: "" for feed, path in crawling.items() if path in reached}
-
-        seen = cards.withColumn("config_id", F.lit(first)).unionByName(
-            remaining.withColumn("config_id", F.explode(F.lit(later).cast("array<bigint>")))
-        )
-        by_feed(warehouse.rejected_cards).append(seen.where("reject_reason IS NOT NULL"), batch)
-        acquire.switch_off_links(warehouse, failed)
-        link_errors = [crawls.audit_events(failed, first).where("status = 'ERR'")]
+        try:
+            pages = warehouse.input("fetched_pages") if pages is None else pages
+            reached, failed = _crawl(warehouse, landing_root, crawling, pages, rules)
+        except Exception as error:
+            errors |= dict.fromkeys(crawling, described(error))
+        else:
+            errors |= {feed: "" for feed, path in crawling.items() if path in reached}
+            link_errors = [crawls.audit_events(failed, min(crawling)).where("status = 'ERR'")]
 
     _record(warehouse, crawls.CRAWL_ACTIVITY, errors, "CRAWLED", *link_errors)
     statuses = {feed: "ERR" if errors[feed] else "CRAWLED" for feed in crawling}
     _store_statuses(warehouse, statuses, switch_off=paths.keys() - crawling.keys())
 
 
-def files_in_folders(warehouse: Warehouse, landing_root: str) -> DataFrame:
-    """The parts of the files in the crawled feeds' folders, as `extract_due_feeds` takes them.
+def extract_from_folders(warehouse: Warehouse, landing_root: str) -> DataFrame:
+    """Extract what is new in the folders of all crawled feeds, and return each feed's outcome.
 
-    Their addresses are relative to the root, so moving that makes no file new.
+    Feeds that share a folder each get every file of it once, whenever they fall due. A feed with
+    unreadable files is logged and alerted once, and goes on with its other files.
     """
-
-    def read(path: str) -> DataFrame:
-        return read_landing(warehouse.spark, feed_folder(landing_root, path)).withColumns(
-            {"download_path": F.lit(path), "file_path": F.concat(F.lit(f"{path}/"), "file_path")}
-        )
-
-    paths = {*_folders(warehouse, feeds.has_status("CRAWLED")).values()} - {None}
-    parts = reduce(DataFrame.unionByName, map(read, sorted(paths) or [""]))
-    address = f"concat_ws('#', file_path, if(delivery IN ('', '{ARCHIVE}'), NULL, delivery))"
-    return parts.withColumn("address", F.expr(address))
+    due = sources(warehouse, landing_root, feeds.has_status("CRAWLED"))
+    return _extract(warehouse, lambda batch: take_from_folders(warehouse, batch, due))
 
 
 def extract_due_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Extract for all crawled feeds at once, and return each feed with its outcome.
-
-    `files` carry the `download_path` that they lie in. Feeds that share a folder each get every
-    file of it once, whenever they fall due.
-    """
-    batch, table, staging = _batch(warehouse), warehouse.feeds.read(), feed_staging(warehouse)
-    due = acquire.unconsumed(feeds.files_of_due_feeds(table, files), warehouse, batch)
-    parsed = lines.parse_lines(due)
-    outcomes = materialize(feeds.extraction_outcomes(table, due, parsed))
-    counts = dict(outcomes.where("was_due").select("id", "file_count").collect())
-
-    def reload_staging() -> None:
-        extracted = [str(feed) for feed, files in counts.items() if files]
-        ever = sorted({*staging.note("feeds", []), *extracted})
-        staging.replace(feeds.staging_rows_per_feed(due), extracted, feeds=ever)
-
-    errors = {feed: "" if files else acquire.NO_FILES for feed, files in counts.items()}
-    together(
-        warehouse.spark,
-        reload_staging,
-        lambda: by_feed(warehouse.rejected_lines).append(lines.rejected_lines(parsed), batch),
-        lambda: _record(warehouse, "EXTRACT", errors, "EXTRACTED"),
-    )
-    acquire.mark_consumed(due, warehouse, batch)
-    warehouse.feeds.replace(outcomes)
-    return outcomes
+    """Like `extract_from_folders`, for files given as rows with the `download_path` they lie in."""
+    owned = feeds.files_of_due_feeds(warehouse.feeds.read(), files)
+    return _extract(warehouse, lambda batch: take_files(warehouse, batch, owned))
 
 
 def load_extracted_feeds(warehouse: Warehouse, rules: Rules) -> None:
     """Clean and load the rows of all extracted feeds as one batch, in order of feed and id.
 
-    No gap is filled from another feed's rows. If the batch fails, each feed is tried alone, and
-    those that fail again get the status `ERR` and keep their staged rows.
+    No gap is filled from another feed's rows. A batch that fails is halved until the feeds at fault
+    stand alone. Those get the status `ERR` and keep their staged rows.
     """
     due = _with_files(warehouse, "EXTRACTED")
     if not due:
         return
-    failures = {}
-    if _load_together(warehouse, rules, due):
-        alone = {feed: _load_together(warehouse, rules, [feed]) for feed in due}
-        failures = {feed: failure for feed, failure in alone.items() if failure}
-    outcomes = dict.fromkeys(due, ("LOAD", "")) | failures
-    for activity in sorted({activity for activity, _ in outcomes.values()}):
-        errors = {feed: error for feed, (own, error) in outcomes.items() if own == activity}
-        _record(warehouse, activity, errors, "LOADED")
+    activities = dict.fromkeys(due, "LOAD")
+    failures = try_in_halves(due, lambda ids: _load_together(warehouse, rules, ids, activities))
+    errors = dict.fromkeys(due, "") | {feed: described(error) for feed, error in failures.items()}
+    for activity in sorted(set(activities.values())):
+        own = {feed: errors[feed] for feed in due if activities[feed] == activity}
+        _record(warehouse, activity, own, "LOADED")
     _store_statuses(warehouse, {feed: "ERR" if feed in failures else "LOADED" for feed in due})
 
 
@@ -207,78 +183,114 @@ def publish_loaded_feeds(
     if not due:
         return
     run = Run.open(warehouse, rules, mart_database=mart_database)
-    error = _error_of(lambda: publish.build_snapshot(run))
+    error = error_of(lambda: publish.build_snapshot(run))
     _record(warehouse, "SNAPSHOT", dict.fromkeys(due, error), "SNAPSHOT_LOADED")
     if not error:
-        cause = _error_of(lambda: (publish.publish_hourly(run), publish.publish_daily(run)))
+        cause = error_of(lambda: (publish.publish_hourly(run), publish.publish_daily(run)))
         errors = dict.fromkeys(due, cause and NO_MART)
         _record(warehouse, "AGGREGATE_TO_DATAMART", errors, "PREPARED", cause=cause)
     _store_statuses(warehouse, dict.fromkeys(due, "PREPARED"))
 
 
-def _land_once(
-    warehouse: Warehouse, landing_root: str, wanted: Mapping[str, DataFrame], batch: str
-) -> set[str]:
-    """Give each folder the crawls among its cards that it lacks. Returns the folders reached."""
-    landed = warehouse.table("landed_crawls", {"download_path": "string", **acquire.CRAWL_KEY})
-    new = {
-        path: cards.withColumn("download_path", F.lit(path)).join(
-            landed.read_without(batch), list(landed.schema), "anti"
+def _crawl(
+    warehouse: Warehouse, root: str, paths: Mapping[int, str], pages: DataFrame, rules: Rules
+) -> tuple[set[str], DataFrame]:
+    """Crawl into the feeds' download paths. Returns the paths reached and the failed crawls."""
+    spark, batch, (first, *later) = warehouse.spark, _batch(warehouse), paths
+    key = {"download_path": "string", **acquire.CRAWL_KEY}
+    landed = warehouse.ledger("landed_crawls", key, acquire.CRAWL_PERIOD)
+    folders = {path: feed_folder(root, path) for path in paths.values()}
+    held = landed.near(pages, batch).where(F.col("download_path").isin(*folders))
+    everywhere = held.groupBy(*crawls.CRAWL).count().where(f"count = {len(folders)}")
+    table = warehouse.table("feed_cards", acquire.CRAWLED_CARDS)
+    cards, failed = acquire.read_pages(warehouse, pages, rules, table, batch, everywhere)
+    remaining = cards.join(failed, "link_id", "anti")
+
+    def as_seen_by(name: str, own: object, others: Sequence, kind: str) -> DataFrame:
+        each = F.explode(F.from_json(F.lit(json.dumps(others)), f"array<{kind}>"))
+        return cards.withColumn(name, F.lit(own)).unionByName(remaining.withColumn(name, each))
+
+    offered = as_seen_by("download_path", paths[first], list(folders)[1:], "string")
+    new = offered.join(held, list(key), "anti")
+    pieces = acquire.landing_pieces(new).withColumnRenamed("download_path", "destination")
+    reached, _ = deliver(pieces, folders, root, batch, acquire.LINE_ORDER)
+    written = new.where(F.col("download_path").isin(*reached)).select(*key).distinct()
+    rejected = as_seen_by("config_id", first, later, "bigint").where("reject_reason IS NOT NULL")
+    together(
+        spark,
+        lambda: landed.record(written, batch),
+        lambda: by_feed(warehouse.rejected_cards).append(rejected, batch),
+        lambda: acquire.switch_off_links(warehouse, failed),
+    )
+    return set(reached), failed
+
+
+def _extract(warehouse: Warehouse, take: Callable[[str], Intake]) -> DataFrame:
+    table = warehouse.feeds.read()
+    try:
+        new = take(_batch(warehouse))
+        outcomes, files = _stage_files(warehouse, new)
+    except Exception as error:
+        due = _folders(warehouse, feeds.has_status("CRAWLED"))
+        _record(warehouse, "EXTRACT", dict.fromkeys(due, described(error)), "EXTRACTED")
+        nothing = table.limit(0).selectExpr("id AS config_id", "1 AS line_no", "'' AS reason")
+        outcomes = feeds.extraction_outcomes(table, nothing, nothing)
+    else:
+        extracted = [feed for feed in files if files[feed]]
+        errors = dict.fromkeys(files, acquire.NO_FILES) | dict.fromkeys(extracted, "") | new.errors
+        together(
+            warehouse.spark,
+            lambda: _record(warehouse, "EXTRACT", errors, "EXTRACTED", going_on=extracted),
+            lambda: new.mark_consumed(feed_staging(warehouse).read(list(map(str, extracted)))),
         )
-        for path, cards in wanted.items()
-    }
+    warehouse.feeds.replace(outcomes)
+    return outcomes
 
-    def land(path: str) -> str:
-        return _error_of(lambda: acquire.land(new[path], feed_folder(landing_root, path), batch))
 
-    errors = together(warehouse.spark, *(partial(land, path) for path in new))
-    reached = {path for path, error in zip(new, errors) if not error}
-    if reached:
-        written = reduce(DataFrame.unionByName, (new[path] for path in reached))
-        landed.append(written.select(*landed.schema).distinct(), batch)
-    return reached
+def _stage_files(warehouse: Warehouse, new: Intake) -> tuple[DataFrame, dict[int, int]]:
+    """Stage the new files. Returns every feed's outcome, and how many files each due one had."""
+    staging, parsed = feed_staging(warehouse), lines.parse_lines(new.files)
+    outcomes = materialize(feeds.extraction_outcomes(warehouse.feeds.read(), new.files, parsed))
+    counts = dict(outcomes.where("was_due").select("id", "file_count").collect())
+    extracted = [str(feed) for feed, files in counts.items() if files]
+    ever = sorted({*staging.note("feeds", []), *extracted})
+    together(
+        warehouse.spark,
+        lambda: staging.replace(feeds.staging_rows_per_feed(new.files), extracted, feeds=ever),
+        lambda: by_feed(warehouse.rejected_lines).append(lines.rejected_lines(parsed), new.batch),
+    )
+    return outcomes, counts
 
 
-def _load_together(warehouse: Warehouse, rules: Rules, ids: list[int]) -> tuple[str, str] | None:
-    """Load the staged rows of these feeds. Returns the activity and the error if that fails.
+def _load_together(
+    warehouse: Warehouse, rules: Rules, ids: Sequence[int], activities: dict[int, str]
+) -> None:
+    """Load the staged rows of these feeds, and keep in `activities` how far each has come.
 
     The facts note which staged folder of each feed they hold, so none is loaded twice.
     """
     staging, history = feed_staging(warehouse), warehouse.facts
-    loaded = history.note("feed_folders", {})
+    loaded, names = history.note("feed_folders", {}), set(map(str, ids))
     waiting = {
         feed: folder
         for feed, folder in staging.manifest().folders.items()
-        if int(feed) in ids and loaded.get(feed) != folder
+        if feed in names and loaded.get(feed) != folder
     }
     if not waiting:
-        return None
-    rows, activity = staging.read(waiting), "TRANSFORM"
-    rules = replace(rules, fill_scope=("config_id", *rules.fill_scope))
-    try:
-        add_descriptions(warehouse.descriptions, rows)
-        dims = warehouse.dimensions()
-        cleaned, _ = together(
-            warehouse.spark,
-            lambda: materialize(cleaning.clean(rows, dims, rules, carry=["config_id"])),
-            lambda: by_feed(warehouse.rejected_rows).append(
-                cleaning.rejected_rows(rows, dims, rules), f"facts-{history.version()}"
-            ),
-        )
-        activity = "LOAD"
-        append_facts(history, cleaned, ("config_id", "id"), feed_folders=loaded | waiting)
-    except Exception as error:
-        return activity, described(error)
-    return None
-
-
-def _error_of(action: Callable[[], object]) -> str:
-    """Do something, and return what went wrong, if anything."""
-    try:
-        action()
-    except Exception as error:
-        return described(error)
-    return ""
+        return
+    activities.update(dict.fromkeys(map(int, waiting), "TRANSFORM"))
+    rows, rules = staging.read(waiting), replace(rules, fill_scope=("config_id", *rules.fill_scope))
+    add_descriptions(warehouse.descriptions, rows)
+    dims = warehouse.dimensions()
+    cleaned, _ = together(
+        warehouse.spark,
+        lambda: materialize(cleaning.clean(rows, dims, rules, carry=["config_id"])),
+        lambda: by_feed(warehouse.rejected_rows).append(
+            cleaning.rejected_rows(rows, dims, rules), f"facts-{history.version()}"
+        ),
+    )
+    activities.update(dict.fromkeys(map(int, waiting), "LOAD"))
+    append_facts(history, cleaned, ("config_id", "id"), feed_folders=loaded | waiting)
 
 
 def _batch(warehouse: Warehouse) -> str:
@@ -304,15 +316,19 @@ def _record(
     reached: str,
     *more_events: DataFrame,
     cause: str = "",
+    going_on: Collection[int] = (),
 ) -> None:
-    """Log a stage's outcome for each feed, given its error or an empty one, and raise alerts."""
-    columns = [pa.array(list(errors), pa.int64()), pa.array(list(errors.values()), pa.string())]
-    outcomes = warehouse.spark.createDataFrame(pa.table(columns, ["config_id", "error_detail"]))
-    events = outcomes.coalesce(1).selectExpr(
-        "*",
-        "if(error_detail = '', 'SUCCESS', 'ERR') AS status",
-        f"if(error_detail = '', '{reached}', 'ERR') AS feed_status",
-    )
+    """Log a stage's outcome for each feed, given its error or an empty one, and raise alerts.
+
+    A feed has `reached` that status if it has no error, or is `going_on` in spite of one.
+    """
+    stopped = {feed for feed, error in errors.items() if error}.difference(going_on)
+    outcomes = [
+        (feed, error, "ERR" if error else "SUCCESS", "ERR" if feed in stopped else reached)
+        for feed, error in errors.items()
+    ]
+    schema = "config_id bigint, error_detail string, status string, feed_status string"
+    events = local_rows(warehouse.spark, outcomes, schema).coalesce(1)
     for more in more_events:
         events = events.unionByName(more, allowMissingColumns=True)
     description = ": ".join(filter(None, [_DESCRIPTIONS[activity], cause]))

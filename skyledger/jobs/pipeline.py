@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from skyledger.failures import described
 from skyledger.jobs import acquire, conform, feeds, publish
-from skyledger.jobs.audit import described, log_rows, raise_alerts
+from skyledger.jobs.audit import log_rows, raise_alerts
 from skyledger.jobs.run import Outcome, Run, RunStopped
 from skyledger.plans.crawls import CRAWL_DESCRIPTION
 
@@ -95,6 +96,9 @@ def _log(run: Run, name: str, outcome: Outcome, /, **progress) -> None:
             "error_detail": outcome.error,
         }
     rows = log_rows(events, outcome.counts, **values)
-    if outcome.error or outcome.events is not None:
+    if outcome.fault:
+        failed = values | {"status": "ERR", "error_detail": outcome.fault}
+        rows = rows.union(log_rows(events, **failed))
+    if outcome.error or outcome.fault or outcome.events is not None:
         raise_alerts(run.warehouse, rows, f"{run.name}-{name}-{feed_status}")
     run.warehouse.log.append(rows, feed_status=feed_status, **progress)

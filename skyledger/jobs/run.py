@@ -68,11 +68,13 @@ class Outcome:
     Attributes:
         counts: figures such as the number of rows appended.
         error: what went wrong, if the stage ended without doing its work.
+        fault: what went wrong with a part of the work. It is alerted, and the run goes on.
         events: the stage's own audit rows, in place of the usual single one.
         ends_run: no later stage has anything to do.
     """
 
     counts: Mapping[str, int] = field(default_factory=dict)
     error: str = ""
+    fault: str = ""
     events: DataFrame | None = None
     ends_run: bool = False

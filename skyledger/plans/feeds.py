@@ -70,6 +70,35 @@ def extraction_outcomes(feeds: DataFrame, files: DataFrame, lines: DataFrame) ->
     )
 
 
+def file_fates(parts: DataFrame, feeds: DataFrame, consumed: DataFrame) -> DataFrame:
+    """What became of each file for each of its feeds, and its `loaded_lines`.
+
+    `parts` are those present, with a null `config_id` if they lie in no feed's folder. `feeds` are
+    as they were before extraction, and `consumed` are the parts that it has ever read.
+    """
+    read = consumed.select("config_id", "address", "loaded_lines")
+    files = (
+        parts.select("config_id", "address", "file_path", "is_empty")
+        .dropDuplicates(["config_id", "address"])
+        .join(read, ["config_id", "address"], "left")
+        .groupBy("file_path", "config_id")
+        .agg(
+            F.expr("coalesce(sum(loaded_lines), 0) AS loaded_lines"),
+            F.expr("any(loaded_lines IS NULL) AS is_unread"),
+            F.expr("every(is_empty) AS is_empty"),
+        )
+    )
+    fate = """CASE WHEN config_id IS NULL THEN 'no_feed'
+                   WHEN NOT endswith(file_path, '.csv') THEN 'not_csv'
+                   WHEN NOT flag <=> true THEN 'feed_off'
+                   WHEN is_unread AND NOT status <=> 'CRAWLED' THEN 'waiting'
+                   WHEN is_unread AND NOT is_empty THEN 'unreadable'
+                   WHEN loaded_lines = 0 THEN 'nothing_loaded'
+                   ELSE 'loaded' END AS fate"""
+    judged = lookup(files, feeds.select("id", "flag", "status"), {"id": F.col("config_id")})
+    return judged.selectExpr("file_path", "config_id", fate, "loaded_lines")
+
+
 def _contacts(feeds: DataFrame) -> DataFrame:
     recipient = F.trim("error_to_email").alias("recipient")
     return feeds.select(F.col("id").alias("config_id"), "flag", "status", recipient)

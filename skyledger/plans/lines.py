@@ -20,11 +20,16 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 
 def whole_files(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each file's `content`, from its parts in order of `delivery`, and their `addresses`."""
+    """Each file's `content`, from its parts in order of `delivery`, and their `addresses`.
+
+    A file has a `problem` if any of its parts has.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("delivery", "address", "content")))
-    files = parts.groupBy(*keys, "file_path").agg(in_order.alias("parts"))
-    return files.selectExpr(
-        *keys, "file_path", "array_join(parts.content, '') AS content", "parts.address AS addresses"
+    files = parts.groupBy(*keys, "file_path")
+    return (
+        files.agg(in_order.alias("parts"), F.max("problem").alias("problem"))
+        .selectExpr("*", "array_join(parts.content, '') AS content", "parts.address AS addresses")
+        .drop("parts")
     )
 
 

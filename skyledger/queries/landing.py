@@ -4,14 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import feeds
+from skyledger.jobs import feeds, inventory
 from skyledger.jobs.pipeline import advance
 from skyledger.jobs.run import Run
 from skyledger.plans import lineage, lines
 from skyledger.plans.dimensions import max_id
 from skyledger.plans.feeds import in_folders
 from skyledger.queries.defaults import RULES
-from skyledger.sources.landing import ARCHIVE, read_landing, write_landing
+from skyledger.sources.deliveries import write_landing
+from skyledger.sources.inbox import ARCHIVE
+from skyledger.sources.landing import read_landing
 from skyledger.sources.warehouse import Warehouse
 
 # A database of a catalog that no session has, for rehearsing an outage of the marts.
@@ -62,7 +64,7 @@ def crawl_due_feeds(
     """Crawl for each prepared feed into its own folder, extract from there, and return staging."""
     warehouse, landing_root = _with_folders(spark, data_dir, warehouse_dir, landing_root)
     feeds.crawl_due_feeds(warehouse, landing_root, RULES)
-    feeds.extract_due_feeds(warehouse, feeds.files_in_folders(warehouse, landing_root))
+    feeds.extract_from_folders(warehouse, landing_root)
     return feeds.feed_staging(warehouse).read()
 
 
@@ -77,6 +79,17 @@ def extract_due_feeds(
     )
 
 
+def audit_landing_folders(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_root: str | None = None,
+) -> DataFrame:
+    """Extract the due feeds, and return what became of every file under the landing root."""
+    where = (spark, data_dir, warehouse_dir, landing_root)
+    return inventory.audit_landing_folders(*_with_folders(*where, everything=True))
+
+
 def load_due_feeds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -109,10 +122,14 @@ def unhealthy_feeds(
 
 
 def _with_folders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, landing_root: str | None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    landing_root: str | None,
+    everything: bool = False,
 ) -> tuple[Warehouse, str]:
     """The warehouse, and the root under which the due feeds' folders hold their archived files."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     landing_root = landing_root or f"{warehouse.root}/feed_folders"
-    feeds.restore_folders(warehouse, landing_root, warehouse.input("landing_files"))
+    feeds.restore_folders(warehouse, landing_root, warehouse.input("landing_files"), everything)
     return warehouse, landing_root

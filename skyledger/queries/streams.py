@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries.defaults import RULES
 from skyledger.schemas import HOURLY_MART
-from skyledger.sources.landing import ARCHIVE, FILES_PER_BATCH, stream_landing, write_landing
+from skyledger.sources.deliveries import write_landing
+from skyledger.sources.inbox import ARCHIVE
+from skyledger.sources.landing import FILES_PER_BATCH
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
-from skyledger.streaming.batches import catch_up
+from skyledger.streaming.arrivals import follow_folder
 from skyledger.streaming.replay import replay
 
 
@@ -27,8 +29,8 @@ def stream_landing_folder(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     folder = f"{warehouse.root}/restored/stream"
     files = write_landing(warehouse.input("landing_files"), folder, ARCHIVE)
-    arrivals = stream_landing(spark, folder, min(files // batches + 1, FILES_PER_BATCH))
-    catch_up(landing.keep_staged_lines(arrivals, warehouse))
+    files_per_batch = min(files // batches + 1, FILES_PER_BATCH)
+    follow_folder(warehouse, folder, landing.keep_staged_lines, files_per_batch)
     return landing.staged_lines(warehouse).read()
 
 

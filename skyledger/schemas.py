@@ -56,7 +56,9 @@ PAGES = {
     "html": "string",
 }
 LANDING_FILES = {"file_path": "string", "arrived_at": "timestamp_ntz", "content": "string"}
-CONSUMED_FILES = {"config_id": "bigint", "file_path": "string", "address": "string"}
+_FEED_FILE = {"config_id": "bigint", "file_path": "string"}
+CONSUMED_FILES = {**_FEED_FILE, "address": "string", "loaded_lines": "bigint"}
+UNREADABLE_FILES = {**_FEED_FILE, "location": "string", "reason": "string"}
 
 STAGING = {"id": "bigint", **_LINE_TEXTS}
 LOADED_LINES = {"file_path": "string", "line_no": "int", **_LINE_TEXTS}

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def last_number(exists: Callable[[int], bool]) -> int:
+    """The last of some files that are numbered from 1 without gaps, found by a few probes."""
+    number, step = 0, 1
+    while step:
+        if exists(number + step):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return number
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -31,22 +43,31 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def has_names(self) -> bool:
+        """Whether `names` has any, without fetching them all."""
+        return any(self._visible_names())
+
+    def walk(self, closed: Collection[str] = ()) -> Iterator[tuple[str, int | None]]:
+        """The address and length of every file at any depth.
+
+        A folder with one of the `closed` names is not entered, and is given without a length.
+        """
+        waiting = [self._path] if self.exists() else []
+        while waiting:
+            for entry in self._system.listStatus(waiting.pop()):
+                path = entry.getPath()
+                if entry.isFile():
+                    yield path.toString(), entry.getLen()
+                elif path.getName() in closed:
+                    yield path.toString(), None
+                else:
+                    waiting.append(path)
 
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full addresses of the entries that match a relative pattern."""
-        return [entry.getPath().toString() for entry in self._matches(pattern)]
-
-    def has_match(self, pattern: str) -> bool:
-        """Whether any entry matches a relative pattern, without fetching those that do."""
-        return len(self._matches(pattern)) > 0
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -62,19 +83,24 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
-
-    def rename(self, old: str, new: str) -> None:
-        """Rename an entry, given by its relative path. Nothing is ever replaced."""
-        target = self._child(new)
-        if self._system.exists(target):
-            raise FileExistsError(target.toString())
-        if not self._system.rename(self._child(old), target):
-            raise OSError(f"could not rename {old} to {target.toString()}")
-
-    def _matches(self, pattern: str):
-        whole = self._new_path(f"{literal_path(self.address())}/{pattern}")
-        return self._system.globStatus(whole) or []
+        self._rename(self._child(draft), self._child(name))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to one on the same file system that does not exist yet."""
+        self._system.mkdirs(target._path.getParent())
+        self._rename(self._path, target._path)
+
+    def _rename(self, old, new) -> None:
+        """Nothing is ever replaced."""
+        if self._system.exists(new):
+            raise FileExistsError(new.toString())
+        if not self._system.rename(old, new):
+            raise OSError(f"could not rename {old.toString()} to {new.toString()}")
+
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

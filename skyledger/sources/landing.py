@@ -1,202 +1,244 @@
-"""Landing folders: one small UTF-8 `.csv` file per location and crawl.
+"""Reading landing folders, whose layout `inbox` explains.
 
-Other programs put plain files directly into a folder. Spark's writers cannot name a file, so each
-file written here gets a folder that does, the same on every file system:
-
-    <folder>/delivery=<name>/<attempt>/shard=<n>/name=<percent-encoded file name>/part-*.txt
-
-A later delivery appends to a file by adding another such *part* under the same name. Shards let
-tasks commit and list many files at a time. Two signs can stand before a name: `~` if the last line
-break is only the writer's, and `!` before the digest of a name that is too long for a folder and
-stands in the first line instead.
+A file that cannot be read fails no job and is not passed over either. The listing and the contents
+are scanned apart, and whatever the first has and the second lacks comes back with its `problem`.
 """
 
-import hashlib
-import os
-import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
+from itertools import accumulate, islice
 
-import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import LANDING_FILES, ddl, widen
-from skyledger.session import materialize, require_shared, shuffle_tasks
+from skyledger.session import local_rows, materialize
 from skyledger.sources.files import Folder, literal_path
+from skyledger.sources.inbox import (
+    DELIVERIES,
+    FILES_PER_SHARD,
+    MARKS,
+    SHARDS_PER_MARK,
+    STAGED,
+    Bookmark,
+    Inbox,
+    Shards,
+    shards_in,
+)
 
 FILES_PER_BATCH = 100_000
-# The delivery that restores archived files. It sorts before those of runs and feeds.
-ARCHIVE = "archive"
-
-_FILES_PER_SHARD = 1_000
-_SHARDS_PER_LISTING = FILES_PER_BATCH // _FILES_PER_SHARD
-# Given more than 32 folders, Spark lists each in a task of its own.
-_MIN_SHARDS = 40
-_LONGEST_NAME = 140
-_COMPLETE = "complete"
-_PART = "^delivery=([^/]+)/[^/]+/shard=[0-9]+/name=(~?)(!?)([^/]+)/part-[^/]+$"
+# `file_path` is a file's name in the landing `folder`, and `address` where the part lies. A loose
+# file has an empty `delivery` and `shard`. A part has either a `content` or a `problem`.
+PARTS = LANDING_FILES | dict.fromkeys(
+    ["folder", "delivery", "shard", "address", "problem"], "string"
+)
+
+_PART = f"(?s)^(.*)/{DELIVERIES}/(([^/]+)/shard=[0-9]+)/name=(~?)(!?)([^/]+)/part-[^/]+$"
+_LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
 _WHOLE_FILES = {
     "path": "string",
     "modificationTime": "timestamp",
     "length": "bigint",
     "content": "binary",
 }
+_SCAN = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "{*.csv,part-*.txt}",
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
+}
 
 
-def write_landing(pieces: DataFrame, folder: str, delivery: str, order: Sequence[str] = ()) -> int:
-    """Append to each `file_path` its rows' `content` in `order`, and return the number of files.
-
-    All pieces but a file's last end in a line break. Files are streamed out of a sort, so none has
-    to fit in memory. Writing a delivery again only adds the shards that a failure left out.
-    """
-    spark = pieces.sparkSession
-    target = Folder(spark, f"{folder}/delivery={delivery}")
-    require_shared(spark, target.address())
-    if _COMPLETE not in target.names():
-        files = pieces.select("file_path").distinct().count()
-        shard = F.pmod(F.xxhash64("name"), F.lit(max(files // _FILES_PER_SHARD, _MIN_SHARDS)))
-        written = [int(path.rpartition("=")[2]) for path in target.glob("*/shard=*")]
-        texts = (
-            _stored_texts(pieces.select("file_path", "content", *order))
-            .withColumn("shard", shard)
-            .where(~F.col("shard").isin(written))
-            .repartition(shuffle_tasks(spark), "shard")
-            .sortWithinPartitions("shard", "name", F.desc("is_title"), *order)
-            .select("shard", "name", "content")
-        )
-        attempt = f"{target.address()}/{uuid.uuid4().hex}"
-        if attempt.startswith("file:"):
-            _write_mounted(texts, attempt.removeprefix("file:"))
-        else:
-            texts.write.partitionBy("shard", "name").text(attempt)
-        target.publish_text(_COMPLETE, str(files))
-    return int(target.read_text(_COMPLETE))
-
-
-def deliveries(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's complete deliveries, in the order in which they append."""
-    marks = Folder(spark, folder).glob(f"delivery=*/{_COMPLETE}")
-    return sorted(mark.split("/")[-2].removeprefix("delivery=") for mark in marks)
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The `PARTS` of a folder's own `.csv` files, loose or delivered."""
+    inbox = Inbox(spark, folder)
+    shards = inbox.locate(inbox.shards_since()[0])
+    return read_loose(spark, [folder]).unionByName(read_shards(spark, shards))
 
 
-def read_landing(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The parts of a folder's own `.csv` files, from all its deliveries or `only` the named ones.
+def read_loose(
+    spark: SparkSession,
+    folders: Iterable[str],
+    wanted: Callable[[DataFrame], DataFrame] = lambda listed: listed,
+) -> DataFrame:
+    """The `PARTS` of the `.csv` files that lie directly in any of the folders.
 
-    A part has `file_path` (the file's name), `arrived_at`, `content`, its `delivery` (empty for a
-    plain file) and its full `address`. Deliveries are listed a bounded group of shards at a time.
+    `wanted` chooses among the listed files by `folder` and `file_path`. No file that is older than
+    all the chosen ones is opened. Spark lists no file that is empty or starts with `_` or `.`.
+    """
+    homes = (Folder(spark, folder) for folder in folders)
+    addresses = [home.address() for home in homes if home.has_names()]
+    if not addresses:
+        return _nothing(spark)
+    scan = _scan(spark, addresses)
+    listed = _csv(_listed(scan).where(F.col("folder").isin(addresses)))
+    chosen = materialize(wanted(listed).select(*listed.columns).distinct())
+    oldest = chosen.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+    if oldest is None:
+        return _nothing(spark)
+    return _read(chosen, scan.where(f"modificationTime >= timestamp_micros({oldest})"))
+
+
+def read_shards(spark: SparkSession, shards: Shards) -> DataFrame:
+    """The `PARTS` of the `.csv` files in the shards at these addresses, of whichever folders."""
+    return _csv(_union(spark, (_read(_listed(scan), scan) for scan in _scans(spark, shards))))
+
+
+def read_files(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
+    """The `PARTS` at these addresses, but for those that have been taken away."""
+    if not addresses:
+        return _nothing(spark)
+    try:
+        scan = _scan(spark, addresses)
+    except AnalysisException:
+        left = [address for address in addresses if Folder(spark, address).exists()]
+        if len(left) == len(addresses):
+            raise
+        return read_files(spark, left)
+    return _csv(_read(_listed(scan), scan))
+
+
+def list_everything(spark: SparkSession, root: str) -> DataFrame:
+    """The `folder, file_path, delivery, is_empty` of every part under a root, whatever its name.
+
+    Loose files are listed without Spark, which would hide the empty ones and some names. A part is
+    opened only if its name stands in it.
     """
-    home, groups = Folder(spark, folder), []
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if home.has_match("*.csv"):
-        groups.append(reader.load(literal_path(folder), pathGlobFilter="*.csv"))
-    names = deliveries(spark, folder) if only is None else only
-    shards = [path for name in names for path in home.glob(f"delivery={name}/*/shard=*")]
-    for start in range(0, len(shards), _SHARDS_PER_LISTING):
-        if start:
-            groups[-1] = pack(groups[-1])
-        paths = list(map(literal_path, shards[start : start + _SHARDS_PER_LISTING]))
-        groups.append(reader.load(paths, pathGlobFilter="part-*"))
-    nothing = widen(spark.range(0).select(), _WHOLE_FILES)
-    return _as_parts(reduce(DataFrame.unionByName, groups or [nothing]), home)
+    shards = {}
+
+    def loose_files() -> Iterator[tuple[str, int]]:
+        for address, length in Folder(spark, root).walk(closed=(DELIVERIES, MARKS, STAGED)):
+            if length is not None:
+                yield address, length
+            elif address.endswith(f"/{MARKS}"):
+                inbox = Inbox(spark, address.removesuffix(f"/{MARKS}"))
+                shards.update(inbox.locate(inbox.shards_since()[0]))
+
+    columns = {name: PARTS[name] for name in ("folder", "file_path", "delivery")}
+    columns["is_empty"] = "boolean"
+    found = [widen(_nothing(spark), columns)]
+    loose = loose_files()
+    while files := list(islice(loose, FILES_PER_BATCH)):
+        named = widen(local_rows(spark, files, "path string, length bigint"), _WHOLE_FILES)
+        found.append(materialize(_listed(named).withColumn("is_empty", F.expr("length = 0"))))
+    for scan in _scans(spark, shards):
+        titled = scan.where(F.col("_metadata.file_path").rlike("/name=~?![^/]+/[^/]+$"))
+        found.append(_read(_listed(scan), titled).withColumn("is_empty", F.lit(False)))
+    return reduce(DataFrame.union, (parts.select(*columns) for parts in found))
 
 
 def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    since: Bookmark = Bookmark(),
 ) -> DataFrame:
-    """A stream of `file_path, arrived_at, content`. Its checkpoint makes each part count once."""
-    reader = spark.readStream.options(
-        recursiveFileLookup=True,
-        pathGlobFilter="{*.csv,part-*.txt}",
-        maxFilesPerTrigger=files_per_batch,
-        # By default Spark skips a file that is dated a week before the newest one.
-        maxFileAge="36500d",
-    )
-    listed = reader.load(literal_path(folder), "binaryFile", ddl(_WHOLE_FILES))
-    return _as_parts(listed, Folder(spark, folder)).select(*LANDING_FILES)
-
+    """A stream with one `notice` for each mark after a bookmark, and one for each loose file.
 
-def feed_folder(root: str, download_path: str) -> str:
-    """A feed's folder. Odd names are escaped, so that it lies under `root` whatever they say."""
+    `read_noticed` gives a batch's files. Looking for news lists no delivered file, and a delivery
+    counts by its mark, however old its files are. Loose files have no mark, so each look lists them
+    all, and the checkpoint remembers each for good.
+    """
+    inbox = Inbox(spark, folder)
+    inbox.home.create()
+
+    def paths(glob: str, limit: int, **options) -> DataFrame:
+        reader = spark.readStream.options(**_SCAN | options, maxFilesPerTrigger=max(limit, 1))
+        return reader.load(glob, "binaryFile", ddl(_WHOLE_FILES)).selectExpr("path AS notice")
+
+    marks_per_batch = files_per_batch // (FILES_PER_SHARD * SHARDS_PER_MARK)
+    marks = paths(inbox.marks_since(since), marks_per_batch, pathGlobFilter="*")
+    # By default Spark skips a file that is dated a week before the newest one.
+    of_any_age = {"pathGlobFilter": "*.csv", "maxFileAge": "36500d"}
+    loose = paths(literal_path(folder), files_per_batch, **of_any_age)
+    return marks.union(loose.where(_parent(F.col("notice")) == inbox.address))
+
+
+def read_noticed(spark: SparkSession, notices: Iterable[str]) -> DataFrame:
+    """The `PARTS` that some notices stand for. The address of any part is a notice of it."""
+    files, shards = [], {}
+    for notice in notices:
+        if notice.endswith((".csv", ".txt")):
+            files.append(notice)
+        else:
+            folder, _, number = notice.rpartition(f"/{MARKS}/")
+            inbox = Inbox(spark, folder)
+            shards |= inbox.locate(shards_in(inbox.home.read_text(f"{MARKS}/{number}")))
+    return read_files(spark, files).unionByName(read_shards(spark, shards))
 
-    def safe(name: str) -> str:
-        escaped = re.sub("^[._]", lambda sign: f"%{ord(sign[0]):X}", quote(name, safe="")) or "%"
-        is_too_long = len(escaped) > _LONGEST_NAME
-        return hashlib.sha256(name.encode()).hexdigest() if is_too_long else escaped
 
-    return "/".join([root.rstrip("/"), *map(safe, download_path.split("/"))])
+def _scan(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
+    return spark.read.load(list(map(literal_path, addresses)), "binaryFile", **_SCAN)
 
 
-def pack(files: DataFrame) -> DataFrame:
-    """Read files once and keep them in well-sized pieces; they are slow to open and may change."""
-    return materialize(files.hint("rebalance"))
+def _scans(spark: SparkSession, shards: Shards) -> Iterator[DataFrame]:
+    """Spark keeps a listing in memory, so a scan gets shards of a bounded number of files."""
+    groups = defaultdict(list)
+    for shard, files_so_far in zip(shards, accumulate(shards.values(), initial=0)):
+        groups[files_so_far // FILES_PER_BATCH].append(shard)
+    return (_scan(spark, group) for group in groups.values())
 
 
-def _stored_texts(pieces: DataFrame) -> DataFrame:
-    """The rows to write under each stored `name`. The writer ends each with a line break."""
-    encoded = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit(" "))
-    fits = F.length(encoded).between(1, _LONGEST_NAME)
-    is_closed = F.col("content").endswith("\n")
-    name = F.concat(
-        F.when(is_closed, "").otherwise("~"),
-        F.when(fits, encoded).otherwise(F.concat(F.lit("!"), F.sha2("file_path", 256))),
+def _listed(scan: DataFrame) -> DataFrame:
+    """What the paths of a scan say. Without `content`, Spark opens no file."""
+    path = F.col("path")
+    folder, shard, delivery, is_open, has_title, name = (
+        F.regexp_extract(path, _PART, group) for group in range(1, 7)
+    )
+    # Spark escapes the percent signs of a folder's name once more.
+    stored_name = (
+        F.when(shard == "", F.substring_index(path, "/", -1))
+        .when(has_title == "", F.try_url_decode(name))
+        .otherwise(F.concat(name, F.lit(".csv")))
+    )
+    return scan.select(
+        F.when(shard == "", _parent(path)).otherwise(folder).alias("folder"),
+        _decoded(stored_name).alias("file_path"),
+        delivery.alias("delivery"),
+        shard.alias("shard"),
+        path.alias("address"),
+        (is_open != "").alias("is_open"),
+        (has_title != "").alias("has_title"),
+        "modificationTime",
+        "length",
     )
-    named = pieces.withColumn("name", name)
-    titles = named.where(~fits).select("name", encoded.alias("content")).distinct()
-    length = F.length("content") - is_closed.cast("int")
-    bodies = named.withColumn("content", F.left("content", length))
-    return bodies.unionByName(titles.withColumn("is_title", F.lit(True)), allowMissingColumns=True)
-
 
-def _write_mounted(texts: DataFrame, folder: str) -> None:
-    """Make the same folders and bytes as Spark's text writer, on a mounted file system.
 
-    There, Hadoop without its native library starts three processes for every file that it writes.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for shard, of_shard in groupby(rows, key=itemgetter(0)):
-            # A shard appears whole or not at all, so a retried task can skip those that are there.
-            if os.path.exists(f"{folder}/shard={shard}"):
-                continue
-            draft = f"{folder}/_{uuid.uuid4().hex}"
-            for name, pieces in groupby(of_shard, key=itemgetter(1)):
-                own = f"{draft}/name={quote(name, safe=' !')}"
-                os.makedirs(own)
-                with open(f"{own}/part-00000.txt", "xb") as file:
-                    file.writelines(f"{text}\n".encode() for *_, text in pieces)
-            os.rename(draft, f"{folder}/shard={shard}")
-        yield from ()
-
-    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _as_parts(listed: DataFrame, home: Folder) -> DataFrame:
-    inside = F.substr("path", F.lit(len(home.address().rstrip("/")) + 2))
-    delivery, is_open, has_title, name = (F.regexp_extract(inside, _PART, n) for n in (1, 2, 3, 4))
+def _read(listed: DataFrame, scan: DataFrame) -> DataFrame:
+    """The listed parts with what the scan can read of them, stored since files may change."""
+    fits = F.col("length") <= int(scan.sparkSession.conf.get(_LARGEST_FILE_SETTING))
+    texts = scan.where(fits).selectExpr("path AS address", "make_valid_utf8(string(content)) text")
     text = F.col("text")
-    title = F.when(has_title != "", F.substring_index(text, "\n", 1))
+    title = F.when(F.col("has_title"), F.substring_index(text, "\n", 1))
     start = F.coalesce(F.length(title) + 2, F.lit(1))
-    end = F.length(text) - F.length(is_open)
-    # Spark escapes the percent signs of a folder's name once more.
-    own_name = F.coalesce(title, F.try_url_decode(name))
-    stored_name = F.when(inside.contains("/"), own_name).otherwise(inside)
-    return (
-        listed.withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
-        .select(
-            _decoded(stored_name).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-            F.substring(text, start, end - start + 1).alias("content"),
-            delivery.alias("delivery"),
-            F.col("path").alias("address"),
-        )
-        .where("endswith(file_path, '.csv')")
+    end = F.length(text) - F.col("is_open").cast("int")
+    parts = listed.join(texts.hint("merge"), "address", "left").withColumns(
+        {
+            "file_path": F.coalesce(_decoded(title), "file_path"),
+            "arrived_at": F.col("modificationTime"),
+            "content": F.substring(text, start, end - start + 1),
+            "problem": F.when(~fits, "too_large").when(text.isNull(), "read_failed"),
+        }
     )
+    return materialize(widen(parts, PARTS))
+
+
+def _csv(parts: DataFrame) -> DataFrame:
+    return parts.where("endswith(file_path, '.csv')")
+
+
+def _nothing(spark: SparkSession) -> DataFrame:
+    return widen(spark.range(0).select(), PARTS).limit(0)
+
+
+def _union(spark: SparkSession, groups: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, groups, _nothing(spark))
+
+
+def _parent(path: Column) -> Column:
+    return F.regexp_extract(path, "(?s)^(.*)/", 1)
 
 
 def _decoded(name: Column) -> Column:

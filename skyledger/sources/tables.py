@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import Schema, conform, ddl, widen
 from skyledger.session import shuffle_tasks
-from skyledger.sources.files import Folder
+from skyledger.sources.files import Folder, last_number
 
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -63,13 +63,7 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The newest version; version 0 if the table was never written."""
-        # Versions are consecutive, so a few probes find the last without listing them all.
-        version, step = 0, 1
-        while step:
-            if self._manifests.holds(_manifest_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        version = last_number(lambda number: self._manifests.holds(_manifest_name(number)))
         if not version:
             return Manifest(0, {}, {})
         return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
@@ -97,11 +91,6 @@ class Table:
             return widen(self.spark.range(0).select(), self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
-    def read_without(self, batch: str) -> DataFrame:
-        """The rows of every appended batch but the one named."""
-        others = self.manifest().folders.keys() - {batch}
-        return self.read(others) if others else self.read(others).limit(0)
-
     def sizes_of(self, rows: DataFrame, weight: str = "1") -> Counter:
         """How many `rows` fall in each partition, if each stands for `weight` (in SQL) of them."""
         return Counter(dict(rows.groupBy(self._part()).agg(F.expr(f"sum({weight})")).collect()))

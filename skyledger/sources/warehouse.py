@@ -1,6 +1,6 @@
 """A folder of stored tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from skyledger.schemas import Schema
 from skyledger.session import scratch_folder
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import Dimensions, read_input
+from skyledger.sources.ledger import Ledger, hour_of, period_named
 from skyledger.sources.tables import Table
 
 # One partition per forecast date. Date keys are not checked on loading, so they wrap around
@@ -41,7 +42,10 @@ class Warehouse:
         self.hourly_mart = self._seeded("hourly_mart", schemas.HOURLY_MART, "date_forecast")
         self.daily_mart = self._seeded("daily_mart", schemas.DAILY_MART, "date_forecast")
 
-        self.consumed_files = self.table("consumed_files", schemas.CONSUMED_FILES)
+        self.consumed_files = self.ledger(
+            "consumed_files", schemas.CONSUMED_FILES, _period_of_part(), ("config_id", "address")
+        )
+        self.unreadable_files = self.table("unreadable_files", schemas.UNREADABLE_FILES)
         self.cleaned = self.table("cleaned_staging", schemas.CLEANED)
         self.snapshot = self.table("snapshot", schemas.SNAPSHOT)
         self.rejected_cards = self.table("rejected_cards", schemas.REJECTED_CARDS)
@@ -67,6 +71,11 @@ class Warehouse:
         """The stored table of that name, for a job that keeps one of its own."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition, **options)
 
+    def ledger(self, name: str, schema: Schema, period: str, keys: Sequence[str] = ()) -> Ledger:
+        """The stored ledger of that name. By default all its columns are `keys`."""
+        entries = self.table(name, {**schema, "period": "bigint"})
+        return Ledger(entries, keys or list(schema), period)
+
     def bucketed_table(self, name: str, schema: Schema, day: str, key: str, **options) -> Table:
         """A table with a partition per `day` and hash bucket of `key`, both in SQL.
 
@@ -88,6 +97,16 @@ class Warehouse:
         return self.table(name, schema, partition, seed=partial(self.input, name), **options)
 
 
+def _period_of_part() -> str:
+    """SQL for the delivery that an `address` names, or else the capture hour in its file name."""
+    delivery = r"nullif(regexp_extract(address, r'#([\w-]+)$'), '')"
+    stamp = r"regexp_extract(address, r'_(\d\d_\d\d_\d\d_\d\d-\d\d-\d{4})')"
+    fields = (f"substr({stamp}, {start}, {size})" for start, size in ((16, 4), (13, 2), (10, 2)))
+    hour = f"concat_ws('-', {', '.join(fields)}) || ' ' || left({stamp}, 2) || ':00'"
+    captured = hour_of(f"try_cast({hour} AS timestamp_ntz)")
+    return f"coalesce(if({delivery} IS NULL, {captured}, NULL), {period_named(delivery)})"
+
+
 def _may_be_on_dates(partitions: Collection[str]) -> Column:
     key = F.col("date_forecast")
     named = key.isin([int(name) for name in partitions if name.isdigit()])

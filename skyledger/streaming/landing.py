@@ -1,4 +1,4 @@
-"""Tables kept up to date from a stream of landing files (`file_path, arrived_at, content`)."""
+"""Tables kept up to date from a stream of landing files, or of notices of them."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -15,10 +15,10 @@ from skyledger.rules import Rules
 from skyledger.schemas import DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES, conform
 from skyledger.session import materialize, together
 from skyledger.sources.inputs import Dimensions
-from skyledger.sources.landing import pack
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import BY_DATE_KEY, Warehouse
-from skyledger.streaming.batches import batch_time, fold, for_each_batch
+from skyledger.streaming.arrivals import for_each_arrival
+from skyledger.streaming.batches import batch_time, fold
 
 # Stored with every row, so that the last arrival wins in whichever order files are delivered.
 _ARRIVAL = {"arrived_at": "timestamp_ntz", "file_path": "string", "line_no": "int"}
@@ -33,14 +33,14 @@ def keep_staged_lines(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Append the valid lines of each file to `staged_lines` and quarantine the others."""
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        parsed, name = lines.parse_lines(pack(arrived)), f"staged_lines-{batch}"
+        parsed, name = lines.parse_lines(arrived), f"staged_lines-{batch}"
         together(
             warehouse.spark,
             lambda: staged_lines(warehouse).append(lines.loaded_lines(parsed), name),
             lambda: warehouse.rejected_lines.append(lines.rejected_lines(parsed), name),
         )
 
-    return for_each_batch(lines.csv_files(files), warehouse, "staged_lines", apply)
+    return for_each_arrival(files, warehouse, "staged_lines", apply)
 
 
 def live_facts(warehouse: Warehouse) -> Table:
@@ -76,7 +76,7 @@ def keep_marts(
     history = live_facts(warehouse)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        arrived, name = pack(arrived), f"marts-{batch}"
+        name = f"marts-{batch}"
         rules = replace(by_file, now=batch_time(warehouse, name, clock)) if clock else by_file
         staging = lines.staging_rows(arrived).rows
         bad_lines = lines.rejected_lines(lines.parse_lines(arrived))
@@ -98,7 +98,7 @@ def keep_marts(
             lambda: _publish(warehouse, cleaned, dims, rules, batch),
         )
 
-    return for_each_batch(lines.csv_files(files), warehouse, "marts", apply)
+    return for_each_arrival(files, warehouse, "marts", apply)
 
 
 def _grow_descriptions(warehouse: Warehouse, staging: DataFrame) -> None:

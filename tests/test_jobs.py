@@ -90,7 +90,7 @@ def test_due_feeds_are_staged_apart_even_after_a_failure(where, warehouse, datab
     main = database.sql(r"FROM landing_files WHERE file_path SIMILAR TO 'in/main/[^/]*\.csv'")
     consumed = [file | {"config_id": feed} for file in as_dicts(main) for feed in (1, 2)]
     consumed.append({"config_id": 9, "file_path": "/top.csv"})
-    assert_same_rows(warehouse.consumed_files.read().drop("address"), consumed)
+    assert_same_rows(warehouse.consumed_files.read().select("config_id", "file_path"), consumed)
     database.put("landing_files", main)
     for feed in ("1", "2"):
         staged = feed_staging(warehouse).read([feed]).drop("config_id")

@@ -4,7 +4,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import number_sorted
-from skyledger.sources.landing import read_landing, write_landing
+from skyledger.sources.deliveries import write_landing
+from skyledger.sources.landing import read_landing
 from skyledger.sources.tables import Table
 
 

@@ -4,8 +4,10 @@ import pytest
 
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.staging import replace_and_scan_table
+from skyledger.sources.deliveries import write_landing
 from skyledger.sources.files import Folder
-from skyledger.sources.landing import feed_folder, read_landing, write_landing
+from skyledger.sources.inbox import feed_folder
+from skyledger.sources.landing import read_landing
 from skyledger.sources.stores import CatalogStore, FolderStore, JdbcStore
 from tests.support.tables import Database, assert_same_rows, frame, input_rows
 
@@ -60,7 +62,7 @@ def test_a_delivery_that_died_before_its_end_is_completed_without_doubles(spark,
         write_landing(files, root, "first")
     assert read_landing(spark, root).isEmpty()
     write_landing(files, root, "first")
-    monkeypatch.setattr("skyledger.sources.landing._SHARDS_PER_LISTING", 8)
+    monkeypatch.setattr("skyledger.sources.landing.FILES_PER_BATCH", 16)
     assert_same_rows(read_landing(spark, root).select(*files.columns), files)
 
 
