@@ -18,6 +18,7 @@ from skyledger.plans import cleaning, dimensions, facts
 from skyledger.rules import Rules
 from skyledger.schemas import conform
 from skyledger.session import materialize, together
+from skyledger.sources.history import History
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -92,7 +93,7 @@ def add_descriptions(table: Table, staged: DataFrame) -> None:
 
 
 def append_facts(
-    history: Table,
+    history: History,
     cleaned: DataFrame,
     number_by: Sequence[str] = ("id",),
     rank_by: Sequence[str] = ("id",),
@@ -102,15 +103,18 @@ def append_facts(
 
     New ids follow `number_by`, and a slot's current version is its last in `rank_by`. The first
     load checks the whole history, whose expiry may be overdue; later ones read and rewrite only
-    the forecast dates of their batch. Those are read twice: their keys, to find the slots in which
-    something expires, and then their rows, to be written.
+    the current rows on the forecast dates of their batch. Those are read twice: their keys, to find
+    the slots in which something expires, and then their rows, to be written.
     """
     noted_id = history.note("last_id")
+    read, write = History.read_current, History.replace_current
+    if noted_id is None:
+        read, write = History.read, History.replace
 
     def scan_keys() -> tuple[Counter, set[str] | None, DataFrame, int]:
         added = history.sizes_of(cleaned)
         partitions = None if noted_id is None else set(added)
-        slots = materialize(facts.slot_summary(history.read(partitions), rank_by))
+        slots = materialize(facts.slot_summary(read(history, partitions), rank_by))
         return added, partitions, slots, dimensions.max_id(slots) if noted_id is None else noted_id
 
     # The batch is numbered from 1 and shifted later, so that its sort need not wait for the scan.
@@ -124,8 +128,9 @@ def append_facts(
         lambda: broadcast_if_small(facts.contested_slots(merged)),
         lambda: history.sizes_of(slots, "rows"),
     )
-    replace(history, sizes=sizes + added).replace(
-        facts.expire_losers(history.read(partitions).unionByName(fresh), contested),
+    write(
+        replace(history, sizes=sizes + added),
+        facts.expire_losers(read(history, partitions).unionByName(fresh), contested),
         partitions,
         last_id=last_id + new.count,
         appended=new.count,

@@ -1,29 +1,29 @@
 """The stages that turn facts into the snapshot and the two marts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.conform import is_loaded
 from skyledger.jobs.run import Outcome, Run
+from skyledger.jobs.snapshot import description_counts, refresh_snapshot
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.plans import facts, marts
+from skyledger.plans import documents, facts, marts
 from skyledger.plans.dimensions import max_id
 from skyledger.rules import Rules
 from skyledger.schemas import DAY_KEY, MART_CHANGES
 from skyledger.session import materialize, together
+from skyledger.sources.exports import JsonExport
 from skyledger.sources.published import CatalogMart
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
 def build_snapshot(run: Run) -> Outcome:
-    """Replace the snapshot by the forecasts that are current now."""
-    snapshot = run.warehouse.snapshot
-    current = _current_forecasts(run.warehouse, run.rules)
-    snapshot.replace(current, rows=F.count("*"), made_from=_sources(run))
-    return Outcome({"rows": snapshot.note("rows")})
+    """Make the snapshot show the forecasts that are current now."""
+    refresh_snapshot(run.warehouse, run.rules, made_from=_sources(run))
+    return Outcome({"rows": run.warehouse.snapshot.note("rows")})
 
 
 def is_snapshot_stale(run: Run) -> bool:
@@ -33,15 +33,28 @@ def is_snapshot_stale(run: Run) -> bool:
 
 def publish_hourly(run: Run) -> Outcome:
     """Upsert the snapshot into the hourly mart."""
-    _publish(run, "hourly_mart", _snapshot(run), marts.upsert_hourly)
+    news, receipt = _unpublished(run, run.warehouse.hourly_mart)
+    hours = marts.newest_hours(news)
+    _publish(run, "hourly_mart", hours, marts.upsert_hourly, marts.publishable(news), receipt)
     run.stored("hourly_mart")
     return Outcome()
 
 
 def publish_daily(run: Run) -> Outcome:
-    """Upsert the snapshot's summary per province and day into the daily mart."""
-    days = materialize(marts.daily_summary(_snapshot(run), run.rules.own_daily_description))
-    _publish(run, "daily_mart", days, marts.upsert_daily)
+    """Upsert the snapshot's summary per province and day into the daily mart.
+
+    By default every day shows the snapshot's most frequent description, which stored counts give.
+    Only when another description takes the lead are all days published again.
+    """
+    mart, own_description = run.warehouse.daily_mart, run.rules.own_daily_description
+    if own_description or is_snapshot_stale(run):
+        news, receipt = _unpublished(run, mart)
+        days = marts.daily_summary(news, own_description)
+    else:
+        (leader,) = marts.dominant_value(description_counts(run.warehouse)).first() or [None]
+        news, receipt = _unpublished(run, mart, [leader])
+        days = marts.daily_summary(news, True).withColumn("description", F.lit(leader))
+    _publish(run, "daily_mart", days, marts.upsert_daily, marts.publishable(news), receipt)
     return Outcome(ends_run=True)
 
 
@@ -64,7 +77,16 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
     current = marts.denormalize(facts.current_rows(versions), dims, rules.english_fallback)
     hours = marts.publishable(current).join(touched, list(DAY_KEY), "semi")
     days = materialize(marts.summarise_days(hours))
-    mart.update(lambda rows: marts.upsert_daily(rows, days), affected=days)
+    dates = mart.partitions_of(days) if mart.version() else None
+    mart.merge(lambda rows: marts.upsert_daily(rows, mart.aligned(days)), dates)
+
+
+def export_documents(warehouse: Warehouse, folder: str) -> JsonExport:
+    """Replace the export in a folder by the marts' available rows, and return it."""
+    export = JsonExport(warehouse.spark, folder, documents.DOCUMENTS)
+    hourly, daily = warehouse.hourly_mart.read(), warehouse.daily_mart.read()
+    export.replace(documents.forecast_documents(hourly, daily))
+    return export
 
 
 def hourly_changes(warehouse: Warehouse) -> Table:
@@ -82,35 +104,52 @@ def record_hourly_changes(warehouse: Warehouse, rules: Rules) -> DataFrame:
 def _current_forecasts(warehouse: Warehouse, rules: Rules) -> DataFrame:
     history = warehouse.facts
     dates = history.partitions_of(warehouse.cleaned.read()) if rules.loaded_dates_only else None
-    return marts.snapshot(history.read(dates), warehouse.dimensions(), rules)
+    return marts.snapshot(history.read_current(dates), warehouse.dimensions(), rules)
 
 
 def _sources(run: Run) -> list[int]:
     return [run.number, run.warehouse.facts.version(), run.warehouse.descriptions.version()]
 
 
-def _snapshot(run: Run) -> DataFrame:
-    """The stored snapshot; without a current one, the marts are published from the facts."""
+def _unpublished(run: Run, mart: Table, shared: Sequence = ()) -> tuple[DataFrame, dict]:
+    """The snapshot's rows on the dates that the mart does not show yet, and its next *receipt*.
+
+    A receipt lists the snapshot's folders that the mart has taken in. It holds while no other job
+    has written the mart, and the values `shared` by all rows are the same. Anyone may write a
+    catalog table, so that gets every date. So does a mart that is published straight from the
+    facts, for want of a current snapshot.
+    """
     if is_snapshot_stale(run):
-        return _current_forecasts(run.warehouse, run.rules)
-    return run.warehouse.snapshot.read()
+        return _current_forecasts(run.warehouse, run.rules), {}
+    snapshot, last = run.warehouse.snapshot, mart.note("receipt", {})
+    folders = snapshot.manifest().folders
+    holds = not run.mart_database and last.get("state") == [mart.version(), *shared]
+    dates = dict(folders.items() - last["folders"].items()) if holds else None
+    return snapshot.read(dates), {"state": [mart.version() + 1, *shared], "folders": folders}
 
 
 def _publish(
-    run: Run, name: str, source: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    run: Run,
+    name: str,
+    source: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    affected: DataFrame,
+    receipt: dict,
 ) -> None:
     """Merge `source` into the run's mart of that name, and leave every row available.
 
-    Once all rows are available, dates without source rows no longer need to be rewritten.
+    Once all rows are available, only the dates of the `affected` rows need to be rewritten.
     """
+    mart = getattr(run.warehouse, name)
+    if run.mart_database:
+        mart = CatalogMart(run.warehouse.spark, run.mart_database, name)
+    aligned = mart.aligned(source)
 
     def change(rows: DataFrame) -> DataFrame:
-        return marts.mark_available(merge(rows, source))
+        return marts.mark_available(merge(rows, aligned))
 
     if run.mart_database:
-        published = CatalogMart(run.warehouse.spark, run.mart_database, name)
-        published.publish(change, source, seed=run.warehouse.input(name))
+        mart.publish(change, affected, seed=run.warehouse.input(name))
     else:
-        mart = getattr(run.warehouse, name)
-        dates = mart.partitions_of(source) if mart.note("all_available") else None
-        mart.replace(change(mart.read(dates)), dates, all_available=True)
+        dates = mart.partitions_of(affected) if mart.note("all_available") else None
+        mart.merge(change, dates, all_available=True, receipt=receipt)

@@ -19,6 +19,7 @@ from skyledger.plans import facts, provinces
 from skyledger.rules import Rules
 from skyledger.schemas import FACTS
 from skyledger.session import materialize, together
+from skyledger.sources.history import History
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -74,6 +75,42 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def archived_versions(warehouse: Warehouse) -> Table:
+    """The superseded versions of past dates, which with the facts make up the whole history."""
+    return warehouse.table("archived_versions", FACTS)
+
+
+def archive_old_versions(warehouse: Warehouse, before: date) -> None:
+    """Move the superseded versions of forecast dates before a day from the facts to the archive.
+
+    Every slot keeps its highest id and its unexpired rows, so no later load or snapshot changes.
+    The archive is written first, as a batch that the facts then note. Until they do, the next start
+    replaces that batch, whatever other jobs have done in between.
+    """
+    history, last = warehouse.facts, warehouse.facts.note("archiving", {"number": 0})
+
+    def log(number: int, before: str, moved: int) -> None:
+        description = f"Archive versions before {before}"
+        _log_success(warehouse, "ARCHIVE", description, {"moved": moved}, f"archiving-{number}")
+
+    if last["number"] and f"archiving-{last['number']}" not in warehouse.log.manifest().folders:
+        log(**last)
+    calendar = warehouse.input("date_dim").where(F.col("full_date") < F.lit(before))
+    past, number = calendar.selectExpr("date_key AS date_forecast"), last["number"] + 1
+    held = history.read(history.partitions_of(past) if history.version() else None)
+    keepers = broadcast_if_small(facts.expired_last_versions(held))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return facts.mark_superseded(rows, past, keepers)
+
+    superseded = marked(held).where("is_superseded")
+    moved = archived_versions(warehouse).append(superseded, f"archiving-{number}")
+    done = {"number": number, "before": str(before), "moved": moved.count()}
+    sized = replace(history, sizes=history.sizes_of(held))
+    sized.update(lambda rows: marked(rows).where("NOT is_superseded"), moved, archiving=done)
+    log(**done)
+
+
 def province_survivors(warehouse: Warehouse) -> Table:
     """The id that stands for each province after the last merge."""
     schema = {"province_id": "bigint", "surviving_id": "bigint"}
@@ -133,9 +170,7 @@ def retract_captures(warehouse: Warehouse, day: date | None, rules: Rules) -> No
             slots.where("removed > 0"),
             last_id=None,
         )
-    outcome = {"status": "SUCCESS", "error_detail": "", "description": f"Retract captures of {day}"}
-    one_row = warehouse.spark.range(1, numPartitions=1)
-    warehouse.log.append(log_rows(one_row, counts.asDict(), activity_type="RETRACT", **outcome))
+    _log_success(warehouse, "RETRACT", f"Retract captures of {day}", counts.asDict())
 
     def purge(mart: Table) -> None:
         shows_it = F.col("date_record") == retracted
@@ -147,8 +182,20 @@ def retract_captures(warehouse: Warehouse, day: date | None, rules: Rules) -> No
     advance(Run.open(warehouse, replace(rules, loaded_dates_only=False)), PUBLISHING)
 
 
+def _log_success(
+    warehouse: Warehouse,
+    activity: str,
+    description: str,
+    counts: Mapping[str, int],
+    batch: str | None = None,
+) -> None:
+    outcome = {"status": "SUCCESS", "error_detail": "", "description": description}
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    warehouse.log.append(log_rows(one_row, counts, activity_type=activity, **outcome), batch)
+
+
 def _rewrite(
-    history: Table,
+    history: History,
     change: Callable[[DataFrame], DataFrame],
     affected: DataFrame,
     sizes: Mapping[str, int],
@@ -166,7 +213,7 @@ def _rewrite(
     marked.replace(rows, changed)
     if changed is None:
         return marked.read()
-    others = history.read(history.manifest().folders.keys() - changed)
+    others = history.read(history.partitions() - changed)
     return marked.read(changed).unionByName(
         others.selectExpr("*", *(f"{value} AS {name}" for name, value in marks.items()))
     )

@@ -19,7 +19,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert the new keys of `source`, replace its existing ones whole, and keep the rest.
 
-    Keys are non-null and unique on each side.
+    Keys are non-null and unique on each side. This is a single join, so if both sides are bucketed
+    alike, every row stays in the task of its bucket.
     """
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return source.selectExpr(*target.columns).unionByName(kept)
+    values = [name for name in target.columns if name not in keys]
+    both = target.join(source.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
+    chosen = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values}
+    return both.withColumns(chosen).select(*target.columns)

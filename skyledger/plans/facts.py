@@ -72,6 +72,24 @@ def expire_losers(facts: DataFrame, contested: DataFrame) -> DataFrame:
     )
 
 
+def expired_last_versions(facts: DataFrame) -> DataFrame:
+    """The `id` of each slot's last version, if even that is expired. Such slots are rare."""
+    slots = facts.where(HAS_SLOT).groupBy(*SLOT)
+    last = slots.agg(F.expr("max(id) AS id"), F.expr("max_by(is_expired, id) AS is_expired"))
+    return last.where("is_expired").select("id")
+
+
+def mark_superseded(facts: DataFrame, dates: DataFrame, last_versions: DataFrame) -> DataFrame:
+    """Add `is_superseded`: whether a row is expired, on one of the dates, and not its slot's last.
+
+    `dates` are distinct values of `date_forecast`, and `last_versions` the `expired_last_versions`.
+    """
+    dated = lookup(facts, dates.withColumn("is_listed", F.lit(True)), same("date_forecast"))
+    ranked = lookup(dated, last_versions.withColumn("is_last", F.lit(True)), same("id"))
+    superseded = F.expr(f"is_expired AND {HAS_SLOT} AND is_listed IS NOT NULL AND is_last IS NULL")
+    return ranked.withColumn("is_superseded", superseded).drop("is_listed", "is_last")
+
+
 def slots_after_removal(facts: DataFrame, is_removed: Column) -> DataFrame:
     """Per slot: its `rows`, how many are `removed`, and the `heir` that becomes current again.
 

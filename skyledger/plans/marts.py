@@ -56,13 +56,15 @@ def mark_available(mart: DataFrame, value: bool = True) -> DataFrame:
     return mart.withColumn("is_available", F.lit(value))
 
 
-def upsert_hourly(mart: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The hourly mart with each key's last snapshot row in place of what it held.
+def newest_hours(snapshot: DataFrame) -> DataFrame:
+    """The snapshot's hourly mart rows: the one with the highest id for each key."""
+    newest = last_per_key(publishable(snapshot), HOUR_KEY, ["id"])
+    return mark_available(newest.selectExpr(*FORECAST_HOUR))
 
-    Mart rows have no id and so rank lowest, which lets one shuffle both choose and merge.
-    """
-    rivals = publishable(snapshot).unionByName(mart.drop("is_available"), allowMissingColumns=True)
-    return mark_available(last_per_key(rivals, HOUR_KEY, ["id"]).selectExpr(*FORECAST_HOUR))
+
+def upsert_hourly(mart: DataFrame, hours: DataFrame) -> DataFrame:
+    """The hourly mart with the given hours in place of what it held, nulls and all."""
+    return upsert(mart, hours, HOUR_KEY)
 
 
 def flag_published_from(
@@ -102,12 +104,24 @@ def daily_summary(snapshot: DataFrame, own_description: bool = False) -> DataFra
     days = summarise_days(publishable(snapshot))
     if own_description:
         return days
-    return days.withColumn("description", dominant_value(snapshot, "description_name").scalar())
+    dominant = dominant_value(value_counts(snapshot, "description_name"))
+    return days.withColumn("description", dominant.scalar())
+
+
+def value_counts(rows: DataFrame, name: str) -> DataFrame:
+    """The `count` of each non-null value of a column."""
+    return rows.where(f"{name} IS NOT NULL").groupBy(name).count()
+
+
+def adjust_counts(counts: DataFrame, added: DataFrame, retracted: DataFrame) -> DataFrame:
+    """Some `value_counts` with those of new rows added, and those of removed rows taken back."""
+    changes = counts.union(added).union(retracted.withColumn("count", -F.col("count")))
+    return changes.groupBy(counts.columns[0]).agg(F.sum("count").alias("count")).where("count > 0")
 
 
-def dominant_value(rows: DataFrame, name: str) -> DataFrame:
-    """At most one row: the column's most frequent non-null value, the smallest on a tie."""
-    counts = rows.where(f"{name} IS NOT NULL").groupBy(name).count()
+def dominant_value(counts: DataFrame) -> DataFrame:
+    """At most one row: the most frequent of some `value_counts`, the smallest on a tie."""
+    name = counts.columns[0]
     return counts.orderBy(F.desc("count"), name).limit(1).select(name)
 
 

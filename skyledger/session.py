@@ -109,7 +109,8 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    has_enough = scan.isStreaming or scan.rdd.getNumPartitions() >= cores
+    return scan if has_enough else scan.repartition(cores)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources.buckets import Buckets, quoted
 from skyledger.sources.files import Folder
 
 _DATE = "date_forecast"
@@ -15,8 +16,8 @@ _DATE = "date_forecast"
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
     """Create a catalog database unless it exists, in `folder` or where the catalog puts it."""
-    location = f"LOCATION {_quoted(folder)}" if folder else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) {location}")
+    location = f"LOCATION {quoted(folder)}" if folder else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({quoted(name)}) {location}")
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,9 @@ class CatalogMart:
 
     New rows are written to a new folder, and the catalog is then pointed at it, date by date. So a
     failed write loses no row, and nothing is deleted.
+
+    A table that has buckets keeps them. One that is made here gets none, since a single file from a
+    tool that does not know Spark's buckets would make it unreadable.
     """
 
     spark: SparkSession
@@ -39,6 +43,12 @@ class CatalogMart:
     def name(self) -> str:
         return f"{self.database}.{self.table}"
 
+    def aligned(self, source: DataFrame) -> DataFrame:
+        """`source` laid out so that joining it to the table's rows does not shuffle those."""
+        create_database(self.spark, self.database)
+        buckets = self._layout()[1] if self.spark.catalog.tableExists(self.name) else None
+        return buckets.align(source) if buckets else source
+
     def publish(
         self, change: Callable[[DataFrame], DataFrame], source: DataFrame, seed: DataFrame
     ) -> None:
@@ -55,50 +65,52 @@ class CatalogMart:
             return
 
         spark.catalog.refreshTable(self.name)
-        held = spark.table(self.name)
-        if self._is_partitioned():
+        held, (is_partitioned, buckets) = spark.table(self.name), self._layout()
+        if is_partitioned:
             unavailable = held.where("NOT is_available <=> true")
             dates = source.select(_DATE).union(unavailable.select(_DATE))
             touched = [day for (day,) in dates.distinct().select(F.unix_date(_DATE)).collect()]
             rows = held.where(F.col(_DATE).isin([F.date_from_unix_date(F.lit(d)) for d in touched]))
-            self._replace_dates(change(rows), folder)
+            _write(change(rows), folder, _DATE, buckets)
+            self._point_dates_at(folder)
         else:
-            change(held).write.parquet(folder)
-            spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder)}")
+            _write(change(held), folder, None, buckets)
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(folder)}")
         spark.catalog.refreshTable(self.name)
 
-    def _is_partitioned(self) -> bool:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        provider = next((row.data_type for row in described if row.col_name == "Provider"), "")
+    def _layout(self) -> tuple[bool, Buckets | None]:
+        """Whether the table is partitioned, and its buckets."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        described = {row.col_name: row.data_type for row in rows}
+        provider, count = described.get("Provider", ""), described.get("Num Buckets")
         keys = [each.name for each in self.spark.catalog.listColumns(self.name) if each.isPartition]
         if provider.lower() != "parquet" or keys not in ([], [_DATE]):
             raise ValueError(f"{self.name} must be Parquet, partitioned by {_DATE} or not at all")
-        return bool(keys)
+        bucket_keys = re.findall(r"\w+", described.get("Bucket Columns", ""))
+        return bool(keys), Buckets(bucket_keys, int(count)) if count else None
 
     def _create(self, rows: DataFrame, folder: str) -> None:
         """The table gets its name only once it has all its rows."""
-        _write_by_date(rows, folder)
+        _write(rows, folder, _DATE, None)
         draft = f"{self.name}_{uuid.uuid4().hex}"
         self.spark.sql(
             f"CREATE TABLE {draft} ({', '.join(map(' '.join, rows.dtypes))}) USING parquet "
-            f"PARTITIONED BY ({_DATE}) LOCATION {_quoted(folder)}"
+            f"PARTITIONED BY ({_DATE}) LOCATION {quoted(folder)}"
         )
         self.spark.catalog.recoverPartitions(draft)
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
 
-    def _replace_dates(self, rows: DataFrame, folder: str) -> None:
-        _write_by_date(rows, folder)
+    def _point_dates_at(self, folder: str) -> None:
         known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         for name in Folder(self.spark, folder).names():
             partition = f"PARTITION ({_DATE} = '{name.partition('=')[2]}')"
             clause = f"{partition} SET" if name in known else f"ADD {partition}"
-            location = _quoted(f"{folder}/{name}")
+            location = quoted(f"{folder}/{name}")
             self.spark.sql(f"ALTER TABLE {self.name} {clause} LOCATION {location}")
 
 
-def _write_by_date(rows: DataFrame, folder: str) -> None:
-    rows.hint("rebalance", _DATE).write.parquet(folder, partitionBy=_DATE)
-
-
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+def _write(rows: DataFrame, folder: str, by: str | None, buckets: Buckets | None) -> None:
+    if buckets:
+        buckets.write(rows, folder, by)
+    else:
+        (rows.hint("rebalance", by) if by else rows).write.parquet(folder, partitionBy=by)

@@ -23,8 +23,9 @@ from skyledger.sources.files import Folder, last_number
 
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The column by which a write is split into folders.
+PART = "part"
 
-_PART = "part"
 _WHOLE = "all"
 
 
@@ -46,6 +47,7 @@ class Table:
     rows. Without it, partitions are cut by their bytes, which undercounts near-identical rows.
     Finding the cuts takes an extra pass, unless a writer gives the `sizes` of the partitions.
     `pushdown` turns partition names into a looser condition that a scan of the seed can use.
+    A writer whose rows already come grouped by partition turns `shuffles` off.
 
     Every update takes keyword `notes`, which are stored in the same step as the rows and kept
     until a later update changes them. A note given as an aggregate column is measured over the
@@ -60,6 +62,7 @@ class Table:
     cut_by: str | None = None
     sizes: Mapping[str, int] | None = None
     pushdown: Callable[[Collection[str]], Column] | None = None
+    shuffles: bool = True
 
     def manifest(self) -> Manifest:
         """The newest version; version 0 if the table was never written."""
@@ -153,33 +156,38 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path, schema, split_by = f"{self.path}/{folder}", self.schema, None
         if self.partition:
-            rows = self._laid_out(rows.withColumn(_PART, F.expr(self.partition)))
-            schema, split_by = {**schema, _PART: dict(rows.dtypes)[_PART]}, _PART
+            rows = self._laid_out(rows.withColumn(PART, F.expr(self.partition)))
+            schema, split_by = {**schema, PART: dict(rows.dtypes)[PART]}, PART
         figures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         measured = Observation()
         rows = rows.observe(measured, *figures) if figures else rows
-        conform(rows, schema).write.parquet(path, partitionBy=split_by)
+        self._save(conform(rows, schema), path, split_by)
 
         notes = notes | measured.get if figures else notes
         if not self.partition:
             return {_WHOLE: folder}, notes
         names = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}, notes
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}, notes
+
+    def _save(self, rows: DataFrame, path: str, split_by: str | None) -> None:
+        rows.write.parquet(path, partitionBy=split_by)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that a small partition gets few files and a large one many tasks."""
+        if not self.shuffles:
+            return rows
         if not self.cut_by:
-            return rows.hint("rebalance", _PART)
+            return rows.hint("rebalance", PART)
         if self.sizes is None:
-            return rows.repartitionByRange(_PART, self.cut_by)
+            return rows.repartitionByRange(PART, self.cut_by)
         share = sum(self.sizes.values()) // shuffle_tasks(self.spark) + 1
         cuts = F.lit(1)
         if crowded := {name: size for name, size in self.sizes.items() if size > share}:
             cases = (f"WHEN '{name}' THEN {2 * size // share}" for name, size in crowded.items())
-            name = f"coalesce(string({_PART}), '{NULL_PARTITION}')"
+            name = f"coalesce(string({PART}), '{NULL_PARTITION}')"
             cuts = F.expr(f"CASE {name} {' '.join(cases)} ELSE 1 END")
         salted = rows.withColumn("_cut", F.pmod(F.xxhash64(self.cut_by), cuts))
-        return salted.hint("rebalance", _PART, "_cut")
+        return salted.hint("rebalance", PART, "_cut")
 
     def _commit(self, base: Manifest, folders: dict[str, str], notes: dict) -> None:
         new = Manifest(base.version + 1, folders, base.notes | notes)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from functools import cached_property, partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.schemas import Schema
 from skyledger.session import scratch_folder
+from skyledger.sources.buckets import BucketedTable, Buckets
 from skyledger.sources.files import Folder
+from skyledger.sources.history import History
 from skyledger.sources.inputs import Dimensions, read_input
 from skyledger.sources.ledger import Ledger, hour_of, period_named
 from skyledger.sources.tables import Table
+from skyledger.sources.upserts import UpsertTable
 
 # One partition per forecast date. Date keys are not checked on loading, so they wrap around
 # after eleven years' worth, which bounds the number of partitions whatever the data holds.
@@ -20,6 +24,8 @@ _DATE_KEYS = 4096
 BY_DATE_KEY = f"pmod(date_forecast, {_DATE_KEYS})"
 _MOST_BUCKETS = 256
 
+_Kind = TypeVar("_Kind", bound=Table)
+
 
 class Warehouse:
     """The tables under `root`, by default a new folder in the cluster's shared space.
@@ -36,18 +42,17 @@ class Warehouse:
         self.links = self._seeded("data_link", schemas.LINKS)
         self.staging = self._seeded("records_staging", schemas.TRACED_STAGING)
         self.descriptions = self._seeded("description_dim", schemas.NAMED_DIMENSION)
-        self.facts = self._seeded(
-            "forecast_records", schemas.FACTS, BY_DATE_KEY, cut_by="id", pushdown=_may_be_on_dates
-        )
-        self.hourly_mart = self._seeded("hourly_mart", schemas.HOURLY_MART, "date_forecast")
-        self.daily_mart = self._seeded("daily_mart", schemas.DAILY_MART, "date_forecast")
+        layout = {"partition": BY_DATE_KEY, "cut_by": "id", "pushdown": _may_be_on_dates}
+        self.facts = self._seeded("forecast_records", schemas.FACTS, History, **layout)
+        self.hourly_mart = self._mart("hourly_mart", schemas.HOURLY_MART, schemas.HOUR_KEY, 2)
+        self.daily_mart = self._mart("daily_mart", schemas.DAILY_MART, schemas.DAY_KEY, 32)
 
         self.consumed_files = self.ledger(
             "consumed_files", schemas.CONSUMED_FILES, _period_of_part(), ("config_id", "address")
         )
         self.unreadable_files = self.table("unreadable_files", schemas.UNREADABLE_FILES)
         self.cleaned = self.table("cleaned_staging", schemas.CLEANED)
-        self.snapshot = self.table("snapshot", schemas.SNAPSHOT)
+        self.snapshot = self.table("snapshot", schemas.SNAPSHOT, "date_forecast")
         self.rejected_cards = self.table("rejected_cards", schemas.REJECTED_CARDS)
         self.rejected_lines = self.table("rejected_lines", schemas.REJECTED_LINES)
         self.rejected_rows = self.table("rejected_rows", schemas.REJECTED_ROWS)
@@ -76,13 +81,19 @@ class Warehouse:
         entries = self.table(name, {**schema, "period": "bigint"})
         return Ledger(entries, keys or list(schema), period)
 
-    def bucketed_table(self, name: str, schema: Schema, day: str, key: str, **options) -> Table:
-        """A table with a partition per `day` and hash bucket of `key`, both in SQL.
+    def upsert_table(
+        self, name: str, schema: Schema, keys: Sequence[str], **options
+    ) -> UpsertTable:
+        """The stored table of that name, for a stream to upsert into."""
+        return UpsertTable(self.table(name, {**schema, "batch": "bigint"}), keys, **options)
 
-        An update of a few keys then rewrites only their buckets, not their whole days.
+    def streamed_history(self, name: str, schema: Schema) -> History:
+        """A fact history with a partition per forecast date and hash bucket of provinces.
+
+        A small batch then rewrites the current rows of only its buckets, not of its whole dates.
         """
-        partition = f"concat({day}, '_', pmod(hash({key}), {self._buckets}))"
-        return self.table(name, schema, partition, **options)
+        partition = f"concat({BY_DATE_KEY}, '_', pmod(hash(province_id), {self._buckets}))"
+        return History(self.spark, f"{self.root}/{name}", schema, partition, cut_by="id")
 
     @cached_property
     def _buckets(self) -> int:
@@ -93,8 +104,13 @@ class Warehouse:
             home.publish_text("buckets", str(min(max(cores // 4, 2), _MOST_BUCKETS)))
         return int(home.read_text("buckets"))
 
-    def _seeded(self, name: str, schema: Schema, partition: str | None = None, **options) -> Table:
-        return self.table(name, schema, partition, seed=partial(self.input, name), **options)
+    def _seeded(self, name: str, schema: Schema, kind: type[_Kind] = Table, **options) -> _Kind:
+        seed = partial(self.input, name)
+        return kind(self.spark, f"{self.root}/{name}", schema, seed=seed, **options)
+
+    def _mart(self, name: str, schema: Schema, key: Sequence[str], cores: int) -> BucketedTable:
+        buckets = Buckets.for_cluster(self.spark, key, cores)
+        return self._seeded(name, schema, BucketedTable, partition="date_forecast", buckets=buckets)
 
 
 def _period_of_part() -> str:

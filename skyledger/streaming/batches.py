@@ -1,8 +1,8 @@
 """Applying the micro-batches of a stream to stored tables, each exactly once.
 
-Captures can arrive days late and none may be dropped, so there is no watermark by which Spark's
-state store could forget anything. State is kept in tables instead, partitioned by date and by a
-hash bucket of the key. A batch reads and rewrites only the buckets that its rows fall in.
+Running aggregates live in Spark's state store, which gives a batch only the keys that it changed.
+Captures can arrive days late and none may be dropped, so there is no watermark, and the state grows
+with the keys. RocksDB keeps it on disk, and checkpoints a batch by logging only its changes.
 """
 
 from collections.abc import Callable
@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+    # Counting the keys costs a lookup for every write.
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
@@ -24,6 +31,25 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
+def for_each_change(
+    aggregates: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, int], object],
+) -> DataStreamWriter:
+    """Like `for_each_batch`, but `apply` gets the rows of a streaming aggregation that changed.
+
+    It must read them exactly once, since that is what updates the state. A replayed batch starts
+    from the same state and gets the same rows. Settings of the state store that the session has not
+    chosen are set here, and stay.
+    """
+    conf = aggregates.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        if conf.get(f"spark.sql.streaming.stateStore.{setting}", None) is None:
+            conf.set(f"spark.sql.streaming.stateStore.{setting}", value)
+    return for_each_batch(aggregates, warehouse, name, apply).outputMode("update")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process what has arrived since the last start, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -46,18 +72,3 @@ def batch_time(warehouse: Warehouse, name: str, clock: Callable[[], datetime]) -
     if not times.holds(name):
         times.publish_text(name, clock().isoformat())
     return datetime.fromisoformat(times.read_text(name))
-
-
-def fold(
-    state: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int
-) -> set[str]:
-    """Merge a batch into the state table, and return the partitions that it touches.
-
-    `combine` reduces rows of the state's shape to one per key, whatever their order. `changes`
-    is read twice. The batch's number is stored with the rows, so a batch that is replayed after a
-    failure is not counted again, while tables derived from the returned partitions still catch up.
-    """
-    touched = state.partitions_of(changes)
-    if touched and state.note("batch", -1) < batch:
-        state.replace(combine(state.read(touched).unionByName(changes)), touched, batch=batch)
-    return touched

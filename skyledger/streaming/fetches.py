@@ -8,12 +8,11 @@ from skyledger.functions.clock import start_of_hour
 from skyledger.plans.cards import IS_GOOD_PAGE, parse_pages
 from skyledger.plans.crawls import CRAWL, of_enabled_links
 from skyledger.rules import HORIZON_HOURS
-from skyledger.session import materialize
-from skyledger.sources.tables import Table
+from skyledger.sources.upserts import UpsertTable
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import fold, for_each_batch
+from skyledger.streaming.batches import for_each_change
 
-_BY_HOUR = ("date(hour_start)", "hour_start")
+_HOUR = ("hour_start", "page_day")
 
 
 def crawl_progress(warehouse: Warehouse) -> DataFrame:
@@ -36,68 +35,55 @@ def crawl_progress(warehouse: Warehouse) -> DataFrame:
 
 def keep_crawl_progress(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain `crawl_progress` for the enabled links. A later attempt replaces an earlier one."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CRAWL).agg(
-            *(
-                F.expr(f"max_by(day{day}_{name}, day{day}_fetch_id) AS day{day}_{name}")
-                for day in (1, 2)
-                for name in ("fetch_id", "cards")
-            )
-        )
-
-    def apply(requests: DataFrame, batch: int) -> None:
-        found = parse_pages(requests).selectExpr(
-            *CRAWL,
-            *(f"if(page_day = {day}, fetch_id, NULL) AS day{day}_fetch_id" for day in (1, 2)),
-            *(f"if(page_day = {day}, size(cards), NULL) AS day{day}_cards" for day in (1, 2)),
-        )
-        # A request that failed brings no page, but still shows that its crawl took place.
-        failed = requests.where(f"NOT ({IS_GOOD_PAGE})").select(*CRAWL)
-        seen = found.unionByName(failed, allowMissingColumns=True)
-        crawls = materialize(of_enabled_links(combine(seen), warehouse.links.read()))
-        fold(_crawl_pages(warehouse), crawls, combine, batch)
-
-    return for_each_batch(pages, warehouse, "crawl_progress", apply)
+    requests = of_enabled_links(pages, warehouse.links.read())
+    found = parse_pages(requests).selectExpr(
+        *CRAWL,
+        "size(cards) AS cards",
+        *(f"if(page_day = {day}, fetch_id, NULL) AS day{day}_fetch_id" for day in (1, 2)),
+    )
+    # A request that failed brings no page, but still shows that its crawl took place.
+    failed = requests.where(f"NOT ({IS_GOOD_PAGE})").select(*CRAWL)
+    crawls = found.unionByName(failed, allowMissingColumns=True).groupBy(*CRAWL)
+    progress = crawls.agg(
+        *(F.expr(f"max(day{day}_fetch_id) AS day{day}_fetch_id") for day in (1, 2)),
+        *(F.expr(f"max_by(cards, day{day}_fetch_id) AS day{day}_cards") for day in (1, 2)),
+    )
+    return for_each_change(progress, warehouse, "crawl_progress", _crawl_pages(warehouse).upsert)
 
 
-def fetch_health(warehouse: Warehouse) -> Table:
+def fetch_health(warehouse: Warehouse) -> UpsertTable:
     """Requests, failures and failing links per hour and page."""
     counts = dict.fromkeys(["requests", "failures", "timeouts", "failing_links"], "bigint")
     schema = {"hour_start": "timestamp_ntz", "page_day": "int", **counts}
-    return warehouse.bucketed_table("fetch_health", schema, *_BY_HOUR)
+    return warehouse.upsert_table("fetch_health", schema, _HOUR)
 
 
 def keep_fetch_health(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain `fetch_health`.
 
-    A few bytes of every request are kept, so a copy is recognised however late it arrives.
+    A failed request is followed by a twin without `fetch_id`, which stands for its failing link.
+    Dropping repeats then leaves each request and each failing link once, however late a copy comes,
+    and both can simply be counted. No key of the state holds more than a few numbers.
     """
     outcomes = pages.select(
-        "fetch_id",
         "link_id",
         "page_day",
         start_of_hour("fetched_at").alias("hour_start"),
         F.expr(f"NOT ({IS_GOOD_PAGE}) AS failed"),
         F.expr("http_status IS NULL AS timed_out"),
+        F.expr(f"explode(if({IS_GOOD_PAGE}, array(fetch_id), array(fetch_id, NULL))) AS fetch_id"),
     )
-    seen = warehouse.bucketed_table("seen_requests", dict(outcomes.dtypes), *_BY_HOUR)
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        touched = fold(seen, rows, lambda requests: requests.distinct(), batch)
-        hours = seen.read(touched).groupBy("hour_start", "page_day")
-        counts = hours.agg(
-            F.expr("count(*) AS requests"),
-            F.expr("count_if(failed) AS failures"),
-            F.expr("count_if(timed_out) AS timeouts"),
-            F.expr("count(DISTINCT if(failed, link_id, NULL)) AS failing_links"),
-        )
-        fetch_health(warehouse).replace(counts, touched)
-
-    return for_each_batch(outcomes, warehouse, "fetch_health", apply)
+    hours = outcomes.dropDuplicates([*_HOUR, "link_id", "fetch_id"]).groupBy(*_HOUR)
+    counts = hours.agg(
+        F.expr("count(fetch_id) AS requests"),
+        F.expr("count(if(failed, fetch_id, NULL)) AS failures"),
+        F.expr("count(if(timed_out, fetch_id, NULL)) AS timeouts"),
+        F.expr("count_if(fetch_id IS NULL) AS failing_links"),
+    )
+    return for_each_change(counts, warehouse, "fetch_health", fetch_health(warehouse).upsert)
 
 
-def _crawl_pages(warehouse: Warehouse) -> Table:
+def _crawl_pages(warehouse: Warehouse) -> UpsertTable:
     schema = {
         "link_id": "bigint",
         "fetched_at": "timestamp_ntz",
@@ -106,4 +92,4 @@ def _crawl_pages(warehouse: Warehouse) -> Table:
         "day2_fetch_id": "bigint",
         "day2_cards": "int",
     }
-    return warehouse.bucketed_table("crawl_pages", schema, "date(fetched_at)", "link_id")
+    return warehouse.upsert_table("crawl_pages", schema, ("fetched_at", "link_id"))

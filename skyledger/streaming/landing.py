@@ -12,16 +12,19 @@ from skyledger.jobs.conform import append_facts
 from skyledger.operators.keyed import last_per_key
 from skyledger.plans import cleaning, dimensions, lines, marts
 from skyledger.rules import Rules
-from skyledger.schemas import DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES, conform
+from skyledger.schemas import DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES
 from skyledger.session import materialize, together
+from skyledger.sources.history import History
 from skyledger.sources.inputs import Dimensions
 from skyledger.sources.tables import Table
-from skyledger.sources.warehouse import BY_DATE_KEY, Warehouse
+from skyledger.sources.upserts import UpsertTable
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.arrivals import for_each_arrival
-from skyledger.streaming.batches import batch_time, fold
+from skyledger.streaming.batches import batch_time
 
 # Stored with every row, so that the last arrival wins in whichever order files are delivered.
 _ARRIVAL = {"arrived_at": "timestamp_ntz", "file_path": "string", "line_no": "int"}
+_DAY = ("date_forecast", "province")
 
 
 def staged_lines(warehouse: Warehouse) -> Table:
@@ -43,22 +46,23 @@ def keep_staged_lines(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     return for_each_arrival(files, warehouse, "staged_lines", apply)
 
 
-def live_facts(warehouse: Warehouse) -> Table:
+def live_facts(warehouse: Warehouse) -> History:
     """The fact history of the streamed files."""
-    return warehouse.bucketed_table(
-        "live_forecast_records", FACTS | _ARRIVAL, BY_DATE_KEY, "province_id", cut_by="id"
-    )
+    return warehouse.streamed_history("live_forecast_records", FACTS | _ARRIVAL)
 
 
-def live_hourly_mart(warehouse: Warehouse) -> Table:
-    """Each hour's last publishable forecast among the streamed files."""
-    schema = HOURLY_MART | _ARRIVAL
-    return warehouse.bucketed_table("live_hourly_mart", schema, "date_forecast", "province")
+def live_hourly_mart(warehouse: Warehouse) -> UpsertTable:
+    """Each hour's last publishable forecast among the streamed files.
+
+    Rows rank by their arrival and not by their batch, so a batch needs no state to add its own.
+    """
+    schema, keys = HOURLY_MART | _ARRIVAL, (*_DAY, "time_forecast")
+    return warehouse.upsert_table("live_hourly_mart", schema, keys, order=list(_ARRIVAL))
 
 
-def live_daily_mart(warehouse: Warehouse) -> Table:
+def live_daily_mart(warehouse: Warehouse) -> UpsertTable:
     """`live_hourly_mart` summarised per province and day."""
-    return warehouse.bucketed_table("live_daily_mart", DAILY_MART, "date_forecast", "province")
+    return warehouse.upsert_table("live_daily_mart", DAILY_MART, _DAY)
 
 
 def keep_marts(
@@ -116,7 +120,7 @@ def _grow_descriptions(warehouse: Warehouse, staging: DataFrame) -> None:
         warehouse.descriptions.replace(grown.rows)
 
 
-def _load(history: Table, cleaned: DataFrame, batch: int) -> None:
+def _load(history: History, cleaned: DataFrame, batch: int) -> None:
     if history.note("batch", -1) < batch:
         append_facts(history, cleaned, list(_ARRIVAL), list(_ARRIVAL), batch=batch)
 
@@ -126,6 +130,6 @@ def _publish(
 ) -> None:
     hourly, order = live_hourly_mart(warehouse), list(_ARRIVAL)
     rows = marts.publishable(marts.denormalize(cleaned, dims, rules.english_fallback, order))
-    changes = conform(marts.mark_available(rows), hourly.schema)
-    touched = fold(hourly, changes, lambda rivals: last_per_key(rivals, HOUR_KEY, order), batch)
-    live_daily_mart(warehouse).replace(marts.summarise_days(hourly.read(touched), order), touched)
+    changes = hourly.upsert(last_per_key(marts.mark_available(rows), HOUR_KEY, order), batch)
+    hours = hourly.read_among(changes.select(*_DAY).distinct())
+    live_daily_mart(warehouse).upsert(marts.summarise_days(hours, order), batch)

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.plans.facts import HAS_SLOT
 from skyledger.plans.series import with_forecast_date
-from skyledger.schemas import DAILY_MEANS, FACTS, SLOT, conform
-from skyledger.sources.tables import Table
-from skyledger.sources.warehouse import BY_DATE_KEY, Warehouse
-from skyledger.streaming.batches import fold, for_each_batch
+from skyledger.schemas import DAILY_MEANS, FACTS, SLOT
+from skyledger.sources.upserts import UpsertTable
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.batches import for_each_change
 
 _SHOWN = ("temperature", "description_id", "precipitation", "accumulation")
 _SUMMARISED = (*DAILY_MEANS, "accumulation")
+_DAY = ("date_forecast", "province_id")
+_HOUR = (*_DAY, "time_forecast")
 
 # The columns that each job needs in its stream.
 CURRENT_FORECAST_INPUT = ("id", *SLOT, *_SHOWN)
@@ -22,27 +24,21 @@ DAILY_SUMMARY_INPUT = ("id", *SLOT, *_SUMMARISED)
 REVISION_ALERT_INPUT = ("id", *SLOT, "temperature")
 
 
-def current_forecasts(warehouse: Warehouse) -> Table:
+def current_forecasts(warehouse: Warehouse) -> UpsertTable:
     """The newest version of every slot, and how many versions it has had."""
     schema = {**_fact_columns(*SLOT, "id"), "versions": "bigint", **_fact_columns(*_SHOWN)}
-    return warehouse.bucketed_table("current_forecasts", schema, BY_DATE_KEY, "province_id")
+    return warehouse.upsert_table("current_forecasts", schema, _HOUR)
 
 
 def keep_current_forecasts(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain `current_forecasts`."""
+    slots = versions.where(HAS_SLOT).groupBy(*SLOT)
+    newest = slots.agg(F.expr("max(id) AS id"), F.expr("count(*) AS versions"), *_newest(_SHOWN))
     table = current_forecasts(warehouse)
+    return for_each_change(newest, warehouse, "current_forecasts", table.upsert)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SLOT).agg(F.expr("sum(versions) AS versions"), *_newest(_SHOWN))
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        fold(table, rows, combine, batch)
-
-    changes = conform(versions.where(HAS_SLOT).withColumn("versions", F.lit(1)), table.schema)
-    return for_each_batch(changes, warehouse, "current_forecasts", apply)
-
-
-def daily_summaries(warehouse: Warehouse) -> Table:
+def daily_summaries(warehouse: Warehouse) -> UpsertTable:
     """Each province's daily means and rain, over the newest version of each hour."""
     schema = {
         "province_id": "bigint",
@@ -51,69 +47,55 @@ def daily_summaries(warehouse: Warehouse) -> Table:
         **dict.fromkeys(DAILY_MEANS, "double"),
         "accumulation": "decimal(20,2)",
     }
-    return warehouse.bucketed_table("daily_summaries", schema, "date_forecast", "province_id")
+    return warehouse.upsert_table("daily_summaries", schema, _DAY)
 
 
 def keep_daily_summaries(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain `daily_summaries`.
 
-    A new version takes back what its predecessor contributed, so the counted hours are kept and
-    the touched buckets are summarised from them again.
+    A new version takes back what its predecessor contributed, so the counted hours are stored too,
+    and each day in which one has changed is summarised from them again.
     """
-    schema = _fact_columns(*SLOT, "id", *_SUMMARISED) | {"date_forecast": "date"}
-    counted = warehouse.bucketed_table("counted_hours", schema, "date_forecast", "province_id")
+    schema = _fact_columns(*SLOT, *_SUMMARISED) | {"date_forecast": "date"}
+    counted = warehouse.upsert_table("counted_hours", schema, _HOUR)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SLOT).agg(*_newest(_SUMMARISED))
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        touched = fold(counted, rows, combine, batch)
-        days = counted.read(touched).groupBy("province_id", "date_forecast")
+    def apply(changed: DataFrame, batch: int) -> None:
+        touched = counted.upsert(changed, batch).select(*_DAY).distinct()
+        days = counted.read_among(touched).groupBy(*_DAY)
         summaries = days.agg(
             F.expr("count(*) AS hours"),
             F.expr("sum(accumulation) AS accumulation"),
             *(F.expr(f"avg({name}) AS {name}") for name in DAILY_MEANS),
         )
-        daily_summaries(warehouse).replace(summaries, touched)
+        daily_summaries(warehouse).upsert(summaries, batch)
 
     dated = with_forecast_date(versions.where(HAS_SLOT), warehouse.input("date_dim"))
-    changes = conform(dated.withColumn("date_forecast", F.col("forecast_date")), schema)
-    return for_each_batch(changes, warehouse, "daily_summaries", apply)
+    hours = dated.withColumn("date_forecast", F.col("forecast_date")).groupBy(*_HOUR)
+    return for_each_change(hours.agg(*_newest(_SUMMARISED)), warehouse, "daily_summaries", apply)
 
 
-def revision_alerts(warehouse: Warehouse) -> Table:
+def revision_alerts(warehouse: Warehouse) -> UpsertTable:
     """The slots whose temperature is now far from their first forecast."""
     schema = _fact_columns(*SLOT) | dict.fromkeys(["first_id", "last_id", "shift"], "bigint")
-    return warehouse.bucketed_table("revision_alerts", schema, BY_DATE_KEY, "province_id")
+    return warehouse.upsert_table("revision_alerts", schema, _HOUR, shown="shift IS NOT NULL")
 
 
 def keep_revision_alerts(
     versions: DataFrame, warehouse: Warehouse, degrees: int = 3
 ) -> DataStreamWriter:
     """Maintain `revision_alerts`. An alert is withdrawn when the forecast moves back."""
-    ends = {
-        "first_id": ("id", "min(first_id)"),
-        "first_temperature": ("temperature", "min_by(first_temperature, first_id)"),
-        "last_id": ("id", "max(last_id)"),
-        "last_temperature": ("temperature", "max_by(last_temperature, last_id)"),
-    }
-    schema = _fact_columns(*SLOT) | dict.fromkeys(ends, "bigint")
-    slots = warehouse.bucketed_table("slot_ends", schema, BY_DATE_KEY, "province_id")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        merged = (F.expr(f"{merge} AS {name}") for name, (_, merge) in ends.items())
-        return rows.groupBy(*SLOT).agg(*merged)
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        touched = fold(slots, rows, combine, batch)
-        shift = F.col("last_temperature") - F.col("first_temperature")
-        shifts = slots.read(touched).withColumn("shift", shift)
-        revision_alerts(warehouse).replace(shifts.where(f"abs(shift) >= {degrees}"), touched)
-
-    changes = versions.where(f"{HAS_SLOT} AND temperature IS NOT NULL").selectExpr(
-        *SLOT, *(f"bigint({source}) AS {name}" for name, (source, _) in ends.items())
+    slots = versions.where(f"{HAS_SLOT} AND temperature IS NOT NULL").groupBy(*SLOT)
+    ends = slots.agg(
+        F.expr("min(id) AS first_id"),
+        F.expr("max(id) AS last_id"),
+        F.expr("bigint(max_by(temperature, id)) - min_by(temperature, id) AS shift"),
+        F.expr("bigint(max(temperature)) - min(temperature) AS spread"),
+    )
+    # A slot whose temperatures all lie closer together has never had an alert to withdraw.
+    alerts = ends.where(f"spread >= {degrees}").withColumn(
+        "shift", F.expr(f"if(abs(shift) >= {degrees}, shift, NULL)")
     )
-    return for_each_batch(changes, warehouse, "revision_alerts", apply)
+    return for_each_change(alerts, warehouse, "revision_alerts", revision_alerts(warehouse).upsert)
 
 
 def _fact_columns(*names: str) -> dict[str, str]:
@@ -121,4 +103,4 @@ def _fact_columns(*names: str) -> dict[str, str]:
 
 
 def _newest(names: Sequence[str]) -> list[Column]:
-    return [F.expr(f"max_by({name}, id) AS {name}") for name in ("id", *names)]
+    return [F.expr(f"max_by({name}, id) AS {name}") for name in names]

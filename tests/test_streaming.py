@@ -28,7 +28,8 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
 from skyledger.streaming.batches import batch_time, catch_up
 from tests.support import pages as plain
-from tests.support.tables import Database, arrow, as_dicts, assert_same_rows, input_rows
+from tests.support.tables import Database, arrow, as_dicts, assert_same_rows, frame, input_rows
+from tests.support.work import measured
 
 
 @pytest.fixture
@@ -177,7 +178,7 @@ def test_marts_and_facts_survive_any_order_and_failures(deliver_badly):
 
 def test_a_finished_replay_can_be_started_again(spark, small_dir, root):
     first = as_dicts(streams.stream_current_forecast(spark, small_dir, root))
-    assert versions.current_forecasts(Warehouse(spark, small_dir, root)).note("batch") == 2
+    assert versions.current_forecasts(Warehouse(spark, small_dir, root)).last_batch() == 2
     assert_same_rows(streams.stream_current_forecast(spark, small_dir, root), first)
 
 
@@ -192,27 +193,60 @@ def test_every_layout_is_replayed_whole_in_batches_with_a_restart(
     table, before_restart = versions.current_forecasts(Warehouse(spark, small_dir, root)), []
 
     def restart(job):
-        before_restart.append((table.note("batch"), spark.streams.active))
+        before_restart.append((table.last_batch(), spark.streams.active))
         catch_up(job)
 
     monkeypatch.setattr("skyledger.streaming.replay.catch_up", restart)
     current = streams.stream_current_forecast(spark, str(tmp_path), root)
     assert_same_rows(current, Database(small_dir).expected("stream_current_forecast"))
-    assert before_restart == [(0, [])] and table.note("batch") >= 2
+    assert before_restart == [(0, [])] and table.last_batch() >= 2
     assert layout != "many files" or not Path(root, "replay").exists()
 
 
-def test_a_batch_of_one_row_rewrites_one_bucket_of_one_date(spark, small_dir, root, tmp_path):
-    warehouse, rows = Warehouse(spark, small_dir, root), input_rows(small_dir, "forecast_records")
-    inbox, folders = tmp_path / "inbox", []
-    inbox.mkdir()
-    stream = spark.readStream.schema(ddl(FACTS)).parquet(str(inbox))
-    for number, arrived in enumerate([rows, [rows[0] | {"id": 2**50}]]):
-        pq.write_table(arrow(arrived, FACTS), inbox / f"{number}.parquet")
-        catch_up(versions.keep_daily_summaries(stream, warehouse))
-        folders.append(versions.daily_summaries(warehouse).manifest().folders)
-    ((changed, _),) = folders[1].items() - folders[0].items()
-    assert sum(name.startswith(changed.partition("_")[0]) for name in folders[1]) > 1
+@pytest.mark.parametrize(
+    ("table", "job", "rows_written"),
+    [
+        ("fetched_pages", fetches.keep_fetch_health, 1),
+        ("forecast_records", versions.keep_current_forecasts, 1),
+        ("forecast_records", versions.keep_daily_summaries, 2),
+        ("forecast_records", versions.keep_revision_alerts, 1),
+    ],
+)
+def test_what_a_batch_writes_does_not_grow_with_the_state(
+    spark, awkward_dir, root, tmp_path, table, job, rows_written
+):
+    """All rows share one hour and date, as if those were hot keys."""
+    warehouse, schema, inbox = Warehouse(spark, awkward_dir, root), INPUT_SCHEMAS[table], tmp_path
+    stream = spark.readStream.schema(ddl(schema)).parquet(f"{inbox}/*.parquet")
+    shared = {"page_day": 1, "fetched_at": datetime(2024, 3, 4), "date_forecast": 100}
+
+    def take(batch, keys):
+        ids = ((key, batch * 10**6 + key) for key in keys)
+        own = {"time_forecast": "10:00", "temperature": 10 * batch, **shared}
+        rows = [own | {"link_id": k, "province_id": k, "id": n, "fetch_id": n} for k, n in ids]
+        pq.write_table(arrow(rows, schema), inbox / f"{batch}.parquet")
+        with measured(spark) as work:
+            catch_up(job(stream, warehouse))
+        logs = Path(root).glob(f"checkpoints/*/state/*/*/{batch + 1}.changelog")
+        return work.rows_written, sum(log.stat().st_size for log in logs)
+
+    _, small, (_, whole_state), large = map(take, range(4), [range(9), [1], range(20_000), [1]])
+    assert small[0] == large[0] == rows_written
+    assert 0 < large[1] < 1.2 * small[1] < whole_state / 100
+
+
+def test_compaction_keeps_each_last_row_and_forgets_withdrawn_keys(spark, root, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.upserts._BATCHES_BEFORE_COMPACTION", 2)
+    schema = {"key": "int", "value": "string"}
+    table = Warehouse(spark, "", root).upsert_table("t", schema, ["key"], shown="value <> ''")
+    batches = [[(1, "a"), (2, "b"), (3, "c")], [(2, "")], [(1, "A")], [(3, ""), (4, "d")]]
+    for batch in (0, 1, 2, 2, 3, 3):
+        table.upsert(frame(spark, batches[batch], **schema), batch)
+    assert sorted(table.read().collect()) == [(1, "A"), (4, "d")]
+    assert table.read_among(frame(spark, [(1,), (3,)], key="int")).collect() == [(1, "A")]
+    assert "batch-0" not in table.table.manifest().folders
+    table.compact()
+    assert table.table.read().count() == table.read().count() == 2
 
 
 def test_each_batch_reads_the_clock_once_and_a_replay_keeps_that_time(spark, awkward_dir, tmp_path):
