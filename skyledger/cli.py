@@ -1,4 +1,4 @@
-"""The command line: run the stages or the due feeds, follow a folder, or run a query."""
+"""The command line: run the stages or the due feeds, follow a folder, tidy up, or run a query."""
 
 import argparse
 import inspect
@@ -11,9 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from skyledger.jobs.feeds import run_due_feeds
+from skyledger.jobs.inventory import audit_landing_folders
 from skyledger.jobs.pipeline import FROM_FILES, FROM_PAGES, run_pipeline
+from skyledger.jobs.publish import export_documents
 from skyledger.jobs.run import STOP_POINTS, Run, RunStopped
-from skyledger.jobs.upkeep import retract_captures
+from skyledger.jobs.upkeep import archive_old_versions, retract_captures
 from skyledger.plans.cleaning import CAPTURE
 from skyledger.queries.catalog import all_queries
 from skyledger.rules import Rules
@@ -63,6 +65,21 @@ def _retract(options: argparse.Namespace) -> None:
     retract_captures(warehouse, options.day, _rules(options))
 
 
+def _audit(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.data, options.warehouse)
+    account = audit_landing_folders(warehouse, options.landing_root)
+    for fate, files in sorted(account.groupBy("fate").count().collect()):
+        print(f"{fate}: {files}")
+
+
+def _archive(options: argparse.Namespace) -> None:
+    archive_old_versions(Warehouse(build_session(), options.data, options.warehouse), options.day)
+
+
+def _export(options: argparse.Namespace) -> None:
+    export_documents(Warehouse(build_session(), options.data, options.warehouse), options.folder)
+
+
 def _stream(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.data, options.warehouse)
     job = {"rules": _rules(options), "clock": None if options.now else datetime.now}
@@ -104,8 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables; only read")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[data])
-    job.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored = argparse.ArgumentParser(add_help=False, parents=[data])
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[stored])
     rules = job.add_argument_group("rules", "These change results; see skyledger.rules.Rules.")
     rules.add_argument("--now", type=datetime.fromisoformat)
     rules.add_argument(
@@ -138,6 +157,18 @@ def _parser() -> argparse.ArgumentParser:
     retract.add_argument("day", type=date.fromisoformat, help="the capture date")
     retract.set_defaults(command=_retract)
 
+    audit = commands.add_parser("audit", parents=[stored], help="account for every landing file")
+    audit.add_argument("--landing-root", required=True, help="folder of the feeds' own folders")
+    audit.set_defaults(command=_audit)
+
+    archive = commands.add_parser("archive", parents=[stored], help="move old versions out")
+    archive.add_argument("day", type=date.fromisoformat, help="the first forecast date to spare")
+    archive.set_defaults(command=_archive)
+
+    export = commands.add_parser("export", parents=[stored], help="write the marts as JSON")
+    export.add_argument("folder", help="folder of the exports")
+    export.set_defaults(command=_export)
+
     stream = commands.add_parser("stream", parents=[job], help="follow a landing folder")
     stream.add_argument("--landing", required=True, help="folder in which csv files arrive")
     stream.add_argument("--every", type=pd.Timedelta, help="look again after, say, '5 minutes'")

@@ -1,5 +1,7 @@
 """The fact history: loading it, keeping it in order, and checking what it holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import upkeep
@@ -39,6 +41,19 @@ def compact_history(
     return upkeep.compact_history(Warehouse(spark, data_dir, warehouse_dir))
 
 
+def archive_old_versions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    before: date = date(2024, 3, 2),
+) -> DataFrame:
+    """Archive the superseded versions of past dates, and return where each fact is stored now."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    upkeep.archive_old_versions(warehouse, before)
+    archived = upkeep.archived_versions(warehouse).read().selectExpr("*", "'archive' AS stored_in")
+    return archived.union(warehouse.facts.read().selectExpr("*", "'facts'"))
+
+
 def merge_duplicate_provinces(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

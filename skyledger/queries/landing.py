@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import feeds, inventory
+from skyledger.jobs import districts, feeds, inventory
 from skyledger.jobs.pipeline import advance
 from skyledger.jobs.run import Run
 from skyledger.plans import lineage, lines
@@ -55,6 +55,15 @@ def trace_landing_lines(
     return trace.read()
 
 
+def blend_district_forecasts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep each district's latest forecast, and return their blend per province and hour."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    districts.blend_districts(warehouse, warehouse.input("landing_files"), RULES)
+    return districts.blended_hours(warehouse).read()
+
+
 def crawl_due_feeds(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs import publish, upkeep
 from skyledger.jobs.pipeline import FROM_STAGING, PUBLISHING, advance
 from skyledger.jobs.run import Run
-from skyledger.plans import marts, reports
+from skyledger.plans import documents, marts, reports
 from skyledger.queries.defaults import RULES, after_stages
 from skyledger.schemas import DAY_KEY, HOUR_KEY, HOURLY_MART
 from skyledger.session import scratch_folder
@@ -113,6 +113,15 @@ def mart_change_feed(
     )
 
 
+def export_forecast_documents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Export both marts as a JSON document per province and day, and return what those hold."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    export = publish.export_documents(warehouse, folder or f"{warehouse.root}/documents")
+    return documents.document_entries(export.read())
+
+
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day of the daily mart agrees with its hours in the hourly mart."""
     return reports.reconcile(*read_inputs(spark, data_dir, "hourly_mart", "daily_mart"))
