@@ -3,29 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import let
-
-# Common given names, by script and gender. Names that are also ordinary words are left out.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma "
-        "Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía "
-        "Maria María Marie Mary Monika Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula"
-    ),
-    ("Latin", "male"): (
-        "Ahmed Andrew Antonio Bob Carlos Charles Daniel David François George Hans Henry Jacques "
-        "James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed "
-        "Nicolas Oliver Pablo Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang"
-    ),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Ιωάννα Μαρία Σοφία",
-    ("Greek", "male"): "Γεώργιος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
-# Small words that can stand inside a name.
-PARTICLES = "bin da de del della der di du la van von".split()
+from skyledger.llm.names import NAME_WORD, RUN
+
 # The words that end an English street name.
 STREET_KINDS = "Avenue Boulevard Drive Lane Road Street Terrace Ave Blvd Rd St".split()
 # The ten digits of ASCII, Arabic, Persian, Devanagari and full-width writing.
@@ -78,65 +57,41 @@ PATTERNS = {
 NUMBERS = ("card", "ssn", "phone")
 NAMES = ("given_name", "surname")
 
-_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
-_NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}+"
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_BETWEEN = rf"(?:(?:\p{{Lu}}\.|{'|'.join(PARTICLES)}) ){{0,3}}"
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_BETWEEN}\p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}+{_BETWEEN}|(?=(?:{'|'.join(_GIVEN)}) ))"
-    rf"({_NAME_WORD}(?:(?:-| {_BETWEEN})(?!{_TITLE}){_NAME_WORD}){{0,5}})"
-)
 # Most words are short, all letters and followed by a space or the end of a clause. Unless they
 # begin a name, no pattern need be tried on them.
 _NOT_PLAIN = r"(?!\p{LC}{1,19}+[.,]?\s)"
 _FORMS = rf"(?=[{_WORD}(+_/-]){_NOT_PLAIN}(?:{'|'.join(PATTERNS.values())})"
+_FORM = f"{_START}{_FORMS}{_END}"
+_FORM_OR_WORD = f"{_START}(?:({_FORMS}){_END}|{NAME_WORD})"
 
 
-def has_mention(text: Column) -> Column:
-    """Whether the text holds any personal data. Null holds none."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_FORMS}|{_PERSON}){_END}"), F.lit(False))
-
+def may_have_mention(text: Column) -> Column:
+    """Whether the text has a known form or a run of words that could be a name. Null has not."""
+    return F.coalesce(text.rlike(f"{_START}(?:{_FORMS}{_END}|{RUN})"), F.lit(False))
 
-def name_words(text: Column) -> Column:
-    """The words of the names that the text introduces, and then the same words in capitals.
 
-    A name is introduced by a title or a known given name, and has up to six capitalised words.
-    Initials and particles between them are passed over.
-    """
-    names = F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 1)
-    words = F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(_NAME_WORD), 0))
-    return let(words, lambda own: F.concat(own, F.transform(own, lambda word: F.upper(word))))
-
-
-def mention_pattern(names: Column) -> Column:
-    """The pattern for the mentions in one text, given its `name_words`.
+def candidates(text: Column, forms_only: bool = False) -> Column:
+    """The text's known forms and, if it could introduce a name, all its capitalised words.
 
-    Once a text has introduced a name, each of its words is a mention wherever it stands, in
-    capitals too.
+    With `forms_only`, empty strings stand in the places of those words.
     """
-    opening = rf"{_START}(?:{_FORMS}|(?=\p{{Lu}})(?:"
-    return F.concat(F.lit(opening), F.array_join(names, "|"), F.lit(f")){_END}"))
+    with_words = F.regexp_extract_all(text, F.lit(_FORM_OR_WORD), int(forms_only))
+    return F.when(_has_run(text), with_words).otherwise(F.regexp_extract_all(text, F.lit(_FORM), 0))
 
 
-def introduced_as(mention: Column, names: Column) -> Column:
-    """A mention as its text's `name_words` first spell it, or null if it is no name."""
-    place = F.nullifzero(F.array_position(names, mention)) - 1
-    return F.get(names, F.try_mod(place, F.size(names) / 2).cast("int"))
+def gaps(text: Column) -> Column:
+    """What stands before, between and after the `candidates`."""
+    return F.when(_has_run(text), F.split(text, _FORM_OR_WORD)).otherwise(F.split(text, _FORM))
 
 
-def kind_of(mention: Column, introduced: Column) -> Column:
-    """The kind of a mention: a key of `PATTERNS`, or one of `NAMES`."""
-    is_name = introduced.isNotNull()
-    is_given = F.lower(mention).isin([name.lower() for name in _GIVEN])
-    kind = F.when(is_name, F.when(is_given, "given_name").otherwise("surname"))
-    for name, pattern in PATTERNS.items():
-        kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
+def kind_of(form: Column) -> Column:
+    """The key of `PATTERNS` for a known form."""
+    kinds = (F.when(form.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in PATTERNS.items())
     # Only a secret needs the text before it to be recognised.
-    return kind.otherwise("secret")
+    return F.coalesce(*kinds, F.lit("secret"))
 
 
-def identity_of(mention: Column, kind: Column, introduced: Column) -> Column:
+def identity_of(mention: Column, kind: Column) -> Column:
     """What all mentions of one entity share, whatever their case, grouping or kind of digits."""
     digits = F.regexp_replace(F.translate(mention, DIGITS, DIGITS[:10] * 5), r"\D", "")
     return (
@@ -145,6 +100,9 @@ def identity_of(mention: Column, kind: Column, introduced: Column) -> Column:
         .when(kind.isin(*NUMBERS), digits)
         .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
         .when(kind == "secret", mention)
-        .when(kind == "surname", F.lower(introduced))
         .otherwise(F.lower(mention))
     )
+
+
+def _has_run(text: Column) -> Column:
+    return text.rlike(_START + RUN)

@@ -1,16 +1,21 @@
 """Draws keyed replacements for entities, and writes them in the manner of each mention."""
 
 import hashlib
+import json
 import string
+from collections import defaultdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import interleave, let
-from skyledger.llm.entities import DIGITS, GIVEN_NAMES, KEY_PREFIX, NAMES, NUMBERS
+from skyledger.llm.entities import DIGITS, KEY_PREFIX, NAMES, NUMBERS
+from skyledger.llm.name_tables import NameTables
 
-# After this many collisions a form has too few free values, and further draws grow longer.
+# After this many collisions a form has too few free values to go on drawing from it.
 SAME_FORM_DRAWS = 12
+# After this many, a name table counts as used up, and names are made up instead.
+_TABLE_DRAWS = 3
 
 # A character is replaced by one of the first of these sets that holds it. Vowels and consonants
 # are kept apart, so that surrogates of words can be pronounced.
@@ -23,35 +28,109 @@ _LETTER_SETS = (
     "αεηιουω",
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
+    "王李张刘陈杨黄赵吴周徐孙马朱胡林郭何高罗伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平",
 )
 _KEY_SETS = (string.ascii_lowercase, string.ascii_uppercase)
 _HEX_SETS = ("abcdef", "ABCDEF")
 # Consonants and vowels for the other letters of a script, and for making a surrogate longer.
-_SCRIPT_LETTERS = {"Latin": "ta", "Cyrillic": "та", "Greek": "τα"}
+_SCRIPT_LETTERS = {"Latin": "ta", "Cyrillic": "та", "Greek": "τα", "Han": "王"}
 # Slavic and Greek surname endings, which show the bearer's gender.
 _GENDERED_ENDING = "(?<=..)([оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|[ηή]ς?|[αά]ς?|sk[ia]|ov[aá]?)$"
 
 
-def draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """An entity's surrogate in the form of its identity. Each `attempt` gives another.
-
-    Given names go through a keyed cycle of the names of their script and gender, so they never
-    collide. Everything else keeps its length, script and punctuation. Cards keep their network and
-    pass the Luhn check, IBANs keep their country and pass theirs, IP addresses stay valid, emails
-    keep their top-level domain, phone numbers their first digit, and a road stays a road.
-    """
-    secret = hashlib.sha256(key.encode()).hexdigest()
-    extra = F.greatest(attempt - SAME_FORM_DRAWS + 1, F.lit(0))
-
-    def by_kind(seed: Column) -> Column:
-        redrawn = _redraw(kind, identity, extra, seed)
+class Drawer:
+    """Keyed expressions over the columns `kind`, `identity`, `gender`, `renamed` and `attempt`."""
+
+    def __init__(self, key: str, tables: NameTables):
+        self._secret, self._tables = hashlib.sha256(key.encode()).hexdigest(), tables
+        self._kind, self._identity = F.col("kind"), F.col("identity")
+
+    def draw(self) -> Column:
+        """An entity's surrogate in the form of its identity. Each attempt gives another.
+
+        Names come from the tables, a given name from those of its script and gender and a surname
+        from those of its length. Everything else keeps its length, script and punctuation. Cards
+        keep their network and pass the Luhn check, IBANs keep their country and pass theirs, IP
+        addresses stay valid, emails keep their top-level domain, phone numbers their first digit,
+        and a road stays a road. Only a form that has no second value at all ever grows longer.
+        """
+        kind, identity, attempt = self._kind, self._identity, F.col("attempt")
+        extra = F.greatest(attempt - SAME_FORM_DRAWS, F.lit(0))
+
+        def by_kind(seed: Column) -> Column:
+            listed = let(self._pool(), lambda pool: F.get(pool, _random(seed, -1, F.size(pool))))
+            # A made-up given name ends like a listed one, so that it still shows the gender.
+            model = F.coalesce(F.when(kind == "given_name", listed), identity)
+            redrawn = let(model, lambda own: _redraw(kind, own, extra, seed))
+            return (
+                F.when((attempt < _TABLE_DRAWS) & listed.isNotNull(), listed)
+                .when(kind == "ipv4", _address(identity, seed))
+                .otherwise(let(redrawn, lambda value: _made_valid(kind, value)))
+            )
+
+        seed = F.sha2(F.concat_ws("\n", kind, identity, attempt, F.lit(self._secret)), 256)
+        return let(let(seed, by_kind), self._with_new_names)
+
+    def exchanged_name(self) -> Column:
+        """For a listed given name, the next of its script and gender in a keyed cycle."""
+        successors = {}
+        for pool in self._tables.given.values():
+            cycle = sorted({name.lower() for name in pool} - successors.keys(), key=self._digest)
+            successors |= zip(cycle, cycle[1:] + cycle[:1]) if len(cycle) > 1 else ()
+        successor = F.try_element_at(_constant(successors, "string"), self._identity)
+        return F.when(self._kind == "given_name", successor)
+
+    def form(self) -> Column:
+        """What the identities of a kind share if any could be drawn for any other."""
+        kind, identity, seed = self._kind, self._identity, F.lit("")
         return (
-            F.when(kind == "given_name", F.try_element_at(_name_cycle(secret), identity))
-            .when(kind == "ipv4", _address(identity, extra, seed))
-            .otherwise(let(redrawn, lambda value: _made_valid(kind, value)))
+            F.when(kind == "given_name", self._group())
+            .when(kind == "ipv4", _address(identity, seed))
+            .otherwise(_redraw(kind, identity, F.lit(0), seed))
         )
 
-    return let(F.sha2(F.concat_ws("\n", kind, identity, attempt, F.lit(secret)), 256), by_kind)
+    def lot(self) -> Column:
+        """An identity's place in a keyed order."""
+        return F.sha2(F.concat_ws("\n", self._identity, F.lit(self._secret)), 256)
+
+    def _digest(self, name: str) -> bytes:
+        return hashlib.sha256(f"{name}\n{self._secret}".encode()).digest()
+
+    def _group(self) -> Column:
+        """The name of the table that an entity draws from, if any."""
+        kind, identity = self._kind, self._identity
+        scripts = sorted({*_SCRIPT_LETTERS, *(script for script, _ in self._tables.given)})
+        script = F.coalesce(*(F.when(identity.rlike(rf"\p{{Is{own}}}"), own) for own in scripts))
+        is_plain_surname = (kind == "surname") & identity.rlike("^[a-z]+$")
+        return F.when(kind == "given_name", F.concat(script, "gender")).when(
+            is_plain_surname & ~identity.rlike(_GENDERED_ENDING), F.length(identity).cast("string")
+        )
+
+    def _pool(self) -> Column:
+        pools = defaultdict(list)
+        for group, names in self._tables.given.items():
+            pools["".join(group)] += map(str.lower, names)
+        for name in self._tables.surnames:
+            pools[str(len(name))].append(name.lower())
+        filled = {group: names for group, names in pools.items() if names}
+        return F.try_element_at(_constant(filled, "array<string>"), self._group())
+
+    def _with_new_names(self, drawn: Column) -> Column:
+        """An email whose mailbox has the surrogates of the names in the real one."""
+
+        def piece(old: Column, new: Column) -> Column:
+            name = F.try_element_at("renamed", old)
+            return F.coalesce(F.translate(name, "áàâäçéèêíóöúü", "aaaaceeeioouu"), new)
+
+        old, new = (pieces(F.substring_index(email, "@", 1)) for email in (self._identity, drawn))
+        mailbox = F.array_join(F.zip_with(old, new, piece), "")
+        renamed = F.concat_ws("@", mailbox, F.substring_index(drawn, "@", -1))
+        return F.when(F.col("renamed").isNull(), drawn).otherwise(renamed)
+
+
+def pieces(text: Column) -> Column:
+    """The text cut wherever letters meet other characters."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
 
 
 def dress(kind: Column, mention: Column, surrogate: Column) -> Column:
@@ -65,13 +144,16 @@ def dress(kind: Column, mention: Column, surrogate: Column) -> Column:
     def in_case_of(new: Column, old: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    cased = F.zip_with(_characters(surrogate), _characters(mention), in_case_of)
+    def cased(new: Column, old: Column) -> Column:
+        return F.array_join(F.zip_with(_characters(new), _characters(old), in_case_of), "")
+
     return (
         F.when(kind.isin(*NUMBERS), interleave(F.split(mention, r"\p{Nd}"), _characters(digits)))
         .when(kind == "iban", interleave(F.split(mention, r"\w"), _characters(surrogate)))
         .when(kind == "secret", surrogate)
         .when(mention == F.upper(mention), F.upper(surrogate))
-        .otherwise(F.array_join(cased, ""))
+        .when(kind.isin(*NAMES), F.initcap(surrogate))
+        .otherwise(F.array_join(F.zip_with(pieces(surrogate), pieces(mention), cased), ""))
     )
 
 
@@ -79,19 +161,12 @@ def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
-def _random(seed: Column, place: Column, choices: Column | int) -> Column:
-    return F.pmod(F.xxhash64(seed, place), choices).cast("int")
+def _random(seed: Column, place: Column | int, choices: Column | int) -> Column:
+    return F.pmod(F.xxhash64(seed, F.lit(place)), choices).cast("int")
 
 
-def _name_cycle(secret: str) -> Column:
-    """A map from each given name to the next of its script and gender, in a keyed order."""
-    names, successors = [], []
-    for pool in GIVEN_NAMES.values():
-        cycle = pool.lower().split()
-        cycle.sort(key=lambda name: hashlib.sha256(f"{name}\n{secret}".encode()).digest())
-        names += cycle
-        successors += cycle[1:] + cycle[:1]
-    return F.str_to_map(F.lit(",".join(map(":".join, zip(names, successors)))))
+def _constant(entries: dict, value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
 
 
 def _redraw(kind: Column, identity: Column, extra: Column, seed: Column) -> Column:
@@ -144,13 +219,12 @@ def _script_letters(text: Column) -> Column:
     return F.coalesce(*found, F.lit(_SCRIPT_LETTERS["Latin"]))
 
 
-def _address(identity: Column, extra: Column, seed: Column) -> Column:
-    """Four octets of as many digits as before; when those run out, of any size, and then more."""
+def _address(identity: Column, seed: Column) -> Column:
+    """Four octets of as many digits as before."""
 
     def octet(old: Column, place: Column) -> Column:
         return (
-            F.when(extra > 0, _random(seed, place, 256 * F.greatest(extra - 63, F.lit(1))))
-            .when(F.length(old) == 1, 1 + _random(seed, place, 9))
+            F.when(F.length(old) == 1, 1 + _random(seed, place, 9))
             .when(F.length(old) == 2, 10 + _random(seed, place, 90))
             .otherwise(100 + _random(seed, place, 155))
         )

@@ -1,13 +1,14 @@
 """All people, addresses, numbers and credentials here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.entities import GIVEN_NAMES
+from skyledger.llm.name_tables import GIVEN_NAMES, SURNAMES, NameTables
 from skyledger.llm.pii import assign_surrogates, replace_personal_data
 from skyledger.llm.queries import pseudonymised_texts
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, stored_rows, table
@@ -16,7 +17,7 @@ KEY = "made-up key"
 MENTIONS = {
     "Ann.Lee+x@Mail.example.com": "email",
     "ann.lee+x@mail.example.com": "email",
-    "иван@пример.рф": "email",
+    "почта@пример.рф": "email",
     "192.0.2.17": "ipv4",
     "2001:db8::8a2e:370:7334": "ipv6",
     "4111 1111 1111 1111": "card",
@@ -37,6 +38,11 @@ STORIES = [
     'token = "0123456789abcdef0123", and PASSWORD: madeup4test',
     "Mrs. Zelda Fenwisk, John F. Harbolt, Hans van der Molk, Laura Ortemo Vasko-Lind. Molk left.",
     "Ring 202-555-0143x12 about db://reader:made!Up4Test@localhost/notes.",
+    "Kevin Brown met Rachel Green and Nguyễn Văn An. An hour went by.",
+    "Mr. SMITH and Dr. DeLuca, Mr. 王伟",
+    "Mrs. Rachel Green and Mr. Kevin Brown",
+    "John Smith <John.Smith7@acme.example>",
+    "Sra. Ixa Lupe Teresa Ortemo de Vasko Quirel Zandu Obregal Tezu came.",
 ]
 CLEAN = [
     *ODD_TEXTS,
@@ -44,6 +50,10 @@ CLEAN = [
     "The Quillon Bridge, std::vector, 999.1.1.1, a@b, password: required, +5 degrees, Dr.",
     "Rows 17 250 300 1200, or 250 300 1200 45, at 1920x1080 on http://host:8080/a@b",
     "All 12 Roadside Streets and 3 long roads lead to Nowhere Lane.",
+    "Mulholland Dr. The road is long. The end.",
+    "George Washington University is old. The University has an Apache License.",
+    "Please Click Here, or click for the weekly news. Content-Type is Ha Ha Ha.\nWeekly Roundup\n",
+    "Aa " * 50_000,
     "x" * 200_000 + " " + "a." * 50_000 + " " + "1 " * 50_000,
 ]
 LONG = prose(1, 100_000) + " 192.0.2.17" * 3_000
@@ -105,10 +115,11 @@ def test_surrogates_are_valid_and_follow_the_entity_through_its_spellings(result
     assert ipaddress.IPv6Address(new["2001:db8::8a2e:370:7334"])
 
 
-def test_names_keep_gender_script_and_who_is_who(results):
-    def pool(script, gender):
-        return GIVEN_NAMES[script, gender].split()
+def pool(script, gender):
+    return GIVEN_NAMES[script, gender].split()
+
 
+def test_names_keep_gender_script_and_who_is_who(results):
     her, family, him, *later = written(results[STORIES[0]])
     assert later == [family, family.upper(), her]
     assert "Maria" != her in pool("Latin", "female") and "John" != him in pool("Latin", "male")
@@ -130,6 +141,44 @@ def test_every_word_of_a_longer_name_is_replaced(results):
     assert not re.search("Zelda|Fenwisk|Harbolt|Molk|Ortemo|Vasko|Lind\\b", row["text"])
 
 
+def test_names_from_no_list_become_listed_ones_of_their_gender(results):
+    kevin, brown, rachel, green, *vietnamese = written(results[STORIES[5]])
+    assert kevin in pool("Latin", "male") and rachel in pool("Latin", "female")
+    assert brown != green and {brown, green} < set(SURNAMES.split())
+    assert len(vietnamese) == 3 and results[STORIES[5]]["text"].endswith(". An hour went by.")
+    assert written(results[STORIES[7]]) == [rachel, green, kevin, brown]
+
+    smith, de_luca, wang = written(results[STORIES[6]])
+    assert smith.isupper() and de_luca in SURNAMES.split() and re.fullmatch("[一-鿿]{2}", wang)
+    john, family, email = written(results[STORIES[8]])
+    assert family.upper() == smith != "SMITH" and wang != "王伟"
+    assert re.fullmatch(rf"{re.sub('[^ -~]', '[a-z]', john)}\.{family}\d@\w{{4}}\.example", email)
+    assert len(set(written(results[STORIES[9]])) - set(STORIES[9].split())) == 9
+
+
+def test_nine_in_ten_planted_names_are_found_and_no_other_word_changes(spark):
+    draw, syllables = random.Random(3), "ka ri mo sel dor lu zan fe ol bri".split()
+    frames = ["{} wrote it.", "We met {} there.", "Ask Mr. {}.", "By {}", "Then {}, again.", "({})"]
+    frames = [*frames * 3, "{}"]
+
+    def word():
+        return "".join(draw.choices(syllables, k=draw.randint(3, 4))).title()
+
+    planted = [(f"{word()} {word()}", f"{prose(n, 80)}\n{draw.choice(frames)}") for n in range(400)]
+    docs = documents(spark, [frame.format(name) for name, frame in planted])
+    found = 0
+    for row, (name, frame) in zip(by_id(replace_personal_data(docs, KEY)), planted, strict=True):
+        assert row["text"] == frame.format(" ".join(written(row)) or name)
+        found += len(written(row)) == 2
+    assert found >= 360
+
+
+def test_names_come_from_the_callers_tables(spark):
+    tables = NameTables({("Latin", "female"): ["Xena", "Yrsa"]}, ["Zorn"])
+    docs = documents(spark, ["Xena Quil"])
+    assert replace_personal_data(docs, KEY, tables=tables).first().text == "Yrsa Zorn"
+
+
 def test_assigned_secrets_are_replaced_without_their_labels(results):
     new = results[STORIES[2]]["text"]
     assert re.fullmatch(r'token = "\d{10}[a-f]{6}\d{4}", and PASSWORD: [a-z]{6}\d[a-z]{4}', new)
@@ -160,14 +209,15 @@ def test_clean_texts_are_left_alone_and_long_ones_are_read_to_the_end(results):
     assert written(results[LONG]) == written(results["192.0.2.17"])[:1] * 3_000
 
 
-def test_a_crowded_form_still_gives_distinct_and_unreal_surrogates(spark):
-    addresses = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
+def test_a_full_form_exchanges_its_values_and_so_keeps_its_format(spark):
+    addresses = [".".join(octets) for octets in product("123456789", repeat=4)]
     surnames = [first + second for first in "aeiou" for second in "aeiou"]
     found = [("ipv4", value) for value in addresses] + [("surname", value) for value in surnames]
     assigned = assign_surrogates(table(spark, found * 2, "kind string, identity string"), KEY)
     rows = assigned.collect()
     assert sorted((row.kind, row.identity) for row in rows) == sorted(found)
-    assert len({row.surrogate for row in rows} - {*addresses, *surnames}) == len(found)
+    assert sorted((row.kind, row.surrogate) for row in rows) == sorted(found)
+    assert all(row.surrogate != row.identity for row in rows)
 
 
 def test_the_key_decides_and_rows_need_no_id(spark, results):
