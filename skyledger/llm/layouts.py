@@ -4,8 +4,8 @@ Datasets nest the same things under different names. A record's layout is told b
 the hash of the nested field paths that it has, and a declarative mapping for that layout then says
 where its turns are. Only built-in functions are used, and converting records shuffles nothing.
 
-Records are JSON texts, such as the lines of a JSONL file. `to_json(struct("*"))` makes them from a
-table with nested columns.
+Records are JSON texts, such as the lines of a JSONL file, or typed values: structs, such as
+`struct("*")` of a table with nested columns, and variants.
 """
 
 import hashlib
@@ -21,6 +21,7 @@ from skyledger.operators.joins import broadcast_if_small, lookup, same
 from skyledger.operators.ordered import scan_groups
 
 _TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
+_LONGEST_JSON_STRING = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -108,13 +109,16 @@ LAYOUTS: Mapping[str, Layout] = {
 def canonical_turns(
     records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, record_column: str = "record"
 ) -> DataFrame:
-    """Add the `fingerprint`, `layout` and `turns` of each JSON record.
+    """Add the `fingerprint`, `layout` and `turns` of each record.
 
     The fingerprint covers the paths that some layout reads, so metadata does not matter, nor does
     the order of fields. A null text or role within a turn becomes empty. A record that is null, is
     no JSON object that Spark can parse, or fits no layout exactly has a null layout and null turns;
     `layout_census` shows what those look like. Existing columns of these names are replaced;
-    others, and repeated rows, are kept.
+    others, and repeated rows, are kept. An empty table gives an empty one.
+
+    Spark parses no JSON string of over 20 million characters, and holds no record of over 128 MB.
+    Rather than lose such a record, the job fails. Typed records have only the second limit.
     """
     names = _names_by_fingerprint(layouts)
     read = sorted({path for layout in layouts.values() for path in _paths(layout)})
@@ -126,7 +130,7 @@ def canonical_turns(
         for name, layout in layouts.items()
     )
     return (
-        records.withColumn(parsed, F.try_parse_json(column(record_column)))
+        records.withColumn(parsed, _as_variant(records, record_column))
         .withColumn("fingerprint", F.sha2(F.array_join(F.array_sort(paths), "\n"), 256))
         .withColumn("layout", F.try_element_at(_literal_map(names), F.col("fingerprint")))
         .withColumn("turns", F.coalesce(*mapped))
@@ -141,7 +145,7 @@ def layout_census(
     depth: int = 3,
 ) -> DataFrame:
     """Count the records by all their `paths` and their `layout`, to see which need a mapping."""
-    paths = field_paths(F.try_parse_json(column(record_column)), depth)
+    paths = field_paths(_as_variant(records, record_column), depth)
     converted = canonical_turns(records.select(column(record_column)), layouts, record_column)
     return converted.withColumn("paths", F.array_sort(paths)).groupBy("paths", "layout").count()
 
@@ -199,6 +203,16 @@ def gather_turns(rows: DataFrame, id_column: str = "conv_id", part_turns: int =
     )
 
 
+def _as_variant(records: DataFrame, record_column: str) -> Column:
+    record = column(record_column)
+    ((_, kind),) = records.select(record).dtypes
+    if kind != "string":
+        return record if kind == "variant" else F.to_variant_object(record)
+    refusal = F.raise_error("a JSON record is too long to parse; pass it as a struct")
+    too_long = F.when(F.length(record) > _LONGEST_JSON_STRING, refusal)
+    return F.coalesce(F.try_parse_json(record), too_long)
+
+
 def _paths(layout: Layout) -> dict[str, bool]:
     return {path: needed for part in layout for path, needed in part.paths().items()}
 

@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import json
 import math
 import random
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.chat import HEADERS, INSTRUCT, Template, format_chats, masked_text, parse_chat
+from skyledger.llm.chat_digests import formatting_digests
 from skyledger.llm.layouts import Each, Turn, canonical_turns, gather_turns, layout_census
 from tests.llm.support import ODD_TEXTS, by_id, plan_of, table
 
@@ -150,3 +152,17 @@ def test_hostile_and_very_long_conversations_are_read_back_exactly(spark, templa
 def test_a_template_whose_strings_could_form_by_chance_is_refused():
     with pytest.raises(ValueError, match="escaped"):
         Template("<<SYS>>", {}, ("[a]", "[b]", "[c]"))
+
+
+def test_a_typed_record_can_hold_a_text_that_is_too_long_for_json(spark):
+    record = F.expr("struct('</s>' AS prompt, repeat('x', int(21000000 + id)) AS completion)")
+    parts = spark.range(1).selectExpr("id", "id AS conv_id", "0 AS part", "true AS is_whole")
+    (row,) = formatting_digests(parts.withColumn("record", record)).collect()
+    answer = b"x" * 21_000_000
+    assert (row.n_turns, row.loss_chars, row.layout) == (2, len(answer), "prompt")
+    assert row.turns_sha256 == hashlib.sha256(b"user\n</s>\nassistant\n%s\n" % answer).hexdigest()
+    assert row.loss_sha256 == hashlib.sha256(answer).hexdigest()
+    with pytest.raises(Exception, match="too long to parse"):
+        canonical_turns(parts.withColumn("record", F.to_json(record))).select("layout").collect()
+    with pytest.raises(Exception, match="no layout fits conversation 0"):
+        formatting_digests(parts.withColumn("record", F.struct("id"))).collect()
