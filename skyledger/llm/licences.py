@@ -52,8 +52,17 @@ _YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
 # A sentence of a licence can begin a line with "copyright" or "(c)", so a sign or year must follow.
 _COPYRIGHT_LINE = rf"(?:copyright[ \t:]*+(?:{_SIGN}|{_YEAR})|\(c\) *+(?:copyright|{_YEAR})|©)"
 # At the start of a paragraph, where no wrapping can have put the word, a name is enough.
-_UNDATED_LINE = r"copyright ++(?!(?:holder|owner|notice|law|and|in|is)s?\b)(?![^\n]{121})"
+_UNDATED_LINE = r"copyright ++(?!(?:holder|owner|notice|law|and|in|is)s?\b)"
 _RESERVED = "all rights reserved"
+# Within a line, only a year tells a copyright statement from a sentence about copyright.
+_DATED_WITHIN_A_LINE = rf" (?=copyright[ \t:]*+(?:{_SIGN} *+)?\d{{4}}\b)"
+# The words with which licences and notices begin, and the abbreviations in their holders' names.
+_OPENINGS = (
+    "permission (?:is|to)|redistribution and|(?:licen[cs]ed|released|distributed) under|spdx-"
+    "|this (?:software|program|work|file|library|source|project)"
+)
+_ABBREVIATIONS = r"\p{L}|al|co|corp|dr|inc|jr|ltd|prof|pty|st"
+_SENTENCE_END = rf"(?<!\b(?:{_ABBREVIATIONS}))\. ++(?!and )\p{{L}}++ \p{{L}}"
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 # How a BSD licence begins, and the words before and after each blank for its holder's name.
 _BSD_OPENING = "redistribution and use in source and binary forms"
@@ -77,7 +86,8 @@ def scan_licences(
 
     A null text has a null digest. It matches nothing, and neither does a text whose canonical form
     is empty. A text known under several licences states them all. Rows that are equal in id and
-    text give one row; null is an id like any other. Other columns are ignored.
+    text give one row; null is an id like any other. Other columns are ignored, an empty table gives
+    an empty one, and a text of any length is read whole.
     """
     spark = docs.sparkSession
     if known is None:
@@ -138,9 +148,15 @@ def _canonical_passages(text: Column) -> Column:
 
 
 def _plain_lines(text: Column) -> Column:
-    """Each line as lower-case words. Of a copyright line, only a reservation of rights is left."""
-    lower = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
-    holder = rf"[^\n]*?(?={_RESERVED}|\n|\z)"
+    """Each line as lower-case words, without copyright statements.
+
+    A statement ends with its line or sentence, or where rights are reserved or a licence begins.
+    """
+    lower = F.lower(text)
+    for old, new in {"&": " and ", "\r\n": "\n", "\r": "\n"}.items():
+        lower = F.replace(lower, F.lit(old), F.lit(new))
+    lower = let(lower, _statements_apart)
+    holder = rf"[^\n]*?(?=\n|\z|\b(?:{_RESERVED}|{_OPENINGS})|{_SENTENCE_END})"
     on_any_line = rf"{_MARGIN}(?:{_COPYRIGHT_LINE}{holder}|{_LIST_MARK})"
     on_a_first_line = rf"(?:(?<=\A\n)|{_MARGIN}(\n)){_MARGIN}{_UNDATED_LINE}{holder}"
     ignored = rf"\n(?:{on_any_line}|{on_a_first_line})"
@@ -150,6 +166,12 @@ def _plain_lines(text: Column) -> Column:
     return F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
 
 
+def _statements_apart(lower: Column) -> Column:
+    """Start a line before a copyright statement, and after a reservation of rights."""
+    breaks = rf"{_DATED_WITHIN_A_LINE}|({_RESERVED})\. ++(?=\p{{L}})"
+    return F.when(lower.contains("right"), F.regexp_replace(lower, breaks, "$1\n")).otherwise(lower)
+
+
 def _joined(lines: Column) -> Column:
     """Lines as one text. Beside other lines, a reservation of rights is a copyright line."""
     words = F.array_join(F.filter(lines, lambda line: ~line.isin("", _RESERVED)), " ")
@@ -158,7 +180,9 @@ def _joined(lines: Column) -> Column:
 
 
 def _without_holder(form: Column) -> Column:
-    blanks = (f"(?<={before}) .{{1,100}}?(?= {after})" for before, after in _BSD_BLANKS.items())
+    blanks = (
+        f"(?<={before}) (?:(?!{before}).)+?(?= {after})" for before, after in _BSD_BLANKS.items()
+    )
     emptied = F.regexp_replace(form, "|".join(blanks), "")
     return F.when(form.contains(_BSD_OPENING), emptied).otherwise(form)
 
