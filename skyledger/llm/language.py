@@ -103,8 +103,8 @@ def fit_language_model(
     """Count words and n-grams in the whole texts of at most `max_rows` labelled documents.
 
     The languages share those rows equally, and a language with fewer gives all it has. Rows that
-    share an id and a label are drawn together. Rows with a null label are left out; without any
-    other, no language is learnt.
+    share an id and a label count as one, with the smallest of their texts. Rows with a null label
+    are left out; without any other, no language is learnt.
 
     A feature that a language never showed counts as if it had `unseen_frequency` there. Rarer ones
     would count no more, so the model has at most `1 / unseen_frequency` entries per language and
@@ -155,7 +155,8 @@ def identify_language(
     The score is the language's probability among those learnt, times the share of words of which
     the model knows anything. A text that is null or has no letter is `und` with score 0, as is
     every text if no language was learnt. Ties go to the first language in alphabetical order.
-    Existing columns of these two names are replaced; others, and repeated rows, are kept.
+    Existing columns of these two names are replaced; others, and repeated rows, are kept. An empty
+    table gives an empty one. A text is read whole, with some tens of bytes of memory a character.
     """
     verdict = unused_name(docs, "verdict")
     return (
@@ -183,7 +184,7 @@ def _verdict(model: LanguageModel, text_column: str) -> Column:
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """The rows that come first when the languages take turns, without shuffling any text.
+    """The rows that come first when the languages take turns. No other text is shuffled.
 
     A row's hash, scaled to the size of its language, is about its place in that language.
     """
@@ -193,7 +194,8 @@ def _balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     first = draws.join(sizes, "language").select(place.alias("place")).orderBy("place")
     last_place = first.limit(max_rows).agg(F.max("place")).first()[0]
     chosen = labelled.join(sizes, "language").where(place <= F.lit(last_place))
-    return chosen.select("language", "text")
+    once = chosen.groupBy("language", "draw").agg(F.min("text").alias("text"))
+    return once.select("language", "text")
 
 
 def _count_features(

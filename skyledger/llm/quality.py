@@ -59,9 +59,9 @@ def fit_quality_model(
     count once. With no usable label, the model scores everything 0.5.
     """
     marked = labels.select(column(id_column).alias("id"), column(label_column).alias("label"))
-    usable = marked.where("id IS NOT NULL AND label IN (0, 1)").distinct()
-    chosen = usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    usable = marked.where("label IN (0, 1)").join(texts.select("id"), "id", "semi").distinct()
+    chosen = usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
     measure = text_function(_feature_lists, "array<double>")
     examples = (
         texts.join(F.broadcast(chosen), "id")
@@ -81,7 +81,8 @@ def score_quality(
     """Add `score`, the probability of label 1, and `predicted`: 1 from `threshold` on, else 0.
 
     Every row is scored by its text alone, without a shuffle, so equal texts tie. A null text
-    scores as an empty one. Existing columns of these two names are replaced; others are kept.
+    scores as an empty one. Existing columns of these two names are replaced; others are kept. An
+    empty table gives an empty one. A text is read whole, with about 40 bytes of memory a character.
     """
     score = text_function(lambda texts: pa.array(model.probability(text_features(texts))), "double")
     scored = docs.withColumn("score", score(column(text_column)))

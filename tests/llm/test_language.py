@@ -101,3 +101,10 @@ def test_with_nothing_to_learn_from_every_text_is_undetermined(spark, rows):
     model = fit_language_model(table(spark, rows, LABELLED))
     (row,) = by_id(identify_language(documents(spark, ["some words"]), model))
     assert (row["lang_pred"], row["score"]) == ("und", 0)
+
+
+def test_the_bound_holds_for_repeated_and_null_ids(spark):
+    rows = [([7, None][n % 2], f"same {prose(n, 20)}", "aa") for n in range(500)]
+    smallest = [min(rows[start::2], key=lambda row: row[1]) for start in (0, 1)]
+    many, two = (fit_language_model(table(spark, own, LABELLED)) for own in (rows, smallest))
+    assert many.worth.tolist() == two.worth.tolist()

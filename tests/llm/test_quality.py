@@ -100,6 +100,13 @@ def test_odd_labels_repeats_and_partitioning_do_not_change_the_model(spark, taug
     assert term_strengths(again) == term_strengths(model)
 
 
+def test_labels_without_documents_do_not_crowd_out_the_others(spark, taught, model):
+    docs, labels = taught
+    orphans = spark.range(1_000, 200_000).selectExpr("id AS doc_id", "1 AS quality")
+    again = fit_quality_model(docs, labels.union(orphans), max_rows=80)
+    assert term_strengths(again) == term_strengths(model)
+
+
 def test_the_sample_keeps_to_its_bound(taught):
     assert abs(fit_quality_model(*taught, max_rows=1).intercept) == pytest.approx(np.log(2))
 
