@@ -23,8 +23,8 @@ from pyspark.sql.types import IntegralType
 
 from skyledger.llm.batches import expand
 from skyledger.llm.columns import column
-from skyledger.operators.joins import broadcast_if_small, lookup
-from skyledger.operators.ordered import number_sorted
+from skyledger.operators.joins import broadcast_if_small, lookup, same
+from skyledger.operators.ordered import assign_row_ids, number_sorted
 from skyledger.session import materialize
 
 # Bounds are loosened by this share of |q| |v|, far more than rounding can move a product.
@@ -56,7 +56,8 @@ def top_k_inner_products(
 
     A row takes no part if its id or vector is null, or if a component is null or not finite. A
     shorter vector counts as padded with zeros, so an empty one scores 0. Of rows that share an
-    id, the one with the smallest vector counts. Other columns are ignored.
+    id, the one with the smallest vector counts. Other columns are ignored, and an empty side gives
+    no rows.
 
     A task holds about `shard_values` components of vectors and `block_values` of queries.
     """
@@ -91,19 +92,14 @@ def top_k_inner_products(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return best_of(block, shard, block["floor"].to_numpy()).found()
 
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(asked * width / block_values), cores // max(len(top_norms), 1), 1)
     aimed = materialize(
         asking.select("key", "vector")
         .mapInArrow(aim, f"key bigint, vector array<{kind}>, floor double, reach bigint")
         .where("reach > 0")
     )
-    visits = aimed.withColumn("block", F.pmod(F.hash("key"), F.lit(blocks))).withColumn(
-        "shard", F.expr("explode(sequence(0, reach - 1))")
-    )
-    visited = sharded.where(F.col("shard") < (aimed.agg(F.max("reach")).first()[0] or 0))
-    each_block = f"explode(sequence(0, {blocks - 1})) AS block"
-    copies = visited.selectExpr("key", "vector", "shard", each_block)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(asked * width / block_values), cores // max(len(top_norms), 1), 1)
+    visits, copies = _meetings(aimed, sharded, max(math.ceil(asked / blocks), 1))
     found = (
         visits.groupBy("shard", "block")
         .cogroup(copies.groupBy("shard", "block"))
@@ -126,6 +122,22 @@ def quantize(rows: DataFrame, scale: int, vector_column: str = "embedding") -> D
     return rows.withColumn(vector_column, whole)
 
 
+def _meetings(aimed: DataFrame, sharded: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the vectors, each repeated for every `shard` and `block` that must meet.
+
+    Blocks take the queries by descending `reach`, so a shard is wanted by just the first few, and a
+    query that reaches far draws the distant shards to its own block only.
+    """
+    ranked = assign_row_ids(aimed.selectExpr("*", "-reach AS place"), ["place", "key"], 0).rows
+    visits = ranked.selectExpr(
+        "*", f"id div {block_rows} AS block", "explode(sequence(0, reach - 1)) AS shard"
+    )
+    leaders = visits.where(f"id % {block_rows} = 0")
+    wanted = broadcast_if_small(leaders.groupBy("shard").agg(F.max("block").alias("last")))
+    copies = lookup(sharded, wanted, same("shard"), "inner")
+    return visits, copies.selectExpr("key", "vector", "shard", "explode(sequence(0, last)) block")
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> DataFrame:
     vector = column(vector_column).cast(f"array<{kind}>").alias("vector")
     return (

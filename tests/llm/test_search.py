@@ -98,6 +98,24 @@ def test_a_query_that_ties_with_every_vector_verifies_few_of_them(monkeypatch, q
     assert sum(verified) < 500
 
 
+def test_one_far_reaching_query_draws_the_shards_to_its_own_block_only(spark, monkeypatch):
+    rows = [(n, [2_000 // (n + 1), 0]) for n in range(2_000)]
+    vectors = table(spark, rows, "vec_id bigint, embedding array<int>")
+    meetings, shuffled = search._meetings, []
+
+    def counted(*arguments):
+        visits, copies = meetings(*arguments)
+        shuffled.append(copies.count())
+        return visits, copies
+
+    monkeypatch.setattr(search, "_meetings", counted)
+    for queries in (rows[:99], [*rows[:99], (-1, [0, 0])]):
+        asking = table(spark, queries, "vec_id bigint, embedding array<int>")
+        found = search.top_k_inner_products(asking, vectors, 3, shard_values=40, block_values=20)
+        assert sorted(map(tuple, found.collect())) == brute_force(queries, rows, 3)
+    assert shuffled[0] == 10 * 20 and shuffled[0] < shuffled[1] < 3 * shuffled[0]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [-1.0, 1.0, 9.0])]
