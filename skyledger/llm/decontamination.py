@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import lists, offsets, structs, text_function
+from skyledger.llm.batches import lists, offsets, runs, structs, text_function
 from skyledger.llm.columns import column, unused_name
 from skyledger.llm.suffixes import maximal_matches, suffix_array
 from skyledger.operators.joins import broadcast_if_small
@@ -42,22 +42,25 @@ def find_contamination(
     A match is a verbatim passage of at least `window` words, or a shorter item in full. Returns
     the id and:
 
-    - `matches`: every match at its full length, as `doc_word`, `length`, `item_id` and
-      `item_word`, with words counted from 0; `longest_match` is the greatest length, or 0;
+    - `matches`: for each item its longest match, the first of equally long ones, as `doc_word`,
+      `length`, `item_id` and `item_word` with words counted from 0, and the `count` of all its
+      matches; `longest_match` is the greatest length, or 0;
     - `n_words`, and `n_hit`: how many of them lie inside a match;
     - `item_ids`: the items matched, as sorted strings;
     - `contaminated`: whether some words, and at least `min_percent` of all, are hit.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is
     not listed in `item_ids`, and items that share an id are listed once. Rows that are equal in id
-    and text give one row; null is an id like any other. Other columns are ignored.
+    and text give one row; null is an id like any other. Other columns are ignored, and empty tables
+    match nothing. A text of any length is read whole, and however repetitive it is, memory goes by
+    its words and its items and not by their product.
 
     Tasks get the benchmark in blocks of `block_bytes`, and the documents are read once per block.
     """
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     found = (
-        "n_words bigint, matches array<struct<"
-        "doc_word: bigint, length: bigint, item_id: string, item_word: bigint>>"
+        "n_words bigint, hit array<struct<doc_word: bigint, length: bigint>>, matches array<struct<"
+        "doc_word: bigint, length: bigint, item_id: string, item_word: bigint, count: bigint>>"
     )
     searches = (
         text_function(block.search, found, max(shard_bytes, block.size))(F.col("text"))
@@ -65,13 +68,16 @@ def find_contamination(
     )
     identity = F.xxhash64("text").alias("text_hash")
     passes = (texts.select("id", identity, search.alias("found")) for search in searches)
-    matches = F.sort_array(F.flatten(F.collect_set("found.matches")))
+    of_all_blocks = (
+        F.sort_array(F.flatten(F.collect_set(f"found.{name}"))).alias(name)
+        for name in ("hit", "matches")
+    )
     merged = (
         reduce(DataFrame.unionByName, passes)
         .groupBy("id", "text_hash")
-        .agg(F.max("found.n_words").alias("n_words"), matches.alias("matches"))
+        .agg(F.max("found.n_words").alias("n_words"), *of_all_blocks)
     )
-    return merged.withColumn("n_hit", _words_covered(F.col("matches"))).select(
+    return merged.withColumn("n_hit", _words_covered(F.col("hit"))).select(
         F.col("id").alias(id_column),
         "n_words",
         "n_hit",
@@ -104,14 +110,14 @@ def leaked_items(report: DataFrame, id_column: str = "doc_id") -> DataFrame:
     longest = F.min(F.struct(-F.col("length"), "id", "doc_word", "item_word", "length"))
     return (
         matches.groupBy("item_id")
-        .agg(F.count("*").alias("n_matches"), longest.alias("best"))
+        .agg(F.sum("count").alias("n_matches"), longest.alias("best"))
         .select("item_id", "n_matches", "best.length", "best.item_word", "best.id", "best.doc_word")
         .withColumnRenamed("id", id_column)
     )
 
 
 def _words_covered(matches: Column) -> Column:
-    """The number of words in the union of matches that are sorted by their first word."""
+    """The number of words in the union of stretches that are sorted by their first word."""
 
     def cover(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far["end"], match["doc_word"] + match["length"])
@@ -149,21 +155,35 @@ class _Block:
         self._needed = np.repeat(np.minimum(counts, window), counts + 1)
 
     def search(self, texts: pa.Array) -> pa.StructArray:
-        """The `n_words` and `matches` of each text of one shard."""
+        """The `n_words`, the stretches `hit` and the longest `matches` of each text of a shard."""
         words, counts = _split(texts)
         numbers, starts = self._numbered(words, counts), offsets(counts + 1)
-        found = maximal_matches(numbers, suffix_array(numbers), self._words, self._needed)
-        in_test, in_training, length = np.stack(found)[:, np.lexsort((found.test, found.training))]
-        text = np.searchsorted(starts, in_training, "right") - 1
-        item = np.searchsorted(self._starts, in_test, "right") - 1
+        reach, longest = np.zeros(len(numbers), np.int64), [np.zeros((6, 0), np.int64)]
+        for found in maximal_matches(numbers, suffix_array(numbers), self._words, self._needed):
+            np.maximum.at(reach, found.training, found.training + found.length)
+            text = np.searchsorted(starts, found.training, "right") - 1
+            item = np.searchsorted(self._starts, found.test, "right") - 1
+            rows = [text, item, -found.length, found.training, found.test, np.ones_like(text)]
+            longest.append(_first_of_each_pair(np.stack(rows)))
+            if len(longest) > 16:
+                longest = [_first_of_each_pair(np.hstack(longest))]
+
+        text, item, shortness, in_training, in_test, count = _first_of_each_pair(np.hstack(longest))
         matches = structs(
             doc_word=in_training - starts[text],
-            length=length,
+            length=-shortness,
             item_id=self._ids.take(item),
             item_word=in_test - self._starts[item],
+            count=count,
+        )
+        first, end = runs(np.maximum.accumulate(reach) > np.arange(len(reach)))
+        owner = np.searchsorted(starts, first, "right") - 1
+        hit = structs(doc_word=first - starts[owner], length=end - first)
+        return structs(
+            n_words=counts,
+            hit=lists(np.bincount(owner, minlength=len(texts)), hit),
+            matches=lists(np.bincount(text, minlength=len(texts)), matches),
         )
-        per_text = np.bincount(text, minlength=len(texts))
-        return structs(n_words=counts, matches=lists(per_text, matches))
 
     def _numbered(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """Each word's number from 1, or 0 if no item uses it, with a 0 after each text."""
@@ -171,6 +191,13 @@ class _Block:
         return np.insert(numbers, np.cumsum(counts), 0)
 
 
+def _first_of_each_pair(matches: np.ndarray) -> np.ndarray:
+    """Of the columns that agree in the first two rows, the smallest, with the last row summed."""
+    matches = matches[:, np.lexsort(matches[-2::-1])]
+    firsts = np.flatnonzero(np.diff(matches[:2], prepend=-1).any(axis=0))
+    return np.vstack([matches[:-1, firsts], np.add.reduceat(matches[-1], firsts)])
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and how many each text has.
 

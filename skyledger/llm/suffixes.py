@@ -4,11 +4,14 @@ Words are positive numbers. A 0 ends a text, and stands for every word that no t
 match can pass either, so suffixes need to be in order only up to their first 0.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import expand
+from skyledger.llm.batches import expand, slices
+
+_MATCHES_AT_ONCE = 1 << 18
 
 
 class Matches(NamedTuple):
@@ -44,13 +47,13 @@ def suffix_array(words: np.ndarray) -> np.ndarray:
 
 def maximal_matches(
     words: np.ndarray, order: np.ndarray, test: np.ndarray, needed: np.ndarray
-) -> Matches:
+) -> Iterator[Matches]:
     """Every match that cannot be extended either way and is as long as its test suffix `needed`.
 
     All test suffixes are searched together. Each step narrows their ranges of the suffix array by
     one more word, and the training suffixes that drop out of a range have matched to that depth.
+    Repetitive texts have very many matches, so these come a bounded number at a time.
     """
-    found = [Matches(*np.zeros((3, 0), np.int64))]
     active = np.flatnonzero(test)
     first_words = words[order]
     low, high = (np.searchsorted(first_words, test[active], side) for side in ("left", "right"))
@@ -61,21 +64,22 @@ def maximal_matches(
         new_low = _first_not_below(words[depth:], order, low, high, wanted)
         new_high = _first_not_below(words[depth:], order, new_low, high, wanted + (wanted > 0))
 
-        enough = depth >= needed[active]
-        for start, stop in ((low, new_low), (new_high, high)) if enough.any() else ():
-            owners, places = expand(start[enough], (stop - start)[enough])
-            in_test, in_training = active[enough][owners], order[places]
-            before = test[in_test - 1]
-            begins = (before == 0) | (before != words[in_training - 1])
-            if count := begins.sum():
-                found.append(Matches(in_test[begins], in_training[begins], np.full(count, depth)))
+        enough = np.flatnonzero(depth >= needed[active])
+        for start, stop in ((low, new_low), (new_high, high)) if len(enough) else ():
+            ended = enough[stop[enough] > start[enough]]
+            for some in (ended[part] for part in slices((stop - start)[ended], _MATCHES_AT_ONCE)):
+                owners, places = expand(start[some], stop[some] - start[some])
+                in_test, in_training = active[some][owners], order[places]
+                before = test[in_test - 1]
+                begins = (before == 0) | (before != words[in_training - 1])
+                if count := begins.sum():
+                    yield Matches(in_test[begins], in_training[begins], np.full(count, depth))
 
         # A suffix that occurs only as the tail of the one before it has no match of its own.
         left = new_high - new_low
         alive = left > 0
         alive[1:] &= (np.diff(active) > 1) | (left[:-1] != (high - low)[1:])
         low, high, depth = new_low, new_high, depth + 1
-    return Matches(*map(np.concatenate, zip(*found)))
 
 
 def _stable_order(values: np.ndarray) -> np.ndarray:
