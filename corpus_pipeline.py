@@ -7,6 +7,7 @@ what a stage does with odd rows is what its operator documents.
 
 import argparse
 import uuid
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,19 @@ from skyledger.session import build_session, materialize_as_table, require_share
 from skyledger.sources.files import Folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the labelled languages."""
-    return language.keep_identified(docs, language.fit_language_model(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or score under 0.3 in every language of a model.
+
+    By default the model learns from the documents' own `lang`. If that teaches no language, there
+    is nothing to judge by, so with a warning every text that has a letter stays.
+    """
+    model = model or language.fit_language_model(docs)
+    if not model.languages:
+        warnings.warn("no document has a language label, so none is rejected for one", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model, min_score=0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
