@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and the settings that its ready-made jobs use."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,5 +48,8 @@ def is_held_out() -> Column:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Set your own before you release a corpus."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    """The session's key for surrogates, or else a public one, with a warning."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    warnings.warn(f"surrogates use a public key; set {SURROGATE_KEY_SETTING}", stacklevel=2)
+    return _TRIAL_KEY

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.llm.corpus import PIECE_MODEL, SURROGATE_KEY_SETTING
+from skyledger.llm.corpus import PIECE_MODEL, SURROGATE_KEY_SETTING, surrogate_key
 from skyledger.llm.pieces import decode_pieces
 from skyledger.llm.vocabularies import tokenizer_file
 from skyledger.session import materialize_as_table
@@ -74,3 +74,15 @@ def test_the_command_needs_a_key_and_resumes_after_a_failed_write(
 def test_an_empty_corpus_runs_through(spark, corpus_dir):
     table(spark, [], DOCUMENTS).write.parquet(f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).count() == 0
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    rows = [(n, text, None, None, 0) for n, text in enumerate([prose(1, 50), "漢字", "123", None])]
+    with pytest.warns(UserWarning, match="no document has a language label"):
+        kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, DOCUMENTS), "")
+    assert sorted(kept.collect()) == rows[:2]
+
+
+def test_the_public_key_comes_with_a_warning(spark):
+    with pytest.warns(UserWarning, match="public key"):
+        surrogate_key(spark)
