@@ -93,15 +93,11 @@ def add_descriptions(table: Table, staged: DataFrame) -> None:
 
 
 def append_facts(
-    history: History,
-    cleaned: DataFrame,
-    number_by: Sequence[str] = ("id",),
-    rank_by: Sequence[str] = ("id",),
-    **notes,
+    history: History, cleaned: DataFrame, number_by: Sequence[str] = ("id",), **notes
 ) -> None:
     """Append a batch and expire what it supersedes, in one update that also stores `notes`.
 
-    New ids follow `number_by`, and a slot's current version is its last in `rank_by`. The first
+    New ids follow `number_by`, and a slot's current version is that of its highest id. The first
     load checks the whole history, whose expiry may be overdue; later ones read and rewrite only
     the current rows on the forecast dates of their batch. Those are read twice: their keys, to find
     the slots in which something expires, and then their rows, to be written.
@@ -114,7 +110,7 @@ def append_facts(
     def scan_keys() -> tuple[Counter, set[str] | None, DataFrame, int]:
         added = history.sizes_of(cleaned)
         partitions = None if noted_id is None else set(added)
-        slots = materialize(facts.slot_summary(read(history, partitions), rank_by))
+        slots = materialize(facts.slot_summary(read(history, partitions)))
         return added, partitions, slots, dimensions.max_id(slots) if noted_id is None else noted_id
 
     # The batch is numbered from 1 and shifted later, so that its sort need not wait for the scan.
@@ -122,7 +118,7 @@ def append_facts(
         history.spark, scan_keys, lambda: facts.new_versions(cleaned, 0, number_by)
     )
     fresh = conform(new.rows.withColumn("id", F.col("id") + last_id), history.schema)
-    merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh, rank_by)))
+    merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh)))
     contested, sizes = together(
         history.spark,
         lambda: broadcast_if_small(facts.contested_slots(merged)),

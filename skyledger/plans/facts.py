@@ -26,22 +26,18 @@ def new_versions(cleaned: DataFrame, last_id: int, order: Sequence[str] = ("id",
     return assign_row_ids(cleaned.withColumn("is_expired", F.lit(False)), order, last_id + 1)
 
 
-def expire_superseded(facts: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+def expire_superseded(facts: DataFrame) -> DataFrame:
     """Expire all but the last version of each slot; `newly_expired` marks the flags that change."""
-    return expire_losers(facts, contested_slots(slot_summary(facts, order)))
+    return expire_losers(facts, contested_slots(slot_summary(facts)))
 
 
-def slot_summary(facts: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
-    """Per slot: its `rows`, highest `id`, lowest and highest unexpired id, and its `winner`.
+def slot_summary(facts: DataFrame) -> DataFrame:
+    """Per slot: its `rows`, its highest `id`, and its lowest unexpired id as `first_current`.
 
-    The winner is the id that comes last in `order`. As an aggregation, this shrinks a slot with
-    very many versions before the shuffle.
+    As an aggregation, this shrinks a slot with very many versions before the shuffle.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    current = (f"if(is_expired, NULL, id) AS {end}_current" for end in ("first", "last"))
-    return merge_slots(
-        facts.selectExpr(*SLOT, "1L AS rows", "id", "id AS winner", f"{rank} AS rank", *current)
-    )
+    current = "if(is_expired, NULL, id) AS first_current"
+    return merge_slots(facts.selectExpr(*SLOT, "1L AS rows", "id", current))
 
 
 def merge_slots(summaries: DataFrame) -> DataFrame:
@@ -49,17 +45,13 @@ def merge_slots(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy(*SLOT).agg(
         F.expr("sum(rows) AS rows"),
         F.expr("max(id) AS id"),
-        F.expr("max_by(winner, rank) AS winner"),
-        F.expr("max(rank) AS rank"),
         F.expr("min(first_current) AS first_current"),
-        F.expr("max(last_current) AS last_current"),
     )
 
 
 def contested_slots(slots: DataFrame) -> DataFrame:
-    """The slots of a `slot_summary` in which a version other than the `winner` is unexpired."""
-    has_loser = "first_current <> winner OR last_current <> winner"
-    return slots.where(HAS_SLOT).where(has_loser).select(*SLOT, "winner")
+    """The slots of a `slot_summary` with an unexpired version below the highest id, `winner`."""
+    return slots.where(f"{HAS_SLOT} AND first_current < id").selectExpr(*SLOT, "id AS winner")
 
 
 def expire_losers(facts: DataFrame, contested: DataFrame) -> DataFrame:

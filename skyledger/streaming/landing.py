@@ -3,18 +3,17 @@
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.jobs.conform import append_facts
 from skyledger.operators.keyed import last_per_key
-from skyledger.plans import cleaning, dimensions, lines, marts
+from skyledger.plans import cleaning, dimensions, facts, lines, marts
 from skyledger.rules import Rules
-from skyledger.schemas import DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES
+from skyledger.schemas import CLEANED, DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES, SLOT
 from skyledger.session import materialize, together
-from skyledger.sources.history import History
 from skyledger.sources.inputs import Dimensions
 from skyledger.sources.tables import Table
 from skyledger.sources.upserts import UpsertTable
@@ -46,9 +45,40 @@ def keep_staged_lines(files: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     return for_each_arrival(files, warehouse, "staged_lines", apply)
 
 
-def live_facts(warehouse: Warehouse) -> History:
+class LiveFacts(NamedTuple):
+    """A fact history to which a batch writes nothing but its own `versions` and `winners`.
+
+    A version expires when a later arrival takes its place among the winners of the slots.
+    """
+
+    versions: Table
+    winners: UpsertTable
+
+    def read(self) -> DataFrame:
+        """Every version with its `is_expired`."""
+        current = self.winners.read().selectExpr("id", "false AS is_expired")
+        flagged = self.versions.read().join(current, "id", "left").fillna(True, "is_expired")
+        return flagged.select(*FACTS, *_ARRIVAL)
+
+    def append(self, cleaned: DataFrame, batch: int) -> None:
+        """Number a batch on from the last one, in order of arrival. A replay keeps its ids."""
+        name, order = f"batch-{batch}", list(_ARRIVAL)
+        if self.versions.note("batch", -1) < batch:
+            last_id = self.versions.note("last_id", 0)
+            new = facts.new_versions(cleaned, last_id, order)
+            self.versions.append(new.rows, name, batch=batch, last_id=last_id + new.count)
+        rivals = self.versions.read([name]).select(*SLOT, "id", *order)
+        self.winners.upsert(last_per_key(rivals, SLOT, order), batch)
+
+
+def live_facts(warehouse: Warehouse) -> LiveFacts:
     """The fact history of the streamed files."""
-    return warehouse.streamed_history("live_forecast_records", FACTS | _ARRIVAL)
+    keys = ("date_forecast", "province_id", "time_forecast")
+    winner = {name: FACTS[name] for name in (*keys, "id")} | _ARRIVAL
+    return LiveFacts(
+        warehouse.table("live_versions", CLEANED | _ARRIVAL),
+        warehouse.upsert_table("live_winners", winner, keys, order=list(_ARRIVAL)),
+    )
 
 
 def live_hourly_mart(warehouse: Warehouse) -> UpsertTable:
@@ -98,7 +128,7 @@ def keep_marts(
         )
         together(
             warehouse.spark,
-            lambda: _load(history, cleaned, batch),
+            lambda: history.append(cleaned, batch),
             lambda: _publish(warehouse, cleaned, dims, rules, batch),
         )
 
@@ -120,11 +150,6 @@ def _grow_descriptions(warehouse: Warehouse, staging: DataFrame) -> None:
         warehouse.descriptions.replace(grown.rows)
 
 
-def _load(history: History, cleaned: DataFrame, batch: int) -> None:
-    if history.note("batch", -1) < batch:
-        append_facts(history, cleaned, list(_ARRIVAL), list(_ARRIVAL), batch=batch)
-
-
 def _publish(
     warehouse: Warehouse, cleaned: DataFrame, dims: Dimensions, rules: Rules, batch: int
 ) -> None:

@@ -7,8 +7,8 @@ from skyledger.sources.deliveries import write_landing
 from tests.support.tables import frame
 
 
-def line(temperature=20, hour=10, day=4) -> str:
-    forecast = f"{hour:02d}:00;{day:02d}-03-2024;{temperature};30;Hail;NE;12;70;3;20;40;0"
+def line(temperature=20, hour=10, sky="Hail") -> str:
+    forecast = f"{hour:02d}:00;04-03-2024;{temperature};30;{sky};NE;12;70;3;20;40;0"
     return f"Town, Doi Gio;08:00:00;04-03-2024;{forecast}\n"
 
 

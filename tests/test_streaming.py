@@ -26,8 +26,10 @@ from skyledger.sources.landing import stream_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
+from skyledger.streaming.arrivals import follow_folder
 from skyledger.streaming.batches import batch_time, catch_up
 from tests.support import pages as plain
+from tests.support.folders import drop, line
 from tests.support.tables import Database, arrow, as_dicts, assert_same_rows, frame, input_rows
 from tests.support.work import measured
 
@@ -235,6 +237,22 @@ def test_what_a_batch_writes_does_not_grow_with_the_state(
     assert 0 < large[1] < 1.2 * small[1] < whole_state / 100
 
 
+def test_a_streamed_line_writes_as_few_rows_into_full_marts_as_into_empty_ones(
+    spark, awkward_dir, root, tmp_path
+):
+    warehouse, inbox = Warehouse(spark, awkward_dir, root), tmp_path / "inbox"
+
+    def take(name, hours):
+        drop(inbox, {f"{name}{hour}.csv": line(hour=hour, sky="Sunny") for hour in hours})
+        with measured(spark) as work:
+            follow_folder(warehouse, str(inbox), landing.keep_marts, rules=RULES)
+        return work.rows_written
+
+    # A version, its slot's winner, its hour and its day.
+    assert (take("a", [1]), take("b", range(100)), take("c", [1])) == (4, 301, 4)
+    assert landing.live_facts(warehouse).read().where("is_expired").count() == 2
+
+
 def test_compaction_keeps_each_last_row_and_forgets_withdrawn_keys(spark, root, monkeypatch):
     monkeypatch.setattr("skyledger.sources.upserts._BATCHES_BEFORE_COMPACTION", 2)
     schema = {"key": "int", "value": "string"}
