@@ -77,8 +77,7 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
     current = marts.denormalize(facts.current_rows(versions), dims, rules.english_fallback)
     hours = marts.publishable(current).join(touched, list(DAY_KEY), "semi")
     days = materialize(marts.summarise_days(hours))
-    dates = mart.partitions_of(days) if mart.version() else None
-    mart.merge(lambda rows: marts.upsert_daily(rows, mart.aligned(days)), dates)
+    mart.merge(lambda rows: marts.upsert_daily(rows, mart.aligned(days)), mart.partitions_of(days))
 
 
 def export_documents(warehouse: Warehouse, folder: str) -> JsonExport:

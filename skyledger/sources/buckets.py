@@ -19,6 +19,7 @@ from skyledger.sources.files import Folder
 from skyledger.sources.tables import PART, Table
 
 _MOST_BUCKETS = 4096
+_OUTGROWN_AT = 4
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Buckets:
     def for_cluster(cls, spark: SparkSession, keys: Sequence[str], cores_each: int) -> "Buckets":
         """A bucket for every so many cores. An upsert runs one task per bucket."""
         count = spark.sparkContext.defaultParallelism // cores_each
-        return cls(keys, min(max(count, 1), _MOST_BUCKETS))
+        return cls(keys, min(max(count, 2), _MOST_BUCKETS))
 
     def clause(self) -> str:
         """The buckets as `CREATE TABLE` declares them."""
@@ -52,23 +53,29 @@ class Buckets:
 
 @dataclass(frozen=True)
 class BucketedTable(Table):
-    """A partitioned table that is bucketed too. It keeps the `buckets` of its first write."""
+    """A partitioned table that is bucketed too.
+
+    It keeps the number of buckets that it was written with until `buckets` asks for four times as
+    many. The next `merge` then rewrites it whole, so a table begun on a small cluster does not
+    confine a large one to a few tasks.
+    """
 
     buckets: Buckets | None = None
 
     def aligned(self, source: DataFrame) -> DataFrame:
         """`source` laid out for a join on the keys in `merge`."""
-        return self._stored_buckets().align(source) if self.note("buckets") else source
+        return self._stored_buckets().align(source) if self._keeps_buckets() else source
 
     def merge(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None, **notes
     ) -> None:
         """Pass the rows of some or all partitions through `change`, bucket by bucket.
 
-        If that only joins them to `aligned` rows, each stays in the task that read it.
+        If that only joins them to `aligned` rows, each stays in the task that read it. It must
+        leave the rows of other partitions as they are, since it gets all when buckets are made.
         """
-        if not self.note("buckets"):
-            self.replace(change(self.read(partitions)), partitions, **notes)
+        if not self._keeps_buckets():
+            super().replace(change(self.read()), buckets=self.buckets.count, **notes)
             return
         with self._scan(partitions) as held:
             replace(self, shuffles=False).replace(change(held), partitions, **notes)
@@ -76,9 +83,9 @@ class BucketedTable(Table):
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, /, **notes
     ) -> None:
-        if partitions is None or not self.version():
-            notes["buckets"] = self._stored_buckets().count
-        super().replace(rows, partitions, **notes)
+        buckets = self._stored_buckets()
+        notes["buckets"] = buckets.count
+        Table.replace(replace(self, buckets=buckets), rows, partitions, **notes)
 
     @contextmanager
     def _scan(self, partitions: Collection[str] | None) -> Iterator[DataFrame]:
@@ -97,6 +104,9 @@ class BucketedTable(Table):
                 self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
             yield self.spark.table(table).drop(PART)
 
+    def _keeps_buckets(self) -> bool:
+        return self.buckets.count < _OUTGROWN_AT * self.note("buckets", 0)
+
     def _stored_buckets(self) -> Buckets:
         return replace(self.buckets, count=self.note("buckets", self.buckets.count))
 
@@ -104,12 +114,11 @@ class BucketedTable(Table):
         """One file for each bucket of each partition, and all cores at work on them."""
         if not self.shuffles:
             return rows
-        buckets = self._stored_buckets()
-        bucket = F.pmod(F.hash(*buckets.keys), F.lit(buckets.count))
+        bucket = F.pmod(F.hash(*self.buckets.keys), F.lit(self.buckets.count))
         return rows.repartition(shuffle_tasks(self.spark), PART, bucket)
 
     def _save(self, rows: DataFrame, path: str, split_by: str | None) -> None:
-        self._stored_buckets().write(rows, path, split_by)
+        self.buckets.write(rows, path, split_by)
 
 
 def quoted(text: str) -> str:

@@ -47,11 +47,10 @@ class Ledger:
         others, periods = folders.keys() - {batch}, set()
         if others:
             periods = {period for (period,) in rows.selectExpr(self.period).distinct().collect()}
-        # Entries from before periods were kept could be of any.
-        sharing = [name for name in others if periods & {*notes.get(_periods_note(name), periods)}]
+        sharing = [name for name in others if periods.intersection(notes[_periods_note(name)])]
         if not sharing:
             return self.table.read([]).select(*self.keys).limit(0)
-        wanted = f"period IS NULL OR period IN ({', '.join(map(str, sorted(periods)))})"
+        wanted = f"period IN ({', '.join(map(str, sorted(periods)))})"
         return self.table.read(sharing).where(wanted).select(*self.keys)
 
     def unseen(self, rows: DataFrame, batch: str) -> DataFrame:

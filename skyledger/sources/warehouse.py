@@ -1,7 +1,7 @@
 """A folder of stored tables."""
 
 from collections.abc import Collection, Sequence
-from functools import cached_property, partial
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,6 @@ from skyledger import schemas
 from skyledger.schemas import Schema
 from skyledger.session import scratch_folder
 from skyledger.sources.buckets import BucketedTable, Buckets
-from skyledger.sources.files import Folder
 from skyledger.sources.history import History
 from skyledger.sources.inputs import Dimensions, read_input
 from skyledger.sources.ledger import Ledger, hour_of, period_named
@@ -22,7 +21,6 @@ from skyledger.sources.upserts import UpsertTable
 # after eleven years' worth, which bounds the number of partitions whatever the data holds.
 _DATE_KEYS = 4096
 BY_DATE_KEY = f"pmod(date_forecast, {_DATE_KEYS})"
-_MOST_BUCKETS = 256
 
 _Kind = TypeVar("_Kind", bound=Table)
 
@@ -45,7 +43,7 @@ class Warehouse:
         layout = {"partition": BY_DATE_KEY, "cut_by": "id", "pushdown": _may_be_on_dates}
         self.facts = self._seeded("forecast_records", schemas.FACTS, History, **layout)
         self.hourly_mart = self._mart("hourly_mart", schemas.HOURLY_MART, schemas.HOUR_KEY, 2)
-        self.daily_mart = self._mart("daily_mart", schemas.DAILY_MART, schemas.DAY_KEY, 32)
+        self.daily_mart = self._mart("daily_mart", schemas.DAILY_MART, schemas.DAY_KEY, 16)
 
         self.consumed_files = self.ledger(
             "consumed_files", schemas.CONSUMED_FILES, _period_of_part(), ("config_id", "address")
@@ -87,23 +85,6 @@ class Warehouse:
         """The stored table of that name, for a stream to upsert into."""
         return UpsertTable(self.table(name, {**schema, "batch": "bigint"}), keys, **options)
 
-    def streamed_history(self, name: str, schema: Schema) -> History:
-        """A fact history with a partition per forecast date and hash bucket of provinces.
-
-        A small batch then rewrites the current rows of only its buckets, not of its whole dates.
-        """
-        partition = f"concat({BY_DATE_KEY}, '_', pmod(hash(province_id), {self._buckets}))"
-        return History(self.spark, f"{self.root}/{name}", schema, partition, cut_by="id")
-
-    @cached_property
-    def _buckets(self) -> int:
-        """Chosen by the size of the cluster that first needs it, and then kept for good."""
-        home = Folder(self.spark, self.root)
-        if not home.holds("buckets"):
-            cores = self.spark.sparkContext.defaultParallelism
-            home.publish_text("buckets", str(min(max(cores // 4, 2), _MOST_BUCKETS)))
-        return int(home.read_text("buckets"))
-
     def _seeded(self, name: str, schema: Schema, kind: type[_Kind] = Table, **options) -> _Kind:
         seed = partial(self.input, name)
         return kind(self.spark, f"{self.root}/{name}", schema, seed=seed, **options)

@@ -116,14 +116,14 @@ def test_an_upsert_shuffles_no_row_of_the_mart(
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("skyledger")]
 
 
-def test_a_mart_keeps_its_buckets_on_a_cluster_of_another_size(spark, tmp_path):
+def test_a_mart_keeps_its_buckets_until_the_cluster_has_outgrown_them(spark, tmp_path):
     warehouse = Warehouse(spark, given(tmp_path, versions(1, 24) + versions(3, 24)))
-    for count in (5, 3, 8):
+    for count, kept in ((3, 3), (2, 3), (11, 3), (12, 12), (5, 12)):
         mart = warehouse.hourly_mart
         warehouse.hourly_mart = replace(mart, buckets=replace(mart.buckets, count=count))
         load(warehouse, versions(1, count))
         publish_and_compare(warehouse)
-    assert warehouse.hourly_mart.note("buckets") == 5
+        assert warehouse.hourly_mart.note("buckets") == kept
 
 
 def test_only_changed_dates_are_published_until_another_description_leads(spark, tmp_path):
