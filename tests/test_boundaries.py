@@ -9,6 +9,8 @@ from skyledger.queries.catalog import all_queries
 from tests.support.tables import write_inputs
 
 START = datetime(2024, 3, 1)
+KEYED = {"description_id": 1, "wind_direction_id": 1}
+NAMELESS = dict.fromkeys(["description_dim", "wind_direction_dim"], [(1, None, None)])
 
 
 def at(hours, seconds=0):
@@ -132,3 +134,106 @@ def test_marts_agree_within_a_hundredth_and_never_on_what_is_no_number(ask):
     }
     verdicts = ["agrees", "differs", "differs", "differs", "agrees", "no_hours", "no_day"]
     assert ask("reconcile_marts", "province verdict", **marts) == list(zip("abcdefg", verdicts))
+
+
+def test_a_link_has_recovered_if_its_last_crawl_succeeded(ask):
+    answers = {1: [200, 200], 2: [404, 200], 3: [200, None]}
+    pages = [
+        (10 * link + hour, link, 1, at(hour), status, "<html>")
+        for link, statuses in answers.items()
+        for hour, status in enumerate(statuses)
+    ]
+    tables = {"data_link": [(link, "a", True) for link in range(1, 5)], "fetched_pages": pages * 2}
+    assert ask("link_reliability", "link_id crawls failed_crawls state", **tables) == [
+        (1, 2, 0, "reliable"),
+        (2, 2, 1, "recovered"),
+        (3, 2, 1, "failing"),
+        (4, 0, 0, "untried"),
+    ]
+
+
+def test_only_whole_slots_with_two_versions_are_duplicates(ask):
+    facts = [fact(0), fact(0), fact(1), *[fact(2, is_expired=True), fact(3, province=None)] * 2]
+    columns = "time_forecast versions max_id current_versions"
+    assert ask("duplicate_slots", columns, facts) == [("00:00", 2, 2, 2), ("02:00", 2, 6, 0)]
+
+
+def test_each_null_or_unknown_key_makes_an_orphan_and_a_nameless_member_none(ask):
+    facts = [fact(0, **KEYED), fact(0, province=9, description_id=1)]
+    assert ask("orphan_facts", "id column_name key_value problem", facts, **NAMELESS) == [
+        (2, "province_id", 9, "unknown"),
+        (2, "wind_direction_id", None, "null"),
+    ]
+
+
+def test_dropped_rows_do_not_use_up_the_newest_ones(ask):
+    facts = [*[fact(0, **KEYED)] * 3025, fact(0), fact(0, is_expired=True, **KEYED)]
+    assert ask("newest_snapshot_rows", "id", facts, **NAMELESS) == [(n,) for n in range(2, 3026)]
+
+
+def test_quantiles_are_values_that_occur_and_count_repeats(ask):
+    facts = [fact(0, humidity=value) for value in [-7] * 10 + [50] * 80 + [99] * 10 + [None]]
+    columns = "measure value_count p05 p50 p95"
+    assert ask("approx_measure_quantiles", columns, facts) == [("humidity", 100, -7, 50, 99)]
+
+
+def test_weeks_begin_on_monday_and_cross_months(ask):
+    days = [(date(2024, 2, 29), 10, 0), (date(2024, 3, 3), 20, 1), (date(2024, 3, 4), None, 2)]
+    mart = [
+        {"province": "P", "date_forecast": day, "temperature": degrees, "accumulation": Decimal(mm)}
+        for day, degrees, mm in days
+    ]
+    columns = "level period_start days mean_temperature total_accumulation rain_days"
+    assert ask("period_rollup", columns, hourly_mart=mart) == [
+        ("all", date(2024, 2, 29), 3, 15, 3, 2),
+        ("month", date(2024, 2, 1), 1, 10, 0, 0),
+        ("month", date(2024, 3, 1), 2, 20, 3, 2),
+        ("week", date(2024, 2, 26), 2, 15, 1, 1),
+        ("week", date(2024, 3, 4), 1, None, 2, 1),
+    ]
+
+
+def test_wind_is_moderate_from_12_to_28(ask):
+    winds = [("N", 11), ("N", 12), ("N", 28), ("N", 29), ("n", 0), ("N", -1), (None, 5)]
+    mart = [{"province": "P", "wind_direction": way, "wind_speed": speed} for way, speed in winds]
+    columns = "wind_direction light_hours moderate_hours strong_hours mean_speed share"
+    rose = [("N", 1, 2, 1, 20, 0.8), ("n", 1, 0, 0, 0, 0.2)]
+    assert ask("wind_rose", columns, hourly_mart=mart) == rose
+
+
+def test_a_revision_compares_adjacent_versions_and_skips_nulls(ask):
+    shown = [(20, 1, Decimal(0)), (17, 2, Decimal(1)), (18, 2, Decimal(2)), (None,) * 3]
+    shown.append((40, 1, Decimal(0)))
+    facts = [fact(0, temperature=t, description_id=d, accumulation=mm) for t, d, mm in shown]
+    changes = "mean_temperature_change max_temperature_change description_changes rain_flips"
+    assert ask("forecast_revisions", f"revisions {changes}", facts) == [(4, 2, 3, 1, 1)]
+
+
+def test_errors_are_against_the_last_capture_and_not_the_last_load(ask):
+    facts = [fact(30, at(29), temperature=20), fact(30, at(24, 3599), temperature=27)]
+    facts.append(fact(30, at(24), temperature=19, humidity=50))
+    columns = "measure lead_hours pairs bias mae rmse"
+    assert ask("error_by_lead_time", columns, facts) == [("temperature", 6, 2, 3, 4, 5)]
+
+
+def test_a_certain_chance_of_rain_falls_in_the_last_band(ask):
+    facts = [fact(30, precipitation=chance) for chance in (50, 100, 101)]
+    facts += [fact(31, precipitation=50), fact(31, at(1), accumulation=Decimal(0))]
+    facts.append(fact(30, at(1), accumulation=Decimal("0.01")))
+    columns = "band forecasts mean_chance rain_share brier"
+    bands = [(50, 2, 0.5, 0.5, 0.25), (90, 1, 1, 1, 0)]
+    assert ask("rain_chance_calibration", columns, facts) == bands
+
+
+def test_equally_frequent_conditions_go_by_name(ask):
+    facts = [fact(hour, description_id=key, uv_index=hour) for hour, key in enumerate([1, 2, 9, 9])]
+    names = [(1, "b", "a"), (2, None, "B")]
+    columns = "hours max_uv_index description description_hours"
+    assert ask("daily_conditions", columns, facts, description_dim=names) == [(4, 3, "B", 1)]
+
+
+def test_gaps_of_up_to_a_day_are_bridged_by_a_straight_line(ask):
+    facts = [fact(hour, temperature=t) for hour, t in {0: 0, 5: None, 24: 12, 49: 7}.items()]
+    series = ask("interpolate_hourly_series", "forecast_at temperature is_filled", facts)
+    bridged = [(at(hour), pytest.approx(hour / 2), 0 < hour < 24) for hour in range(25)]
+    assert series == [*bridged, (at(49), 7, False)]
