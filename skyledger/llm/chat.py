@@ -79,7 +79,8 @@ def format_chats(
     string. The texts of all parts, laid end to end, are then exactly the conversation's text.
 
     Null turns give nulls, and no turns give the start string alone. A null role or text is empty.
-    Existing columns of these two names are replaced; others, and repeated rows, are kept.
+    Existing columns of these two names are replaced; others, and repeated rows, are kept. An empty
+    table gives an empty one, and a text of any length is written whole.
     """
 
     def written(turn: Column) -> Column:

@@ -25,7 +25,8 @@ def encode_pieces(
 
     With `verify`, the ids are decoded again, and `round_trip` says whether that gives the text. A
     null text has null ids, 0 tokens and survives the round trip; an empty one has no ids. Existing
-    columns of these names are replaced; others, and repeated rows, are kept.
+    columns of these names are replaced; others, and repeated rows, are kept. An empty table gives
+    an empty one. A text is read whole, with about 45 bytes of memory a character.
     """
     fields = {"ids": "array<int>", "n_tokens": "int"}
     if verify:

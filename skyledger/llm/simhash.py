@@ -56,7 +56,7 @@ def near_duplicate_groups(
 
     Texts without words, null included, form one group. Repeated rows give repeated results. A null
     id joins a group but never names it, so a group of only null ids has a null component id. Other
-    columns are ignored.
+    columns are ignored. An empty table gives an empty one, and a text of any length is read whole.
     """
     fingerprint = simhash(column(text_column), shingle_words).alias("node")
     prints = materialize_as_table(docs.select(column(id_column).alias("id"), fingerprint))

@@ -65,7 +65,8 @@ def count_by_section(
     Adds `n_tokens`, `n_crossing` (tokens that overlap several sections) and `sections`: their
     `start` and `end` in characters from 0, and their `n_tokens`, which add up to the total. Null
     and empty texts have no tokens and no sections. Existing columns of these names are replaced;
-    others, and repeated rows, are kept.
+    others, and repeated rows, are kept. An empty table gives an empty one, and a text of any length
+    is encoded whole by one task.
     """
     counter = _Counter(ranks_path, split_pattern, rule)
     boundary = re.compile(section_end)
