@@ -39,7 +39,7 @@ def rank_collocations(
         "lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words")
     )
     scored = _at_weakest_cut(_not_nested(candidates, nested_percent), frequent)
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    order = [-F.col("score"), -F.col("a"), F.col("phrase")]
     best = top_per_group(scored, "lang", order, per_language).join(counts.totals, "lang")
     return best.selectExpr("lang", "bigint(rank)", "phrase", "a", "l", "r", "words AS n", "score")
 

@@ -68,7 +68,7 @@ def search(
         .applyInArrow(search_segment, "query long, slot long, score long, segment long")
         .join(index.members, ["segment", "slot"])
     )
-    best = top_per_group(hits, "query", [F.desc("score"), F.asc("doc_id")], k)
+    best = top_per_group(hits, "query", [-F.col("score"), F.col("doc_id")], k)
     return best.join(ids, best["query"] == ids["id"]).select("item_id", "rank", "doc_id", "score")
 
 

@@ -5,25 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import shuffle_tasks
+from skyledger.operators.ordered import scan_groups
+from skyledger.session import materialize
 
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-_FAN_IN = 256
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first `limit` rows of each group in `order`, with their `rank` from 1.
+    """The `limit` rows of each group with the smallest values in `order`, and their `rank` from 1.
 
-    Spark applies a small limit in every task before it shuffles. For a larger one, the rows first
-    compete in heats by hash, so that no task sorts a whole group either way.
+    Spark applies a small limit in every task before it shuffles. For a larger one, big groups are
+    cut into ranges that are numbered side by side. So no task sorts a whole big group either way.
     """
-
-    def best(rivals: DataFrame, *heat: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(group, *heat).orderBy(*order))
-        return rivals.withColumn("rank", rank).where(F.col("rank") <= limit)
-
-    spark, lot = rows.sparkSession, F.xxhash64(*rows.columns)
-    heats = shuffle_tasks(spark) if limit > int(spark.conf.get(_EARLY_LIMIT_SETTING)) else 1
-    while heats > 1:
-        rows, heats = best(rows, F.pmod(lot, F.lit(heats))), heats // _FAN_IN
-    return best(rows)
+    if limit <= int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    keys = {f"_order_{place}": value for place, value in enumerate(order)}
+    keyed = materialize(rows.withColumns(keys))
+    ranked = scan_groups(keyed, [group], list(keys), number="rank", small_group_rows=limit)
+    best = ranked.where(F.col("rank") <= limit).drop(*keys)
+    return best.withColumn("rank", F.col("rank").cast("int"))
