@@ -69,7 +69,7 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
     touched, versions = together(
         warehouse.spark,
         lambda: broadcast_if_small(marts.touched_days(batch, dims, rules.english_fallback)),
-        lambda: history.read(history.partitions_of(batch)),
+        lambda: history.read_current(history.partitions_of(batch)),
     )
     if not is_loaded(warehouse):
         new = facts.new_versions(batch, max_id(versions))

@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.sources.files import Folder
 from skyledger.sources.journal import Journal
+from skyledger.sources.ledger import hour_of, period_named
 
 DELIVERIES, MARKS, STAGED = "_deliveries", "_marks", "_staged"
 FILES_PER_SHARD = 1_000
@@ -94,6 +95,16 @@ def shards_in(mark: str) -> Shards:
     return json.loads(mark)["shards"]
 
 
+def period_of_part() -> str:
+    """SQL for the delivery that an `address` names, or else the capture hour in its file name."""
+    delivery = r"nullif(regexp_extract(address, r'#([\w-]+)$'), '')"
+    stamp = r"regexp_extract(address, r'_(\d\d_\d\d_\d\d_\d\d-\d\d-\d{4})')"
+    fields = (f"substr({stamp}, {start}, {size})" for start, size in ((16, 4), (13, 2), (10, 2)))
+    hour = f"concat_ws('-', {', '.join(fields)}) || ' ' || left({stamp}, 2) || ':00'"
+    captured = hour_of(f"try_cast({hour} AS timestamp_ntz)")
+    return f"coalesce(if({delivery} IS NULL, {captured}, NULL), {period_named(delivery)})"
+
+
 def feed_folder(root: str, download_path: str) -> str:
     """A feed's folder. Odd names are escaped, so that it lies under `root` whatever they say."""
 

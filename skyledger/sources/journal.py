@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.files import Folder, last_number, literal_path
 
@@ -44,5 +44,11 @@ class Journal:
         return f"{literal_path(self._path)}/{{{','.join(greater)}}}"
 
 
+def stream_entries(spark: SparkSession, glob: str, per_batch: int) -> DataFrame:
+    """A stream of the texts of the entries that `Journal.glob_after` names, oldest first."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
+    return reader.text(glob, wholetext=True)
+
+
 def _nested(digits: Sequence[str]) -> str:
     return "/".join(tens + ones for tens, ones in zip(digits[::2], digits[1::2]))

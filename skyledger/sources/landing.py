@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import LANDING_FILES, ddl, widen
+from skyledger.schemas import LANDING_FILES, widen
 from skyledger.session import local_rows, materialize
 from skyledger.sources.files import Folder, literal_path
 from skyledger.sources.inbox import (
@@ -25,8 +25,8 @@ from skyledger.sources.inbox import (
     Bookmark,
     Inbox,
     Shards,
-    shards_in,
 )
+from skyledger.sources.journal import stream_entries
 
 FILES_PER_BATCH = 100_000
 # `file_path` is a file's name in the landing `folder`, and `address` where the part lies. A loose
@@ -58,6 +58,12 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_loose(spark, [folder]).unionByName(read_shards(spark, shards))
 
 
+def list_loose(spark: SparkSession, folder: str) -> DataFrame:
+    """The `address` and `modificationTime` of each file that `read_loose` would read."""
+    addresses = [Folder(spark, folder).address()]
+    return _directly_in(_scan(spark, addresses), addresses).select("address", "modificationTime")
+
+
 def read_loose(
     spark: SparkSession,
     folders: Iterable[str],
@@ -73,7 +79,7 @@ def read_loose(
     if not addresses:
         return _nothing(spark)
     scan = _scan(spark, addresses)
-    listed = _csv(_listed(scan).where(F.col("folder").isin(addresses)))
+    listed = _directly_in(scan, addresses)
     chosen = materialize(wanted(listed).select(*listed.columns).distinct())
     oldest = chosen.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
     if oldest is None:
@@ -135,38 +141,14 @@ def stream_landing(
     files_per_batch: int = FILES_PER_BATCH,
     since: Bookmark = Bookmark(),
 ) -> DataFrame:
-    """A stream with one `notice` for each mark after a bookmark, and one for each loose file.
+    """A stream of each `mark` that deliveries leave after a bookmark, with its `folder`.
 
-    `read_noticed` gives a batch's files. Looking for news lists no delivered file, and a delivery
-    counts by its mark, however old its files are. Loose files have no mark, so each look lists them
-    all, and the checkpoint remembers each for good.
+    Looking for news lists no delivered file and no earlier mark, and a delivery counts by its mark,
+    however old its files are. `streaming.arrivals` reads each batch's files, and adds loose ones.
     """
-    inbox = Inbox(spark, folder)
-    inbox.home.create()
-
-    def paths(glob: str, limit: int, **options) -> DataFrame:
-        reader = spark.readStream.options(**_SCAN | options, maxFilesPerTrigger=max(limit, 1))
-        return reader.load(glob, "binaryFile", ddl(_WHOLE_FILES)).selectExpr("path AS notice")
-
-    marks_per_batch = files_per_batch // (FILES_PER_SHARD * SHARDS_PER_MARK)
-    marks = paths(inbox.marks_since(since), marks_per_batch, pathGlobFilter="*")
-    # By default Spark skips a file that is dated a week before the newest one.
-    of_any_age = {"pathGlobFilter": "*.csv", "maxFileAge": "36500d"}
-    loose = paths(literal_path(folder), files_per_batch, **of_any_age)
-    return marks.union(loose.where(_parent(F.col("notice")) == inbox.address))
-
-
-def read_noticed(spark: SparkSession, notices: Iterable[str]) -> DataFrame:
-    """The `PARTS` that some notices stand for. The address of any part is a notice of it."""
-    files, shards = [], {}
-    for notice in notices:
-        if notice.endswith((".csv", ".txt")):
-            files.append(notice)
-        else:
-            folder, _, number = notice.rpartition(f"/{MARKS}/")
-            inbox = Inbox(spark, folder)
-            shards |= inbox.locate(shards_in(inbox.home.read_text(f"{MARKS}/{number}")))
-    return read_files(spark, files).unionByName(read_shards(spark, shards))
+    marks_per_batch = max(files_per_batch // (FILES_PER_SHARD * SHARDS_PER_MARK), 1)
+    marks = stream_entries(spark, Inbox(spark, folder).marks_since(since), marks_per_batch)
+    return marks.toDF("mark").withColumn("folder", F.lit(folder))
 
 
 def _scan(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
@@ -225,6 +207,10 @@ def _read(listed: DataFrame, scan: DataFrame) -> DataFrame:
     return materialize(widen(parts, PARTS))
 
 
+def _directly_in(scan: DataFrame, folders: list[str]) -> DataFrame:
+    return _csv(_listed(scan).where(F.col("folder").isin(folders)))
+
+
 def _csv(parts: DataFrame) -> DataFrame:
     return parts.where("endswith(file_path, '.csv')")
 

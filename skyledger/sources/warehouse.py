@@ -12,8 +12,9 @@ from skyledger.schemas import Schema
 from skyledger.session import scratch_folder
 from skyledger.sources.buckets import BucketedTable, Buckets
 from skyledger.sources.history import History
+from skyledger.sources.inbox import period_of_part
 from skyledger.sources.inputs import Dimensions, read_input
-from skyledger.sources.ledger import Ledger, hour_of, period_named
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import Table
 from skyledger.sources.upserts import UpsertTable
 
@@ -46,7 +47,7 @@ class Warehouse:
         self.daily_mart = self._mart("daily_mart", schemas.DAILY_MART, schemas.DAY_KEY, 16)
 
         self.consumed_files = self.ledger(
-            "consumed_files", schemas.CONSUMED_FILES, _period_of_part(), ("config_id", "address")
+            "consumed_files", schemas.CONSUMED_FILES, period_of_part(), ("config_id", "address")
         )
         self.unreadable_files = self.table("unreadable_files", schemas.UNREADABLE_FILES)
         self.cleaned = self.table("cleaned_staging", schemas.CLEANED)
@@ -94,16 +95,6 @@ class Warehouse:
         return self._seeded(name, schema, BucketedTable, partition="date_forecast", buckets=buckets)
 
 
-def _period_of_part() -> str:
-    """SQL for the delivery that an `address` names, or else the capture hour in its file name."""
-    delivery = r"nullif(regexp_extract(address, r'#([\w-]+)$'), '')"
-    stamp = r"regexp_extract(address, r'_(\d\d_\d\d_\d\d_\d\d-\d\d-\d{4})')"
-    fields = (f"substr({stamp}, {start}, {size})" for start, size in ((16, 4), (13, 2), (10, 2)))
-    hour = f"concat_ws('-', {', '.join(fields)}) || ' ' || left({stamp}, 2) || ':00'"
-    captured = hour_of(f"try_cast({hour} AS timestamp_ntz)")
-    return f"coalesce(if({delivery} IS NULL, {captured}, NULL), {period_named(delivery)})"
-
-
 def _may_be_on_dates(partitions: Collection[str]) -> Column:
     key = F.col("date_forecast")
     named = key.isin([int(name) for name in partitions if name.isdigit()])

@@ -1,21 +1,29 @@
-"""Following a landing folder, at a cost that goes by what is new in it."""
+"""Following a landing folder, at a cost that goes by what is new in it.
+
+The stream's rows are not files but marks, each of which stands for thousands of them. Deliveries
+bring their own. Loose files have none, so the follower finds the new ones by a join with those that
+it has seen, and leaves marks for them in its warehouse. Spark's checkpoint thus remembers no file.
+"""
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.jobs.audit import log_rows, raise_alerts
 from skyledger.jobs.feeds import EXTRACTING
 from skyledger.jobs.intake import UNREADABLE, quarantine
+from skyledger.operators.ordered import assign_row_ids
 from skyledger.plans.lines import csv_files
 from skyledger.schemas import LANDING_FILES
 from skyledger.session import materialize
-from skyledger.sources.inbox import Bookmark, Inbox
-from skyledger.sources.journal import Journal
-from skyledger.sources.landing import FILES_PER_BATCH, read_noticed, stream_landing
+from skyledger.sources import landing
+from skyledger.sources.files import Folder
+from skyledger.sources.inbox import Bookmark, Inbox, period_of_part, shards_in
+from skyledger.sources.journal import Journal, stream_entries
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import catch_up, for_each_batch
 
@@ -24,26 +32,30 @@ def follow_folder(
     warehouse: Warehouse,
     folder: str,
     job: Callable[..., DataStreamWriter],
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = landing.FILES_PER_BATCH,
     feed_id: int | None = None,
     **options,
 ) -> None:
     """Feed a streaming job, with its `options`, what has arrived in a folder since the last call.
 
-    The job's checkpoint makes each file count once. A bookmark, stored after the job has caught up,
+    The job's checkpoint makes each mark count once. A bookmark, stored after the job has caught up,
     only spares the next call from listing the marks before it, so losing one loses nothing.
     Unreadable files are alerted to the contact of `feed_id`.
     """
-    spark = warehouse.spark
+    spark, loose = warehouse.spark, _LooseFiles(warehouse, job.__name__)
+    loose.announce_new(folder, files_per_batch)
     bookmarks = Journal(spark, f"{warehouse.root}/bookmarks/{job.__name__}")
     last = len(bookmarks)
-    start = Bookmark(*json.loads(bookmarks.read(last))) if last else Bookmark()
-    end = Inbox(spark, folder).end()
+    start = bookmarks.read(last) if last else json.dumps([Bookmark(), 0])
+    end = json.dumps([Inbox(spark, folder).end(), len(loose.marks)])
+
+    in_deliveries, in_loose = json.loads(start)
+    marks = landing.stream_landing(spark, folder, files_per_batch, Bookmark(*in_deliveries))
+    own = stream_entries(spark, loose.marks.glob_after(in_loose), 1).select("*", F.lit(folder))
     feed = F.lit(feed_id).cast("bigint")
-    notices = stream_landing(spark, folder, files_per_batch, start).withColumn("config_id", feed)
-    catch_up(job(notices, warehouse, **options))
-    if end.token != start.token:
-        bookmarks.append(json.dumps(end))
+    catch_up(job(marks.union(own).withColumn("config_id", feed), warehouse, **options))
+    if end != start:
+        bookmarks.append(end)
 
 
 def for_each_arrival(
@@ -51,30 +63,71 @@ def for_each_arrival(
 ) -> DataStreamWriter:
     """A writer that gives `apply` each batch's csv files, read once and stored in even pieces.
 
-    The stream has either `file_path, arrived_at, content`, or the notices of `stream_landing`.
+    The stream has either `file_path, arrived_at, content`, or `mark` and `folder`.
     """
 
     def take(arrived: DataFrame, batch: int) -> None:
-        if "notice" in arrived.columns:
-            apply(_readable(warehouse, arrived, name, batch), batch)
+        if "mark" in arrived.columns:
+            apply(_readable(warehouse, arrived.collect(), name, batch), batch)
         else:
             apply(materialize(csv_files(arrived).hint("rebalance")), batch)
 
     return for_each_batch(stream, warehouse, name, take)
 
 
-def _readable(warehouse: Warehouse, arrived: DataFrame, name: str, batch: int) -> DataFrame:
-    """The noticed files and those that the batch before could not read, but for unreadable ones.
+class _LooseFiles:
+    """The loose files that one follower has seen, in groups that have a mark each."""
+
+    def __init__(self, warehouse: Warehouse, follower: str):
+        self._spark, self._follower = warehouse.spark, follower
+        key = {"address": "string"}
+        self._seen = warehouse.ledger(f"loose_files/{follower}", key, period_of_part())
+        self.marks = Journal(warehouse.spark, f"{warehouse.root}/loose_marks/{follower}")
+
+    def announce_new(self, folder: str, files_per_mark: int) -> None:
+        """Mark the unseen files, oldest first. A group whose mark was not written is made anew."""
+        if not Folder(self._spark, folder).has_names():
+            return
+        unseen = self._seen.unseen(landing.list_loose(self._spark, folder), self._next_group())
+        new = assign_row_ids(unseen, ["modificationTime", "address"], start=0)
+        for first in range(0, new.count, files_per_mark):
+            group = self._next_group()
+            files = new.rows.where(F.col("id").between(first, first + files_per_mark - 1))
+            self._seen.record(files, group)
+            self.marks.append(json.dumps({"follower": self._follower, "group": group}))
+
+    def read(self, folder: str, group: str) -> DataFrame:
+        """The parts of a group's files, but for those that have been taken away."""
+
+        def of_group(listed: DataFrame) -> DataFrame:
+            return listed.join(self._seen.table.read([group]), "address", "semi")
+
+        return landing.read_loose(self._spark, [folder], of_group)
+
+    def _next_group(self) -> str:
+        return f"group-{len(self.marks) + 1}"
+
+
+def _marked_parts(warehouse: Warehouse, mark: str, folder: str) -> DataFrame:
+    said = json.loads(mark)
+    if "group" in said:
+        return _LooseFiles(warehouse, said["follower"]).read(folder, said["group"])
+    shards = Inbox(warehouse.spark, folder).locate(shards_in(mark))
+    return landing.read_shards(warehouse.spark, shards)
+
+
+def _readable(warehouse: Warehouse, marks: list[Row], name: str, batch: int) -> DataFrame:
+    """The marked files and those that the batch before could not read, but for unreadable ones.
 
     Those are quarantined for the next batch to try. A replay leaves out what its first attempt did,
     as some tables may hold the batch already.
     """
     own, earlier = f"{name}-{batch}", f"{name}-{batch - 1}"
-    notices = [row.asDict() for row in arrived.collect()]
     retried, left_out = _quarantined(warehouse, earlier), _quarantined(warehouse, own)
-    parts = read_noticed(warehouse.spark, [*(row["notice"] for row in notices), *retried])
+    marked = (_marked_parts(warehouse, row.mark, row.folder) for row in marks)
+    parts = reduce(DataFrame.union, marked, landing.read_files(warehouse.spark, retried))
     problem = F.coalesce("problem", F.when(F.col("address").isin(left_out), "read_failed"))
-    feed = F.lit(notices[0].get("config_id") if notices else None)
+    feed = F.lit(marks[0].asDict().get("config_id") if marks else None)
     parts = parts.withColumns({"problem": problem, "config_id": feed})
 
     if not parts.where("problem IS NOT NULL").isEmpty():

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,31 @@ def test_following_a_folder_lists_no_consumed_delivery(spark, empty_dir, root, t
     assert sorted(staged.collect()) == [(str(day), f"{n}.csv") for day in range(6) for n in "ab"]
 
 
+def test_loose_files_load_once_though_the_checkpoint_knows_none_of_them(
+    spark, empty_dir, root, tmp_path, monkeypatch
+):
+    warehouse, landing = Warehouse(spark, empty_dir, root), tmp_path / "landing"
+    names, append = [f"dropped-{n}.csv" for n in range(6)], Journal.append
+
+    def fail_on_the_second(journal, text):
+        if len(journal):
+            raise OSError("made-up failure")
+        append(journal, text)
+
+    drop(landing, dict.fromkeys(names[1:], line()))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "append", fail_on_the_second)
+        follow_folder(warehouse, str(landing), keep_staged_lines, files_per_batch=2)
+    drop(landing, {names[0]: line()})
+    os.utime(landing / names[0], (86_400, 86_400))
+    for _ in range(2):
+        follow_folder(warehouse, str(landing), keep_staged_lines, files_per_batch=2)
+    assert sorted(staged_lines(warehouse).read().toPandas().file_path) == names
+    assert staged_lines(warehouse).version() == 3
+    remembered = [log.read_text() for log in Path(root).glob("checkpoints/*/sources/*/[0-9]*")]
+    assert remembered and "dropped" not in "".join(remembered)
+
+
 def test_a_journal_globs_exactly_its_later_entries(spark, tmp_path):
     home = tmp_path / "odd [name] {a,b}"
     drop(home, {f"00/00/{n // 100:02d}/{n % 100:02d}": str(n) for n in range(1, 210)})

@@ -22,7 +22,6 @@ from skyledger.schemas import (
     ddl,
 )
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
-from skyledger.sources.landing import stream_landing
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import fetches, landing, versions
@@ -271,11 +270,10 @@ def test_each_batch_reads_the_clock_once_and_a_replay_keeps_that_time(spark, awk
     warehouse, inbox = Warehouse(spark, awkward_dir, str(tmp_path / "own")), tmp_path / "inbox"
     inbox.mkdir()
     clock = iter([datetime(2024, 3, 4, 23, 59), datetime(2024, 3, 5, 0, 1)]).__next__
-    job = landing.keep_marts(stream_landing(spark, str(inbox)), warehouse, RULES, clock)
     for hour in (10, 11):
-        line = f"Town, Doi Gio;;;{hour}:00;05-03-2024;20;30;Hail;NE;12;70;3;20;40;0"
-        (inbox / f"{hour}.csv").write_text(line)
-        catch_up(job)
+        undated = f"Town, Doi Gio;;;{hour}:00;05-03-2024;20;30;Hail;NE;12;70;3;20;40;0"
+        (inbox / f"{hour}.csv").write_text(undated)
+        follow_folder(warehouse, str(inbox), landing.keep_marts, rules=RULES, clock=clock)
     published = landing.live_hourly_mart(warehouse).read().orderBy("time_forecast").collect()
     captures = [(row.date_record.day, row.time_record) for row in published]
     assert captures == [(4, "23:59:00"), (5, "00:01:00")]
