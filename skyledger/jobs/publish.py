@@ -66,10 +66,12 @@ def refresh_touched_days(warehouse: Warehouse, rules: Rules) -> None:
     """
     dims, history, mart = warehouse.dimensions(), warehouse.facts, warehouse.daily_mart
     batch = warehouse.cleaned.read()
+    # Until a load has checked the whole history, an expired row may supersede an unexpired one.
+    read = history.read if history.note("last_id") is None else history.read_current
     touched, versions = together(
         warehouse.spark,
         lambda: broadcast_if_small(marts.touched_days(batch, dims, rules.english_fallback)),
-        lambda: history.read_current(history.partitions_of(batch)),
+        lambda: read(history.partitions_of(batch)),
     )
     if not is_loaded(warehouse):
         new = facts.new_versions(batch, max_id(versions))
