@@ -25,6 +25,7 @@ from skyledger.session import local_rows, materialize, require_shared, together
 from skyledger.sources.deliveries import deliver
 from skyledger.sources.files import Folder
 from skyledger.sources.inbox import ARCHIVE, feed_folder
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -124,11 +125,11 @@ def crawl_due_feeds(
     errors, link_errors = dict.fromkeys(paths, NO_FOLDER), []
     if crawling:
         try:
-            pages = warehouse.input("fetched_pages") if pages is None else pages
-            reached, failed = _crawl(warehouse, landing_root, crawling, pages, rules)
+            cards, failed = _read_new_pages(warehouse, set(crawling.values()), pages, rules)
         except Exception as error:
             errors |= dict.fromkeys(crawling, described(error))
         else:
+            reached = _land(warehouse, landing_root, crawling, cards, failed)
             errors |= {feed: "" for feed, path in crawling.items() if path in reached}
             link_errors = [crawls.audit_events(failed, min(crawling)).where("status = 'ERR'")]
 
@@ -192,18 +193,28 @@ def publish_loaded_feeds(
     _store_statuses(warehouse, dict.fromkeys(due, "PREPARED"))
 
 
-def _crawl(
-    warehouse: Warehouse, root: str, paths: Mapping[int, str], pages: DataFrame, rules: Rules
-) -> tuple[set[str], DataFrame]:
-    """Crawl into the feeds' download paths. Returns the paths reached and the failed crawls."""
-    spark, batch, (first, *later) = warehouse.spark, _batch(warehouse), paths
+def _landed_crawls(warehouse: Warehouse) -> Ledger:
     key = {"download_path": "string", **acquire.CRAWL_KEY}
-    landed = warehouse.ledger("landed_crawls", key, acquire.CRAWL_PERIOD)
-    folders = {path: feed_folder(root, path) for path in paths.values()}
-    held = landed.near(pages, batch).where(F.col("download_path").isin(*folders))
-    everywhere = held.groupBy(*crawls.CRAWL).count().where(f"count = {len(folders)}")
+    return warehouse.ledger("landed_crawls", key, acquire.CRAWL_PERIOD)
+
+
+def _read_new_pages(
+    warehouse: Warehouse, paths: set[str], pages: DataFrame | None, rules: Rules
+) -> list[DataFrame]:
+    """The cards of the crawls that any of these folders lacks, and the failed crawls."""
+    pages, batch = warehouse.input("fetched_pages") if pages is None else pages, _batch(warehouse)
+    held = _landed_crawls(warehouse).near(pages, batch).where(F.col("download_path").isin(*paths))
+    everywhere = held.groupBy(*crawls.CRAWL).count().where(f"count = {len(paths)}")
     table = warehouse.table("feed_cards", acquire.CRAWLED_CARDS)
-    cards, failed = acquire.read_pages(warehouse, pages, rules, table, batch, everywhere)
+    return acquire.read_pages(warehouse, pages, rules, table, batch, everywhere)
+
+
+def _land(
+    warehouse: Warehouse, root: str, paths: Mapping[int, str], cards: DataFrame, failed: DataFrame
+) -> Collection[str]:
+    """Give each feed's folder the crawls that it lacks. Returns the download paths reached."""
+    batch, landed, (first, *later) = _batch(warehouse), _landed_crawls(warehouse), paths
+    folders = {path: feed_folder(root, path) for path in paths.values()}
     remaining = cards.join(failed, "link_id", "anti")
 
     def as_seen_by(name: str, own: object, others: Sequence, kind: str) -> DataFrame:
@@ -211,38 +222,36 @@ def _crawl(
         return cards.withColumn(name, F.lit(own)).unionByName(remaining.withColumn(name, each))
 
     offered = as_seen_by("download_path", paths[first], list(folders)[1:], "string")
-    new = offered.join(held, list(key), "anti")
+    new = offered.join(landed.near(cards, batch), list(landed.keys), "anti")
     pieces = acquire.landing_pieces(new).withColumnRenamed("download_path", "destination")
     reached, _ = deliver(pieces, folders, root, batch, acquire.LINE_ORDER)
-    written = new.where(F.col("download_path").isin(*reached)).select(*key).distinct()
+    written = new.where(F.col("download_path").isin(*reached)).select(*landed.keys).distinct()
     rejected = as_seen_by("config_id", first, later, "bigint").where("reject_reason IS NOT NULL")
     together(
-        spark,
+        warehouse.spark,
         lambda: landed.record(written, batch),
         lambda: by_feed(warehouse.rejected_cards).append(rejected, batch),
         lambda: acquire.switch_off_links(warehouse, failed),
     )
-    return set(reached), failed
+    return reached
 
 
 def _extract(warehouse: Warehouse, take: Callable[[str], Intake]) -> DataFrame:
-    table = warehouse.feeds.read()
+    """If staging fails as a whole, the batch takes no file, and every due feed is told why."""
     try:
         new = take(_batch(warehouse))
         outcomes, files = _stage_files(warehouse, new)
     except Exception as error:
-        due = _folders(warehouse, feeds.has_status("CRAWLED"))
-        _record(warehouse, "EXTRACT", dict.fromkeys(due, described(error)), "EXTRACTED")
-        nothing = table.limit(0).selectExpr("id AS config_id", "1 AS line_no", "'' AS reason")
-        outcomes = feeds.extraction_outcomes(table, nothing, nothing)
-    else:
-        extracted = [feed for feed in files if files[feed]]
-        errors = dict.fromkeys(files, acquire.NO_FILES) | dict.fromkeys(extracted, "") | new.errors
-        together(
-            warehouse.spark,
-            lambda: _record(warehouse, "EXTRACT", errors, "EXTRACTED", going_on=extracted),
-            lambda: new.mark_consumed(feed_staging(warehouse).read(list(map(str, extracted)))),
-        )
+        new = take_from_folders(warehouse, _batch(warehouse), {})
+        outcomes, files = _stage_files(warehouse, new)
+        new = replace(new, errors=dict.fromkeys(files, described(error)))
+    extracted = [feed for feed in files if files[feed]]
+    errors = dict.fromkeys(files, acquire.NO_FILES) | dict.fromkeys(extracted, "") | new.errors
+    together(
+        warehouse.spark,
+        lambda: _record(warehouse, "EXTRACT", errors, "EXTRACTED", going_on=extracted),
+        lambda: new.mark_consumed(feed_staging(warehouse).read(list(map(str, extracted)))),
+    )
     warehouse.feeds.replace(outcomes)
     return outcomes
 
@@ -252,13 +261,14 @@ def _stage_files(warehouse: Warehouse, new: Intake) -> tuple[DataFrame, dict[int
     staging, parsed = feed_staging(warehouse), lines.parse_lines(new.files)
     outcomes = materialize(feeds.extraction_outcomes(warehouse.feeds.read(), new.files, parsed))
     counts = dict(outcomes.where("was_due").select("id", "file_count").collect())
-    extracted = [str(feed) for feed, files in counts.items() if files]
-    ever = sorted({*staging.note("feeds", []), *extracted})
-    together(
-        warehouse.spark,
-        lambda: staging.replace(feeds.staging_rows_per_feed(new.files), extracted, feeds=ever),
-        lambda: by_feed(warehouse.rejected_lines).append(lines.rejected_lines(parsed), new.batch),
-    )
+    if extracted := [str(feed) for feed, files in counts.items() if files]:
+        ever = sorted({*staging.note("feeds", []), *extracted})
+        rejected = lines.rejected_lines(parsed)
+        together(
+            warehouse.spark,
+            lambda: staging.replace(feeds.staging_rows_per_feed(new.files), extracted, feeds=ever),
+            lambda: by_feed(warehouse.rejected_lines).append(rejected, new.batch),
+        )
     return outcomes, counts
 
 

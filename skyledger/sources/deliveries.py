@@ -57,14 +57,17 @@ def deliver(
     present, errors = try_each(spark, targets, lambda name: targets[name].home.names())
     sizes = _count_files(pieces, [name for name in present if _COMPLETE not in present[name]])
     unwritten = {name: size for name, size in sizes.items() if not present[name]}
-    shares = _stage(pieces, unwritten, staged, order) if unwritten else {}
+    try:
+        shares = _stage(pieces, unwritten, staged, order) if unwritten else {}
+    except Exception as error:
+        shares, errors = {}, errors | dict.fromkeys(unwritten, error)
 
     def finish(name: str) -> int:
         if _COMPLETE not in present[name]:
             targets[name].complete(shares.get(name), sizes.get(name, 0))
         return int(targets[name].home.read_text(_COMPLETE))
 
-    files, late_errors = try_each(spark, present, finish)
+    files, late_errors = try_each(spark, present.keys() - errors.keys(), finish)
     return files, errors | late_errors
 
 

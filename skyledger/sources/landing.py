@@ -88,22 +88,17 @@ def read_loose(
 
 
 def read_shards(spark: SparkSession, shards: Shards) -> DataFrame:
-    """The `PARTS` of the `.csv` files in the shards at these addresses, of whichever folders."""
-    return _csv(_union(spark, (_read(_listed(scan), scan) for scan in _scans(spark, shards))))
+    """The `PARTS` of the `.csv` files in the shards at these addresses, of whichever folders.
+
+    Shards that a retention policy has taken away are passed over.
+    """
+    groups = (_read(_listed(scan), scan) for scan in _scans(spark, shards))
+    return _csv(reduce(DataFrame.union, groups, _nothing(spark)))
 
 
 def read_files(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
     """The `PARTS` at these addresses, but for those that have been taken away."""
-    if not addresses:
-        return _nothing(spark)
-    try:
-        scan = _scan(spark, addresses)
-    except AnalysisException:
-        left = [address for address in addresses if Folder(spark, address).exists()]
-        if len(left) == len(addresses):
-            raise
-        return read_files(spark, left)
-    return _csv(_read(_listed(scan), scan))
+    return read_shards(spark, dict.fromkeys(addresses, 1))
 
 
 def list_everything(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +155,12 @@ def _scans(spark: SparkSession, shards: Shards) -> Iterator[DataFrame]:
     groups = defaultdict(list)
     for shard, files_so_far in zip(shards, accumulate(shards.values(), initial=0)):
         groups[files_so_far // FILES_PER_BATCH].append(shard)
-    return (_scan(spark, group) for group in groups.values())
+    for group in groups.values():
+        try:
+            yield _scan(spark, group)
+        except AnalysisException:
+            if left := [address for address in group if Folder(spark, address).exists()]:
+                yield _scan(spark, left)
 
 
 def _listed(scan: DataFrame) -> DataFrame:
@@ -219,10 +219,6 @@ def _nothing(spark: SparkSession) -> DataFrame:
     return widen(spark.range(0).select(), PARTS).limit(0)
 
 
-def _union(spark: SparkSession, groups: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, groups, _nothing(spark))
-
-
 def _parent(path: Column) -> Column:
     return F.regexp_extract(path, "(?s)^(.*)/", 1)
 

@@ -5,6 +5,7 @@ from skyledger.jobs.pipeline import FROM_FILES
 from skyledger.queries.catalog import all_queries
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.landing import live_facts, live_hourly_mart
+from tests.support.folders import drop
 from tests.support.runs import assert_same_tables, run_on_files
 from tests.support.tables import Database, assert_same_rows
 
@@ -56,3 +57,16 @@ def test_a_followed_folder_yields_each_file_once_however_old(spark, awkward_dir,
     published = live_hourly_mart(warehouse).read().select("time_forecast", "temperature")
     assert sorted(published.collect()) == [("10:00", 20), ("11:00", 2)]
     assert live_facts(warehouse).read().count() == 3
+
+
+def test_the_audit_counts_fates_and_archiving_moves_versions(
+    spark, awkward_dir, root, tmp_path, capsys
+):
+    where = ["--data", awkward_dir, "--warehouse", root]
+    drop(tmp_path / "all", dict.fromkeys(["in/main/a.csv", "stray.csv"], line(10, 20)))
+    main(["audit", *where, "--landing-root", str(tmp_path / "all")])
+    assert capsys.readouterr().out == "loaded: 2\nno_feed: 1\n"
+
+    main(["archive", "2024-03-02", *where])
+    stored_in = Database(awkward_dir).expected("archive_old_versions")["stored_in"].to_pylist()
+    assert Warehouse(spark, awkward_dir, root).facts.read().count() == stored_in.count("facts")

@@ -96,6 +96,13 @@ def test_a_delivery_that_dies_between_its_marks_announces_each_shard_once(
     assert read_landing(spark, root).count() == len(files)
 
 
+def test_a_delivery_that_was_taken_away_is_passed_over(spark, tmp_path):
+    for name in ("old", "new"):
+        deliver(spark, tmp_path / "landing", name, {f"{name}.csv": "x"})
+    (tmp_path / "landing/_deliveries/old").rename(tmp_path / "retired")
+    assert read_landing(spark, f"{tmp_path}/landing").first().file_path == "new.csv"
+
+
 def test_following_a_folder_lists_no_consumed_delivery(spark, empty_dir, root, tmp_path):
     warehouse, landing, listed = Warehouse(spark, empty_dir, root), tmp_path / "landing", []
     for day in range(6):
