@@ -39,7 +39,7 @@ def search(
 
     Rows with one id, null included, are one query with all their terms. A query that is null, has
     no term or matches nothing gives no row, and so do empty tables. Other columns are ignored.
-    Queries never pass through the driver, and a block of them meets only its own terms' postings.
+    No process holds all queries, and a block of them meets only its own terms' postings.
     """
     if k < 1:
         raise ValueError("k must be positive")
