@@ -55,13 +55,6 @@ class FilterPair:
         addressed = hashes.select("hashes").mapInArrow(self._by_shard, "shard long, hashes binary")
         return addressed.groupBy("shard").applyInArrow(fill, "word long, bits long")
 
-    def admitted(self, lines: DataFrame, twice: DataFrame) -> DataFrame:
-        """The rows whose `hash` may be in the filter `twice`."""
-        word = F.shiftright("hash", _WORD_SHIFT) % self.words
-        mask = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in _PLACE_SHIFTS)
-        probed = lookup(lines, broadcast_if_small(twice), {"word": word}, "inner")
-        return probed.where(f"(~bits & ({mask})) = 0").drop("bits")
-
     def _by_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A batch sends a hash twice at most, so a line that is everywhere crowds no shard."""
         for batch in batches:
@@ -88,6 +81,14 @@ class FilterPair:
         return pa.record_batch({"word": used + first_word, "bits": twice[used]})
 
 
+def admitted(lines: DataFrame, twice: DataFrame, words: int) -> DataFrame:
+    """The rows whose `hash` may be in `twice`, the second filter of a pair of so many words."""
+    word = F.shiftright("hash", _WORD_SHIFT) % words
+    mask = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in _PLACE_SHIFTS)
+    probed = lookup(lines, broadcast_if_small(twice), {"word": word}, "inner")
+    return probed.where(f"(~bits & ({mask})) = 0").drop("bits")
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     min_documents: int = 2,
@@ -153,8 +154,8 @@ def _suspects(
     filters = FilterPair(math.ceil(total * bits_per_line / 64))
 
     lines = hashed.select(*_DOCUMENT, F.posexplode("hashes").alias("line", "hash"))
-    admitted = filters.admitted(lines.where("hash IS NOT NULL"), filters.seen_twice(hashed))
-    holders = lookup(rows, _per_document(admitted), identity, "inner")
+    suspected = admitted(lines.where("hash IS NOT NULL"), filters.seen_twice(hashed), filters.words)
+    holders = lookup(rows, _per_document(suspected), identity, "inner")
     keys = read_keys(F.make_valid_utf8("doc.text"), "lines")
     return holders.select(*named, F.inline_outer(keys)).where(F.length("key") >= min_length)
 

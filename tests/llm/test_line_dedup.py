@@ -2,9 +2,12 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from skyledger.llm import line_dedup, queries
@@ -70,11 +73,16 @@ def test_the_filters_admit_every_repeat_and_few_other_lines(spark, configure):
     lines = lines.withColumn("hash", F.shiftrightunsigned(F.xxhash64("line"), 1))
     filters = FilterPair(words=5_000, shard_words=700)
     twice = filters.seen_twice(lines.select(F.array("hash").alias("hashes")))
-    admitted = filters.admitted(lines, twice).toPandas().line
+    admitted = line_dedup.admitted(lines, twice, filters.words).toPandas().line
     assert (admitted < 600).sum() == lines.where("line < 600").count()
     assert (admitted >= 600).sum() < 200
 
 
+def test_executors_can_build_the_filters_without_the_library(tmp_path):
+    load = [sys.executable, "-E", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(FilterPair(1)), cwd=tmp_path, check=True)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a\nb", 7, 7), (1, "A\nc", 8, 8), (1, "A\nc", 8, 8), (1, "b\nd", None, 9)]
     docs = table(spark, rows, "doc_id bigint, text string, lines int, n_dropped int")
