@@ -247,8 +247,8 @@ def test_a_streamed_line_writes_as_few_rows_into_full_marts_as_into_empty_ones(
             follow_folder(warehouse, str(inbox), landing.keep_marts, rules=RULES)
         return work.rows_written
 
-    # A version, its slot's winner, its hour and its day.
-    assert (take("a", [1]), take("b", range(100)), take("c", [1])) == (4, 301, 4)
+    # The seen file, a version, its slot's winner, its hour and its day.
+    assert (take("a", [1]), take("b", range(100)), take("c", [1])) == (5, 401, 5)
     assert landing.live_facts(warehouse).read().where("is_expired").count() == 2
 
 
