@@ -22,6 +22,6 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], limit: i
         return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
     keys = {f"_order_{place}": value for place, value in enumerate(order)}
     keyed = materialize(rows.withColumns(keys))
-    ranked = scan_groups(keyed, [group], list(keys), number="rank", small_group_rows=limit)
+    ranked = scan_groups(keyed, [group], list(keys), number="rank", small_group_rows=1)
     best = ranked.where(F.col("rank") <= limit).drop(*keys)
     return best.withColumn("rank", F.col("rank").cast("int"))
