@@ -1,6 +1,6 @@
 """Running numpy code over a text column, a bounded piece at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,21 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array
     return (texts[part] for part in slices(sizes, piece_bytes))
 
 
+def portions(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, regrouped so that each batch has about `budget` bytes of `text`."""
+    held, size = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
+        for part in slices(sizes, budget):
+            if held and size + sizes[part].sum() > budget:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(batch[part])
+            size += sizes[part].sum()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def slices(sizes: np.ndarray, budget: int) -> list[slice]:
     """Cut a sequence of items wherever their running size passes a multiple of `budget`."""
     _, starts = np.unique(offsets(sizes)[:-1] // budget, return_index=True)

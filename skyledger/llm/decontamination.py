@@ -7,20 +7,36 @@ exactly, and no document text is shuffled.
 A word is a run of ASCII letters, ASCII digits and non-ASCII characters, with A to Z in lower case.
 """
 
+import pickle
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import lists, offsets, runs, structs, text_function
+from skyledger.llm.batches import (
+    bound_arrow_batches,
+    lists,
+    offsets,
+    portions,
+    runs,
+    structs,
+    text_function,
+)
 from skyledger.llm.columns import column, unused_name
 from skyledger.llm.suffixes import maximal_matches, suffix_array
 from skyledger.operators.joins import broadcast_if_small
+from skyledger.session import materialize
+
+_FOUND = (
+    "struct<n_words: bigint, hit: array<struct<doc_word: bigint, length: bigint>>, matches: array<"
+    "struct<doc_word: bigint, length: bigint, item_id: string, item_word: bigint, count: bigint>>>"
+)
+_BLOCKS_PER_TASK = 4
 
 # For each byte: its lower-case form if it can be part of a word, else 0.
 _WORD_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b"\0", bytes(range(256)).lower())
@@ -55,27 +71,29 @@ def find_contamination(
     match nothing. A text of any length is read whole, and however repetitive it is, memory goes by
     its words and its items and not by their product.
 
-    Tasks get the benchmark in blocks of `block_bytes`, and the documents are read once per block.
+    The documents are read once, and each suffix array is built once. A benchmark that measures at
+    most `block_bytes` travels with the tasks. A larger one stays on the executors: the suffix
+    arrays are stored in the shared folder and meet it there, in blocks of about that size.
     """
-    texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
-    found = (
-        "n_words bigint, hit array<struct<doc_word: bigint, length: bigint>>, matches array<struct<"
-        "doc_word: bigint, length: bigint, item_id: string, item_word: bigint, count: bigint>>"
-    )
-    searches = (
-        text_function(block.search, found, max(shard_bytes, block.size))(F.col("text"))
-        for block in _blocks(items, window, block_bytes)
+    texts = docs.select(
+        column(id_column).alias("id"),
+        F.xxhash64(column(text_column)).alias("text_hash"),
+        column(text_column).alias("text"),
     )
-    identity = F.xxhash64("text").alias("text_hash")
-    passes = (texts.select("id", identity, search.alias("found")) for search in searches)
+    items = items.selectExpr("string(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    items = items.where("text IS NOT NULL").distinct()
+    size = items.selectExpr("sum(8L + octet_length(concat_ws('', item_id, text)))").first()[0] or 0
+    if size <= block_bytes:
+        searched = _search_in_place(texts, items, window, max(shard_bytes, size))
+    else:
+        items = items.repartition(size // (block_bytes * _BLOCKS_PER_TASK) + 1)
+        searched = _search_stored(texts, items, window, max(shard_bytes, block_bytes), block_bytes)
+
     of_all_blocks = (
-        F.sort_array(F.flatten(F.collect_set(f"found.{name}"))).alias(name)
-        for name in ("hit", "matches")
+        F.sort_array(F.flatten(F.collect_set(name))).alias(name) for name in ("hit", "matches")
     )
-    merged = (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy("id", "text_hash")
-        .agg(F.max("found.n_words").alias("n_words"), *of_all_blocks)
+    merged = searched.groupBy("id", "text_hash").agg(
+        F.max("n_words").alias("n_words"), *of_all_blocks
     )
     return merged.withColumn("n_hit", _words_covered(F.col("hit"))).select(
         F.col("id").alias(id_column),
@@ -127,42 +145,123 @@ def _words_covered(matches: Column) -> Column:
     return F.aggregate(matches, F.expr("struct(0L AS words, 0L AS end)"), cover)["words"]
 
 
-def _blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator["_Block"]:
-    """The distinct items, one block at a time. An empty benchmark gives one empty block."""
-    rows = items.selectExpr("string(item_id) AS item_id", "make_valid_utf8(text) AS text")
-    rows = rows.where("text IS NOT NULL").distinct().withColumn("bytes", F.octet_length("text"))
-    parts = (rows.agg(F.sum("bytes")).first()[0] or 0) // block_bytes + 1
-    block, size = [], 0
-    for row in rows.repartition(parts).toLocalIterator():
-        if block and size + row.bytes > block_bytes:
-            yield _Block(block, window)
-            block, size = [], 0
-        block.append(row)
-        size += row.bytes
-    yield _Block(block, window)
-
-
-class _Block:
-    """Some benchmark items as numbered words, ready to be searched for."""
-
-    def __init__(self, items: list[Row], window: int):
-        self.size = sum(item.bytes for item in items)
-        self._ids = pa.array([item.item_id for item in items], pa.string())
-        words, counts = _split(pa.array([item.text for item in items], pa.string()))
-        self._vocabulary = words.drop_null().unique()
-        self._words = self._numbered(words, counts)
-        self._starts = offsets(counts + 1)
-        self._needed = np.repeat(np.minimum(counts, window), counts + 1)
-
-    def search(self, texts: pa.Array) -> pa.StructArray:
-        """The `n_words`, the stretches `hit` and the longest `matches` of each text of a shard."""
-        words, counts = _split(texts)
-        numbers, starts = self._numbered(words, counts), offsets(counts + 1)
-        reach, longest = np.zeros(len(numbers), np.int64), [np.zeros((6, 0), np.int64)]
-        for found in maximal_matches(numbers, suffix_array(numbers), self._words, self._needed):
+def _search_in_place(
+    texts: DataFrame, items: DataFrame, window: int, shard_bytes: int
+) -> DataFrame:
+    """Search for a benchmark of one block, in the tasks that read the documents."""
+    block = _Block(window, *(values.combine_chunks() for values in items.toArrow().columns))
+
+    def search(some: pa.Array) -> pa.StructArray:
+        return _Shard(some, block.vocabulary).search(block)
+
+    found = text_function(search, _FOUND, shard_bytes)(F.col("text"))
+    return texts.withColumn("found", found).select("id", "text_hash", "found.*")
+
+
+def _search_stored(
+    texts: DataFrame, items: DataFrame, window: int, shard_bytes: int, block_bytes: int
+) -> DataFrame:
+    """Search for a benchmark of any size: a row per document, and one per block that it matches.
+
+    A task holds a few stored blocks and reads stored shards past them. Neither side is shuffled
+    or broadcast.
+    """
+    bound_arrow_batches(texts.sparkSession)
+    key = f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint"
+    shards = materialize(
+        texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
+            partial(_build_shards, shard_bytes),
+            f"documents array<struct<{key}, n_words bigint>>, shard binary",
+        )
+    )
+    blocks = items.mapInArrow(partial(_build_blocks, window, block_bytes), "block binary")
+    meetings = shards.crossJoin(materialize(blocks).hint("shuffle_replicate_nl"))
+    matched = meetings.mapInArrow(_search_meetings, f"{key}, found {_FOUND}")
+    return matched.select("id", "text_hash", "found.*").unionByName(
+        shards.select(F.inline("documents")), allowMissingColumns=True
+    )
+
+
+def _build_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in portions(batches, shard_bytes):
+        shard = _Shard(rows["text"])
+        documents = structs(id=rows["id"], text_hash=rows["text_hash"], n_words=shard.counts)
+        yield pa.record_batch(
+            {"documents": lists([len(rows)], documents), "shard": [shard.to_bytes()]}
+        )
+
+
+def _build_blocks(
+    window: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in portions(batches, block_bytes):
+        yield pa.record_batch({"block": [_Block(window, *rows.columns).to_bytes()]})
+
+
+def _search_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for documents, shard, block in zip(*batch.columns):
+            found = _Shard.from_bytes(shard).search(_Block.from_bytes(block))
+            ids, hashes, _ = documents.values.flatten()
+            rows = pa.record_batch({"id": ids, "text_hash": hashes, "found": found})
+            yield rows.filter(pc.greater(found.field("matches").value_lengths(), 0))
+
+
+class _Numbered:
+    """Texts as the places of their words in a vocabulary, from 1, with a 0 after each text.
+
+    The vocabulary is by default their own. A word that is not in a given one is 0 too.
+    """
+
+    def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None):
+        words, self.counts = _split(texts)
+        self.vocabulary = words.unique().drop_null() if vocabulary is None else vocabulary
+        self.numbers = np.insert(self.numbers_of(words)[::2], np.cumsum(self.counts), 0)
+        self.starts = offsets(self.counts + 1)
+
+    def numbers_of(self, words: pa.Array) -> np.ndarray:
+        return pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
+
+    def texts_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, positions, "right") - 1
+
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, stored: pa.BinaryScalar):
+        restored = cls.__new__(cls)
+        vars(restored).update(pickle.loads(stored.as_buffer()))
+        return restored
+
+
+class _Block(_Numbered):
+    """Some benchmark items, ready to be searched for."""
+
+    def __init__(self, window: int, ids: pa.Array, texts: pa.Array):
+        super().__init__(texts)
+        # A slice would be pickled with the whole batch that it was cut from.
+        self.ids = pa.concat_arrays([ids]).cast(pa.string())
+        self.needed = np.minimum(self.counts, window)
+
+
+class _Shard(_Numbered):
+    """Some documents with the suffix array of their words."""
+
+    def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None):
+        super().__init__(texts, vocabulary)
+        self._order = suffix_array(self.numbers).astype(np.int32)
+
+    def search(self, block: _Block) -> pa.StructArray:
+        """The `n_words`, the stretches `hit` and the longest `matches` of each document."""
+        test = block.numbers
+        if block.vocabulary is not self.vocabulary:
+            test = np.insert(self.numbers_of(block.vocabulary), 0, 0)[test]
+        needed = np.repeat(block.needed, block.counts + 1)
+        reach, longest = np.zeros(len(self.numbers), np.int64), [np.zeros((6, 0), np.int64)]
+        for found in maximal_matches(self.numbers, self._order, test, needed):
             np.maximum.at(reach, found.training, found.training + found.length)
-            text = np.searchsorted(starts, found.training, "right") - 1
-            item = np.searchsorted(self._starts, found.test, "right") - 1
+            text, item = self.texts_at(found.training), block.texts_at(found.test)
             rows = [text, item, -found.length, found.training, found.test, np.ones_like(text)]
             longest.append(_first_of_each_pair(np.stack(rows)))
             if len(longest) > 16:
@@ -170,26 +269,21 @@ class _Block:
 
         text, item, shortness, in_training, in_test, count = _first_of_each_pair(np.hstack(longest))
         matches = structs(
-            doc_word=in_training - starts[text],
+            doc_word=in_training - self.starts[text],
             length=-shortness,
-            item_id=self._ids.take(item),
-            item_word=in_test - self._starts[item],
+            item_id=block.ids.take(item),
+            item_word=in_test - block.starts[item],
             count=count,
         )
         first, end = runs(np.maximum.accumulate(reach) > np.arange(len(reach)))
-        owner = np.searchsorted(starts, first, "right") - 1
-        hit = structs(doc_word=first - starts[owner], length=end - first)
+        owner = self.texts_at(first)
+        hit = structs(doc_word=first - self.starts[owner], length=end - first)
         return structs(
-            n_words=counts,
-            hit=lists(np.bincount(owner, minlength=len(texts)), hit),
-            matches=lists(np.bincount(text, minlength=len(texts)), matches),
+            n_words=self.counts,
+            hit=lists(np.bincount(owner, minlength=len(self.counts)), hit),
+            matches=lists(np.bincount(text, minlength=len(self.counts)), matches),
         )
 
-    def _numbered(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        """Each word's number from 1, or 0 if no item uses it, with a 0 after each text."""
-        numbers = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()[::2] + 1
-        return np.insert(numbers, np.cumsum(counts), 0)
-
 
 def _first_of_each_pair(matches: np.ndarray) -> np.ndarray:
     """Of the columns that agree in the first two rows, the smallest, with the last row summed."""

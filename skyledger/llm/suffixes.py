@@ -1,7 +1,7 @@
 """A suffix array over one shard of training words, searched for many test suffixes at once.
 
-Words are positive numbers. A 0 ends a text, and stands for every word that no test text uses: no
-match can pass either, so suffixes need to be in order only up to their first 0.
+Words are positive numbers. A 0 ends a text, and may stand for any word that the other side lacks:
+no match can pass either, so suffixes need to be in order only up to their first 0.
 """
 
 from collections.abc import Iterator
