@@ -9,6 +9,7 @@ Members of a bucket agree on its key, so the same principle holds for their othe
 that is too large for one task is split that way again and again, and no link is lost.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import accumulate, repeat
@@ -109,8 +110,8 @@ def hamming_links(nodes: DataFrame, max_distance: int = 2, bucket_rows: int = 10
     members, rings, buckets = nodes.withColumn("ring", F.lit(-1).cast("bigint")), [-1], []
     while rings:
         # There are at most (max_distance + 1) ** level rings, whatever the size of the corpus.
-        chains = F.broadcast(nodes.sparkSession.createDataFrame(_chains(rings, max_distance + 1)))
-        keyed = members.join(chains, "ring").withColumn("key", F.expr("node & ~rest"))
+        chains = _chains(rings, max_distance + 1)[F.col("ring").cast("string")]
+        keyed = members.select("*", F.inline(chains)).withColumn("key", F.expr("node & ~rest"))
         sizes = keyed.groupBy(*_BUCKET, "rest").count()
         crowded = materialize_as_table(sizes.where(F.col("count") > bucket_rows))
         rings = sorted(crowded.agg(F.collect_set("rest")).first()[0])
@@ -149,11 +150,16 @@ def _chain_masks(ring: int, first: int, count: int) -> np.ndarray:
     return np.array(list(accumulate(segments[first:] + segments[:first])), np.uint64)
 
 
-def _chains(rings: list[int], count: int) -> pa.Table:
-    """Where a chain can start in each ring, and the `rest` of the ring without that segment."""
-    starts = [(ring, first) for ring in rings for first in range(count)]
-    rests = [ring & ~_chain_masks(ring, first, count).view(np.int64)[0] for ring, first in starts]
-    return pa.table([*map(pa.array, zip(*starts)), pa.array(rests)], ["ring", "first", "rest"])
+def _chains(rings: list[int], count: int) -> Column:
+    """A map from each ring to where a chain can start, and the `rest` without that segment."""
+
+    def start(ring: int, first: int) -> dict[str, int]:
+        segment = int(_chain_masks(ring, first, count).view(np.int64)[0])
+        return {"first": first, "rest": ring & ~segment}
+
+    starts = {ring: [start(ring, first) for first in range(count)] for ring in rings}
+    kind = "map<string, array<struct<first: bigint, rest: bigint>>>"
+    return F.from_json(F.lit(json.dumps(starts)), kind)
 
 
 def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
