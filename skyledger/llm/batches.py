@@ -1,5 +1,6 @@
 """Running numpy code over a text column, a bounded piece at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -46,6 +47,24 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array
     return (texts[part] for part in slices(sizes, piece_bytes))
 
 
+def passages(
+    texts: Iterable[str], boundary: re.Pattern, size: int = PIECE_BYTES
+) -> Iterator[tuple[slice, list[str]]]:
+    """The texts in groups, with long ones cut at the first `boundary` after `size` characters.
+
+    A group has one passage from each of the texts that its slice names, and ends at every cut.
+    """
+    first, group = 0, []
+    for number, text in enumerate(texts):
+        start = 0
+        while len(text) > start + size and (cut := boundary.search(text, start + size)):
+            yield slice(first, number + 1), [*group, text[start : cut.start()]]
+            first, group, start = number, [], cut.start()
+        group.append(text[start:])
+    if group:
+        yield slice(first, first + len(group)), group
+
+
 def portions(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     """The same rows, regrouped so that each batch has about `budget` bytes of `text`."""
     held, size = [], 0

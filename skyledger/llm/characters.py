@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
 from skyledger.llm.batches import offsets
 
@@ -13,10 +12,9 @@ MIXER = 0x9E3779B97F4A7C15
 
 
 class Characters:
-    """The code points of some texts, with a line break around each. Null counts as empty."""
+    """The code points of some texts, with a line break around each."""
 
-    def __init__(self, texts: pa.Array):
-        strings = texts.fill_null("").to_pylist()
+    def __init__(self, strings: list[str]):
         joined = "\n".join(["", *strings, ""])
         self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
         self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))

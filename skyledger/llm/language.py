@@ -6,10 +6,12 @@ Word-Based Backoff Method for Language Identification" (2016).
 """
 
 import math
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import (
+    PIECE_BYTES,
     bound_arrow_batches,
     expand,
     offsets,
+    passages,
     pieces,
     runs,
     structs,
@@ -36,6 +40,8 @@ UNDETERMINED = "und"
 
 # The order of an n-gram is its length. Whole words are listed under this one.
 _WORD = 0
+# Where a long text may be cut: at white space, digits and common punctuation.
+_OUTSIDE_WORDS = re.compile(r"[\s!-@、。，]")
 
 
 @dataclass(frozen=True)
@@ -52,22 +58,25 @@ class LanguageModel:
     users: np.ndarray
     worth: np.ndarray
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
+    def identify(self, texts: pa.Array, passage_size: int = PIECE_BYTES) -> pa.StructArray:
         """The `lang_pred` and `score` of each text."""
-        words, size = _Words(texts), len(texts)
+        size = len(texts)
         if not self.languages:
             return structs(lang_pred=pa.repeat(UNDETERMINED, size), score=np.zeros(size))
-        worth, is_known = self._word_worth(words)
-        owners = words.characters.texts_of(words.all_starts)
-        count = np.maximum(np.bincount(owners, minlength=size), 1)
-        totals = np.stack([np.bincount(owners, row[words.numbers], size) for row in worth])
+        sums, has_letter = np.zeros((len(self.languages) + 2, size)), np.zeros(size, bool)
+        for rows, words in _words_by_passage(texts, passage_size):
+            worth, is_known = self._word_worth(words)
+            characters = words.characters
+            owners = characters.texts_of(words.all_starts)
+            for total, values in zip(sums, [*worth, is_known, np.ones_like(is_known)]):
+                total[rows] += np.bincount(owners, values[words.numbers], len(characters.lengths))
+            is_letter = characters.mapped(str.isalpha, bool)
+            has_letter[rows] |= np.logical_or.reduceat(is_letter, characters.bounds[:-1])
+
+        count = np.maximum(sums[-1], 1)
         # The words of a text are far from independent, so n of them count as the root of n.
-        evidence = totals / np.sqrt(count)
+        evidence, known = sums[:-2] / np.sqrt(count), sums[-2] / count
         certainty = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        known = np.bincount(owners, is_known[words.numbers], size) / count
-
-        is_letter = words.characters.mapped(str.isalpha, bool)
-        has_letter = np.logical_or.reduceat(is_letter, words.characters.bounds[:-1])
         best = np.where(has_letter, evidence.argmax(axis=0), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED])
         return structs(lang_pred=names.take(best), score=certainty * known * has_letter)
@@ -156,7 +165,8 @@ def identify_language(
     the model knows anything. A text that is null or has no letter is `und` with score 0, as is
     every text if no language was learnt. Ties go to the first language in alphabetical order.
     Existing columns of these two names are replaced; others, and repeated rows, are kept. An empty
-    table gives an empty one. A text is read whole, with some tens of bytes of memory a character.
+    table gives an empty one. A text of any length is read whole, a passage at a time, so working
+    memory goes by its longest stretch without white space, digits or punctuation.
     """
     verdict = unused_name(docs, "verdict")
     return (
@@ -204,7 +214,8 @@ def _count_features(
     for batch in batches:
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for words in map(_Words, pieces(texts, 1 << 20)):
+            groups = (_words_by_passage(some, 1 << 20) for some in pieces(texts, 1 << 20))
+            for _, words in chain.from_iterable(groups):
                 uses = np.bincount(words.numbers)
                 for order in range(longest_gram + 1):
                     owners, keys = words.features(order, np.arange(len(uses)))
@@ -219,6 +230,11 @@ def _count_features(
                     )
 
 
+def _words_by_passage(texts: pa.Array, size: int) -> Iterator[tuple[slice, "_Words"]]:
+    for rows, group in passages(texts.fill_null("").to_pylist(), _OUTSIDE_WORDS, size):
+        yield rows, _Words(group)
+
+
 def _folded(character: str) -> int:
     """Letters and their marks in lower case; a space for everything else."""
     return ord(character.lower()[0] if unicodedata.category(character)[0] in "LM" else " ")
@@ -227,7 +243,7 @@ def _folded(character: str) -> int:
 class _Words:
     """The words of some texts. `numbers` leads from each to its place among the distinct ones."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: list[str]):
         self.characters = Characters(texts)
         folded = self.characters.mapped(_folded, np.uint64)
         self._hashes = SpanHashes(folded)

@@ -5,6 +5,9 @@ literal U+2581 as a space and so loses it; here it is spelt in bytes, unless the
 its text anyway. And of unigram paths whose scores differ only by rounding, another may win.
 """
 
+import re
+from array import array
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,11 +15,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import lists, offsets, structs, text_function
+from skyledger.llm.batches import PIECE_BYTES, lists, offsets, passages, structs, text_function
 from skyledger.llm.columns import column, unused_name
 from skyledger.llm.viterbi import Lanes
 from skyledger.llm.vocabularies import SPACE_MARK, PieceModel, read_piece_model
 
+_WORD_START, _NOWHERE = re.compile("(?<=[^ ]) "), re.compile("(?!)")
+
 
 def encode_pieces(
     docs: DataFrame, model_path: str, *, verify: bool = False, text_column: str = "text"
@@ -26,7 +31,8 @@ def encode_pieces(
     With `verify`, the ids are decoded again, and `round_trip` says whether that gives the text. A
     null text has null ids, 0 tokens and survives the round trip; an empty one has no ids. Existing
     columns of these names are replaced; others, and repeated rows, are kept. An empty table gives
-    an empty one. A text is read whole, with about 45 bytes of memory a character.
+    an empty one. A text of any length is read whole, a passage at a time, and takes memory only for
+    a few copies of itself and of its ids.
     """
     fields = {"ids": "array<int>", "n_tokens": "int"}
     if verify:
@@ -72,8 +78,8 @@ def decode_pieces(
 class PieceCodec:
     """Encodes and decodes Arrow columns. Its caches are made in the task that uses them."""
 
-    def __init__(self, model: PieceModel):
-        self._model = model
+    def __init__(self, model: PieceModel, passage_size: int = PIECE_BYTES):
+        self._model, self._passage_size = model, passage_size
         self._spellings = pa.array(model.spellings, pa.binary())
         # Unless a piece reaches across the start of a word, all paths meet there.
         self._words_are_apart = not any(" " in piece.lstrip(" ") for piece in model.pieces)
@@ -83,15 +89,11 @@ class PieceCodec:
         """The ids of each text."""
         self._lanes = self._lanes or Lanes(self._model)
         strings = [self._normalized(text) if text else "" for text in texts.to_pylist()]
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-        bounds = offsets([len(string) for string in strings])
-
-        is_start, is_space = np.zeros(len(points) + 1, bool), points == ord(" ")
-        is_start[1:-1] = is_space[1:] & ~is_space[:-1] & self._words_are_apart
-        is_start[bounds] = True
-        starts = np.flatnonzero(is_start[:-1])
-        ids, counts = self._lanes.encode(points, starts)
-        bounds = offsets(counts)[np.searchsorted(starts, bounds)]
+        boundary = _WORD_START if self._words_are_apart else _NOWHERE
+        committed, counts = array("i"), np.zeros(len(strings), np.int64)
+        for rows, group in passages(strings, boundary, self._passage_size):
+            counts[rows] += self._encode_onto(committed, group)
+        ids, bounds = np.frombuffer(committed, np.int32), offsets(counts)
 
         if not self._model.byte_ids:
             # A run of unknown characters is one unknown piece.
@@ -113,6 +115,26 @@ class PieceCodec:
         ]
         return pa.array(texts, pa.string())
 
+    def _encode_onto(self, committed: array, strings: list[str]) -> np.ndarray:
+        """Append the ids of normalised passages, and return how many each has."""
+        if max(map(len, strings)) > 2 * self._passage_size:
+            # A passage that had no place to cut is streamed from its string, without work arrays.
+            ends = [len(committed)]
+            for string in strings:
+                committed.extend(self._lanes.viterbi.stream(string))
+                ends.append(len(committed))
+            return np.diff(ends)
+
+        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+        bounds = offsets([len(string) for string in strings])
+        is_start, is_space = np.zeros(len(points) + 1, bool), points == ord(" ")
+        is_start[1:-1] = is_space[1:] & ~is_space[:-1] & self._words_are_apart
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start[:-1])
+        ids, counts = self._lanes.encode(points, starts)
+        committed.frombytes(ids.tobytes())
+        return np.diff(offsets(counts)[np.searchsorted(starts, bounds)])
+
     def _normalized(self, text: str) -> str:
         model = self._model
         if not model.rewrites_text:

@@ -3,15 +3,20 @@
 The statistics describe form, not vocabulary, so one model serves every language.
 """
 
+import re
 import unicodedata
+from array import array
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.additive import AdditiveModel, Boosting, fit_additive
-from skyledger.llm.batches import lists, runs, text_function
+from skyledger.llm.batches import PIECE_BYTES, lists, offsets, passages, runs, text_function
 from skyledger.llm.characters import MIXER, Characters, SpanHashes, distinct
 from skyledger.llm.columns import column
 
@@ -40,6 +45,7 @@ FEATURES = (
 _SPACE, _LETTER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = _KINDS = range(6)
 # The marks that ordinary prose uses, in Latin, East Asian, Arabic and Indic writing.
 _PROSE_MARKS = ".,;:!?'\"()-…‘’“”«»¿¡。、，！？،؟।"
+_WHITE_SPACE = re.compile(r"\s")
 
 
 def fit_quality_model(
@@ -82,7 +88,8 @@ def score_quality(
 
     Every row is scored by its text alone, without a shuffle, so equal texts tie. A null text
     scores as an empty one. Existing columns of these two names are replaced; others are kept. An
-    empty table gives an empty one. A text is read whole, with about 40 bytes of memory a character.
+    empty table gives an empty one. A text of any length is read whole, in passages that end at
+    white space, and of each word only its hash is kept from one to the next.
     """
     score = text_function(lambda texts: pa.array(model.probability(text_features(texts))), "double")
     scored = docs.withColumn("score", score(column(text_column)))
@@ -98,17 +105,45 @@ def term_strengths(model: AdditiveModel) -> dict[tuple[str, ...], float]:
     return dict(sorted(spans.items(), key=lambda entry: -entry[1]))
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
+def text_features(texts: pa.Array, passage_size: int = PIECE_BYTES) -> np.ndarray:
     """One row of `FEATURES` per text. A share of nothing is 0."""
-    characters = Characters(texts)
-    kinds = characters.mapped(_kind, np.uint8)
-    hashes = SpanHashes(characters.points)
-    found = (
-        _character_features(characters, kinds)
-        | _word_features(characters, kinds, hashes)
-        | _line_features(characters, kinds, hashes)
-    )
-    found["words_per_line"] = found["words"] / np.maximum(found["lines"], 1)
+    texts = texts.fill_null("")
+    counts, word_keys = defaultdict(lambda: np.zeros(len(texts))), array("Q")
+    for rows, group in passages(texts.to_pylist(), _WHITE_SPACE, passage_size):
+        characters = Characters(group)
+        kinds = characters.mapped(_kind, np.uint8)
+        of_words, longest, keys = _word_counts(characters, kinds)
+        for name, values in (_character_counts(characters, kinds) | of_words).items():
+            counts[name][rows] += values
+        counts["longest_word"][rows] = np.maximum(counts["longest_word"][rows], longest)
+        word_keys.frombytes(keys.tobytes())
+    counts |= _repetition_counts(np.frombuffer(word_keys, np.uint64), counts["words"].astype(int))
+    counts |= _line_counts(texts)
+
+    def ratio(part: str, whole: str) -> np.ndarray:
+        return counts[part] / np.maximum(counts[whole], 1)
+
+    found = {
+        "characters": counts["characters"],
+        "letter_share": ratio("letters", "characters"),
+        "capital_share": ratio("capitals", "letters"),
+        "digit_share": ratio("digits", "characters"),
+        "punctuation_share": ratio("marks", "characters"),
+        "symbol_share": ratio("symbols", "characters"),
+        "doubled_character_share": ratio("doubled", "characters"),
+        "mean_word_length": ratio("word_characters", "words"),
+        "longest_word": counts["longest_word"],
+        "short_word_share": ratio("short_words", "words"),
+        "plain_word_share": ratio("plain_words", "words"),
+        "distinct_word_share": ratio("distinct_words", "words"),
+        "top_word_share": ratio("top_word", "words"),
+        "echoed_word_share": ratio("echoes", "words"),
+        "distinct_trigram_share": 1 - ratio("repeated_trigrams", "trigrams"),
+        "words_per_line": ratio("words", "lines"),
+        "finished_line_share": ratio("finished_lines", "lines"),
+        "distinct_line_share": ratio("distinct_lines", "lines"),
+        "distinct_line_character_share": ratio("distinct_line_characters", "line_characters"),
+    }
     return np.column_stack([found[name] for name in FEATURES])
 
 
@@ -127,86 +162,76 @@ def _kind(character: str) -> int:
     return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category, _SYMBOL)
 
 
-class _Units:
-    """Totals per text over its words or lines, given the text that each of them lies in."""
-
-    def __init__(self, owners: np.ndarray, texts: int):
-        self.owners = owners
-        self.count = np.bincount(owners, minlength=texts)
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, values, len(self.count))
-
-    def mean(self, values: np.ndarray) -> np.ndarray:
-        return self.total(values) / np.maximum(self.count, 1)
-
-    def highest(self, values: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(self.count), values.dtype)
-        np.maximum.at(found, self.owners, values)
-        return found
-
-    def copies(self, keys: np.ndarray) -> np.ndarray:
-        """How often each unit's key occurs in its own text."""
-        numbers, _ = distinct(keys * np.uint64(MIXER) + self.owners.view(np.uint64))
-        return np.bincount(numbers)[numbers]
-
-
-def _character_features(characters: Characters, kinds: np.ndarray) -> dict[str, np.ndarray]:
+def _character_counts(characters: Characters, kinds: np.ndarray) -> dict[str, np.ndarray]:
     def count(holds: np.ndarray) -> np.ndarray:
         return np.add.reduceat(holds, characters.bounds[:-1], dtype=np.int32)
 
-    size = np.maximum(characters.lengths, 1)
     capitals = count(kinds == _CAPITAL)
-    letters = capitals + count(kinds == _LETTER)
-    doubled = (characters.points == np.roll(characters.points, 1)) & (kinds != _SPACE)
     return {
         "characters": characters.lengths,
-        "letter_share": letters / size,
-        "capital_share": capitals / np.maximum(letters, 1),
-        "digit_share": count(kinds == _DIGIT) / size,
-        "punctuation_share": count(kinds == _PUNCTUATION) / size,
-        "symbol_share": count(kinds == _SYMBOL) / size,
-        "doubled_character_share": count(doubled) / size,
+        "letters": capitals + count(kinds == _LETTER),
+        "capitals": capitals,
+        "digits": count(kinds == _DIGIT),
+        "marks": count(kinds == _PUNCTUATION),
+        "symbols": count(kinds == _SYMBOL),
+        "doubled": count((characters.points == np.roll(characters.points, 1)) & (kinds != _SPACE)),
     }
 
 
-def _word_features(
-    characters: Characters, kinds: np.ndarray, hashes: SpanHashes
-) -> dict[str, np.ndarray]:
+def _word_counts(
+    characters: Characters, kinds: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Each passage's counts and the length of its longest word, and the hashes of all words."""
     starts, ends = runs(kinds != _SPACE)
-    owners, keys, lengths = characters.texts_of(starts), hashes(starts, ends), ends - starts
-    words = _Units(owners, len(characters.lengths))
-    copies = words.copies(keys)
+    owners, lengths, size = characters.texts_of(starts), ends - starts, len(characters.lengths)
     plain = (kinds[starts] <= _CAPITAL) & (kinds[ends - 1] == _LETTER)
-    echoed = (np.diff(owners, prepend=-1) == 0) & (keys == np.roll(keys, 1))
-
-    whole = owners[2:] == owners[:-2]
-    trigrams = _Units(owners[2:][whole], len(words.count))
-    mixed = keys ^ (keys >> np.uint64(29))
-    trigram_keys = (mixed[:-2] * np.uint64(MIXER) + mixed[1:-1]) * np.uint64(MIXER) + mixed[2:]
-    return {
-        "words": words.count,
-        "mean_word_length": words.mean(lengths),
-        "longest_word": words.highest(lengths),
-        "short_word_share": words.mean(plain & (lengths <= 3)),
-        "plain_word_share": words.mean(plain),
-        "distinct_word_share": words.mean(1 / copies),
-        "top_word_share": words.highest(copies) / np.maximum(words.count, 1),
-        "echoed_word_share": words.mean(echoed),
-        "distinct_trigram_share": 1 - trigrams.mean(1 - 1 / trigrams.copies(trigram_keys[whole])),
+    counts = {
+        "words": np.bincount(owners, None, size),
+        "word_characters": np.bincount(owners, lengths, size),
+        "short_words": np.bincount(owners, plain & (lengths <= 3), size),
+        "plain_words": np.bincount(owners, plain, size),
     }
-
-
-def _line_features(
-    characters: Characters, kinds: np.ndarray, hashes: SpanHashes
-) -> dict[str, np.ndarray]:
-    starts, ends = runs((characters.points != ord("\n")) & (characters.points != ord("\r")))
-    lines = _Units(characters.texts_of(starts), len(characters.lengths))
-    copies, lengths = lines.copies(hashes(starts, ends)), ends - starts
-    written = np.maximum(lines.total(lengths), 1)
+    longest = np.zeros(size, lengths.dtype)
+    np.maximum.at(longest, owners, lengths)
+    keys = SpanHashes(characters.points)(starts, ends)
+    return counts, longest, keys ^ (keys >> np.uint64(29))
+
+
+def _repetition_counts(keys: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """What repeats in each text, from the hashes of so many `words`. It sorts them in place."""
+    trigrams = keys[:-2] * np.uint64(MIXER)
+    trigrams += keys[1:-1]
+    trigrams *= np.uint64(MIXER)
+    trigrams += keys[2:]
+
+    def of_text(start: int, end: int) -> tuple[int, ...]:
+        if start == end:
+            return 0, 0, 0, 0, 0
+        own, triples = keys[start:end], trigrams[start : max(end - 2, start)]
+        echoes = np.count_nonzero(own[1:] == own[:-1])
+        own.sort()
+        triples.sort()
+        (edges,) = np.concatenate(([True], own[1:] != own[:-1], [True])).nonzero()
+        repeated = np.count_nonzero(triples[1:] == triples[:-1])
+        return echoes, len(edges) - 1, (edges[1:] - edges[:-1]).max(), len(triples), repeated
+
+    names = ("echoes", "distinct_words", "top_word", "trigrams", "repeated_trigrams")
+    rows = [of_text(*bounds) for bounds in pairwise(offsets(words).tolist())]
+    return dict(zip(names, np.reshape(rows, (-1, len(names))).T))
+
+
+def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Counts of the lines that are not empty."""
+    parts = pc.split_pattern(pc.replace_substring(texts, "\r", "\n"), "\n")
+    lines, owners = parts.flatten(), parts.value_parent_indices().to_numpy()
+    lengths = pc.utf8_length(lines).to_numpy()
+    is_finished = pc.is_in(pc.utf8_slice_codeunits(lines, -1), pa.array(list(_PROSE_MARKS)))
+    _, once = distinct(owners << 32 | lines.dictionary_encode().indices.to_numpy())
+    size = len(texts)
     return {
-        "lines": lines.count,
-        "finished_line_share": lines.mean(kinds[ends - 1] == _PUNCTUATION),
-        "distinct_line_share": lines.mean(1 / copies),
-        "distinct_line_character_share": lines.total(lengths / copies) / written,
+        "lines": np.bincount(owners, lengths > 0, size),
+        "line_characters": np.bincount(owners, lengths, size),
+        "finished_lines": np.bincount(owners, np.asarray(is_finished), size),
+        "distinct_lines": np.bincount(owners[once], lengths[once] > 0, size),
+        "distinct_line_characters": np.bincount(owners[once], lengths[once], size),
     }

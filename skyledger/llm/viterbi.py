@@ -161,7 +161,7 @@ class Lanes:
     """
 
     def __init__(self, model: PieceModel):
-        self._viterbi = StreamingViterbi(model)
+        self.viterbi = StreamingViterbi(model)
         self._forget()
 
     def encode(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +184,7 @@ class Lanes:
         ids = self._committed[:]
         for start, size in zip(starts[is_long], sizes[is_long]):
             first_id[start] = len(ids)
-            ids.extend(self._viterbi.stream(map(chr, signs[start : start + size].tolist())))
+            ids.extend(self.viterbi.stream(map(chr, signs[start : start + size].tolist())))
             count[start] = len(ids) - first_id[start]
         commits = np.flatnonzero(count)
         _, places = expand(first_id[commits], count[commits])
@@ -227,9 +227,9 @@ class Lanes:
         """Work a step out: the window after it, and the place and number of the ids it commits."""
         number, sign = divmod(key, 1 << _SIGN_BITS)
         if sign == _END:
-            ids, window = self._viterbi.finish(self._windows[number]), ""
+            ids, window = self.viterbi.finish(self._windows[number]), ""
         else:
-            ids, window = self._viterbi.commit(self._windows[number] + chr(sign))
+            ids, window = self.viterbi.commit(self._windows[number] + chr(sign))
         if window not in self._numbers:
             self._numbers[window] = len(self._windows)
             self._windows.append(window)
