@@ -1,6 +1,8 @@
 """The stages that turn facts into the snapshot and the two marts."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,22 @@ from skyledger.plans.dimensions import max_id
 from skyledger.rules import Rules
 from skyledger.schemas import DAY_KEY, MART_CHANGES
 from skyledger.session import materialize, together
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.exports import JsonExport
+from skyledger.sources.journal import Journal
 from skyledger.sources.published import CatalogMart
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
+class _News(NamedTuple):
+    """Snapshot rows for a mart, its next receipt, and the dates that it still has as published."""
+
+    rows: DataFrame
+    receipt: dict
+    intact: Collection[str] = ()
+
+
 def build_snapshot(run: Run) -> Outcome:
     """Make the snapshot show the forecasts that are current now."""
     refresh_snapshot(run.warehouse, run.rules, made_from=_sources(run))
@@ -33,9 +45,8 @@ def is_snapshot_stale(run: Run) -> bool:
 
 def publish_hourly(run: Run) -> Outcome:
     """Upsert the snapshot into the hourly mart."""
-    news, receipt = _unpublished(run, run.warehouse.hourly_mart)
-    hours = marts.newest_hours(news)
-    _publish(run, "hourly_mart", hours, marts.upsert_hourly, marts.publishable(news), receipt)
+    news = _unpublished(run, "hourly_mart")
+    _publish(run, "hourly_mart", marts.newest_hours(news.rows), marts.upsert_hourly, news)
     run.stored("hourly_mart")
     return Outcome()
 
@@ -46,15 +57,15 @@ def publish_daily(run: Run) -> Outcome:
     By default every day shows the snapshot's most frequent description, which stored counts give.
     Only when another description takes the lead are all days published again.
     """
-    mart, own_description = run.warehouse.daily_mart, run.rules.own_daily_description
+    own_description = run.rules.own_daily_description
     if own_description or is_snapshot_stale(run):
-        news, receipt = _unpublished(run, mart)
-        days = marts.daily_summary(news, own_description)
+        news = _unpublished(run, "daily_mart")
+        days = marts.daily_summary(news.rows, own_description)
     else:
         (leader,) = marts.dominant_value(description_counts(run.warehouse)).first() or [None]
-        news, receipt = _unpublished(run, mart, [leader])
-        days = marts.daily_summary(news, True).withColumn("description", F.lit(leader))
-    _publish(run, "daily_mart", days, marts.upsert_daily, marts.publishable(news), receipt)
+        news = _unpublished(run, "daily_mart", [leader])
+        days = marts.daily_summary(news.rows, True).withColumn("description", F.lit(leader))
+    _publish(run, "daily_mart", days, marts.upsert_daily, news)
     return Outcome(ends_run=True)
 
 
@@ -112,21 +123,30 @@ def _sources(run: Run) -> list[int]:
     return [run.number, run.warehouse.facts.version(), run.warehouse.descriptions.version()]
 
 
-def _unpublished(run: Run, mart: Table, shared: Sequence = ()) -> tuple[DataFrame, dict]:
-    """The snapshot's rows on the dates that the mart does not show yet, and its next *receipt*.
+def _unpublished(run: Run, name: str, shared: Sequence = ()) -> _News:
+    """The snapshot's rows on the dates that a mart does not show yet, and its next *receipt*.
 
     A receipt lists the snapshot's folders that the mart has taken in. It holds while no other job
     has written the mart, and the values `shared` by all rows are the same. Anyone may write a
-    catalog table, so that gets every date. So does a mart that is published straight from the
-    facts, for want of a current snapshot.
+    catalog table, so there it holds date by date, while the date's files are the same. A mart that
+    is published straight from the facts, for want of a current snapshot, gets every date.
     """
     if is_snapshot_stale(run):
-        return _current_forecasts(run.warehouse, run.rules), {}
-    snapshot, last = run.warehouse.snapshot, mart.note("receipt", {})
-    folders = snapshot.manifest().folders
-    holds = not run.mart_database and last.get("state") == [mart.version(), *shared]
-    dates = dict(folders.items() - last["folders"].items()) if holds else None
-    return snapshot.read(dates), {"state": [mart.version() + 1, *shared], "folders": folders}
+        return _News(_current_forecasts(run.warehouse, run.rules), {})
+    snapshot, mart = run.warehouse.snapshot, _mart(run, name)
+    receipt = {"folders": snapshot.manifest().folders}
+    if run.mart_database:
+        receipts, state, stamps = _receipts(run, mart), [*shared], mart.stamps()
+        last = json.loads(receipts.read(len(receipts))) if receipts else {}
+        intact = dict(stamps.items() & last.get("stamps", {}).items())
+        receipt |= {"state": state, "stamps": stamps}
+    else:
+        last, state = mart.note("receipt", {}), [mart.version(), *shared]
+        intact = last["folders"] if last.get("state") == state else {}
+        receipt["state"] = [mart.version() + 1, *shared]
+    taken = last["folders"] if last.get("state") == state else {}
+    shown = {day for day in intact if taken.get(day) == receipt["folders"].get(day)}
+    return _News(snapshot.read(receipt["folders"].keys() - shown), receipt, intact)
 
 
 def _publish(
@@ -134,23 +154,34 @@ def _publish(
     name: str,
     source: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-    affected: DataFrame,
-    receipt: dict,
+    news: _News,
 ) -> None:
     """Merge `source` into the run's mart of that name, and leave every row available.
 
-    Once all rows are available, only the dates of the `affected` rows need to be rewritten.
+    Once all rows are available, only the dates of the `news` need to be rewritten. A catalog
+    mart's receipt is stored after its rows, so losing one only makes the next run repeat them.
     """
-    mart = getattr(run.warehouse, name)
-    if run.mart_database:
-        mart = CatalogMart(run.warehouse.spark, run.mart_database, name)
+    mart, affected = _mart(run, name), marts.publishable(news.rows)
     aligned = mart.aligned(source)
 
     def change(rows: DataFrame) -> DataFrame:
         return marts.mark_available(merge(rows, aligned))
 
     if run.mart_database:
-        mart.publish(change, affected, seed=run.warehouse.input(name))
+        written = mart.publish(change, affected, run.warehouse.input(name), news.intact)
+        if news.receipt:
+            stamps = news.receipt["stamps"] | written
+            _receipts(run, mart).append(json.dumps(news.receipt | {"stamps": stamps}))
     else:
         dates = mart.partitions_of(affected) if mart.note("all_available") else None
-        mart.merge(change, dates, all_available=True, receipt=receipt)
+        mart.merge(change, dates, all_available=True, receipt=news.receipt)
+
+
+def _mart(run: Run, name: str) -> BucketedTable | CatalogMart:
+    if run.mart_database:
+        return CatalogMart(run.warehouse.spark, run.mart_database, name)
+    return getattr(run.warehouse, name)
+
+
+def _receipts(run: Run, mart: CatalogMart) -> Journal:
+    return Journal(mart.spark, f"{run.warehouse.root}/receipts/{mart.name}")

@@ -2,14 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.buckets import Buckets, quoted
-from skyledger.sources.files import Folder
+from skyledger.sources.files import Folder, literal_path
 
 _DATE = "date_forecast"
 
@@ -49,34 +50,55 @@ class CatalogMart:
         buckets = self._layout()[1] if self.spark.catalog.tableExists(self.name) else None
         return buckets.align(source) if buckets else source
 
+    def stamps(self) -> dict[str, int]:
+        """A digest of each date's files, which any tool's write changes. No row is read.
+
+        There are none unless every date has a folder of its own that is named after it.
+        """
+        create_database(self.spark, self.database)
+        if not self.spark.catalog.tableExists(self.name) or not self._layout()[0]:
+            return {}
+        self.spark.catalog.refreshTable(self.name)
+        files = self.spark.table(self.name).inputFiles()
+        folders = {unquote(file.rpartition("/")[0]) for file in files}
+        names = {folder.rpartition("/")[2] for folder in folders}
+        is_regular = len(names) == len(folders) and names <= self._partitions()
+        return _stamps(self.spark, folders) if folders and is_regular else {}
+
     def publish(
-        self, change: Callable[[DataFrame], DataFrame], source: DataFrame, seed: DataFrame
-    ) -> None:
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        source: DataFrame,
+        seed: DataFrame,
+        available: Collection[str] = (),
+    ) -> dict[str, int]:
         """Pass through `change` the dates that `source` has, and those with unavailable rows.
 
-        A table that is absent starts out as `seed`.
+        Such rows are not looked for on the dates known to be `available`. A table that is absent
+        starts out as `seed`. Returns the `stamps` of the dates written, taken before any other tool
+        could reach them.
         """
         spark = self.spark
         create_database(spark, self.database)
         home = spark.catalog.getDatabase(self.database).locationUri
         folder = f"{home}/{self.table}-versions/{uuid.uuid4().hex}"
         if not spark.catalog.tableExists(self.name):
-            self._create(change(seed), folder)
-            return
+            return self._create(change(seed), folder)
 
         spark.catalog.refreshTable(self.name)
-        held, (is_partitioned, buckets) = spark.table(self.name), self._layout()
-        if is_partitioned:
-            unavailable = held.where("NOT is_available <=> true")
-            dates = source.select(_DATE).union(unavailable.select(_DATE))
-            touched = [day for (day,) in dates.distinct().select(F.unix_date(_DATE)).collect()]
-            rows = held.where(F.col(_DATE).isin([F.date_from_unix_date(F.lit(d)) for d in touched]))
-            _write(change(rows), folder, _DATE, buckets)
-            self._point_dates_at(folder)
-        else:
+        held, (is_partitioned, buckets), stamps = spark.table(self.name), self._layout(), {}
+        if not is_partitioned:
             _write(change(held), folder, None, buckets)
             spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(folder)}")
+        elif touched := _touched_dates(held, source, available):
+            _write(change(held.where(F.col(_DATE).isin(touched))), folder, _DATE, buckets)
+            stamps = _stamps(spark, [folder])
+            self._point_dates_at(folder)
         spark.catalog.refreshTable(self.name)
+        return stamps
+
+    def _partitions(self) -> set[str]:
+        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def _layout(self) -> tuple[bool, Buckets | None]:
         """Whether the table is partitioned, and its buckets."""
@@ -89,19 +111,20 @@ class CatalogMart:
         bucket_keys = re.findall(r"\w+", described.get("Bucket Columns", ""))
         return bool(keys), Buckets(bucket_keys, int(count)) if count else None
 
-    def _create(self, rows: DataFrame, folder: str) -> None:
+    def _create(self, rows: DataFrame, folder: str) -> dict[str, int]:
         """The table gets its name only once it has all its rows."""
         _write(rows, folder, _DATE, None)
-        draft = f"{self.name}_{uuid.uuid4().hex}"
+        stamps, draft = _stamps(self.spark, [folder]), f"{self.name}_{uuid.uuid4().hex}"
         self.spark.sql(
             f"CREATE TABLE {draft} ({', '.join(map(' '.join, rows.dtypes))}) USING parquet "
             f"PARTITIONED BY ({_DATE}) LOCATION {quoted(folder)}"
         )
         self.spark.catalog.recoverPartitions(draft)
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+        return stamps
 
     def _point_dates_at(self, folder: str) -> None:
-        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        known = self._partitions()
         for name in Folder(self.spark, folder).names():
             partition = f"PARTITION ({_DATE} = '{name.partition('=')[2]}')"
             clause = f"{partition} SET" if name in known else f"ADD {partition}"
@@ -109,6 +132,21 @@ class CatalogMart:
             self.spark.sql(f"ALTER TABLE {self.name} {clause} LOCATION {location}")
 
 
+def _touched_dates(held: DataFrame, source: DataFrame, available: Collection[str]) -> list[Column]:
+    unchecked = held.where(~F.col(_DATE).cast("string").isin(*available))
+    unavailable = unchecked.where("NOT is_available <=> true")
+    dates = source.select(_DATE).union(unavailable.select(_DATE)).distinct()
+    days = dates.select(F.unix_date(_DATE)).collect()
+    return [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+
+
+def _stamps(spark: SparkSession, folders: Collection[str]) -> dict[str, int]:
+    files = spark.read.load([*map(literal_path, folders)], "binaryFile", recursiveFileLookup=True)
+    day = F.regexp_extract("path", f"/{_DATE}=([^/]*)/[^/]*$", 1)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict(files.groupBy(day).agg(stamp).collect())
+
+
 def _write(rows: DataFrame, folder: str, by: str | None, buckets: Buckets | None) -> None:
     if buckets:
         buckets.write(rows, folder, by)

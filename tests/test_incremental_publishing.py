@@ -147,19 +147,53 @@ def test_only_changed_dates_are_published_until_another_description_leads(spark,
     assert publish_and_compare(warehouse) == [[5], [], []]
 
 
-def test_a_later_publication_reads_no_row_of_an_untouched_date(spark, tmp_path):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_later_publication_reads_no_row_of_an_untouched_date(spark, tmp_path, in_catalog):
     rows_read = []
     for hours in (10, 2000):
         warehouse = Warehouse(spark, given(tmp_path / str(hours), versions(3, hours)))
+        database = f"marts_of_{hours}_hours" if in_catalog else None
         load(warehouse, versions(4, 5))
-        publish(warehouse)
+        publish(warehouse, mart_database=database)
         load(warehouse, versions(4, 3, RAIN))
         with measured(spark) as work:
-            publish(warehouse)
+            publish(warehouse, mart_database=database)
         rows_read.append(work.rows_read)
     assert rows_read[0] == rows_read[1]
 
 
+def test_a_catalog_gets_the_dates_that_a_load_or_another_tool_has_changed(spark, tmp_path):
+    facts = [row for day in (1, 2, 3, 4) for row in versions(day, 2)]
+    warehouse, names = Warehouse(spark, given(tmp_path, facts)), ("hourly_mart", "daily_mart")
+    create_database(spark, "watched", str(tmp_path / "it's [all] here"))
+    hourly, known_files = "watched.hourly_mart", set()
+
+    def days_published():
+        publish(warehouse, mart_database="watched")
+        new = [set(spark.table(f"watched.{name}").inputFiles()) - known_files for name in names]
+        known_files.update(*new)
+        return [sorted({int(file.rpartition("/")[0][-2:]) for file in files}) for files in new]
+
+    load(warehouse, [])
+    assert days_published() == [[1, 2, 3, 4]] * 2
+    assert days_published() == [[], []]
+
+    spark.sql(f"ALTER TABLE {hourly} DROP PARTITION (date_forecast = '2024-03-01')")
+    spark.sql(
+        f"""INSERT INTO {hourly} (province, time_forecast, date_forecast)
+            VALUES ('Elsewhere', '0:00', DATE '2024-03-02')"""
+    )
+    known_files.update(spark.table(hourly).inputFiles())
+    load(warehouse, versions(3, 1))
+    assert days_published() == [[1, 2, 3], [3]]
+    shown = spark.table(hourly).where("is_available").groupBy("temperature").count()
+    assert dict(shown.collect()) == {2: 7, 1: 1, None: 1}
+
+    load(warehouse, versions(4, 9, RAIN))
+    assert days_published() == [[4], [1, 2, 3, 4]]
+    assert {row.description for row in spark.table("watched.daily_mart").collect()} == {"Mưa"}
+
+
 def test_new_names_new_rules_and_a_mart_written_by_another_job_are_noticed(spark, tmp_path):
     warehouse = Warehouse(spark, given(tmp_path, versions(1, 3) + versions(3, 3)))
     load(warehouse, [])
