@@ -26,16 +26,19 @@ def assign_row_ids(rows: DataFrame, order_by: Sequence[str], start: int = 1) ->
     return number_sorted(rows.orderBy(*order_by), start)
 
 
-def number_sorted(rows: DataFrame, start: int = 1) -> Numbered:
+def number_sorted(rows: DataFrame, start: int = 1, counted: str = "true") -> Numbered:
     """Set `id` to consecutive numbers on rows that come out of a sort.
 
     Projections, filters and explodes may follow the sort. Every task counts its own rows, and
     one total per task then gives the offsets. The counted rows are materialized in between, so
-    the loss of an executor cannot move a row to another task.
+    the loss of an executor cannot move a row to another task. Rows that fail the SQL condition
+    `counted` stay, with a null id, and leave no gap.
     """
-    position = {"_task": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
+    tick = F.when(F.expr(counted), F.monotonically_increasing_id())
+    position = {"_task": F.spark_partition_id(), "_tick": tick}
     placed = materialize(rows.withColumns(position))
-    tasks = placed.groupBy("_task").agg(F.min("_tick"), F.count("*")).collect()
+    ticks = placed.where("_tick IS NOT NULL").groupBy("_task")
+    tasks = ticks.agg(F.min("_tick"), F.count("*")).collect()
     shifts, count = [0] * (max((task for task, *_ in tasks), default=0) + 1), 0
     for task, first_tick, size in sorted(tasks):
         shifts[task] = start + count - first_tick

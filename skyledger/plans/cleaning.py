@@ -1,8 +1,8 @@
 """From text staging to typed rows with dimension keys and filled gaps."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import as_amount, as_integer, is_missing, normalize_name, or_default
@@ -10,14 +10,16 @@ from skyledger.operators import gapfill
 from skyledger.plans import dimensions
 from skyledger.rules import MAX_UV_INDEX, Rules
 from skyledger.schemas import CLEANED, MEASURES
+from skyledger.session import materialize
 from skyledger.sources.inputs import Dimensions
 
 CAPTURE = ("province", "date_record", "time_record")
 
 _REQUIRED = ("province", "time_forecast", "date_forecast")
 # Why a row is rejected, in order of precedence: the staged column at fault, and the condition.
+_OMISSIONS = {f"missing_{name}": (name, f"coalesce({name}, '') = ''") for name in _REQUIRED}
 _REJECTIONS = {
-    **{f"missing_{name}": (name, f"coalesce({name}, '') = ''") for name in _REQUIRED},
+    **_OMISSIONS,
     "unresolved_province": ("province", "province_id IS NULL"),
     "unresolved_date_record": ("date_record", "record_key IS NULL"),
     "unresolved_date_forecast": ("date_forecast", "forecast_key IS NULL"),
@@ -41,43 +43,27 @@ def clean(
     during the scan, so the one shuffle, for filling gaps, moves narrow typed rows. Rows with an
     unresolved key are dropped after it, as they still lend values to their neighbours.
     """
-    keyed = _with_wind(_with_keys(drop_missing(staging), dims, rules), dims.winds, rules)
-    typed = keyed.withColumns(
-        {
-            "is_rejected": F.expr(" OR ".join(test for _, test in _REJECTIONS.values())),
-            "scope": F.struct(*rules.fill_scope),
-            "place": normalize_name("province"),
-            "time_record": F.col("capture_time"),
-            "date_record": F.col("record_key"),
-            "date_forecast": F.col("forecast_key"),
-            "accumulation": as_amount(or_default("accumulation", "0")),
-            **{name: as_integer(name) for name in MEASURES},
-        }
-    )
-    filled = gapfill.fill_from_neighbours(
-        typed.selectExpr(*CLEANED, *carry, "is_rejected", "scope", "place", "lacks_wind"),
-        mean=MEASURES,
-        scope=["scope"] if rules.fill_scope else [],
-        half_up=rules.round_half_up,
-        **_WIND_FILLS,
-    )
-    if rules.close_wind_gaps:
-        filled = gapfill.fill_remaining(filled, ["wind_direction_id", "wind_speed"], ["place"])
-    return _cap_uv(filled).where("NOT is_rejected").selectExpr(*CLEANED, *carry)
+    filled = _filled(_with_keys(drop_missing(staging), dims, rules), dims.winds, rules, carry)
+    return filled.where("NOT is_rejected").drop("is_rejected")
 
 
 def rejected_rows(staging: DataFrame, dims: Dimensions, rules: Rules) -> DataFrame:
     """The staged rows that `clean` leaves out, with the `reason` and the `bad_value`."""
-    cases = (
-        f"WHEN {test} THEN struct('{reason}' AS reason, {name} AS bad_value)"
-        for reason, (name, test) in _REJECTIONS.items()
-    )
-    return (
-        _with_keys(staging, dims, rules)
-        .withColumn("fault", F.expr(f"CASE {' '.join(cases)} END"))
-        .where("fault IS NOT NULL")
-        .selectExpr(*staging.columns, "fault.*")
-    )
+    return _unpacked(_with_keys(staging, dims, rules).select(_rejection(staging, _REJECTIONS)))
+
+
+def cleaned_and_rejected(
+    staging: DataFrame, dims: Dimensions, rules: Rules, carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `clean`, materialized, and of `rejected_rows`, from one lookup of the keys.
+
+    A row with an unresolved key passes through the gap filling anyway, and takes its texts along.
+    """
+    keyed = _with_keys(drop_missing(staging), dims, rules)
+    marked = keyed.select("*", _rejection(staging, _REJECTIONS))
+    rows = materialize(_filled(marked, dims.winds, rules, [*carry, "rejection"]))
+    rejections = staging.select(_rejection(staging, _OMISSIONS)).union(rows.select("rejection"))
+    return rows.where("NOT is_rejected").drop("is_rejected", "rejection"), _unpacked(rejections)
 
 
 def resolve_dates(staging: DataFrame, dates: DataFrame, rules: Rules) -> DataFrame:
@@ -124,6 +110,46 @@ def close_wind_gaps(staging: DataFrame) -> DataFrame:
     return gapfill.fill_remaining(rows, ["wind_direction", "wind_speed"], ["place"]).drop("place")
 
 
+def _rejection(staging: DataFrame, faults: Mapping[str, tuple[str, str]]) -> Column:
+    """The staged row with the `reason` and `bad_value` of its first fault; null without any."""
+    row = ", ".join(staging.columns)
+    cases = (
+        f"WHEN {test} THEN struct({row}, '{reason}' AS reason, {name} AS bad_value)"
+        for reason, (name, test) in faults.items()
+    )
+    return F.expr(f"CASE {' '.join(cases)} END AS rejection")
+
+
+def _unpacked(rejections: DataFrame) -> DataFrame:
+    return rejections.where("rejection IS NOT NULL").select(F.inline(F.array("rejection")))
+
+
+def _filled(keyed: DataFrame, winds: DataFrame, rules: Rules, carry: Sequence[str]) -> DataFrame:
+    """All keyed rows, typed and with their gaps filled, and whether each `is_rejected`."""
+    typed = _with_wind(keyed, winds, rules).withColumns(
+        {
+            "is_rejected": F.expr(" OR ".join(test for _, test in _REJECTIONS.values())),
+            "scope": F.struct(*rules.fill_scope),
+            "place": normalize_name("province"),
+            "time_record": F.col("capture_time"),
+            "date_record": F.col("record_key"),
+            "date_forecast": F.col("forecast_key"),
+            "accumulation": as_amount(or_default("accumulation", "0")),
+            **{name: as_integer(name) for name in MEASURES},
+        }
+    )
+    filled = gapfill.fill_from_neighbours(
+        typed.selectExpr(*CLEANED, *carry, "is_rejected", "scope", "place", "lacks_wind"),
+        mean=MEASURES,
+        scope=["scope"] if rules.fill_scope else [],
+        half_up=rules.round_half_up,
+        **_WIND_FILLS,
+    )
+    if rules.close_wind_gaps:
+        filled = gapfill.fill_remaining(filled, ["wind_direction_id", "wind_speed"], ["place"])
+    return _cap_uv(filled).selectExpr(*CLEANED, *carry, "is_rejected")
+
+
 def _with_keys(staging: DataFrame, dims: Dimensions, rules: Rules) -> DataFrame:
     rows = dimensions.with_province_id(staging, dims.provinces)
     rows = _with_dates(rows, dims.dates, rules)

@@ -81,3 +81,11 @@ def staging_rows(files: DataFrame, order: Sequence[str] = ("file_path",)) -> Num
     Whole files are sorted before they are split, which moves far fewer rows than sorting lines.
     """
     return number_sorted(loaded_lines(parse_lines(files.orderBy(*order))))
+
+
+def staged_and_rejected(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `staging_rows` and the `rejected_lines` of the files, which are parsed only once."""
+    parsed = parse_lines(files.orderBy("file_path"))
+    lean = parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+    numbered = number_sorted(lean, counted="reason IS NULL").rows
+    return loaded_lines(numbered), rejected_lines(numbered).drop("id")

@@ -13,7 +13,7 @@ from skyledger.operators.keyed import last_per_key
 from skyledger.plans import cleaning, dimensions, facts, lines, marts
 from skyledger.rules import Rules
 from skyledger.schemas import CLEANED, DAILY_MART, FACTS, HOUR_KEY, HOURLY_MART, LOADED_LINES, SLOT
-from skyledger.session import materialize, together
+from skyledger.session import together
 from skyledger.sources.inputs import Dimensions
 from skyledger.sources.tables import Table
 from skyledger.sources.upserts import UpsertTable
@@ -112,22 +112,17 @@ def keep_marts(
     def apply(arrived: DataFrame, batch: int) -> None:
         name = f"marts-{batch}"
         rules = replace(by_file, now=batch_time(warehouse, name, clock)) if clock else by_file
-        staging = lines.staging_rows(arrived).rows
-        bad_lines = lines.rejected_lines(lines.parse_lines(arrived))
+        staging, bad_lines = lines.staged_and_rejected(arrived)
         together(
             warehouse.spark,
             lambda: _grow_descriptions(warehouse, staging),
             lambda: warehouse.rejected_lines.append(bad_lines, name),
         )
         dims = warehouse.dimensions()
-        bad_rows = cleaning.rejected_rows(staging, dims, rules)
-        cleaned, _ = together(
-            warehouse.spark,
-            lambda: materialize(cleaning.clean(staging, dims, rules, carry=list(_ARRIVAL))),
-            lambda: warehouse.rejected_rows.append(bad_rows, name),
-        )
+        cleaned, bad_rows = cleaning.cleaned_and_rejected(staging, dims, rules, list(_ARRIVAL))
         together(
             warehouse.spark,
+            lambda: warehouse.rejected_rows.append(bad_rows, name),
             lambda: history.append(cleaned, batch),
             lambda: _publish(warehouse, cleaned, dims, rules, batch),
         )
