@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,8 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array
 
 
 def passages(
-    texts: Iterable[str], boundary: re.Pattern, size: int = PIECE_BYTES
-) -> Iterator[tuple[slice, list[str]]]:
+    texts: Iterable[AnyStr], boundary: re.Pattern[AnyStr], size: int = PIECE_BYTES
+) -> Iterator[tuple[slice, list[AnyStr]]]:
     """The texts in groups, with long ones cut at the first `boundary` after `size` characters.
 
     A group has one passage from each of the texts that its slice names, and ends at every cut.

@@ -8,6 +8,7 @@ The index consists of *segments*. Each is built by the task that reads its docum
 bounded number of postings, and numbers its documents by *slot* in order of their ids.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import PIECE_BYTES, lists, slices, structs, text_function
+from skyledger.llm.batches import PIECE_BYTES, lists, passages, slices, structs, text_function
 from skyledger.llm.words import Words, encoded, folding
 from skyledger.session import materialize_as_table
 
@@ -27,6 +28,7 @@ SEGMENT_POSTINGS = 1 << 20
 
 # Every ASCII character but the letters and digits parts terms.
 _FOLDING = folding(spaces=bytes(code for code in range(128) if not chr(code).isalnum()))
+_BETWEEN_TERMS = re.compile(b" ")
 _SIEVE_BITS = 22
 _ROW = pa.schema(
     {
@@ -71,12 +73,13 @@ def build_index(
 
     Rows with a null id take no part, nor do null texts and those without a term. Every other row is
     a document, even if its id or text is repeated. Other columns are ignored, and an empty table
-    gives an empty index. A text of any length is read whole, with about 100 bytes of memory a term.
+    gives an empty index. A text of any length is read whole, a passage at a time, so memory goes by
+    the distinct terms of its passages.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
     )
-    length = text_function(lambda part: pa.array(_words(part).per_line()), "bigint")(F.col("text"))
+    length = text_function(_lengths, "bigint")(F.col("text"))
     lengths = texts.select(length.alias("n"))
     documents, terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     sieve = None if queries is None else _sieve(queries)
@@ -139,16 +142,29 @@ class _Indexer:
             yield parts
 
     def _counted(self, docs: pa.RecordBatch, first_row: int) -> _Counted:
-        words = _words(docs["text"])
-        lengths, chosen = words.per_line(), np.arange(len(words))
+        lengths, parts = np.zeros(len(docs), np.int64), []
+        for rows, words in _words_by_passage(docs["text"]):
+            sizes = words.per_line()
+            lengths[rows] += sizes
+            parts.append(self._postings(words, np.repeat(np.arange(len(docs))[rows], sizes)))
+        postings = pa.concat_tables(parts)
+        if len(parts) > 1:
+            of_whole_texts = postings.group_by(["row", "term"], use_threads=False)
+            postings = of_whole_texts.aggregate([("tf", "sum")]).select(["row", "term", "tf_sum"])
+        row, term, tf = (values.combine_chunks() for values in postings.columns)
+        doc_ids = np.array(docs["doc_id"])
+        return _Counted(doc_ids, lengths, row.to_numpy() + first_row, term, tf.to_numpy())
+
+    def _postings(self, words: Words, rows: np.ndarray) -> pa.Table:
+        """The `tf` of each `row` and `term`, given the row of each word."""
+        chosen = np.arange(len(words))
         if self.sieve is not None:
             holes = _holes(words)
             chosen = np.flatnonzero(self.sieve[holes >> 6] >> (holes & 63) & 1)
         terms = words.strings(chosen).dictionary_encode()
-        rows = np.repeat(np.arange(len(docs)), lengths)[chosen]
-        pairs, tfs = np.unique(rows << 32 | terms.indices.to_numpy(), return_counts=True)
+        pairs, tfs = np.unique(rows[chosen] << 32 | terms.indices.to_numpy(), return_counts=True)
         held = terms.dictionary.take(pairs & 0xFFFFFFFF)
-        return _Counted(np.array(docs["doc_id"]), lengths, (pairs >> 32) + first_row, held, tfs)
+        return pa.table({"row": pairs >> 32, "term": held, "tf": tfs})
 
     def _stratified(self, segment: int, parts: list[_Counted]) -> Iterator[pa.RecordBatch]:
         doc_ids, lengths, rows, terms, tfs = zip(*parts)
@@ -186,6 +202,19 @@ def _words(texts: pa.Array) -> Words:
     return Words(b"\n".join(text.translate(_FOLDING) for text in encoded(texts)))
 
 
+def _words_by_passage(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
+    folded = (text.translate(_FOLDING) for text in encoded(texts))
+    for rows, group in passages(folded, _BETWEEN_TERMS):
+        yield rows, Words(b"\n".join(group))
+
+
+def _lengths(texts: pa.Array) -> pa.Array:
+    lengths = np.zeros(len(texts), np.int64)
+    for rows, words in _words_by_passage(texts):
+        lengths[rows] += words.per_line()
+    return pa.array(lengths)
+
+
 def _holes(words: Words) -> np.ndarray:
     return (words.hashes() >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
 

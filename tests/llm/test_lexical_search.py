@@ -96,6 +96,13 @@ def test_a_very_long_text_counts_to_its_end(spark):
     assert_same(search(index, asked), plainly(docs, items, 50))
 
 
+def test_long_texts_among_short_ones_are_counted_across_their_passages(spark):
+    docs = list(enumerate(prose(n, size) for n, size in enumerate([9, 120_000, 0, 30, 60_000, 4])))
+    items = [(f"item {n}", prose(50 + n, 20)) for n in range(3)]
+    index = build_index(table(spark, docs, DOCS).coalesce(1))
+    assert_same(search(index, table(spark, items, ITEMS)), plainly(docs, items, 50))
+
+
 @pytest.mark.parametrize(("texts", "asked"), [([], ["a"]), ([None, "!"], ["a"]), (["a", "b"], [])])
 def test_empty_tables_and_texts_give_no_rows(spark, texts, asked):
     items = table(spark, [("only", text) for text in asked], ITEMS)
