@@ -27,6 +27,7 @@ from skyledger.sources.inbox import (
     Shards,
 )
 from skyledger.sources.journal import stream_entries
+from skyledger.sources.pruning import written_with
 
 FILES_PER_BATCH = 100_000
 # `file_path` is a file's name in the landing `folder`, and `address` where the part lies. A loose
@@ -71,8 +72,9 @@ def read_loose(
 ) -> DataFrame:
     """The `PARTS` of the `.csv` files that lie directly in any of the folders.
 
-    `wanted` chooses among the listed files by `folder` and `file_path`. No file that is older than
-    all the chosen ones is opened. Spark lists no file that is empty or starts with `_` or `.`.
+    `wanted` chooses among the listed files by `folder` and `file_path`. Of the others, only those
+    written in the same minutes are opened. Spark lists no file that is empty or starts with `_` or
+    `.`.
     """
     homes = (Folder(spark, folder) for folder in folders)
     addresses = [home.address() for home in homes if home.has_names()]
@@ -81,10 +83,8 @@ def read_loose(
     scan = _scan(spark, addresses)
     listed = _directly_in(scan, addresses)
     chosen = materialize(wanted(listed).select(*listed.columns).distinct())
-    oldest = chosen.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
-    if oldest is None:
-        return _nothing(spark)
-    return _read(chosen, scan.where(f"modificationTime >= timestamp_micros({oldest})"))
+    narrowed = written_with(scan, chosen, "modificationTime")
+    return _nothing(spark) if narrowed is None else _read(chosen, narrowed)
 
 
 def read_shards(spark: SparkSession, shards: Shards) -> DataFrame:
