@@ -107,9 +107,9 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:29}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _pages(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+def _pages(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     pages, since = warehouse.input("fetched_pages"), options.fetched_since
-    return pages.where(pages.fetched_at >= since.isoformat()) if since else pages
+    return pages.where(pages.fetched_at >= since.isoformat()) if since else None
 
 
 def _rules(options: argparse.Namespace) -> Rules:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.backlog import PageBacklog
 from skyledger.jobs.intake import Source, take_files, take_from_folders
 from skyledger.jobs.run import Outcome, Run
 from skyledger.plans import crawls, lines
@@ -26,7 +27,8 @@ CRAWLED_CARDS = {**REJECTED_CARDS, "file_name": "string", "line": "string"}
 def crawl(run: Run) -> Outcome:
     """Write a landing file per location and new crawl, and switch off the links that failed."""
     warehouse, table = run.warehouse, _crawled_cards(run.warehouse)
-    pages = warehouse.input("fetched_pages") if run.pages is None else run.pages
+    backlog = PageBacklog(warehouse, "runs", run.name, run.pages)
+    pages = backlog.pages([run.landing_folder])
     crawled = warehouse.ledger("crawled", CRAWL_KEY, CRAWL_PERIOD)
     done = crawled.near(pages, run.name)
     cards, failed = read_pages(warehouse, pages, run.rules, table, run.name, done)
@@ -37,6 +39,7 @@ def crawl(run: Run) -> Outcome:
         lambda: warehouse.rejected_cards.append(cards.where("reject_reason IS NOT NULL"), run.name),
         lambda: switch_off_links(warehouse, failed),
     )
+    backlog.finish([run.landing_folder])
     return Outcome({"files": files}, events=crawls.audit_events(failed, run.feed_id))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.failures import described, error_of, try_in_halves
 from skyledger.jobs import acquire, publish
 from skyledger.jobs.audit import log_rows, raise_alerts
+from skyledger.jobs.backlog import PageBacklog
 from skyledger.jobs.conform import add_descriptions, append_facts
 from skyledger.jobs.intake import Intake, Source, take_files, take_from_folders
 from skyledger.jobs.run import Run
@@ -124,12 +125,14 @@ def crawl_due_feeds(
     crawling = {feed: path for feed, path in paths.items() if path is not None}
     errors, link_errors = dict.fromkeys(paths, NO_FOLDER), []
     if crawling:
+        backlog, due = PageBacklog(warehouse, "feeds", _batch(warehouse), pages), crawling.values()
         try:
-            cards, failed = _read_new_pages(warehouse, set(crawling.values()), pages, rules)
+            cards, failed = _read_new_pages(warehouse, set(due), backlog.pages(due), rules)
         except Exception as error:
             errors |= dict.fromkeys(crawling, described(error))
         else:
             reached = _land(warehouse, landing_root, crawling, cards, failed)
+            backlog.finish(reached)
             errors |= {feed: "" for feed, path in crawling.items() if path in reached}
             link_errors = [crawls.audit_events(failed, min(crawling)).where("status = 'ERR'")]
 
@@ -199,10 +202,10 @@ def _landed_crawls(warehouse: Warehouse) -> Ledger:
 
 
 def _read_new_pages(
-    warehouse: Warehouse, paths: set[str], pages: DataFrame | None, rules: Rules
+    warehouse: Warehouse, paths: set[str], pages: DataFrame, rules: Rules
 ) -> list[DataFrame]:
     """The cards of the crawls that any of these folders lacks, and the failed crawls."""
-    pages, batch = warehouse.input("fetched_pages") if pages is None else pages, _batch(warehouse)
+    batch = _batch(warehouse)
     held = _landed_crawls(warehouse).near(pages, batch).where(F.col("download_path").isin(*paths))
     everywhere = held.groupBy(*crawls.CRAWL).count().where(f"count = {len(paths)}")
     table = warehouse.table("feed_cards", acquire.CRAWLED_CARDS)

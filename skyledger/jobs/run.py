@@ -23,7 +23,7 @@ class Run:
     Attributes:
         number: counts the warehouse's runs from 1.
         feed_id: the feed in whose name the run is logged.
-        pages: the fetched pages to crawl; by default the whole input table.
+        pages: the fetched pages to crawl; by default what is new in the input table.
         files: the landing files to extract; by default those that crawl stages have written.
         needs_files: end the run, changing nothing, when there is no new file to extract.
         stop_after: one of `STOP_POINTS`, to inspect a run halfway or to rehearse a recovery.
