@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ACTIONS_AT_ONCE = 16
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -26,7 +27,7 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "256k",
     # By default, each of up to 10,000 landing files or partitions is looked up in its own task.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    _LISTING_SETTING: "16",
     # Runs and micro-batches repeat the same plans, so their generated code is worth sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -42,6 +43,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bound_listing_tasks(spark: SparkSession) -> None:
+    """List many folders in a task per core, not per folder, unless the session has chosen."""
+    if spark.conf.get(_LISTING_SETTING, None) is None:
+        spark.conf.set(_LISTING_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

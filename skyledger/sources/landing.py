@@ -2,6 +2,7 @@
 
 A file that cannot be read fails no job and is not passed over either. The listing and the contents
 are scanned apart, and whatever the first has and the second lacks comes back with its `problem`.
+Deliveries on a mounted file system are listed and read in one pass, with no list on the driver.
 """
 
 from collections import defaultdict
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import LANDING_FILES, widen
-from skyledger.session import local_rows, materialize
+from skyledger.session import bound_listing_tasks, local_rows, materialize
 from skyledger.sources.files import Folder, literal_path
 from skyledger.sources.inbox import (
     DELIVERIES,
@@ -27,6 +28,7 @@ from skyledger.sources.inbox import (
     Shards,
 )
 from skyledger.sources.journal import stream_entries
+from skyledger.sources.mounted import MOUNTED, scan_mounted
 from skyledger.sources.pruning import written_with
 
 FILES_PER_BATCH = 100_000
@@ -37,6 +39,7 @@ PARTS = LANDING_FILES | dict.fromkeys(
 )
 
 _PART = f"(?s)^(.*)/{DELIVERIES}/(([^/]+)/shard=[0-9]+)/name=(~?)(!?)([^/]+)/part-[^/]+$"
+_TITLED_PART = "/name=~?![^/]+/[^/]+$"
 _LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
 _WHOLE_FILES = {
     "path": "string",
@@ -92,8 +95,7 @@ def read_shards(spark: SparkSession, shards: Shards) -> DataFrame:
 
     Shards that a retention policy has taken away are passed over.
     """
-    groups = (_read(_listed(scan), scan) for scan in _scans(spark, shards))
-    return _csv(reduce(DataFrame.union, groups, _nothing(spark)))
+    return _csv(reduce(DataFrame.union, _delivered(spark, shards), _nothing(spark)))
 
 
 def read_files(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
@@ -124,9 +126,8 @@ def list_everything(spark: SparkSession, root: str) -> DataFrame:
     while files := list(islice(loose, FILES_PER_BATCH)):
         named = widen(local_rows(spark, files, "path string, length bigint"), _WHOLE_FILES)
         found.append(materialize(_listed(named).withColumn("is_empty", F.expr("length = 0"))))
-    for scan in _scans(spark, shards):
-        titled = scan.where(F.col("_metadata.file_path").rlike("/name=~?![^/]+/[^/]+$"))
-        found.append(_read(_listed(scan), titled).withColumn("is_empty", F.lit(False)))
+    for parts in _delivered(spark, shards, _TITLED_PART):
+        found.append(parts.withColumn("is_empty", F.lit(False)))
     return reduce(DataFrame.union, (parts.select(*columns) for parts in found))
 
 
@@ -146,7 +147,19 @@ def stream_landing(
     return marks.toDF("mark").withColumn("folder", F.lit(folder))
 
 
+def _delivered(spark: SparkSession, shards: Shards, opened: str = "") -> Iterator[DataFrame]:
+    """The shards' parts, in groups. Only those whose path has a match of `opened` are read."""
+    mounted = {shard: files for shard, files in shards.items() if shard.startswith(MOUNTED)}
+    if mounted:
+        scan = scan_mounted(spark, mounted, _largest_file(spark), opened)
+        yield _stored(_listed(scan, _text()))
+    for scan in _scans(spark, {shard: shards[shard] for shard in shards if shard not in mounted}):
+        chosen = scan.where(F.col("_metadata.file_path").rlike(opened)) if opened else scan
+        yield _read(_listed(scan), chosen)
+
+
 def _scan(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
+    bound_listing_tasks(spark)
     return spark.read.load(list(map(literal_path, addresses)), "binaryFile", **_SCAN)
 
 
@@ -163,7 +176,7 @@ def _scans(spark: SparkSession, shards: Shards) -> Iterator[DataFrame]:
                 yield _scan(spark, left)
 
 
-def _listed(scan: DataFrame) -> DataFrame:
+def _listed(scan: DataFrame, *carried: Column) -> DataFrame:
     """What the paths of a scan say. Without `content`, Spark opens no file."""
     path = F.col("path")
     folder, shard, delivery, is_open, has_title, name = (
@@ -185,18 +198,24 @@ def _listed(scan: DataFrame) -> DataFrame:
         (has_title != "").alias("has_title"),
         "modificationTime",
         "length",
+        *carried,
     )
 
 
 def _read(listed: DataFrame, scan: DataFrame) -> DataFrame:
-    """The listed parts with what the scan can read of them, stored since files may change."""
-    fits = F.col("length") <= int(scan.sparkSession.conf.get(_LARGEST_FILE_SETTING))
-    texts = scan.where(fits).selectExpr("path AS address", "make_valid_utf8(string(content)) text")
-    text = F.col("text")
+    """The listed parts with what the scan can read of them."""
+    fitting = scan.where(F.col("length") <= _largest_file(scan.sparkSession))
+    texts = fitting.select(F.col("path").alias("address"), _text())
+    return _stored(listed.join(texts.hint("merge"), "address", "left"))
+
+
+def _stored(listed: DataFrame) -> DataFrame:
+    """The `PARTS` of listed files with their `text`, if any, stored since files may change."""
+    text, fits = F.col("text"), F.col("length") <= _largest_file(listed.sparkSession)
     title = F.when(F.col("has_title"), F.substring_index(text, "\n", 1))
     start = F.coalesce(F.length(title) + 2, F.lit(1))
     end = F.length(text) - F.col("is_open").cast("int")
-    parts = listed.join(texts.hint("merge"), "address", "left").withColumns(
+    parts = listed.withColumns(
         {
             "file_path": F.coalesce(_decoded(title), "file_path"),
             "arrived_at": F.col("modificationTime"),
@@ -207,6 +226,14 @@ def _read(listed: DataFrame, scan: DataFrame) -> DataFrame:
     return materialize(widen(parts, PARTS))
 
 
+def _text() -> Column:
+    return F.expr("make_valid_utf8(string(content)) AS text")
+
+
+def _largest_file(spark: SparkSession) -> int:
+    return int(spark.conf.get(_LARGEST_FILE_SETTING))
+
+
 def _directly_in(scan: DataFrame, folders: list[str]) -> DataFrame:
     return _csv(_listed(scan).where(F.col("folder").isin(folders)))
 

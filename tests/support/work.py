@@ -11,6 +11,9 @@ class Work:
     files_listed: int = 0
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
+    tasks: int = 0
+    result_bytes: int = 0
 
 
 @contextmanager
@@ -29,3 +32,6 @@ def measured(spark) -> Iterator[Work]:
             stage = context.statusStore().lastStageAttempt(number)
             work.rows_read += stage.inputRecords()
             work.rows_written += stage.outputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+            work.tasks += stage.numCompleteTasks()
+            work.result_bytes += stage.resultSize()
