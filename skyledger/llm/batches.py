@@ -10,19 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import bound_arrow_batches
+
 # Work arrays are tens of times larger than their text, and are fastest while they stay in cache.
 PIECE_BYTES = 1 << 18
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
-
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Give Arrow batches a limit in bytes that suits texts, unless the session has chosen one.
-
-    Spark's default is 64 MB, and each task holds several copies of a batch outside the JVM's heap.
-    Plans read the setting when they run, so it has to stay. It changes no result.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_function(

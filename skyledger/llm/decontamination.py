@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import (
-    bound_arrow_batches,
     lists,
     offsets,
     portions,
@@ -30,7 +29,7 @@ from skyledger.llm.batches import (
 from skyledger.llm.columns import column, unused_name
 from skyledger.llm.suffixes import maximal_matches, suffix_array
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.session import materialize
+from skyledger.session import bound_arrow_batches, materialize
 
 _FOUND = (
     "struct<n_words: bigint, hit: array<struct<doc_word: bigint, length: bigint>>, matches: array<"

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import (
     PIECE_BYTES,
-    bound_arrow_batches,
     expand,
     offsets,
     passages,
@@ -34,7 +33,7 @@ from skyledger.llm.batches import (
 from skyledger.llm.characters import Characters, SpanHashes, distinct
 from skyledger.llm.columns import column, unused_name
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.session import materialize
+from skyledger.session import bound_arrow_batches, materialize
 
 UNDETERMINED = "und"
 

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from skyledger.llm.batches import bound_arrow_batches, packed, unpacked
+from skyledger.llm.batches import packed, unpacked
 from skyledger.llm.characters import SpanHashes
 from skyledger.llm.words import Words, encoded, folding, scrambled
-from skyledger.session import materialize, materialize_as_table, shuffle_tasks
+from skyledger.session import bound_arrow_batches, materialize, materialize_as_table, shuffle_tasks
 
 BLOCK_BYTES = 4 << 20
 SHARD_NGRAMS = 2 << 20

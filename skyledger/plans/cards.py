@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import readings
 from skyledger.operators import markup
 from skyledger.schemas import PAGES, ddl
-from skyledger.session import spread
+from skyledger.session import bound_arrow_batches, spread
 
 IS_GOOD_PAGE = "http_status <=> 200 AND html IS NOT NULL"
 
@@ -30,8 +30,10 @@ def parse_pages(
     """Each good response's `heading` and array of `cards`, in place of its markup.
 
     Pages are parsed where they are read, so later shuffles carry only the extracted texts.
-    Repeated rows stay repeated. Only the requests that `wanted` lets through are parsed.
+    Repeated rows stay repeated. Only the requests that `wanted` lets through are parsed. A task
+    holds a few megabytes of pages at a time, however many it reads.
     """
+    bound_arrow_batches(pages.sparkSession)
     cards = f"array<struct<{ddl(dict.fromkeys(markup.CARD_TEXTS, 'string'))}>>"
     good = spread(pages.where(IS_GOOD_PAGE).selectExpr(*_REQUEST, "html"))
     parsed = {**_REQUEST, "heading": "string", "cards": cards}

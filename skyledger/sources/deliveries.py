@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.failures import try_each
-from skyledger.session import local_rows, require_shared, shuffle_tasks
+from skyledger.session import bound_arrow_batches, local_rows, require_shared, shuffle_tasks
 from skyledger.sources.files import Folder
 from skyledger.sources.inbox import DELIVERIES, FILES_PER_SHARD, LONGEST_NAME, STAGED, Inbox
 
@@ -160,4 +160,5 @@ def _write_mounted(texts: DataFrame, folder: str) -> None:
             os.rename(draft, f"{folder}/share={share}/shard={shard}")
         yield from ()
 
+    bound_arrow_batches(texts.sparkSession)
     texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()
