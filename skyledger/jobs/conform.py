@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.run import Outcome, Run
-from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ordered import Numbered
 from skyledger.plans import cleaning, dimensions, facts
 from skyledger.rules import Rules
@@ -119,14 +118,14 @@ def append_facts(
     )
     fresh = conform(new.rows.withColumn("id", F.col("id") + last_id), history.schema)
     merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh)))
-    contested, sizes = together(
+    (_, expire), sizes = together(
         history.spark,
-        lambda: broadcast_if_small(facts.contested_slots(merged)),
+        lambda: facts.prepare_expiry(merged),
         lambda: history.sizes_of(slots, "rows"),
     )
     write(
         replace(history, sizes=sizes + added),
-        facts.expire_losers(read(history, partitions).unionByName(fresh), contested),
+        expire(read(history, partitions).unionByName(fresh)),
         partitions,
         last_id=last_id + new.count,
         appended=new.count,

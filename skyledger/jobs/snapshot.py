@@ -42,7 +42,10 @@ def refresh_snapshot(warehouse: Warehouse, rules: Rules, **notes) -> None:
     # Stored facts come a date at a time, so their rows need no shuffle to make few files.
     snapshot = replace(warehouse.snapshot, shuffles=not history.version())
     (dates, partitions), basis = _what_changed(warehouse, dims, rules)
-    rows = marts.snapshot(history.read_current(partitions), dims, rules)
+    current = history.read_current(partitions)
+    if snapshot.shuffles:
+        snapshot = replace(snapshot, sizes=history.sizes_of(current))
+    rows = marts.snapshot(current, dims, rules)
     if dates is None:
         snapshot.replace(rows, rows=F.count("*"), basis=basis, **notes)
         counts = _counted(snapshot.read())

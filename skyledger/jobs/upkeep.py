@@ -28,14 +28,9 @@ def repair_expiry(warehouse: Warehouse) -> DataFrame:
     """Expire every superseded version. Returns the facts with `newly_expired`."""
     history = warehouse.facts
     slots = materialize(facts.slot_summary(history.read()))
-    contested = broadcast_if_small(facts.contested_slots(slots))
-    return _rewrite(
-        history,
-        lambda rows: facts.expire_losers(rows, contested),
-        contested,
-        history.sizes_of(slots, "rows"),
-        newly_expired="false",
-    )
+    contested, expire = facts.prepare_expiry(slots)
+    sizes = history.sizes_of(slots, "rows")
+    return _rewrite(history, expire, contested, sizes, newly_expired="false")
 
 
 def withdraw_staged_hours(warehouse: Warehouse) -> DataFrame:
@@ -130,10 +125,10 @@ def merge_duplicate_provinces(warehouse: Warehouse) -> DataFrame:
     )
     merged = broadcast_if_small(provinces.merged_members(mapping.read()))
     moved = provinces.move_to_survivors(slots.join(merged, "province_id", "semi"), merged)
-    contested = broadcast_if_small(facts.contested_slots(facts.merge_slots(moved)))
+    contested, expire = facts.prepare_expiry(facts.merge_slots(moved))
     _rewrite(
         history,
-        lambda rows: facts.expire_losers(provinces.move_to_survivors(rows, merged), contested),
+        lambda rows: expire(provinces.move_to_survivors(rows, merged)),
         moved.where("is_moved").unionByName(contested, allowMissingColumns=True),
         history.sizes_of(slots, "rows"),
     )

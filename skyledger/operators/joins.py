@@ -38,10 +38,15 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     Spark estimates a summary of a large table to be large too, and would shuffle the other side
     of the join before finding out otherwise. Columns hold single values or arrays of numbers.
     """
+    return measured_for_join(table, max_bytes)[0]
+
+
+def measured_for_join(table: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
+    """The result of `broadcast_if_small`, and whether it will be broadcast."""
     table = materialize(table)
     widths = " + ".join(_width(name, kind) for name, kind in table.dtypes)
     size = table.selectExpr(f"sum({widths})").first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+    return (F.broadcast(table), True) if size <= max_bytes else (table.hint("merge"), False)
 
 
 def _width(name: str, kind: str) -> str:

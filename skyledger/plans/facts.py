@@ -1,11 +1,17 @@
 """The fact history, where versions are appended and expired but never deleted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import broadcast_if_small, lookup, same
+from skyledger.operators.joins import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    lookup,
+    measured_for_join,
+    same,
+)
 from skyledger.operators.ordered import Numbered, assign_row_ids
 from skyledger.plans.cleaning import drop_missing
 from skyledger.plans.dimensions import with_date_keys
@@ -64,6 +70,23 @@ def expire_losers(facts: DataFrame, contested: DataFrame) -> DataFrame:
     )
 
 
+def prepare_expiry(slots: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The stored `contested_slots` of a `slot_summary`, and `expire_losers` for those slots.
+
+    If they are too many to broadcast, only unexpired versions are shuffled to meet them. The
+    expired ones, which are most of a history and cannot change, take a scan of their own.
+    """
+    contested, is_broadcast = measured_for_join(contested_slots(slots), BROADCAST_BYTES)
+
+    def expire(facts: DataFrame) -> DataFrame:
+        if is_broadcast:
+            return expire_losers(facts, contested)
+        settled = facts.where("is_expired").withColumn("newly_expired", F.lit(False))
+        return expire_losers(facts.where("is_expired IS NOT TRUE"), contested).unionByName(settled)
+
+    return contested, expire
+
+
 def expired_last_versions(facts: DataFrame) -> DataFrame:
     """The `id` of each slot's last version, if even that is expired. Such slots are rare."""
     slots = facts.where(HAS_SLOT).groupBy(*SLOT)

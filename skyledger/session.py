@@ -112,6 +112,30 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows, whose actions run under `settings` that affect no other job."""
+    return moved_to(copy_session(rows.sparkSession, settings), rows)
+
+
+def copy_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session on the same cluster and catalog that differs only in `settings`."""
+    own = spark.newSession()
+    changed = spark.conf.getAll.items() - own.conf.getAll.items()
+    for name, value in [*changed, *settings.items()]:
+        own.conf.set(name, value)
+    return own
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of another session as rows of this one. Nothing is computed."""
+    view = f"skyledger_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a table whose size Spark knows, and whose scan needs no Python worker."""
     kinds = StructType.fromDDL(schema)

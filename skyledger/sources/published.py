@@ -6,13 +6,16 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_tasks, with_settings
 from skyledger.sources.buckets import Buckets, quoted
 from skyledger.sources.files import Folder, literal_path
+from skyledger.sources.writers import UNSORTED_WRITE, fills_files
 
 _DATE = "date_forecast"
+_TASK_ROWS = 400_000
 
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
@@ -83,7 +86,7 @@ class CatalogMart:
         home = spark.catalog.getDatabase(self.database).locationUri
         folder = f"{home}/{self.table}-versions/{uuid.uuid4().hex}"
         if not spark.catalog.tableExists(self.name):
-            return self._create(change(seed), folder)
+            return self._create(change(seed), folder, _date_sizes(source, seed).values())
 
         spark.catalog.refreshTable(self.name)
         held, (is_partitioned, buckets), stamps = spark.table(self.name), self._layout(), {}
@@ -91,7 +94,8 @@ class CatalogMart:
             _write(change(held), folder, None, buckets)
             spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(folder)}")
         elif touched := _touched_dates(held, source, available):
-            _write(change(held.where(F.col(_DATE).isin(touched))), folder, _DATE, buckets)
+            on_dates = F.col(_DATE).isin([F.date_from_unix_date(F.lit(day)) for day in touched])
+            _write(change(held.where(on_dates)), folder, _DATE, buckets, touched.values())
             stamps = _stamps(spark, [folder])
             self._point_dates_at(folder)
         spark.catalog.refreshTable(self.name)
@@ -111,9 +115,9 @@ class CatalogMart:
         bucket_keys = re.findall(r"\w+", described.get("Bucket Columns", ""))
         return bool(keys), Buckets(bucket_keys, int(count)) if count else None
 
-    def _create(self, rows: DataFrame, folder: str) -> dict[str, int]:
+    def _create(self, rows: DataFrame, folder: str, sizes: Collection[int]) -> dict[str, int]:
         """The table gets its name only once it has all its rows."""
-        _write(rows, folder, _DATE, None)
+        _write(rows, folder, _DATE, None, sizes)
         stamps, draft = _stamps(self.spark, [folder]), f"{self.name}_{uuid.uuid4().hex}"
         self.spark.sql(
             f"CREATE TABLE {draft} ({', '.join(map(' '.join, rows.dtypes))}) USING parquet "
@@ -132,12 +136,17 @@ class CatalogMart:
             self.spark.sql(f"ALTER TABLE {self.name} {clause} LOCATION {location}")
 
 
-def _touched_dates(held: DataFrame, source: DataFrame, available: Collection[str]) -> list[Column]:
+def _touched_dates(
+    held: DataFrame, source: DataFrame, available: Collection[str]
+) -> dict[int, int]:
     unchecked = held.where(~F.col(_DATE).cast("string").isin(*available))
-    unavailable = unchecked.where("NOT is_available <=> true")
-    dates = source.select(_DATE).union(unavailable.select(_DATE)).distinct()
-    days = dates.select(F.unix_date(_DATE)).collect()
-    return [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+    return _date_sizes(source, unchecked.where("NOT is_available <=> true"))
+
+
+def _date_sizes(some: DataFrame, others: DataFrame) -> dict[int, int]:
+    """How many rows each date has, by its number of days since 1970."""
+    dates = some.select(_DATE).union(others.select(_DATE))
+    return dict(dates.groupBy(F.unix_date(_DATE)).count().collect())
 
 
 def _stamps(spark: SparkSession, folders: Collection[str]) -> dict[str, int]:
@@ -147,8 +156,19 @@ def _stamps(spark: SparkSession, folders: Collection[str]) -> dict[str, int]:
     return dict(files.groupBy(day).agg(stamp).collect())
 
 
-def _write(rows: DataFrame, folder: str, by: str | None, buckets: Buckets | None) -> None:
+def _write(
+    rows: DataFrame,
+    folder: str,
+    by: str | None,
+    buckets: Buckets | None,
+    sizes: Collection[int] = (),
+) -> None:
+    """Rows of a few dates with large `sizes` are written by the tasks that have merged them."""
     if buckets:
         buckets.write(rows, folder, by)
+    elif fills_files(rows.sparkSession, sizes):
+        tasks = max(shuffle_tasks(rows.sparkSession), sum(sizes) // _TASK_ROWS)
+        settings = UNSORTED_WRITE | {"spark.sql.shuffle.partitions": tasks}
+        with_settings(rows, settings).write.parquet(folder, partitionBy=by)
     else:
         (rows.hint("rebalance", by) if by else rows).write.parquet(folder, partitionBy=by)

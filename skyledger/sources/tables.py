@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Schema, conform, ddl, widen
-from skyledger.session import shuffle_tasks
+from skyledger.session import shuffle_tasks, with_settings
 from skyledger.sources.files import Folder, last_number
+from skyledger.sources.writers import UNSORTED_WRITE, fills_files
 
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,6 +47,7 @@ class Table:
     `cut_by` names a column along which a crowded partition is cut into tasks of equally many
     rows. Without it, partitions are cut by their bytes, which undercounts near-identical rows.
     Finding the cuts takes an extra pass, unless a writer gives the `sizes` of the partitions.
+    If those show a few large partitions, the rows are written with neither a shuffle nor a sort.
     `pushdown` turns partition names into a looser condition that a scan of the seed can use.
     A writer whose rows already come grouped by partition turns `shuffles` off.
 
@@ -174,8 +176,8 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that a small partition gets few files and a large one many tasks."""
-        if not self.shuffles:
-            return rows
+        if not self.shuffles or fills_files(self.spark, (self.sizes or {}).values()):
+            return with_settings(rows, UNSORTED_WRITE)
         if not self.cut_by:
             return rows.hint("rebalance", PART)
         if self.sizes is None:
