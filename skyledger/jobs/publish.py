@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from skyledger.plans import documents, facts, marts
 from skyledger.plans.dimensions import max_id
 from skyledger.rules import Rules
 from skyledger.schemas import DAY_KEY, MART_CHANGES
-from skyledger.session import materialize, together
+from skyledger.session import copy_session, materialize, moved_to, together
 from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.exports import JsonExport
 from skyledger.sources.journal import Journal
@@ -23,6 +24,13 @@ from skyledger.sources.published import CatalogMart
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
+# Publishing sorts what a task reads, and snapshot rows then take many times their stored size.
+_SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "32k",
+}
+_LARGE_SNAPSHOT_ROWS = 1_000_000
+
 
 class _News(NamedTuple):
     """Snapshot rows for a mart, its next receipt, and the dates that it still has as published."""
@@ -146,7 +154,14 @@ def _unpublished(run: Run, name: str, shared: Sequence = ()) -> _News:
         receipt["state"] = [mart.version() + 1, *shared]
     taken = last["folders"] if last.get("state") == state else {}
     shown = {day for day in intact if taken.get(day) == receipt["folders"].get(day)}
-    return _News(snapshot.read(receipt["folders"].keys() - shown), receipt, intact)
+    return _News(_read_in_pieces(snapshot, receipt["folders"].keys() - shown), receipt, intact)
+
+
+def _read_in_pieces(snapshot: Table, dates: Collection[str]) -> DataFrame:
+    if snapshot.note("rows", 0) <= _LARGE_SNAPSHOT_ROWS:
+        return snapshot.read(dates)
+    in_pieces = replace(snapshot, spark=copy_session(snapshot.spark, _SMALL_SPLITS))
+    return moved_to(snapshot.spark, in_pieces.read(dates))
 
 
 def _publish(

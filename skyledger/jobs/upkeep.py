@@ -159,6 +159,7 @@ def retract_captures(warehouse: Warehouse, day: date | None, rules: Rules) -> No
             lambda: archived_facts(warehouse).append(history.read().where(is_bad), batch),
             lambda: restored_facts(warehouse).append(heirs, batch),
         )
+        restored = broadcast_if_small(restored.select("id"))
         # The highest id may be among those removed, so the next load has to look it up.
         replace(history, sizes=history.sizes_of(slots, "rows")).update(
             lambda rows: facts.restore(rows.where(~is_bad.eqNullSafe(True)), restored),

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ddl
-from skyledger.session import shuffle_tasks
+from skyledger.session import shuffle_tasks, with_settings
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import PART, Table
+from skyledger.sources.writers import UNSORTED_WRITE
 
 _MOST_BUCKETS = 4096
 _OUTGROWN_AT = 4
+# An upsert sorts each bucket in one task, which takes about a kilobyte for each row.
+_BUCKET_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,10 @@ class Buckets:
         count = spark.sparkContext.defaultParallelism // cores_each
         return cls(keys, min(max(count, 2), _MOST_BUCKETS))
 
+    def holding(self, rows: int) -> "Buckets":
+        """These buckets, or more if that many rows would crowd them."""
+        return replace(self, count=max(self.count, min(rows // _BUCKET_ROWS, _MOST_BUCKETS)))
+
     def clause(self) -> str:
         """The buckets as `CREATE TABLE` declares them."""
         return f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
@@ -55,9 +62,9 @@ class Buckets:
 class BucketedTable(Table):
     """A partitioned table that is bucketed too.
 
-    It keeps the number of buckets that it was written with until `buckets` asks for four times as
-    many. The next `merge` then rewrites it whole, so a table begun on a small cluster does not
-    confine a large one to a few tasks.
+    It keeps the number of buckets that it was written with until `buckets`, or the rows of its
+    largest write, ask for four times as many. The next `merge` then rewrites it whole, so a table
+    begun small or on a small cluster does not stay confined to a few tasks.
     """
 
     buckets: Buckets | None = None
@@ -75,16 +82,26 @@ class BucketedTable(Table):
         leave the rows of other partitions as they are, since it gets all when buckets are made.
         """
         if not self._keeps_buckets():
-            super().replace(change(self.read()), buckets=self.buckets.count, **notes)
+            self._replace_in(self._wanted_buckets(), change(self.read()), None, notes)
             return
         with self._scan(partitions) as held:
-            replace(self, shuffles=False).replace(change(held), partitions, **notes)
+            rows = change(held)
+            if self.note("most_rows", 0) > _OUTGROWN_AT * _BUCKET_ROWS:
+                # Rows that were just grouped by the keys are then aligned without a second shuffle.
+                tasks = {"spark.sql.shuffle.partitions": self._stored_buckets().count}
+                rows = with_settings(rows, UNSORTED_WRITE | tasks)
+            replace(self, shuffles=False).replace(rows, partitions, **notes)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, /, **notes
     ) -> None:
-        buckets = self._stored_buckets()
-        notes["buckets"] = buckets.count
+        self._replace_in(self._stored_buckets(), rows, partitions, notes)
+
+    def _replace_in(
+        self, buckets: Buckets, rows: DataFrame, partitions: Collection[str] | None, notes: dict
+    ) -> None:
+        most_rows = F.greatest(F.count("*"), F.lit(self.note("most_rows", 0)))
+        notes = notes | {"buckets": buckets.count, "most_rows": most_rows}
         Table.replace(replace(self, buckets=buckets), rows, partitions, **notes)
 
     @contextmanager
@@ -105,17 +122,23 @@ class BucketedTable(Table):
             yield self.spark.table(table).drop(PART)
 
     def _keeps_buckets(self) -> bool:
-        return self.buckets.count < _OUTGROWN_AT * self.note("buckets", 0)
+        stored = self.note("buckets")
+        return bool(stored) and self._wanted_buckets().count < _OUTGROWN_AT * stored
+
+    def _wanted_buckets(self) -> Buckets:
+        rows = self.note("most_rows")
+        return self.buckets.holding(self.read().count() if rows is None else rows)
 
     def _stored_buckets(self) -> Buckets:
-        return replace(self.buckets, count=self.note("buckets", self.buckets.count))
+        stored = self.note("buckets")
+        return replace(self.buckets, count=stored) if stored else self._wanted_buckets()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """One file for each bucket of each partition, and all cores at work on them."""
         if not self.shuffles:
             return rows
         bucket = F.pmod(F.hash(*self.buckets.keys), F.lit(self.buckets.count))
-        return rows.repartition(shuffle_tasks(self.spark), PART, bucket)
+        return rows.repartition(max(shuffle_tasks(self.spark), self.buckets.count), PART, bucket)
 
     def _save(self, rows: DataFrame, path: str, split_by: str | None) -> None:
         self.buckets.write(rows, path, split_by)

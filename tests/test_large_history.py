@@ -1,10 +1,13 @@
 """What the jobs do once a history is large, tried on small ones by lowering their thresholds."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs import conform, upkeep
 from skyledger.plans import facts, marts
-from skyledger.queries.marts import publish_to_catalog
+from skyledger.queries.marts import publish_to_catalog, retract_bad_captures
 from skyledger.session import with_settings
 from skyledger.sources.published import CatalogMart
 from skyledger.sources.warehouse import Warehouse
@@ -88,3 +91,26 @@ def test_the_settings_of_one_write_reach_no_other_job(spark, configure):
     assert [rows.sparkSession.conf.get(name) for name in (setting, inherited)] == ["9", "7"]
     assert rows.count() == 5 and spark.conf.get(setting) == "0"
     assert type(spark).active() is spark
+
+
+@pytest.mark.parametrize("given", [0, 4000])
+def test_a_larger_mart_is_merged_in_more_tasks(spark, tmp_path, monkeypatch, given):
+    monkeypatch.setattr("skyledger.sources.buckets._BUCKET_ROWS", 200)
+    hour = {"date_forecast": date(2024, 3, 4), "time_forecast": "10:00"}
+    hours = [{"province": str(number), **hour} for number in range(4000)]
+    mart = Warehouse(spark, write_inputs(tmp_path / "given", hourly_mart=hours[:given])).hourly_mart
+    grown = Warehouse(spark, write_inputs(tmp_path / "grown", hourly_mart=hours))
+    source = grown.input("hourly_mart")
+    mart.replace(source)
+    for _ in range(2):
+        mart.merge(lambda rows: marts.upsert_hourly(rows, mart.aligned(source)), None)
+    files = dict(mart.read().groupBy(F.input_file_name()).count().collect())
+    assert sum(files.values()) == 4000 and max(files.values()) < 400
+
+
+def test_a_large_retraction_gives_the_same_mart(spark, awkward_dir, large, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.buckets._BUCKET_ROWS", 1)
+    monkeypatch.setattr("skyledger.sources.buckets._MOST_BUCKETS", 7)
+    monkeypatch.setattr("skyledger.jobs.publish._LARGE_SNAPSHOT_ROWS", 0)
+    expected = Database(awkward_dir).expected("retract_bad_captures")
+    assert_same_rows(retract_bad_captures(spark, awkward_dir), expected)
