@@ -7,6 +7,7 @@ Nearly all n-grams are rare, and none of those ever becomes a string:
    to its *shard* with its count and a pointer to its occurrences, which is the block's number.
 3. A shard adds the counts up and sends the frequent fingerprints back along their pointers.
 4. Each block compares all their occurrences word by word, and spells out what it really holds.
+5. It sends each shard one row with those phrases and counts, and the shard adds them up.
 
 A collision can only make a fingerprint look more frequent, and step 4 takes it apart again.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from skyledger.llm.batches import packed, unpacked
+from skyledger.llm.batches import lists, packed, unpacked
 from skyledger.llm.characters import SpanHashes
 from skyledger.llm.words import Words, encoded, folding, scrambled
 from skyledger.session import bound_arrow_batches, materialize, materialize_as_table, shuffle_tasks
@@ -39,6 +40,9 @@ UNKNOWN_LANGUAGE = "und"
 _FOLDING = folding(spaces=b"\t", breaks=b".,;:!?\n\v\f\r")
 _REST_OF_WORD = re.compile(rb"[^ \n]*")
 _BLOCK = "lang string, words long, bytes long, text binary"
+_SPELT = pa.schema(
+    {"shard": pa.int64(), "lang": pa.string(), "phrases": pa.string(), "counts": pa.binary()}
+)
 _PHRASES = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
 
 
@@ -90,11 +94,13 @@ def count_ngrams(
         .cogroup(frequent.groupBy("block"))
         .applyInArrow(
             lambda block, wanted: census.verified(block, wanted),
-            "lang string, phrase string, count long",
+            "shard long, lang string, phrases string, counts binary",
         )
     )
-    counted = found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return NgramCounts(materialize_as_table(counted.where(F.col("count") >= min_count)), totals)
+    counted = found.groupBy("shard").applyInArrow(
+        lambda rows: census.summed(rows), "lang string, phrase string, count long"
+    )
+    return NgramCounts(materialize_as_table(counted), totals)
 
 
 @dataclass(frozen=True)
@@ -172,13 +178,13 @@ class _Census:
         return pointers.append_column("marks", packed(kept, marks[is_frequent])).filter(kept > 0)
 
     def verified(self, blocks: pa.Table, wanted: pa.Table) -> pa.Table:
-        """One block's count of every phrase that has a `wanted` fingerprint.
+        """One block's count of every phrase that has a `wanted` fingerprint, in a row per shard.
 
         One occurrence of a fingerprint speaks for all that have the same words. Any other is a
         collision, and speaks for itself.
         """
         if not len(wanted):
-            return _PHRASES.empty_table()
+            return _SPELT.empty_table()
         (block,) = blocks.to_pylist()
         sizes, marks = unpacked(wanted["marks"], np.uint32)
         frequent = pd.Index(np.repeat(wanted["shard"].to_numpy(), sizes) << 32 | marks)
@@ -195,11 +201,21 @@ class _Census:
                 differs = word_ids[speakers + step] != word_ids[starts + step]
                 speakers[differs] = starts[differs]
             speakers, counts = np.unique(speakers, return_counts=True)
+            shards = frequent.to_numpy()[numbers[np.searchsorted(starts, speakers)]] >> 32
             parts = (spelt.dictionary.take(word_ids[speakers + step]) for step in range(size))
             phrases = pc.binary_join_element_wise(*parts, " ")
-            langs = pa.repeat(block["lang"], len(counts))
-            found.append(pa.table([langs, phrases, counts], schema=_PHRASES))
-        return pa.concat_tables(found)
+            found.append(pa.table({"shard": shards, "phrase": phrases, "count": counts}))
+        return _by_shard(pa.concat_tables(found), block["lang"])
+
+    def summed(self, spelt: pa.Table) -> pa.Table:
+        """The frequent phrases of one shard, from what the blocks have `verified`."""
+        sizes, counts = unpacked(spelt["counts"], np.uint32)
+        langs = spelt["lang"].take(np.repeat(np.arange(len(sizes)), sizes))
+        phrases = pc.list_flatten(pc.split_pattern(spelt["phrases"], "\n"))
+        found = pa.table([langs, phrases, counts.astype(np.int64)], schema=_PHRASES)
+        sums = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+        sums = sums.select(["lang", "phrase", "count_sum"]).rename_columns(_PHRASES.names)
+        return sums.filter(pc.greater_equal(sums["count"], self.min_count))
 
     @property
     def _count_type(self) -> np.dtype:
@@ -217,5 +233,14 @@ class _Census:
             yield size, starts, (shards << 32 | hashes & (1 << self.mark_bits) - 1).view(np.int64)
 
 
+def _by_shard(found: pa.Table, lang: str) -> pa.Table:
+    """A block's phrases as the lines of one text per shard. No phrase holds a line break."""
+    found = found.sort_by("shard")
+    shards, sizes = np.unique(found["shard"].to_numpy(), return_counts=True)
+    phrases = pc.binary_join(lists(sizes, found["phrase"].combine_chunks()), "\n")
+    counts = packed(sizes, found["count"].to_numpy().astype(np.uint32))
+    return pa.table([shards, pa.repeat(lang, len(shards)), phrases, counts], schema=_SPELT)
+
+
 def _words_of(block: dict) -> Words:
     return Words(pa.decompress(block["text"], block["bytes"], "zstd", asbytes=True))

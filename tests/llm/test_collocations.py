@@ -11,6 +11,7 @@ from skyledger.llm.collocations import find_collocations, rank_collocations
 from skyledger.llm.ngrams import NgramCounts, count_ngrams
 from skyledger.llm.words import Words
 from tests.llm.support import ODD_TEXTS, prose, sql_rows, table
+from tests.support.work import measured
 
 DOCS = "lang string, text string"
 
@@ -79,6 +80,13 @@ def test_a_very_long_piece_loses_no_phrase_between_its_blocks(spark):
     assert_counts(spark, [("en", text)], 300, max_words=5, block_bytes=50_000)
 
 
+def test_the_shuffled_rows_do_not_grow_with_the_frequent_phrases(spark):
+    text = " ".join(f"w{n}" for n in range(3000))
+    with measured(spark) as work:
+        assert_counts(spark, [("en", text)] * 6, 6, block_bytes=len(text))
+    assert work.rows_shuffled < 500
+
+
 @pytest.mark.parametrize("limit", [5, 2000])
 def test_phrases_are_ranked_as_plain_arithmetic_says(spark, corpus, limit):
     extra = dict.fromkeys(["phrase", "words", "block", "rank", "count"], F.lit(None).cast("int"))
