@@ -50,6 +50,10 @@ class Buckets:
         """Shuffle rows to one task per bucket, where they can meet the stored ones."""
         return rows.repartition(self.count, *self.keys)
 
+    def in_own_tasks(self, rows: DataFrame) -> DataFrame:
+        """The rows, planned so that grouping by the keys aligns them and writing sorts nothing."""
+        return with_settings(rows, UNSORTED_WRITE | {"spark.sql.shuffle.partitions": self.count})
+
     def write(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
         """Write Parquet to a new folder, each file holding rows of the one bucket in its name."""
         spark, writer = rows.sparkSession, rows.write.bucketBy(self.count, *self.keys)
@@ -82,14 +86,12 @@ class BucketedTable(Table):
         leave the rows of other partitions as they are, since it gets all when buckets are made.
         """
         if not self._keeps_buckets():
-            self._replace_in(self._wanted_buckets(), change(self.read()), None, notes)
+            self._merge_into_new_buckets(change, notes)
             return
         with self._scan(partitions) as held:
             rows = change(held)
             if self.note("most_rows", 0) > _OUTGROWN_AT * _BUCKET_ROWS:
-                # Rows that were just grouped by the keys are then aligned without a second shuffle.
-                tasks = {"spark.sql.shuffle.partitions": self._stored_buckets().count}
-                rows = with_settings(rows, UNSORTED_WRITE | tasks)
+                rows = self._stored_buckets().in_own_tasks(rows)
             replace(self, shuffles=False).replace(rows, partitions, **notes)
 
     def replace(
@@ -97,6 +99,17 @@ class BucketedTable(Table):
     ) -> None:
         self._replace_in(self._stored_buckets(), rows, partitions, notes)
 
+    def _merge_into_new_buckets(
+        self, change: Callable[[DataFrame], DataFrame], notes: dict
+    ) -> None:
+        """With a bucket for every core, the shuffle that joins the rows also lays them out."""
+        buckets = self._wanted_buckets()
+        if buckets.count < self.spark.sparkContext.defaultParallelism:
+            self._replace_in(buckets, change(self.read()), None, notes)
+        else:
+            rows = buckets.in_own_tasks(change(buckets.align(self.read())))
+            replace(self, shuffles=False)._replace_in(buckets, rows, None, notes)
+
     def _replace_in(
         self, buckets: Buckets, rows: DataFrame, partitions: Collection[str] | None, notes: dict
     ) -> None:
