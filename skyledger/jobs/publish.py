@@ -195,7 +195,10 @@ def _publish(
 def _mart(run: Run, name: str) -> BucketedTable | CatalogMart:
     if run.mart_database:
         return CatalogMart(run.warehouse.spark, run.mart_database, name)
-    return getattr(run.warehouse, name)
+    mart = getattr(run.warehouse, name)
+    # The hourly mart is about to hold the snapshot's rows, however few it has so far.
+    coming = run.warehouse.snapshot.note("rows", 0) if name == "hourly_mart" else 0
+    return replace(mart, buckets=mart.buckets.holding(coming))
 
 
 def _receipts(run: Run, mart: CatalogMart) -> Journal:

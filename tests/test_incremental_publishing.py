@@ -251,3 +251,10 @@ def test_archiving_loses_and_doubles_nothing_when_it_is_interrupted(
     assert sorted(warehouse.facts.read().toPandas().id) == list(range(10, 22))
     logged = warehouse.log.read().orderBy("logged_at").collect()
     assert [row.counts["moved"] for row in logged][:3] == [4, 5, 0]
+
+
+def test_a_new_hourly_mart_gets_buckets_for_the_rows_that_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.buckets._BUCKET_ROWS", 20)
+    warehouse = Warehouse(spark, given(tmp_path, versions(3, 200)))
+    assert publish_and_compare(warehouse) == [[3]] * 3
+    assert len(warehouse.hourly_mart.read().inputFiles()) == 10
