@@ -261,7 +261,9 @@ def _extract(warehouse: Warehouse, take: Callable[[str], Intake]) -> DataFrame:
 
 def _stage_files(warehouse: Warehouse, new: Intake) -> tuple[DataFrame, dict[int, int]]:
     """Stage the new files. Returns every feed's outcome, and how many files each due one had."""
-    staging, parsed = feed_staging(warehouse), lines.parse_lines(new.files)
+    # Numbering leaves the rows sorted by feed, so they make few files as they are.
+    staging = replace(feed_staging(warehouse), shuffles=False)
+    parsed = lines.parse_lines(new.files)
     outcomes = materialize(feeds.extraction_outcomes(warehouse.feeds.read(), new.files, parsed))
     counts = dict(outcomes.where("was_due").select("id", "file_count").collect())
     if extracted := [str(feed) for feed, files in counts.items() if files]:
