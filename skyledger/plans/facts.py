@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators import bitsets
 from skyledger.operators.joins import (
     BROADCAST_BYTES,
     broadcast_if_small,
@@ -62,27 +63,25 @@ def contested_slots(slots: DataFrame) -> DataFrame:
 
 def expire_losers(facts: DataFrame, contested: DataFrame) -> DataFrame:
     """Expire all but the winners in the `contested_slots`, and mark them as `newly_expired`."""
-    loses = F.expr("NOT is_expired AND id <> coalesce(winner, id)")
-    return (
-        lookup(facts, contested, same(*SLOT))
-        .withColumns({"newly_expired": loses, "is_expired": F.col("is_expired") | loses})
-        .drop("winner")
-    )
+    return _expire_below_winner(lookup(facts, contested, same(*SLOT)))
 
 
 def prepare_expiry(slots: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The stored `contested_slots` of a `slot_summary`, and `expire_losers` for those slots.
 
-    If they are too many to broadcast, only unexpired versions are shuffled to meet them. The
-    expired ones, which are most of a history and cannot change, take a scan of their own.
+    If they are too many to broadcast, a sieve of them is, and only the unexpired versions that it
+    catches are shuffled to meet them. The others cannot change, and take a scan of their own.
     """
     contested, is_broadcast = measured_for_join(contested_slots(slots), BROADCAST_BYTES)
+    if is_broadcast:
+        return contested, lambda facts: expire_losers(facts, contested)
+    mark_caught = bitsets.sieve(contested.select(*SLOT))
 
     def expire(facts: DataFrame) -> DataFrame:
-        if is_broadcast:
-            return expire_losers(facts, contested)
-        settled = facts.where("is_expired").withColumn("newly_expired", F.lit(False))
-        return expire_losers(facts.where("is_expired IS NOT TRUE"), contested).unionByName(settled)
+        marked, may_lose = mark_caught(facts, "caught"), "caught AND is_expired IS NOT TRUE"
+        looked_up = lookup(marked.where(may_lose).drop("caught"), contested, same(*SLOT))
+        settled = marked.where(f"NOT ({may_lose})").drop("caught")
+        return _expire_below_winner(looked_up.unionByName(settled, allowMissingColumns=True))
 
     return contested, expire
 
@@ -168,3 +167,9 @@ def count_copies(facts: DataFrame) -> DataFrame:
 def without_copies(facts: DataFrame, copy_counts: DataFrame) -> DataFrame:
     """The facts that stay, with their `copies`, given the `id, copies` of `count_copies`."""
     return lookup(facts, copy_counts, same("id")).fillna(1, "copies").where("copies > 0")
+
+
+def _expire_below_winner(facts: DataFrame) -> DataFrame:
+    loses = F.expr("NOT is_expired AND id <> coalesce(winner, id)")
+    flags = {"newly_expired": loses, "is_expired": F.col("is_expired") | loses}
+    return facts.withColumns(flags).drop("winner")
