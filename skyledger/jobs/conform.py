@@ -4,7 +4,6 @@ The facts note every batch that they have taken in, so no repetition of these st
 twice, and a new batch is never mistaken for an old one.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -106,26 +105,24 @@ def append_facts(
     if noted_id is None:
         read, write = History.read, History.replace
 
-    def scan_keys() -> tuple[Counter, set[str] | None, DataFrame, int]:
-        added = history.sizes_of(cleaned)
-        partitions = None if noted_id is None else set(added)
-        slots = materialize(facts.slot_summary(read(history, partitions)))
-        return added, partitions, slots, dimensions.max_id(slots) if noted_id is None else noted_id
-
-    # The batch is numbered from 1 and shifted later, so that its sort need not wait for the scan.
-    (added, partitions, slots, last_id), new = together(
-        history.spark, scan_keys, lambda: facts.new_versions(cleaned, 0, number_by)
+    # The batch is numbered from 1 and shifted later, so that one shuffle of keys finds both the
+    # last stored id and the winner of each slot.
+    partitions, new = together(
+        history.spark,
+        lambda: None if noted_id is None else history.partitions_of(cleaned),
+        lambda: facts.new_versions(cleaned, 0, number_by),
     )
-    fresh = conform(new.rows.withColumn("id", F.col("id") + last_id), history.schema)
-    merged = facts.merge_slots(slots.unionByName(facts.slot_summary(fresh)))
-    (_, expire), sizes = together(
+    stored, batch = read(history, partitions), conform(new.rows, history.schema)
+    slots = materialize(facts.slots_with_batch(stored, batch))
+    last_id = dimensions.max_id(slots) if noted_id is None else noted_id
+    rows, sizes = together(
         history.spark,
-        lambda: facts.prepare_expiry(merged),
+        lambda: facts.append_versions(stored, batch, slots, last_id),
         lambda: history.sizes_of(slots, "rows"),
     )
     write(
-        replace(history, sizes=sizes + added),
-        expire(read(history, partitions).unionByName(fresh)),
+        replace(history, sizes=sizes),
+        rows,
         partitions,
         last_id=last_id + new.count,
         appended=new.count,

@@ -17,7 +17,7 @@ from skyledger.operators.ordered import Numbered, assign_row_ids
 from skyledger.plans.cleaning import drop_missing
 from skyledger.plans.dimensions import with_date_keys
 from skyledger.schemas import FACTS, SLOT
-from skyledger.session import materialize
+from skyledger.session import materialize, together
 
 HAS_SLOT = " AND ".join(f"{name} IS NOT NULL" for name in SLOT)
 _CONTENT = tuple(name for name in FACTS if name not in ("id", "is_expired"))
@@ -86,6 +86,41 @@ def prepare_expiry(slots: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], D
     return contested, expire
 
 
+def slots_with_batch(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The facts' `slot_summary` with the `rows` of a batch added, and its highest id as `last_new`.
+
+    The batch's ids are kept apart, so they need not follow those of the facts yet.
+    """
+    stored = facts.selectExpr(*SLOT, "id", "is_expired")
+    both = stored.unionByName(batch.selectExpr(*SLOT, "id AS new_id"), allowMissingColumns=True)
+    return both.groupBy(*SLOT).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("max(id) AS id"),
+        F.expr("min(if(is_expired, NULL, id)) AS first_current"),
+        F.expr("max(new_id) AS last_new"),
+    )
+
+
+def append_versions(
+    facts: DataFrame, batch: DataFrame, slots: DataFrame, last_id: int
+) -> DataFrame:
+    """`expire_superseded` over the facts and a batch of `new_versions`, moved to after `last_id`.
+
+    `slots` are their stored `slots_with_batch`. The batch's ids are consecutive, so a bit for each
+    tells whether it stays current, and its rows need not be shuffled to their slots.
+    """
+    newest, number = F.col("last_new") + last_id, F.col("id")
+    slots = slots.withColumn("id", F.greatest(number, newest))
+    (_, expire), winners = together(
+        facts.sparkSession,
+        lambda: prepare_expiry(slots),
+        lambda: broadcast_if_small(bitsets.pack(slots.where(number == newest), number)),
+    )
+    fresh = bitsets.mark_members(batch.withColumn("id", number + last_id), number, winners, "wins")
+    flags = dict.fromkeys(["is_expired", "newly_expired"], F.expr(f"{HAS_SLOT} AND NOT wins"))
+    return expire(facts).unionByName(fresh.withColumns(flags).drop("wins"))
+
+
 def expired_last_versions(facts: DataFrame) -> DataFrame:
     """The `id` of each slot's last version, if even that is expired. Such slots are rare."""
     slots = facts.where(HAS_SLOT).groupBy(*SLOT)
