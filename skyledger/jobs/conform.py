@@ -15,8 +15,9 @@ from skyledger.operators.ordered import Numbered
 from skyledger.plans import cleaning, dimensions, facts
 from skyledger.rules import Rules
 from skyledger.schemas import conform
-from skyledger.session import materialize, together
+from skyledger.session import materialize, materialize_compactly, together
 from skyledger.sources.history import History
+from skyledger.sources.inputs import Dimensions
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -33,12 +34,15 @@ def transform(run: Run) -> Outcome:
     if warehouse.descriptions.note("grown_for") != [run.number, batch]:
         warehouse.descriptions.replace(grown.rows, added=grown.count, grown_for=[run.number, batch])
     run.stored("descriptions")
+    dims = dimensions.with_measured_provinces(warehouse.dimensions())
 
     def store_cleaned() -> None:
-        rows = cleaning.clean(staging.read(), warehouse.dimensions(), run.rules)
+        rows = cleaning.clean(staging.read(), dims, run.rules)
         warehouse.cleaned.replace(rows, batch=batch, rows=F.count("*"))
 
-    together(warehouse.spark, store_cleaned, lambda: quarantine_rows(warehouse, run.rules, batch))
+    together(
+        warehouse.spark, store_cleaned, lambda: quarantine_rows(warehouse, run.rules, batch, dims)
+    )
     added = warehouse.descriptions.note("added")
     return Outcome({"descriptions_added": added, "rows": warehouse.cleaned.note("rows")})
 
@@ -78,9 +82,12 @@ def grow_descriptions(warehouse: Warehouse) -> None:
     add_descriptions(warehouse.descriptions, warehouse.staging.read())
 
 
-def quarantine_rows(warehouse: Warehouse, rules: Rules, batch: str | None = None) -> DataFrame:
+def quarantine_rows(
+    warehouse: Warehouse, rules: Rules, batch: str | None = None, dims: Dimensions | None = None
+) -> DataFrame:
     """Store and return the staged rows that cannot become facts."""
-    rejected = cleaning.rejected_rows(warehouse.staging.read(), warehouse.dimensions(), rules)
+    dims = dims or warehouse.dimensions()
+    rejected = cleaning.rejected_rows(warehouse.staging.read(), dims, rules)
     return warehouse.rejected_rows.append(rejected, batch or staged_batch(warehouse))
 
 
@@ -101,19 +108,19 @@ def append_facts(
     the slots in which something expires, and then their rows, to be written.
     """
     noted_id = history.note("last_id")
-    read, write = History.read_current, History.replace_current
+    read, write, store = History.read_current, History.replace_current, materialize
     if noted_id is None:
-        read, write = History.read, History.replace
+        read, write, store = History.read, History.replace, materialize_compactly
 
     # The batch is numbered from 1 and shifted later, so that one shuffle of keys finds both the
     # last stored id and the winner of each slot.
     partitions, new = together(
         history.spark,
         lambda: None if noted_id is None else history.partitions_of(cleaned),
-        lambda: facts.new_versions(cleaned, 0, number_by),
+        lambda: facts.new_versions(cleaned, 0, number_by, store),
     )
     stored, batch = read(history, partitions), conform(new.rows, history.schema)
-    slots = materialize(facts.slots_with_batch(stored, batch))
+    slots = store(facts.slots_with_batch(stored, batch))
     last_id = dimensions.max_id(slots) if noted_id is None else noted_id
     rows, sizes = together(
         history.spark,

@@ -54,7 +54,9 @@ def is_snapshot_stale(run: Run) -> bool:
 def publish_hourly(run: Run) -> Outcome:
     """Upsert the snapshot into the hourly mart."""
     news = _unpublished(run, "hourly_mart")
-    _publish(run, "hourly_mart", marts.newest_hours(news.rows), marts.upsert_hourly, news)
+    by_day = None if run.mart_database else _mart(run, "hourly_mart").coarse_buckets()
+    hours = marts.newest_hours(news.rows, by_day.align if by_day else None)
+    _publish(run, "hourly_mart", hours, marts.upsert_hourly, news)
     run.stored("hourly_mart")
     return Outcome()
 
@@ -198,7 +200,9 @@ def _mart(run: Run, name: str) -> BucketedTable | CatalogMart:
     mart = getattr(run.warehouse, name)
     # The hourly mart is about to hold the snapshot's rows, however few it has so far.
     coming = run.warehouse.snapshot.note("rows", 0) if name == "hourly_mart" else 0
-    return replace(mart, buckets=mart.buckets.holding(coming))
+    # A day's hours are much alike, but compress ever worse the more buckets they are dealt over.
+    leading = len(DAY_KEY) if coming > _LARGE_SNAPSHOT_ROWS else None
+    return replace(mart, buckets=replace(mart.buckets.holding(coming), leading=leading))
 
 
 def _receipts(run: Run, mart: CatalogMart) -> Journal:

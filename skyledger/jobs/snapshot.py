@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans import marts
+from skyledger.plans.dimensions import with_measured_provinces
 from skyledger.rules import Rules
 from skyledger.sources.inputs import Dimensions
 from skyledger.sources.tables import Table
@@ -45,7 +46,7 @@ def refresh_snapshot(warehouse: Warehouse, rules: Rules, **notes) -> None:
     current = history.read_current(partitions)
     if snapshot.shuffles:
         snapshot = replace(snapshot, sizes=history.sizes_of(current))
-    rows = marts.snapshot(current, dims, rules)
+    rows = marts.snapshot(current, with_measured_provinces(dims), rules)
     if dates is None:
         snapshot.replace(rows, rows=F.count("*"), basis=basis, **notes)
         counts = _counted(snapshot.read())

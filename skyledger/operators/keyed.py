@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.ordered import SMALL_GROUP_ROWS, hot_groups
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in `order`.
@@ -16,6 +18,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).selectExpr(*keys, "_last.*")
 
 
+def thin_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows with the same `last_per_key`, among which no key has too many for one task."""
+    is_hot = hot_groups(rows, keys, SMALL_GROUP_ROWS)
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).unionByName(last_per_key(rows.where(is_hot), keys, order))
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert the new keys of `source`, replace its existing ones whole, and keep the rest.
 

@@ -1,6 +1,6 @@
 """Numbering and looking along ordered rows, without handing a large group to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +13,8 @@ SMALL_GROUP_ROWS = 100_000
 _BUCKETS_PER_TASK = 16
 _PIECE = ("_range", "_group")
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Numbered(NamedTuple):
     """Rows, and how many of them were given a new id."""
@@ -21,22 +23,26 @@ class Numbered(NamedTuple):
     count: int
 
 
-def assign_row_ids(rows: DataFrame, order_by: Sequence[str], start: int = 1) -> Numbered:
+def assign_row_ids(
+    rows: DataFrame, order_by: Sequence[str], start: int = 1, store: Store = materialize
+) -> Numbered:
     """Set `id` to consecutive numbers from `start`, in the order of the given columns."""
-    return number_sorted(rows.orderBy(*order_by), start)
+    return number_sorted(rows.orderBy(*order_by), start, store=store)
 
 
-def number_sorted(rows: DataFrame, start: int = 1, counted: str = "true") -> Numbered:
+def number_sorted(
+    rows: DataFrame, start: int = 1, counted: str = "true", store: Store = materialize
+) -> Numbered:
     """Set `id` to consecutive numbers on rows that come out of a sort.
 
     Projections, filters and explodes may follow the sort. Every task counts its own rows, and
-    one total per task then gives the offsets. The counted rows are materialized in between, so
+    one total per task then gives the offsets. `store` materializes the counted rows in between, so
     the loss of an executor cannot move a row to another task. Rows that fail the SQL condition
     `counted` stay, with a null id, and leave no gap.
     """
     tick = F.when(F.expr(counted), F.monotonically_increasing_id())
     position = {"_task": F.spark_partition_id(), "_tick": tick}
-    placed = materialize(rows.withColumns(position))
+    placed = store(rows.withColumns(position))
     ticks = placed.where("_tick IS NOT NULL").groupBy("_task")
     tasks = ticks.agg(F.min("_tick"), F.count("*")).collect()
     shifts, count = [0] * (max((task for task, *_ in tasks), default=0) + 1), 0
@@ -68,14 +74,14 @@ def scan_groups(
     and then told what the other ranges hold.
     """
     scan = _Scan(number, before or {}, after or {})
-    is_hot = _hot_groups(rows, keys, small_group_rows)
+    is_hot = hot_groups(rows, keys, small_group_rows)
     if is_hot is None:
         return scan.within(rows, keys, order)
     ordinary = scan.within(rows.where(~is_hot), keys, order)
     return ordinary.unionByName(scan.in_ranges(rows.where(is_hot), keys, order))
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str], small_group_rows: int) -> Column | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], small_group_rows: int) -> Column | None:
     """A condition that holds for every group larger than one task's fair share of the rows.
 
     Rows are counted by hash bucket, which bounds every group from above while shuffling and

@@ -12,16 +12,25 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_spellings
 from skyledger.functions.text import as_key, normalize_name, or_default
-from skyledger.operators.joins import lookup, same
+from skyledger.operators.joins import broadcast_if_small, lookup, same
 from skyledger.operators.matching import join_contained, unmatched_patterns
 from skyledger.operators.ordered import Numbered, assign_row_ids
 from skyledger.schemas import NAMED_DIMENSION, widen
 from skyledger.session import materialize
+from skyledger.sources.inputs import Dimensions
 
 # Up to this many wind names are tested in one expression; a compass rose has far fewer.
 INLINE_WIND_NAMES = 128
 
 
+def with_measured_provinces(dims: Dimensions) -> Dimensions:
+    """The dimensions, with the provinces broadcast for as long as their measured size allows.
+
+    They grow with the data, and each lookup without a broadcast shuffles all the rows whole.
+    """
+    return dims._replace(provinces=broadcast_if_small(dims.provinces))
+
+
 def member_names(dimension: DataFrame) -> DataFrame:
     """`id, name` for each local and plain name that the members have."""
     names = dimension.selectExpr("id", "explode(array(name_vi, name_en)) AS name")

@@ -13,7 +13,7 @@ from skyledger.operators.joins import (
     measured_for_join,
     same,
 )
-from skyledger.operators.ordered import Numbered, assign_row_ids
+from skyledger.operators.ordered import Numbered, Store, assign_row_ids
 from skyledger.plans.cleaning import drop_missing
 from skyledger.plans.dimensions import with_date_keys
 from skyledger.schemas import FACTS, SLOT
@@ -28,9 +28,11 @@ def current_rows(facts: DataFrame) -> DataFrame:
     return facts.where("NOT is_expired")
 
 
-def new_versions(cleaned: DataFrame, last_id: int, order: Sequence[str] = ("id",)) -> Numbered:
+def new_versions(
+    cleaned: DataFrame, last_id: int, order: Sequence[str] = ("id",), store: Store = materialize
+) -> Numbered:
     """Cleaned rows as unexpired facts, numbered on from `last_id` in the given order."""
-    return assign_row_ids(cleaned.withColumn("is_expired", F.lit(False)), order, last_id + 1)
+    return assign_row_ids(cleaned.withColumn("is_expired", F.lit(False)), order, last_id + 1, store)
 
 
 def expire_superseded(facts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from skyledger.functions.text import province_token
 from skyledger.operators.ordered import Numbered, number_sorted
 from skyledger.rules import HORIZON_HOURS
 from skyledger.schemas import LINE_FIELDS
+from skyledger.session import materialize_compactly
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def staging_rows(files: DataFrame, order: Sequence[str] = ("file_path",)) -> Num
 
     Whole files are sorted before they are split, which moves far fewer rows than sorting lines.
     """
-    return number_sorted(loaded_lines(parse_lines(files.orderBy(*order))))
+    loaded = loaded_lines(parse_lines(files.orderBy(*order)))
+    return number_sorted(loaded, store=materialize_compactly)
 
 
 def staged_and_rejected(files: DataFrame) -> tuple[DataFrame, DataFrame]:

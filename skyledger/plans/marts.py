@@ -1,11 +1,11 @@
 """Publishing: from facts to the snapshot of current forecasts, and from there to the marts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import last_per_key, upsert
+from skyledger.operators.keyed import last_per_key, thin_hot_keys, upsert
 from skyledger.plans.facts import current_rows
 from skyledger.rules import Rules
 from skyledger.schemas import (
@@ -56,9 +56,17 @@ def mark_available(mart: DataFrame, value: bool = True) -> DataFrame:
     return mart.withColumn("is_available", F.lit(value))
 
 
-def newest_hours(snapshot: DataFrame) -> DataFrame:
-    """The snapshot's hourly mart rows: the one with the highest id for each key."""
-    newest = last_per_key(publishable(snapshot), HOUR_KEY, ["id"])
+def newest_hours(
+    snapshot: DataFrame, align: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The snapshot's hourly mart rows: the one with the highest id for each key.
+
+    `align` is a shuffle by a part of the key, to take the place of the one by all of it.
+    """
+    hours = publishable(snapshot)
+    if align:
+        hours = align(thin_hot_keys(hours, HOUR_KEY, ["id"]))
+    newest = last_per_key(hours, HOUR_KEY, ["id"])
     return mark_available(newest.selectExpr(*FORECAST_HOUR))
 
 

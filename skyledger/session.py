@@ -60,6 +60,11 @@ def bound_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_SETTING, spark.sparkContext.defaultParallelism)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, which packs ids tighter than Spark's default, unless the session has chosen."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -100,7 +105,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Like `materialize`, for loops. It is slower, but Spark then knows the rows' real size.
 
     A checkpoint keeps the size estimate of its plan, and repeated self-joins raise that estimate
@@ -108,10 +113,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for many rows of short values, which take far less room by column."""
+    return materialize_as_table(rows, parquet_codec(rows.sparkSession))
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
     """The same rows, whose actions run under `settings` that affect no other job."""
     return moved_to(copy_session(rows.sparkSession, settings), rows)

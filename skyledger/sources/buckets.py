@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ddl
-from skyledger.session import shuffle_tasks, with_settings
+from skyledger.session import parquet_codec, shuffle_tasks, with_settings
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import PART, Table
 from skyledger.sources.writers import UNSORTED_WRITE
@@ -27,10 +27,14 @@ _BUCKET_ROWS = 200_000
 
 @dataclass(frozen=True)
 class Buckets:
-    """A division of rows into `count` buckets by the hash of their `keys`."""
+    """A division of rows into `count` buckets by the hash of their `keys`.
+
+    *Coarse* buckets hash only so many `leading` keys, which keeps rows that share those together.
+    """
 
     keys: Sequence[str]
     count: int
+    leading: int | None = None
 
     @classmethod
     def for_cluster(cls, spark: SparkSession, keys: Sequence[str], cores_each: int) -> "Buckets":
@@ -38,25 +42,34 @@ class Buckets:
         count = spark.sparkContext.defaultParallelism // cores_each
         return cls(keys, min(max(count, 2), _MOST_BUCKETS))
 
+    @property
+    def hashed(self) -> Sequence[str]:
+        """The keys that decide a row's bucket."""
+        return self.keys[: self.leading]
+
     def holding(self, rows: int) -> "Buckets":
         """These buckets, or more if that many rows would crowd them."""
         return replace(self, count=max(self.count, min(rows // _BUCKET_ROWS, _MOST_BUCKETS)))
 
     def clause(self) -> str:
         """The buckets as `CREATE TABLE` declares them."""
-        return f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
+        return f"CLUSTERED BY ({', '.join(self.hashed)}) INTO {self.count} BUCKETS"
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to one task per bucket, where they can meet the stored ones."""
-        return rows.repartition(self.count, *self.keys)
+        return rows.repartition(self.count, *self.hashed)
 
     def in_own_tasks(self, rows: DataFrame) -> DataFrame:
         """The rows, planned so that grouping by the keys aligns them and writing sorts nothing."""
-        return with_settings(rows, UNSORTED_WRITE | {"spark.sql.shuffle.partitions": self.count})
+        settings = UNSORTED_WRITE | {"spark.sql.shuffle.partitions": self.count}
+        if self.leading:
+            settings["spark.sql.requireAllClusterKeysForCoPartition"] = "false"
+        return with_settings(rows, settings)
 
     def write(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
         """Write Parquet to a new folder, each file holding rows of the one bucket in its name."""
-        spark, writer = rows.sparkSession, rows.write.bucketBy(self.count, *self.keys)
+        spark, writer = rows.sparkSession, rows.write.bucketBy(self.count, *self.hashed)
+        writer = writer.option("compression", parquet_codec(spark))
         path = Folder(spark, folder).address()
         with _passing_table(spark) as name:
             writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path)
@@ -66,7 +79,7 @@ class Buckets:
 class BucketedTable(Table):
     """A partitioned table that is bucketed too.
 
-    It keeps the number of buckets that it was written with until `buckets`, or the rows of its
+    It keeps the buckets that it was written with until `buckets`, or the rows of its
     largest write, ask for four times as many. The next `merge` then rewrites it whole, so a table
     begun small or on a small cluster does not stay confined to a few tasks.
     """
@@ -77,6 +90,12 @@ class BucketedTable(Table):
         """`source` laid out for a join on the keys in `merge`."""
         return self._stored_buckets().align(source) if self._keeps_buckets() else source
 
+    def coarse_buckets(self) -> Buckets | None:
+        """The buckets of the next `merge`, if grouping by the keys would not align rows to them."""
+        if self._keeps_buckets():
+            return self._stored_buckets() if self.note("leading_keys") else None
+        return self._wanted_buckets() if self.buckets.leading else None
+
     def merge(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None, **notes
     ) -> None:
@@ -89,9 +108,9 @@ class BucketedTable(Table):
             self._merge_into_new_buckets(change, notes)
             return
         with self._scan(partitions) as held:
-            rows = change(held)
-            if self.note("most_rows", 0) > _OUTGROWN_AT * _BUCKET_ROWS:
-                rows = self._stored_buckets().in_own_tasks(rows)
+            rows, buckets = change(held), self._stored_buckets()
+            if buckets.leading or self.note("most_rows", 0) > _OUTGROWN_AT * _BUCKET_ROWS:
+                rows = buckets.in_own_tasks(rows)
             replace(self, shuffles=False).replace(rows, partitions, **notes)
 
     def replace(
@@ -102,9 +121,9 @@ class BucketedTable(Table):
     def _merge_into_new_buckets(
         self, change: Callable[[DataFrame], DataFrame], notes: dict
     ) -> None:
-        """With a bucket for every core, the shuffle that joins the rows also lays them out."""
+        """With coarse buckets or one for every core, the join's shuffle also lays the rows out."""
         buckets = self._wanted_buckets()
-        if buckets.count < self.spark.sparkContext.defaultParallelism:
+        if not buckets.leading and buckets.count < self.spark.sparkContext.defaultParallelism:
             self._replace_in(buckets, change(self.read()), None, notes)
         else:
             rows = buckets.in_own_tasks(change(buckets.align(self.read())))
@@ -114,7 +133,8 @@ class BucketedTable(Table):
         self, buckets: Buckets, rows: DataFrame, partitions: Collection[str] | None, notes: dict
     ) -> None:
         most_rows = F.greatest(F.count("*"), F.lit(self.note("most_rows", 0)))
-        notes = notes | {"buckets": buckets.count, "most_rows": most_rows}
+        layout = {"buckets": buckets.count, "leading_keys": buckets.leading}
+        notes = notes | layout | {"most_rows": most_rows}
         Table.replace(replace(self, buckets=buckets), rows, partitions, **notes)
 
     @contextmanager
@@ -144,13 +164,15 @@ class BucketedTable(Table):
 
     def _stored_buckets(self) -> Buckets:
         stored = self.note("buckets")
-        return replace(self.buckets, count=stored) if stored else self._wanted_buckets()
+        if not stored:
+            return self._wanted_buckets()
+        return replace(self.buckets, count=stored, leading=self.note("leading_keys"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """One file for each bucket of each partition, and all cores at work on them."""
         if not self.shuffles:
             return rows
-        bucket = F.pmod(F.hash(*self.buckets.keys), F.lit(self.buckets.count))
+        bucket = F.pmod(F.hash(*self.buckets.hashed), F.lit(self.buckets.count))
         return rows.repartition(max(shuffle_tasks(self.spark), self.buckets.count), PART, bucket)
 
     def _save(self, rows: DataFrame, path: str, split_by: str | None) -> None:

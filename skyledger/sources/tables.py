@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Schema, conform, ddl, widen
-from skyledger.session import shuffle_tasks, with_settings
+from skyledger.session import parquet_codec, shuffle_tasks, with_settings
 from skyledger.sources.files import Folder, last_number
 from skyledger.sources.writers import UNSORTED_WRITE, fills_files
 
@@ -172,7 +172,7 @@ class Table:
         return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}, notes
 
     def _save(self, rows: DataFrame, path: str, split_by: str | None) -> None:
-        rows.write.parquet(path, partitionBy=split_by)
+        rows.write.parquet(path, partitionBy=split_by, compression=parquet_codec(self.spark))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that a small partition gets few files and a large one many tasks."""
